@@ -13,7 +13,6 @@ from tileloom.kernels.decoding import decode_rgb
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK_KEY, seams
 from tileloom.plans import mosaics
-from tileloom.plans.tiles import read_current_tiles
 from tileloom.sinks.table import Table
 from tileloom.sources.tables import read_table
 
@@ -41,7 +40,7 @@ def test_levelling_converges_across_regions(spark, tmp_path):
         for row, column in product(range(24), repeat=2)
     ]
     data_dir = write_tables(tmp_path, tiles=rows)
-    tiles = read_current_tiles(spark, data_dir)
+    tiles = read_table(spark, data_dir, "tiles")
     levelled = level_brightness(tiles, seams(tiles), 0.1, 0.005, region_tiles=8, margin_tiles=4)
     assert_same(levelled, plain_mosaics.corrections(current_tiles(data_dir)), tolerance=0.005)
 

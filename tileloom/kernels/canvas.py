@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import product
 
 import numpy as np
 
@@ -17,7 +15,6 @@ MIN_WEIGHT = 1e-3
 ROUNDING_GUARD = 1e-6
 
 _CACHED_MASK_PIXELS = 128 * 128
-_CELL = 128
 
 
 class Canvas:
@@ -33,7 +30,8 @@ class Canvas:
         self.blending, self.sigma_ratio = blending, sigma_ratio
         dtype = {"none": np.uint8, "average": np.uint32, "gaussian": np.float64}[blending]
         self._sums = np.zeros((height, width, 3), dtype)
-        self._weights = None if blending == "none" else np.zeros((height, width, 3), dtype)
+        # Weights start far below any rounding error, which spares a test for zero before dividing.
+        self._weights = None if blending == "none" else np.full((height, width, 3), 1e-300, dtype)
 
     def visible(self, y: int, x: int, height: int, width: int) -> tuple[slice, slice]:
         """The rows and columns of a tile that lie on this canvas."""
@@ -60,30 +58,46 @@ class Canvas:
         if self.blending == "average":
             self._sums //= np.maximum(self._weights, 1)
         elif self.blending == "gaussian":
-            self._sums /= np.maximum(self._weights, MIN_WEIGHT, out=self._weights)
+            self._sums /= self._weights
             self._sums += ROUNDING_GUARD
         return self._sums.astype(np.uint8, copy=False)
 
 
 def blend_area(
-    y: int, x: int, height: int, width: int, tiles: Iterable[Placed], blending: str, sigma_ratio: float
+    y: int, x: int, height: int, width: int, tiles: Sequence[Placed], blending: str, sigma_ratio: float
 ) -> np.ndarray:
-    """Blend whole tiles (y, x, samples), given in index order, on canvases small enough to stay in the cache."""
-    result = np.zeros((height, width, 3), np.uint8)
-    cells = defaultdict(list)
+    """What a `Canvas` gives for whole tiles (y, x, samples) that are all at hand, in index order.
+
+    Tiles cut from one picture agree nearly everywhere, and there the blend is their common value. So they
+    are pasted first, and means are taken only of the samples on which they differ.
+    """
+    result = np.zeros((height, 3 * width), np.uint8)
+    parts = []
     for top, left, samples in tiles:
-        rows = range(max(top - y, 0) // _CELL * _CELL, min(top - y + samples.shape[0], height), _CELL)
-        columns = range(max(left - x, 0) // _CELL * _CELL, min(left - x + samples.shape[1], width), _CELL)
-        for cell in product(rows, columns):
-            cells[cell].append((top, left, samples))
-    for (row, column), covering in cells.items():
-        target = result[row : row + _CELL, column : column + _CELL]
-        canvas = Canvas(y + row, x + column, *target.shape[:2], blending if len(covering) > 1 else "none", sigma_ratio)
-        for top, left, samples in covering:
-            place = top, left, *samples.shape[:2]
-            canvas.add(*place, samples[canvas.visible(*place)])
-        target[:] = canvas.finish()
-    return result
+        rows, own_rows = overlap(top, samples.shape[0], y, height)
+        columns, own_columns = overlap(3 * left, 3 * samples.shape[1], 3 * x, 3 * width)
+        result[own_rows, own_columns] = visible = samples.reshape(len(samples), -1)[rows, columns]
+        parts.append((visible, (own_rows, own_columns), samples.shape[:2], rows, columns))
+    if blending == "none" or len(parts) == 1:
+        return result.reshape(height, width, 3)
+
+    disputed = np.zeros(result.shape, bool)
+    for visible, place, *_ in parts:
+        disputed[place] |= visible != result[place]
+    disputes = np.flatnonzero(disputed)
+    numbers = np.empty(result.shape, np.int32)
+    numbers.put(disputes, np.arange(len(disputes), dtype=np.int32))
+    sums, total_weights = np.zeros((2, len(disputes)))
+    for visible, place, shape, rows, columns in parts:
+        row, column = np.divmod(np.flatnonzero(disputed[place]), visible.shape[1])
+        weights, number = 1.0, numbers[place][row, column]
+        if blending == "gaussian":
+            down, across = _bells(*shape, sigma_ratio)
+            weights = np.maximum(down[rows][row] * across[columns][column], MIN_WEIGHT)
+        sums[number] += weights * visible[row, column]
+        total_weights[number] += weights
+    result.put(disputes, (sums / total_weights + ROUNDING_GUARD).astype(np.uint8))
+    return result.reshape(height, width, 3)
 
 
 def gaussian_weights(height: int, width: int, sigma_ratio: float, rows: slice, columns: slice) -> np.ndarray:
@@ -99,8 +113,14 @@ def _whole_mask(height: int, width: int, sigma_ratio: float) -> np.ndarray:
 
 
 def _mask(height: int, width: int, sigma_ratio: float, rows: slice, columns: slice) -> np.ndarray:
+    down, across = _bells(height, width, sigma_ratio)
+    mask = down[rows, None] * across[3 * columns.start : 3 * columns.stop]
+    return np.maximum(mask, MIN_WEIGHT, out=mask).reshape(len(mask), -1, 3)
+
+
+@lru_cache(maxsize=512)
+def _bells(height: int, width: int, sigma_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weight's factor for each row, and for each sample of a row."""
     spread = 2 * (sigma_ratio * min(height, width)) ** 2
-    down = np.exp(-((np.arange(rows.start, rows.stop) - (height - 1) / 2) ** 2) / spread)
-    across = np.exp(-((np.arange(columns.start, columns.stop) - (width - 1) / 2) ** 2) / spread)
-    mask = down[:, None] * across.repeat(3)
-    return np.maximum(mask, MIN_WEIGHT, out=mask).reshape(len(down), len(across), 3)
+    down, across = (np.exp(-((np.arange(length) - (length - 1) / 2) ** 2) / spread) for length in (height, width))
+    return down, across.repeat(3)

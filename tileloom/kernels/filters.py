@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -14,8 +13,9 @@ SHARPEN_PERCENT = 150
 SHARPEN_THRESHOLD = 3
 
 _BLUR_REACH = BLUR_PASSES * (len(BLUR_TAPS) // 2)
-_BLUR_SCALE = sum(BLUR_TAPS) ** (2 * BLUR_PASSES)
-_SPAN = 64
+# A trace too large, so that a result that is exactly a whole number is never computed just below it.
+_BLUR_SCALE = (1 + 1e-12) / sum(BLUR_TAPS) ** (2 * BLUR_PASSES)
+_SPAN = 32
 
 # How many pixels away a sample can still influence the result of `enhance`.
 ENHANCE_REACH = 1 + _BLUR_REACH
@@ -43,22 +43,22 @@ def median(image: np.ndarray) -> np.ndarray:
 def blur(image: np.ndarray) -> np.ndarray:
     """The radius-2 Gaussian blur, exact until one final rounding half up.
 
-    All passes along an axis are one product with a banded matrix of integers. The sums stay below 2**24
-    after the first axis and below 2**53 after the second, so neither product loses a digit.
+    All passes along an axis are one product with a banded matrix. Down the columns its entries are
+    integers and the sums fit single precision exactly. Along the rows double precision errs by far less
+    than the 1 / 30**6 that separates two possible results.
     """
-    height, width, channels = image.shape
-    result = np.empty(image.shape, np.uint8)
-    for rows, source_rows, down in _blur_spans(height, np.float32):
-        band = image[source_rows].transpose(2, 0, 1).astype(np.float32, order="C")
-        lines = (down @ band).reshape(-1, width).astype(np.float64)
-        sums = np.empty_like(lines)
-        for columns, source_columns, across in _blur_spans(width, np.float64):
-            np.matmul(lines[:, source_columns], across.T, out=sums[:, columns])
-        sums += _BLUR_SCALE // 2
-        sums /= _BLUR_SCALE
-        for channel, plane in enumerate(sums.astype(np.uint8).reshape(channels, -1, width)):
-            result[rows, :, channel] = plane
-    return result
+    height, width, _ = image.shape
+    lines = image.reshape(height, -1)
+    result = np.empty(lines.shape, np.uint8)
+    for rows, source_rows, down in _blur_spans(height, 1, np.float32):
+        band = lines[source_rows].astype(np.float32)
+        band += 0.5
+        by_column = (band.T @ down.T).astype(np.float64).reshape(width, -1)
+        means = np.empty_like(by_column)
+        for columns, source_columns, across in _blur_spans(width, _BLUR_SCALE, np.float64):
+            np.matmul(across, by_column[source_columns], out=means[columns])
+        result[rows] = means.astype(np.uint8).reshape(lines.shape[1], -1).T
+    return result.reshape(image.shape)
 
 
 def unsharp_mask(image: np.ndarray, blurred: np.ndarray, percent: int, threshold: int) -> np.ndarray:
@@ -68,7 +68,7 @@ def unsharp_mask(image: np.ndarray, blurred: np.ndarray, percent: int, threshold
     detail += 255
     result = _boosts(percent, threshold).take(detail)
     result += image
-    return result.clip(0, 255).astype(np.uint8)
+    return result.clip(np.int16(0), np.int16(255), out=result).astype(np.uint8)
 
 
 def sharpen(image: np.ndarray) -> np.ndarray:
@@ -91,18 +91,22 @@ def _boosts(percent: int, threshold: int) -> np.ndarray:
     return np.where(abs(detail) > threshold, boost, 0).clip(-255, 255).astype(np.int16)
 
 
-def _blur_spans(length: int, dtype: type) -> Iterator[tuple[slice, slice, np.ndarray]]:
+@lru_cache(maxsize=512)
+def _blur_spans(length: int, scale: float, dtype: type) -> list[tuple[slice, slice, np.ndarray]]:
     """Split an axis into (results, inputs, matrix), so that the work grows linearly with its length."""
+    spans = []
     for start in range(0, length, _SPAN):
         stop = min(start + _SPAN, length)
         low, high = max(start - _BLUR_REACH, 0), min(stop + _BLUR_REACH, length)
-        yield slice(start, stop), slice(low, high), _blur_matrix(high - low, dtype)[start - low : stop - low]
+        matrix = _blur_matrix(high - low, scale, dtype)[start - low : stop - low]
+        spans.append((slice(start, stop), slice(low, high), matrix))
+    return spans
 
 
-@lru_cache(maxsize=256)
-def _blur_matrix(length: int, dtype: type) -> np.ndarray:
+@cache
+def _blur_matrix(length: int, scale: float, dtype: type) -> np.ndarray:
     one_pass = np.zeros((length, length))
     places = np.arange(length)
     for offset, tap in enumerate(BLUR_TAPS, start=-(len(BLUR_TAPS) // 2)):
         one_pass[places, (places + offset).clip(0, length - 1)] += tap
-    return np.linalg.matrix_power(one_pass, BLUR_PASSES).astype(dtype)
+    return (np.linalg.matrix_power(one_pass, BLUR_PASSES) * scale).astype(dtype)

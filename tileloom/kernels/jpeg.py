@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
@@ -25,6 +26,8 @@ _PATTERNS = np.array(
     [np.outer(_WAVES[v], _WAVES[u]).ravel() / np.sqrt((4 if v else 8) * (4 if u else 8)) for v, u in _ZIGZAG]
 )
 
+_BAND_ROWS = 64
+
 _Codes = list[tuple[int, int]]
 
 
@@ -54,31 +57,47 @@ def decode(content: bytes) -> np.ndarray:
     sampling = [divmod(factors, 16) if channels > 1 else (1, 1) for factors in frame[7::3]]
     unit = [channel for channel, (across, down) in enumerate(sampling) for _ in range(across * down)]
     tables = [(codes[choice >> 4], codes[16 | choice & 15]) for choice in body[2 : 1 + 2 * channels : 2]]
-    unit_steps = np.array([steps[frame[8 + 3 * channel]] for channel in unit])
+    unit_steps = np.array([steps[frame[8 + 3 * channel]] for channel in unit], np.float64)
     unit_width, unit_height = (8 * max(factors) for factors in zip(*sampling, strict=True))
     units = -(-width // unit_width)
 
-    blocks, rows = _blocks(content[at:], unit, tables, interval), []
+    blocks, unit_rows = _blocks(content[at:], unit, tables, interval), []
     for _ in range(0, height, unit_height):
-        coefficients = np.array(list(islice(blocks, units * len(unit)))).reshape(units, len(unit), 64)
-        rows.append(_unit_row((coefficients * unit_steps) @ _PATTERNS, sampling, unit_height, unit_width))
-    return np.concatenate(rows)[:height, :width]
+        coefficients = np.frombuffer(b"".join(islice(blocks, units * len(unit))), np.int16).reshape(units, len(unit), 64)
+        unit_rows.append(_rounded((coefficients * unit_steps) @ _PATTERNS + 128))
+    samples, planes = np.stack(unit_rows), []
+    for channel, (across, down) in enumerate(sampling):
+        own = samples[:, :, np.equal(unit, channel)].reshape(-1, units, down, across, 8, 8)
+        plane = own.transpose(0, 2, 4, 1, 3, 5).reshape(-1, units * across * 8)
+        planes.append((plane, 8 * down / unit_height, 8 * across / unit_width))
+    if channels == 1:
+        return planes[0][0][:height, :width, None]
+    return np.concatenate([_colours(planes, height, width, top) for top in range(0, height, _BAND_ROWS)])
+
+
+def _colours(planes: list[tuple[np.ndarray, float, float]], height: int, width: int, top: int) -> np.ndarray:
+    """One band of RGB pixels from (samples, vertical density, horizontal density) of each channel."""
+    rows, columns = np.arange(top, min(top + _BAND_ROWS, height)), np.arange(width)
+    channels = [
+        _resampled(_resampled(plane, rows, height, down).T, columns, width, across).T for plane, down, across in planes
+    ]
+    return _rounded((np.stack(channels, axis=2) - (0.0, 128.0, 128.0)) @ _TO_RGB)
+
+
+def _resampled(lines: np.ndarray, places: np.ndarray, length: int, density: float) -> np.ndarray:
+    """The lines at full resolution; subsampled ones are interpolated between their centres."""
+    if density == 1:
+        return lines[places]
+    positions = ((places + 0.5) * density - 0.5).clip(0, np.ceil(length * density) - 1)
+    share = (positions % 1)[:, None]
+    return (1 - share) * lines[positions.astype(int)] + share * lines[np.ceil(positions).astype(int)]
 
 
-def _unit_row(blocks: np.ndarray, sampling: list[tuple[int, int]], unit_height: int, unit_width: int) -> np.ndarray:
-    """Lay out one row of coded units as pixels; subsampled channels are repeated."""
-    blocks, planes = np.floor(blocks + 128.5).clip(0, 255), []
-    for across, down in sampling:
-        own, blocks = blocks[:, : across * down], blocks[:, across * down :]
-        plane = own.reshape(-1, down, across, 8, 8).transpose(1, 3, 0, 2, 4).reshape(8 * down, -1)
-        planes.append(plane.repeat(unit_height // (8 * down), axis=0).repeat(unit_width // (8 * across), axis=1))
-    pixels = np.stack(planes, axis=2)
-    if len(planes) == 3:
-        pixels = np.floor((pixels - (0, 128, 128)) @ _TO_RGB + 0.5).clip(0, 255)
-    return pixels.astype(np.uint8)
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return (values + 0.5).clip(0, 255).astype(np.uint8)
 
 
-def _blocks(scan: bytes, unit: list[int], tables: list[tuple[_Codes, _Codes]], interval: int) -> Iterator[list[int]]:
+def _blocks(scan: bytes, unit: list[int], tables: list[tuple[_Codes, _Codes]], interval: int) -> Iterator[array]:
     """The quantised coefficients of block after block."""
     scan = re.split(rb"\xff+[^\x00\xd0-\xd7\xff]", scan, maxsplit=1)[0]
     for part in re.split(rb"\xff+[\xd0-\xd7]", scan):
@@ -93,8 +112,8 @@ def _blocks(scan: bytes, unit: list[int], tables: list[tuple[_Codes, _Codes]], i
                 yield block
 
 
-def _read_block(data: bytes, bit: int, level_codes: _Codes, detail_codes: _Codes) -> tuple[list[int], int]:
-    block, place = [0] * 64, 0
+def _read_block(data: bytes, bit: int, level_codes: _Codes, detail_codes: _Codes) -> tuple[array, int]:
+    block, place = array("h", bytes(128)), 0
     while place < 64:
         window = int.from_bytes(data[bit >> 3 : (bit >> 3) + 5], "big") << (bit & 7)
         length, symbol = (detail_codes if place else level_codes)[window >> 24 & 0xFFFF]

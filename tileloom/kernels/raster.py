@@ -13,7 +13,7 @@ MOMENT_COLUMNS = ", ".join(f"{name} BIGINT" for name in MOMENTS)
 # Samples with the row and column of their top left corner.
 Placed = tuple[int, int, np.ndarray]
 
-_CHUNK_SAMPLES = 1 << 13
+_CHUNK_SAMPLES = 1 << 15
 _GAP_ROWS = 256
 
 
@@ -21,9 +21,15 @@ def as_image(pixels: bytes, width: int, channels: int = 3) -> np.ndarray:
     return np.frombuffer(pixels, np.uint8).reshape(-1, width, channels)
 
 
+def to_bytes(image: np.ndarray) -> bytes:
+    """Much faster than `tobytes` for a crop, which that copies sample by sample."""
+    return np.ascontiguousarray(image).tobytes()
+
+
 def to_rgb(image: np.ndarray) -> np.ndarray:
     """Repeat grey three times and drop alpha without mixing it in."""
-    return np.repeat(image[:, :, :1], 3, axis=2) if image.shape[2] < 3 else image[:, :, :3]
+    channels = (0, 0, 0) if image.shape[2] < 3 else (0, 1, 2)
+    return image if image.shape[2] == 3 else np.stack([image[:, :, channel] for channel in channels], axis=2)
 
 
 def sample_sum(image: np.ndarray) -> int:
@@ -38,13 +44,17 @@ def halve(image: np.ndarray) -> np.ndarray:
 
 
 def moments(first: np.ndarray, second: np.ndarray) -> dict[str, int]:
-    """The `MOMENTS` of two equally shaped pictures. Chunks are short enough for doubles to stay exact."""
+    """The `MOMENTS` of two equally shaped pictures. Sums of 256 products are exact in single precision."""
     first, second = first.ravel(), second.ravel()
-    totals = np.zeros(len(MOMENTS), np.int64)
+    sums = np.zeros((2, 3), np.int64)
     for start in range(0, first.size, _CHUNK_SAMPLES):
-        a, b = (side[start : start + _CHUNK_SAMPLES].astype(np.float64) for side in (first, second))
-        totals += np.array([a.size, a.sum(), b.sum(), a @ a, b @ b, a @ b], np.int64)
-    return dict(zip(MOMENTS, totals.tolist(), strict=True))
+        count = min(_CHUNK_SAMPLES, first.size - start)
+        factors = np.zeros((3, count + -count % 256), np.float32)
+        factors[0, :count], factors[1, :count], factors[2] = first[start:][:count], second[start:][:count], 1
+        runs = factors.reshape(3, -1, 256)
+        sums += np.vecdot(runs[:2, None], runs).sum(axis=2, dtype=np.int64)
+    (aa, ab, a), (_, bb, b) = sums.tolist()
+    return dict(zip(MOMENTS, (first.size, a, b, aa, bb, ab), strict=True))
 
 
 def squared_error(first: np.ndarray, second: np.ndarray) -> int:

@@ -40,7 +40,7 @@ def fields(content: bytes) -> Iterator[Field]:
 
 
 def decode(content: bytes) -> np.ndarray:
-    tags = {tag: values for tag, _, values in fields(content)}
+    tags = {tag: values for tag, _, values in reversed([*fields(content)])}
 
     def first(tag: int, default: int) -> int:
         return tags.get(tag, (default,))[0]

@@ -25,8 +25,8 @@ from tileloom.kernels.canvas import blend_area
 from tileloom.kernels.decoding import decode_rgb
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
-from tileloom.operators.rows import Row, map_groups, map_rows
-from tileloom.operators.tiles import run_model
+from tileloom.operators.rows import Row, map_groups, map_rows, shuffle_pixels
+from tileloom.operators.tiles import TILE_KEY, run_model
 from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.files import PAYLOAD, attempt_write, pack, unpack
 from tileloom.store import Store
@@ -36,6 +36,7 @@ _TALLIES = ("model_seconds", "failed_tiles", "unsaved_tiles")
 _TALLY_COLUMNS = "model_seconds DOUBLE, failed_tiles BIGINT, unsaved_tiles BIGINT"
 _OPENED_COLUMNS = f"original {PAYLOAD}, started_at DOUBLE"
 _CLOSED_COLUMNS = f"{raster.MOMENT_COLUMNS}, sha256 STRING, enhanced {PAYLOAD}, total_seconds DOUBLE"
+_INPUT_ONLY = ["content", "grid", "small"]
 _UNCHANGED = ModelSettings("identity")
 
 
@@ -54,49 +55,52 @@ class Enhancer:
     keep_original: bool = False
     tile_store: Store | None = None
 
-    def apply(self, pictures: DataFrame, key: str) -> DataFrame:
+    def apply(self, pictures: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
         """One row per decodable picture, with `content` replaced by the result and its measures.
 
         Pictures need a unique `key`, `content`, `height`, `width`, `tile_size`, `overlap` and `blending`.
         Where an optional `use_model` is false, tiles are left as they are. Added are `num_tiles`, `psnr_db`,
         `ssim`, `sha256`, the payload `enhanced`, `model_seconds`, `total_seconds`, `failed_tiles` (the
         model raised) and `unsaved_tiles` (the tile store refused).
+
+        `sizes` may give the pictures' stored rows without content. If none is large, that route is left out.
         """
         edge = self.settings.edge
+        fits_one_task = tile_pixels(edge) <= self.settings.task_pixels
         planned = pictures.select(
-            F.col(key).alias("mosaic_id"),
-            F.struct(*[name for name in pictures.columns if name != "content"]).alias("picture"),
+            F.expr(f"{key} AS mosaic_id"),
+            F.expr("struct(* EXCEPT (content)) AS picture"),
             "content",
             tile_grid(edge).alias("grid"),
-            tile_pixels(edge).alias("work"),
+            fits_one_task.alias("small"),
         )
-        fits_one_task = f"work <= {self.settings.task_pixels}"
         columns = f"{_OPENED_COLUMNS}, {_TALLY_COLUMNS}, {_CLOSED_COLUMNS}"
-        small = map_rows(planned.where(fits_one_task), self._enhance_in_task, columns, ["content", "grid", "work"])
-        large = self._enhance_across_cluster(planned.where(f"NOT {fits_one_task}"), small.columns)
+        results = map_rows(planned.where("small"), self._enhance_in_task, columns, _INPUT_ONLY)
+        if sizes is None or sizes.where(~fits_one_task).count():
+            results = results.unionByName(self._enhance_across_cluster(planned.where("NOT small"), results.columns))
         return (
-            small.unionByName(large)
-            .selectExpr("picture.*", "* EXCEPT (picture, mosaic_id, started_at)")
+            results.selectExpr("picture.*", "* EXCEPT (picture, mosaic_id, started_at)")
             .withColumns({"num_tiles": tile_count(edge).cast("int"), "psnr_db": psnr(), "ssim": ssim()})
             .drop(*raster.MOMENTS)
         )
 
     def _enhance_in_task(self, rows: Iterator[Row]) -> Iterator[Row]:
         for row, image in self._open(rows, stage_original=False):
-            tiles = sorted(self._infer({**row, **tile} for tile in cut(image, row["grid"])), key=itemgetter("tile_index"))
+            tiles = self._infer({**row, **tile} for tile in cut(image, row["grid"]))
+            tiles = sorted(tiles, key=itemgetter("tile_index"))
             placed = [(tile["y"], tile["x"], tile["result"]) for tile in tiles]
             result = blend_area(0, 0, *image.shape[:2], placed, row["picture"]["blending"], self.settings.sigma_ratio)
             tallies = {name: sum(tile[name] for tile in tiles) for name in _TALLIES}
             yield {**self._compare(row, image, result), **tallies, **self._close(row, [result])}
 
     def _enhance_across_cluster(self, planned: DataFrame, result_columns: list[str]) -> DataFrame:
-        tiles = map_rows(planned, self._cut, f"{_OPENED_COLUMNS}, {TILE_COLUMNS}", ["content", "grid", "work"])
-        tiles = map_rows(tiles.repartition("mosaic_id", "tile_index"), self._both_layers, f"before BINARY, {_TALLY_COLUMNS}")
+        tiles = map_rows(planned, self._cut, f"{_OPENED_COLUMNS}, {TILE_COLUMNS}", _INPUT_ONLY)
+        tiles = map_rows(shuffle_pixels(tiles, *TILE_KEY), self._both_layers, f"before BINARY, {_TALLY_COLUMNS}")
         pieces = tile_pieces(tiles, ("before", "pixels"))
         pieces = with_block_sizes(pieces.selectExpr("*", "picture.height mosaic_height", "picture.width mosaic_width"))
         blocks = map_groups(pieces, BLOCK_KEY, ["tile_index"], self._blend_block, raster.MOMENT_COLUMNS, ["before"])
-        block_columns = [name for name in blocks.columns if name not in result_columns]
-        return map_groups(blocks, ["mosaic_id"], ["block_y", "block_x"], self._join_blocks, _CLOSED_COLUMNS, block_columns)
+        drops = [name for name in blocks.columns if name not in result_columns]
+        return map_groups(blocks, ["mosaic_id"], ["block_y", "block_x"], self._join_blocks, _CLOSED_COLUMNS, drops)
 
     def _cut(self, rows: Iterator[Row]) -> Iterator[Row]:
         for row, image in self._open(rows, stage_original=True):
@@ -104,7 +108,7 @@ class Enhancer:
 
     def _both_layers(self, tiles: Iterator[Row]) -> Iterator[Row]:
         for tile in self._infer(tiles):
-            yield {**tile, "before": tile["pixels"], "pixels": tile["result"].tobytes()}
+            yield {**tile, "before": tile["pixels"], "pixels": raster.to_bytes(tile["result"])}
 
     def _blend_block(self, pieces: Iterator[Row]) -> Iterator[Row]:
         tallies = Counter(dict.fromkeys(_TALLIES, 0))

@@ -93,7 +93,7 @@ def enhance_and_blend(tiles: DataFrame, settings: Settings) -> DataFrame:
 
     def infer(partition: Iterator[Row]) -> Iterator[Row]:
         for tile in run_model(partition, settings.model):
-            yield {**tile, "before": tile["pixels"], "pixels": tile["result"].tobytes()}
+            yield {**tile, "before": tile["pixels"], "pixels": raster.to_bytes(tile["result"])}
 
     def step(pieces: Iterator[Row]) -> Iterator[Row]:
         covered = np.zeros((BLOCK, BLOCK), bool)
@@ -274,11 +274,22 @@ def next_overviews(blocks: DataFrame, smallest_side: int) -> DataFrame:
 
 
 def _map_blocks(pieces: DataFrame, plan: DataFrame, step: Step, *adds: str) -> DataFrame:
-    """Run a step per planned block. The join and the grouping share one shuffle of the pieces."""
+    """Run a step on the pieces of each planned block.
+
+    The plan's rows travel in the same shuffle and sort first in their block, so no join moves the pixels again.
+    """
+    planned_columns = plan.columns
+
+    def if_planned(rows: Iterator[Row]) -> Iterator[Row]:
+        head = next(rows)
+        if head["tile_index"] is None:
+            facts = {name: head[name] for name in planned_columns}
+            yield from step({**piece, **facts} for piece in rows)
+
     piece_columns = [name for name in pieces.columns if name not in (*BLOCK_KEY, "height", "width", "pixels")]
-    planned = pieces.join(plan.hint("shuffle_hash"), BLOCK_KEY)
     drops = [*piece_columns, "block_height", "block_width"]
-    blocks = map_groups(planned, BLOCK_KEY, ["tile_index"], step, ", ".join(["sample_sum BIGINT", *adds]), drops)
+    rows = pieces.unionByName(plan, allowMissingColumns=True)
+    blocks = map_groups(rows, BLOCK_KEY, ["tile_index"], if_planned, ", ".join(["sample_sum BIGINT", *adds]), drops)
     return blocks.withColumn("sha256", F.sha2("pixels", 256))
 
 

@@ -78,7 +78,7 @@ def decode_pictures(files: DataFrame) -> DataFrame:
             if (image := decode_rgb(file["content"] or b"")) is None:
                 yield {**file, "height": None, "width": None}
             else:
-                yield {**file, "height": image.shape[0], "width": image.shape[1], "pixels": image.tobytes()}
+                yield {**file, "height": image.shape[0], "width": image.shape[1], "pixels": raster.to_bytes(image)}
 
     return map_rows(files, decode, "height INT, width INT, pixels BINARY", ["content"])
 
@@ -102,7 +102,7 @@ def cut(image: np.ndarray, grid: Row) -> Iterator[Row]:
     for index, (y, x) in enumerate(product(grid["ys"], grid["xs"])):
         tile = image[y : y + grid["side"], x : x + grid["side"]]
         height, width, _ = tile.shape
-        yield {"tile_index": index, "x": x, "y": y, "width": width, "height": height, "pixels": tile.tobytes()}
+        yield {"tile_index": index, "x": x, "y": y, "width": width, "height": height, "pixels": raster.to_bytes(tile)}
 
 
 def assemble_pictures(patches: DataFrame, keys: Sequence[str], channels: int, scratch: Store | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tileloom.session import ship_package
+from tileloom.session import ship_package, shuffle_partitions
 
 Row = dict[str, Any]
 Step = Callable[[Iterator[Row]], Iterable[Row]]
@@ -56,24 +56,32 @@ def map_groups(
         for _, group in groupby(partition, itemgetter(*keys)):
             yield from step(group)
 
-    return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, adds, drops)
+    return map_rows(shuffle_pixels(rows, *keys).sortWithinPartitions(*keys, *order), each_group, adds, drops)
+
+
+def shuffle_pixels(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into a fixed number of partitions.
+
+    Spark would merge partitions by their compressed size, which says little about the work that pixels cause.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), _hash(keys))
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of costly rows, unless the scan they come from has enough partitions anyway."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if partitions >= 2 * cores else rows.repartition(cores, *keys)
+    return rows if partitions >= cores else rows.repartition(cores, _hash(keys))
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
-    """The first row of each key in the given order, or any row if they are copies.
+def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """The first row of each key in an SQL sort order, or any row if they are copies.
 
     Spark applies this limit before the shuffle too, so a hot key sends one row per task, and columns that
     nothing uses later are still pruned from the scan.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order or keys[0]})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -81,6 +89,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _hash(keys: Sequence[str]) -> Column:
+    """Spark drops a shuffle by the bare keys after a join on them, and with it the number of partitions."""
+    return F.expr(f"xxhash64({', '.join(keys)})")
+
+
 def _to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0

@@ -26,7 +26,7 @@ _WAITING_SHAPES = 32
 def current_tiles(attempts: DataFrame) -> DataFrame:
     """One row per tile: its highest attempt whose bytes fill its shape."""
     complete = attempts.where(is_complete("pixels", "height", "width"))
-    return one_per_key(complete.select(*TILE_KEY, "attempt", *TILE_PLACE, "pixels"), TILE_KEY, F.desc("attempt"))
+    return one_per_key(complete.select(*TILE_KEY, "attempt", *TILE_PLACE, "pixels"), TILE_KEY, "attempt DESC")
 
 
 def attempt_verdicts(attempts: DataFrame) -> DataFrame:

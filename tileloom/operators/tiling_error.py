@@ -13,7 +13,7 @@ from tileloom.functions.grids import tile_grid
 from tileloom.kernels import filters, raster
 from tileloom.kernels.canvas import blend_area
 from tileloom.kernels.decoding import decode_rgb
-from tileloom.operators.rows import Row, map_rows
+from tileloom.operators.rows import Row, map_rows, shuffle_pixels
 from tileloom.settings import Settings
 
 REGION = 2048
@@ -39,7 +39,7 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
                 top, left = max(y - margin, 0), max(x - margin, 0)
                 window = image[top : y + region + margin, left : x + region + margin]
                 place = {"y": y, "x": x, "top": top, "left": left, "width": window.shape[1]}
-                yield {**picture, **place, "pixels": window.tobytes()}
+                yield {**picture, **place, "pixels": raster.to_bytes(window)}
 
     def compare(partition: Iterator[Row]) -> Iterator[Row]:
         for window in partition:
@@ -54,7 +54,7 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
     )
     sums = "overlap INT, num_tiles INT, changed BIGINT, largest INT, squared BIGINT"
     return (
-        map_rows(windows.repartition("file_id", "y", "x"), compare, sums, [*place_columns, "pixels", "grids"])
+        map_rows(shuffle_pixels(windows, "file_id", "y", "x"), compare, sums, [*place_columns, "pixels", "grids"])
         .groupBy("file_id", "overlap", "num_tiles")
         .agg(
             F.sum("changed").alias("changed_samples"),

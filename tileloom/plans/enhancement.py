@@ -146,7 +146,7 @@ def check_files(files: DataFrame, settings: Settings) -> DataFrame:
 
 
 def last_good_files(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return one_per_key(verdicts.where("verdict = 'valid'"), keys, F.desc("arrived_at"), F.desc("file_id"))
+    return one_per_key(verdicts.where("verdict = 'valid'"), keys, "arrived_at DESC, file_id DESC")
 
 
 def with_store_paths(pictures: DataFrame, layout: StoreLayout, folder: str) -> DataFrame:
@@ -157,17 +157,17 @@ def with_store_paths(pictures: DataFrame, layout: StoreLayout, folder: str) -> D
 
 def enhance_and_store(files: DataFrame, pictures: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Enhance the chosen `pictures`, write their files and log every write. Gives one row each, with a `record`."""
-    plan = pictures.drop("path", "verdict", "extension").hint("shuffle_hash")
-    chosen = spread(files.select("file_id", "content").join(plan, "file_id"), "file_id", scan=files)
+    plan = checkpoint(pictures.drop("path", "verdict", "extension"))
+    chosen = spread(files.select("file_id", "content").join(plan.hint("shuffle_hash"), "file_id"), "file_id", scan=files)
     model_error = F.expr("if(failed_tiles > 0, concat('the model failed on ', failed_tiles, ' tiles'), NULL)")
     with scratch_folder(workspace.spark) as scratch:
-        enhanced = Enhancer(settings, scratch, keep_original=True).apply(chosen, "file_id")
+        enhanced = Enhancer(settings, scratch, keep_original=True).apply(chosen, "file_id", sizes=plan)
         enhanced = enhanced.withColumns({"error": model_error, "local_fallback": F.lit(False)})
         enhanced = enhanced.withColumn("record", as_json(run_record(settings.model)))
         results = checkpoint(write_files(enhanced, workspace.store, _FILES, keep_unsaved=["enhanced"]))
 
         # The fallback folder has one file per image id; the latest picture gets it.
-        refused = one_per_key(results.where("failed_path IS NOT NULL"), ["image_id"], F.desc("arrived_at"))
+        refused = one_per_key(results.where("failed_path IS NOT NULL"), ["image_id"], "arrived_at DESC")
         refused = refused.select("enhanced", paths.fallback_path(settings.layout).alias("path"))
         rescued = write_files(refused, workspace.store, {"path": "enhanced"})
         log_writes(workspace, results.select("writes").union(rescued.select("writes")))

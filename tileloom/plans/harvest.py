@@ -67,7 +67,7 @@ def enhance_harvested_scenes(
     measures = ["num_tiles", "psnr_db", "ssim", "sha256"]
     path = paths.scene_image_path(settings.layout, f"{request.band}_enhanced").alias("enhanced_path")
     with scratch_folder(spark) as scratch:
-        enhanced = Enhancer(settings, scratch).apply(pictures, "scene_name")
+        enhanced = Enhancer(settings, scratch).apply(pictures, "scene_name", sizes=scenes)
         enhanced = enhanced.select("scene_name", *measures, "enhanced", path)
         written = write_files(enhanced, workspace.store, {"enhanced_path": "enhanced"}).drop("writes", "failed_path")
         records = scenes.join(written, "scene_name", "left")
@@ -176,7 +176,7 @@ def _harvest(workspace: Workspace, data_dir: str, request: HarvestRequest, layou
     spark = workspace.spark
     outcomes = workspace.table("harvest_outcomes").replace(_outcomes(spark, data_dir, request, layout))
     chosen = (
-        one_per_key(outcomes.where("outcome = 'ready'"), ["scene_name"], F.asc("prefix"))
+        one_per_key(outcomes.where("outcome = 'ready'"), ["scene_name"], "prefix")
         .orderBy(F.sha2("scene_name", 256))
         .limit(request.max_scenes)
         .withColumn("image_path", paths.scene_image_path(layout, request.band))

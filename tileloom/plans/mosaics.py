@@ -10,9 +10,8 @@ from tileloom.operators import mosaics
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, LEVELS_PER_PASS
 from tileloom.operators.pictures import assemble_pictures, read_back
-from tileloom.operators.rows import one_per_key
+from tileloom.operators.rows import one_per_key, spread
 from tileloom.operators.tiles import TILE_KEY, TILE_PLACE, current_tiles
-from tileloom.plans.tiles import read_current_tiles
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
@@ -40,19 +39,19 @@ def blend_overwrite(spark: SparkSession, data_dir: str, output_root: str | None
 
 def mosaic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check before blending whether the tiles cover every pixel of their mosaic, and how deeply they overlap."""
-    return mosaics.coverage(read_current_tiles(spark, data_dir))
+    return mosaics.coverage(_tiles(spark, data_dir))
 
 
 def seam_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visible seams: how much each pair of overlapping tiles disagrees on the pixels they share."""
-    return mosaics.seams(read_current_tiles(spark, data_dir))
+    return mosaics.seams(_tiles(spark, data_dir))
 
 
 def level_tile_brightness(
     spark: SparkSession, data_dir: str, anchor_weight: float = 0.1, tolerance: float = 0.005
 ) -> DataFrame:
     """Find the grey-level offset of each tile that makes all overlaps of its mosaic agree best."""
-    tiles = read_current_tiles(spark, data_dir)
+    tiles = _tiles(spark, data_dir)
     return level_brightness(tiles, mosaics.seams(tiles), anchor_weight, tolerance)
 
 
@@ -60,7 +59,8 @@ def enhance_mosaics(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Enhance pictures too large for one machine, from tiles to stored blocks, and measure the change."""
-    workspace, tiles = Workspace(spark, output_root), read_current_tiles(spark, data_dir)
+    workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
+    tiles = spread(current_tiles(attempts), *TILE_KEY, scan=attempts)
     blocks = workspace.table("enhanced_blocks").replace(mosaics.enhance_and_blend(tiles, settings))
     shape = ["mosaic_height", "mosaic_width"]
     records = (
@@ -76,7 +76,7 @@ def export_mosaic_pictures(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Export each mosaic as one PNG file and read it back. Those with a side over `max_size` are not blended."""
-    workspace, tiles = Workspace(spark, output_root), read_current_tiles(spark, data_dir)
+    workspace, tiles = Workspace(spark, output_root), _tiles(spark, data_dir)
     too_large = F.expr(f"greatest(mosaic_height, mosaic_width) > {settings.max_size}")
     blocks = mosaics.blend(tiles, settings.blending, settings.sigma_ratio, mosaics.plan_blocks(tiles).where(~too_large))
     patches = blocks.selectExpr(
@@ -120,7 +120,7 @@ def mosaic_overviews(
 ) -> DataFrame:
     """Build a pyramid of half-size overviews of every mosaic, until its longer side is at most `smallest_side`."""
     overviews, level = Workspace(spark, output_root).table("mosaic_overviews"), LEVELS_PER_PASS
-    blocks = mosaics.blend(read_current_tiles(spark, data_dir), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
+    blocks = mosaics.blend(_tiles(spark, data_dir), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
     stored = overviews.replace(mosaics.next_overviews(blocks.withColumn("level", F.lit(0)), smallest_side), ["level"])
     still_large = f"greatest(mosaic_height, mosaic_width) > {smallest_side}"
     while not (deepest := stored.where(f"level = {level} AND {still_large}")).isEmpty():
@@ -158,7 +158,7 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
     news = history.appended_since(blocks.mark or 0).select(*attempt_key, *TILE_PLACE)
     touched = news.select("mosaic_id").distinct()
     places = stored_tiles.drop("pixels").join(touched, "mosaic_id", "left_semi")
-    places = checkpoint(one_per_key(places, TILE_KEY, F.desc("attempt")))
+    places = checkpoint(one_per_key(places, TILE_KEY, "attempt DESC"))
     plan = mosaics.plan_blocks(places).select(*BLOCK_KEY, "tiles", "block_height", "block_width")
     if blocks.version:
         plan = checkpoint(_outdated(plan, blocks.read().join(touched, "mosaic_id", "left_semi"), news))
@@ -184,6 +184,10 @@ def _outdated(plan: DataFrame, stored: DataFrame, new_tiles: DataFrame) -> DataF
     )
 
 
+def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_tiles(read_table(spark, data_dir, "tiles"))
+
+
 def _store_blocks(spark: SparkSession, data_dir: str, output_root: str | None, blending: str) -> DataFrame:
-    blocks = mosaics.blend(read_current_tiles(spark, data_dir), blending, DEFAULT_SETTINGS.sigma_ratio)
+    blocks = mosaics.blend(_tiles(spark, data_dir), blending, DEFAULT_SETTINGS.sigma_ratio)
     return Workspace(spark, output_root).table("mosaic_blocks").replace(blocks)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions.pixels import is_complete
 from tileloom.kernels import filters
-from tileloom.operators.rows import one_per_key
+from tileloom.operators.rows import one_per_key, spread
 from tileloom.operators.tiles import (
     TILE_KEY,
     attempt_verdicts,
@@ -24,10 +24,6 @@ _CHANGE = ["changed_samples", "sample_sum", "sha256"]
 _STENCIL, _STENCIL16 = ModelSettings("stencil"), ModelSettings("stencil16")
 
 
-def read_current_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_tiles(read_table(spark, data_dir, "tiles"))
-
-
 def validate_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Judge every attempt by its bytes, store the current tiles and quarantine the damaged attempts."""
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
@@ -40,25 +36,25 @@ def validate_tiles(spark: SparkSession, data_dir: str, output_root: str | None =
 
 def denoise_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Remove dead and hot pixels from every tile with a 3x3 median."""
-    tiles = filter_tiles(read_current_tiles(spark, data_dir), filters.median)
+    tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.median)
     return Workspace(spark, output_root).table("denoised_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def blur_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Smooth every tile with the radius-2 Gaussian blur on which sharpening rests."""
-    tiles = filter_tiles(read_current_tiles(spark, data_dir), filters.blur)
+    tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.blur)
     return Workspace(spark, output_root).table("blurred_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def sharpen_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Sharpen every tile with an unsharp mask of radius 2, 150 percent and threshold 3."""
-    tiles = filter_tiles(read_current_tiles(spark, data_dir), filters.sharpen)
+    tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.sharpen)
     return Workspace(spark, output_root).table("sharpened_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def enhance_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Run the built-in enhancer on every tile: the median, then the unsharp mask."""
-    tiles = filter_tiles(read_current_tiles(spark, data_dir), filters.enhance)
+    tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.enhance)
     return Workspace(spark, output_root).table("enhanced_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
 
 
@@ -66,7 +62,7 @@ def denoise_until_stable(
     spark: SparkSession, data_dir: str, output_root: str | None = None, max_passes: int = 10
 ) -> DataFrame:
     """Clean stubborn noise by repeating the median on each tile until it stops changing."""
-    tiles = median_until_stable(read_current_tiles(spark, data_dir), max_passes)
+    tiles = median_until_stable(_tiles_to_filter(spark, data_dir), max_passes)
     stored = Workspace(spark, output_root).table("settled_tiles").replace(tiles)
     return stored.select(*TILE_KEY, "passes", "settled", *_CHANGE)
 
@@ -75,7 +71,7 @@ def infer_tiles_batched(
     spark: SparkSession, data_dir: str, output_root: str | None = None, model: ModelSettings = _STENCIL
 ) -> DataFrame:
     """Run a model over all tiles in batches; by default a small fixed network stands in for yours."""
-    tiles = infer_tiles(read_current_tiles(spark, data_dir), model)
+    tiles = infer_tiles(_tiles_to_filter(spark, data_dir), model)
     return Workspace(spark, output_root).table("inferred_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
 
 
@@ -83,6 +79,11 @@ def infer_tiles_with_fallback(
     spark: SparkSession, data_dir: str, output_root: str | None = None, model: ModelSettings = _STENCIL16
 ) -> DataFrame:
     """Run a model that cannot take every tile, and report which tiles were retried alone or passed on unchanged."""
-    tiles = infer_tiles(read_current_tiles(spark, data_dir), model)
+    tiles = infer_tiles(_tiles_to_filter(spark, data_dir), model)
     stored = Workspace(spark, output_root).table("inferred_tiles").replace(tiles)
     return stored.selectExpr(*TILE_KEY, "route = 'passthrough' AS passthrough", "route", "error", "sha256")
+
+
+def _tiles_to_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    attempts = read_table(spark, data_dir, "tiles")
+    return spread(current_tiles(attempts), *TILE_KEY, scan=attempts)

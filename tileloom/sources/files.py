@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tileloom.kernels import png
+from tileloom.kernels.raster import as_image, to_rgb
 from tileloom.operators.rows import Row, map_rows
 from tileloom.session import qualify
 from tileloom.store import Store
@@ -17,10 +20,47 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, or matching a glob. A picture's id is its file name without the extension."""
+    """The files under a folder, or matching a glob. A picture's id is its file name without the extension.
+
+    Like all of Spark's file sources, this passes over empty files and names that start with "." or "_".
+    """
     return _as_image_files(_binary_files(spark.read, folder))
 
 
+def read_folder_as_png(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_folder`, but decoded by Spark's image source and handed on as PNG files that arrive now.
+
+    This is slower and keeps neither the original bytes nor map tags, but it also reads GIF, LZW and tiled
+    TIFF, interlaced PNG and progressive JPEG. What it cannot decode gets empty content.
+    """
+
+    def encode(images: Iterator[Row]) -> Iterator[Row]:
+        for row in images:
+            content = b""
+            if row["width"] > 0:
+                image = to_rgb(as_image(row["data"], row["width"], row["nChannels"]))[:, :, ::-1]
+                content = b"".join(png.encode([image], image.shape))
+            yield {**row, "content": content}
+
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(folder).select("image.*")
+    return _as_image_files(
+        map_rows(images, encode, "content BINARY", ["data"]).select(
+            F.concat(F.regexp_replace("origin", r"\.[^./]*\z", ""), F.lit(".png")).alias("path"),
+            F.lit(datetime.now(timezone.utc)).alias("modificationTime"),
+            "content",
+        )
+    )
+
+
+def read_one_file(spark: SparkSession, path: str, image_id: str | None = None) -> DataFrame:
+    """A single file that arrives now; its content is null if it does not exist."""
+    folder, name = qualify(spark, path).rsplit("/", 1)
+    entry = path, datetime.now(timezone.utc), f"/{name}"
+    listing = spark.createDataFrame([entry], "path STRING, modificationTime TIMESTAMP, location STRING")
+    file = _as_image_files(read_files(listing.coalesce(1), Store(folder), "location"))
+    return file if image_id is None else file.withColumn("image_id", F.lit(image_id))
+
+
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_folder`, as a stream of the files that arrive."""
     return _as_image_files(_binary_files(spark.readStream, folder))
@@ -29,8 +69,8 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add `content` to a listing whose `location` is a path below the folder; null where there is no file.
 
-    Spark's file source passes over empty files and hidden names, so the few listed files that it does not
-    return are asked for one by one before they count as missing.
+    The few listed files that Spark's file source does not return may just be empty or hidden, so they are
+    asked for one by one before they count as missing.
     """
     spark = listing.sparkSession
     store = Store(qualify(spark, folder))

@@ -50,6 +50,10 @@ def enhance_images_stream(spark: SparkSession, data_dir: str, output_root: str |
     """Replay the picture files through `serve_latest_pictures` and return each image id's newest result."""
     workspace = Workspace(spark, output_root)
     replay(workspace, data_dir, ["image_files"], lambda files: serve_latest_pictures(files, workspace))
+    return latest_pictures(workspace)
+
+
+def latest_pictures(workspace: Workspace) -> DataFrame:
     latest = workspace.table("latest_pictures").read()
     return latest.select("image_id", "files", "rejected_files", "winner.*").drop("arrived_at")
 

@@ -98,12 +98,12 @@ def replay(
         end = first + (last - first) * batch // batches
         for name, inbox in inboxes.items():
             inbox.append(stored[name].where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, end)), mark=end)
-        started = service(*[stream_table(spark, inbox.store.root, name) for name, inbox in inboxes.items()])
-        await_all([started] if isinstance(started, StreamingQuery) else started)
+        await_all(service(*[stream_table(spark, inbox.store.root, name) for name, inbox in inboxes.items()]))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end; if one fails, stop the others too."""
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for a service's queries to end; if one fails, stop the others too."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
     try:
         for query in queries:
             query.awaitTermination()
