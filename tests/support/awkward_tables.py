@@ -63,7 +63,7 @@ def image_files() -> list[tuple]:
         ("large", "/in/large.png", 400, png_file(scenery(530, 1000, 9), (1, 4))),
         ("flat", "/in/really a png.tif", 500, png_file(np.full((64, 100, 3), 77, np.uint8))),
         ("map", "/in/map.tif", 600, tiff_file(scenery(100, 66, 10), ">", True, GEO_TAGS)),
-        ("no crs", "/in/b.tiff", 601, tiff_file(scenery(64, 70, 11, 1), extra={**GEO_TAGS, 34735: ("H", [1, 1, 0, 0])})),
+        ("no crs", "/in/b.tiff", 601, tiff_file(scenery(64, 70, 11, 1), extra=GEO_TAGS | {34735: ("H", [1, 1, 0, 0])})),
         ("scale only", "/in/c.tif", 602, tiff_file(scenery(64, 64, 12), extra={33550: GEO_TAGS[33550]})),
         ("cut map", "/in/d.tif", 603, tiff_file(scenery(64, 64, 13), extra=GEO_TAGS)[:-10]),
         ("cut jpeg", "/in/e.jpg", 604, jpeg[:-40]),
@@ -98,7 +98,8 @@ def uploads() -> list[tuple]:
         ("f.png", '{"tile_size": 300, "overlap": 40, "use_mock": true}', png_file(scenery(290, 540, 4))),
         *[("g.png", f'{{"tile_size": {size}}}', good) for size in ('"512"', "512.0", "[512]", "2147483648", "32")],
         ("h.png", '{"overlap": -1}', good),
-        *[("i.png", text, good) for text in (" ", "null", "[{}]", "{} x", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}')],
+        *[("i.png", text, good) for text in (" ", "null", "[{}]", "{} x", "{},{}")],
+        *[("i.png", text, good) for text in ("{'a': 1}", '{"a": NaN}', '{"a": 1,}')],
         *[(name, "{", good) for name in ("j.gif", "k.png ", "png")],
         *[("l.png", " {} ", data) for data in (b"", good[:200], bmp_file(scenery(8, 8, 5)))],
         ("m.png", '{"tile_size": 2, "overlap": 1}', good[:16] + struct.pack(">II", 2**31 - 1, 2**31 - 1) + good[24:]),
@@ -155,7 +156,7 @@ def tiles() -> list[tuple]:
     ground = scenery(420, 560, 1).astype(int)
     corners = product((0, 100, 200, 280, 292), (0, 110, 220, 330, 432))
     rows = [
-        tile(1, index, y, x, (ground[y : y + 128, x : x + 128] + index * 7 % 23).clip(0, 255).astype(np.uint8), day=index)
+        tile(1, index, y, x, np.uint8((ground[y : y + 128, x : x + 128] + index * 7 % 23).clip(0, 255)), day=index)
         for index, (y, x) in enumerate(corners)
         if index != 12
     ]
@@ -248,7 +249,7 @@ def scene_objects() -> list[tuple]:
         ("no footprint", "9/9", "<m><frame><footPrint><coordinates>1,1 2,2 3,1</coordinates></footPrint></frame></m>"),
         *[
             (f"bad points {n}", "9/9", manifest(text))
-            for n, text in enumerate(["", "1,1 2,2", *(f"1,1 2,2 {p}" for p in ("3", "3,1,0", "NaN,1", "1e999,1", "3d,1"))])
+            for n, text in enumerate(["", *(f"1,1 2,2 {p}" for p in ("", "3", "3,1,0", "NaN,1", "1e999,1", "3d,1"))])
         ],
     ]
     keys = {}

@@ -73,7 +73,8 @@ def blend(tiles: list[tuple], mode: str, height: int, width: int, top: int = 0,
     sums, weights = np.zeros((height, width, 3)), np.zeros((height, width, 3))
     for y, x, samples in tiles:
         h, w, _ = samples.shape
-        rows, columns = np.ogrid[max(top - y, 0) : min(top + height - y, h), max(left - x, 0) : min(left + width - x, w)]
+        rows = np.arange(max(top - y, 0), min(top + height - y, h))[:, None]
+        columns = np.arange(max(left - x, 0), min(left + width - x, w))
         place, weight = (rows + y - top, columns + x - left), 1
         if mode == "gaussian":
             distance = (rows - (h - 1) / 2) ** 2 + (columns - (w - 1) / 2) ** 2

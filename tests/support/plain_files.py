@@ -106,7 +106,8 @@ def judged_uploads(data_dir: str) -> list[dict]:
         elif params is None:
             jobs.append({**upload, "status": "bad_params"})
         else:
-            given = {"tile_size": 512, "overlap": 32} | {key: value for key, value in params.items() if value is not None}
+            given = {"tile_size": 512, "overlap": 32}
+            given.update({key: value for key, value in params.items() if value is not None})
             size, overlap = (given[key] if _is_int(given[key]) else None for key in ("tile_size", "overlap"))
             settings = {
                 "tile_size": size,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import cache
 from itertools import combinations, product
+from operator import itemgetter
 
 import numpy as np
 
@@ -16,7 +17,7 @@ from tests.support.tables import rows_of
 def current_tiles(data_dir: str, max_attempt: float = float("inf")) -> list[dict]:
     """The current rows with their `image`, in order of mosaic and index."""
     chosen = {}
-    for row in sorted(rows_of(data_dir, "tiles"), key=lambda row: (row["mosaic_id"], row["tile_index"], row["attempt"])):
+    for row in sorted(rows_of(data_dir, "tiles"), key=itemgetter("mosaic_id", "tile_index", "attempt")):
         image = plain.complete_image(row["pixels"], row["height"], row["width"])
         if image is not None and row["attempt"] <= max_attempt:
             chosen[row["mosaic_id"], row["tile_index"]] = {**row, "image": image}
@@ -90,5 +91,6 @@ def corrections(tiles: list[dict]) -> list[dict]:
             system[np.ix_(pair, pair)] += seam["shared_pixels"] * np.array([[1, -1], [-1, 1]])
             pull[pair] += seam["shared_pixels"] * seam["mean_difference"] * np.array([-1, 1])
         for index, row, correction in zip(place, system, np.linalg.solve(system, pull), strict=True):
-            found.append({"mosaic_id": mosaic_id, "tile_index": index, "neighbours": (row < 0).sum(), "correction": correction})
+            key = {"mosaic_id": mosaic_id, "tile_index": index}
+            found.append({**key, "neighbours": (row < 0).sum(), "correction": correction})
     return found

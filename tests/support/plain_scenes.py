@@ -104,7 +104,8 @@ def image_path(name: str) -> str:
 def candidates(data_dir: str) -> list[dict]:
     """The scenes of the default request, with `outcome` and `downloaded`."""
     stored = {row["path"] for row in rows_of(data_dir, "stored_files") if row["path"].startswith("/data/scenes/")}
-    with_band = {line["scene_name"] for line in rows_of(data_dir, "band_lines") if line["band"] == BAND and line["samples"]}
+    lines = rows_of(data_dir, "band_lines")
+    with_band = {line["scene_name"] for line in lines if line["band"] == BAND and line["samples"]}
     found = []
     for scene in scenes(data_dir):
         name, kind = scene["scene_name"], (scene["product"], scene["mode"], scene["pol"])

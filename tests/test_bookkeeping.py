@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.support import awkward_tables
 from tests.support.tables import assert_same, at, collected, rows_of, run_sql, write_tables
 from tileloom.functions.json import json_instant
-from tileloom.operators.events import present
 from tileloom.operators.records import parse_records
 from tileloom.plans import access, jobs, records
 from tileloom.plans.access_sql import WRITE_ACCESS_LOG
@@ -61,14 +60,15 @@ def test_only_unexpired_results_stay_stored(spark, awkward_dir, root, workspace)
     table, unexpired = workspace.table("job_results"), run_sql(awkward_dir, LIVE_RESULTS_STREAM)
     assert len(unexpired) == 2 and len(list(Path(root).glob("tables/job_results/commit=*"))) == 1
     assert_same(table.read(), unexpired)
-    jobs.delete_expired(table, present(read_table(spark, awkward_dir, "job_events")))
+    jobs.expire_job_results(spark, awkward_dir, root)
     assert_same(table.read(), unexpired)
+    assert table.version == 3
 
 
 def test_records_are_stored_by_date_and_bad_ones_keep_their_body(spark, awkward_dir, root, workspace):
-    statuses = {row["record_id"]: row["status"] for row in collected(records.load_run_records(spark, awkward_dir, root))}
+    statuses = dict(records.load_run_records(spark, awkward_dir, root).select("record_id", "status").collect())
     bodies = {row["record_id"]: row["body"] for row in rows_of(awkward_dir, "run_records")}
-    bad = [{"record_id": key, "body": bodies[key], "reason": status} for key, status in statuses.items() if status != "ok"]
+    bad = [{"record_id": key, "body": bodies[key], "reason": why} for key, why in statuses.items() if why != "ok"]
     assert_same(workspace.table("bad_run_records").read().drop("received_at"), bad)
     assert workspace.table("run_records").read().count() == len(statuses) - len(bad)
     assert [path.name for path in Path(root).glob("tables/run_records/*/run_date=*")] == ["run_date=2025-09-10"]

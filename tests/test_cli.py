@@ -47,7 +47,8 @@ def test_watching_a_folder_takes_only_new_files(spark, folder, root):
 
 def test_ingest(spark, folder, root, workspace):
     assert main(["ingest", "--folder", str(folder), "--any-encoding", "--output-root", root], spark) == 0
-    assert workspace.table("rasters").read().select("image_id", "pixels").first() == ("coast", scenery(100, 150).tobytes())
+    raster = workspace.table("rasters").read().first()
+    assert (raster["image_id"], raster["pixels"]) == ("coast", scenery(100, 150).tobytes())
 
 
 def test_harvest_reports_its_numbers(spark, awkward_dir, root, capsys):

@@ -1,4 +1,4 @@
-"""Reading and writing picture files. The JVM's image reader serves as an independent judge."""
+"""Reading and writing picture files. The JVM's image reader gives a second opinion."""
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from tests.support.plain_files import accepted_files
 from tests.support.tables import collected
 from tileloom.functions.headers import picture_header
 from tileloom.kernels import png, tiff
-from tileloom.kernels.decoding import decode_rgb, is_decodable, map_fields
+from tileloom.kernels.decoding import decode_rgb, is_decodable, map_fields, open_picture
 from tileloom.sources.files import read_folder_as_png
 
 IMAGES = arrays(np.uint8, st.tuples(st.integers(1, 30), st.integers(1, 12), st.integers(1, 4)))
@@ -25,6 +25,10 @@ SAMPLE_FILES = [
 ]
 
 
+def joined(bands, content):
+    return np.concatenate([*bands(content)])
+
+
 def decoded_by_the_jvm(spark, folder, files):
     for name, content in files.items():
         (folder / f"{name}.picture").write_bytes(content)
@@ -42,18 +46,18 @@ def converted_by_the_jvm(spark, folder, image, file_format):
 @given(IMAGES, st.lists(st.integers(0, 4), min_size=1, max_size=6))
 @settings(deadline=None)
 def test_png_rows_are_unfiltered(image, filters):
-    assert (png.decode(png_file(image, tuple(filters))) == image).all()
+    assert (joined(png.bands, png_file(image, tuple(filters))) == image).all()
 
 
 @pytest.mark.parametrize("filters", [(2,), (4,), (3, 0, 2)])
 def test_a_tall_png_is_unfiltered_across_bands(filters):
-    assert (png.decode(png_file(scenery(1100, 9), filters)) == scenery(1100, 9)).all()
+    assert (joined(png.bands, png_file(scenery(1100, 9), filters)) == scenery(1100, 9)).all()
 
 
 @given(IMAGES, st.sampled_from("<>"), st.booleans())
 @settings(deadline=None)
 def test_tiff_strips_are_read(image, order, deflate):
-    assert (tiff.decode(tiff_file(image, order, deflate)) == image).all()
+    assert (joined(tiff.bands, tiff_file(image, order, deflate)) == image).all()
 
 
 def test_colour_modes_become_rgb():
@@ -122,6 +126,13 @@ def test_a_file_cut_off_in_its_pixels_does_not_decode(content):
     assert not any(is_decodable(content[:length]) for length in range(len(content) - 20))
 
 
+@pytest.mark.parametrize("encode", [png_file, tiff_file])
+def test_a_picture_too_large_to_hold_is_checked_to_its_end_first(encode):
+    content = encode(scenery(700, 20))
+    assert (np.concatenate([*open_picture(content, held_samples=100)]) == scenery(700, 20)).all()
+    assert open_picture(content[:-30], held_samples=100) is None
+
+
 def test_random_damage_never_raises(spark):
     """The damaged files are made up by overwriting bytes near the start of good ones."""
     random, damaged = np.random.default_rng(0), []

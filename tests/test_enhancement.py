@@ -3,7 +3,6 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timezone
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -53,7 +52,8 @@ def test_a_rerun_across_the_cluster_replaces_files_with_the_same_pictures(spark,
     in_tasks = collected(enhancement.enhance_images(spark, awkward_dir, root))
     for path in stored_files(root).values():
         path.write_bytes(b"stale")
-    assert_same(enhancement.enhance_images(spark, awkward_dir, root, replace(DEFAULT_SETTINGS, task_pixels=5000)), in_tasks)
+    settings = replace(DEFAULT_SETTINGS, task_pixels=5000)
+    assert_same(enhancement.enhance_images(spark, awkward_dir, root, settings), in_tasks)
 
     stored = stored_files(root)
     assert len(stored) == 3 * len(in_tasks) == 3 * workspace.table("picture_records").read().count()
@@ -86,7 +86,9 @@ def test_tiles_that_the_model_fails_on_are_reported_and_blend_back_exactly(spark
 def test_an_image_id_cannot_lead_out_of_the_store(spark, tmp_path, root, workspace):
     enhancement.enhance_images(spark, one_picture(tmp_path / "in", scenery(64, 64), "../../../../out"), root)
     assert not list(tmp_path.rglob("out*"))
-    assert "not a path inside the store" in workspace.table("picture_records").read().first()["error"]
+    record = workspace.table("picture_records").read().first()
+    assert "not a path inside the store" in record["error"] and "the fallback failed too" in record["error"]
+    assert [record[path] for path in PATHS] == [None] * 3
 
 
 def test_pretrained_network_removes_specks(spark, tmp_path, root):
@@ -118,12 +120,13 @@ def test_a_restart_keeps_finished_pictures_and_completes_the_others(spark, awkwa
     next(path for name, path in stored_files(root).items() if name.endswith("/map.json")).unlink()
 
     assert_same(enhancement.enhance_images_resume(spark, awkward_dir, root), first)
-    rewritten = {Path(name).name for name, path in stored_files(root).items() if path.stat().st_mtime_ns != written[name]}
+    rewritten = {path.name for name, path in stored_files(root).items() if path.stat().st_mtime_ns != written[name]}
     assert rewritten == {"map_original.tif", "map_enhanced.png", "map.json"}
 
 
 def test_refused_results_go_to_the_fallback_folder(spark, data_dir, root, workspace):
-    refused = {row["path"] for row in rows_of(data_dir, "access_log") if row["operation"] == "write" and not row["success"]}
+    writes = [entry for entry in rows_of(data_dir, "access_log") if entry["operation"] == "write"]
+    refused = {entry["path"] for entry in writes if not entry["success"]}
     expected, in_main, in_fallback = [], set(), {}
     for file in daily_winners(data_dir):
         planned = [file[path] for path in PATHS]
@@ -167,7 +170,8 @@ def test_georeferenced_pictures_keep_their_place(spark, data_dir, root):
             (sx, sy, _), (i, j, _, x, y, _) = tags[33550], tags[33922][:6]
             keys = tags.get(34735, ())
             west, north = x - i * sx, y + j * sy
-            bounds = {"west": west, "east": west + file["width"] * sx, "north": north, "south": north - file["height"] * sy}
+            east, south = west + file["width"] * sx, north - file["height"] * sy
+            bounds = {"west": west, "east": east, "north": north, "south": south}
             crs_code = dict(zip(keys[4::4], keys[7::4], strict=True)).get(3072)
             expected.append(pick(file, "file_id", "height", "width", "sha256") | bounds | {"crs_code": crs_code})
             sources[f"/data/output/georeferenced/{file['file_id']}.tif"] = map_fields(file["content"])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.support import plain, plain_scenes
@@ -11,6 +12,10 @@ from tileloom.plans import harvest
 from tileloom.settings import HarvestRequest
 
 
+def samples_of(path):
+    return np.concatenate([*png.bands(path.read_bytes())])
+
+
 def test_outcomes(spark, data_dir):
     candidates = plain_scenes.candidates(data_dir)
     counts = Counter(scene["outcome"] for scene in candidates)
@@ -36,7 +41,7 @@ def test_chosen_scenes_are_rendered_and_reported(spark, data_dir, root, workspac
     assert_same(harvest.harvest_scenes(spark, data_dir, root), expected)
 
     stored = stored_files(root)
-    assert all(plain.sha256(png.decode(stored[row["image_path"]].read_bytes())) == row["sha256"] for row in expected)
+    assert all(plain.sha256(samples_of(stored[row["image_path"]])) == row["sha256"] for row in expected)
     wanted = tuple(scene["prefix"] for scene in chosen if not scene["downloaded"])
     keys = [row["object_key"] for row in rows_of(data_dir, "scene_objects")]
     listed = [row["object_key"] for row in collected(workspace.table("fetch_list").read())]
@@ -70,12 +75,13 @@ def test_harvested_scenes_are_enhanced(spark, data_dir, root, workspace):
         if 64 <= min(height, width) and max(height, width) <= 16384:
             places = plain.grid(height, width)
             result = plain.enhance_tiled(image, places)
-            outcome.update(plain.metrics(image, result), status="enhanced", num_tiles=len(places), sha256=plain.sha256(result))
+            outcome.update(status="enhanced", num_tiles=len(places), sha256=plain.sha256(result))
+            outcome.update(plain.metrics(image, result))
         expected.append({"scene_name": scene["scene_name"], "height": height, "width": width, **outcome})
     assert_same(harvest.enhance_harvested_scenes(spark, data_dir, root), expected)
     stored = stored_files(root)
     for record in collected(workspace.table("scene_records").read().where("status = 'enhanced'")):
-        assert plain.sha256(png.decode(stored[record["enhanced_path"]].read_bytes())) == record["sha256"]
+        assert plain.sha256(samples_of(stored[record["enhanced_path"]])) == record["sha256"]
 
 
 def test_download_plan(spark, data_dir):
@@ -87,7 +93,8 @@ def test_download_plan(spark, data_dir):
         path = "/data/scenes/" + "/".join(pieces[6:])
         if "/".join(pieces[:7]) + "/" in wanted and pieces[7:] and pieces[-1] and local.get(path) != row["size_bytes"]:
             finding = {"reason": "size_differs" if path in local else "absent", "local_bytes": local.get(path)}
-            expected.append(pick(row, "object_key", "size_bytes") | {"scene_name": pieces[6], "local_path": path} | finding)
+            target = {"scene_name": pieces[6], "local_path": path}
+            expected.append(pick(row, "object_key", "size_bytes") | target | finding)
     assert_same(harvest.scene_download_plan(spark, data_dir), expected)
 
 
@@ -100,7 +107,7 @@ def test_a_sample_is_numbered_and_has_no_scene_twice(spark, data_dir):
 
 
 def test_a_sample_is_repeatable_and_does_not_favour_busy_days(spark, tmp_path):
-    keys = [f"GRD/2025/9/{day}/EW/DH/s{number}/x" for day, scenes in ((10, 9000), (11, 1000)) for number in range(scenes)]
+    keys = [f"GRD/2025/9/{day}/EW/DH/s{n}/x" for day, scenes in ((10, 9000), (11, 1000)) for n in range(scenes)]
     objects = [(key, 1, at(), None) for key in keys]
     forwards = write_tables(tmp_path / "forwards", scene_objects=objects)
     drawn = collected(harvest.sample_scenes(spark, forwards, size=200))

@@ -111,7 +111,8 @@ def test_merging_later_attempts(spark, data_dir):
     for row in block_rows(current_tiles(data_dir)):
         previous = first.get(tuple(pick(row, *BLOCK_KEY).values()))
         action = "inserted" if previous is None else "unchanged" if previous == row["sha256"] else "updated"
-        expected.append(pick(row, *BLOCK_KEY, "height", "width", "sha256") | {"previous_sha256": previous, "action": action})
+        change = {"previous_sha256": previous, "action": action}
+        expected.append(pick(row, *BLOCK_KEY, "height", "width", "sha256") | change)
     assert_same(mosaics.merge_redone_tiles(spark, data_dir), expected)
 
 

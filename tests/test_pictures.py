@@ -73,7 +73,7 @@ def test_tile_counts_agree_with_the_listed_tiles(spark, edge):
 
 def test_planned_grid(spark, data_dir):
     expected = [
-        {"file_id": file["file_id"], "tile_index": index, "x": x, "y": y, "width": w, "height": h, "num_tiles": len(grid)}
+        pick(file, "file_id") | {"tile_index": index, "x": x, "y": y, "width": w, "height": h, "num_tiles": len(grid)}
         for file in valid_files(data_dir)
         for grid in [plain.grid(file["height"], file["width"])]
         for index, (y, x, h, w) in enumerate(grid)
@@ -115,7 +115,8 @@ def test_tiling_errors(spark, data_dir):
         for overlap in (overlap for overlap in (16, 32, 64) if overlap < min(file["height"], file["width"])):
             places = plain.grid(file["height"], file["width"], overlap=overlap)
             gaps = abs(plain.enhance_tiled(file["image"], places) - seamless)
-            errors = {"changed_samples": (gaps > 0).sum(), "max_difference": gaps.max(), "squared_error": (gaps**2).sum()}
+            errors = {"changed_samples": (gaps > 0).sum(), "squared_error": (gaps**2).sum()}
+            errors["max_difference"] = gaps.max()
             expected.append({"file_id": file["file_id"], "overlap": overlap, "num_tiles": len(places), **errors})
     assert_same(pictures.tiling_error_by_overlap(spark, data_dir), expected)
 
@@ -128,7 +129,8 @@ def test_tiling_errors_do_not_depend_on_the_regions(spark, awkward_dir):
 
 def test_a_picture_too_narrow_for_the_overlap_is_rejected(spark, tmp_path):
     files = [(n, "a", "/a.png", at(), png_file(scenery(64, width))) for n, width in enumerate((64, 200))]
-    verdicts = pictures.validate_images(spark, write_tables(tmp_path, image_files=files), replace(DEFAULT_SETTINGS, overlap=64))
+    data_dir = write_tables(tmp_path, image_files=files)
+    verdicts = pictures.validate_images(spark, data_dir, replace(DEFAULT_SETTINGS, overlap=64))
     assert {row["width"]: row["verdict"] for row in collected(verdicts)} == {64: "valid", 200: "overlap"}
 
 
@@ -148,7 +150,8 @@ def test_equal_pixels_load_equally_from_every_format(spark, folder, workspace):
     settings = replace(DEFAULT_SETTINGS, formats=("png", "tif", "bmp"))
     pictures.ingest_files(read_folder(spark, folder), workspace, settings)
     rasters = collected(workspace.table("rasters").read())
-    assert {row["image_id"]: row["pixels"] for row in rasters} == dict.fromkeys(("a", "b.v2", "c"), scenery(64, 80).tobytes())
+    assert sorted(row["image_id"] for row in rasters) == ["a", "b.v2", "c"]
+    assert {row["pixels"] for row in rasters} == {scenery(64, 80).tobytes()}
 
 
 def test_listed_files_that_the_folder_lacks_are_missing(spark, folder, workspace):
@@ -164,7 +167,7 @@ def test_listed_files_that_the_folder_lacks_are_missing(spark, folder, workspace
         "/../in box/a.png": "missing",
     }
     rows = [(number, "id", path, at(days=number), path) for number, path in enumerate(verdicts)]
-    listing = spark.createDataFrame(rows, "file_id LONG, image_id STRING, path STRING, arrived_at TIMESTAMP, location STRING")
+    listing = spark.createDataFrame(rows, ["file_id", "image_id", "path", "arrived_at", "location"])
     loaded = pictures.ingest_files(read_listed_files(listing, folder), workspace)
     assert [row["verdict"] for row in collected(loaded.orderBy("file_id"))] == list(verdicts.values())
     assert workspace.table("rejected_files").read().count() == 6

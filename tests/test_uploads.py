@@ -23,7 +23,8 @@ def processed(data_dir):
 def test_accepted_files_are_stored_and_queued_once(spark, data_dir, root, workspace):
     expected, files = [], {}
     for upload in judged_uploads(data_dir):
-        row = pick(upload, "job_id", "status") | {"size_bytes": len(upload["content"]), "stored_path": None, "file_sha256": None}
+        row = pick(upload, "job_id", "status") | {"size_bytes": len(upload["content"])}
+        row["stored_path"] = row["file_sha256"] = None
         if upload["status"] == "queued":
             row["stored_path"] = f"/data/processed/uploads/{upload['job_id']}/{upload['filename'].split('/')[-1]}"
             row["file_sha256"] = hashlib.sha256(upload["content"]).hexdigest()
@@ -50,7 +51,7 @@ def test_effective_settings(spark, data_dir):
 
 def test_ragged_tiles(spark, data_dir):
     expected = [
-        {"job_id": upload["job_id"], "tile_index": index, "x": x, "y": y} | plain.summary(upload["image"][y:, x:][:h, :w])
+        pick(upload, "job_id") | {"tile_index": index, "x": x, "y": y} | plain.summary(upload["image"][y:, x:][:h, :w])
         for upload in queued_uploads(data_dir)
         for index, (y, x, h, w) in enumerate(upload_grid(upload))
     ]
@@ -64,7 +65,8 @@ def assert_job_files(data_dir, root):
         result = decode_rgb(stored.pop(f"{folder}/result_enhanced.png").read_bytes())
         assert plain.sha256(result) == digests[upload["job_id"]]
         shapes = dict.fromkeys(("original_shape", "output_shape"), list(result.shape))
-        record = pick(upload, "job_id", "filename") | shapes | {"tiles_count": len(places), "config": pick(upload, *SETTINGS)}
+        record = pick(upload, "job_id", "filename") | shapes
+        record.update(tiles_count=len(places), config=pick(upload, *SETTINGS))
         assert json.loads(stored.pop(f"{folder}/metadata.json").read_bytes()) == record
         for index, (y, x, h, w) in enumerate(places):
             before, after = (

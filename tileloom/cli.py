@@ -128,7 +128,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tileloom", description="Tile, enhance and track satellite pictures on Spark.")
+    parser = argparse.ArgumentParser(prog="tileloom", description="Tile, enhance and track satellite pictures.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that `run` offers.")
 

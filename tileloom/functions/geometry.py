@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions.sql import let
 
+_AXES = ("lat", "lon")
 _NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
@@ -50,7 +51,7 @@ def polygons_meet(edges: str, box: str, other_edges: str) -> Column:
     """
     reaches_box = " AND ".join(
         f"least(f.a.{axis}, f.b.{axis}) <= {box}.max_{axis} AND greatest(f.a.{axis}, f.b.{axis}) >= {box}.min_{axis}"
-        for axis in ("lat", "lon")
+        for axis in _AXES
     )
     touching = f"exists({other_edges}, f -> {reaches_box} AND exists({edges}, e -> {_sides_meet('e', 'f')}))"
     nested = f"{_encloses(other_edges, f'{edges}[0].a')} OR {_encloses(edges, f'{other_edges}[0].a')}"
@@ -65,8 +66,9 @@ def inner_grid_points(edges: str, box: str) -> Column:
     sides = f"{box}.max_lat / 2 - {box}.min_lat / 2, {box}.max_lon / 2 - {box}.min_lon / 2"
     farthest = f"greatest(abs({box}.min_lat), abs({box}.min_lon), 1)"
     step = f"power(2, floor(log2(greatest(least({sides}), greatest({sides}) / 128, {farthest} / 1e9))))"
-    rows, columns = (f"sequence(floor({box}.min_{axis} / step), floor({box}.max_{axis} / step))" for axis in ("lat", "lon"))
-    grid = f"flatten(transform({rows}, i -> transform({columns}, j -> named_struct('lat', i * step, 'lon', j * step))))"
+    rows, columns = (f"sequence(ceil({box}.min_{axis} / step), floor({box}.max_{axis} / step))" for axis in _AXES)
+    row = f"transform({columns}, j -> named_struct('lat', i * step, 'lon', j * step))"
+    grid = f"flatten(transform({rows}, i -> {row}))"
     return F.expr(let("step", step, f"filter({grid}, point -> {_encloses(edges, 'point')})"))
 
 
@@ -79,7 +81,7 @@ def _turn(side: str, point: str) -> str:
 def _sides_meet(first: str, second: str) -> str:
     tests = []
     for e, f in ((first, second), (second, first)):
-        tests += [f"least({e}.a.{axis}, {e}.b.{axis}) <= greatest({f}.a.{axis}, {f}.b.{axis})" for axis in ("lat", "lon")]
+        tests += [f"least({e}.a.{axis}, {e}.b.{axis}) <= greatest({f}.a.{axis}, {f}.b.{axis})" for axis in _AXES]
     for e, f in ((first, second), (second, first)):
         tests.append(f"{_turn(e, f'{f}.a')} * {_turn(e, f'{f}.b')} <= 0")
     return " AND ".join(tests)

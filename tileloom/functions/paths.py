@@ -12,8 +12,6 @@ from tileloom.settings import StoreLayout
 # The folder among the job folders that holds raw uploads and is not a job itself.
 UPLOADS_FOLDER = "uploads"
 
-DAY_PATTERN = r"\d{4}-\d\d-\d\d"
-
 
 def original_path(layout: StoreLayout, day: str = "run_date") -> Column:
     return F.format_string("%s/%s/%s_original.%s", F.lit(layout.input_dir), _text(day), "image_id", "extension")
@@ -45,14 +43,25 @@ def scene_image_path(layout: StoreLayout, band: str) -> Column:
     return F.format_string("%1$s/%2$s/image/%2$s_%3$s.png", F.lit(layout.scenes_dir), "scene_name", F.lit(band))
 
 
-def files_below(listing: DataFrame, folder: str, pattern: str, *names: str) -> DataFrame:
-    """The listed files whose path is the folder, a slash and the pattern, with its groups as columns.
+def files_below(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed files at any depth below a folder, with their `name` and the `subfolder` path in between.
 
     The folder test is pushed down to the scan, which skips the rest of a listing sorted by path.
     """
-    whole = rf"(?s)\A{re.escape(folder)}/{pattern}\z"
-    matching = listing.where(F.col("path").startswith(f"{folder}/") & F.col("path").rlike(whole))
-    return matching.withColumns({name: F.regexp_extract("path", whole, group) for group, name in enumerate(names, 1)})
+    return listing.where(F.col("path").startswith(f"{folder}/")).selectExpr(
+        "*",
+        "substring_index(path, '/', -1) AS name",
+        f"substring(path, {len(folder) + 2}, length(path) - length(name) - {len(folder) + 2}) AS subfolder",
+    )
+
+
+def picture_files(listing: DataFrame, folder: str, ending: str, dated: bool = True) -> DataFrame:
+    """The listed files `{folder}/{day}/{image_id}{ending}`, where the ending is a regular expression."""
+    day = r"\d{4}-\d\d-\d\d/" if dated else ""
+    image_id = F.regexp_extract("path", rf"(?s)\A{re.escape(folder)}/{day}(.+){ending}\z", 1)
+    files = listing.where(F.col("path").startswith(f"{folder}/"))
+    files = files.withColumn("image_id", image_id).where("image_id != ''")
+    return files.withColumn("day", F.substring("path", len(folder) + 2, 10)) if dated else files
 
 
 def _text(column: str) -> Column:

@@ -10,8 +10,3 @@ def let(name: str, value: str, body: str) -> str:
     copies it. A bound value is computed once.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def literal(text: str) -> str:
-    """Any text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"

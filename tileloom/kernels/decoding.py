@@ -1,44 +1,55 @@
-"""From the bytes of a picture file to RGB samples. The bytes decide the format, never the name."""
+"""From the bytes of a picture file to RGB samples, band by band. The bytes decide the format, never the name."""
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
 from tileloom.kernels import jpeg, png, tiff
 from tileloom.kernels.raster import to_rgb
 
+# Pictures with more samples than this are never held in memory as a whole.
+HELD_SAMPLES = 32 << 20
+
 # What reading past the end, or trusting a wrong number, raises in a damaged file.
 _DAMAGE = (ValueError, LookupError, ArithmeticError, TypeError, struct.error, zlib.error)
 
 
-def decode_rgb(content: bytes) -> np.ndarray | None:
-    """The picture as (height, width, 3) bytes, or None if it cannot be read in full."""
+def open_picture(content: bytes, held_samples: int = HELD_SAMPLES) -> Iterable[np.ndarray] | None:
+    """The picture as full-width RGB bands from the top, or None if it cannot be read in full.
+
+    A large picture is first checked to its end and then decoded only as its bands are taken.
+    """
+    bands, held, samples = map(to_rgb, _bands(content)), [], 0
     try:
-        if content.startswith(png.SIGNATURE):
-            image = png.decode(content)
-        elif content.startswith(tiff.SIGNATURES):
-            image = tiff.decode(content)
-        elif content.startswith(jpeg.SIGNATURE):
-            image = jpeg.decode(content)
-        else:
-            image = _decode_bmp(content)
+        for band in bands:
+            held.append(band)
+            samples += band.size
+            if samples > held_samples:
+                return chain(held, bands) if is_decodable(content) else None
     except _DAMAGE:
         return None
-    return to_rgb(image) if image.size else None
+    return held if samples else None
+
+
+def decode_rgb(content: bytes) -> np.ndarray | None:
+    """The whole picture as (height, width, 3) bytes, or None."""
+    bands = open_picture(content)
+    return None if bands is None else np.concatenate(list(bands))
 
 
 def is_decodable(content: bytes) -> bool:
-    """Whether `decode_rgb` gives a picture; for PNG this skips the costly half of the work."""
-    if not content.startswith(png.SIGNATURE):
-        return decode_rgb(content) is not None
+    """Whether the file gives a picture; for PNG this skips the costly half of the work."""
+    is_png = content.startswith(png.SIGNATURE)
+    bands = (samples for _, samples, _ in png.filtered_bands(content)) if is_png else _bands(content)
     try:
-        png.inflate(content)
+        return sum(band.size for band in bands) > 0
     except _DAMAGE:
         return False
-    return True
 
 
 def map_fields(content: bytes) -> list[tiff.Field]:
@@ -49,7 +60,18 @@ def map_fields(content: bytes) -> list[tiff.Field]:
         return []
 
 
-def _decode_bmp(content: bytes) -> np.ndarray:
+def _bands(content: bytes) -> Iterator[np.ndarray]:
+    if content.startswith(png.SIGNATURE):
+        yield from png.bands(content)
+    elif content.startswith(tiff.SIGNATURES):
+        yield from tiff.bands(content)
+    elif content.startswith(jpeg.SIGNATURE):
+        yield from jpeg.bands(content)
+    else:
+        yield _bmp(content)
+
+
+def _bmp(content: bytes) -> np.ndarray:
     signature, start, width, height, bits, compression = struct.unpack_from("<2s8xI4xii2xHI", content)
     if signature != b"BM" or bits != 24 or compression or width < 1:
         raise ValueError("not a 24-bit BMP")

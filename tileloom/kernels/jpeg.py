@@ -31,7 +31,7 @@ _BAND_ROWS = 64
 _Codes = list[tuple[int, int]]
 
 
-def decode(content: bytes) -> np.ndarray:
+def bands(content: bytes) -> Iterator[np.ndarray]:
     frame, steps, codes, interval, at = None, {}, {}, 0, len(SIGNATURE)
     while True:
         while content[at + 1] == 0xFF:
@@ -63,25 +63,26 @@ def decode(content: bytes) -> np.ndarray:
 
     blocks, unit_rows = _blocks(content[at:], unit, tables, interval), []
     for _ in range(0, height, unit_height):
-        coefficients = np.frombuffer(b"".join(islice(blocks, units * len(unit))), np.int16).reshape(units, len(unit), 64)
+        coefficients = np.frombuffer(b"".join(islice(blocks, units * len(unit))), np.int16)
+        coefficients = coefficients.reshape(units, len(unit), 64)
         unit_rows.append(_rounded((coefficients * unit_steps) @ _PATTERNS + 128))
     samples, planes = np.stack(unit_rows), []
     for channel, (across, down) in enumerate(sampling):
         own = samples[:, :, np.equal(unit, channel)].reshape(-1, units, down, across, 8, 8)
         plane = own.transpose(0, 2, 4, 1, 3, 5).reshape(-1, units * across * 8)
         planes.append((plane, 8 * down / unit_height, 8 * across / unit_width))
-    if channels == 1:
-        return planes[0][0][:height, :width, None]
-    return np.concatenate([_colours(planes, height, width, top) for top in range(0, height, _BAND_ROWS)])
+    for top in range(0, height, _BAND_ROWS):
+        yield _pixels(planes, height, width, top)
 
 
-def _colours(planes: list[tuple[np.ndarray, float, float]], height: int, width: int, top: int) -> np.ndarray:
-    """One band of RGB pixels from (samples, vertical density, horizontal density) of each channel."""
+def _pixels(planes: list[tuple[np.ndarray, float, float]], height: int, width: int, top: int) -> np.ndarray:
+    """One band of grey or RGB pixels from (samples, vertical density, horizontal density) of each channel."""
     rows, columns = np.arange(top, min(top + _BAND_ROWS, height)), np.arange(width)
     channels = [
         _resampled(_resampled(plane, rows, height, down).T, columns, width, across).T for plane, down, across in planes
     ]
-    return _rounded((np.stack(channels, axis=2) - (0.0, 128.0, 128.0)) @ _TO_RGB)
+    pixels = np.stack(channels, axis=2)
+    return pixels if len(planes) == 1 else _rounded((pixels - (0.0, 128.0, 128.0)) @ _TO_RGB)
 
 
 def _resampled(lines: np.ndarray, places: np.ndarray, length: int, density: float) -> np.ndarray:

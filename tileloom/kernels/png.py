@@ -15,51 +15,55 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the colour types grey, RGB, palette, grey with alpha and RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
-_BAND_ROWS = 512
+_BAND_ROWS = 256
+_PIECE_BYTES = 1 << 20
 _COMPRESSION_LEVEL = 1
 
 
-def inflate(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Each row's filter, the still filtered samples and the palette. What passes this step decodes."""
+def bands(content: bytes) -> Iterator[np.ndarray]:
+    above = None
+    for filters, samples, palette in filtered_bands(content):
+        band = samples.copy()
+        unfilter = _unfilter_by_diagonals if filters.max() >= _AVERAGE else _unfilter_by_rows
+        unfilter(band, filters, np.zeros_like(band[0]) if above is None else above)
+        above = band[-1]
+        yield band if palette is None else palette.take(band[:, :, 0], axis=0)
+
+
+def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Each band's row filters and still filtered samples, and the palette. What passes this step decodes."""
     width, height, depth, colour, _, _, interlace = struct.unpack_from(">IIBBBBB", content, 16)
-    if depth != 8 or interlace or colour not in _CHANNELS or not width * height:
+    if depth != 8 or interlace or colour not in _CHANNELS:
         raise ValueError("unsupported kind of PNG")
-    data, palette, at = [], None, len(SIGNATURE)
-    while at + 8 <= len(content):
-        size, kind = struct.unpack_from(">I4s", content, at)
-        body = memoryview(content)[at + 8 : at + 8 + size]
-        if kind == b"IDAT":
-            data.append(body)
-        elif kind == b"PLTE" and colour == 3:
-            palette = np.frombuffer(bytes(body).ljust(768, b"\0"), np.uint8).reshape(256, 3)
-        at += size + 12
-    expected = height * (1 + width * _CHANNELS[colour])
-    inflater = zlib.decompressobj()
-    raw = inflater.decompress(b"".join(data), expected + 1)
-    if len(raw) < expected or (len(raw) == expected and not inflater.eof):
+    palette = None
+    if colour == 3:
+        (entries,) = _chunk_pieces(content, b"PLTE")
+        palette = np.frombuffer(bytes(entries).ljust(768, b"\0"), np.uint8).reshape(256, 3)
+    pieces, inflater = _chunk_pieces(content, b"IDAT"), zlib.decompressobj()
+
+    def inflate(size: int) -> bytearray:
+        raw = bytearray(inflater.decompress(inflater.unconsumed_tail, size))
+        while len(raw) < size and (piece := next(pieces, None)):
+            raw += inflater.decompress(piece, size - len(raw))
+        return raw
+
+    line_bytes = 1 + width * _CHANNELS[colour]
+    for top in range(0, height, _BAND_ROWS):
+        rows = min(_BAND_ROWS, height - top)
+        lines = np.frombuffer(inflate(rows * line_bytes), np.uint8).reshape(rows, line_bytes)
+        if lines[:, 0].max() > _PAETH:
+            raise ValueError("unknown row filter")
+        yield lines[:, 0], lines[:, 1:].reshape(rows, width, -1), palette
+    if not inflate(1) and not inflater.eof:
         raise ValueError("the pixel data is cut off")
-    lines = np.frombuffer(raw, np.uint8, expected).reshape(height, -1)
-    if lines[:, 0].max() > _PAETH or (colour == 3 and palette is None):
-        raise ValueError("unknown row filter or no palette")
-    return lines[:, 0], lines[:, 1:].reshape(height, width, -1), palette
-
 
-def decode(content: bytes) -> np.ndarray:
-    filters, samples, palette = inflate(content)
-    image = samples.copy()
-    for top in range(0, len(image), _BAND_ROWS):
-        rows = slice(top, top + _BAND_ROWS)
-        unfilter = _unfilter_by_diagonals if filters[rows].max() >= _AVERAGE else _unfilter_by_rows
-        unfilter(image[rows], filters[rows], image[top - 1] if top else np.zeros_like(image[0]))
-    return image if palette is None else palette[image[:, :, 0]]
 
-
-def encode(bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator[bytes]:
+def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator[bytes]:
     """The pieces of a grey or RGB file, produced band by band."""
     height, width, channels = shape
     yield SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0 if channels == 1 else 2, 0, 0, 0))
     deflater = zlib.compressobj(_COMPRESSION_LEVEL)
-    for band in bands:
+    for band in image_bands:
         samples = band.reshape(len(band), -1)
         lines = np.empty((len(band), 1 + width * channels), np.uint8)
         lines[:, 0] = _SUB
@@ -70,6 +74,16 @@ def encode(bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator
     yield _chunk(b"IDAT", deflater.flush()) + _chunk(b"IEND", b"")
 
 
+def _chunk_pieces(content: bytes, wanted: bytes) -> Iterator[memoryview]:
+    at = len(SIGNATURE)
+    while at + 8 <= len(content):
+        size, kind = struct.unpack_from(">I4s", content, at)
+        if kind == wanted:
+            body = memoryview(content)[at + 8 : at + 8 + size]
+            yield from (body[start : start + _PIECE_BYTES] for start in range(0, len(body), _PIECE_BYTES))
+        at += size + 12
+
+
 def _chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I4s", len(body), kind) + body + struct.pack(">I", zlib.crc32(body, zlib.crc32(kind)))
 

@@ -90,3 +90,17 @@ def bands(patches: Iterable[Placed], shape: tuple[int, int, int]) -> Iterator[np
     if band is not None:
         yield band
     yield from gap(done, height)
+
+
+def row_ranges(image_bands: Iterable[np.ndarray], ranges: Iterable[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """The rows from top to bottom of each range, cut at the picture's end. Tops must not decrease.
+
+    Bands are taken only as far as needed and let go once passed.
+    """
+    remaining, held, end = iter(image_bands), [], 0
+    for top, bottom in ranges:
+        while end < bottom and (band := next(remaining, None)) is not None:
+            held.append((end, band))
+            end += len(band)
+        held = [(start, band) for start, band in held if start + len(band) > top]
+        yield np.concatenate([band[max(top - start, 0) : max(bottom - start, 0)] for start, band in held])

@@ -39,7 +39,7 @@ def fields(content: bytes) -> Iterator[Field]:
             yield tag, kind, layout.unpack_from(content, at + 8 if layout.size <= 4 else offset)
 
 
-def decode(content: bytes) -> np.ndarray:
+def bands(content: bytes) -> Iterator[np.ndarray]:
     tags = {tag: values for tag, _, values in reversed([*fields(content)])}
 
     def first(tag: int, default: int) -> int:
@@ -51,30 +51,28 @@ def decode(content: bytes) -> np.ndarray:
     if not interleaved_bytes or compression not in (_RAW, _DEFLATE, _OLD_DEFLATE) or photometric > _INDEXED:
         raise ValueError("unsupported kind of TIFF")
 
-    samples, strip_rows = bytearray(), first(STRIP_ROWS, height)
+    strip_rows = first(STRIP_ROWS, height)
     for strip, top in enumerate(range(0, height, strip_rows)):
-        expected = min(strip_rows, height - top) * width * channels
+        samples = min(strip_rows, height - top) * width * channels
         start = tags[STRIP_OFFSETS][strip]
         data = memoryview(content)[start : start + tags[STRIP_BYTES][strip]]
         if compression != _RAW:
-            data = zlib.decompressobj().decompress(data, expected + 1)
-        if len(data) < expected:
-            raise ValueError("the pixel data is cut off")
-        samples += data[:expected]
-
-    image = np.frombuffer(samples, np.uint8).reshape(height, width, channels)
-    if first(PREDICTOR, 1) == 2:
-        image = image.cumsum(axis=1, dtype=np.uint8)
-    if photometric == _INDEXED:
-        return (np.reshape(tags[PALETTE], (3, 256)).T >> 8).astype(np.uint8)[image[:, :, 0]]
-    return 255 - image if photometric == _WHITE_IS_ZERO else image
-
-
-def encode(bands: Iterable[np.ndarray], shape: tuple[int, int, int], extra: Iterable[Field] = ()) -> Iterator[bytes]:
+            data = zlib.decompressobj().decompress(data, samples + 1)
+        band = np.frombuffer(data, np.uint8, samples).reshape(-1, width, channels)
+        if first(PREDICTOR, 1) == 2:
+            band = band.cumsum(axis=1, dtype=np.uint8)
+        if photometric == _INDEXED:
+            band = (np.reshape(tags[PALETTE], (3, 256)).T >> 8).astype(np.uint8)[band[:, :, 0]]
+        yield 255 - band if photometric == _WHITE_IS_ZERO else band
+
+
+def encode(
+    image_bands: Iterable[np.ndarray], shape: tuple[int, int, int], extra: Iterable[Field] = ()
+) -> Iterator[bytes]:
     """The pieces of a deflated RGB file with one strip per band. All bands but the last must be equally high."""
     height, width, _ = shape
     strips, strip_rows = [], 0
-    for band in bands:
+    for band in image_bands:
         strips.append(zlib.compress(band.tobytes(), _COMPRESSION_LEVEL))
         strip_rows = max(strip_rows, len(band))
     *offsets, end = accumulate(map(len, strips), initial=8)

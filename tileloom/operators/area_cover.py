@@ -26,7 +26,7 @@ def covered_shares(matches: DataFrame, areas: DataFrame, *keys: str) -> DataFram
     outlines = areas.selectExpr("area_name", "to_json(array(ring.lat, ring.lon)) AS outline")
     scenes = matches.selectExpr("area_name", *keys, "concat(ring.lat, ring.lon) AS corners")
     return (
-        map_rows(scenes.join(outlines, "area_name", "left"), _mark_points, "words ARRAY<BIGINT>", ["corners", "outline"])
+        map_rows(scenes.join(outlines, "area_name", "left"), _mark_points, "words ARRAY<LONG>", ["corners", "outline"])
         .selectExpr("area_name", *keys, "posexplode(words) AS (place, word)")
         .where("word != 0 OR place = 0")
         .groupBy("area_name", *keys, "place")

@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     edges, moves = checkpoint(_simple(edges)), []
     while edges.count() > task_edges:
         seed = len(moves)
-        nearest = f"least(min((xxhash64(other, {seed}) AS rank, other AS id)), (xxhash64(node, {seed}) AS rank, node AS id))"
+        neighbour, itself = (f"struct(xxhash64({name}, {seed}) AS rank, {name} AS id)" for name in ("other", "node"))
+        nearest = f"least(min({neighbour}), {itself})"
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         moves.append(checkpoint(both_ways.groupBy("node").agg(F.expr(f"{nearest}.id AS component"))))
         edges = checkpoint(_simple(relabel(relabel(edges, "a", moves[-1]), "b", moves[-1])))

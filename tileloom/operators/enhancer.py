@@ -22,7 +22,7 @@ from tileloom.functions.grids import tile_count, tile_grid, tile_pixels
 from tileloom.functions.quality import psnr, ssim
 from tileloom.kernels import png, raster
 from tileloom.kernels.canvas import blend_area
-from tileloom.kernels.decoding import decode_rgb
+from tileloom.kernels.decoding import open_picture
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
 from tileloom.operators.rows import Row, map_groups, map_rows, shuffle_pixels
@@ -85,8 +85,9 @@ class Enhancer:
         )
 
     def _enhance_in_task(self, rows: Iterator[Row]) -> Iterator[Row]:
-        for row, image in self._open(rows, stage_original=False):
-            tiles = self._infer({**row, **tile} for tile in cut(image, row["grid"]))
+        for row, bands in self._open(rows, stage_original=False):
+            image = np.concatenate(list(bands))
+            tiles = self._infer({**row, **tile} for tile in cut([image], row["grid"]))
             tiles = sorted(tiles, key=itemgetter("tile_index"))
             placed = [(tile["y"], tile["x"], tile["result"]) for tile in tiles]
             result = blend_area(0, 0, *image.shape[:2], placed, row["picture"]["blending"], self.settings.sigma_ratio)
@@ -103,8 +104,8 @@ class Enhancer:
         return map_groups(blocks, ["mosaic_id"], ["block_y", "block_x"], self._join_blocks, _CLOSED_COLUMNS, drops)
 
     def _cut(self, rows: Iterator[Row]) -> Iterator[Row]:
-        for row, image in self._open(rows, stage_original=True):
-            yield from ({**row, **tile} for tile in cut(image, row["grid"]))
+        for row, bands in self._open(rows, stage_original=True):
+            yield from ({**row, **tile} for tile in cut(bands, row["grid"]))
 
     def _both_layers(self, tiles: Iterator[Row]) -> Iterator[Row]:
         for tile in self._infer(tiles):
@@ -135,16 +136,16 @@ class Enhancer:
         closed = self._close(first, raster.bands(map(placed, chain([first], blocks)), _shape(first)))
         yield {**closed, **totals}
 
-    def _open(self, rows: Iterator[Row], stage_original: bool) -> Iterator[tuple[Row, np.ndarray]]:
+    def _open(self, rows: Iterator[Row], stage_original: bool) -> Iterator[tuple[Row, Iterable[np.ndarray]]]:
         """Decode the pictures. A staged original travels with each tile as an address, not as bytes."""
         for row in rows:
             row["started_at"] = time.time()
             content = b"".join(unpack(row.pop("content")))
-            if (image := decode_rgb(content)) is None or image.shape != _shape(row):
+            if (bands := open_picture(content)) is None:
                 continue
             if self.keep_original:
                 row["original"] = pack([content], self.scratch, 0 if stage_original else len(content))
-            yield row, image
+            yield row, bands
 
     def _infer(self, tiles: Iterable[Row]) -> Iterator[Row]:
         for use_model, run in groupby(tiles, lambda tile: tile["picture"].get("use_model", True)):

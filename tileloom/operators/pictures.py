@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, product
+from itertools import chain, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import grid_fits, tile_grid
 from tileloom.functions.headers import FORMAT_OF_EXTENSION, file_extension, picture_header
 from tileloom.kernels import png, raster
-from tileloom.kernels.decoding import decode_rgb, is_decodable
+from tileloom.kernels.decoding import decode_rgb, is_decodable, open_picture
 from tileloom.operators.rows import Row, map_groups, map_rows, with_column_once
 from tileloom.settings import Settings
 from tileloom.sinks.files import PAYLOAD, pack
@@ -88,8 +88,8 @@ def cut_pictures(pictures: DataFrame, key: str, edge: str) -> DataFrame:
 
     def step(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
-            if (image := decode_rgb(picture["content"])) is not None:
-                for tile in cut(image, picture["grid"]):
+            if (bands := open_picture(picture["content"])) is not None:
+                for tile in cut(bands, picture["grid"]):
                     samples = np.frombuffer(tile["pixels"], np.uint8)
                     yield {**tile, key: picture[key], "sample_sum": raster.sample_sum(samples)}
 
@@ -98,14 +98,19 @@ def cut_pictures(pictures: DataFrame, key: str, edge: str) -> DataFrame:
     return tiles.withColumn("sha256", F.sha2("pixels", 256))
 
 
-def cut(image: np.ndarray, grid: Row) -> Iterator[Row]:
-    for index, (y, x) in enumerate(product(grid["ys"], grid["xs"])):
-        tile = image[y : y + grid["side"], x : x + grid["side"]]
-        height, width, _ = tile.shape
-        yield {"tile_index": index, "x": x, "y": y, "width": width, "height": height, "pixels": raster.to_bytes(tile)}
+def cut(bands: Iterable[np.ndarray], grid: Row) -> Iterator[Row]:
+    """The tiles of a `tile_grid` in index order; only one row of them is in memory at a time."""
+    side, indexes = grid["side"], count()
+    for y, rows in zip(grid["ys"], raster.row_ranges(bands, [(y, y + side) for y in grid["ys"]]), strict=True):
+        for x in grid["xs"]:
+            tile = rows[:, x : x + side]
+            place = {"x": x, "y": y, "width": tile.shape[1], "height": tile.shape[0]}
+            yield {"tile_index": next(indexes), **place, "pixels": raster.to_bytes(tile)}
 
 
-def assemble_pictures(patches: DataFrame, keys: Sequence[str], channels: int, scratch: Store | None = None) -> DataFrame:
+def assemble_pictures(
+    patches: DataFrame, keys: Sequence[str], channels: int, scratch: Store | None = None
+) -> DataFrame:
     """One row per picture with its `height`, `width` and `sha256`; with a scratch folder also its `png`.
 
     Patches have `y`, `x`, `width`, `pixels`, `picture_height` and `picture_width`. A hash and a PNG stream
@@ -158,10 +163,13 @@ def read_back(
             if row["store_error"]:
                 raise OSError(row["store_error"])
             content = store.read(row[path])
-            if (image := decode_rgb(content)) is None:
+            if (bands := open_picture(content)) is None:
                 raise OSError(f"{row[path]} does not read back")
-            sha256 = hashlib.sha256(np.ascontiguousarray(image)).hexdigest()
-            facts = {"height": image.shape[0], "width": image.shape[1], "file_bytes": len(content), "sha256": sha256}
+            digest, height = hashlib.sha256(), 0
+            for band in bands:
+                digest.update(np.ascontiguousarray(band))
+                height, width = height + band.shape[0], band.shape[1]
+            facts = {"height": height, "width": width, "file_bytes": len(content), "sha256": digest.hexdigest()}
             yield {**row, **facts, **(describe(content) if describe else {})}
 
     columns = "height INT, width INT, file_bytes BIGINT, sha256 STRING"

@@ -27,7 +27,7 @@ def exact_median(rows: DataFrame, key: str, value: str, bucket_width: int) -> Da
     Spark's own exact median gathers a group's values in one task. Here a histogram finds the buckets that
     hold the middle ranks, and only their distinct values, at most `bucket_width` each, are ordered.
     """
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(key, f"{value} AS value", f"{value} div {bucket_width} AS bucket")
+    values = rows.selectExpr(key, f"{value} AS value", f"{value} div {bucket_width} AS bucket").dropna(subset="value")
     middle_buckets = (
         values.groupBy(key, "bucket")
         .count()

@@ -12,7 +12,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,10 +68,14 @@ def shuffle_pixels(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of costly rows, unless the scan they come from has enough partitions anyway."""
+    """Give every core a share of costly rows if the input is small; a large input is left as it is.
+
+    Rows straight from files need a few partitions per core, since row groups fill those unevenly. For rows
+    that were shuffled on the way, pass their `scan`: Spark merges their partitions only if it is tiny.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if partitions >= cores else rows.repartition(cores, _hash(keys))
+    enough = rows.rdd.getNumPartitions() >= 2 * cores if scan is None else scan.rdd.getNumPartitions() >= cores
+    return rows if enough else rows.repartition(cores, _hash(keys))
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:

@@ -19,45 +19,53 @@ KIND = ["product", "mode", "pol"]
 SCENE = ["prefix", "scene_name", *KIND, "acq_date"]
 
 # product/year/month/day/mode/pol/scene_name/, with no leading zeros in the date.
-_PREFIX = r"\A[^/]+/[1-9]\d{3}/[1-9]\d?/[1-9]\d?/[^/]+/[^/]+/[^/]+/"
-
-
-def with_scene_columns(objects: DataFrame) -> DataFrame:
-    """Add the `SCENE` columns and the `rest` of the key. `acq_date` is null for a stray object."""
-    return objects.selectExpr("*", "split(object_key, '/', 8) AS pieces").selectExpr(
-        "* EXCEPT (pieces)",
-        "concat(substring_index(object_key, '/', 7), '/') AS prefix",
-        "get(pieces, 6) AS scene_name",
-        "get(pieces, 0) AS product",
-        "get(pieces, 4) AS mode",
-        "get(pieces, 5) AS pol",
-        f"if(object_key RLIKE r'{_PREFIX}', try_cast(array_join(slice(pieces, 2, 3), '-') AS DATE), NULL) AS acq_date",
-        "get(pieces, 7) AS rest",
-    )
+_PREFIX = r"\A[^/]+/([1-9]\d{3}/[1-9]\d?/[1-9]\d?)/[^/]+/[^/]+/[^/]+/\z"
 
 
-def scene_members(objects: DataFrame, request: HarvestRequest | None = None) -> DataFrame:
-    """The objects that belong to a scene, or to one of the requested kind and period."""
-    members = with_scene_columns(objects)
-    if request is None:
-        return members.where("acq_date IS NOT NULL")
-    return members.where(
-        F.col("object_key").startswith(f"{request.product}/")
-        & (F.array(*KIND) == F.lit([request.product, request.mode, request.pol]))
-        & F.col("acq_date").between(request.start.isoformat(), request.end.isoformat())
+def with_prefixes(objects: DataFrame) -> DataFrame:
+    """Split each key after its seventh slash into `prefix` and `rest`; a shorter key has no prefix.
+
+    This is all that is done per object. Whether a prefix names a scene is decided once per prefix.
+    """
+    head = "substring_index(object_key, '/', 7)"
+    return objects.selectExpr(
+        "*",
+        f"if({head} = object_key, NULL, concat({head}, '/')) AS prefix",
+        f"substring(object_key, length({head}) + 2) AS rest",
     )
 
 
-def catalog(members: DataFrame) -> DataFrame:
-    return members.groupBy(*SCENE).agg(
-        F.count("*").alias("objects"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.max("modified_at").alias("last_modified"),
-        F.expr(f"bool_or(rest = '{MANIFEST}') AS has_manifest"),
-    )
+def with_scene_columns(prefixes: DataFrame) -> DataFrame:
+    """Add what a `prefix` says about its scene. `acq_date` is null if it names none."""
+    day = f"try_cast(replace(regexp_extract(prefix, r'{_PREFIX}'), '/', '-') AS DATE)"
+    parsed = with_column_once(prefixes, "parsed", F.expr(f"struct(split(prefix, '/') AS pieces, {day} AS day)"))
+    places = {"scene_name": 6, "product": 0, "mode": 4, "pol": 5}
+    names = [f"get(parsed.pieces, {place}) AS {name}" for name, place in places.items()]
+    return parsed.selectExpr("* EXCEPT (parsed)", *names, "parsed.day AS acq_date")
+
+
+def catalog(objects: DataFrame, request: HarvestRequest | None = None) -> DataFrame:
+    """One row per scene, or per scene of the requested kind and period."""
+    totals = {
+        "objects": "count(*)",
+        "total_bytes": "sum(size_bytes)",
+        "last_modified": "max(modified_at)",
+        "has_manifest": f"bool_or(rest = '{MANIFEST}')",
+    }
+    prefixes = with_prefixes(likely_objects(objects, request)).groupBy("prefix")
+    prefixes = prefixes.agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
+    return _scenes(prefixes, request).select(*SCENE, *totals)
 
 
-def footprints(members: DataFrame) -> DataFrame:
+def likely_objects(objects: DataFrame, request: HarvestRequest | None) -> DataFrame:
+    """A cheap first cut for a request, which is pushed down to the scan."""
+    if request is None:
+        return objects
+    key = F.col("object_key")
+    return objects.where(key.startswith(f"{request.product}/") & key.contains(f"/{request.mode}/{request.pol}/"))
+
+
+def footprints(objects: DataFrame, request: HarvestRequest | None = None) -> DataFrame:
     """One row per manifest object, with its `modified_at`, a `status` and, if that is "ok", the `ring`.
 
     Spark's XML functions either fail the job on a broken document or accept damage near its end, so a
@@ -68,13 +76,23 @@ def footprints(members: DataFrame) -> DataFrame:
         for manifest in partition:
             yield {**manifest, **_coordinates(manifest["body"])}
 
-    manifests = members.where(f"endswith(object_key, '/{MANIFEST}') AND rest = '{MANIFEST}'")
-    texts = map_rows(manifests.select(*SCENE, "modified_at", "body"), find_coordinates, "text STRING, problem STRING", ["body"])
+    named = likely_objects(objects, request).where(f"endswith(object_key, '/{MANIFEST}')")
+    manifests = _scenes(with_prefixes(named).where(f"rest = '{MANIFEST}'"), request)
+    manifests = manifests.select(*SCENE, "modified_at", "body")
+    texts = map_rows(manifests, find_coordinates, "text STRING, problem STRING", ["body"])
     return with_column_once(texts, "ring", parse_ring("text")).selectExpr(
         *SCENE, "modified_at", "nvl(problem, if(ring IS NULL, 'bad_coordinates', 'ok')) AS status", "ring"
     )
 
 
+def _scenes(prefixes: DataFrame, request: HarvestRequest | None) -> DataFrame:
+    scenes = with_scene_columns(prefixes).where("acq_date IS NOT NULL")
+    if request is None:
+        return scenes
+    is_kind = F.array(*KIND) == F.lit([request.product, request.mode, request.pol])
+    return scenes.where(is_kind).where(f"acq_date BETWEEN DATE '{request.start}' AND DATE '{request.end}'")
+
+
 def _coordinates(body: str | None) -> Row:
     """The text of the first element on the footprint path, at any depth and in any namespace."""
     if body is None:

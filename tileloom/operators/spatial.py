@@ -42,13 +42,13 @@ def overlap_groups(
     the same grid point certainly meet, and each is linked to just one of them. Only members of different
     groups that come close to each other's group are then compared.
     """
-    shapes = checkpoint(_with_shape(footprints).drop("ring"))
+    shapes = checkpoint(_with_shape(footprints).drop("ring").withColumn("points", inner_grid_points("edges", "box")))
     period = F.expr(f"explode(sequence(unix_date(acq_date) - {max_days}, unix_date(acq_date))) AS period")
 
-    around = shapes.select(key, *kind, "acq_date", F.inline(inner_grid_points("edges", "box"))).select("*", period)
+    around = shapes.select(key, *kind, "acq_date", F.inline("points")).select("*", period)
     point = [*kind, "period", "lat", "lon"]
     sure_links = around.join(around.groupBy(*point).agg(F.min(key).alias("b")), point).selectExpr(f"{key} AS a", "b")
-    grouped = shapes.withColumn("group", F.col(key))
+    grouped = shapes.drop("points").withColumn("group", F.col(key))
     grouped = checkpoint(relabel(grouped, "group", connected_components(sure_links, task_edges)))
 
     cell = [*kind, "period", *_CELL]

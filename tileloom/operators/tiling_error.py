@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import tile_grid
 from tileloom.kernels import filters, raster
 from tileloom.kernels.canvas import blend_area
-from tileloom.kernels.decoding import decode_rgb
+from tileloom.kernels.decoding import open_picture
 from tileloom.operators.rows import Row, map_rows, shuffle_pixels
 from tileloom.settings import Settings
 
@@ -33,13 +33,17 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
 
     def cut_regions(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
-            if (image := decode_rgb(picture["content"])) is None:
+            if (bands := open_picture(picture["content"])) is None:
                 continue
-            for y, x in product(range(0, image.shape[0], region), range(0, image.shape[1], region)):
-                top, left = max(y - margin, 0), max(x - margin, 0)
-                window = image[top : y + region + margin, left : x + region + margin]
-                place = {"y": y, "x": x, "top": top, "left": left, "width": window.shape[1]}
-                yield {**picture, **place, "pixels": raster.to_bytes(window)}
+            downs, acrosses = (
+                {start: (max(start - margin, 0), start + region + margin) for start in range(0, picture[side], region)}
+                for side in ("height", "width")
+            )
+            for y, rows in zip(downs, raster.row_ranges(bands, downs.values()), strict=True):
+                for x, (left, right) in acrosses.items():
+                    window = rows[:, left:right]
+                    place = {"y": y, "x": x, "top": downs[y][0], "left": left, "width": window.shape[1]}
+                    yield {**picture, **place, "pixels": raster.to_bytes(window)}
 
     def compare(partition: Iterator[Row]) -> Iterator[Row]:
         for window in partition:
@@ -47,10 +51,10 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
 
     place_columns = ["y", "x", "top", "left", "width"]
     windows = map_rows(
-        pictures.select("file_id", "content", grids.alias("grids")),
+        pictures.select("file_id", "content", "height", "width", grids.alias("grids")),
         cut_regions,
         ", ".join(f"{name} INT" for name in place_columns) + ", pixels BINARY",
-        ["content"],
+        ["content", "height"],
     )
     sums = "overlap INT, num_tiles INT, changed BIGINT, largest INT, squared BIGINT"
     return (

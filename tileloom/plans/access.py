@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tileloom.functions.times import MINUTE, arrived_between, month_number, period_number, utc_date
+from tileloom.functions.times import DAY, MINUTE, arrived_between, month_number, period_number, utc_date
 from tileloom.session import checkpoint
 from tileloom.sinks.access_log import access_log_table, append_entries
 from tileloom.sources.tables import read_table
@@ -63,20 +63,14 @@ def access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_outages(spark: SparkSession, data_dir: str, max_gap_minutes: int = 5, min_failures: int = 3) -> DataFrame:
     """Find outages, runs of minutes in which most calls failed, and count the writes never made good afterwards."""
     entries = read_table(spark, data_dir, "access_log").withColumn("minute", period_number("ts", MINUTE))
-    failed = entries.where("NOT success")
-    # Only a minute with a failure can be bad, so the rest of the log is not shuffled to drop its repeats.
-    bad_minutes = (
-        entries.join(failed.select("minute").distinct(), "minute", "left_semi")
-        .distinct()
-        .groupBy("minute")
-        .agg(*traffic())
-        .where("2 * failures > calls")
-    )
-    bad_minutes = checkpoint(_with_outage_starts(bad_minutes, max_gap_minutes))
+    bad_minutes = entries.distinct().groupBy("minute").agg(*traffic()).where("2 * failures > calls")
+    bad_minutes = checkpoint(_with_outage_starts(checkpoint(bad_minutes), max_gap_minutes))
 
     last_successes = entries.where("operation = 'write' AND success").groupBy("path").agg(F.max("ts").alias("saved_at"))
     lost_writes = (
-        failed.where("operation = 'write'")
+        entries.where("operation = 'write' AND NOT success")
+        .groupBy("minute", "path")
+        .agg(F.max("ts").alias("ts"))
         .join(bad_minutes, "minute")
         .groupBy("outage", "path")
         .agg(F.max("ts").alias("failed_at"))
@@ -131,9 +125,16 @@ def access_hot_paths(spark: SparkSession, data_dir: str, min_share: float = 0.00
 def _with_outage_starts(bad_minutes: DataFrame, max_gap: int) -> DataFrame:
     """Add `outage`, the first minute of the run that each bad minute belongs to.
 
-    There is at most one row per clock minute however large the log is, so they can be ordered together.
+    A minute starts a run if no bad minute lies shortly before it. Each day is then searched on its own;
+    a run that crosses midnight finds its start in a list of the last start of every day.
     """
-    in_order = Window.orderBy("minute")
-    continues = F.col("minute") - F.lag("minute").over(in_order) <= max_gap
-    starts = bad_minutes.withColumn("outage", F.when(continues, None).otherwise(F.col("minute")))
-    return starts.withColumn("outage", F.max("outage").over(in_order))
+    followers = bad_minutes.selectExpr(f"explode(slice(sequence(minute, minute + {max_gap}), 2, {max_gap})) AS minute")
+    starts = bad_minutes.join(followers, "minute", "left_anti").selectExpr("minute", "minute AS start")
+    day = F.expr(f"floor(minute / {DAY // MINUTE})")
+    last_starts = starts.groupBy(day).agg(F.max("start").alias("start")).agg(F.collect_list("start")).scalar()
+    return (
+        bad_minutes.join(starts, "minute", "left")
+        .withColumn("start", F.max("start").over(Window.partitionBy(day).orderBy("minute")))
+        .withColumn("last_starts", last_starts)
+        .selectExpr(*bad_minutes.columns, "nvl(start, array_max(filter(last_starts, last -> last < minute))) AS outage")
+    )

@@ -118,7 +118,7 @@ def enhance_georeferenced_images(
     """
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     located = judge_headers(files, settings).where("verdict = 'valid' AND georeferenced")
-    located = spread(located.select("file_id", "content", *_TILING), "file_id", scan=files)
+    located = spread(located.select("file_id", "content", *_TILING), "file_id")
     path = F.format_string("%s/georeferenced/%d.tif", F.lit(settings.layout.output_dir), "file_id").alias("path")
     place = "scale ARRAY<DOUBLE>, tie ARRAY<DOUBLE>, crs_code INT"
     with scratch_folder(spark) as scratch:
@@ -158,29 +158,40 @@ def with_store_paths(pictures: DataFrame, layout: StoreLayout, folder: str) -> D
 def enhance_and_store(files: DataFrame, pictures: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Enhance the chosen `pictures`, write their files and log every write. Gives one row each, with a `record`."""
     plan = checkpoint(pictures.drop("path", "verdict", "extension"))
-    chosen = spread(files.select("file_id", "content").join(plan.hint("shuffle_hash"), "file_id"), "file_id", scan=files)
+    chosen = files.select("file_id", "content").join(plan.hint("shuffle_hash"), "file_id")
+    chosen = spread(chosen, "file_id", scan=files)
     model_error = F.expr("if(failed_tiles > 0, concat('the model failed on ', failed_tiles, ' tiles'), NULL)")
     with scratch_folder(workspace.spark) as scratch:
         enhanced = Enhancer(settings, scratch, keep_original=True).apply(chosen, "file_id", sizes=plan)
         enhanced = enhanced.withColumns({"error": model_error, "local_fallback": F.lit(False)})
         enhanced = enhanced.withColumn("record", as_json(run_record(settings.model)))
         results = checkpoint(write_files(enhanced, workspace.store, _FILES, keep_unsaved=["enhanced"]))
+        if results.where("failed_path IS NOT NULL").count():
+            results = _fall_back(results, workspace, settings.layout)
+    log_writes(workspace, results)
+    return results.drop("enhanced", "writes").withColumn("record", run_record(settings.model))
 
-        # The fallback folder has one file per image id; the latest picture gets it.
-        refused = one_per_key(results.where("failed_path IS NOT NULL"), ["image_id"], "arrived_at DESC")
-        refused = refused.select("enhanced", paths.fallback_path(settings.layout).alias("path"))
-        rescued = write_files(refused, workspace.store, {"path": "enhanced"})
-        log_writes(workspace, results.select("writes").union(rescued.select("writes")))
-
-    was_refused = F.isnotnull("failed_path")
-    outcome = {
-        "local_fallback": was_refused,
-        "error": F.coalesce("store_error", "error"),
-        "original_path": F.nullif("original_path", "failed_path"),
-        "enhanced_path": F.when(was_refused, paths.fallback_path(settings.layout)).otherwise(F.col("enhanced_path")),
-        "metadata_path": F.when(~was_refused, F.col("metadata_path")),
+
+def _fall_back(results: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:
+    """Save the refused results in the fallback folder, and correct their paths, errors and `writes`.
+
+    That folder has one file per image id, and the latest picture gets it.
+    """
+    refused = results.where("failed_path IS NOT NULL").withColumn("enhanced_path", paths.fallback_path(layout))
+    latest = one_per_key(refused, ["image_id"], "arrived_at DESC").select("file_id", "enhanced_path", "enhanced")
+    rescues = write_files(latest, workspace.store, {"enhanced_path": "enhanced"})
+    rescues = checkpoint(rescues.selectExpr("file_id", "writes AS rescue", "store_error AS rescue_error"))
+    corrections = {
+        "local_fallback": "true",
+        "error": "concat_ws('; the fallback failed too: ', store_error, rescue_error)",
+        "original_path": "nullif(original_path, failed_path)",
+        "enhanced_path": "if(rescue_error IS NULL, enhanced_path, NULL)",
+        "metadata_path": "string(NULL)",
+        "writes": "concat(writes, nvl(rescue, array()))",
     }
-    return results.drop("enhanced", "writes").withColumns(outcome).withColumn("record", run_record(settings.model))
+    corrected = refused.join(rescues, "file_id", "left")
+    corrected = corrected.selectExpr(*[f"{corrections.get(name, name)} AS {name}" for name in results.columns])
+    return results.where("failed_path IS NULL").union(corrected)
 
 
 def _choose_pictures(files: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:

@@ -12,7 +12,7 @@ from tileloom.operators.pictures import shape_problem, tile_settings
 from tileloom.operators.ranks import first_places
 from tileloom.operators.records import as_json
 from tileloom.operators.rows import one_per_key, spread
-from tileloom.operators.scenes import catalog, footprints, scene_members
+from tileloom.operators.scenes import catalog, footprints, likely_objects, with_prefixes
 from tileloom.operators.spatial import join_areas
 from tileloom.plans.scenes import scenes_in_areas
 from tileloom.session import checkpoint, scratch_folder
@@ -84,14 +84,18 @@ def sample_scenes(
     That is sampling without replacement with weight 1 / (scenes that day), which is the same as taking the
     scenes with the smallest exponential keys of that rate (Efraimidis and Spirakis 2006).
     """
-    members = scene_members(read_table(spark, data_dir, "scene_objects"), request)
-    candidates = members.select("prefix", "acq_date").distinct()
-    days = candidates.groupBy("acq_date").agg(F.count("*").alias("that_day"))
+    candidates = catalog(read_table(spark, data_dir, "scene_objects"), request).select("prefix", "acq_date")
+    # The request's period bounds the days, so they can be gathered and broadcast.
+    days = (
+        candidates.groupBy("acq_date")
+        .agg(F.count("*").alias("that_day"))
+        .selectExpr("collect_list(struct(*)) AS days", "sum(that_day) AS candidates")
+        .selectExpr("inline(days)", "candidates")
+    )
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, prefix), 12) + 0.5D) / {2**52}D"
-    # The request's period bounds the days, so they can be broadcast.
     weighted = candidates.join(F.broadcast(days), "acq_date")
     drawn = first_places(weighted, "draw_no", size, f"-ln({uniform}) * that_day", "prefix")
-    return drawn.select("draw_no", "prefix", "acq_date", days.agg(F.sum("that_day")).scalar().alias("candidates"))
+    return drawn.select("draw_no", "prefix", "acq_date", "candidates")
 
 
 def scene_download_plan(
@@ -100,8 +104,7 @@ def scene_download_plan(
     """List the objects of scenes over the areas that are missing locally or have another size there."""
     local = read_table(spark, data_dir, "stored_files").where(F.col("path").startswith(f"{layout.scenes_dir}/"))
     plan = (
-        _with_local_paths(scene_members(read_table(spark, data_dir, "scene_objects")), layout)
-        .join(scenes_in_areas(spark, data_dir), "prefix", "left_semi")
+        _files_of(scenes_in_areas(spark, data_dir), read_table(spark, data_dir, "scene_objects"), layout)
         .join(local.selectExpr("path AS local_path", "size_bytes AS local_bytes"), "local_path", "left")
         .where("local_bytes IS DISTINCT FROM size_bytes")
         .withColumn("reason", F.expr("if(local_bytes IS NULL, 'absent', 'size_differs')"))
@@ -145,17 +148,17 @@ def band_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str, request: HarvestRequest, layout: StoreLayout) -> DataFrame:
-    members = scene_members(read_table(spark, data_dir, "scene_objects"), request)
-    areas = read_table(spark, data_dir, "areas")
+    objects, areas = read_table(spark, data_dir, "scene_objects"), read_table(spark, data_dir, "areas")
     if request.areas:
         areas = areas.where(F.col("area_name").isin(*request.areas))
     located = (
-        join_areas(footprints(members).where("status = 'ok'"), areas, "left")
+        join_areas(footprints(objects, request).where("status = 'ok'"), areas, "left")
         .groupBy("prefix")
         .agg(F.expr("count(area_name) > 0 AS meets_area"))
     )
     local = (
-        paths.files_below(read_table(spark, data_dir, "stored_files"), layout.scenes_dir, "([^/]+)/.*", "scene_name")
+        paths.files_below(read_table(spark, data_dir, "stored_files"), layout.scenes_dir)
+        .selectExpr("path", "substring_index(subfolder, '/', 1) AS scene_name")
         .groupBy("scene_name")
         .agg(F.bool_or(F.col("path") == paths.scene_image_path(layout, request.band)).alias("rendered"))
     )
@@ -163,7 +166,7 @@ def _outcomes(spark: SparkSession, data_dir: str, request: HarvestRequest, layou
     outcome = """CASE WHEN rendered THEN 'rendered' WHEN meets_area IS NULL THEN 'no_footprint'
                       WHEN NOT meets_area THEN 'outside' WHEN has_band THEN 'ready' ELSE 'no_band' END"""
     return (
-        catalog(members)
+        catalog(objects, request)
         .join(located, "prefix", "left")
         .join(local, "scene_name", "left")
         .join(with_band.selectExpr("scene_name", "true AS has_band").distinct(), "scene_name", "left")
@@ -184,8 +187,8 @@ def _harvest(workspace: Workspace, data_dir: str, request: HarvestRequest, layou
     )
     chosen = checkpoint(_with_receipts(chosen, workspace, layout))
 
-    members = scene_members(read_table(spark, data_dir, "scene_objects"), request)
-    to_fetch = _with_local_paths(members, layout).join(chosen.where("NOT downloaded"), "prefix", "left_semi")
+    objects = likely_objects(read_table(spark, data_dir, "scene_objects"), request)
+    to_fetch = _files_of(chosen.where("NOT downloaded"), objects, layout)
     workspace.table("fetch_list").replace(to_fetch.select("scene_name", "object_key", "size_bytes", "local_path"))
 
     scenes = _render(chosen, _band_lines(spark, data_dir, request), workspace)
@@ -227,10 +230,14 @@ def _with_receipts(chosen: DataFrame, workspace: Workspace, layout: StoreLayout)
     return read_files(chosen, workspace.store, "receipt_path").withColumn("receipt", receipt).drop("content")
 
 
-def _with_local_paths(members: DataFrame, layout: StoreLayout) -> DataFrame:
-    """The scenes' files, without folder markers, and where each belongs in the store."""
-    files = members.where("NOT endswith(object_key, '/')")
-    return files.withColumn("local_path", F.concat_ws("/", F.lit(layout.scenes_dir), "scene_name", "rest"))
+def _files_of(scenes: DataFrame, objects: DataFrame, layout: StoreLayout) -> DataFrame:
+    """The scenes' objects without folder markers, and the `local_path` where each belongs in the store."""
+    return (
+        with_prefixes(objects.where("NOT endswith(object_key, '/')"))
+        .join(scenes, "prefix", "left_semi")
+        .withColumn("scene_name", F.expr("split_part(prefix, '/', 7)"))
+        .withColumn("local_path", F.concat_ws("/", F.lit(layout.scenes_dir), "scene_name", "rest"))
+    )
 
 
 def _band_lines(spark: SparkSession, data_dir: str, request: HarvestRequest) -> DataFrame:

@@ -3,7 +3,7 @@
 RENDER_BANDS = """
 WITH lines AS (
     SELECT DISTINCT scene_name, band, y,
-           [least(255, greatest(0, (255 * coalesce(v, 0)::BIGINT + 500) // 1000)) FOR v IN coalesce(samples, [])] AS grey
+           [least(255, greatest(0, (255 * ifnull(v, 0)::BIGINT + 500) // 1000)) FOR v IN ifnull(samples, [])] AS grey
     FROM band_lines
 ),
 sizes AS (SELECT scene_name, band, max(y) + 1 AS height, max(len(grey))::INT AS width FROM lines GROUP BY ALL),

@@ -48,12 +48,16 @@ def match_worker_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_job_results(
     spark: SparkSession, data_dir: str, output_root: str | None = None, retention: int = RESULT_RETENTION
 ) -> DataFrame:
-    """Store the results of finished jobs, then delete those older than the retention time."""
+    """Store the results of finished jobs, then delete those older than the retention time.
+
+    The table remembers up to when it was cleared, so a later run does not bring deleted results back.
+    """
     events, table = read_table(spark, data_dir, "job_events"), Workspace(spark, output_root).table("job_results")
-    results = checkpoint(job_results(latest_events(events, "result"), retention).withColumn("now", present(events)))
-    table.replace(results.drop("now"))
-    delete_expired(table, present(events))
-    return results.withColumn("expired", F.expr("expires_at <= now")).selectExpr(
+    now = events.selectExpr("nvl(max(unix_micros(ts)), 0)").first()[0]
+    results = checkpoint(job_results(latest_events(events, "result"), retention))
+    table.replace(results if table.mark is None else results.where(_expires_after(table.mark)))
+    delete_expired(table, now)
+    return results.withColumn("expired", ~_expires_after(now)).selectExpr(
         "job_id", "state", "finished_at", "expires_at", "expired", "if(expired, NULL, result) AS result"
     )
 
@@ -65,9 +69,9 @@ def job_results(latest: DataFrame, retention: int) -> DataFrame:
     return finished.select("job_id", "state", F.col("ts").alias("finished_at"), expires_at, "result")
 
 
-def delete_expired(table: Table, now: Column) -> None:
-    """Keep only the results that expire after `now`. Doing so again deletes nothing more."""
-    table.replace(table.read().where(F.col("expires_at") > now))
+def delete_expired(table: Table, now_micros: int) -> None:
+    """Keep only the results that expire after the given instant. Doing so again changes nothing."""
+    table.replace(table.read().where(_expires_after(now_micros)), mark=now_micros)
     table.drop_superseded()
 
 
@@ -109,3 +113,7 @@ def worker_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(held, "worker", "full")
         .fillna(0, [*totals.columns, *held.columns])
     )
+
+
+def _expires_after(micros: int) -> Column:
+    return F.expr(f"expires_at > timestamp_micros({micros})")

@@ -29,7 +29,8 @@ FROM ({LATEST_EVENTS}) latest
 MATCH_WORKER_TASKS = """
 SELECT job_id, task_id, worker, list_name, task_id = job_id AS own_task, count(*) OVER (PARTITION BY job_id) AS matches
 FROM (SELECT DISTINCT job_id FROM job_events)
-JOIN (SELECT DISTINCT * FROM worker_tasks WHERE task_name = 'app.tasks.process_uploaded_image') ON contains(args, job_id)
+JOIN (SELECT DISTINCT * FROM worker_tasks WHERE task_name = 'app.tasks.process_uploaded_image')
+  ON contains(args, job_id)
 QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY list_name != 'active', worker, slot) = 1
 """
 
@@ -60,6 +61,7 @@ SELECT worker, count(ending) AS runs,
        count(*) FILTER (ending = 'REVOKED') AS revoked, count(*) FILTER (ending = 'RETRY') AS retried,
        count(*) FILTER (ending = 'open') AS still_open,
        coalesce(sum(micros), 0) / 1e6 AS busy_seconds, median(micros::DOUBLE) / 1e6 AS median_seconds,
-       count(*) FILTER (list_name = 'active') AS active_tasks, count(*) FILTER (list_name = 'reserved') AS reserved_tasks
+       count(*) FILTER (list_name = 'active') AS active_tasks,
+       count(*) FILTER (list_name = 'reserved') AS reserved_tasks
 FROM facts GROUP BY worker
 """

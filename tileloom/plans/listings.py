@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tileloom.functions.json import is_json_object, json_string
-from tileloom.functions.paths import DAY_PATTERN, UPLOADS_FOLDER, enhanced_path, files_below
+from tileloom.functions.paths import UPLOADS_FOLDER, enhanced_path, files_below, picture_files
 from tileloom.functions.times import utc_date
 from tileloom.operators.events import latest_events
 from tileloom.operators.ranks import first_places
 from tileloom.operators.records import parse_records
+from tileloom.operators.rows import with_column_once
 from tileloom.settings import DEFAULT_LAYOUT, StoreLayout
 from tileloom.sources.tables import read_table
 
 TILE_STAGES = ("original", "enhanced", "mock")
 
-_JOB_FOLDER = f"(?!{UPLOADS_FOLDER}/)([^/]+)"
+_TILE_FOLDER = "/tiles"
 
 
 def list_job_tiles(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The sorted names of each job's stored tile files; an empty list for a job without any."""
-    listing = read_table(spark, data_dir, "stored_files")
-    files = files_below(listing, layout.jobs_dir, r"(.*)/tiles/([^/]*\.(?:png|tif|jpg))", "job_id", "name")
+    files = _job_files(spark, data_dir, layout).where("in_tiles AND right(name, 4) IN ('.png', '.tif', '.jpg')")
     names = files.groupBy("job_id").agg(F.sort_array(F.collect_list("name")).alias("names"))
     return (
         read_table(spark, data_dir, "job_events")
@@ -37,18 +37,13 @@ def list_job_tiles(spark: SparkSession, data_dir: str, layout: StoreLayout = DEF
 
 def job_results_overview(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The results page: for every completed job what its task reported, its result file and its tiles by stage."""
-    pattern = r"(.*?)/(tiles/|(?=result))([^/]*\.png)"
-    counts = {
-        "total_tiles": "folder != ''",
-        **{f"{stage}_tiles": f"folder != '' AND endswith(name, '_{stage}.png')" for stage in TILE_STAGES},
-    }
+    endings = {"total_tiles": ".png", **{f"{stage}_tiles": f"_{stage}.png" for stage in TILE_STAGES}}
+    counts = [F.expr(f"count_if(in_tiles AND endswith(name, '{end}')) AS {name}") for name, end in endings.items()]
     files = (
-        files_below(read_table(spark, data_dir, "stored_files"), layout.jobs_dir, pattern, "job_id", "folder", "name")
+        _job_files(spark, data_dir, layout)
+        .where("endswith(path, '.png')")
         .groupBy("job_id")
-        .agg(
-            F.expr("min(name) FILTER (WHERE folder = '') AS result_file"),
-            *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
-        )
+        .agg(F.expr("min(name) FILTER (WHERE NOT in_tiles AND startswith(name, 'result')) AS result_file"), *counts)
     )
     completed = (
         latest_events(read_table(spark, data_dir, "job_events"), "result")
@@ -56,28 +51,37 @@ def job_results_overview(spark: SparkSession, data_dir: str, layout: StoreLayout
         .withColumn("report", F.when(is_json_object("result"), F.from_json("result", "status VARIANT")))
         .select("job_id", json_string("report.status").alias("reported_status"))
     )
-    return completed.join(files, "job_id", "left").fillna(0, list(counts))
+    return completed.join(files, "job_id", "left").fillna(0, list(endings))
 
 
 def tile_stage_pairs(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Put each tile's original, enhanced and test file side by side, showing those that lack their counterpart."""
-    pattern = rf"{_JOB_FOLDER}/tiles/tile_(\d{{3}}|[1-9]\d{{3,8}})_({'|'.join(TILE_STAGES)})\.png"
+    pattern = rf"\Atile_(\d{{3}}|[1-9]\d{{3,8}})_({'|'.join(TILE_STAGES)})\.png\z"
+    sizes = [f"max(size_bytes) FILTER (WHERE endswith(name, '{stage}.png')) AS {stage}_bytes" for stage in TILE_STAGES]
     pairing = """CASE WHEN original_bytes IS NOT NULL AND enhanced_bytes IS NOT NULL THEN 'both'
                       WHEN original_bytes IS NOT NULL THEN 'original_only'
                       WHEN enhanced_bytes IS NOT NULL THEN 'enhanced_only' ELSE 'mock_only' END"""
     return (
-        files_below(read_table(spark, data_dir, "stored_files"), layout.jobs_dir, pattern, "job_id", "number", "stage")
-        .groupBy("job_id", F.expr("int(number) AS tile_index"))
-        .agg(*[F.expr(f"max(size_bytes) FILTER (WHERE stage = '{stage}') AS {stage}_bytes") for stage in TILE_STAGES])
+        _job_files(spark, data_dir, layout)
+        .where(f"in_tiles AND name RLIKE r'{pattern}'")
+        .groupBy("job_id", F.expr("int(split_part(name, '_', 2)) AS tile_index"))
+        .agg(*map(F.expr, sizes))
+        .where(f"job_id NOT IN ('', '{UPLOADS_FOLDER}') AND NOT contains(job_id, '/')")
         .withColumn("pairing", F.expr(pairing))
     )
 
 
 def recent_jobs(spark: SparkSession, data_dir: str, count: int = 5, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The jobs whose folders changed last, newest first."""
-    files = files_below(read_table(spark, data_dir, "stored_files"), layout.jobs_dir, f"{_JOB_FOLDER}/.*", "job_id")
-    folders = files.groupBy("job_id").agg(
-        F.max("modified_at").alias("modified_at"), F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+    folders = (
+        files_below(read_table(spark, data_dir, "stored_files"), layout.jobs_dir)
+        .groupBy(F.substring_index("subfolder", "/", 1).alias("job_id"))
+        .agg(
+            F.max("modified_at").alias("modified_at"),
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("total_bytes"),
+        )
+        .where(f"job_id NOT IN ('', '{UPLOADS_FOLDER}')")
     )
     return first_places(folders, "place", count, "-unix_micros(modified_at)", "job_id")
 
@@ -91,7 +95,7 @@ def audit_stored_outputs(spark: SparkSession, data_dir: str, layout: StoreLayout
         "record": (layout.metadata_dir, r"\.json"),
     }
     files = [
-        files_below(listing, folder, f"({DAY_PATTERN})/(.+){ending}", "day", "image_id")
+        picture_files(listing, folder, ending)
         .selectExpr("image_id", "try_cast(day AS DATE) AS run_date", f"'{kind}' AS kind", "size_bytes")
         .where("run_date IS NOT NULL")
         for kind, (folder, ending) in kinds.items()
@@ -119,17 +123,27 @@ def fallback_backlog(spark: SparkSession, data_dir: str, layout: StoreLayout = D
     """After an outage, decide which results in the fallback folder must still be copied to the main store."""
     listing = read_table(spark, data_dir, "stored_files")
     main = (
-        files_below(listing, layout.output_dir, rf"{DAY_PATTERN}/(.+)_enhanced\.png", "image_id")
+        picture_files(listing, layout.output_dir, r"_enhanced\.png")
         .where("size_bytes > 0")
         .groupBy("image_id")
         .agg(F.max("modified_at").alias("main_saved_at"))
     )
     action = "CASE WHEN main_saved_at >= saved_at THEN 'superseded' WHEN size_bytes = 0 THEN 'redo' ELSE 'copy' END"
     return (
-        files_below(listing, layout.fallback_dir, r"(.+)_enhanced\.png", "image_id")
+        picture_files(listing, layout.fallback_dir, r"_enhanced\.png", dated=False)
         .join(main, "image_id", "left")
         .selectExpr("image_id", "size_bytes", "modified_at AS saved_at", "main_saved_at", f"{action} AS action")
         .withColumn("day", utc_date("saved_at"))
         .withColumn("target_path", F.when(F.col("action") == "copy", enhanced_path(layout, "day")))
         .drop("day")
     )
+
+
+def _job_files(spark: SparkSession, data_dir: str, layout: StoreLayout) -> DataFrame:
+    """The files in job folders: directly inside the one named `job_id`, or `in_tiles`, its folder of tiles."""
+    files = files_below(read_table(spark, data_dir, "stored_files"), layout.jobs_dir)
+    return with_column_once(files, "folder", F.col("subfolder")).selectExpr(
+        "*",
+        f"endswith(folder, '{_TILE_FOLDER}') AS in_tiles",
+        f"if(in_tiles, left(folder, length(folder) - {len(_TILE_FOLDER)}), folder) AS job_id",
+    )

@@ -92,7 +92,8 @@ main AS (
     SELECT image_id, max(modified_at) AS main_saved_at FROM ({PICTURE_FILES})
     WHERE kind = 'output' AND size_bytes > 0 GROUP BY image_id
 )
-SELECT *, CASE WHEN main_saved_at >= saved_at THEN 'superseded' WHEN size_bytes = 0 THEN 'redo' ELSE 'copy' END AS action,
+SELECT *,
+       CASE WHEN main_saved_at >= saved_at THEN 'superseded' WHEN size_bytes = 0 THEN 'redo' ELSE 'copy' END AS action,
        CASE WHEN action = 'copy'
             THEN concat('/data/output/', (saved_at AT TIME ZONE 'UTC')::DATE, '/', image_id, '_enhanced.png')
        END AS target_path

@@ -66,7 +66,8 @@ def enhance_mosaics(
     records = (
         blocks.groupBy("mosaic_id", *shape, F.col("mosaic_tiles").alias("tiles"))
         .agg(*total_moments())
-        .withColumns({"sample_sum": F.col("sum_b"), "squared_error": squared_error(), "psnr_db": psnr(), "ssim": ssim()})
+        .withColumns({"sample_sum": F.col("sum_b"), "squared_error": squared_error()})
+        .withColumns({"psnr_db": psnr(), "ssim": ssim()})
         .select("mosaic_id", *shape, "tiles", "samples", "sample_sum", "squared_error", "psnr_db", "ssim")
     )
     return workspace.table("mosaic_records").replace(records).drop(*shape)

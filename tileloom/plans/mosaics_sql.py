@@ -11,7 +11,9 @@ counted AS (
     SELECT mosaic_id, count(*) AS covered_pixels, count(*) FILTER (depth > 1) AS overlap_pixels, max(depth) AS deepest
     FROM depths GROUP BY mosaic_id
 ),
-sizes AS (SELECT mosaic_id, count(*) AS tiles, max(x + width) AS width, max(y + height) AS height FROM chosen GROUP BY 1)
+sizes AS (
+    SELECT mosaic_id, count(*) AS tiles, max(x + width) AS width, max(y + height) AS height FROM chosen GROUP BY 1
+)
 SELECT sizes.*, covered_pixels, overlap_pixels, width::BIGINT * height - covered_pixels AS uncovered_pixels,
        deepest::INT AS max_depth, uncovered_pixels = 0 AS complete
 FROM sizes JOIN counted USING (mosaic_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tileloom.functions.times import utc_date
 from tileloom.operators.pictures import cut_pictures, decode_pictures, judge_headers, with_headers
 from tileloom.operators.rows import spread
 from tileloom.operators.tiling_error import tiling_errors
-from tileloom.session import cached
+from tileloom.session import cached, shuffle_partitions
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES, Settings
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
@@ -64,11 +65,12 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
     """
     day = utc_date("arrived_at").alias("arrival_date")
     judged = judge_headers(files, settings).select(*REJECT_COLUMNS, day, "content")
-    with cached(judged.hint("rebalance", "arrival_date")) as by_date:
-        decoded = decode_pictures(by_date.where("verdict = 'valid'")).where("pixels IS NOT NULL")
-        decoded = decoded.withColumn("sha256", F.sha2("pixels", 256))
+    with cached(judged):
+        valid = judged.where("verdict = 'valid'")
+        by_date = valid.repartitionByRange(shuffle_partitions(workspace.spark), "arrival_date", "file_id")
+        decoded = decode_pictures(by_date).where("pixels IS NOT NULL").withColumn("sha256", F.sha2("pixels", 256))
         rasters = workspace.table("rasters").replace(decoded, ["arrival_date"])
-        rejects = _store_rejects(by_date, rasters, workspace)
+        rejects = _store_rejects(judged, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")
 
@@ -97,8 +99,9 @@ def cut_tiles_clamped(
 ) -> DataFrame:
     """Cut every picture into equal, overlapping tiles and store them for any model to work on."""
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
+    settings = replace(settings, edge="clamped")
     valid = judge_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
-    tiles = workspace.table("picture_tiles").replace(cut_pictures(valid, "file_id", "clamped"))
+    tiles = workspace.table("picture_tiles").replace(cut_pictures(valid, "file_id", settings.edge))
     _store_rejects(judge_headers(files, settings), tiles.where("tile_index = 0"), workspace)
     return tiles.drop("pixels")
 

@@ -132,7 +132,7 @@ def perceptual_distance(spark: SparkSession, data_dir: str, network_path: str |
 
 
 def enhancement_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the built-in enhancer: does it bring each damaged copy closer to its original?"""
+    """Assess the built-in enhancer: does it bring each damaged copy closer to its original?"""
     stages = ("before", "after")
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:

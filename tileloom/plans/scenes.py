@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions.geometry import bounding_box
 from tileloom.operators.area_cover import covered_shares
-from tileloom.operators.scenes import KIND, catalog, footprints, scene_members, with_scene_columns
+from tileloom.operators.scenes import KIND, catalog, footprints, with_prefixes, with_scene_columns
 from tileloom.operators.spatial import join_areas, overlap_groups
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_REQUEST, HarvestRequest
@@ -21,10 +21,10 @@ def scene_catalog(spark: SparkSession, data_dir: str, output_root: str | None =
     The table is split by product, mode and polarisation and sorted by date, so readers can skip by all four.
     """
     workspace, objects = Workspace(spark, output_root), read_table(spark, data_dir, "scene_objects")
-    strays = with_scene_columns(objects).where("acq_date IS NULL").select("object_key", "size_bytes", "modified_at")
-    workspace.table("stray_objects").replace(strays)
+    strays = with_scene_columns(with_prefixes(objects)).where("acq_date IS NULL")
+    workspace.table("stray_objects").replace(strays.select("object_key", "size_bytes", "modified_at"))
     layout = [*KIND, "acq_date"]
-    scenes = catalog(scene_members(objects)).hint("rebalance", *layout).sortWithinPartitions(*layout)
+    scenes = catalog(objects).hint("rebalance", *layout).sortWithinPartitions(*layout)
     return workspace.table("scene_catalog").replace(scenes, KIND)
 
 
@@ -33,7 +33,7 @@ def scene_calendar(spark: SparkSession, data_dir: str, request: HarvestRequest =
     start, end = f"DATE '{request.start}'", f"DATE '{request.end}'"
     totals = {"scenes": "count(*)", "with_manifest": "count_if(has_manifest)", "total_bytes": "sum(total_bytes)"}
     return (
-        catalog(scene_members(read_table(spark, data_dir, "scene_objects")))
+        catalog(read_table(spark, data_dir, "scene_objects"))
         .groupBy(*KIND, F.expr(f"if(acq_date BETWEEN {start} AND {end}, acq_date, NULL) AS day"))
         .agg(F.struct(*[F.expr(f"{total} AS {name}") for name, total in totals.items()]).alias("totals"))
         .groupBy(*KIND)
@@ -45,9 +45,8 @@ def scene_calendar(spark: SparkSession, data_dir: str, request: HarvestRequest =
 
 def scene_footprints(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Read each scene's ground footprint from its manifest; missing and broken ones are quarantined."""
-    workspace = Workspace(spark, output_root)
-    members = scene_members(read_table(spark, data_dir, "scene_objects"))
-    read = members.select("prefix").distinct().join(footprints(members), "prefix", "left")
+    workspace, objects = Workspace(spark, output_root), read_table(spark, data_dir, "scene_objects")
+    read = catalog(objects).select("prefix").join(footprints(objects), "prefix", "left")
     read = read.withColumn("box", bounding_box("ring")).selectExpr(
         "prefix", "nvl(status, 'no_manifest') AS status", "ring", "array_size(ring) AS points", "box.*"
     )
@@ -109,7 +108,7 @@ def footprint_overlap_groups(spark: SparkSession, data_dir: str, max_days: int =
 
 
 def _good_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return footprints(scene_members(read_table(spark, data_dir, "scene_objects"))).where("status = 'ok'")
+    return footprints(read_table(spark, data_dir, "scene_objects")).where("status = 'ok'")
 
 
 def _area_matches(spark: SparkSession, data_dir: str) -> DataFrame:

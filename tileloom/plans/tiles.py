@@ -25,7 +25,7 @@ _STENCIL, _STENCIL16 = ModelSettings("stencil"), ModelSettings("stencil16")
 
 
 def validate_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Judge every attempt by its bytes, store the current tiles and quarantine the damaged attempts."""
+    """Check every attempt's bytes, store the current tiles and quarantine the damaged attempts."""
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     workspace.table("current_tiles").replace(current_tiles(attempts))
     damaged = one_per_key(attempts.where(~is_complete("pixels", "height", "width")), [*TILE_KEY, "attempt"])

@@ -21,6 +21,8 @@ from tileloom.workspace import Workspace
 
 PARAMS_SCHEMA = "tile_size VARIANT, overlap VARIANT, blending VARIANT, use_mock VARIANT"
 
+_JOB_SETTINGS = ["tile_size", "overlap", "blending", "use_mock"]
+
 # No supported encoding packs more pixels than this into a byte; a header that claims more is wrong.
 _MAX_PIXELS_PER_BYTE = 1100
 
@@ -34,17 +36,16 @@ def accept_uploads(
 
 def resolve_upload_params(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Work out each queued upload's effective settings, and whether tiles can be cut with them."""
-    jobs = with_effective_settings(screen(read_table(spark, data_dir, "uploads"), settings), settings)
-    return jobs.select("job_id", "tile_size", "overlap", "blending", "use_mock", "usable")
+    queued = screen(read_table(spark, data_dir, "uploads"), settings).where("status = 'queued'")
+    return with_effective_settings(queued, settings).select("job_id", *_JOB_SETTINGS, "usable")
 
 
 def cut_tiles_ragged(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Cut every upload by its own tile size and overlap, with short tiles at the edges, and store the tiles."""
-    uploads = read_table(spark, data_dir, "uploads")
-    jobs = spread(with_effective_settings(screen(uploads, settings), settings), "job_id", scan=uploads)
-    tiles = cut_pictures(_workable(jobs), "job_id", "ragged")
+    jobs = prepare(read_table(spark, data_dir, "uploads"), settings)
+    tiles = cut_pictures(jobs.where("workable"), "job_id", "ragged")
     return Workspace(spark, output_root).table("upload_tiles").replace(tiles).drop("pixels")
 
 
@@ -52,8 +53,8 @@ def process_uploads(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Run the queued jobs: store each one's tiles before and after filtering, its blended result and its record."""
-    workspace, uploads = Workspace(spark, output_root), read_table(spark, data_dir, "uploads")
-    outcomes = process(spread(screen(uploads, settings), "job_id", scan=uploads), workspace, settings)
+    workspace = Workspace(spark, output_root)
+    outcomes = process(prepare(read_table(spark, data_dir, "uploads"), settings), workspace, settings)
     workspace.table("job_outcomes").upsert(outcomes, ["job_id"])
     return outcomes
 
@@ -70,7 +71,7 @@ def screen(uploads: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFrame:
-    """The queued jobs with their parameters over the defaults. A number that is not an integer becomes null."""
+    """Lay each job's parameters over the defaults. A number that is not an integer becomes null."""
     numbers = [
         F.when(is_absent(f"given.{name}"), getattr(defaults, name)).otherwise(json_int(f"given.{name}")).alias(name)
         for name in ("tile_size", "overlap")
@@ -81,7 +82,7 @@ def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFram
         F.when(blending.isin(*BLENDING_MODES), blending).otherwise(defaults.blending).alias("blending"),
         json_boolean("given.use_mock").eqNullSafe(True).alias("use_mock"),
     )
-    jobs = with_column_once(screened.where("status = 'queued'"), "given", F.from_json("params", PARAMS_SCHEMA))
+    jobs = with_column_once(screened, "given", F.from_json("params", PARAMS_SCHEMA))
     return (
         with_column_once(jobs, "effective", effective)
         .selectExpr("* EXCEPT (given, effective)", "effective.*")
@@ -89,6 +90,14 @@ def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFram
     )
 
 
+def prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
+    """Screened uploads with their settings and header. `workable` ones can be cut; there is no size limit."""
+    jobs = with_effective_settings(spread(screen(uploads, settings), "job_id", scan=uploads), settings)
+    workable = f"""status = 'queued' AND usable AND container IN ('PNG', 'TIFF', 'JPEG') AND height > 0 AND width > 0
+                   AND bigint(height) * width <= {_MAX_PIXELS_PER_BYTE}L * length(content)"""
+    return with_headers(jobs).withColumn("workable", F.expr(workable))
+
+
 def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Store and queue screened uploads. One that the store refuses gets the status "store_error"."""
     queued = F.col("status") == "queued"
@@ -111,13 +120,12 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")
 
 
-def process(screened: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Process the queued jobs among screened uploads. A job fails on "settings", "unreadable" or "storage"."""
+def process(jobs: DataFrame, workspace: Workspace, settings: Settings, checkpointed: bool = False) -> DataFrame:
+    """Process the queued ones among prepared jobs. A job fails on "settings", "unreadable" or "storage"."""
     layout = settings.layout
-    jobs = with_effective_settings(screened, settings)
     pictures = (
-        _workable(jobs)
-        .select("job_id", "filename", "content", "height", "width", "tile_size", "overlap", "blending", "use_mock")
+        jobs.where("workable")
+        .select("job_id", "filename", "content", "height", "width", *_JOB_SETTINGS)
         .withColumns({"use_model": F.col("use_mock"), "tile_folder": paths.job_file_path(layout, "tiles")})
     )
     record = """struct(job_id, filename, array(height, width, 3) AS original_shape,
@@ -127,7 +135,7 @@ def process(screened: DataFrame, workspace: Workspace, settings: Settings) -> Da
                     WHEN store_error IS NOT NULL OR unsaved_tiles > 0 THEN 'storage' END"""
     with scratch_folder(workspace.spark) as scratch:
         enhancer = Enhancer(replace(settings, edge="ragged"), scratch, tile_store=workspace.store)
-        results = enhancer.apply(pictures, "job_id").select(
+        results = enhancer.apply(pictures, "job_id", sizes=pictures if checkpointed else None).select(
             "job_id",
             "enhanced",
             "unsaved_tiles",
@@ -138,17 +146,10 @@ def process(screened: DataFrame, workspace: Workspace, settings: Settings) -> Da
         )
         written = write_files(results, workspace.store, {"result_path": "enhanced", "record_path": "record"})
         outcomes = (
-            jobs.select("job_id", "usable")
+            jobs.where("status = 'queued'")
+            .select("job_id", "usable")
             .join(written, "job_id", "left")
             .selectExpr("job_id", f"{error} AS error", "if(error IS NULL, result, NULL) AS result")
             .selectExpr("job_id", "if(error IS NULL, 'completed', 'failed') AS status", "error", "result.*")
         )
         return checkpoint(outcomes)
-
-
-def _workable(jobs: DataFrame) -> DataFrame:
-    """The jobs with usable settings and a believable header. Uploads have no size limit."""
-    return with_headers(jobs.where("usable")).where(
-        f"""container IN ('PNG', 'TIFF', 'JPEG') AND height > 0 AND width > 0
-            AND bigint(height) * width <= {_MAX_PIXELS_PER_BYTE}L * length(content)"""
-    )

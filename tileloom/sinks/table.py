@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,13 @@ DELETED = "_deleted"
 # Upserts are folded into one folder once a reader would have to combine more than this many.
 COMPACT_AFTER = 32
 
+# Pixels gain nothing from dictionaries or statistics, and a few rows of them already fill a page.
 _WRITE_OPTIONS = {
-    "parquet": {"parquet.enable.dictionary#pixels": "false", "parquet.column.statistics.enabled#pixels": "false"},
+    "parquet": {
+        "parquet.enable.dictionary#pixels": "false",
+        "parquet.column.statistics.enabled#pixels": "false",
+        "parquet.page.size.row.check.min": "1",
+    },
     "json": {"ignoreNullFields": "false"},
 }
 
@@ -50,14 +56,18 @@ class Table:
     def __init__(self, spark: SparkSession, store: Store) -> None:
         self.spark = spark
         self.store = store
+        self._known_version: int | None = None
         self._commits: dict[int, _Commit] = {}
         self._own_folders: dict[int, OwnFolder] = {}
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that was never written."""
-        names = [name for name in self.store.names("/_commits") if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        if self._known_version is None:
+            self._known_version = sum(name.endswith(".json") for name in self.store.names("/_commits"))
+        while self.store.exists(_commit_path(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
 
     @property
     def mark(self) -> int | None:
@@ -74,10 +84,11 @@ class Table:
         return self.read()
 
     def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None, file_format: str = "parquet"
+        self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None, **options: Any
     ) -> None:
+        """Add rows. The `options` are those of Spark's writer, and `file_format`."""
         if not self.has_reached(mark):
-            self._write(rows, replaces=False, mark=mark, partition_by=partition_by, file_format=file_format)
+            self._write(rows, replaces=False, mark=mark, partition_by=partition_by, **options)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], mark: int | None = None) -> None:
         """Insert, replace or delete one row per key."""
@@ -126,21 +137,22 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        **options: Any,
     ) -> None:
         version = self.version + 1
         folder = self.store.new_folder(f"commit={version:010d}")
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("append")
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).mode("append")
         writer.partitionBy(*partition_by).save(folder.store.root)
         mark = self.mark if mark is None else mark
         commit = _Commit(version, folder.name, replaces, mark, list(keys), file_format, rows.schema.jsonValue())
-        self.store.write(f"/_commits/{version:010d}.json", [json.dumps(asdict(commit)).encode()])
+        self.store.write(_commit_path(version), [json.dumps(asdict(commit)).encode()])
         self._own_folders[version] = folder
         # The version just superseded stays for readers that are still at it.
         self.drop_superseded(version - 1)
 
     def _commit(self, version: int) -> _Commit:
         if version not in self._commits:
-            self._commits[version] = _Commit(**json.loads(self.store.read(f"/_commits/{version:010d}.json")))
+            self._commits[version] = _Commit(**json.loads(self.store.read(_commit_path(version))))
         return self._commits[version]
 
     def _live_commits(self, version: int) -> list[_Commit]:
@@ -155,6 +167,8 @@ class Table:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "string")
         reader = self.spark.read.format(commits[-1].file_format).schema(schema).option("basePath", self.store.root)
-        return reader.load([self.store.uri(f"/{commit.folder}") for commit in commits]).selectExpr(
-            *[f"`{name}`" for name in schema.names]
-        )
+        return reader.load([self.store.uri(f"/{commit.folder}") for commit in commits]).select(*schema.names)
+
+
+def _commit_path(version: int) -> str:
+    return f"/_commits/{version:010d}.json"

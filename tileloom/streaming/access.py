@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import HOUR, period_start, seconds_later
 from tileloom.plans.access import traffic
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, start, start_upserts
+from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
 # An entry that reaches the log later than this after its call is set aside.
@@ -33,7 +33,7 @@ def serve_access_totals(entries: DataFrame, workspace: Workspace, trigger: Trigg
 def access_windows_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the log through `serve_hourly_health` and return the final hourly rows."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["access_log"], lambda entries: serve_hourly_health(entries, workspace))
+    replay_in_order(workspace, data_dir, "access_log", lambda entries: serve_hourly_health(entries, workspace))
     return workspace.table("hourly_health").read()
 
 

@@ -17,7 +17,8 @@ FROM ({OVERDUE_JOBS})
 LIVE_RESULTS_STREAM = f"SELECT * EXCLUDE (expired) FROM ({EXPIRE_JOB_RESULTS}) WHERE NOT expired"
 
 UPLOAD_TURNAROUND_STREAM = """
-SELECT u.job_id, uploaded_at, state AS end_state, ts AS ended_at, (epoch_us(ts) - epoch_us(uploaded_at)) / 1e6 AS seconds
+SELECT u.job_id, uploaded_at, state AS end_state, ts AS ended_at,
+       (epoch_us(ts) - epoch_us(uploaded_at)) / 1e6 AS seconds
 FROM uploads u
 LEFT JOIN job_events e
   ON e.job_id = u.job_id AND state IN ('SUCCESS', 'FAILURE', 'REVOKED')

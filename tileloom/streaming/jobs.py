@@ -23,7 +23,7 @@ from tileloom.operators.events import (
 from tileloom.plans.jobs import job_results
 from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
 from tileloom.sources.tables import read_table
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, start, start_upserts
+from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
 # An ending that comes later than this after the upload is not counted as its answer.
@@ -52,7 +52,7 @@ def serve_job_status(
 def job_timeout_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_timeout_alerts` and return the alerts that stand at the end."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["job_events"], lambda events: serve_timeout_alerts(events, workspace))
+    replay_in_order(workspace, data_dir, "job_events", lambda events: serve_timeout_alerts(events, workspace))
     return workspace.table("timeout_alerts").read()
 
 
@@ -86,7 +86,7 @@ def serve_timeout_alerts(
 def live_results_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_live_results` and return the results that have not expired at the end."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["job_events"], lambda events: serve_live_results(events, workspace))
+    replay_in_order(workspace, data_dir, "job_events", lambda events: serve_live_results(events, workspace))
     return live_results(workspace)
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tileloom.operators.rows import spread
 from tileloom.plans.enhancement import check_files, enhance_and_store, last_good_files, with_store_paths
 from tileloom.plans.mosaics import BLOCK_SUMMARY, merge_tiles
 from tileloom.plans.pictures import REJECT_COLUMNS
-from tileloom.plans.uploads import accept, process, screen
+from tileloom.plans.uploads import accept, prepare, process
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, start
@@ -36,10 +35,9 @@ def serve_uploads(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if outcomes.has_reached(batch_id):
             return
-        unseen = screen(batch, settings).join(outcomes.read_or_empty(batch), "job_id", "left_anti")
-        unseen = checkpoint(spread(unseen, "job_id", scan=batch))
+        unseen = checkpoint(prepare(batch, settings).join(outcomes.read_or_empty(batch), "job_id", "left_anti"))
         refused = accept(unseen, workspace, settings).where("status != 'queued'")
-        processed = process(unseen.join(refused, "job_id", "left_anti"), workspace, settings)
+        processed = process(unseen.join(refused, "job_id", "left_anti"), workspace, settings, checkpointed=True)
         refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
         outcomes.append(processed.unionByName(refused, allowMissingColumns=True), mark=batch_id)
 

@@ -2,25 +2,25 @@
 
 Every service takes streaming DataFrames and a workspace and returns its running query. Spark's checkpoint
 gives each batch a lasting id, and the tables skip ids that they have reached, so a restart loses and
-doubles nothing.
+doubles nothing. That holds for a replay too: repeating it under the same output root adds only new rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import arrived_between
 from tileloom.session import checkpoint, ship_package
-from tileloom.sources.tables import read_table, stream_table
+from tileloom.sources.tables import read_table, stream_table, table_path
 from tileloom.workspace import Workspace
 
 Trigger = Mapping[str, object]
+Service = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 # Work off what has arrived and stop. For a service that keeps running, pass {"processingTime": "30 seconds"}.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -77,28 +77,23 @@ def start_upserts(
     return start(changes, name, on_batch, workspace, trigger, output_mode)
 
 
-def replay(
-    workspace: Workspace,
-    data_dir: str,
-    tables: Sequence[str],
-    service: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
-    batches: int = REPLAY_BATCHES,
-) -> None:
-    """Backfill a service from stored tables, in equal slices of their arrival time.
-
-    Each slice is delivered to an inbox folder, and the service is started to work it off. Slices that an
-    earlier call delivered are not delivered again.
+def replay(workspace: Workspace, data_dir: str, tables: Sequence[str], service: Service) -> None:
+    """Backfill a service from stored tables, in a few batches and in no particular order."""
+    await_all(service(*[_file_by_file(workspace, data_dir, name) for name in tables]))
+
+
+def replay_in_order(workspace: Workspace, data_dir: str, name: str, service: Service) -> None:
+    """Backfill a service from a stored table in equal slices of its arrival time.
+
+    Each slice is delivered to an inbox folder, and the service is started to work it off.
     """
-    spark = workspace.spark
-    stored = {name: read_table(spark, data_dir, name) for name in tables}
-    arrivals = [rows.select(F.unix_micros(ARRIVAL_COLUMNS[name]).alias("at")) for name, rows in stored.items()]
-    first, last = reduce(DataFrame.union, arrivals).selectExpr("nvl(min(at), 0)", "nvl(max(at), 0)").first()
-    inboxes = {name: workspace.table(f"inbox/{name}") for name in tables}
-    for batch in range(1, batches + 1):
-        end = first + (last - first) * batch // batches
-        for name, inbox in inboxes.items():
-            inbox.append(stored[name].where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, end)), mark=end)
-        await_all(service(*[stream_table(spark, inbox.store.root, name) for name, inbox in inboxes.items()]))
+    rows, arrival = read_table(workspace.spark, data_dir, name), ARRIVAL_COLUMNS[name]
+    inbox = workspace.table(f"inbox/{name}")
+    first, last, _ = _arrivals(rows, arrival)
+    for batch in range(1, REPLAY_BATCHES + 1):
+        end = first + (last - first) * batch // REPLAY_BATCHES
+        inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end)
+        await_all(service(stream_table(workspace.spark, inbox.store.root, name)))
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -112,6 +107,24 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
+    """A table is streamed where it lies, unless it has too few files and must be split up in an inbox first."""
+    rows, folder = read_table(workspace.spark, data_dir, name), table_path(data_dir, name)
+    files = len(rows.inputFiles())
+    if files < REPLAY_BATCHES:
+        inbox, arrival = workspace.table(f"inbox/{name}"), ARRIVAL_COLUMNS[name]
+        _, last, count = _arrivals(rows, arrival)
+        undelivered = rows.where(arrived_between(arrival, inbox.mark, last))
+        inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES))
+        folder, files = inbox.store.root, len(inbox.read().inputFiles())
+    return stream_table(workspace.spark, folder, name, ceil(files / REPLAY_BATCHES))
+
+
+def _arrivals(rows: DataFrame, arrival: str) -> tuple[int, int, int]:
+    """The first and last arrival in microseconds, and the number of rows."""
+    return rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")], "count(*)").first()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a query that is starting, where the session has none. The query keeps its own copy.

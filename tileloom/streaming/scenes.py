@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tileloom.operators.scenes import footprints, scene_members
+from tileloom.operators.scenes import footprints
 from tileloom.operators.spatial import join_areas
 from tileloom.session import cached
 from tileloom.sources.tables import read_table
@@ -26,7 +26,7 @@ def serve_scene_alerts(
     """Announce a scene for each area it meets as soon as its manifest lands; quarantine bad manifests."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(footprints(scene_members(batch))) as manifests:
+        with cached(footprints(batch)) as manifests:
             bad = manifests.where("status != 'ok'").selectExpr("prefix", "status AS reason", "modified_at AS landed_at")
             workspace.table("quarantined_manifests").append(bad, mark=batch_id)
             alerts = join_areas(manifests.where("status = 'ok'"), areas)
