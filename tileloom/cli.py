@@ -21,7 +21,7 @@ from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest,
 from tileloom.sources.files import read_folder, read_folder_as_png, read_one_file, stream_folder
 from tileloom.sources.tables import read_table
 from tileloom.streaming.pictures import serve_latest_pictures
-from tileloom.streaming.runner import AVAILABLE_NOW
+from tileloom.streaming.runner import Schedule
 from tileloom.workspace import Workspace
 
 _SHOWN_ROWS = 20
@@ -80,9 +80,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Enhance the pictures that have arrived in a folder since the last call, or keep doing so."""
-    trigger = {"processingTime": options.every} if options.every else AVAILABLE_NOW
     files, workspace = stream_folder(spark, options.folder), Workspace(spark, options.output_root)
-    serve_latest_pictures(files, workspace, _settings(spark, options), trigger).awaitTermination()
+    serve_latest_pictures(files, workspace, _settings(spark, options), Schedule(options.every)).awaitTermination()
     return 0
 
 

@@ -25,7 +25,7 @@ from tileloom.kernels.canvas import blend_area
 from tileloom.kernels.decoding import open_picture
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
-from tileloom.operators.rows import Row, map_groups, map_rows, shuffle_pixels
+from tileloom.operators.rows import Row, map_groups, map_rows
 from tileloom.operators.tiles import TILE_KEY, run_model
 from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.files import PAYLOAD, attempt_write, pack, unpack
@@ -96,7 +96,7 @@ class Enhancer:
 
     def _enhance_across_cluster(self, planned: DataFrame, result_columns: list[str]) -> DataFrame:
         tiles = map_rows(planned, self._cut, f"{_OPENED_COLUMNS}, {TILE_COLUMNS}", _INPUT_ONLY)
-        tiles = map_rows(shuffle_pixels(tiles, *TILE_KEY), self._both_layers, f"before BINARY, {_TALLY_COLUMNS}")
+        tiles = map_rows(tiles.repartition(*TILE_KEY), self._both_layers, f"before BINARY, {_TALLY_COLUMNS}")
         pieces = tile_pieces(tiles, ("before", "pixels"))
         pieces = with_block_sizes(pieces.selectExpr("*", "picture.height mosaic_height", "picture.width mosaic_width"))
         blocks = map_groups(pieces, BLOCK_KEY, ["tile_index"], self._blend_block, raster.MOMENT_COLUMNS, ["before"])

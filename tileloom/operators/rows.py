@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tileloom.session import ship_package, shuffle_partitions
+from tileloom.session import ship_package
 
 Row = dict[str, Any]
 Step = Callable[[Iterator[Row]], Iterable[Row]]
 
+BROADCAST_BYTES = 32 << 20
+
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 
@@ -56,15 +58,7 @@ def map_groups(
         for _, group in groupby(partition, itemgetter(*keys)):
             yield from step(group)
 
-    return map_rows(shuffle_pixels(rows, *keys).sortWithinPartitions(*keys, *order), each_group, adds, drops)
-
-
-def shuffle_pixels(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into a fixed number of partitions.
-
-    Spark would merge partitions by their compressed size, which says little about the work that pixels cause.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), _hash(keys))
+    return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, adds, drops)
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
@@ -75,7 +69,18 @@ def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFr
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     enough = rows.rdd.getNumPartitions() >= 2 * cores if scan is None else scan.rdd.getNumPartitions() >= cores
-    return rows if enough else rows.repartition(cores, _hash(keys))
+    # After a join on the bare keys Spark would drop a shuffle by them, and with it the number of partitions.
+    return rows if enough else rows.repartition(cores, F.expr(f"xxhash64({', '.join(keys)})"))
+
+
+def lookup_side(stored: DataFrame) -> DataFrame:
+    """Prepare slim, stored rows for a join with rows that carry pixels or files.
+
+    They are measured and, if small enough, broadcast, so that the heavy rows stay where they are.
+    Otherwise both sides are shuffled, but the heavy one is neither sorted nor ever broadcast.
+    """
+    size = stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
@@ -93,11 +98,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _hash(keys: Sequence[str]) -> Column:
-    """Spark drops a shuffle by the bare keys after a join on them, and with it the number of partitions."""
-    return F.expr(f"xxhash64({', '.join(keys)})")
-
-
 def _to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0

@@ -13,7 +13,7 @@ from tileloom.functions.grids import tile_grid
 from tileloom.kernels import filters, raster
 from tileloom.kernels.canvas import blend_area
 from tileloom.kernels.decoding import open_picture
-from tileloom.operators.rows import Row, map_rows, shuffle_pixels
+from tileloom.operators.rows import Row, map_rows, spread
 from tileloom.settings import Settings
 
 REGION = 2048
@@ -23,7 +23,7 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
     """One row per `file_id` and overlap smaller than its tiles.
 
     Pictures are cut into regions, each with a margin that holds all tiles reaching into it. A region can
-    then be compared on its own for every overlap, so the pixels are shuffled once and not once per overlap.
+    then be compared on its own for every overlap, and only its three sums have to be grouped.
     """
     for overlap in overlaps:
         grid = tile_grid("clamped").withField("overlap", F.lit(overlap))
@@ -58,7 +58,7 @@ def tiling_errors(pictures: DataFrame, overlaps: Sequence[int], settings: Settin
     )
     sums = "overlap INT, num_tiles INT, changed BIGINT, largest INT, squared BIGINT"
     return (
-        map_rows(shuffle_pixels(windows, "file_id", "y", "x"), compare, sums, [*place_columns, "pixels", "grids"])
+        map_rows(spread(windows, "file_id", "y", "x"), compare, sums, [*place_columns, "pixels", "grids"])
         .groupBy("file_id", "overlap", "num_tiles")
         .agg(
             F.sum("changed").alias("changed_samples"),

@@ -17,7 +17,7 @@ from tileloom.kernels.decoding import map_fields
 from tileloom.operators.enhancer import Enhancer
 from tileloom.operators.pictures import judge_contents, judge_headers, read_back
 from tileloom.operators.records import as_json, run_record
-from tileloom.operators.rows import Row, map_rows, one_per_key, spread
+from tileloom.operators.rows import Row, lookup_side, map_rows, one_per_key, spread
 from tileloom.plans.pictures import REJECT_COLUMNS
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings, Settings, StoreLayout
@@ -136,7 +136,7 @@ def enhance_georeferenced_images(
             "north - height * get(scale, 1) AS south",
             "crs_code",
         )
-        return workspace.table("georeferenced_pictures").replace(stored)
+        return workspace.publish("georeferenced_pictures", stored)
 
 
 def check_files(files: DataFrame, settings: Settings) -> DataFrame:
@@ -158,8 +158,7 @@ def with_store_paths(pictures: DataFrame, layout: StoreLayout, folder: str) -> D
 def enhance_and_store(files: DataFrame, pictures: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Enhance the chosen `pictures`, write their files and log every write. Gives one row each, with a `record`."""
     plan = checkpoint(pictures.drop("path", "verdict", "extension"))
-    chosen = files.select("file_id", "content").join(plan.hint("shuffle_hash"), "file_id")
-    chosen = spread(chosen, "file_id", scan=files)
+    chosen = spread(files.select("file_id", "content"), "file_id").join(lookup_side(plan), "file_id")
     model_error = F.expr("if(failed_tiles > 0, concat('the model failed on ', failed_tiles, ' tiles'), NULL)")
     with scratch_folder(workspace.spark) as scratch:
         enhanced = Enhancer(settings, scratch, keep_original=True).apply(chosen, "file_id", sizes=plan)

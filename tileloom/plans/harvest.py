@@ -72,7 +72,7 @@ def enhance_harvested_scenes(
         written = write_files(enhanced, workspace.store, {"enhanced_path": "enhanced"}).drop("writes", "failed_path")
         records = scenes.join(written, "scene_name", "left")
         records = records.withColumn("status", F.expr("if(store_error IS NULL, status, 'storage')"))
-        records = workspace.table("scene_records").replace(records)
+        records = workspace.publish("scene_records", records)
     return records.select("scene_name", "status", "height", "width", *measures)
 
 
@@ -110,7 +110,7 @@ def scene_download_plan(
         .withColumn("reason", F.expr("if(local_bytes IS NULL, 'absent', 'size_differs')"))
         .select("object_key", "scene_name", "local_path", "reason", "size_bytes", "local_bytes")
     )
-    return Workspace(spark, output_root).table("download_plan").replace(plan)
+    return Workspace(spark, output_root).publish("download_plan", plan)
 
 
 def render_bands(
@@ -118,7 +118,7 @@ def render_bands(
 ) -> DataFrame:
     """Render every amplitude band as a grey picture, stretched linearly from `black` to `white`, and store it."""
     strips = render_strips(read_table(spark, data_dir, "band_lines"), black, white)
-    strips = Workspace(spark, output_root).table("band_strips").replace(strips)
+    strips = Workspace(spark, output_root).publish("band_strips", strips)
     return band_totals(strips).join(band_pictures(strips).select(*BAND_KEY, "sha256"), BAND_KEY)
 
 
@@ -177,7 +177,7 @@ def _outcomes(spark: SparkSession, data_dir: str, request: HarvestRequest, layou
 
 def _harvest(workspace: Workspace, data_dir: str, request: HarvestRequest, layout: StoreLayout) -> DataFrame:
     spark = workspace.spark
-    outcomes = workspace.table("harvest_outcomes").replace(_outcomes(spark, data_dir, request, layout))
+    outcomes = workspace.publish("harvest_outcomes", _outcomes(spark, data_dir, request, layout))
     chosen = (
         one_per_key(outcomes.where("outcome = 'ready'"), ["scene_name"], "prefix")
         .orderBy(F.sha2("scene_name", 256))
@@ -219,7 +219,7 @@ def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFr
             "image_path",
             "store_error",
         )
-        return workspace.table("harvested_scenes").replace(scenes)
+        return workspace.publish("harvested_scenes", scenes)
 
 
 def _with_receipts(chosen: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:

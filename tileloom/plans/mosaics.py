@@ -61,7 +61,7 @@ def enhance_mosaics(
     """Enhance pictures too large for one machine, from tiles to stored blocks, and measure the change."""
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     tiles = spread(current_tiles(attempts), *TILE_KEY, scan=attempts)
-    blocks = workspace.table("enhanced_blocks").replace(mosaics.enhance_and_blend(tiles, settings))
+    blocks = workspace.publish("enhanced_blocks", mosaics.enhance_and_blend(tiles, settings))
     shape = ["mosaic_height", "mosaic_width"]
     records = (
         blocks.groupBy("mosaic_id", *shape, F.col("mosaic_tiles").alias("tiles"))
@@ -70,7 +70,7 @@ def enhance_mosaics(
         .withColumns({"psnr_db": psnr(), "ssim": ssim()})
         .select("mosaic_id", *shape, "tiles", "samples", "sample_sum", "squared_error", "psnr_db", "ssim")
     )
-    return workspace.table("mosaic_records").replace(records).drop(*shape)
+    return workspace.publish("mosaic_records", records).drop(*shape)
 
 
 def export_mosaic_pictures(
@@ -98,7 +98,7 @@ def export_mosaic_pictures(
             .withColumn("status", F.expr("if(path IS NULL, 'too_large', 'written')"))
             .select("mosaic_id", "height", "width", "status", "path", "file_bytes", "sha256")
         )
-        return workspace.table("mosaic_exports").replace(exports)
+        return workspace.publish("mosaic_exports", exports)
 
 
 def read_mosaic_window(
@@ -122,12 +122,12 @@ def mosaic_overviews(
     """Build a pyramid of half-size overviews of every mosaic, until its longer side is at most `smallest_side`."""
     overviews, level = Workspace(spark, output_root).table("mosaic_overviews"), LEVELS_PER_PASS
     blocks = mosaics.blend(_tiles(spark, data_dir), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
-    stored = overviews.replace(mosaics.next_overviews(blocks.withColumn("level", F.lit(0)), smallest_side), ["level"])
+    overviews.replace(mosaics.next_overviews(blocks.withColumn("level", F.lit(0)), smallest_side), ["level"])
     still_large = f"greatest(mosaic_height, mosaic_width) > {smallest_side}"
-    while not (deepest := stored.where(f"level = {level} AND {still_large}")).isEmpty():
+    while not (deepest := overviews.read().where(f"level = {level} AND {still_large}")).isEmpty():
         overviews.append(mosaics.next_overviews(deepest, smallest_side), ["level"])
-        stored, level = overviews.read(), level + LEVELS_PER_PASS
-    return stored.select("mosaic_id", "level", *BLOCK_SUMMARY[1:])
+        level += LEVELS_PER_PASS
+    return overviews.read().select("mosaic_id", "level", *BLOCK_SUMMARY[1:])
 
 
 def merge_redone_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -155,17 +155,17 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
         incoming = incoming.join(best, TILE_KEY, "left").where("best IS NULL OR attempt > best").drop("best")
     history.append(incoming)
 
-    attempt_key, stored_tiles = [*TILE_KEY, "attempt"], history.read()
+    attempt_key = [*TILE_KEY, "attempt"]
     news = history.appended_since(blocks.mark or 0).select(*attempt_key, *TILE_PLACE)
     touched = news.select("mosaic_id").distinct()
-    places = stored_tiles.drop("pixels").join(touched, "mosaic_id", "left_semi")
+    places = history.locate(*attempt_key, *TILE_PLACE).join(touched, "mosaic_id", "left_semi")
     places = checkpoint(one_per_key(places, TILE_KEY, "attempt DESC"))
     plan = mosaics.plan_blocks(places).select(*BLOCK_KEY, "tiles", "block_height", "block_width")
     if blocks.version:
         plan = checkpoint(_outdated(plan, blocks.read().join(touched, "mosaic_id", "left_semi"), news))
         places = mosaics.tile_parts(places).join(plan, BLOCK_KEY, "left_semi")
 
-    needed = stored_tiles.join(places, attempt_key, "left_semi")
+    needed = history.read() if history.version == 1 else history.fetch(places, attempt_key)
     blended = mosaics.blend(needed, settings.blending, settings.sigma_ratio, plan.where("tiles IS NOT NULL"))
     vacated = plan.where("tiles IS NULL").select(*BLOCK_KEY)
     changes = blended.unionByName(vacated, allowMissingColumns=True).withColumn(DELETED, F.isnull("tiles"))
@@ -191,4 +191,4 @@ def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_blocks(spark: SparkSession, data_dir: str, output_root: str | None, blending: str) -> DataFrame:
     blocks = mosaics.blend(_tiles(spark, data_dir), blending, DEFAULT_SETTINGS.sigma_ratio)
-    return Workspace(spark, output_root).table("mosaic_blocks").replace(blocks)
+    return Workspace(spark, output_root).publish("mosaic_blocks", blocks)

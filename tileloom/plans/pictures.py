@@ -14,7 +14,7 @@ from tileloom.functions.times import utc_date
 from tileloom.operators.pictures import cut_pictures, decode_pictures, judge_headers, with_headers
 from tileloom.operators.rows import spread
 from tileloom.operators.tiling_error import tiling_errors
-from tileloom.session import cached, shuffle_partitions
+from tileloom.session import cached
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES, Settings
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
@@ -54,7 +54,7 @@ def image_header_catalog(spark: SparkSession, data_dir: str, output_root: str |
             "nvl(container != named_format, false) AS misnamed",
         )
     )
-    return Workspace(spark, output_root).table("header_catalog").replace(catalog)
+    return Workspace(spark, output_root).publish("header_catalog", catalog)
 
 
 def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -67,9 +67,10 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
     judged = judge_headers(files, settings).select(*REJECT_COLUMNS, day, "content")
     with cached(judged):
         valid = judged.where("verdict = 'valid'")
-        by_date = valid.repartitionByRange(shuffle_partitions(workspace.spark), "arrival_date", "file_id")
+        partitions = max(valid.rdd.getNumPartitions(), workspace.spark.sparkContext.defaultParallelism)
+        by_date = valid.repartitionByRange(partitions, "arrival_date", "file_id")
         decoded = decode_pictures(by_date).where("pixels IS NOT NULL").withColumn("sha256", F.sha2("pixels", 256))
-        rasters = workspace.table("rasters").replace(decoded, ["arrival_date"])
+        rasters = workspace.publish("rasters", decoded, ["arrival_date"])
         rejects = _store_rejects(judged, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")
@@ -101,7 +102,7 @@ def cut_tiles_clamped(
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     settings = replace(settings, edge="clamped")
     valid = judge_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
-    tiles = workspace.table("picture_tiles").replace(cut_pictures(valid, "file_id", settings.edge))
+    tiles = workspace.publish("picture_tiles", cut_pictures(valid, "file_id", settings.edge))
     _store_rejects(judge_headers(files, settings), tiles.where("tile_index = 0"), workspace)
     return tiles.drop("pixels")
 
@@ -162,4 +163,4 @@ def _valid_pictures(spark: SparkSession, data_dir: str, settings: Settings) -> D
 def _store_rejects(judged: DataFrame, accepted: DataFrame, workspace: Workspace) -> DataFrame:
     """A file with a valid header that still gave no pixels is corrupt."""
     rejects = judged.select(*REJECT_COLUMNS).join(accepted, "file_id", "left_anti")
-    return workspace.table("rejected_files").replace(rejects.replace("valid", "corrupt", "verdict"))
+    return workspace.publish("rejected_files", rejects.replace("valid", "corrupt", "verdict"))

@@ -25,7 +25,7 @@ def scene_catalog(spark: SparkSession, data_dir: str, output_root: str | None =
     workspace.table("stray_objects").replace(strays.select("object_key", "size_bytes", "modified_at"))
     layout = [*KIND, "acq_date"]
     scenes = catalog(objects).hint("rebalance", *layout).sortWithinPartitions(*layout)
-    return workspace.table("scene_catalog").replace(scenes, KIND)
+    return workspace.publish("scene_catalog", scenes, KIND)
 
 
 def scene_calendar(spark: SparkSession, data_dir: str, request: HarvestRequest = DEFAULT_REQUEST) -> DataFrame:
@@ -50,7 +50,7 @@ def scene_footprints(spark: SparkSession, data_dir: str, output_root: str | None
     read = read.withColumn("box", bounding_box("ring")).selectExpr(
         "prefix", "nvl(status, 'no_manifest') AS status", "ring", "array_size(ring) AS points", "box.*"
     )
-    stored = workspace.table("scene_footprints").replace(read)
+    stored = workspace.publish("scene_footprints", read)
     workspace.table("bad_manifests").replace(stored.where("status != 'ok'").selectExpr("prefix", "status AS reason"))
     return stored
 

@@ -37,25 +37,25 @@ def validate_tiles(spark: SparkSession, data_dir: str, output_root: str | None =
 def denoise_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Remove dead and hot pixels from every tile with a 3x3 median."""
     tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.median)
-    return Workspace(spark, output_root).table("denoised_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
+    return Workspace(spark, output_root).publish("denoised_tiles", tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def blur_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Smooth every tile with the radius-2 Gaussian blur on which sharpening rests."""
     tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.blur)
-    return Workspace(spark, output_root).table("blurred_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
+    return Workspace(spark, output_root).publish("blurred_tiles", tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def sharpen_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Sharpen every tile with an unsharp mask of radius 2, 150 percent and threshold 3."""
     tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.sharpen)
-    return Workspace(spark, output_root).table("sharpened_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
+    return Workspace(spark, output_root).publish("sharpened_tiles", tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def enhance_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Run the built-in enhancer on every tile: the median, then the unsharp mask."""
     tiles = filter_tiles(_tiles_to_filter(spark, data_dir), filters.enhance)
-    return Workspace(spark, output_root).table("enhanced_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
+    return Workspace(spark, output_root).publish("enhanced_tiles", tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def denoise_until_stable(
@@ -63,7 +63,7 @@ def denoise_until_stable(
 ) -> DataFrame:
     """Clean stubborn noise by repeating the median on each tile until it stops changing."""
     tiles = median_until_stable(_tiles_to_filter(spark, data_dir), max_passes)
-    stored = Workspace(spark, output_root).table("settled_tiles").replace(tiles)
+    stored = Workspace(spark, output_root).publish("settled_tiles", tiles)
     return stored.select(*TILE_KEY, "passes", "settled", *_CHANGE)
 
 
@@ -72,7 +72,7 @@ def infer_tiles_batched(
 ) -> DataFrame:
     """Run a model over all tiles in batches; by default a small fixed network stands in for yours."""
     tiles = infer_tiles(_tiles_to_filter(spark, data_dir), model)
-    return Workspace(spark, output_root).table("inferred_tiles").replace(tiles).select(*TILE_KEY, *_CHANGE)
+    return Workspace(spark, output_root).publish("inferred_tiles", tiles).select(*TILE_KEY, *_CHANGE)
 
 
 def infer_tiles_with_fallback(
@@ -80,7 +80,7 @@ def infer_tiles_with_fallback(
 ) -> DataFrame:
     """Run a model that cannot take every tile, and report which tiles were retried alone or passed on unchanged."""
     tiles = infer_tiles(_tiles_to_filter(spark, data_dir), model)
-    stored = Workspace(spark, output_root).table("inferred_tiles").replace(tiles)
+    stored = Workspace(spark, output_root).publish("inferred_tiles", tiles)
     return stored.selectExpr(*TILE_KEY, "route = 'passthrough' AS passthrough", "route", "error", "sha256")
 
 

@@ -46,7 +46,7 @@ def cut_tiles_ragged(
     """Cut every upload by its own tile size and overlap, with short tiles at the edges, and store the tiles."""
     jobs = prepare(read_table(spark, data_dir, "uploads"), settings)
     tiles = cut_pictures(jobs.where("workable"), "job_id", "ragged")
-    return Workspace(spark, output_root).table("upload_tiles").replace(tiles).drop("pixels")
+    return Workspace(spark, output_root).publish("upload_tiles", tiles).drop("pixels")
 
 
 def process_uploads(

@@ -41,11 +41,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, or one per core if it was left at Spark's default."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell out the file system of a path, so that Spark and the tasks' own writes mean the same place."""
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):

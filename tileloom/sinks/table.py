@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tileloom.operators.rows import lookup_side
+from tileloom.session import checkpoint
 from tileloom.store import OwnFolder, Store
 
 # A boolean column of this name marks the rows of an upsert whose keys leave the table.
 DELETED = "_deleted"
+# The column in which `Table.locate` names each row's file.
+FILE = "_file"
 
 # Upserts are folded into one folder once a reader would have to combine more than this many.
 COMPACT_AFTER = 32
@@ -77,11 +81,10 @@ class Table:
     def has_reached(self, mark: int | None) -> bool:
         return mark is not None and (reached := self.mark) is not None and reached >= mark
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None) -> DataFrame:
-        """Make `rows` the whole table and return them as read back from it."""
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None) -> None:
+        """Make `rows` the whole table."""
         if not self.has_reached(mark):
             self._write(rows, replaces=True, mark=mark, partition_by=partition_by)
-        return self.read()
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None, **options: Any
@@ -113,7 +116,7 @@ class Table:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         if keys:
             rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.drop("commit", "_age", DELETED)
+        return rows.drop("commit", "_age", DELETED, FILE)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` before its first change."""
@@ -121,7 +124,19 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after an earlier version."""
-        return self._scan([self._commit(later) for later in range(version + 1, self.version + 1)]).drop("commit")
+        return self._scan([self._commit(later) for later in range(version + 1, self.version + 1)]).drop("commit", FILE)
+
+    def locate(self, *columns: str) -> DataFrame:
+        """Some columns of a table that is only appended to, and the `FILE` that holds each row."""
+        return self._scan(self._live_commits(self.version)).select(*columns, FILE)
+
+    def fetch(self, located: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The whole rows for a choice among those of `locate`. Files that hold none of them are not opened."""
+        wanted = checkpoint(located.select(*keys, FILE))
+        names = wanted.selectExpr(f"collect_set({FILE})").first()[0]
+        in_these_files = f"{FILE} IN ({', '.join(map(repr, ['', *names]))})"
+        rows = self._scan(self._live_commits(self.version)).where(in_these_files).drop("commit", FILE)
+        return rows.join(lookup_side(wanted.drop(FILE)), list(keys), "left_semi")
 
     def drop_superseded(self, version: int | None = None) -> None:
         """Remove the folders that this object wrote and that the given or current version no longer reads."""
@@ -167,7 +182,8 @@ class Table:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "string")
         reader = self.spark.read.format(commits[-1].file_format).schema(schema).option("basePath", self.store.root)
-        return reader.load([self.store.uri(f"/{commit.folder}") for commit in commits]).select(*schema.names)
+        rows = reader.load([self.store.uri(f"/{commit.folder}") for commit in commits])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names], f"_metadata.file_name AS {FILE}")
 
 
 def _commit_path(version: int) -> str:

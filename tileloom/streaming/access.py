@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import HOUR, period_start, seconds_later
 from tileloom.plans.access import traffic
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, replay_in_order, start, start_upserts
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
 # An entry that reaches the log later than this after its call is set aside.
@@ -18,27 +18,27 @@ LATE_AFTER = HOUR
 def access_totals_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the log through `serve_access_totals` and return the final totals."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["access_log"], lambda entries: serve_access_totals(entries, workspace))
+    replay(serve_access_totals, workspace, data_dir, "access_log")
     return workspace.table("access_totals").read()
 
 
-def serve_access_totals(entries: DataFrame, workspace: Workspace, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def serve_access_totals(entries: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW) -> StreamingQuery:
     """Keep running totals per operation. Every row counts, repeated and late ones included."""
     totals = entries.groupBy("operation").agg(
         *traffic(), F.avg("duration_ms").alias("mean_ms"), F.max("ts").alias("last_ts")
     )
-    return start_upserts(totals, "access_totals", ["operation"], workspace, trigger)
+    return start_upserts(totals, "access_totals", ["operation"], workspace, schedule)
 
 
 def access_windows_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the log through `serve_hourly_health` and return the final hourly rows."""
     workspace = Workspace(spark, output_root)
-    replay_in_order(workspace, data_dir, "access_log", lambda entries: serve_hourly_health(entries, workspace))
+    replay_in_order(serve_hourly_health, workspace, data_dir, "access_log")
     return workspace.table("hourly_health").read()
 
 
 def serve_hourly_health(
-    entries: DataFrame, workspace: Workspace, trigger: Trigger = AVAILABLE_NOW
+    entries: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
     """Watch the store's health by the hour, dropping repeats and setting very late entries aside.
 
@@ -58,6 +58,6 @@ def serve_hourly_health(
         workspace.table("late_entries").append(batch, mark=batch_id)
 
     return [
-        start_upserts(hourly, "hourly_health", ["window_start", "operation"], workspace, trigger),
-        start(entries.where(is_late), "late_entries", set_aside, workspace, trigger),
+        start_upserts(hourly, "hourly_health", ["window_start", "operation"], workspace, schedule),
+        start(entries.where(is_late), "late_entries", set_aside, workspace, schedule),
     ]

@@ -6,6 +6,8 @@ clock is the latest `ts` read so far.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ from tileloom.operators.events import (
 from tileloom.plans.jobs import job_results
 from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
 from tileloom.sources.tables import read_table
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, replay_in_order, start, start_upserts
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
 # An ending that comes later than this after the upload is not counted as its answer.
@@ -33,12 +35,12 @@ TURNAROUND_LIMIT = 3 * HOUR
 def job_status_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_job_status` and return the final status table."""
     workspace, tasks = Workspace(spark, output_root), read_table(spark, data_dir, "worker_tasks")
-    replay(workspace, data_dir, ["job_events"], lambda events: serve_job_status(events, tasks, workspace))
+    replay(partial(serve_job_status, tasks=tasks), workspace, data_dir, "job_events")
     return workspace.table("job_status").read()
 
 
 def serve_job_status(
-    events: DataFrame, tasks: DataFrame, workspace: Workspace, trigger: Trigger = AVAILABLE_NOW
+    events: DataFrame, tasks: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep a live status table of all jobs. An older event that arrives late never overwrites a newer one."""
 
@@ -46,18 +48,18 @@ def serve_job_status(
         jobs = with_user_status(changed, task_mentions(tasks, changed))
         return jobs.selectExpr("job_id", "event_id", "state", "ts AS state_at", "first_seen_at", "status")
 
-    return start_upserts(latest_events(events), "job_status", ["job_id"], workspace, trigger, with_status)
+    return start_upserts(latest_events(events), "job_status", ["job_id"], workspace, schedule, with_status)
 
 
 def job_timeout_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_timeout_alerts` and return the alerts that stand at the end."""
     workspace = Workspace(spark, output_root)
-    replay_in_order(workspace, data_dir, "job_events", lambda events: serve_timeout_alerts(events, workspace))
+    replay_in_order(serve_timeout_alerts, workspace, data_dir, "job_events")
     return workspace.table("timeout_alerts").read()
 
 
 def serve_timeout_alerts(
-    events: DataFrame, workspace: Workspace, limit: int = RUN_TIME_LIMIT, trigger: Trigger = AVAILABLE_NOW
+    events: DataFrame, workspace: Workspace, limit: int = RUN_TIME_LIMIT, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Alert on every run that passes the time limit, even if its job falls silent.
 
@@ -77,21 +79,21 @@ def serve_timeout_alerts(
             .selectExpr("event_id", "job_id", "started_at", "deadline", "ended_at IS NULL AS still_open")
         )
         others = watched.read_or_empty(suspects).join(jobs, "job_id", "left_anti")
-        watch_list = watched.replace(suspects.unionByName(others), mark=batch_id)
-        alerts.replace(watch_list.where(F.col("deadline") < present(past)), mark=batch_id)
+        watched.replace(suspects.unionByName(others), mark=batch_id)
+        alerts.replace(watched.read().where(F.col("deadline") < present(past)), mark=batch_id)
 
-    return start(events, "timeout_alerts", on_batch, workspace, trigger)
+    return start(events, "timeout_alerts", on_batch, workspace, schedule)
 
 
 def live_results_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_live_results` and return the results that have not expired at the end."""
     workspace = Workspace(spark, output_root)
-    replay_in_order(workspace, data_dir, "job_events", lambda events: serve_live_results(events, workspace))
+    replay_in_order(serve_live_results, workspace, data_dir, "job_events")
     return live_results(workspace)
 
 
 def serve_live_results(
-    events: DataFrame, workspace: Workspace, retention: int = RESULT_RETENTION, trigger: Trigger = AVAILABLE_NOW
+    events: DataFrame, workspace: Workspace, retention: int = RESULT_RETENTION, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep the latest event of each job for the retention time, for `live_results` to serve.
 
@@ -106,7 +108,7 @@ def serve_live_results(
         unexpired = known.where(seconds_later("ts", retention) > present(known))
         recent.replace(latest_events(unexpired, "result").drop("first_seen_at"), mark=batch_id)
 
-    return start(events, "recent_events", on_batch, workspace, trigger)
+    return start(events, "recent_events", on_batch, workspace, schedule)
 
 
 def live_results(workspace: Workspace, retention: int = RESULT_RETENTION) -> DataFrame:
@@ -116,12 +118,12 @@ def live_results(workspace: Workspace, retention: int = RESULT_RETENTION) -> Dat
 def upload_turnaround_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay uploads and events through `serve_turnarounds` and return how long each user waited."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["uploads", "job_events"], lambda *streams: serve_turnarounds(*streams, workspace))
+    replay(serve_turnarounds, workspace, data_dir, "uploads", "job_events")
     return workspace.table("turnarounds").read().drop("event_id")
 
 
 def serve_turnarounds(
-    uploads: DataFrame, events: DataFrame, workspace: Workspace, trigger: Trigger = AVAILABLE_NOW
+    uploads: DataFrame, events: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Join the two streams to find each upload's earliest ending; either side may arrive first.
 
@@ -153,4 +155,4 @@ def serve_turnarounds(
         )
 
     changes = answered.unionByName(jobs, allowMissingColumns=True)
-    return start_upserts(changes, "turnarounds", ["job_id"], workspace, trigger, earliest_endings, "append")
+    return start_upserts(changes, "turnarounds", ["job_id"], workspace, schedule, earliest_endings, "append")

@@ -12,7 +12,7 @@ from tileloom.plans.pictures import REJECT_COLUMNS
 from tileloom.plans.uploads import accept, prepare, process
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_SETTINGS, Settings
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, start
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start
 from tileloom.workspace import Workspace
 
 # The newest version of each picture is stored in this folder, in place of a date.
@@ -22,12 +22,12 @@ LATEST_FOLDER = "latest"
 def process_uploads_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the uploads through `serve_uploads` and return every job's outcome."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["uploads"], lambda uploads: serve_uploads(uploads, workspace))
+    replay(serve_uploads, workspace, data_dir, "uploads")
     return workspace.table("upload_outcomes").read()
 
 
 def serve_uploads(
-    uploads: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, trigger: Trigger = AVAILABLE_NOW
+    uploads: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Accept and process each arriving upload once, however often and late it is sent."""
     outcomes = workspace.table("upload_outcomes")
@@ -41,13 +41,13 @@ def serve_uploads(
         refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
         outcomes.append(processed.unionByName(refused, allowMissingColumns=True), mark=batch_id)
 
-    return start(uploads, "upload_outcomes", on_batch, workspace, trigger)
+    return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
 
 
 def enhance_images_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the picture files through `serve_latest_pictures` and return each image id's newest result."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["image_files"], lambda files: serve_latest_pictures(files, workspace))
+    replay(serve_latest_pictures, workspace, data_dir, "image_files")
     return latest_pictures(workspace)
 
 
@@ -57,7 +57,7 @@ def latest_pictures(workspace: Workspace) -> DataFrame:
 
 
 def serve_latest_pictures(
-    files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, trigger: Trigger = AVAILABLE_NOW
+    files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep the enhanced version of the newest good file of every image id. Older and bad files replace nothing."""
     latest, quarantine = workspace.table("latest_pictures"), workspace.table("quarantined_files")
@@ -83,22 +83,22 @@ def serve_latest_pictures(
         merged = changes.unionByName(results, allowMissingColumns=True).groupBy("image_id")
         latest.upsert(merged.agg(*totals, F.max("winner").alias("winner")), ["image_id"], batch_id)
 
-    return start(files, "latest_pictures", on_batch, workspace, trigger)
+    return start(files, "latest_pictures", on_batch, workspace, schedule)
 
 
 def blend_tiles_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the tiles through `serve_mosaics` and return the final blocks."""
     workspace = Workspace(spark, output_root)
-    replay(workspace, data_dir, ["tiles"], lambda attempts: serve_mosaics(attempts, workspace))
+    replay(serve_mosaics, workspace, data_dir, "tiles")
     return workspace.table("merged_blocks").read().select(*BLOCK_SUMMARY)
 
 
 def serve_mosaics(
-    attempts: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, trigger: Trigger = AVAILABLE_NOW
+    attempts: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep mosaics up to date while their tiles arrive late, repeated and redone. Merging twice changes nothing."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_tiles(batch, workspace, settings)
 
-    return start(attempts, "merged_blocks", on_batch, workspace, trigger)
+    return start(attempts, "merged_blocks", on_batch, workspace, schedule)

@@ -7,8 +7,9 @@ doubles nothing. That holds for a replay too: repeating it under the same output
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,8 @@ from tileloom.session import checkpoint, ship_package
 from tileloom.sources.tables import read_table, stream_table, table_path
 from tileloom.workspace import Workspace
 
-Trigger = Mapping[str, object]
 Service = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
-# Work off what has arrived and stop. For a service that keeps running, pass {"processingTime": "30 seconds"}.
-AVAILABLE_NOW: Trigger = {"availableNow": True}
-
 REPLAY_BATCHES = 3
 
 # When each table's rows reached the service.
@@ -37,20 +34,37 @@ ARRIVAL_COLUMNS = {
     "scene_objects": "modified_at",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How a service runs.
+
+    With `every`, such as "30 seconds", it keeps running; without, it works off what has arrived and stops.
+    `state_partitions` counts only at the very first start and defaults to the session's shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+AVAILABLE_NOW = Schedule()
+
 
 def start(
     stream: DataFrame,
     name: str,
     on_batch: Callable[[DataFrame, int], None],
     workspace: Workspace,
-    trigger: Trigger,
+    schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `on_batch` on each batch of a stream, continuing from the checkpoint of that name."""
     ship_package(workspace.spark)
+    trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _stream_defaults(workspace.spark):
-        return writer.start(checkpointLocation=workspace.store.uri(f"/checkpoints/{name}"))
+    return writer.start(checkpointLocation=workspace.store.uri(f"/checkpoints/{name}"))
 
 
 def start_upserts(
@@ -58,7 +72,7 @@ def start_upserts(
     name: str,
     keys: Sequence[str],
     workspace: Workspace,
-    trigger: Trigger,
+    schedule: Schedule,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "update",
 ) -> StreamingQuery:
@@ -74,26 +88,32 @@ def start_upserts(
         else:
             table.upsert(finish(checkpoint(batch)), keys, batch_id)
 
-    return start(changes, name, on_batch, workspace, trigger, output_mode)
+    # Nothing is upserted because time has passed, so batches without data would only cost state files.
+    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if schedule.state_partitions:
+        conf[_SHUFFLE_PARTITIONS] = str(schedule.state_partitions)
+    with _while_starting(workspace.spark, conf):
+        return start(changes, name, on_batch, workspace, schedule, output_mode)
 
 
-def replay(workspace: Workspace, data_dir: str, tables: Sequence[str], service: Service) -> None:
+def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str) -> None:
     """Backfill a service from stored tables, in a few batches and in no particular order."""
-    await_all(service(*[_file_by_file(workspace, data_dir, name) for name in tables]))
+    streams = [_file_by_file(workspace, data_dir, name) for name in tables]
+    await_all(service(*streams, workspace=workspace, schedule=_sized_for(workspace.spark, data_dir, tables)))
 
 
-def replay_in_order(workspace: Workspace, data_dir: str, name: str, service: Service) -> None:
+def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name: str) -> None:
     """Backfill a service from a stored table in equal slices of its arrival time.
 
     Each slice is delivered to an inbox folder, and the service is started to work it off.
     """
-    rows, arrival = read_table(workspace.spark, data_dir, name), ARRIVAL_COLUMNS[name]
-    inbox = workspace.table(f"inbox/{name}")
+    spark, inbox, arrival = workspace.spark, workspace.table(f"inbox/{name}"), ARRIVAL_COLUMNS[name]
+    rows, schedule = read_table(spark, data_dir, name), _sized_for(spark, data_dir, [name])
     first, last, _ = _arrivals(rows, arrival)
     for batch in range(1, REPLAY_BATCHES + 1):
         end = first + (last - first) * batch // REPLAY_BATCHES
         inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end)
-        await_all(service(stream_table(workspace.spark, inbox.store.root, name)))
+        await_all(service(stream_table(spark, inbox.store.root, name), workspace=workspace, schedule=schedule))
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -110,37 +130,34 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
 def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     """A table is streamed where it lies, unless it has too few files and must be split up in an inbox first."""
     rows, folder = read_table(workspace.spark, data_dir, name), table_path(data_dir, name)
-    files = len(rows.inputFiles())
-    if files < REPLAY_BATCHES:
-        inbox, arrival = workspace.table(f"inbox/{name}"), ARRIVAL_COLUMNS[name]
-        _, last, count = _arrivals(rows, arrival)
-        undelivered = rows.where(arrived_between(arrival, inbox.mark, last))
+    inbox, files = workspace.table(f"inbox/{name}"), len(rows.inputFiles())
+    if files < REPLAY_BATCHES or inbox.version:
+        _, last, count = _arrivals(rows, ARRIVAL_COLUMNS[name])
+        undelivered = rows.where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, last))
         inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES))
         folder, files = inbox.store.root, len(inbox.read().inputFiles())
     return stream_table(workspace.spark, folder, name, ceil(files / REPLAY_BATCHES))
 
 
+def _sized_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Schedule:
+    """Every partition of state costs files in every batch, so there are no more of them than the input has."""
+    partitions = sum(read_table(spark, data_dir, name).rdd.getNumPartitions() for name in tables)
+    return Schedule(state_partitions=min(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+
+
 def _arrivals(rows: DataFrame, arrival: str) -> tuple[int, int, int]:
     """The first and last arrival in microseconds, and the number of rows."""
     return rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")], "count(*)").first()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that is starting, where the session has none. The query keeps its own copy.
-
-    State is split once and for all into as many partitions as a shuffle has, and each costs files in every
-    batch, so the default is one per core. No service here emits anything from a batch without data.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _while_starting(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Settings for a query that starts within the block. It keeps its own copy, and the session is restored."""
+    previous = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,19 +11,19 @@ from tileloom.operators.scenes import footprints
 from tileloom.operators.spatial import join_areas
 from tileloom.session import cached
 from tileloom.sources.tables import read_table
-from tileloom.streaming.runner import AVAILABLE_NOW, Trigger, replay, start
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start
 from tileloom.workspace import Workspace
 
 
 def scene_alerts_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the bucket listing through `serve_scene_alerts` and return all alerts."""
     workspace, areas = Workspace(spark, output_root), read_table(spark, data_dir, "areas")
-    replay(workspace, data_dir, ["scene_objects"], lambda objects: serve_scene_alerts(objects, areas, workspace))
+    replay(partial(serve_scene_alerts, areas=areas), workspace, data_dir, "scene_objects")
     return workspace.table("scene_alerts").read()
 
 
 def serve_scene_alerts(
-    objects: DataFrame, areas: DataFrame, workspace: Workspace, trigger: Trigger = AVAILABLE_NOW
+    objects: DataFrame, areas: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Announce a scene for each area it meets as soon as its manifest lands; quarantine bad manifests."""
 
@@ -33,4 +35,4 @@ def serve_scene_alerts(
             alerts = alerts.selectExpr("prefix", "area_name", "scene_name", "acq_date", "modified_at AS landed_at")
             workspace.table("scene_alerts").append(alerts, mark=batch_id)
 
-    return start(objects, "scene_alerts", on_batch, workspace, trigger)
+    return start(objects, "scene_alerts", on_batch, workspace, schedule)

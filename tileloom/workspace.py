@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tileloom.session import qualify, shared_folder
 from tileloom.sinks.table import Table
@@ -28,3 +30,8 @@ class Workspace:
         if name not in self._tables:
             self._tables[name] = Table(self.spark, self.store.below(f"/tables/{name}"))
         return self._tables[name]
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table by the rows, and return them as read back from it."""
+        self.table(name).replace(rows, partition_by)
+        return self.table(name).read()
