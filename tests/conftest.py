@@ -12,16 +12,13 @@ from tileloom.workspace import Workspace
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="awkward,sf0.01",
-        help="table sets to run the jobs on: 'awkward', 'empty' or names of folders in TEST_DATA_DIR",
-    )
+    parser.addoption("--tables", help="run the jobs on these table sets: 'awkward', 'empty', folders in TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables").split(","), indirect=True)
+        usual = "awkward,sf0.01" if metafunc.definition.get_closest_marker("on_samples") else "awkward"
+        metafunc.parametrize("data_dir", (metafunc.config.getoption("--tables") or usual).split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -41,6 +41,7 @@ def test_a_growing_log_is_flushed_without_losing_or_doubling_lines(spark, awkwar
     assert_same(lines, expected)
 
 
+@pytest.mark.on_samples
 def test_latency_quantiles_are_near_their_ranks(spark, data_dir):
     groups = defaultdict(list)
     for entry in rows_of(data_dir, "access_log"):

@@ -51,6 +51,14 @@ def test_ingest(spark, folder, root, workspace):
     assert (raster["image_id"], raster["pixels"]) == ("coast", scenery(100, 150).tobytes())
 
 
+def test_uploading_a_picture_twice_is_one_job(spark, folder, root, workspace):
+    upload = ["upload", "--image", str(folder / "coast.png"), "--output-root", root, "--params"]
+    for _ in range(2):
+        assert main([*upload, '{"tile_size": 128, "overlap": 0, "use_mock": true}'], spark) == 0
+    assert workspace.table("job_queue").read().count() == 1
+    assert len(list(Path(root).glob("data/processed/*/tiles/tile_00[01]_*.png"))) == 4
+
+
 def test_harvest_reports_its_numbers(spark, awkward_dir, root, capsys):
     request = ["--start", "2025-09-10", "--end", "2025-09-12", "--areas", "box", "Øy", "--max-scenes", "1"]
     assert main(["harvest", "--data-dir", awkward_dir, "--output-root", root, *request], spark) == 0

@@ -99,6 +99,7 @@ def test_other_encodings_can_be_read_through_the_jvm(spark, tmp_path):
     assert (decoded["converted"] == image).all() and decoded["text"] is None
 
 
+@pytest.mark.on_samples
 def test_sample_files_decode_as_in_the_jvm(spark, data_dir, tmp_path):
     files = {str(file["file_id"]): file for file in accepted_files(data_dir)}
     for name, image in decoded_by_the_jvm(spark, tmp_path, {name: f["content"] for name, f in files.items()}).items():

@@ -26,6 +26,7 @@ def one_picture(folder, image, image_id="a"):
     return write_tables(folder, image_files=[(1, image_id, "/a.png", at(), png_file(image))])
 
 
+@pytest.mark.on_samples
 def test_results_files_records_and_log(spark, data_dir, root, workspace):
     winners = daily_winners(data_dir)
     assert_same(enhancement.enhance_images(spark, data_dir, root), [pick(file, *RESULT) for file in winners])

@@ -45,6 +45,7 @@ def test_levelling_converges_across_regions(spark, tmp_path):
     assert_same(levelled, plain_mosaics.corrections(current_tiles(data_dir)), tolerance=0.005)
 
 
+@pytest.mark.on_samples
 def test_enhanced_mosaics_are_measured_on_covered_pixels(spark, data_dir):
     expected = []
     for mosaic_id, tiles in by_mosaic(current_tiles(data_dir)).items():

@@ -4,6 +4,8 @@ import hashlib
 import json
 from dataclasses import replace
 
+import pytest
+
 from tests.support import plain
 from tests.support.awkward_tables import job
 from tests.support.picture_files import png_file, scenery
@@ -78,6 +80,7 @@ def assert_job_files(data_dir, root):
     assert not stored
 
 
+@pytest.mark.on_samples
 def test_jobs_store_their_tiles_result_and_record(spark, data_dir, root, workspace):
     assert_same(uploads.process_uploads(spark, data_dir, root), processed(data_dir))
     assert_same(workspace.table("job_outcomes").read(), processed(data_dir))

@@ -13,12 +13,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tileloom import plans, streaming
+from tileloom.folders import Folder
 from tileloom.plans.enhancement import enhance_files
 from tileloom.plans.harvest import enhance_harvested_scenes, harvest_scenes
 from tileloom.plans.pictures import ingest_files, validate_files
-from tileloom.session import build_session, cached, qualify
+from tileloom.plans.uploads import accept_and_process, prepare
+from tileloom.session import build_session, cached
 from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings
-from tileloom.sources.files import read_folder, read_folder_as_png, read_one_file, stream_folder
+from tileloom.sources.files import as_uploads, read_folder, read_folder_as_png, read_one_file, stream_folder
 from tileloom.sources.tables import read_table
 from tileloom.streaming.pictures import serve_latest_pictures
 from tileloom.streaming.runner import Schedule
@@ -78,6 +80,15 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Treat pictures as uploads: one job each, with all its tiles stored. The status is 1 unless all complete."""
+    settings = _settings(spark, options)
+    jobs = prepare(as_uploads(_files(spark, options), options.params), settings)
+    outcomes = accept_and_process(jobs, Workspace(spark, options.output_root), settings)
+    outcomes.show(_SHOWN_ROWS, truncate=False)
+    return 0 if outcomes.selectExpr("every(status = 'completed')").first()[0] else 1
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Enhance the pictures that have arrived in a folder since the last call, or keep doing so."""
     files, workspace = stream_folder(spark, options.folder), Workspace(spark, options.output_root)
@@ -122,7 +133,7 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     settings = Settings.from_file(options.settings) if options.settings else DEFAULT_SETTINGS
     if settings.model.path:
-        return replace(settings, model=replace(settings.model, path=qualify(spark, settings.model.path)))
+        return replace(settings, model=replace(settings.model, path=Folder(spark, settings.model.path).root))
     return settings
 
 
@@ -141,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
 
     enhance = command("enhance", _enhance, needs_output=False)
     enhance.add_argument("--dry-run", action="store_true", help="only validate the files' names and headers")
-    for reader in (enhance, command("ingest", _ingest, needs_output=True)):
+    upload = command("upload", _upload, needs_output=True)
+    upload.add_argument("--params", help="a JSON object with any of tile_size, overlap, blending and use_mock")
+    for reader in (enhance, upload, command("ingest", _ingest, needs_output=True)):
         source = reader.add_mutually_exclusive_group(required=True)
         source.add_argument("--image", help="one picture file")
         source.add_argument("--folder", help="a folder or glob of picture files")

@@ -14,12 +14,12 @@ def is_complete(pixels: str, height: str, width: str) -> Column:
     return F.expr(f"({height} > 0 AND {width} > 0 AND {filled}) IS TRUE")
 
 
-def crop(pixels: str, width: str, top: str, left: str, rows: str, columns: str) -> Column:
-    """A rectangle of a picture."""
-    line = f"substring(bytes, (({top} + line) * {width} + {left}) * 3 + 1, {columns} * 3)"
-    lines = let("bytes", pixels, _join_lines(rows, line))
-    whole_rows = f"substring({pixels}, {top} * {width} * 3 + 1, {rows} * {width} * 3)"
-    return F.expr(f"if({columns} = {width}, {whole_rows}, {lines})")
+def crops(pixels: str, width: str, parts: str) -> Column:
+    """The rectangles of a picture that a list of `part_top`, `part_left`, `part_height` and `part_width` names."""
+    start = f"(part.part_top * {width} + part.part_left) * 3 + 1"
+    lines = _join_lines("part.part_height", f"substring(bytes, {start} + line * {width} * 3, part.part_width * 3)")
+    crop = f"if(part.part_width = {width}, substring(bytes, {start}, part.part_height * {width} * 3), {lines})"
+    return F.expr(let("bytes", pixels, f"transform({parts}, part -> {crop})"))
 
 
 def stack_grey_lines(lines: str, top: str, height: str, width: str) -> Column:

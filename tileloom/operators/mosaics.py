@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tileloom.functions.pixels import crop
+from tileloom.functions.pixels import crops
 from tileloom.kernels import raster
 from tileloom.kernels.canvas import Canvas
 from tileloom.operators.rows import Row, Step, map_groups, map_rows
@@ -41,24 +41,16 @@ def mosaic_extents(tiles: DataFrame) -> DataFrame:
 
 def tile_parts(tiles: DataFrame) -> DataFrame:
     """One row per tile and block that it reaches into, with that part's place inside the tile."""
-    return (
-        tiles.selectExpr("*", f"explode(sequence(y div {BLOCK}, (y - 1L + height) div {BLOCK})) AS row")
-        .selectExpr("*", f"explode(sequence(x div {BLOCK}, (x - 1L + width) div {BLOCK})) AS column")
-        .selectExpr(
-            "* EXCEPT (row, column)",
-            "int(row) AS block_y",
-            "int(column) AS block_x",
-            f"int(greatest(row * {BLOCK} - y, 0)) AS part_top",
-            f"int(greatest(column * {BLOCK} - x, 0)) AS part_left",
-            f"int(least((row + 1) * {BLOCK} - y, height)) - part_top AS part_height",
-            f"int(least((column + 1) * {BLOCK} - x, width)) - part_left AS part_width",
-        )
-    )
+    return tiles.selectExpr("*", f"inline({_parts()})")
 
 
 def tile_pieces(tiles: DataFrame, layers: Sequence[str] = ("pixels",)) -> DataFrame:
-    """`tile_parts` with the pixel columns cropped to each part."""
-    return tile_parts(tiles).withColumns({layer: crop(layer, "width", *_PART) for layer in layers})
+    """`tile_parts` with the pixel columns cropped to each part, before the rows multiply."""
+    cropped = tiles.selectExpr("*", f"{_parts()} AS part")
+    cropped = cropped.withColumns({layer: crops(layer, "width", "part") for layer in layers})
+    zipped = ", ".join(["part", *layers])
+    pieces = cropped.selectExpr(f"* EXCEPT ({zipped})", f"inline(arrays_zip({zipped}))")
+    return pieces.selectExpr("* EXCEPT (part)", "part.*")
 
 
 def plan_blocks(tiles: DataFrame) -> DataFrame:
@@ -273,6 +265,18 @@ def next_overviews(blocks: DataFrame, smallest_side: int) -> DataFrame:
     return levels.withColumn("sha256", F.sha2("pixels", 256))
 
 
+def _parts() -> str:
+    """The list of a tile's parts, as SQL."""
+    top, left = f"greatest(row * {BLOCK} - y, 0)", f"greatest(column * {BLOCK} - x, 0)"
+    part = f"""named_struct('block_y', int(row), 'block_x', int(column),
+                            'part_top', int({top}), 'part_left', int({left}),
+                            'part_height', int(least((row + 1) * {BLOCK} - y, height) - {top}),
+                            'part_width', int(least((column + 1) * {BLOCK} - x, width) - {left}))"""
+    rows = f"sequence(y div {BLOCK}, (y - 1L + height) div {BLOCK})"
+    columns = f"sequence(x div {BLOCK}, (x - 1L + width) div {BLOCK})"
+    return f"flatten(transform({rows}, row -> transform({columns}, column -> {part})))"
+
+
 def _map_blocks(pieces: DataFrame, plan: DataFrame, step: Step, *adds: str) -> DataFrame:
     """Run a step on the pieces of each planned block.
 

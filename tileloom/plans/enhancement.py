@@ -208,7 +208,7 @@ def _enhance_and_record(files: DataFrame, pictures: DataFrame, workspace: Worksp
 
 def _with_recorded_digest(pictures: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:
     """Add `recorded_sha256` where the store holds a record of this very file."""
-    if not workspace.store.exists(layout.metadata_dir):
+    if not workspace.folder.exists(layout.metadata_dir):
         return pictures.withColumn("recorded_sha256", F.lit(None).cast("string"))
     record = F.from_json(F.col("content").cast("string"), "file_id BIGINT, sha256 STRING")
     recorded = F.when(record["file_id"] == F.col("file_id"), record["sha256"])

@@ -224,7 +224,7 @@ def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFr
 
 def _with_receipts(chosen: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:
     """Add the `receipt` that an earlier attempt wrote after a scene's picture, or null."""
-    if not workspace.store.exists(layout.scenes_dir):
+    if not workspace.folder.exists(layout.scenes_dir):
         return chosen.withColumn("receipt", F.lit(None).cast(_RECEIPT))
     receipt = F.from_json(F.col("content").cast("string"), _RECEIPT)
     return read_files(chosen, workspace.store, "receipt_path").withColumn("receipt", receipt).drop("content")

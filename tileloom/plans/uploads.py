@@ -98,6 +98,15 @@ def prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
     return with_headers(jobs).withColumn("workable", F.expr(workable))
 
 
+def accept_and_process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
+    """Both halves of the service on prepared jobs. Those not accepted come back as "refused", with the reason."""
+    jobs = checkpoint(jobs)
+    refused = accept(jobs, workspace, settings).where("status != 'queued'")
+    processed = process(jobs.join(refused, "job_id", "left_anti"), workspace, settings, sizes=jobs.where("workable"))
+    refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
+    return processed.unionByName(refused, allowMissingColumns=True)
+
+
 def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Store and queue screened uploads. One that the store refuses gets the status "store_error"."""
     queued = F.col("status") == "queued"
@@ -120,7 +129,7 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")
 
 
-def process(jobs: DataFrame, workspace: Workspace, settings: Settings, checkpointed: bool = False) -> DataFrame:
+def process(jobs: DataFrame, workspace: Workspace, settings: Settings, sizes: DataFrame | None = None) -> DataFrame:
     """Process the queued ones among prepared jobs. A job fails on "settings", "unreadable" or "storage"."""
     layout = settings.layout
     pictures = (
@@ -135,7 +144,7 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings, checkpoin
                     WHEN store_error IS NOT NULL OR unsaved_tiles > 0 THEN 'storage' END"""
     with scratch_folder(workspace.spark) as scratch:
         enhancer = Enhancer(replace(settings, edge="ragged"), scratch, tile_store=workspace.store)
-        results = enhancer.apply(pictures, "job_id", sizes=pictures if checkpointed else None).select(
+        results = enhancer.apply(pictures, "job_id", sizes).select(
             "job_id",
             "enhanced",
             "unsaved_tiles",

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import io
-import os
 import re
 import tempfile
+import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tileloom.folders import Folder, OwnFolder
 from tileloom.store import Store
 
 # Rows hold whole tiles and files, so batches must be much shorter than Spark assumes.
@@ -32,7 +33,6 @@ RECOMMENDED_CONF = {
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
-_default_file_systems: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -41,21 +41,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Spell out the file system of a path, so that Spark and the tasks' own writes mean the same place."""
-    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
-        return path
-    if spark.sparkContext not in _default_file_systems:
-        _default_file_systems[spark.sparkContext] = spark.sql("SET fs.defaultFS").first()["value"]
-    default = _default_file_systems[spark.sparkContext]
-    if default.startswith("file:"):
-        return "file:" + os.path.abspath(path)
-    if not path.startswith("/"):
-        raise ValueError(f"a path on {default} must be absolute: {path}")
-    return default.rstrip("/") + path
-
-
-def shared_folder(spark: SparkSession) -> Store:
+def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -64,7 +50,7 @@ def shared_folder(spark: SparkSession) -> Store:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="tileloom-"))
         folder = context.getCheckpointDir()
-    return Store(qualify(spark, folder))
+    return Folder(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -88,11 +74,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Store]:
     """A new shared folder for files that are only needed until the block ends."""
-    folder = shared_folder(spark).new_folder("scratch")
+    scratch = OwnFolder(shared_folder(spark), "scratch")
     try:
-        yield folder.store
+        yield scratch.folder.as_store()
     finally:
-        folder.remove()
+        scratch.remove()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -106,7 +92,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as archive:
         for file in [*package.rglob("*.py"), *package.rglob("*.json")]:
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder = shared_folder(spark).new_folder(package.name)
-    folder.store.write(f"/{folder.name}.zip", [buffer.getvalue()])
-    context.addPyFile(folder.store.uri(f"/{folder.name}.zip"))
+    folder, path = shared_folder(spark), f"/{package.name}-{uuid.uuid4().hex[:16]}.zip"
+    folder.create(path, buffer.getvalue())
+    context.addPyFile(folder.uri(path))
     _contexts_with_package.add(context)

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder, and a small commit file then makes that folder part of the
 table. A job that stops half way therefore leaves the previous version readable, and an upsert writes
-only the rows that changed. A table has one writer at a time.
+only the rows that changed. Of two writers that change a table at once, the slower one fails.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tileloom.folders import Folder, OwnFolder
 from tileloom.operators.rows import lookup_side
 from tileloom.session import checkpoint
-from tileloom.store import OwnFolder, Store
 
 # A boolean column of this name marks the rows of an upsert whose keys leave the table.
 DELETED = "_deleted"
@@ -57,20 +57,21 @@ class Table:
     whose mark the table has already reached is skipped, which makes repeating it harmless.
     """
 
-    def __init__(self, spark: SparkSession, store: Store) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder) -> None:
         self.spark = spark
-        self.store = store
-        self._known_version: int | None = None
+        self.folder = folder
+        self._known_version = 0
         self._commits: dict[int, _Commit] = {}
         self._own_folders: dict[int, OwnFolder] = {}
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that was never written."""
-        if self._known_version is None:
-            self._known_version = sum(name.endswith(".json") for name in self.store.names("/_commits"))
-        while self.store.exists(_commit_path(self._known_version + 1)):
-            self._known_version += 1
+        while self.folder.exists(_commit_path(self._known_version + 1)):
+            leap = 1
+            while self.folder.exists(_commit_path(self._known_version + 2 * leap)):
+                leap *= 2
+            self._known_version += leap
         return self._known_version
 
     @property
@@ -109,7 +110,7 @@ class Table:
         """The table as it is now, or as it was at an earlier version."""
         commits = self._live_commits(self.version if version is None else version)
         if not commits:
-            raise FileNotFoundError(f"no table at {self.store.root}")
+            raise FileNotFoundError(f"no table at {self.folder.root}")
         rows, keys = self._scan(commits), commits[-1].keys
         if keys and len(commits) > 1:
             newest_first = Window.partitionBy(*keys).orderBy(F.desc("commit"))
@@ -155,19 +156,19 @@ class Table:
         **options: Any,
     ) -> None:
         version = self.version + 1
-        folder = self.store.new_folder(f"commit={version:010d}")
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).mode("append")
-        writer.partitionBy(*partition_by).save(folder.store.root)
+        data = OwnFolder(self.folder, f"commit={version:010d}")
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options)
+        writer.partitionBy(*partition_by).save(data.folder.root)
         mark = self.mark if mark is None else mark
-        commit = _Commit(version, folder.name, replaces, mark, list(keys), file_format, rows.schema.jsonValue())
-        self.store.write(_commit_path(version), [json.dumps(asdict(commit)).encode()])
-        self._own_folders[version] = folder
+        commit = _Commit(version, data.name, replaces, mark, list(keys), file_format, rows.schema.jsonValue())
+        self.folder.create(_commit_path(version), json.dumps(asdict(commit)).encode())
+        self._commits[version], self._own_folders[version] = commit, data
         # The version just superseded stays for readers that are still at it.
         self.drop_superseded(version - 1)
 
     def _commit(self, version: int) -> _Commit:
         if version not in self._commits:
-            self._commits[version] = _Commit(**json.loads(self.store.read(_commit_path(version))))
+            self._commits[version] = _Commit(**json.loads(self.folder.read_text(_commit_path(version))))
         return self._commits[version]
 
     def _live_commits(self, version: int) -> list[_Commit]:
@@ -181,8 +182,8 @@ class Table:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "string")
-        reader = self.spark.read.format(commits[-1].file_format).schema(schema).option("basePath", self.store.root)
-        rows = reader.load([self.store.uri(f"/{commit.folder}") for commit in commits])
+        reader = self.spark.read.format(commits[-1].file_format).schema(schema).option("basePath", self.folder.root)
+        rows = reader.load([self.folder.uri(f"/{commit.folder}") for commit in commits])
         return rows.selectExpr(*[f"`{name}`" for name in schema.names], f"_metadata.file_name AS {FILE}")
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tileloom.folders import Folder
 from tileloom.kernels import png
 from tileloom.kernels.raster import as_image, to_rgb
 from tileloom.operators.rows import Row, map_rows
-from tileloom.session import qualify
 from tileloom.store import Store
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -54,7 +54,7 @@ def read_folder_as_png(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_one_file(spark: SparkSession, path: str, image_id: str | None = None) -> DataFrame:
     """A single file that arrives now; its content is null if it does not exist."""
-    folder, name = qualify(spark, path).rsplit("/", 1)
+    folder, name = Folder(spark, path).root.rsplit("/", 1)
     entry = path, datetime.now(timezone.utc), f"/{name}"
     listing = spark.createDataFrame([entry], "path STRING, modificationTime TIMESTAMP, location STRING")
     file = _as_image_files(read_files(listing.coalesce(1), Store(folder), "location"))
@@ -66,6 +66,18 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_image_files(_binary_files(spark.readStream, folder))
 
 
+def as_uploads(files: DataFrame, params: str | None = None) -> DataFrame:
+    """Files as rows of `uploads`. A job's id follows from the file and its parameters, so a retry gets the same."""
+    digest = F.md5(F.concat_ws("|", "path", F.md5("content"), F.lit(params)))
+    return files.where("content IS NOT NULL").select(
+        F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("job_id"),
+        F.col("arrived_at").alias("uploaded_at"),
+        F.substring_index("path", "/", -1).alias("filename"),
+        F.lit(params).cast("string").alias("params"),
+        "content",
+    )
+
+
 def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add `content` to a listing whose `location` is a path below the folder; null where there is no file.
 
@@ -73,7 +85,7 @@ def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     asked for one by one before they count as missing.
     """
     spark = listing.sparkSession
-    store = Store(qualify(spark, folder))
+    store = Store(Folder(spark, folder).root)
     address = r"^[^:/]+:(//[^/]*)?"
     below_folder = len(re.sub(address, "", store.uri(""))) + 1
     found = _binary_files(spark.read, store.root).select(

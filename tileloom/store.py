@@ -17,7 +17,7 @@ _CHUNK_BYTES = 8 << 20
 
 @lru_cache(maxsize=64)
 def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith(("/", "file:")):
+    if root.startswith("file:") or ":/" not in root:
         return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", root)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
@@ -31,9 +31,6 @@ class Store:
     def uri(self, path: str) -> str:
         return self.root.rstrip("/") + path
 
-    def below(self, path: str) -> Store:
-        return Store(self.uri(path))
-
     def write(self, path: str, chunks: Iterable[bytes]) -> int:
         """Create or replace a file and return its size.
 
@@ -72,24 +69,6 @@ class Store:
             return None
         return self.read(path) if is_file else None
 
-    def exists(self, path: str) -> bool:
-        filesystem, target = self._locate(path)
-        return filesystem.get_file_info(target).type != fs.FileType.NotFound
-
-    def names(self, path: str) -> list[str]:
-        """The sorted names directly inside a folder; none if it does not exist."""
-        filesystem, folder = self._locate(path)
-        entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return sorted(entry.base_name for entry in entries)
-
-    def make_folder(self, path: str) -> None:
-        filesystem, folder = self._locate(path)
-        filesystem.create_dir(folder)
-
-    def new_folder(self, prefix: str) -> OwnFolder:
-        """Create a folder under a name that nothing else has."""
-        return OwnFolder(self, prefix)
-
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         if not path.startswith("/") or ".." in path.split("/") or "\0" in path:
             raise PermissionError(f"not a path inside the store: {path!r}")
@@ -97,19 +76,6 @@ class Store:
         return filesystem, base.rstrip("/") + path
 
 
-class OwnFolder:
-    """A folder that this process created. Such folders are the only ones the library removes."""
-
-    def __init__(self, parent: Store, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
-        self.store = parent.below(f"/{self.name}")
-        parent.make_folder(f"/{self.name}")
-
-    def remove(self) -> None:
-        filesystem, folder = _connect(self.store.root)
-        filesystem.delete_dir(folder)
-
-
 def read_uri(uri: str) -> Iterator[bytes]:
     """The bytes of a file given by its full address, piece by piece."""
     folder, name = uri.rsplit("/", 1)

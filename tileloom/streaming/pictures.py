@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tileloom.plans.enhancement import check_files, enhance_and_store, last_good_files, with_store_paths
 from tileloom.plans.mosaics import BLOCK_SUMMARY, merge_tiles
 from tileloom.plans.pictures import REJECT_COLUMNS
-from tileloom.plans.uploads import accept, prepare, process
+from tileloom.plans.uploads import accept_and_process, prepare
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start
@@ -33,13 +33,9 @@ def serve_uploads(
     outcomes = workspace.table("upload_outcomes")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if outcomes.has_reached(batch_id):
-            return
-        unseen = checkpoint(prepare(batch, settings).join(outcomes.read_or_empty(batch), "job_id", "left_anti"))
-        refused = accept(unseen, workspace, settings).where("status != 'queued'")
-        processed = process(unseen.join(refused, "job_id", "left_anti"), workspace, settings, checkpointed=True)
-        refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
-        outcomes.append(processed.unionByName(refused, allowMissingColumns=True), mark=batch_id)
+        if not outcomes.has_reached(batch_id):
+            unseen = prepare(batch, settings).join(outcomes.read_or_empty(batch), "job_id", "left_anti")
+            outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id)
 
     return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
 

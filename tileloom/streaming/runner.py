@@ -64,7 +64,7 @@ def start(
     ship_package(workspace.spark)
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=workspace.store.uri(f"/checkpoints/{name}"))
+    return writer.start(checkpointLocation=workspace.folder.uri(f"/checkpoints/{name}"))
 
 
 def start_upserts(
@@ -113,7 +113,7 @@ def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name:
     for batch in range(1, REPLAY_BATCHES + 1):
         end = first + (last - first) * batch // REPLAY_BATCHES
         inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end)
-        await_all(service(stream_table(spark, inbox.store.root, name), workspace=workspace, schedule=schedule))
+        await_all(service(stream_table(spark, inbox.folder.root, name), workspace=workspace, schedule=schedule))
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -135,7 +135,7 @@ def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
         _, last, count = _arrivals(rows, ARRIVAL_COLUMNS[name])
         undelivered = rows.where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, last))
         inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES))
-        folder, files = inbox.store.root, len(inbox.read().inputFiles())
+        folder, files = inbox.folder.root, len(inbox.read().inputFiles())
     return stream_table(workspace.spark, folder, name, ceil(files / REPLAY_BATCHES))
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tileloom.session import qualify, shared_folder
+from tileloom.folders import Folder, OwnFolder
+from tileloom.session import shared_folder
 from tileloom.sinks.table import Table
 from tileloom.store import Store
 
@@ -20,15 +22,17 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, output_root: str | None = None) -> None:
         self.spark = spark
-        if output_root is None:
-            self.store = shared_folder(spark).new_folder("output").store
-        else:
-            self.store = Store(qualify(spark, output_root))
+        self.folder = Folder(spark, output_root) if output_root else OwnFolder(shared_folder(spark), "output").folder
         self._tables: dict[str, Table] = {}
 
+    @cached_property
+    def store(self) -> Store:
+        """The output root for tasks that read and write single files."""
+        return self.folder.as_store()
+
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.store.below(f"/tables/{name}"))
+            self._tables[name] = Table(self.spark, self.folder.below(f"/tables/{name}"))
         return self._tables[name]
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
