@@ -1,9 +1,14 @@
-"""Sample points for measuring which share of a polygon other polygons cover."""
+"""Sample points in polygons, and convex hulls."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 import numpy as np
 
+Point = tuple[float, float]
+
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 
@@ -54,3 +59,24 @@ def encloses(ring: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
             slope = (end_lon - start_lon) / (end_lat - start_lat)
             inside[between] ^= lon[between] < start_lon + slope * (lat[between] - start_lat)
     return inside
+
+
+def padded_hull(sorted_points: Iterable[Point], margin: float = 1e-9) -> list[Point]:
+    """A convex ring around the points, with a margin so that rounding cannot leave one of them outside."""
+    shifts = list(product((-margin, margin), repeat=2))
+    return _hull(sorted((lat + up, lon + right) for lat, lon in _hull(sorted_points) for up, right in shifts))
+
+
+def _hull(sorted_points: Iterable[Point]) -> list[Point]:
+    """Andrew's monotone chain; only the points of the hull so far are held."""
+    chains = {1: [], -1: []}
+    for point in sorted_points:
+        for sense, kept in chains.items():
+            while len(kept) > 1 and sense * _turn(*kept[-2:], point) <= 0:
+                kept.pop()
+            kept.append(point)
+    return chains[1] + chains[-1][-2:0:-1]
+
+
+def _turn(a: Point, b: Point, c: Point) -> float:
+    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])

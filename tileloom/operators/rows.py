@@ -93,6 +93,19 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None)
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch.
+
+    A stream's `dropDuplicates` shuffles every row, so without this all copies of a hot row reach one task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(run, stream.schema)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of each repeating its expression."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -7,19 +7,23 @@ crowded cells. Each pair is tested exactly, and only in the first cell that the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.functions.geometry import bounding_box, boxes_meet, inner_grid_points, polygons_meet, ring_edges
+from tileloom.kernels.polygons import padded_hull
 from tileloom.operators.components import TASK_EDGES, connected_components, relabel
+from tileloom.operators.rows import Row, map_groups
 from tileloom.session import checkpoint
 
 CELL_DEGREES = 5
 
 _AXIS_LIMITS = {"lat": 90, "lon": 180}
 _CELL = ["cell_lat", "cell_lon"]
+_BORDER = [*_CELL, "a", "b"]
 
 
 def join_areas(footprints: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
@@ -39,31 +43,55 @@ def overlap_groups(
 
     Two are linked if they agree in the `kind` columns, their `acq_date` differs by at most `max_days` and
     their rings meet. Over a busy area nearly all pairs do, so pairs are never listed. Footprints around
-    the same grid point certainly meet, and each is linked to just one of them. Only members of different
-    groups that come close to each other's group are then compared.
+    the same grid point certainly meet, and each is linked to just one of them. That leaves few groups in
+    any place, and only their members along a common border have to be compared.
     """
-    shapes = checkpoint(_with_shape(footprints).drop("ring").withColumn("points", inner_grid_points("edges", "box")))
-    period = F.expr(f"explode(sequence(unix_date(acq_date) - {max_days}, unix_date(acq_date))) AS period")
-
-    around = shapes.select(key, *kind, "acq_date", F.inline("points")).select("*", period)
+    shapes = checkpoint(_with_shape(footprints).withColumn("points", inner_grid_points("edges", "box")))
+    around = _in_periods(shapes.select(key, *kind, "acq_date", F.inline("points")), max_days)
     point = [*kind, "period", "lat", "lon"]
     sure_links = around.join(around.groupBy(*point).agg(F.min(key).alias("b")), point).selectExpr(f"{key} AS a", "b")
-    grouped = shapes.drop("points").withColumn("group", F.col(key))
+    grouped = shapes.drop("points", "ring").withColumn("group", F.col(key))
     grouped = checkpoint(relabel(grouped, "group", connected_components(sure_links, task_edges)))
+    late_links = _links_across_borders(_border_members(grouped, kind, max_days), max_days)
+    return relabel(grouped.drop("box", "edges"), "group", connected_components(late_links, task_edges))
+
 
-    cell = [*kind, "period", *_CELL]
-    members = _on_cells(grouped).select("*", period)
-    hull = ", ".join(f"{end}(box.{end}_{axis}) AS {end}_{axis}" for axis in _AXIS_LIMITS for end in ("min", "max"))
-    hulls = members.groupBy(*cell, F.col("group").alias("near_group")).agg(F.expr(f"struct({hull}) AS hull"))
-    frontier = (
-        members.join(hulls, cell)
-        .where(F.expr("group != near_group") & boxes_meet("box", "hull"))
-        .selectExpr(*cell, "least(group, near_group) AS a", "greatest(group, near_group) AS b", "group", "box", "edges")
+def _border_members(grouped: DataFrame, kind: Sequence[str], max_days: int) -> DataFrame:
+    """Per cell and two groups `a` and `b`, the shapes of either that reach into the other's bounding box."""
+    place = [*kind, "period", *_CELL]
+    members = _in_periods(_on_cells(grouped), max_days)
+    bounds = ", ".join(f"{end}(box.{end}_{axis}) AS {end}_{axis}" for axis in _AXIS_LIMITS for end in ("min", "max"))
+    boxes = members.groupBy(*place, F.col("group").alias("near_group")).agg(F.expr(f"struct({bounds}) AS near_box"))
+    return checkpoint(
+        members.join(boxes, place)
+        .where(F.expr("group != near_group") & boxes_meet("box", "near_box"))
+        .selectExpr("*", "least(group, near_group) AS a", "greatest(group, near_group) AS b", "group = a AS in_a")
+        .select(*_BORDER, "in_a", "acq_date", "box", "edges")
+        .distinct()
     )
-    border = [*cell, "a", "b"]
-    opposite = _as_other(frontier.where("group = b"), border)
-    late_links = frontier.where("group = a").join(opposite, _meet_once(border), "left_semi").select("a", "b")
-    return relabel(grouped.drop("box", "edges"), "group", connected_components(late_links, task_edges))
+
+
+def _links_across_borders(members: DataFrame, max_days: int) -> DataFrame:
+    """Shapes must meet the other side's convex hull first, so two stacks that just miss are never paired."""
+
+    def hull(corners: Iterator[Row]) -> Iterator[Row]:
+        first = next(corners)
+        ring = padded_hull((corner["lat"], corner["lon"]) for corner in chain([first], corners))
+        yield {**first, "in_a": not first["in_a"], "ring": ring}
+
+    side = [*_BORDER, "in_a"]
+    corners = members.selectExpr(*side, "inline(edges.a)")
+    hulls = map_groups(corners, side, ["lat", "lon"], hull, "ring ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>")
+    close = members.join(hulls.select(*side, ring_edges("ring").alias("hull")), side)
+    close = checkpoint(close.where(polygons_meet("edges", "box", "hull")).drop("hull"))
+    linked = F.expr(f"abs(datediff(acq_date, other_date)) <= {max_days}") & _meet_once(_BORDER)
+    opposite = _as_other(close.where("NOT in_a"), _BORDER, "acq_date AS other_date")
+    return close.where("in_a").join(opposite, linked, "left_semi").select("a", "b")
+
+
+def _in_periods(rows: DataFrame, max_days: int) -> DataFrame:
+    """Two rows share a `period` exactly if their dates are at most `max_days` apart."""
+    return rows.selectExpr("*", f"explode(sequence(unix_date(acq_date) - {max_days}, unix_date(acq_date))) AS period")
 
 
 def _with_shape(polygons: DataFrame) -> DataFrame:

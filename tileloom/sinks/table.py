@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder, and a small commit file then makes that folder part of the
 table. A job that stops half way therefore leaves the previous version readable, and an upsert writes
-only the rows that changed. Of two writers that change a table at once, the slower one fails.
+only the rows that changed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -100,11 +100,9 @@ class Table:
             return
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if len(self._live_commits(self.version)) < COMPACT_AFTER:
-            self._write(rows, replaces=False, mark=mark, keys=keys)
-        else:
-            untouched = self.read().join(rows, list(keys), "left_anti")
-            self._write(rows.where(~F.col(DELETED)).drop(DELETED).unionByName(untouched), replaces=True, mark=mark)
+        self._write(rows, replaces=False, mark=mark, keys=keys)
+        if len(self._live_commits(self.version)) > COMPACT_AFTER:
+            self.replace(self.read())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""

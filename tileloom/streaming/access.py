@@ -8,11 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import HOUR, period_start, seconds_later
 from tileloom.plans.access import traffic
+from tileloom.sinks.table import Table
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
 # An entry that reaches the log later than this after its call is set aside.
 LATE_AFTER = HOUR
+# How far out of order the stream may be for a repeat to be still recognised.
+REMEMBER_FOR = HOUR
+
+_HOUR_KEY = ["window_start", "operation"]
 
 
 def access_totals_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -37,27 +42,38 @@ def access_windows_stream(spark: SparkSession, data_dir: str, output_root: str |
     return workspace.table("hourly_health").read()
 
 
-def serve_hourly_health(
-    entries: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
-) -> list[StreamingQuery]:
+def serve_hourly_health(entries: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW) -> StreamingQuery:
     """Watch the store's health by the hour, dropping repeats and setting very late entries aside.
 
-    The stream must come in the order of `flushed_at`, give or take an hour. Repeats share that column, so a
-    watermark on it bounds the entries that must be remembered, and a wrong clock in `ts` cannot move it.
+    Repeats share their `flushed_at`, and the stream comes in that order, so only the last hour's entries
+    are remembered between batches. Spark's streaming `dropDuplicates` would put every entry of a batch into
+    its state first, which costs several times as much and sends all copies of a hot entry to one task.
     """
+    hourly, remembered, late = map(workspace.table, ("hourly_health", "recent_entries", "late_entries"))
     is_late = F.col("flushed_at") > seconds_later("ts", LATE_AFTER)
-    hourly = (
-        entries.where(~is_late)
-        .withWatermark("flushed_at", "1 hour")
-        .dropDuplicates()
-        .groupBy(period_start("ts", HOUR).alias("window_start"), "operation")
-        .agg(*traffic(), F.max("duration_ms").alias("max_ms"))
-    )
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        workspace.table("late_entries").append(batch, mark=batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        late.append(batch.where(is_late), mark=batch_id)
+        known = batch.where(~is_late).withColumn("new", F.lit(True))
+        known = known.unionByName(remembered.read_or_empty(batch).withColumn("new", F.lit(False)))
+        unseen = known.groupBy(*batch.columns).agg(F.bool_and("new").alias("new")).where("new")
+        hourly.upsert(_added_to_hours(unseen, hourly), _HOUR_KEY, batch_id)
+        is_recent = seconds_later("flushed_at", REMEMBER_FOR) >= known.agg(F.max("flushed_at")).scalar()
+        remembered.replace(known.where(is_recent).drop("new").distinct(), mark=batch_id)
+
+    return start(entries, "hourly_health", on_batch, workspace, schedule)
 
-    return [
-        start_upserts(hourly, "hourly_health", ["window_start", "operation"], workspace, schedule),
-        start(entries.where(is_late), "late_entries", set_aside, workspace, schedule),
-    ]
+
+def _added_to_hours(entries: DataFrame, hourly: Table) -> DataFrame:
+    """The new totals of the hours and operations that the entries fall into."""
+    news = entries.withColumn("window_start", period_start("ts", HOUR)).groupBy(*_HOUR_KEY)
+    news = news.agg(*traffic(), F.max("duration_ms").alias("max_ms"))
+    totals = [F.sum(name).alias(name) for name in ("calls", "failures", "bytes_moved")]
+    return (
+        news.withColumn("changed", F.lit(True))
+        .unionByName(hourly.read_or_empty(news), allowMissingColumns=True)
+        .groupBy(*_HOUR_KEY)
+        .agg(*totals, F.max("max_ms").alias("max_ms"), F.bool_or("changed").alias("changed"))
+        .where("changed")
+        .drop("changed")
+    )

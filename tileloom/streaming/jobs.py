@@ -22,6 +22,7 @@ from tileloom.operators.events import (
     task_mentions,
     with_user_status,
 )
+from tileloom.operators.rows import thin_copies
 from tileloom.plans.jobs import job_results
 from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
 from tileloom.sources.tables import read_table
@@ -132,7 +133,7 @@ def serve_turnarounds(
     table = workspace.table("turnarounds")
     jobs = uploads.select("job_id", "uploaded_at")
     first_period = period_number("uploaded_at", TURNAROUND_LIMIT)
-    waiting = jobs.distinct().withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    waiting = thin_copies(jobs).distinct().withColumn("period", F.explode(F.array(first_period, first_period + 1)))
     endings = events.where(F.col("state").isin(*FINAL_STATES)).select(
         "job_id",
         "event_id",

@@ -20,7 +20,7 @@ from tileloom.session import checkpoint, ship_package
 from tileloom.sources.tables import read_table, stream_table, table_path
 from tileloom.workspace import Workspace
 
-Service = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+Service = Callable[..., StreamingQuery]
 
 REPLAY_BATCHES = 3
 
@@ -35,6 +35,13 @@ ARRIVAL_COLUMNS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State grows with the number of jobs, so unless the session says otherwise it is kept off the executors' heap.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -90,6 +97,8 @@ def start_upserts(
 
     # Nothing is upserted because time has passed, so batches without data would only cost state files.
     conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if workspace.spark.conf.get(_STATE_STORE, None) is None:
+        conf.update(_STATE_ON_DISK)
     if schedule.state_partitions:
         conf[_SHUFFLE_PARTITIONS] = str(schedule.state_partitions)
     with _while_starting(workspace.spark, conf):
@@ -99,7 +108,7 @@ def start_upserts(
 def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str) -> None:
     """Backfill a service from stored tables, in a few batches and in no particular order."""
     streams = [_file_by_file(workspace, data_dir, name) for name in tables]
-    await_all(service(*streams, workspace=workspace, schedule=_sized_for(workspace.spark, data_dir, tables)))
+    run_to_end(service(*streams, workspace=workspace, schedule=_sized_for(workspace.spark, data_dir, tables)))
 
 
 def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name: str) -> None:
@@ -113,18 +122,15 @@ def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name:
     for batch in range(1, REPLAY_BATCHES + 1):
         end = first + (last - first) * batch // REPLAY_BATCHES
         inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end)
-        await_all(service(stream_table(spark, inbox.folder.root, name), workspace=workspace, schedule=schedule))
+        run_to_end(service(stream_table(spark, inbox.folder.root, name), workspace=workspace, schedule=schedule))
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for a service's queries to end; if one fails, stop the others too."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is interrupted."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
@@ -153,11 +159,14 @@ def _arrivals(rows: DataFrame, arrival: str) -> tuple[int, int, int]:
 @contextmanager
 def _while_starting(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Settings for a query that starts within the block. It keeps its own copy, and the session is restored."""
-    previous = {key: spark.conf.get(key) for key in conf}
+    previous = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
