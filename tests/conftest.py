@@ -23,14 +23,14 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """The time zone is far from UTC on purpose: no result may depend on it. Tasks get a second attempt."""
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[4,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -185,3 +185,29 @@ def test_georeferenced_bounds_by_hand(spark, awkward_dir):
     row = enhancement.enhance_georeferenced_images(spark, awkward_dir, settings=settings).where("height = 100").first()
     assert (row.west, row.east, row.north, row.south) == (499980.5, 500640.5, 7000060.25, 6998060.25)
     assert row.crs_code == GEO_TAGS[34735][1][-1]
+
+
+DYING_MODEL = """
+import os
+
+from pyspark import TaskContext
+from tileloom.kernels.filters import enhance
+
+
+def load(settings):
+    def run(tiles):
+        if tiles[0].shape[0] == 512 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [enhance(tile) for tile in tiles]
+
+    return run
+"""
+
+
+def test_a_worker_lost_in_mid_task_changes_nothing(spark, awkward_dir, tmp_path, root, workspace):
+    (tmp_path / "dying_model.py").write_text(DYING_MODEL)
+    spark.sparkContext.addPyFile(str(tmp_path / "dying_model.py"))
+    settings, winners = replace(DEFAULT_SETTINGS, model=ModelSettings("dying_model:load")), daily_winners(awkward_dir)
+    results = enhancement.enhance_images(spark, awkward_dir, root, settings)
+    assert_same(results, [pick(file, *RESULT) for file in winners])
+    assert len(stored_files(root)) == workspace.table("access_log").read().count() == 3 * len(winners)

@@ -29,18 +29,24 @@ def current_tiles(attempts: DataFrame) -> DataFrame:
     return one_per_key(complete.select(*TILE_KEY, "attempt", *TILE_PLACE, "pixels"), TILE_KEY, "attempt DESC")
 
 
-def attempt_verdicts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt, saying whether it is damaged, superseded or current. No pixels are shuffled."""
-    sizes = attempts.groupBy(*TILE_KEY, "attempt").agg(
-        F.expr("count(*) AS copies"),
-        F.expr("max(try_multiply(bigint(width) * height, 3)) AS expected_bytes"),
-        F.expr("max(bigint(length(pixels))) AS actual_bytes"),
+def measured_attempts(attempts: DataFrame) -> DataFrame:
+    """One row per attempt with its `copies` and byte counts. Only a damaged one keeps its row, as `damaged`."""
+    sizes = attempts.selectExpr(
+        "*", "try_multiply(bigint(width) * height, 3) AS expected_bytes", "bigint(length(pixels)) AS actual_bytes"
     )
-    best = sizes.groupBy(*TILE_KEY).agg(F.expr("max(attempt) FILTER (WHERE actual_bytes = expected_bytes) AS best"))
+    row = f"if(actual_bytes = expected_bytes, NULL, struct({', '.join(TILE_PLACE)}, written_at, pixels))"
+    return sizes.groupBy(*TILE_KEY, "attempt", "expected_bytes", "actual_bytes").agg(
+        F.count("*").alias("copies"), F.expr(f"first({row}) AS damaged")
+    )
+
+
+def attempt_verdicts(measured: DataFrame) -> DataFrame:
+    """Add a `verdict` to measured attempts: "no_pixels", "wrong_size", "superseded" or "current"."""
+    best = measured.where("actual_bytes = expected_bytes").groupBy(*TILE_KEY).agg(F.max("attempt").alias("best"))
     verdict = """CASE WHEN actual_bytes IS NULL THEN 'no_pixels'
                       WHEN actual_bytes IS DISTINCT FROM expected_bytes THEN 'wrong_size'
                       WHEN attempt < best THEN 'superseded' ELSE 'current' END"""
-    return sizes.join(best, TILE_KEY).withColumn("verdict", F.expr(verdict)).drop("best")
+    return measured.join(best, TILE_KEY, "left").withColumn("verdict", F.expr(verdict)).drop("best")
 
 
 def filter_tiles(tiles: DataFrame, tile_filter: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

@@ -61,7 +61,11 @@ def access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_outages(spark: SparkSession, data_dir: str, max_gap_minutes: int = 5, min_failures: int = 3) -> DataFrame:
-    """Find outages, runs of minutes in which most calls failed, and count the writes never made good afterwards."""
+    """Find outages, runs of minutes in which most calls failed, and count the writes never made good afterwards.
+
+    Bad minutes at most `max_gap_minutes` apart form one outage. A write is lost if no later write of its path
+    succeeded.
+    """
     entries = read_table(spark, data_dir, "access_log").withColumn("minute", period_number("ts", MINUTE))
     bad_minutes = entries.distinct().groupBy("minute").agg(*traffic()).where("2 * failures > calls")
     bad_minutes = checkpoint(_with_outage_starts(checkpoint(bad_minutes), max_gap_minutes))

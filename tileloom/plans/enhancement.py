@@ -42,7 +42,12 @@ _PROJECTED_CRS_KEY = 3072
 def enhance_images(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Enhance the last good file of every image id and day, and store original, result and record."""
+    """Enhance the last good file of every image id and day, and store original, result and record.
+
+    Returns one row per image id and UTC day of arrival, with PSNR and SSIM between original and result, the SHA-256
+    of the result's RGB bytes, and the three store paths. Also writes the tables `picture_records`, `rejected_files`
+    and `access_log`.
+    """
     results = enhance_files(read_table(spark, data_dir, "image_files"), Workspace(spark, output_root), settings)
     return results.select(*RUN_KEY, "file_id", "height", "width", "num_tiles", *_MEASURES, *_FILES)
 
@@ -64,6 +69,9 @@ def enhance_images_resume(
 ) -> DataFrame:
     """Restart the main job: skip pictures whose three files the listing shows as whole and recent, do the rest.
 
+    A file is recent if it is not older than the picture's arrival. `action` is "skipped" with three such files,
+    "new" with none and "redone" otherwise; skipped pictures have no `sha256`.
+
     Pictures that an earlier, stopped attempt finished under the same `output_root` are recognised by their
     records and not done again.
     """
@@ -140,7 +148,11 @@ def enhance_georeferenced_images(
 
 
 def check_files(files: DataFrame, settings: Settings) -> DataFrame:
-    """Every file's verdict after its pixel data was checked, computed once and without the content."""
+    """Every file's verdict after its pixel data was checked, computed once and without the content.
+
+    This pass comes first because a corrupt file must not displace an earlier good one. It costs little beside the
+    enhancement, which is then spent on the winners alone.
+    """
     judged = judge_headers(spread(files, "file_id"), settings)
     return checkpoint(judge_contents(judged.select(*REJECT_COLUMNS, "extension", *_TILING, "content")))
 

@@ -28,7 +28,11 @@ _RECEIPT = "STRUCT<height: INT, width: INT, sha256: STRING>"
 def harvest_outcomes(
     spark: SparkSession, data_dir: str, request: HarvestRequest = DEFAULT_REQUEST, layout: StoreLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Plan a harvest: say for every candidate scene why it is skipped or that it is ready."""
+    """Plan a harvest: say for every candidate scene why it is skipped or that it is ready.
+
+    `outcome` is the first that applies of "rendered", "no_footprint", "outside", "no_band" and "ready". A scene is
+    `downloaded` if the store lists anything in its folder.
+    """
     outcomes = checkpoint(_outcomes(spark, data_dir, request, layout).drop("objects", "total_bytes"))
     # There are five outcomes, so their counts can be broadcast.
     counts = F.broadcast(outcomes.groupBy("outcome").agg(F.count("*").alias("outcome_count")))
@@ -44,6 +48,9 @@ def harvest_scenes(
 ) -> DataFrame:
     """Draw up to `max_scenes` ready scenes, list what must be fetched for them, and render one band of each.
 
+    Writes a grey PNG file per scene and the tables `harvest_outcomes`, `fetch_list`, `harvested_scenes` and
+    `harvest_report`.
+
     The draw is by the hash of the scene's name, so a restart makes the same choice. It renders only the
     scenes whose picture has no receipt in the store yet.
     """
@@ -57,7 +64,11 @@ def enhance_harvested_scenes(
     request: HarvestRequest = DEFAULT_REQUEST,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """From bucket to enhanced picture: harvest the scenes, then tile, filter, blend and measure them."""
+    """From bucket to enhanced picture: harvest the scenes, then tile, filter, blend and measure them.
+
+    Every harvested scene gets a row in the table `scene_records`; `status` is "enhanced", or "size" for a picture
+    outside the allowed sides.
+    """
     workspace = Workspace(spark, output_root)
     status = F.coalesce(shape_problem(settings), F.expr("if(store_error IS NULL, 'enhanced', 'storage')"))
     scenes = _harvest(workspace, data_dir, request, settings.layout).withColumns(tile_settings(settings))
@@ -101,7 +112,10 @@ def sample_scenes(
 def scene_download_plan(
     spark: SparkSession, data_dir: str, output_root: str | None = None, layout: StoreLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """List the objects of scenes over the areas that are missing locally or have another size there."""
+    """List the objects of scenes over the areas that are missing locally or have another size there.
+
+    Fetching the table `download_plan` completes interrupted downloads.
+    """
     local = read_table(spark, data_dir, "stored_files").where(F.col("path").startswith(f"{layout.scenes_dir}/"))
     plan = (
         _files_of(scenes_in_areas(spark, data_dir), read_table(spark, data_dir, "scene_objects"), layout)
@@ -116,7 +130,11 @@ def scene_download_plan(
 def render_bands(
     spark: SparkSession, data_dir: str, output_root: str | None = None, black: int = BLACK, white: int = WHITE
 ) -> DataFrame:
-    """Render every amplitude band as a grey picture, stretched linearly from `black` to `white`, and store it."""
+    """Render every amplitude band as a grey picture, stretched linearly from `black` to `white`, and store it.
+
+    Missing lines and samples are black. Writes the table `band_strips`, and returns each picture's size, sums and
+    the SHA-256 of its grey bytes.
+    """
     strips = render_strips(read_table(spark, data_dir, "band_lines"), black, white)
     strips = Workspace(spark, output_root).publish("band_strips", strips)
     return band_totals(strips).join(band_pictures(strips).select(*BAND_KEY, "sha256"), BAND_KEY)

@@ -18,7 +18,10 @@ _MICROS = 1_000_000
 
 
 def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status that users see for every job, with its result or error text."""
+    """The status that users see for every job, with its result or error text.
+
+    The latest event decides: "completed", "failed", "processing" or "queued"; other states are shown as they are.
+    """
     events = read_table(spark, data_dir, "job_events")
     mentions = task_mentions(read_table(spark, data_dir, "worker_tasks"), events)
     return with_user_status(latest_events(events, "result"), mentions).selectExpr(
@@ -32,7 +35,11 @@ def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_worker_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which worker holds each job by searching the tasks' arguments; active tasks come before reserved ones."""
+    """Find which worker holds each job by searching the tasks' arguments; active tasks come before reserved ones.
+
+    A job id counts wherever it stands, even inside a file name. Returns the first match and the number of
+    `matches`.
+    """
     events = read_table(spark, data_dir, "job_events")
     first = F.expr("min(struct(list_name != 'active', worker, slot, list_name, task_id)) AS task")
     return (
@@ -76,7 +83,10 @@ def delete_expired(table: Table, now_micros: int) -> None:
 
 
 def overdue_jobs(spark: SparkSession, data_dir: str, limit: int = RUN_TIME_LIMIT) -> DataFrame:
-    """Find runs that lasted longer than the time limit; one that never ended lasts until the latest event."""
+    """Find runs that lasted longer than the time limit; one that never ended lasts until the latest event.
+
+    A run begins with a STARTED event and ends with the job's next SUCCESS, FAILURE, REVOKED or RETRY.
+    """
     events = read_table(spark, data_dir, "job_events")
     duration = micros_between("started_at", "nvl(ended_at, now)")
     return (
@@ -89,7 +99,10 @@ def overdue_jobs(spark: SparkSession, data_dir: str, limit: int = RUN_TIME_LIMIT
 
 
 def worker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor's view of each worker: runs by outcome, busy time, median run time and tasks held now."""
+    """The monitor's view of each worker: runs by outcome, busy time, median run time and tasks held now.
+
+    A run belongs to the worker that started it. Times count ended runs only, and the median is exact.
+    """
     duration = micros_between("started_at", "ended_at").alias("micros")
     all_runs = runs(read_table(spark, data_dir, "job_events")).fillna({"worker": "unknown"})
     all_runs = checkpoint(all_runs.select("worker", "end_state", duration))

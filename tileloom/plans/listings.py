@@ -36,7 +36,10 @@ def list_job_tiles(spark: SparkSession, data_dir: str, layout: StoreLayout = DEF
 
 
 def job_results_overview(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The results page: for every completed job what its task reported, its result file and its tiles by stage."""
+    """The results page: for every completed job what its task reported, its result file and its tiles by stage.
+
+    A task can end successfully and still report the status "failed".
+    """
     endings = {"total_tiles": ".png", **{f"{stage}_tiles": f"_{stage}.png" for stage in TILE_STAGES}}
     counts = [F.expr(f"count_if(in_tiles AND endswith(name, '{end}')) AS {name}") for name, end in endings.items()]
     files = (
@@ -87,7 +90,11 @@ def recent_jobs(spark: SparkSession, data_dir: str, count: int = 5, layout: Stor
 
 
 def audit_stored_outputs(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Check that every reported run has its three files in the store, and find files that no run reported."""
+    """Check that every reported run has its three files in the store, and find files that no run reported.
+
+    Returns one row per image id and day, "complete", "damaged" or "unreported". Empty files count as missing, and
+    runs that went to the fallback folder are not expected here.
+    """
     listing = read_table(spark, data_dir, "stored_files")
     kinds = {
         "original": (layout.input_dir, r"_original\.[^/]*"),
@@ -120,7 +127,10 @@ def audit_stored_outputs(spark: SparkSession, data_dir: str, layout: StoreLayout
 
 
 def fallback_backlog(spark: SparkSession, data_dir: str, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """After an outage, decide which results in the fallback folder must still be copied to the main store."""
+    """After an outage, decide which results in the fallback folder must still be copied to the main store.
+
+    `action` is "superseded" if the main store has a result at least as new, "redo" for an empty file, else "copy".
+    """
     listing = read_table(spark, data_dir, "stored_files")
     main = (
         picture_files(listing, layout.output_dir, r"_enhanced\.png")

@@ -1,4 +1,9 @@
-"""Jobs that put tiles together into mosaics, check them, and serve them."""
+"""Jobs that put tiles together into mosaics, check them, and serve them.
+
+A mosaic reaches from the origin to the far edges of its current tiles and is black where none lies. The
+blending jobs store it in the table `mosaic_blocks` and return one row per 256x256 block that a tile reaches,
+cut at the mosaic's edge, with the `sample_sum` and `sha256` of its RGB bytes.
+"""
 
 from __future__ import annotations
 
@@ -38,27 +43,40 @@ def blend_overwrite(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def mosaic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before blending whether the tiles cover every pixel of their mosaic, and how deeply they overlap."""
+    """Check before blending whether the tiles cover every pixel of their mosaic, and how deeply they overlap.
+
+    Returns one row per mosaic; it is `complete` if no pixel is uncovered.
+    """
     return mosaics.coverage(_tiles(spark, data_dir))
 
 
 def seam_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find visible seams: how much each pair of overlapping tiles disagrees on the pixels they share."""
+    """Find visible seams: how much each pair of overlapping tiles disagrees on the pixels they share.
+
+    Differences are `tile_a` minus `tile_b`, the smaller index first. Tiles that merely abut give no row.
+    """
     return mosaics.seams(_tiles(spark, data_dir))
 
 
 def level_tile_brightness(
     spark: SparkSession, data_dir: str, anchor_weight: float = 0.1, tolerance: float = 0.005
 ) -> DataFrame:
-    """Find the grey-level offset of each tile that makes all overlaps of its mosaic agree best."""
+    """Find the grey-level offset of each tile that makes all overlaps of its mosaic agree best.
+
+    `anchor_weight` is what changing one of a tile's pixels costs, relative to a step at one shared pixel.
+    """
     tiles = _tiles(spark, data_dir)
-    return level_brightness(tiles, mosaics.seams(tiles), anchor_weight, tolerance)
+    return level_brightness(checkpoint(tiles.drop("pixels")), mosaics.seams(tiles), anchor_weight, tolerance)
 
 
 def enhance_mosaics(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Enhance pictures too large for one machine, from tiles to stored blocks, and measure the change."""
+    """Enhance pictures too large for one machine, from tiles to stored blocks, and measure the change.
+
+    The blend of the filtered tiles is compared with that of the unfiltered ones, on covered pixels only. Returns
+    one row per mosaic, and writes the tables `enhanced_blocks` and `mosaic_records`.
+    """
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     tiles = spread(current_tiles(attempts), *TILE_KEY, scan=attempts)
     blocks = workspace.publish("enhanced_blocks", mosaics.enhance_and_blend(tiles, settings))
@@ -76,10 +94,14 @@ def enhance_mosaics(
 def export_mosaic_pictures(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Export each mosaic as one PNG file and read it back. Those with a side over `max_size` are not blended."""
+    """Export each mosaic as one PNG file and read it back. Those with a side over `max_size` are not blended.
+
+    Returns one row per mosaic, "written" or "too_large"; `sha256` is that of the RGB bytes read from the file.
+    """
     workspace, tiles = Workspace(spark, output_root), _tiles(spark, data_dir)
     too_large = F.expr(f"greatest(mosaic_height, mosaic_width) > {settings.max_size}")
-    blocks = mosaics.blend(tiles, settings.blending, settings.sigma_ratio, mosaics.plan_blocks(tiles).where(~too_large))
+    plan = checkpoint(mosaics.plan_blocks(tiles))
+    blocks = mosaics.blend(tiles, settings.blending, settings.sigma_ratio, plan.where(~too_large))
     patches = blocks.selectExpr(
         "*",
         f"block_y * {BLOCK} AS y",
@@ -87,7 +109,7 @@ def export_mosaic_pictures(
         "mosaic_height AS picture_height",
         "mosaic_width AS picture_width",
     )
-    refused = mosaics.mosaic_extents(tiles).where(too_large)
+    refused = plan.where(too_large).select("mosaic_id", "mosaic_height", "mosaic_width").distinct()
     refused = refused.selectExpr("mosaic_id", "int(mosaic_height) AS height", "int(mosaic_width) AS width")
     path = F.format_string("%s/mosaics/%d.png", F.lit(settings.layout.output_dir), "mosaic_id")
     with scratch_folder(spark) as scratch:
@@ -110,7 +132,10 @@ def read_mosaic_window(
     height: int = 300,
     width: int = 300,
 ) -> DataFrame:
-    """Store the mosaics, then read one window back from each for close inspection."""
+    """Store the mosaics, then read one window back from each for close inspection.
+
+    The window is cut at the mosaic's edge; a mosaic that ends before it gives no row.
+    """
     blocks = _store_blocks(spark, data_dir, output_root, "gaussian")
     windows = mosaics.read_window(blocks, top, left, height, width)
     return windows.select("mosaic_id", "height", "width", "sample_sum", "sha256")
@@ -119,7 +144,11 @@ def read_mosaic_window(
 def mosaic_overviews(
     spark: SparkSession, data_dir: str, output_root: str | None = None, smallest_side: int = 64
 ) -> DataFrame:
-    """Build a pyramid of half-size overviews of every mosaic, until its longer side is at most `smallest_side`."""
+    """Build a pyramid of half-size overviews of every mosaic, until its longer side is at most `smallest_side`.
+
+    Each level holds the rounded 2x2 means of the one before. Returns the blocks that are not entirely black, as
+    stored in the table `mosaic_overviews`, which is split by level.
+    """
     overviews, level = Workspace(spark, output_root).table("mosaic_overviews"), LEVELS_PER_PASS
     blocks = mosaics.blend(_tiles(spark, data_dir), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
     overviews.replace(mosaics.next_overviews(blocks.withColumn("level", F.lit(0)), smallest_side), ["level"])
@@ -131,7 +160,11 @@ def mosaic_overviews(
 
 
 def merge_redone_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the mosaics of the first attempts, merge the later ones into them, and say what became of each block."""
+    """Store the mosaics of the first attempts, merge the later ones into them, and say what became of each block.
+
+    `action` is "inserted", "updated" or "unchanged". Afterwards the table `merged_blocks` equals a blend of all
+    tiles.
+    """
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     before = merge_tiles(attempts.where("attempt = 1"), workspace).read()
     after = merge_tiles(attempts.where("attempt != 1"), workspace).read()

@@ -27,7 +27,11 @@ REJECT_COLUMNS = ["file_id", "image_id", "path", "arrived_at", "verdict"]
 
 
 def validate_images(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The dry run: say for every file whether it exists and has an allowed extension and size."""
+    """The dry run: say for every file whether it exists and has an allowed extension and size.
+
+    The `verdict` is "missing", "format", "unreadable", "size" or "valid". The bytes decide what is readable, not
+    the name.
+    """
     return validate_files(read_table(spark, data_dir, "image_files"), settings)
 
 
@@ -38,7 +42,10 @@ def validate_files(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 
 def image_header_catalog(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Catalog each file's real format, size and colour mode, and flag names that promise another format."""
+    """Catalog each file's real format, size and colour mode, and flag names that promise another format.
+
+    Returns the table `header_catalog`, one row per file that exists. Damage after the header does not matter.
+    """
     files = read_table(spark, data_dir, "image_files").where("content IS NOT NULL")
     catalog = (
         with_headers(files.withColumn("extension", file_extension("path")))
@@ -98,7 +105,10 @@ def plan_tile_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def cut_tiles_clamped(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Cut every picture into equal, overlapping tiles and store them for any model to work on."""
+    """Cut every picture into equal, overlapping tiles and store them for any model to work on.
+
+    Writes the tables `picture_tiles` and `rejected_files`, and returns each tile's place, sum and SHA-256.
+    """
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     settings = replace(settings, edge="clamped")
     valid = judge_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
@@ -115,6 +125,8 @@ def tiling_cost_by_setting(
 ) -> DataFrame:
     """Before a run, compare the work that each tile size, overlap and edge rule would cause.
 
+    `overhead` is the tiles' pixels per picture pixel. `rejected` counts pictures too narrow for the overlap.
+
     Tiles are counted by formula, once per distinct picture size; none is listed.
     """
     pictures = _valid_pictures(spark, data_dir, DEFAULT_SETTINGS)
@@ -151,7 +163,10 @@ def tiling_error_by_overlap(
     overlaps: Sequence[int] = OFFERED_OVERLAPS,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Measure the seams that tiling causes: for each overlap, tiled filtering against filtering in one piece."""
+    """Measure the seams that tiling causes: for each overlap, tiled filtering against filtering in one piece.
+
+    Returns, per picture and overlap smaller than its tiles, how many samples differ and by how much.
+    """
     files = spread(read_table(spark, data_dir, "image_files"), "file_id")
     return tiling_errors(judge_headers(files, settings).where("verdict IN ('valid', 'overlap')"), overlaps, settings)
 

@@ -20,7 +20,10 @@ from tileloom.sources.tables import read_table
 
 
 def pair_psnr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak signal-to-noise ratio of every pair; a `status` says why some cannot be compared."""
+    """The peak signal-to-noise ratio of every pair; a `status` says why some cannot be compared.
+
+    All channels are pooled. Equal pictures give +Infinity, black against white 0.
+    """
     return (
         _moments_or_status(spark, data_dir)
         .withColumns({"squared_error": squared_error(), "psnr_db": psnr()})
@@ -52,7 +55,10 @@ def pair_metrics_half_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_ssim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and the lowest structural similarity over all 7x7 windows, which catches local damage."""
+    """The mean and the lowest structural similarity over all 7x7 windows, which catches local damage.
+
+    Windows lie wholly inside the picture and use sample variances. A pair with a side under 7 has none.
+    """
     side = len(similarity.BOX_WINDOW)
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:
@@ -132,7 +138,10 @@ def perceptual_distance(spark: SparkSession, data_dir: str, network_path: str |
 
 
 def enhancement_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess the built-in enhancer: does it bring each damaged copy closer to its original?"""
+    """Assess the built-in enhancer: does it bring each damaged copy closer to its original?
+
+    Returns PSNR and SSIM against the original before and after; `improved` means a strictly smaller error.
+    """
     stages = ("before", "after")
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:

@@ -18,7 +18,11 @@ _WINNER = ["processed_at", "record_id", "model", "psnr_db", "enhanced_path", "lo
 
 
 def load_run_records(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Load the records into one typed table split by UTC date, and quarantine those that cannot be used."""
+    """Load the records into one typed table split by UTC date, and quarantine those that cannot be used.
+
+    Returns one row per record, "ok", "incomplete" (no image id or time) or "bad_json". A value of the wrong type
+    becomes null and harms no other. Writes the tables `run_records` and `bad_run_records`.
+    """
     workspace = Workspace(spark, output_root)
     records = checkpoint(parse_records(read_table(spark, data_dir, "run_records")))
     good = records.where("status = 'ok'").drop("status", "rejected_body")
@@ -30,7 +34,10 @@ def load_run_records(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def merge_run_records(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Keep one current record per picture, merging the records month by month as they were received."""
+    """Keep one current record per picture, merging the records month by month as they were received.
+
+    Returns the table `current_records`, with each picture's number of `runs` and when it was first processed.
+    """
     workspace, month = Workspace(spark, output_root), month_number("received_at").alias("month")
     records = checkpoint(_good_records(spark, data_dir).select("image_id", *_WINNER, month))
     months = records.agg(F.sort_array(F.collect_set("month"))).first()[0]
@@ -63,7 +70,10 @@ def merge_records(batch: DataFrame, workspace: Workspace) -> Table:
 
 
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report throughput in tiles per second, quality and storage failures per day and model."""
+    """Report throughput in tiles per second, quality and storage failures per day and model.
+
+    `unchanged` counts runs with an infinite PSNR, which the mean leaves out.
+    """
     timed = "FILTER (WHERE num_tiles IS NOT NULL AND inference_time_sec IS NOT NULL)"
     return (
         _good_records(spark, data_dir)
@@ -81,7 +91,10 @@ def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_runtime_model(spark: SparkSession, data_dir: str, limit: int = RUN_TIME_LIMIT) -> DataFrame:
-    """Fit a line from tile count to inference time per model, to predict which pictures break the time limit."""
+    """Fit a line from tile count to inference time per model, to predict which pictures break the time limit.
+
+    `tiles_at_limit` is where the line reaches the limit. A model with a single tile count has no line.
+    """
     return (
         _good_records(spark, data_dir)
         .where("num_tiles > 0 AND inference_time_sec > 0")

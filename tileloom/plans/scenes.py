@@ -44,7 +44,11 @@ def scene_calendar(spark: SparkSession, data_dir: str, request: HarvestRequest =
 
 
 def scene_footprints(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Read each scene's ground footprint from its manifest; missing and broken ones are quarantined."""
+    """Read each scene's ground footprint from its manifest; missing and broken ones are quarantined.
+
+    `status` is "no_manifest", "bad_xml", "no_footprint", "bad_coordinates" or "ok"; only then are there a `ring`,
+    as written, and its bounds. Writes the tables `scene_footprints` and `bad_manifests`.
+    """
     workspace, objects = Workspace(spark, output_root), read_table(spark, data_dir, "scene_objects")
     read = catalog(objects).select("prefix").join(footprints(objects), "prefix", "left")
     read = read.withColumn("box", bounding_box("ring")).selectExpr(
@@ -90,12 +94,18 @@ def area_revisit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_coverage_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which share of each area the scenes of each day cover together; ground seen twice counts once."""
+    """Estimate which share of each area the scenes of each day cover together; ground seen twice counts once.
+
+    Returns one row per area and day with scenes. The share is typically right to about 0.001.
+    """
     return covered_shares(_area_matches(spark, data_dir), read_table(spark, data_dir, "areas"), "acq_date")
 
 
 def footprint_overlap_groups(spark: SparkSession, data_dir: str, max_days: int = 2) -> DataFrame:
-    """Group scenes of one kind that overlap within a few days, directly or through others, for joint mosaics."""
+    """Group scenes of one kind that overlap within a few days, directly or through others, for joint mosaics.
+
+    Returns one row per scene with a footprint. A group is named after its smallest prefix.
+    """
     scenes = _good_footprints(spark, data_dir).select("prefix", *KIND, "acq_date", "ring")
     grouped = checkpoint(overlap_groups(scenes, "prefix", KIND, max_days).select("prefix", "acq_date", "group"))
     groups = grouped.groupBy("group").agg(

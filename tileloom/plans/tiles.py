@@ -1,21 +1,25 @@
-"""Jobs on the table of tiles. Each tile counts with its highest complete attempt and is filtered alone."""
+"""Jobs on the table of tiles. Each tile counts with its highest complete attempt and is filtered alone.
+
+The filtering jobs store the new tiles with their places. They return, per tile, the number of
+`changed_samples` and the `sample_sum` and `sha256` of the new RGB bytes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tileloom.functions.pixels import is_complete
 from tileloom.kernels import filters
-from tileloom.operators.rows import one_per_key, spread
+from tileloom.operators.rows import spread
 from tileloom.operators.tiles import (
     TILE_KEY,
     attempt_verdicts,
     current_tiles,
     filter_tiles,
     infer_tiles,
+    measured_attempts,
     median_until_stable,
 )
+from tileloom.session import checkpoint
 from tileloom.settings import ModelSettings
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
@@ -25,13 +29,16 @@ _STENCIL, _STENCIL16 = ModelSettings("stencil"), ModelSettings("stencil16")
 
 
 def validate_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Check every attempt's bytes, store the current tiles and quarantine the damaged attempts."""
+    """Check every attempt's bytes, store the current tiles and quarantine the damaged attempts.
+
+    Returns one row per attempt with its `verdict`, and writes the tables `current_tiles` and `damaged_tiles`.
+    """
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     workspace.table("current_tiles").replace(current_tiles(attempts))
-    damaged = one_per_key(attempts.where(~is_complete("pixels", "height", "width")), [*TILE_KEY, "attempt"])
-    reason = F.expr("if(pixels IS NULL, 'no_pixels', 'wrong_size')")
-    workspace.table("damaged_tiles").replace(damaged.withColumn("reason", reason))
-    return attempt_verdicts(attempts)
+    verdicts = attempt_verdicts(checkpoint(measured_attempts(attempts)))
+    damaged = verdicts.where("damaged IS NOT NULL").selectExpr(*TILE_KEY, "attempt", "damaged.*", "verdict AS reason")
+    workspace.table("damaged_tiles").replace(damaged)
+    return verdicts.select(*TILE_KEY, "attempt", "copies", "expected_bytes", "actual_bytes", "verdict")
 
 
 def denoise_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -61,7 +68,10 @@ def enhance_tiles(spark: SparkSession, data_dir: str, output_root: str | None =
 def denoise_until_stable(
     spark: SparkSession, data_dir: str, output_root: str | None = None, max_passes: int = 10
 ) -> DataFrame:
-    """Clean stubborn noise by repeating the median on each tile until it stops changing."""
+    """Clean stubborn noise by repeating the median on each tile until it stops changing.
+
+    `passes` counts those that changed something; a tile is `settled` if it needed fewer than `max_passes`.
+    """
     tiles = median_until_stable(_tiles_to_filter(spark, data_dir), max_passes)
     stored = Workspace(spark, output_root).publish("settled_tiles", tiles)
     return stored.select(*TILE_KEY, "passes", "settled", *_CHANGE)
@@ -78,7 +88,10 @@ def infer_tiles_batched(
 def infer_tiles_with_fallback(
     spark: SparkSession, data_dir: str, output_root: str | None = None, model: ModelSettings = _STENCIL16
 ) -> DataFrame:
-    """Run a model that cannot take every tile, and report which tiles were retried alone or passed on unchanged."""
+    """Run a model that cannot take every tile, and report which tiles were retried alone or passed on unchanged.
+
+    `route` is "batch", "single" or "passthrough"; only the last has an `error`. No tile is lost.
+    """
     tiles = infer_tiles(_tiles_to_filter(spark, data_dir), model)
     stored = Workspace(spark, output_root).publish("inferred_tiles", tiles)
     return stored.selectExpr(*TILE_KEY, "route = 'passthrough' AS passthrough", "route", "error", "sha256")

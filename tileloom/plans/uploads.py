@@ -30,12 +30,19 @@ _MAX_PIXELS_PER_BYTE = 1100
 def accept_uploads(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Check each upload's name and parameters, store its raw file under its job and queue the job once."""
+    """Check each upload's name and parameters, store its raw file under its job and queue the job once.
+
+    Returns one row per job; queued ones have their store path and the file's SHA-256. Also writes the tables
+    `job_queue` and `refused_uploads`.
+    """
     return accept(screen(read_table(spark, data_dir, "uploads"), settings), Workspace(spark, output_root), settings)
 
 
 def resolve_upload_params(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Work out each queued upload's effective settings, and whether tiles can be cut with them."""
+    """Work out each queued upload's effective settings, and whether tiles can be cut with them.
+
+    Absent and null keys take their default, and an unknown blending mode does too. `use_mock` asks for the filter.
+    """
     queued = screen(read_table(spark, data_dir, "uploads"), settings).where("status = 'queued'")
     return with_effective_settings(queued, settings).select("job_id", *_JOB_SETTINGS, "usable")
 
@@ -43,7 +50,10 @@ def resolve_upload_params(spark: SparkSession, data_dir: str, settings: Settings
 def cut_tiles_ragged(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Cut every upload by its own tile size and overlap, with short tiles at the edges, and store the tiles."""
+    """Cut every upload by its own tile size and overlap, with short tiles at the edges, and store the tiles.
+
+    Writes the table `upload_tiles`. Jobs with unusable settings or an unreadable file have no tiles.
+    """
     jobs = prepare(read_table(spark, data_dir, "uploads"), settings)
     tiles = cut_pictures(jobs.where("workable"), "job_id", "ragged")
     return Workspace(spark, output_root).publish("upload_tiles", tiles).drop("pixels")
@@ -52,7 +62,11 @@ def cut_tiles_ragged(
 def process_uploads(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Run the queued jobs: store each one's tiles before and after filtering, its blended result and its record."""
+    """Run the queued jobs: store each one's tiles before and after filtering, its blended result and its record.
+
+    Returns one row per queued job, "completed" or "failed" with its `error`, and upserts it into `job_outcomes`.
+    Without `use_mock` tiles are left as they are, and the result equals the upload.
+    """
     workspace = Workspace(spark, output_root)
     outcomes = process(prepare(read_table(spark, data_dir, "uploads"), settings), workspace, settings)
     workspace.table("job_outcomes").upsert(outcomes, ["job_id"])

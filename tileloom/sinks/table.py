@@ -104,9 +104,9 @@ class Table:
         if len(self._live_commits(self.version)) > COMPACT_AFTER:
             self.replace(self.read())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version."""
-        commits = self._live_commits(self.version if version is None else version)
+    def read(self) -> DataFrame:
+        """The table as it is now; later changes do not show in the returned rows."""
+        commits = self._live_commits(self.version)
         if not commits:
             raise FileNotFoundError(f"no table at {self.folder.root}")
         rows, keys = self._scan(commits), commits[-1].keys
@@ -119,7 +119,7 @@ class Table:
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` before its first change."""
-        return self.read() if self.version else self.spark.createDataFrame([], like.schema).limit(0)
+        return self.read() if self.version else like.where("false")
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after an earlier version."""

@@ -34,6 +34,9 @@ ARRIVAL_COLUMNS = {
     "scene_objects": "modified_at",
 }
 
+# A batch may be a single inbox file; small row groups let many tasks read it.
+_SPLITTABLE = {"parquet.block.size": 8 << 20}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -121,7 +124,7 @@ def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name:
     first, last, _ = _arrivals(rows, arrival)
     for batch in range(1, REPLAY_BATCHES + 1):
         end = first + (last - first) * batch // REPLAY_BATCHES
-        inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end)
+        inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end, **_SPLITTABLE)
         run_to_end(service(stream_table(spark, inbox.folder.root, name), workspace=workspace, schedule=schedule))
 
 
@@ -140,7 +143,7 @@ def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     if files < REPLAY_BATCHES or inbox.version:
         _, last, count = _arrivals(rows, ARRIVAL_COLUMNS[name])
         undelivered = rows.where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, last))
-        inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES))
+        inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES), **_SPLITTABLE)
         folder, files = inbox.folder.root, len(inbox.read().inputFiles())
     return stream_table(workspace.spark, folder, name, ceil(files / REPLAY_BATCHES))
 
