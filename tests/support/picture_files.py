@@ -43,10 +43,15 @@ def png_file(image: np.ndarray, filters: tuple[int, ...] = (0,), palette: np.nda
     )
 
 
-def tiff_file(image: np.ndarray, order: str = "<", deflate: bool = False, extra: dict | None = None) -> bytes:
-    """Strips of 24 rows after the directory, so that a cut-off file keeps its header."""
+def tiff_file(
+    image: np.ndarray, order: str = "<", deflate: bool = False, extra: dict | None = None, tiled: bool = False
+) -> bytes:
+    """Strips of 24 rows, or tiles of 16x16, after the directory, so that a cut-off file keeps its header."""
     height, width, channels = image.shape
     strips = [image[top : top + 24].tobytes() for top in range(0, height, 24)]
+    if tiled:
+        padded = np.pad(image, ((0, 15), (0, 15), (0, 0)))
+        strips = [padded[y : y + 16, x : x + 16].tobytes() for y in range(0, height, 16) for x in range(0, width, 16)]
     strips = [zlib.compress(strip) for strip in strips] if deflate else strips
     data_start = 2048 + 8 * len(strips)
     tags = {
@@ -61,6 +66,9 @@ def tiff_file(image: np.ndarray, order: str = "<", deflate: bool = False, extra:
         279: ("I", [len(strip) for strip in strips]),
         **(extra or {}),
     }
+    if tiled:
+        del tags[278]
+        tags.update({322: ("H", [16]), 323: ("H", [16]), 324: tags.pop(273), 325: tags.pop(279)})
     head, values = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(tags)), b""
     for tag, (code, numbers) in sorted(tags.items()):
         packed = struct.pack(f"{order}{len(numbers)}{code}", *numbers)

@@ -35,6 +35,12 @@ def test_one_picture_with_its_id_and_a_settings_file(spark, folder, tmp_path, ro
     assert json.loads(next(Path(root).glob("records/*/SAT_1.json")).read_text())["tile_size"] == 64
 
 
+def test_files_that_share_an_id_are_reported(spark, folder, root, capsys):
+    (folder / "coast.tif").write_bytes(png_file(scenery(64, 64)))
+    assert main(["enhance", "--folder", str(folder), "--output-root", root], spark) == 0
+    assert "passed over 1 files" in capsys.readouterr().out
+
+
 def test_watching_a_folder_takes_only_new_files(spark, folder, root):
     watch = ["watch", "--folder", str(folder), "--output-root", root]
     assert main(watch, spark) == 0

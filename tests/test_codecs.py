@@ -54,10 +54,10 @@ def test_a_tall_png_is_unfiltered_across_bands(filters):
     assert (joined(png.bands, png_file(scenery(1100, 9), filters)) == scenery(1100, 9)).all()
 
 
-@given(IMAGES, st.sampled_from("<>"), st.booleans())
+@given(IMAGES, st.sampled_from("<>"), st.booleans(), st.booleans())
 @settings(deadline=None)
-def test_tiff_strips_are_read(image, order, deflate):
-    assert (joined(tiff.bands, tiff_file(image, order, deflate)) == image).all()
+def test_tiff_strips_and_tiles_are_read(image, order, deflate, tiled):
+    assert (joined(tiff.bands, tiff_file(image, order, deflate, tiled=tiled)) == image).all()
 
 
 def test_colour_modes_become_rgb():
@@ -92,6 +92,11 @@ def test_a_subsampled_jpeg_is_read_about_as_the_jvm_reads_it(spark, tmp_path):
     assert plain.metrics(decode_rgb(content), theirs)["psnr_db"] > 48
 
 
+def test_a_tiled_tiff_is_read_as_the_jvm_reads_it(spark, tmp_path):
+    content = tiff_file(scenery(40, 50), deflate=True, tiled=True)
+    assert (decode_rgb(content) == decoded_by_the_jvm(spark, tmp_path, {"tiled": content})["tiled"]).all()
+
+
 def test_other_encodings_can_be_read_through_the_jvm(spark, tmp_path):
     image = scenery(20, 30) // 128 * 255
     assert decode_rgb(converted_by_the_jvm(spark, tmp_path, image, "gif")) is None

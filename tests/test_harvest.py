@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import plain, plain_scenes
+from tests.support import awkward_tables, plain, plain_scenes
 from tests.support.tables import assert_same, at, collected, pick, rows_of, stored_files, write_tables
+from tileloom.folders import Folder
 from tileloom.kernels import png
 from tileloom.plans import harvest
 from tileloom.settings import HarvestRequest
@@ -50,15 +51,28 @@ def test_chosen_scenes_are_rendered_and_reported(spark, data_dir, root, workspac
     assert (report["examined"], report["rendered"]) == (len(plain_scenes.candidates(data_dir)), len(chosen))
 
 
-def test_a_restart_finishes_the_same_choice_without_rendering_twice(spark, awkward_dir, root):
-    first = collected(harvest.harvest_scenes(spark, awkward_dir, root, HarvestRequest(max_scenes=2)))
-    assert {row["scene_name"] for row in first} == {s["scene_name"] for s in plain_scenes.chosen_scenes(awkward_dir, 2)}
-    written = {path: path.stat().st_mtime_ns for path in stored_files(root).values()}
-
-    finished = collected(harvest.harvest_scenes(spark, awkward_dir, root))
-    assert len(finished) == len(plain_scenes.chosen_scenes(awkward_dir)) > 2
-    assert all(row in finished for row in first)
-    assert {path: path.stat().st_mtime_ns for path in written} == written
+def test_a_restart_finishes_the_same_choice_without_rendering_twice(spark, awkward_dir, tmp_path, root, monkeypatch):
+    request, create = HarvestRequest(max_scenes=2), Folder.create
+
+    def stop_after_rendering(folder, path, content):
+        if folder.root.endswith("/harvested_scenes"):
+            raise KeyboardInterrupt
+        create(folder, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "create", stop_after_rendering)
+        harvest.harvest_scenes(spark, awkward_dir, root, request)
+    chosen = plain_scenes.chosen_scenes(awkward_dir, 2)
+    done, lost = (plain_scenes.image_path(scene["scene_name"]) for scene in chosen)
+    for path in (lost, f"{lost}.json"):
+        stored_files(root)[path].unlink()
+    written_at = stored_files(root)[done].stat().st_mtime_ns
+
+    tables = awkward_tables.build()
+    tables["stored_files"].append((done, 1, at()))
+    finished = collected(harvest.harvest_scenes(spark, write_tables(tmp_path, **tables), root, request))
+    assert {row["sha256"] for row in finished} == {plain.sha256(scene["grey"]) for scene in chosen}
+    assert lost in stored_files(root) and stored_files(root)[done].stat().st_mtime_ns == written_at
 
 
 def test_a_request_can_name_its_areas(spark, awkward_dir):

@@ -70,6 +70,8 @@ def _enhance(spark: SparkSession, options: argparse.Namespace) -> int:
     ).first()
     rejected = workspace.table("rejected_files").read().count()
     print(f"enhanced {pictures} pictures in {tiles} tiles ({rate:.1f} tiles/s per core), rejected {rejected} files")
+    if superseded := files.count() - pictures - rejected:
+        print(f"passed over {superseded} files, because a later one of the same day has the same image id")
     return 0 if pictures else 1
 
 

@@ -1,4 +1,4 @@
-"""Reading and writing 8-bit TIFF files stored in raw or deflated strips."""
+"""Reading and writing 8-bit TIFF files stored raw or deflated, in strips or tiles."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ SIGNATURES = (b"II*\0", b"MM\0*")
 # Tag numbers of the TIFF and GeoTIFF standards.
 WIDTH, HEIGHT, BITS, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
 STRIP_OFFSETS, CHANNELS, STRIP_ROWS, STRIP_BYTES, PLANAR, PREDICTOR, PALETTE = 273, 277, 278, 279, 284, 317, 320
+TILE_WIDTH, TILE_HEIGHT, TILE_OFFSETS, TILE_BYTES = 322, 323, 324, 325
 PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS = 33550, 33922, 34735, 34736, 34737
 MAP_TAGS = (PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS)
 
@@ -51,16 +52,21 @@ def bands(content: bytes) -> Iterator[np.ndarray]:
     if not interleaved_bytes or compression not in (_RAW, _DEFLATE, _OLD_DEFLATE) or photometric > _INDEXED:
         raise ValueError("unsupported kind of TIFF")
 
-    strip_rows = first(STRIP_ROWS, height)
-    for strip, top in enumerate(range(0, height, strip_rows)):
-        samples = min(strip_rows, height - top) * width * channels
-        start = tags[STRIP_OFFSETS][strip]
-        data = memoryview(content)[start : start + tags[STRIP_BYTES][strip]]
+    # A strip is a tile as wide as the picture.
+    piece_width, piece_height = first(TILE_WIDTH, width), first(TILE_HEIGHT, first(STRIP_ROWS, height))
+    offsets, sizes = tags.get(TILE_OFFSETS) or tags[STRIP_OFFSETS], tags.get(TILE_BYTES) or tags[STRIP_BYTES]
+    across = -(-width // piece_width)
+
+    def piece(number: int, rows: int) -> np.ndarray:
+        data, count = memoryview(content)[offsets[number] :][: sizes[number]], rows * piece_width * channels
         if compression != _RAW:
-            data = zlib.decompressobj().decompress(data, samples + 1)
-        band = np.frombuffer(data, np.uint8, samples).reshape(-1, width, channels)
-        if first(PREDICTOR, 1) == 2:
-            band = band.cumsum(axis=1, dtype=np.uint8)
+            data = zlib.decompressobj().decompress(data, count + 1)
+        samples = np.frombuffer(data, np.uint8, count).reshape(rows, piece_width, channels)
+        return samples.cumsum(axis=1, dtype=np.uint8) if first(PREDICTOR, 1) == 2 else samples
+
+    for row, top in enumerate(range(0, height, piece_height)):
+        pieces = [piece(row * across + column, min(piece_height, height - top)) for column in range(across)]
+        band = (np.hstack(pieces) if across > 1 else pieces[0])[:, :width]
         if photometric == _INDEXED:
             band = (np.reshape(tags[PALETTE], (3, 256)).T >> 8).astype(np.uint8)[band[:, :, 0]]
         yield 255 - band if photometric == _WHITE_IS_ZERO else band

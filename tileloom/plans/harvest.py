@@ -51,8 +51,8 @@ def harvest_scenes(
     Writes a grey PNG file per scene and the tables `harvest_outcomes`, `fetch_list`, `harvested_scenes` and
     `harvest_report`.
 
-    The draw is by the hash of the scene's name, so a restart makes the same choice. It renders only the
-    scenes whose picture has no receipt in the store yet.
+    The draw is by the hash of the scene's name and therefore repeatable. A restart under the same `output_root`
+    continues the stored choice, and renders only the scenes whose picture has no receipt yet.
     """
     return _harvest(Workspace(spark, output_root), data_dir, request, layout).drop("store_error")
 
@@ -194,28 +194,37 @@ def _outcomes(spark: SparkSession, data_dir: str, request: HarvestRequest, layou
 
 
 def _harvest(workspace: Workspace, data_dir: str, request: HarvestRequest, layout: StoreLayout) -> DataFrame:
-    spark = workspace.spark
-    outcomes = workspace.publish("harvest_outcomes", _outcomes(spark, data_dir, request, layout))
-    chosen = (
-        one_per_key(outcomes.where("outcome = 'ready'"), ["scene_name"], "prefix")
-        .orderBy(F.sha2("scene_name", 256))
-        .limit(request.max_scenes)
-        .withColumn("image_path", paths.scene_image_path(layout, request.band))
-        .selectExpr("*", "concat(image_path, '.json') AS receipt_path")
-    )
-    chosen = checkpoint(_with_receipts(chosen, workspace, layout))
+    """The report is written last and marks its choice as finished; until then the same request continues it."""
+    spark, choice, report = workspace.spark, workspace.table("harvest_choice"), workspace.table("harvest_report")
+    unfinished = choice.version and not report.has_reached(choice.version)
+    if not unfinished or choice.read().where(F.col("request") == repr(request)).isEmpty():
+        outcomes = workspace.publish("harvest_outcomes", _outcomes(spark, data_dir, request, layout))
+        choice.replace(_draw(outcomes, request, layout))
+    chosen = _with_receipts(choice.read(), workspace, layout)
 
     objects = likely_objects(read_table(spark, data_dir, "scene_objects"), request)
     to_fetch = _files_of(chosen.where("NOT downloaded"), objects, layout)
     workspace.table("fetch_list").replace(to_fetch.select("scene_name", "object_key", "size_bytes", "local_path"))
 
     scenes = _render(chosen, _band_lines(spark, data_dir, request), workspace)
-    rendered = scenes.agg(F.expr("count_if(store_error IS NULL)")).scalar()
-    report = outcomes.agg(F.count("*").alias("examined"), F.expr("count_if(outcome = 'ready') AS ready"))
-    workspace.table("harvest_report").replace(report.withColumn("rendered", rendered))
+    rendered = scenes.selectExpr("count_if(store_error IS NULL)").scalar()
+    examined = workspace.table("harvest_outcomes").read()
+    counts = examined.selectExpr("count(*) AS examined", "count_if(outcome = 'ready') AS ready")
+    report.replace(counts.withColumn("rendered", rendered), mark=choice.version)
     return scenes
 
 
+def _draw(outcomes: DataFrame, request: HarvestRequest, layout: StoreLayout) -> DataFrame:
+    """A scene filed under several days counts once, with its smallest prefix."""
+    return (
+        one_per_key(outcomes.where("outcome = 'ready'"), ["scene_name"], "prefix")
+        .orderBy(F.sha2("scene_name", 256))
+        .limit(request.max_scenes)
+        .withColumns({"image_path": paths.scene_image_path(layout, request.band), "request": F.lit(repr(request))})
+        .selectExpr("*", "concat(image_path, '.json') AS receipt_path")
+    )
+
+
 def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Write the picture and then the receipt of each chosen scene that has no receipt yet."""
     unrendered = chosen.where("receipt IS NULL").select("scene_name", "image_path", "receipt_path")
@@ -245,7 +254,8 @@ def _with_receipts(chosen: DataFrame, workspace: Workspace, layout: StoreLayout)
     if not workspace.folder.exists(layout.scenes_dir):
         return chosen.withColumn("receipt", F.lit(None).cast(_RECEIPT))
     receipt = F.from_json(F.col("content").cast("string"), _RECEIPT)
-    return read_files(chosen, workspace.store, "receipt_path").withColumn("receipt", receipt).drop("content")
+    looked_up = read_files(chosen, workspace.store, "receipt_path")
+    return checkpoint(looked_up.withColumn("receipt", receipt).drop("content"))
 
 
 def _files_of(scenes: DataFrame, objects: DataFrame, layout: StoreLayout) -> DataFrame:

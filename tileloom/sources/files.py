@@ -30,7 +30,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_folder_as_png(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_folder`, but decoded by Spark's image source and handed on as PNG files that arrive now.
 
-    This is slower and keeps neither the original bytes nor map tags, but it also reads GIF, LZW and tiled
+    This is slower and keeps neither the original bytes nor map tags, but it also reads GIF, LZW
     TIFF, interlaced PNG and progressive JPEG. What it cannot decode gets empty content.
     """
 
