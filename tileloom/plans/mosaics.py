@@ -182,11 +182,9 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
     nothing. Returns the table of blocks.
     """
     history, blocks = workspace.table("tile_history"), workspace.table("merged_blocks")
-    incoming = current_tiles(attempts)
-    if history.version:
-        best = history.read().groupBy(*TILE_KEY).agg(F.max("attempt").alias("best"))
-        incoming = incoming.join(best, TILE_KEY, "left").where("best IS NULL OR attempt > best").drop("best")
-    history.append(incoming)
+    best = history.matching(attempts, *TILE_KEY).groupBy(*TILE_KEY).agg(F.max("attempt").alias("best"))
+    incoming = current_tiles(attempts).join(best, TILE_KEY, "left")
+    history.append(incoming.where("best IS NULL OR attempt > best").drop("best"))
 
     attempt_key = [*TILE_KEY, "attempt"]
     news = history.appended_since(blocks.mark or 0).select(*attempt_key, *TILE_PLACE)
@@ -195,7 +193,7 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
     places = checkpoint(one_per_key(places, TILE_KEY, "attempt DESC"))
     plan = mosaics.plan_blocks(places).select(*BLOCK_KEY, "tiles", "block_height", "block_width")
     if blocks.version:
-        plan = checkpoint(_outdated(plan, blocks.read().join(touched, "mosaic_id", "left_semi"), news))
+        plan = checkpoint(_outdated(plan, blocks.matching(touched, "mosaic_id"), news))
         places = mosaics.tile_parts(places).join(plan, BLOCK_KEY, "left_semi")
 
     needed = history.read() if history.version == 1 else history.fetch(places, attempt_key)

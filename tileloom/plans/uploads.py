@@ -137,7 +137,7 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
 
     entries = jobs.where(queued).select("job_id", "stored_path", "filename", "params", "uploaded_at")
     queue = workspace.table("job_queue")
-    queue.append(entries.join(queue.read_or_empty(entries), "job_id", "left_anti"))
+    queue.append(entries.join(queue.matching(entries, "job_id"), "job_id", "left_anti"))
     refused = jobs.where(~queued).selectExpr("job_id", "filename", "params", "status AS reason", "store_error")
     workspace.table("refused_uploads").upsert(refused, ["job_id"])
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")

@@ -121,6 +121,10 @@ class Table:
         """The table, or no rows with the columns of `like` before its first change."""
         return self.read() if self.version else like.where("false")
 
+    def matching(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The table's rows whose keys occur in `rows`. For a small batch of them the table is not shuffled."""
+        return self.read_or_empty(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after an earlier version."""
         return self._scan([self._commit(later) for later in range(version + 1, self.version + 1)]).drop("commit", FILE)

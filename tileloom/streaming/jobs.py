@@ -72,16 +72,16 @@ def serve_timeout_alerts(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.drop("result", "received_at"), mark=batch_id)
-        past, jobs = history.read(), run_marks(batch).select("job_id").distinct()
+        jobs = run_marks(batch).select("job_id").distinct()
         suspects = (
-            runs(past.join(jobs, "job_id", "left_semi"))
+            runs(history.matching(jobs, "job_id"))
             .withColumn("deadline", seconds_later("started_at", limit))
             .where("ended_at IS NULL OR ended_at > deadline")
             .selectExpr("event_id", "job_id", "started_at", "deadline", "ended_at IS NULL AS still_open")
         )
         others = watched.read_or_empty(suspects).join(jobs, "job_id", "left_anti")
         watched.replace(suspects.unionByName(others), mark=batch_id)
-        alerts.replace(watched.read().where(F.col("deadline") < present(past)), mark=batch_id)
+        alerts.replace(watched.read().where(F.col("deadline") < present(history.read())), mark=batch_id)
 
     return start(events, "timeout_alerts", on_batch, workspace, schedule)
 
@@ -145,7 +145,7 @@ def serve_turnarounds(
     answered = waiting.join(endings, ["job_id", "period"]).where(in_time).drop("period")
 
     def earliest_endings(news: DataFrame) -> DataFrame:
-        known = table.read_or_empty(news).join(news, "job_id", "left_semi").select(*news.columns)
+        known = table.matching(news, "job_id").select(*news.columns)
         ending = "min(struct(ended_at, event_id, end_state)) FILTER (WHERE ended_at IS NOT NULL) AS ending"
         return (
             news.union(known)

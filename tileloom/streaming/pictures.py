@@ -34,7 +34,7 @@ def serve_uploads(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not outcomes.has_reached(batch_id):
-            unseen = prepare(batch, settings).join(outcomes.read_or_empty(batch), "job_id", "left_anti")
+            unseen = prepare(batch, settings).join(outcomes.matching(batch, "job_id"), "job_id", "left_anti")
             outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id)
 
     return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
@@ -66,7 +66,7 @@ def serve_latest_pictures(
         changes = verdicts.selectExpr("image_id", "1L AS files", "bigint(verdict != 'valid') AS rejected_files")
         winners = last_good_files(verdicts, ["image_id"])
         if latest.version:
-            known = checkpoint(latest.read().join(verdicts, "image_id", "left_semi"))
+            known = checkpoint(latest.matching(verdicts, "image_id"))
             changes = changes.unionByName(known, allowMissingColumns=True)
             is_newer = "winner IS NULL OR (arrived_at, file_id) > (winner.arrived_at, winner.file_id)"
             winners = winners.join(known, "image_id", "left").where(is_newer).select(*winners.columns)
