@@ -14,6 +14,7 @@ from tests.support.tables import assert_same, at, collected, pick, rows_of, stor
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import decode_rgb, map_fields
 from tileloom.models.registry import load_model
+from tileloom.operators.enhancer import Enhancer
 from tileloom.plans import enhancement
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings
 
@@ -84,6 +85,12 @@ def test_tiles_that_the_model_fails_on_are_reported_and_blend_back_exactly(spark
     assert json.loads(stored_files(root)[row["metadata_path"]].read_text())["error"] == "the model failed on 4 tiles"
 
 
+@pytest.mark.parametrize(("side", "pictures", "spread"), [(2000, 1, False), (10_000, 3, True), (10_000, 5000, False)])
+def test_only_pictures_that_would_hold_up_the_job_are_spread(spark, workspace, side, pictures, spread):
+    sizes = spark.range(pictures).selectExpr(f"{side} height", f"{side} width", "512 tile_size", "32 overlap")
+    assert (Enhancer(DEFAULT_SETTINGS, workspace.store).spread_above(sizes) is not None) == spread
+
+
 def test_an_image_id_cannot_lead_out_of_the_store(spark, tmp_path, root, workspace):
     enhancement.enhance_images(spark, one_picture(tmp_path / "in", scenery(64, 64), "../../../../out"), root)
     assert not list(tmp_path.rglob("out*"))

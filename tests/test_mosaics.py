@@ -13,6 +13,7 @@ from tileloom.kernels.decoding import decode_rgb
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK_KEY, seams
 from tileloom.plans import mosaics
+from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.table import Table
 from tileloom.sources.tables import read_table
 
@@ -59,6 +60,14 @@ def test_enhanced_mosaics_are_measured_on_covered_pixels(spark, data_dir):
     assert_same(mosaics.enhance_mosaics(spark, data_dir), expected)
 
 
+def test_a_mosaic_record_counts_the_tiles_that_the_model_failed_on(spark, awkward_dir, root, workspace):
+    mosaics.enhance_mosaics(spark, awkward_dir, root, Settings(model=ModelSettings("stencil16")))
+    assert dict(workspace.table("mosaic_records").read().select("mosaic_id", "failed_tiles").collect()) == {
+        mosaic_id: sum(bool(member["height"] % 16 or member["width"] % 16) for member in tiles)
+        for mosaic_id, tiles in by_mosaic(current_tiles(awkward_dir)).items()
+    }
+
+
 def test_exported_files_hold_the_mosaics(spark, data_dir, root):
     exports, stored = mosaics.export_mosaic_pictures(spark, data_dir, root), stored_files(root)
     expected = []

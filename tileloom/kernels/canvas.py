@@ -64,7 +64,7 @@ class Canvas:
 
 
 def blend_area(
-    y: int, x: int, height: int, width: int, tiles: Sequence[Placed], blending: str, sigma_ratio: float
+    y: int, x: int, height: int, width: int, tiles: Sequence[Placed], blending: str, sigma_ratio: float | None = None
 ) -> np.ndarray:
     """What a `Canvas` gives for whole tiles (y, x, samples) that are all at hand, in index order.
 

@@ -25,19 +25,25 @@ def median(image: np.ndarray) -> np.ndarray:
     """The 3x3 median of each channel.
 
     With every column of three sorted, it is the middle one of the largest low, the middle mid and the
-    smallest high of three adjacent columns.
+    smallest high of three adjacent columns. Neighbours are offsets into one flat array, which numpy
+    handles much faster than many short rows.
     """
+    height, width, channels = image.shape
     padded = np.concatenate([image[:, :1], image, image[:, -1:]], axis=1)
-    padded = np.concatenate([padded[:1], padded, padded[-1:]])
-    above, here, below = padded[:-2], padded[1:-1], padded[2:]
-    low = np.minimum(np.minimum(above, here), below)
-    high = np.maximum(np.maximum(above, here), below)
-    mid = _middle(above, here, below)
-    return _middle(
-        np.maximum(np.maximum(low[:, :-2], low[:, 1:-1]), low[:, 2:]),
-        _middle(mid[:, :-2], mid[:, 1:-1], mid[:, 2:]),
-        np.minimum(np.minimum(high[:, :-2], high[:, 1:-1]), high[:, 2:]),
+    flat = np.concatenate([padded[:1], padded, padded[-1:], padded[-1:]]).ravel()
+    pitch = (width + 2) * channels
+    above, here, below = (flat[row * pitch : (row + height) * pitch + 2 * channels] for row in range(3))
+    low, high = np.minimum(above, here), np.maximum(above, here)
+    mid = np.maximum(low, np.minimum(high, below))
+    np.minimum(low, below, out=low)
+    np.maximum(high, below, out=high)
+    left, centre, right = slice(-2 * channels), slice(channels, -channels), slice(2 * channels, None)
+    medians = _middle(
+        np.maximum(np.maximum(low[left], low[centre]), low[right]),
+        _middle(mid[left], mid[centre], mid[right]),
+        np.minimum(np.minimum(high[left], high[centre]), high[right]),
     )
+    return np.ascontiguousarray(medians.reshape(height, width + 2, channels)[:, :width])
 
 
 def blur(image: np.ndarray) -> np.ndarray:
@@ -63,12 +69,10 @@ def blur(image: np.ndarray) -> np.ndarray:
 
 def unsharp_mask(image: np.ndarray, blurred: np.ndarray, percent: int, threshold: int) -> np.ndarray:
     """Push samples away from their blurred value wherever the two differ by more than the threshold."""
-    detail = image.astype(np.int16)
-    detail -= blurred
-    detail += 255
-    result = _boosts(percent, threshold).take(detail)
-    result += image
-    return result.clip(np.int16(0), np.int16(255), out=result).astype(np.uint8)
+    pairs = image.astype(np.uint16)
+    pairs <<= 8
+    pairs |= blurred
+    return _sharpened(percent, threshold).take(pairs, mode="clip")
 
 
 def sharpen(image: np.ndarray) -> np.ndarray:
@@ -84,11 +88,12 @@ def _middle(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=64)
-def _boosts(percent: int, threshold: int) -> np.ndarray:
-    """What is added to a sample for each difference from -255 to 255."""
-    detail = np.arange(-255, 256)
-    boost = np.sign(detail) * (abs(detail) * percent // 100)
-    return np.where(abs(detail) > threshold, boost, 0).clip(-255, 255).astype(np.int16)
+def _sharpened(percent: int, threshold: int) -> np.ndarray:
+    """The result for every sample (rows) and blurred sample (columns). The push is truncated toward zero."""
+    sample, blurred = np.ogrid[:256, :256]
+    detail = sample - blurred
+    push = np.sign(detail) * (abs(detail) * percent // 100)
+    return np.where(abs(detail) > threshold, sample + push, sample).clip(0, 255).astype(np.uint8)
 
 
 @lru_cache(maxsize=512)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import product
 
 import numpy as np
 
@@ -13,48 +14,38 @@ BOX_WINDOW = (1.0,) * 7
 GAUSSIAN_WINDOW = tuple(np.exp(-(np.arange(-5, 6) ** 2) / (2 * 1.5**2)).tolist())
 SCALE_EXPONENTS = (0.0448, 0.2856, 0.3001, 0.2363, 0.1333)
 
-_SPAN = 48
-
-
-def to_planes(image: np.ndarray) -> np.ndarray:
-    return image.transpose(2, 0, 1).astype(np.float64, order="C")
+_SPAN = 64
 
 
 def window_terms(
     first: np.ndarray, second: np.ndarray, window: tuple[float, ...], variance_factor: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The brightness term and the contrast-structure term of every window that lies wholly inside two planes."""
-    a, b = _window_means(first, window), _window_means(second, window)
-    product, power = a * b, a * a + b * b
-    covariance = _window_means(first * second, window) - product
-    variances = _window_means(first * first + second * second, window) - power
-    stabiliser = C2 / variance_factor
-    return (2 * product + C1) / (power + C1), (2 * covariance + stabiliser) / (variances + stabiliser)
-
-
-def half_scale(planes: np.ndarray) -> np.ndarray:
+    """The brightness and the contrast-structure term, channels first, of every window wholly inside two pictures.
+
+    Windows are taken in squares that stay in the cache; their means are two products with a banded matrix.
+    """
+    matrix, reach, stabiliser = _sliding_matrix(window), len(window) - 1, C2 / variance_factor
+    height, width, channels = first.shape
+    brightness, structure = np.empty((2, channels, height - reach, width - reach))
+    for y, x in product(range(0, height - reach, _SPAN), range(0, width - reach, _SPAN)):
+        rows, columns = min(_SPAN, height - reach - y), min(_SPAN, width - reach - x)
+        values = np.empty((4, channels, rows + reach, columns + reach))
+        for place, image in enumerate((first, second)):
+            values[place] = image[y : y + rows + reach, x : x + columns + reach].transpose(2, 0, 1)
+        values[2], values[3] = values[0] * values[1], values[0] ** 2 + values[1] ** 2
+        lines = (matrix[:rows, : rows + reach] @ values).reshape(-1, columns + reach)
+        a, b, ab, squares = (lines @ matrix[:columns, : columns + reach].T).reshape(4, channels, rows, columns)
+        cross, power = a * b, a * a + b * b
+        brightness[:, y : y + rows, x : x + columns] = (2 * cross + C1) / (power + C1)
+        structure[:, y : y + rows, x : x + columns] = (2 * (ab - cross) + stabiliser) / (squares - power + stabiliser)
+    return brightness, structure
+
+
+def half_scale(image: np.ndarray) -> np.ndarray:
     """The unrounded means of 2x2 squares; an odd last row or column is dropped."""
-    height, width = planes.shape[1] // 2 * 2, planes.shape[2] // 2 * 2
-    rows = planes[:, 0:height:2] + planes[:, 1:height:2]
-    return (rows[:, :, 0:width:2] + rows[:, :, 1:width:2]) / 4
-
-
-def _window_means(planes: np.ndarray, window: tuple[float, ...]) -> np.ndarray:
-    """A separable weighted mean, as products with short pieces of a banded matrix."""
-    matrix, reach = _sliding_matrix(window), len(window) - 1
-    channels, height, width = planes.shape
-    lines = np.empty((channels, height - reach, width))
-    for start in range(0, height - reach, _SPAN):
-        count = min(_SPAN, height - reach - start)
-        source = planes[:, start : start + count + reach]
-        np.matmul(matrix[:count, : count + reach], source, out=lines[:, start : start + count])
-    lines = lines.reshape(-1, width)
-    means = np.empty((len(lines), width - reach))
-    for start in range(0, width - reach, _SPAN):
-        count = min(_SPAN, width - reach - start)
-        source = lines[:, start : start + count + reach]
-        np.matmul(source, matrix[:count, : count + reach].T, out=means[:, start : start + count])
-    return means.reshape(channels, height - reach, width - reach)
+    height, width = image.shape[0] // 2 * 2, image.shape[1] // 2 * 2
+    rows = np.add(image[0:height:2], image[1:height:2], dtype=np.float64)
+    return (rows[:, 0:width:2] + rows[:, 1:width:2]) / 4
 
 
 @cache

@@ -1,8 +1,8 @@
 """Enhancing many pictures at once: cut, run the model on each tile, blend, compare and encode.
 
-Most pictures are small. The task that reads such a file finishes it, so its pixels are never shuffled.
-A picture with more work than `Settings.task_pixels` is only decoded and cut there; its tiles are spread
-over the cluster and blended block by block. Both routes give the same bytes.
+Normally the task that reads a file finishes it, one row of tiles at a time, and no pixel is shuffled.
+A picture that would hold up the job is only decoded and cut there: its tiles are spread over the cluster
+and blended block by block. Both routes give the same bytes, and neither holds a large picture in memory.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -23,20 +23,25 @@ from tileloom.functions.quality import psnr, ssim
 from tileloom.kernels import png, raster
 from tileloom.kernels.canvas import blend_area
 from tileloom.kernels.decoding import open_picture
-from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, tile_pieces, with_block_sizes
+from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, is_first_piece, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
 from tileloom.operators.rows import Row, map_groups, map_rows
 from tileloom.operators.tiles import TILE_KEY, run_model
 from tileloom.settings import ModelSettings, Settings
-from tileloom.sinks.files import PAYLOAD, attempt_write, pack, unpack
+from tileloom.sinks.files import MAX_INLINE_BYTES, PAYLOAD, attempt_write, pack, unpack
 from tileloom.store import Store
 
+# Below this many tile pixels, shuffling a picture costs more than it can save.
+MIN_SPREAD_PIXELS = 8_000_000
+# Above it, a picture is spread if it is more than this part of one core's share of the whole job.
+MAX_SHARE_OF_CORE = 0.25
+
 # Counted per tile and added up per picture.
 _TALLIES = ("model_seconds", "failed_tiles", "unsaved_tiles")
 _TALLY_COLUMNS = "model_seconds DOUBLE, failed_tiles BIGINT, unsaved_tiles BIGINT"
 _OPENED_COLUMNS = f"original {PAYLOAD}, started_at DOUBLE"
 _CLOSED_COLUMNS = f"{raster.MOMENT_COLUMNS}, sha256 STRING, enhanced {PAYLOAD}, total_seconds DOUBLE"
-_INPUT_ONLY = ["content", "grid", "small"]
+_INPUT_ONLY = ["content", "grid", "work"]
 _UNCHANGED = ModelSettings("identity")
 
 
@@ -55,7 +60,7 @@ class Enhancer:
     keep_original: bool = False
     tile_store: Store | None = None
 
-    def apply(self, pictures: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
+    def apply(self, pictures: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
         """One row per decodable picture, with `content` replaced by the result and its measures.
 
         Pictures need a unique `key`, `content`, `height`, `width`, `tile_size`, `overlap` and `blending`.
@@ -63,36 +68,58 @@ class Enhancer:
         `ssim`, `sha256`, the payload `enhanced`, `model_seconds`, `total_seconds`, `failed_tiles` (the
         model raised) and `unsaved_tiles` (the tile store refused).
 
-        `sizes` may give the pictures' stored rows without content. If none is large, that route is left out.
+        `sizes` gives the same pictures from a source that is cheap to read, for `spread_above`.
         """
-        edge = self.settings.edge
-        fits_one_task = tile_pixels(edge) <= self.settings.task_pixels
+        edge, limit = self.settings.edge, self.spread_above(sizes)
         planned = pictures.select(
             F.expr(f"{key} AS mosaic_id"),
             F.expr("struct(* EXCEPT (content)) AS picture"),
             "content",
             tile_grid(edge).alias("grid"),
-            fits_one_task.alias("small"),
+            tile_pixels(edge).alias("work"),
         )
+        ordinary = planned if limit is None else planned.where(f"work <= {limit}")
         columns = f"{_OPENED_COLUMNS}, {_TALLY_COLUMNS}, {_CLOSED_COLUMNS}"
-        results = map_rows(planned.where("small"), self._enhance_in_task, columns, _INPUT_ONLY)
-        if sizes is None or sizes.where(~fits_one_task).count():
-            results = results.unionByName(self._enhance_across_cluster(planned.where("NOT small"), results.columns))
+        results = map_rows(ordinary, self._enhance_in_task, columns, _INPUT_ONLY)
+        if limit is not None:
+            large = planned.where(f"work > {limit}")
+            results = results.unionByName(self._enhance_across_cluster(large, results.columns))
         return (
             results.selectExpr("picture.*", "* EXCEPT (picture, mosaic_id, started_at)")
             .withColumns({"num_tiles": tile_count(edge).cast("int"), "psnr_db": psnr(), "ssim": ssim()})
             .drop(*raster.MOMENTS)
         )
 
+    def spread_above(self, sizes: DataFrame) -> int | None:
+        """The tile pixels above which a picture is spread over the cluster, or None if no picture has so many."""
+        work = sizes.select(tile_pixels(self.settings.edge).alias("work"))
+        total, largest = work.selectExpr("nvl(sum(work), 0)", "nvl(max(work), 0)").first()
+        if (limit := self.settings.task_pixels) is None:
+            per_core = total / sizes.sparkSession.sparkContext.defaultParallelism
+            limit = max(MIN_SPREAD_PIXELS, int(MAX_SHARE_OF_CORE * per_core))
+        return limit if largest > limit else None
+
     def _enhance_in_task(self, rows: Iterator[Row]) -> Iterator[Row]:
-        for row, bands in self._open(rows, stage_original=False):
-            image = np.concatenate(list(bands))
-            tiles = self._infer({**row, **tile} for tile in cut([image], row["grid"]))
-            tiles = sorted(tiles, key=itemgetter("tile_index"))
-            placed = [(tile["y"], tile["x"], tile["result"]) for tile in tiles]
-            result = blend_area(0, 0, *image.shape[:2], placed, row["picture"]["blending"], self.settings.sigma_ratio)
-            tallies = {name: sum(tile[name] for tile in tiles) for name in _TALLIES}
-            yield {**self._compare(row, image, result), **tallies, **self._close(row, [result])}
+        for row, tiles in self._open(rows, MAX_INLINE_BYTES):
+            totals = Counter()
+            closed = self._close(row, self._blend_bands(row, tiles, totals))
+            yield {**closed, **totals}
+
+    def _blend_bands(self, row: Row, tiles: Iterator[Row], totals: Counter) -> Iterator[np.ndarray]:
+        """The result band by band. Only the tiles that reach the current band are held."""
+        height, width, _ = _shape(row)
+        grid, reaching = row["grid"], []
+        for top in range(0, height, BLOCK):
+            starting = len(grid["xs"]) * sum(top <= y < top + BLOCK for y in grid["ys"])
+            fresh = sorted(self._infer(islice(tiles, starting)), key=itemgetter("tile_index"))
+            reaching = [tile for tile in reaching if tile["y"] + tile["height"] > top] + fresh
+            originals = [(tile["y"], tile["x"], raster.as_image(tile["pixels"], tile["width"])) for tile in reaching]
+            results = [(tile["y"], tile["x"], tile["result"]) for tile in reaching]
+            area = top, 0, min(BLOCK, height - top), width
+            band = blend_area(*area, results, row["picture"]["blending"], self.settings.sigma_ratio)
+            totals.update(self._compare(row, blend_area(*area, originals, "none"), band))
+            totals.update({name: sum(tile[name] for tile in fresh) for name in _TALLIES})
+            yield band
 
     def _enhance_across_cluster(self, planned: DataFrame, result_columns: list[str]) -> DataFrame:
         tiles = map_rows(planned, self._cut, f"{_OPENED_COLUMNS}, {TILE_COLUMNS}", _INPUT_ONLY)
@@ -104,8 +131,9 @@ class Enhancer:
         return map_groups(blocks, ["mosaic_id"], ["block_y", "block_x"], self._join_blocks, _CLOSED_COLUMNS, drops)
 
     def _cut(self, rows: Iterator[Row]) -> Iterator[Row]:
-        for row, bands in self._open(rows, stage_original=True):
-            yield from ({**row, **tile} for tile in cut(bands, row["grid"]))
+        """The original is always staged here, so that it travels with each tile as an address."""
+        for _, tiles in self._open(rows, max_inline_bytes=0):
+            yield from tiles
 
     def _both_layers(self, tiles: Iterator[Row]) -> Iterator[Row]:
         for tile in self._infer(tiles):
@@ -115,7 +143,7 @@ class Enhancer:
         tallies = Counter(dict.fromkeys(_TALLIES, 0))
 
         def counted(piece: Row) -> Row:
-            if piece["part_top"] == piece["part_left"] == 0:
+            if is_first_piece(piece):
                 tallies.update({name: piece[name] for name in _TALLIES})
             return piece
 
@@ -136,16 +164,14 @@ class Enhancer:
         closed = self._close(first, raster.bands(map(placed, chain([first], blocks)), _shape(first)))
         yield {**closed, **totals}
 
-    def _open(self, rows: Iterator[Row], stage_original: bool) -> Iterator[tuple[Row, Iterable[np.ndarray]]]:
-        """Decode the pictures. A staged original travels with each tile as an address, not as bytes."""
+    def _open(self, rows: Iterator[Row], max_inline_bytes: int) -> Iterator[tuple[Row, Iterator[Row]]]:
+        """Each decodable picture's row and its tiles, which carry the row's columns too."""
         for row in rows:
             row["started_at"] = time.time()
             content = b"".join(unpack(row.pop("content")))
-            if (bands := open_picture(content)) is None:
-                continue
-            if self.keep_original:
-                row["original"] = pack([content], self.scratch, 0 if stage_original else len(content))
-            yield row, bands
+            if (bands := open_picture(content)) is not None:
+                row["original"] = pack([content], self.scratch, max_inline_bytes) if self.keep_original else None
+                yield row, cut(row, bands)
 
     def _infer(self, tiles: Iterable[Row]) -> Iterator[Row]:
         for use_model, run in groupby(tiles, lambda tile: tile["picture"].get("use_model", True)):
@@ -162,6 +188,7 @@ class Enhancer:
         return True
 
     def _compare(self, row: Row, before: np.ndarray, after: np.ndarray) -> dict[str, int]:
+        """The sums for a part of the picture that starts at an even row and column."""
         height, width, _ = _shape(row)
         if height * width > self.settings.halve_metrics_above:
             before, after = raster.halve(before), raster.halve(after)

@@ -81,26 +81,38 @@ def blend(tiles: DataFrame, blending: str, sigma_ratio: float, plan: DataFrame |
 
 
 def enhance_and_blend(tiles: DataFrame, settings: Settings) -> DataFrame:
-    """Like `blend` after running the model on each tile, with the sums that compare it to the plain blend."""
+    """Like `blend` after running the model on each tile.
+
+    Blocks also get the sums that compare them with the plain blend on the covered pixels, and the number of
+    `failed_tiles` starting in them that the model raised on.
+    """
 
     def infer(partition: Iterator[Row]) -> Iterator[Row]:
         for tile in run_model(partition, settings.model):
-            yield {**tile, "before": tile["pixels"], "pixels": raster.to_bytes(tile["result"])}
+            layers = {"before": tile["pixels"], "pixels": raster.to_bytes(tile["result"])}
+            yield {**tile, **layers, "failed": tile["route"] == "passthrough"}
 
     def step(pieces: Iterator[Row]) -> Iterator[Row]:
-        covered = np.zeros((BLOCK, BLOCK), bool)
+        covered, counts = np.zeros((BLOCK, BLOCK), bool), {"failed_tiles": 0}
 
-        def marking(piece: Row) -> Row:
+        def counted(piece: Row) -> Row:
             top, left = _place_in_block(piece)
             covered[top : top + piece["part_height"], left : left + piece["part_width"]] = True
+            counts["failed_tiles"] += piece["failed"] and is_first_piece(piece)
             return piece
 
         layers = dict.fromkeys(("before", "pixels"), settings.blending)
-        block, (before, after) = blend_pieces(map(marking, pieces), layers, settings.sigma_ratio)
-        yield {**_with_pixels(block, after), **raster.moments(before, after), "samples": 3 * int(covered.sum())}
+        block, (before, after) = blend_pieces(map(counted, pieces), layers, settings.sigma_ratio)
+        counts["samples"] = 3 * int(covered.sum())
+        yield {**_with_pixels(block, after), **raster.moments(before, after), **counts}
+
+    pieces = tile_pieces(map_rows(tiles, infer, "before BINARY, failed BOOLEAN"), ("before", "pixels"))
+    return _map_blocks(pieces, plan_blocks(tiles), step, raster.MOMENT_COLUMNS, "failed_tiles BIGINT")
+
 
-    pieces = tile_pieces(map_rows(tiles, infer, "before BINARY"), ("before", "pixels"))
-    return _map_blocks(pieces, plan_blocks(tiles), step, raster.MOMENT_COLUMNS)
+def is_first_piece(piece: Row) -> bool:
+    """True for exactly one piece of each tile, which lets blocks count things per tile."""
+    return piece["part_top"] == piece["part_left"] == 0
 
 
 def blend_pieces(

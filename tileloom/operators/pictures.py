@@ -89,23 +89,23 @@ def cut_pictures(pictures: DataFrame, key: str, edge: str) -> DataFrame:
     def step(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
             if (bands := open_picture(picture["content"])) is not None:
-                for tile in cut(bands, picture["grid"]):
+                for tile in cut(picture, bands):
                     samples = np.frombuffer(tile["pixels"], np.uint8)
-                    yield {**tile, key: picture[key], "sample_sum": raster.sample_sum(samples)}
+                    yield {**tile, "sample_sum": raster.sample_sum(samples)}
 
     planned = pictures.select(key, "content", tile_grid(edge).alias("grid"))
     tiles = map_rows(planned, step, f"{TILE_COLUMNS}, sample_sum BIGINT", ["content", "grid"])
     return tiles.withColumn("sha256", F.sha2("pixels", 256))
 
 
-def cut(bands: Iterable[np.ndarray], grid: Row) -> Iterator[Row]:
-    """The tiles of a `tile_grid` in index order; only one row of them is in memory at a time."""
-    side, indexes = grid["side"], count()
+def cut(picture: Row, bands: Iterable[np.ndarray]) -> Iterator[Row]:
+    """The picture's row once per tile of its `grid`, in index order. Only one row of tiles is in memory."""
+    grid, side, indexes = picture["grid"], picture["grid"]["side"], count()
     for y, rows in zip(grid["ys"], raster.row_ranges(bands, [(y, y + side) for y in grid["ys"]]), strict=True):
         for x in grid["xs"]:
             tile = rows[:, x : x + side]
             place = {"x": x, "y": y, "width": tile.shape[1], "height": tile.shape[0]}
-            yield {"tile_index": next(indexes), **place, "pixels": raster.to_bytes(tile)}
+            yield {**picture, "tile_index": next(indexes), **place, "pixels": raster.to_bytes(tile)}
 
 
 def assemble_pictures(

@@ -126,12 +126,12 @@ def enhance_georeferenced_images(
     """
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     located = judge_headers(files, settings).where("verdict = 'valid' AND georeferenced")
-    located = spread(located.select("file_id", "content", *_TILING), "file_id")
+    tagged = map_rows(spread(located.select("file_id", "content", *_TILING), "file_id"), _with_map_tags, "tags STRING")
     path = F.format_string("%s/georeferenced/%d.tif", F.lit(settings.layout.output_dir), "file_id").alias("path")
     place = "scale ARRAY<DOUBLE>, tie ARRAY<DOUBLE>, crs_code INT"
     with scratch_folder(spark) as scratch:
         enhancer = Enhancer(settings, scratch, lambda picture: partial(tiff.encode, extra=json.loads(picture["tags"])))
-        enhanced = enhancer.apply(map_rows(located, _with_map_tags, "tags STRING"), "file_id")
+        enhanced = enhancer.apply(tagged, "file_id", sizes=located)
         written = write_files(enhanced.select("file_id", "enhanced", path), workspace.store, {"path": "enhanced"})
         stored = read_back(written, workspace.store, "path", _map_place, place).selectExpr(
             "file_id",

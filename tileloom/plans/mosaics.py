@@ -80,15 +80,15 @@ def enhance_mosaics(
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
     tiles = spread(current_tiles(attempts), *TILE_KEY, scan=attempts)
     blocks = workspace.publish("enhanced_blocks", mosaics.enhance_and_blend(tiles, settings))
-    shape = ["mosaic_height", "mosaic_width"]
+    shape, measures = ["mosaic_height", "mosaic_width"], ["samples", "sample_sum", "squared_error", "psnr_db", "ssim"]
     records = (
         blocks.groupBy("mosaic_id", *shape, F.col("mosaic_tiles").alias("tiles"))
-        .agg(*total_moments())
+        .agg(*total_moments(), F.sum("failed_tiles").alias("failed_tiles"))
         .withColumns({"sample_sum": F.col("sum_b"), "squared_error": squared_error()})
         .withColumns({"psnr_db": psnr(), "ssim": ssim()})
-        .select("mosaic_id", *shape, "tiles", "samples", "sample_sum", "squared_error", "psnr_db", "ssim")
+        .select("mosaic_id", *shape, "failed_tiles", "tiles", *measures)
     )
-    return workspace.publish("mosaic_records", records).drop(*shape)
+    return workspace.publish("mosaic_records", records).drop(*shape, "failed_tiles")
 
 
 def export_mosaic_pictures(

@@ -65,8 +65,8 @@ def windowed_ssim(spark: SparkSession, data_dir: str) -> DataFrame:
         if min(original.shape[:2]) < side:
             yield {"windows": 0}
             return
-        planes = similarity.to_planes(original), similarity.to_planes(processed)
-        scores = np.multiply(*similarity.window_terms(*planes, similarity.BOX_WINDOW, side**2 / (side**2 - 1)))
+        sample_variance = side**2 / (side**2 - 1)
+        scores = np.multiply(*similarity.window_terms(original, processed, similarity.BOX_WINDOW, sample_variance))
         yield {"windows": scores.size, "total": float(scores.sum()), "lowest": float(scores.min())}
 
     sums = "windows BIGINT, total DOUBLE, lowest DOUBLE"
@@ -87,14 +87,14 @@ def multiscale_ssim(spark: SparkSession, data_dir: str) -> DataFrame:
     shrink = 2 ** (scales - 1)
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:
-        planes = similarity.to_planes(original), similarity.to_planes(processed)
+        images = original, processed
         for scale in range(scales):
-            own = [plane[:, : (rows.stop >> scale) + len(window) - 1] for plane in planes]
-            if own[0].shape[1] >= len(window):
+            own = [image[: (rows.stop >> scale) + len(window) - 1] for image in images]
+            if len(own[0]) >= len(window):
                 brightness, structure = similarity.window_terms(*own, window)
                 for channel, scores in enumerate(brightness * structure if scale == scales - 1 else structure):
                     yield {"scale": scale, "channel": channel, "windows": scores.size, "total": float(scores.sum())}
-            planes = [similarity.half_scale(plane) for plane in planes]
+            images = [similarity.half_scale(image) for image in images]
 
     large_enough = F.expr(f"if(least(height, width) >= {len(window) * shrink}, height, NULL)")
     pairs = _comparable_pairs(spark, data_dir).withColumn("height", large_enough)

@@ -106,17 +106,18 @@ def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFram
 
 def prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
     """Screened uploads with their settings and header. `workable` ones can be cut; there is no size limit."""
-    jobs = with_effective_settings(spread(screen(uploads, settings), "job_id", scan=uploads), settings)
-    workable = f"""status = 'queued' AND usable AND container IN ('PNG', 'TIFF', 'JPEG') AND height > 0 AND width > 0
+    readable = f"""container IN ('PNG', 'TIFF', 'JPEG') AND height > 0 AND width > 0
                    AND bigint(height) * width <= {_MAX_PIXELS_PER_BYTE}L * length(content)"""
-    return with_headers(jobs).withColumn("workable", F.expr(workable))
+    sized = with_headers(uploads).selectExpr(*uploads.columns, "height", "width", f"{readable} AS readable")
+    jobs = with_effective_settings(screen(sized, settings), settings)
+    return spread(jobs.selectExpr("*", "status = 'queued' AND usable AND readable AS workable"), "job_id", scan=uploads)
 
 
 def accept_and_process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Both halves of the service on prepared jobs. Those not accepted come back as "refused", with the reason."""
     jobs = checkpoint(jobs)
     refused = accept(jobs, workspace, settings).where("status != 'queued'")
-    processed = process(jobs.join(refused, "job_id", "left_anti"), workspace, settings, sizes=jobs.where("workable"))
+    processed = process(jobs.join(refused, "job_id", "left_anti"), workspace, settings)
     refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
     return processed.unionByName(refused, allowMissingColumns=True)
 
@@ -143,9 +144,11 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")
 
 
-def process(jobs: DataFrame, workspace: Workspace, settings: Settings, sizes: DataFrame | None = None) -> DataFrame:
+def process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Process the queued ones among prepared jobs. A job fails on "settings", "unreadable" or "storage"."""
     layout = settings.layout
+    plan = jobs.where("status = 'queued'").select("job_id", "usable", "workable", "height", "width", *_JOB_SETTINGS)
+    plan = checkpoint(plan)
     pictures = (
         jobs.where("workable")
         .select("job_id", "filename", "content", "height", "width", *_JOB_SETTINGS)
@@ -158,7 +161,7 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings, sizes: Da
                     WHEN store_error IS NOT NULL OR unsaved_tiles > 0 THEN 'storage' END"""
     with scratch_folder(workspace.spark) as scratch:
         enhancer = Enhancer(replace(settings, edge="ragged"), scratch, tile_store=workspace.store)
-        results = enhancer.apply(pictures, "job_id", sizes).select(
+        results = enhancer.apply(pictures, "job_id", sizes=plan.where("workable")).select(
             "job_id",
             "enhanced",
             "unsaved_tiles",
@@ -169,9 +172,7 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings, sizes: Da
         )
         written = write_files(results, workspace.store, {"result_path": "enhanced", "record_path": "record"})
         outcomes = (
-            jobs.where("status = 'queued'")
-            .select("job_id", "usable")
-            .join(written, "job_id", "left")
+            plan.join(written.hint("shuffle_hash"), "job_id", "left")
             .selectExpr("job_id", f"{error} AS error", "if(error IS NULL, result, NULL) AS result")
             .selectExpr("job_id", "if(error IS NULL, 'completed', 'failed') AS status", "error", "result.*")
         )

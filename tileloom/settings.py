@@ -46,7 +46,7 @@ class Settings:
     """How pictures are validated, cut, enhanced and blended.
 
     `task_pixels` only decides where work runs, never its result: a picture whose tiles hold more
-    pixels than this is spread over the cluster, a smaller one is finished by the task that reads it.
+    pixels than this is spread over the cluster. By default the limit follows from the size of the job.
     """
 
     tile_size: int = 512
@@ -58,7 +58,7 @@ class Settings:
     min_size: int = 64
     max_size: int = 16384
     halve_metrics_above: int = 50_000_000
-    task_pixels: int = 8_000_000
+    task_pixels: int | None = None
     model: ModelSettings = field(default_factory=ModelSettings)
     layout: StoreLayout = field(default_factory=StoreLayout)
 
