@@ -29,10 +29,10 @@ def test_dry_run_tells_by_its_status_and_writes_nothing(spark, folder, root):
 
 def test_one_picture_with_its_id_and_a_settings_file(spark, folder, tmp_path, root, capsys):
     (tmp_path / "settings.json").write_text('{"tile_size": 64, "overlap": 8, "layout": {"metadata_dir": "/records"}}')
-    picture = ["--image", str(folder / "coast.png"), "--image-id", "SAT_1"]
+    picture = ["--image", str(folder / "coast.png"), "--image-id", "bay_1"]
     assert main(["enhance", *picture, "--output-root", root, "--settings", str(tmp_path / "settings.json")], spark) == 0
     assert "enhanced 1 pictures in 6 tiles" in capsys.readouterr().out
-    assert json.loads(next(Path(root).glob("records/*/SAT_1.json")).read_text())["tile_size"] == 64
+    assert json.loads(next(Path(root).glob("records/*/bay_1.json")).read_text())["tile_size"] == 64
 
 
 def test_files_that_share_an_id_are_reported(spark, folder, root, capsys):

@@ -10,7 +10,7 @@ from tests.support.picture_files import bmp_file, png_file, scenery, tiff_file
 from tests.support.plain_files import accepted_files, judged_files
 from tests.support.tables import assert_same, at, collected, pick, write_tables
 from tileloom.functions.grids import tile_count, tile_grid, tile_pixels
-from tileloom.operators.pictures import judge_headers
+from tileloom.operators.pictures import decode_pictures, judge_headers
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.plans import pictures
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES
@@ -154,6 +154,14 @@ def test_equal_pixels_load_equally_from_every_format(spark, folder, workspace):
     assert {row["pixels"] for row in rasters} == {scenery(64, 80).tobytes()}
 
 
+def test_a_large_raster_is_stored_in_parts(spark):
+    image = scenery(70, 20)
+    file = spark.createDataFrame([(70, 20, png_file(image))], "height INT, width INT, content BINARY")
+    parts = collected(decode_pictures(file, part_bytes=2000).orderBy("y"))
+    assert [(part["y"], part["sha256"]) for part in parts] == [(0, None), (33, None), (66, plain.sha256(image))]
+    assert b"".join(part["pixels"] for part in parts) == image.tobytes()
+
+
 def test_listed_files_that_the_folder_lacks_are_missing(spark, folder, workspace):
     verdicts = {
         "/a.png": "valid",

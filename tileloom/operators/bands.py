@@ -25,6 +25,8 @@ def render_strips(lines: DataFrame, black: int = BLACK, white: int = WHITE) -> D
     Lines shrink to a byte per sample and lose their copies before the shuffle. A strip is as wide as its
     longest line; one of empty lines is kept with width 0, since it still counts towards the picture's height.
     """
+    if white <= black:
+        raise ValueError("white must be a higher amplitude than black")
 
     @F.arrow_udf("STRUCT<bytes: BINARY, total: BIGINT, white: BIGINT>")
     def stretch(samples: pa.Array) -> pa.Array:

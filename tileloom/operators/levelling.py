@@ -36,6 +36,8 @@ def level_brightness(
     margin_tiles: int = MARGIN_TILES,
 ) -> DataFrame:
     """Each tile's number of `neighbours` and a `correction` that is within `tolerance` of the optimum."""
+    if anchor_weight <= 0 or tolerance <= _LOCAL_TOLERANCE:
+        raise ValueError(f"anchor_weight must be positive and tolerance above {_LOCAL_TOLERANCE}")
     links = (
         seams.selectExpr(
             "mosaic_id",

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.functions.grids import grid_fits, tile_grid
-from tileloom.functions.headers import FORMAT_OF_EXTENSION, file_extension, picture_header
+from tileloom.functions.headers import file_extension, picture_header
 from tileloom.kernels import png, raster
-from tileloom.kernels.decoding import decode_rgb, is_decodable, open_picture
+from tileloom.kernels.decoding import is_decodable, open_picture
 from tileloom.operators.rows import Row, map_groups, map_rows, with_column_once
 from tileloom.settings import Settings
 from tileloom.sinks.files import PAYLOAD, pack
@@ -23,6 +23,7 @@ from tileloom.store import Store
 Shape = tuple[int, int, int]
 Encoder = Callable[[Iterable[np.ndarray], Shape], Iterable[bytes]]
 
+PART_BYTES = 8 << 20
 TILE_COLUMNS = "tile_index INT, x INT, y INT, width INT, height INT, pixels BINARY"
 
 
@@ -37,17 +38,21 @@ def judge_headers(files: DataFrame, settings: Settings) -> DataFrame:
     The verdict is the first that applies of "missing", "format", "unreadable", "size", "overlap" (the
     picture's tiles would be no larger than their overlap) and "valid".
     """
-    containers = sorted({"PNG", "TIFF", "JPEG", *(FORMAT_OF_EXTENSION.get(name, "PNG") for name in settings.formats)})
     verdict = (
         F.when(F.isnull("content"), "missing")
         .when(~F.col("extension").isin(*settings.formats), "format")
-        .when(F.isnull("container") | ~F.col("container").isin(containers), "unreadable")
+        .when(F.isnull("container") | ~F.col("container").isin(*readable_formats(settings)), "unreadable")
         .otherwise(F.coalesce(shape_problem(settings), F.lit("valid")))
     )
     facts = {"extension": file_extension("path"), **tile_settings(settings)}
     return with_headers(files).withColumns(facts).withColumn("verdict", verdict)
 
 
+def readable_formats(settings: Settings) -> tuple[str, ...]:
+    """The formats that a file may really have, whatever its name. BMP counts only where its extension is allowed."""
+    return ("PNG", "TIFF", "JPEG", "BMP") if "bmp" in settings.formats else ("PNG", "TIFF", "JPEG")
+
+
 def shape_problem(settings: Settings) -> Column:
     """Why a picture of this `height` and `width` is not processed: "size", "overlap" or null."""
     wrong_size = F.expr(f"least(width, height) < {settings.min_size} OR greatest(width, height) > {settings.max_size}")
@@ -70,17 +75,25 @@ def judge_contents(judged: DataFrame) -> DataFrame:
     return map_rows(judged, check, drops=["content"])
 
 
-def decode_pictures(files: DataFrame) -> DataFrame:
-    """Replace `content` by `height`, `width` and RGB `pixels`, which are null for an undecodable file."""
+def decode_pictures(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Replace `content` by RGB `pixels`, given the header's `height` and `width`. Undecodable files give no row.
+
+    A large picture becomes several rows of whole lines, each starting at its line `y`. The last or only row
+    has the `sha256` of the whole picture.
+    """
 
     def decode(partition: Iterator[Row]) -> Iterator[Row]:
         for file in partition:
-            if (image := decode_rgb(file["content"] or b"")) is None:
-                yield {**file, "height": None, "width": None}
-            else:
-                yield {**file, "height": image.shape[0], "width": image.shape[1], "pixels": raster.to_bytes(image)}
-
-    return map_rows(files, decode, "height INT, width INT, pixels BINARY", ["content"])
+            if (bands := open_picture(file["content"])) is None:
+                continue
+            lines, digest = max(part_bytes // (3 * file["width"]), 1), hashlib.sha256()
+            tops = range(0, file["height"], lines)
+            for y, part in zip(tops, raster.row_ranges(bands, [(y, y + lines) for y in tops]), strict=True):
+                pixels = raster.to_bytes(part)
+                digest.update(pixels)
+                yield {**file, "y": y, "pixels": pixels, "sha256": digest.hexdigest() if y == tops[-1] else None}
+
+    return map_rows(files, decode, "y INT, pixels BINARY, sha256 STRING", ["content"])
 
 
 def cut_pictures(pictures: DataFrame, key: str, edge: str) -> DataFrame:

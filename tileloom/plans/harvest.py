@@ -243,7 +243,7 @@ def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFr
             "if(downloaded, 0, objects) AS fetch_objects",
             "if(downloaded, 0, total_bytes) AS fetch_bytes",
             *[f"nvl(receipt, rendered).{name} AS {name}" for name in ("height", "width", "sha256")],
-            "image_path",
+            "if(store_error IS NULL, image_path, NULL) AS image_path",
             "store_error",
         )
         return workspace.publish("harvested_scenes", scenes)

@@ -76,8 +76,7 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
         valid = judged.where("verdict = 'valid'")
         partitions = max(valid.rdd.getNumPartitions(), workspace.spark.sparkContext.defaultParallelism)
         by_date = valid.repartitionByRange(partitions, "arrival_date", "file_id")
-        decoded = decode_pictures(by_date).where("pixels IS NOT NULL").withColumn("sha256", F.sha2("pixels", 256))
-        rasters = workspace.publish("rasters", decoded, ["arrival_date"])
+        rasters = workspace.publish("rasters", decode_pictures(by_date), ["arrival_date"]).where("sha256 IS NOT NULL")
         rejects = _store_rejects(judged, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")

@@ -123,6 +123,7 @@ def perceptual_distance(spark: SparkSession, data_dir: str, network_path: str |
         features = partial(perceptual.onnx_features, network_path)
     else:
         cells = sum_matrices(pairs, [], lambda clean, _, rows: perceptual.patch_product_sums(clean, rows), reach=1)
+        # One small matrix, whatever the number of pairs; without any pairs its values do not matter.
         sums = np.array([total for _, total in sorted(cells.collect())] or np.ones(perceptual.PATCH_VALUES**2))
         features = partial(perceptual.filter_bank_features, perceptual.learn_filters(sums))
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tileloom.functions import paths
 from tileloom.functions.json import is_absent, is_json_object, json_boolean, json_int, json_string
 from tileloom.operators.enhancer import Enhancer
-from tileloom.operators.pictures import cut_pictures, with_headers
+from tileloom.operators.pictures import cut_pictures, readable_formats, with_headers
 from tileloom.operators.records import as_json
-from tileloom.operators.rows import one_per_key, spread, with_column_once
+from tileloom.operators.rows import lookup_side, one_per_key, spread, with_column_once
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import BLENDING_MODES, DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
@@ -106,7 +106,7 @@ def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFram
 
 def prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
     """Screened uploads with their settings and header. `workable` ones can be cut; there is no size limit."""
-    readable = f"""container IN ('PNG', 'TIFF', 'JPEG') AND height > 0 AND width > 0
+    readable = f"""container IN {readable_formats(settings)} AND height > 0 AND width > 0
                    AND bigint(height) * width <= {_MAX_PIXELS_PER_BYTE}L * length(content)"""
     sized = with_headers(uploads).selectExpr(*uploads.columns, "height", "width", f"{readable} AS readable")
     jobs = with_effective_settings(screen(sized, settings), settings)
@@ -117,7 +117,7 @@ def accept_and_process(jobs: DataFrame, workspace: Workspace, settings: Settings
     """Both halves of the service on prepared jobs. Those not accepted come back as "refused", with the reason."""
     jobs = checkpoint(jobs)
     refused = accept(jobs, workspace, settings).where("status != 'queued'")
-    processed = process(jobs.join(refused, "job_id", "left_anti"), workspace, settings)
+    processed = process(jobs.join(lookup_side(refused.select("job_id")), "job_id", "left_anti"), workspace, settings)
     refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
     return processed.unionByName(refused, allowMissingColumns=True)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import date
 from pathlib import Path
 
@@ -40,6 +40,11 @@ class StoreLayout:
     jobs_dir: str = "/data/processed"
     scenes_dir: str = "/data/scenes"
 
+    def __post_init__(self) -> None:
+        for folder in astuple(self):
+            if not folder.startswith("/") or folder.endswith("/"):
+                raise ValueError(f"a store folder must start with a slash and end without one: {folder!r}")
+
 
 @dataclass(frozen=True)
 class Settings:
