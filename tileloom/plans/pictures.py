@@ -71,7 +71,7 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
     still compressed. Returns each file's verdict.
     """
     day = utc_date("arrived_at").alias("arrival_date")
-    judged = judge_headers(files, settings).select(*REJECT_COLUMNS, day, "content")
+    judged = judge_headers(files, settings).select(*REJECT_COLUMNS, day, "height", "width", "content")
     with cached(judged):
         valid = judged.where("verdict = 'valid'")
         partitions = max(valid.rdd.getNumPartitions(), workspace.spark.sparkContext.defaultParallelism)
