@@ -1,4 +1,4 @@
-"""Judging picture files and uploads one at a time, to compare the jobs with."""
+"""Checking picture files and uploads one at a time, to compare the jobs with."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def _header_values(content: bytes) -> tuple:
 
 
 @cache
-def judged_files(data_dir: str) -> list[dict]:
+def checked_files(data_dir: str) -> list[dict]:
     """The files in order of arrival, with header, `verdict`, `full_verdict` and, if accepted, `image`."""
     files = []
     for row in sorted(rows_of(data_dir, "image_files"), key=lambda row: (row["arrived_at"], row["file_id"])):
@@ -63,7 +63,7 @@ def judged_files(data_dir: str) -> list[dict]:
 
 
 def accepted_files(data_dir: str) -> list[dict]:
-    return [file for file in judged_files(data_dir) if file["full_verdict"] == "valid"]
+    return [file for file in checked_files(data_dir) if file["full_verdict"] == "valid"]
 
 
 @cache
@@ -96,7 +96,7 @@ def strict_object(text: str) -> dict | None:
 
 
 @cache
-def judged_uploads(data_dir: str) -> list[dict]:
+def checked_uploads(data_dir: str) -> list[dict]:
     """One entry per job with its `status`; queued ones have their settings and `image` too."""
     jobs = []
     for upload in {row["job_id"]: row for row in rows_of(data_dir, "uploads")}.values():
@@ -122,7 +122,7 @@ def judged_uploads(data_dir: str) -> list[dict]:
 
 
 def queued_uploads(data_dir: str) -> list[dict]:
-    return [job for job in judged_uploads(data_dir) if job["status"] == "queued"]
+    return [job for job in checked_uploads(data_dir) if job["status"] == "queued"]
 
 
 def upload_grid(job: dict) -> list[tuple]:
@@ -134,7 +134,7 @@ def upload_grid(job: dict) -> list[tuple]:
 @cache
 def upload_outcomes(data_dir: str) -> list[dict]:
     outcomes = []
-    for job in judged_uploads(data_dir):
+    for job in checked_uploads(data_dir):
         outcome = {"job_id": job["job_id"], **dict.fromkeys(("error", "height", "width", "tiles_count", "sha256"))}
         if job["status"] != "queued":
             outcome.update(status="refused", error=job["status"])

@@ -6,7 +6,7 @@ from tests.support import plain
 from tests.support.tables import rows_of
 
 
-def judged_pairs(data_dir: str) -> list[tuple]:
+def checked_pairs(data_dir: str) -> list[tuple]:
     """(pair_id, status, original, processed) of every pair."""
     pairs = []
     for row in rows_of(data_dir, "image_pairs"):
@@ -19,7 +19,7 @@ def judged_pairs(data_dir: str) -> list[tuple]:
 def cropped_pairs(data_dir: str) -> list[tuple]:
     return [
         (pair_id, status, a[: b.shape[0], : b.shape[1]], b[: a.shape[0], : a.shape[1]])
-        for pair_id, status, a, b in judged_pairs(data_dir)
+        for pair_id, status, a, b in checked_pairs(data_dir)
         if status != "bad_pixels"
     ]
 
@@ -29,6 +29,6 @@ def comparable_pairs(data_dir: str) -> list[tuple]:
     chains = {row["pair_id"]: row["chain_name"] for row in rows_of(data_dir, "image_pairs")}
     return [
         (pair_id, "unknown" if chains[pair_id] is None else chains[pair_id], a, b)
-        for pair_id, status, a, b in judged_pairs(data_dir)
+        for pair_id, status, a, b in checked_pairs(data_dir)
         if status == "ok"
     ]

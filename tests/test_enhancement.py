@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import plain
 from tests.support.picture_files import GEO_TAGS, png_file, scenery
-from tests.support.plain_files import daily_winners, enhanced_files, judged_files, strict_object
+from tests.support.plain_files import checked_files, daily_winners, enhanced_files, strict_object
 from tests.support.tables import assert_same, at, collected, pick, rows_of, stored_files, write_tables
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import decode_rgb, map_fields
@@ -46,7 +46,7 @@ def test_results_files_records_and_log(spark, data_dir, root, workspace):
         assert (datetime.now(timezone.utc) - datetime.fromisoformat(record["processed_at_utc"])).seconds < 600
 
     assert sorted(row["path"] for row in collected(workspace.table("access_log").read())) == sorted(stored)
-    rejects = {file["file_id"]: file["full_verdict"] for file in judged_files(data_dir) if file["image"] is None}
+    rejects = {file["file_id"]: file["full_verdict"] for file in checked_files(data_dir) if file["image"] is None}
     assert {row["file_id"]: row["verdict"] for row in collected(workspace.table("rejected_files").read())} == rejects
 
 

@@ -7,10 +7,10 @@ import pytest
 
 from tests.support import plain
 from tests.support.picture_files import bmp_file, png_file, scenery, tiff_file
-from tests.support.plain_files import accepted_files, judged_files
+from tests.support.plain_files import accepted_files, checked_files
 from tests.support.tables import assert_same, at, collected, pick, write_tables
 from tileloom.functions.grids import tile_count, tile_grid, tile_pixels
-from tileloom.operators.pictures import decode_pictures, judge_headers
+from tileloom.operators.pictures import check_headers, decode_pictures
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.plans import pictures
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES
@@ -19,14 +19,14 @@ from tileloom.sources.tables import read_table
 
 
 def valid_files(data_dir):
-    return [file for file in judged_files(data_dir) if file["verdict"] == "valid"]
+    return [file for file in checked_files(data_dir) if file["verdict"] == "valid"]
 
 
-def test_dry_run_judges_headers_only(spark, data_dir):
+def test_dry_run_reads_headers_only(spark, data_dir):
     expected = [
         pick(file, "file_id", "image_id", "extension", "verdict")
         | {side: file[side] if file["verdict"] in ("size", "valid") else None for side in ("width", "height")}
-        for file in judged_files(data_dir)
+        for file in checked_files(data_dir)
     ]
     assert_same(pictures.validate_images(spark, data_dir), expected)
 
@@ -40,7 +40,7 @@ def test_catalog_shows_the_real_format(spark, data_dir):
             "named_format": named.get(file["extension"], "PNG"),
             "misnamed": file["container"] not in (None, named.get(file["extension"], "PNG")),
         }
-        for file in judged_files(data_dir)
+        for file in checked_files(data_dir)
         if file["content"] is not None
     ]
     assert_same(pictures.image_header_catalog(spark, data_dir), expected)
@@ -89,7 +89,7 @@ def test_cut_tiles_and_rejects_are_stored(spark, data_dir, root, workspace):
     ]
     assert_same(pictures.cut_tiles_clamped(spark, data_dir, root), expected)
     assert workspace.table("picture_tiles").read().where("sha2(pixels, 256) != sha256").isEmpty()
-    rejects = [{"file_id": file["file_id"], "verdict": file["full_verdict"]} for file in judged_files(data_dir)]
+    rejects = [{"file_id": file["file_id"], "verdict": file["full_verdict"]} for file in checked_files(data_dir)]
     stored = workspace.table("rejected_files").read().select("file_id", "verdict")
     assert_same(stored, [reject for reject in rejects if reject["verdict"] != "valid"])
 
@@ -123,7 +123,7 @@ def test_tiling_errors(spark, data_dir):
 
 def test_tiling_errors_do_not_depend_on_the_regions(spark, awkward_dir):
     settings = replace(DEFAULT_SETTINGS, tile_size=48)
-    files = judge_headers(read_table(spark, awkward_dir, "image_files"), settings).where("verdict = 'valid'")
+    files = check_headers(read_table(spark, awkward_dir, "image_files"), settings).where("verdict = 'valid'")
     assert_same(tiling_errors(files, (4, 16), settings, region=150), tiling_errors(files, (4, 16), settings))
 
 

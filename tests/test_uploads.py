@@ -9,7 +9,7 @@ import pytest
 from tests.support import plain
 from tests.support.awkward_tables import job
 from tests.support.picture_files import png_file, scenery
-from tests.support.plain_files import judged_uploads, queued_uploads, upload_grid, upload_outcomes
+from tests.support.plain_files import checked_uploads, queued_uploads, upload_grid, upload_outcomes
 from tests.support.tables import assert_same, at, collected, pick, stored_files, write_tables
 from tileloom.kernels.decoding import decode_rgb
 from tileloom.plans import uploads
@@ -24,7 +24,7 @@ def processed(data_dir):
 
 def test_accepted_files_are_stored_and_queued_once(spark, data_dir, root, workspace):
     expected, files = [], {}
-    for upload in judged_uploads(data_dir):
+    for upload in checked_uploads(data_dir):
         row = pick(upload, "job_id", "status") | {"size_bytes": len(upload["content"])}
         row["stored_path"] = row["file_sha256"] = None
         if upload["status"] == "queued":

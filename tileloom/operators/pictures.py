@@ -1,4 +1,4 @@
-"""Whole pictures: judging their files, cutting them into tiles, and putting them together again."""
+"""Whole pictures: checking their files, cutting them into tiles, and putting them together again."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def with_headers(files: DataFrame) -> DataFrame:
     return with_column_once(files, "header", picture_header("content")).selectExpr("* EXCEPT (header)", "header.*")
 
 
-def judge_headers(files: DataFrame, settings: Settings) -> DataFrame:
+def check_headers(files: DataFrame, settings: Settings) -> DataFrame:
     """Add the header's facts, the tile settings and a `verdict`, without decoding any pixels.
 
     The verdict is the first that applies of "missing", "format", "unreadable", "size", "overlap" (the
@@ -64,7 +64,7 @@ def tile_settings(settings: Settings) -> dict[str, Column]:
     return {name: F.lit(getattr(settings, name)) for name in ("tile_size", "overlap", "blending")}
 
 
-def judge_contents(judged: DataFrame) -> DataFrame:
+def check_contents(checked: DataFrame) -> DataFrame:
     """Turn "valid" into "corrupt" where the pixel data is cut off or cannot be decoded, and drop `content`."""
 
     def check(files: Iterator[Row]) -> Iterator[Row]:
@@ -72,7 +72,7 @@ def judge_contents(judged: DataFrame) -> DataFrame:
             corrupt = file["verdict"] == "valid" and not is_decodable(file["content"])
             yield {**file, "verdict": "corrupt"} if corrupt else file
 
-    return map_rows(judged, check, drops=["content"])
+    return map_rows(checked, check, drops=["content"])
 
 
 def decode_pictures(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:

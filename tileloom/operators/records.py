@@ -62,11 +62,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     status = """CASE WHEN json IS NULL THEN 'bad_json'
                      WHEN typed.image_id != '' AND typed.processed_at IS NOT NULL THEN 'ok' ELSE 'incomplete' END"""
-    judged = with_column_once(parsed, "typed", values).selectExpr(
+    checked = with_column_once(parsed, "typed", values).selectExpr(
         "record_id",
         "received_at",
         f"{status} AS status",
         "if(status = 'ok', typed, NULL) AS record",
         "if(status = 'ok', NULL, body) AS rejected_body",
     )
-    return one_per_key(judged.select("record_id", "status", "record.*", "received_at", "rejected_body"), ["record_id"])
+    return one_per_key(checked.select("record_id", "status", "record.*", "received_at", "rejected_body"), ["record_id"])

@@ -15,7 +15,7 @@ from tileloom.functions.times import utc_date
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import map_fields
 from tileloom.operators.enhancer import Enhancer
-from tileloom.operators.pictures import judge_contents, judge_headers, read_back
+from tileloom.operators.pictures import check_contents, check_headers, read_back
 from tileloom.operators.records import as_json, run_record
 from tileloom.operators.rows import Row, lookup_side, map_rows, one_per_key, spread
 from tileloom.plans.pictures import REJECT_COLUMNS
@@ -125,7 +125,7 @@ def enhance_georeferenced_images(
     The returned bounds come from reading the stored files back.
     """
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
-    located = judge_headers(files, settings).where("verdict = 'valid' AND georeferenced")
+    located = check_headers(files, settings).where("verdict = 'valid' AND georeferenced")
     tagged = map_rows(spread(located.select("file_id", "content", *_TILING), "file_id"), _with_map_tags, "tags STRING")
     path = F.format_string("%s/georeferenced/%d.tif", F.lit(settings.layout.output_dir), "file_id").alias("path")
     place = "scale ARRAY<DOUBLE>, tie ARRAY<DOUBLE>, crs_code INT"
@@ -153,8 +153,8 @@ def check_files(files: DataFrame, settings: Settings) -> DataFrame:
     This pass comes first because a corrupt file must not displace an earlier good one. It costs little beside the
     enhancement, which is then spent on the winners alone.
     """
-    judged = judge_headers(spread(files, "file_id"), settings)
-    return checkpoint(judge_contents(judged.select(*REJECT_COLUMNS, "extension", *_TILING, "content")))
+    checked = check_headers(spread(files, "file_id"), settings)
+    return checkpoint(check_contents(checked.select(*REJECT_COLUMNS, "extension", *_TILING, "content")))
 
 
 def last_good_files(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:

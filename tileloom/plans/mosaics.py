@@ -185,7 +185,12 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
     best = history.matching(attempts, *TILE_KEY).groupBy(*TILE_KEY).agg(F.max("attempt").alias("best"))
     incoming = current_tiles(attempts).join(best, TILE_KEY, "left")
     history.append(incoming.where("best IS NULL OR attempt > best").drop("best"))
+    blocks.upsert(_changed_blocks(history, blocks, settings), BLOCK_KEY, mark=history.version)
+    return blocks
+
 
+def _changed_blocks(history: Table, blocks: Table, settings: Settings) -> DataFrame:
+    """What the blocks must become for the attempts after their mark. Places alone decide which pixels are read."""
     attempt_key = [*TILE_KEY, "attempt"]
     news = history.appended_since(blocks.mark or 0).select(*attempt_key, *TILE_PLACE)
     touched = news.select("mosaic_id").distinct()
@@ -196,12 +201,11 @@ def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings =
         plan = checkpoint(_outdated(plan, blocks.matching(touched, "mosaic_id"), news))
         places = mosaics.tile_parts(places).join(plan, BLOCK_KEY, "left_semi")
 
+    # After its first change the history holds just the current tiles, and all of them are needed.
     needed = history.read() if history.version == 1 else history.fetch(places, attempt_key)
     blended = mosaics.blend(needed, settings.blending, settings.sigma_ratio, plan.where("tiles IS NOT NULL"))
     vacated = plan.where("tiles IS NULL").select(*BLOCK_KEY)
-    changes = blended.unionByName(vacated, allowMissingColumns=True).withColumn(DELETED, F.isnull("tiles"))
-    blocks.upsert(changes, BLOCK_KEY, mark=history.version)
-    return blocks
+    return blended.unionByName(vacated, allowMissingColumns=True).withColumn(DELETED, F.isnull("tiles"))
 
 
 def _outdated(plan: DataFrame, stored: DataFrame, new_tiles: DataFrame) -> DataFrame:

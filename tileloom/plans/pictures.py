@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import grid_fits, tile_count, tile_grid, tile_pixels
 from tileloom.functions.headers import file_extension, named_format
 from tileloom.functions.times import utc_date
-from tileloom.operators.pictures import cut_pictures, decode_pictures, judge_headers, with_headers
+from tileloom.operators.pictures import check_headers, cut_pictures, decode_pictures, with_headers
 from tileloom.operators.rows import spread
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.session import cached
@@ -38,7 +38,7 @@ def validate_images(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def validate_files(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Only headers are read and nothing is written, so a file cut off after its header still passes."""
     sides = [f"if(verdict IN ('size', 'overlap', 'valid'), {side}, NULL) AS {side}" for side in ("width", "height")]
-    return judge_headers(files, settings).selectExpr("file_id", "image_id", "extension", "verdict", *sides)
+    return check_headers(files, settings).selectExpr("file_id", "image_id", "extension", "verdict", *sides)
 
 
 def image_header_catalog(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -71,13 +71,13 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
     still compressed. Returns each file's verdict.
     """
     day = utc_date("arrived_at").alias("arrival_date")
-    judged = judge_headers(files, settings).select(*REJECT_COLUMNS, day, "height", "width", "content")
-    with cached(judged):
-        valid = judged.where("verdict = 'valid'")
+    checked = check_headers(files, settings).select(*REJECT_COLUMNS, day, "height", "width", "content")
+    with cached(checked):
+        valid = checked.where("verdict = 'valid'")
         partitions = max(valid.rdd.getNumPartitions(), workspace.spark.sparkContext.defaultParallelism)
         by_date = valid.repartitionByRange(partitions, "arrival_date", "file_id")
         rasters = workspace.publish("rasters", decode_pictures(by_date), ["arrival_date"]).where("sha256 IS NOT NULL")
-        rejects = _store_rejects(judged, rasters, workspace)
+        rejects = _store_rejects(checked, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")
 
@@ -110,9 +110,9 @@ def cut_tiles_clamped(
     """
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     settings = replace(settings, edge="clamped")
-    valid = judge_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
+    valid = check_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
     tiles = workspace.publish("picture_tiles", cut_pictures(valid, "file_id", settings.edge))
-    _store_rejects(judge_headers(files, settings), tiles.where("tile_index = 0"), workspace)
+    _store_rejects(check_headers(files, settings), tiles.where("tile_index = 0"), workspace)
     return tiles.drop("pixels")
 
 
@@ -167,14 +167,14 @@ def tiling_error_by_overlap(
     Returns, per picture and overlap smaller than its tiles, how many samples differ and by how much.
     """
     files = spread(read_table(spark, data_dir, "image_files"), "file_id")
-    return tiling_errors(judge_headers(files, settings).where("verdict IN ('valid', 'overlap')"), overlaps, settings)
+    return tiling_errors(check_headers(files, settings).where("verdict IN ('valid', 'overlap')"), overlaps, settings)
 
 
 def _valid_pictures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return judge_headers(read_table(spark, data_dir, "image_files"), settings).where("verdict = 'valid'")
+    return check_headers(read_table(spark, data_dir, "image_files"), settings).where("verdict = 'valid'")
 
 
-def _store_rejects(judged: DataFrame, accepted: DataFrame, workspace: Workspace) -> DataFrame:
+def _store_rejects(checked: DataFrame, accepted: DataFrame, workspace: Workspace) -> DataFrame:
     """A file with a valid header that still gave no pixels is corrupt."""
-    rejects = judged.select(*REJECT_COLUMNS).join(accepted, "file_id", "left_anti")
+    rejects = checked.select(*REJECT_COLUMNS).join(accepted, "file_id", "left_anti")
     return workspace.publish("rejected_files", rejects.replace("valid", "corrupt", "verdict"))
