@@ -56,8 +56,8 @@ def rows_of(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -10,6 +10,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import lru_cache
 
+import pyarrow as pa
 from pyarrow import fs
 
 _CHUNK_BYTES = 8 << 20
@@ -51,6 +52,16 @@ class Store:
             raise
         return size
 
+    def open(self, path: str, offset: int = 0) -> pa.NativeFile:
+        """A buffered stream of a file from an offset on. It is empty if the file is absent or ends before."""
+        filesystem, source = self._locate(path)
+        try:
+            file = filesystem.open_input_file(source)
+        except FileNotFoundError:
+            return pa.BufferReader(b"")
+        file.seek(min(offset, file.size()))
+        return pa.input_stream(file, compression=None, buffer_size=_CHUNK_BYTES)
+
     def chunks(self, path: str) -> Iterator[bytes]:
         filesystem, source = self._locate(path)
         with filesystem.open_input_stream(source, compression=None) as stream:
