@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tileloom.sinks.table import Table
 from tileloom.sources.tables import SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -70,9 +71,17 @@ def pick(row: dict, *names: str) -> dict:
 
 
 def stored_files(root: str) -> dict[str, Path]:
-    """The files under an output root that are not part of a table or checkpoint, by their store path."""
+    """The files under an output root that are not part of a table, checkpoint or log, by their store path."""
     files = {f"/{path.relative_to(root)}": path for path in Path(root).rglob("*") if path.is_file()}
-    return {name: path for name, path in files.items() if not name.startswith(("/tables/", "/checkpoints/"))}
+    return {name: path for name, path in files.items() if not name.startswith(("/tables/", "/checkpoints/", "/logs/"))}
+
+
+def spoil_other_buckets(table: Table, condition: str) -> int:
+    """Make the files of all buckets without such rows unreadable, so that reading them fails. Returns their number."""
+    paths = list(Path(table.folder.root.removeprefix("file:")).glob("*/*/*.parquet"))
+    with duckdb.connect() as database:
+        needed = {path.parent.name for path in paths if database.sql(f"FROM '{path}' WHERE {condition}").fetchall()}
+    return sum(bool(path.write_bytes(b"spoiled for the test")) for path in paths if path.parent.name not in needed)
 
 
 def assert_same(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:

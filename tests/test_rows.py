@@ -1,8 +1,10 @@
 """The helpers that run steps over rows."""
 
+import pytest
 from itertools import chain
 
-from tileloom.operators.rows import map_groups, spread, thin_copies
+from tileloom.operators import rows as rows_module
+from tileloom.operators.rows import drop_copies, map_groups, spread, without_keys
 
 
 def test_a_group_larger_than_a_batch_streams_through_in_order(spark):
@@ -22,8 +24,9 @@ def test_only_small_inputs_are_spread(spark):
     assert spread(large, "id") is large
 
 
-def test_thinning_drops_copies_and_nothing_else(spark):
-    rows = spark.range(0, 50_000, 1, 1).selectExpr("least(id, 3) AS number", "if(id = 1, NULL, 'x') AS text")
-    thinned = thin_copies(rows).collect()
-    assert set(thinned) == {(0, "x"), (1, None), (2, "x"), (3, "x")}
-    assert len(thinned) < 20
+@pytest.mark.parametrize("hashes", [7, 1 << 22])
+def test_keys_and_copies_are_dropped_exactly_even_if_hashes_collide(spark, monkeypatch, hashes):
+    monkeypatch.setattr(rows_module, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(rows_module, "_KEY_HASHES", hashes)
+    assert sorted(row.id for row in without_keys(spark.range(40), spark.range(3)).collect()) == [*range(3, 40)]
+    assert sorted(row.id for row in drop_copies(spark.range(40).union(spark.range(3)), "id").collect()) == [*range(40)]

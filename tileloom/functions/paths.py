@@ -39,6 +39,14 @@ def job_file_path(layout: StoreLayout, name: str) -> Column:
     return F.concat_ws("/", F.lit(layout.jobs_dir), "job_id", F.lit(name))
 
 
+def result_path(layout: StoreLayout) -> Column:
+    return job_file_path(layout, "result_enhanced.png")
+
+
+def mosaic_path(layout: StoreLayout) -> Column:
+    return F.format_string("%s/mosaics/%d.png", F.lit(layout.output_dir), "mosaic_id")
+
+
 def scene_image_path(layout: StoreLayout, band: str) -> Column:
     return F.format_string("%1$s/%2$s/image/%2$s_%3$s.png", F.lit(layout.scenes_dir), "scene_name", F.lit(band))
 

@@ -18,12 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tileloom.session import ship_package
+from tileloom.store import flush_logs
 
 Row = dict[str, Any]
 Step = Callable[[Iterator[Row]], Iterable[Row]]
 
 BROADCAST_BYTES = 32 << 20
 
+# A set of keys is broadcast as at most so many hashes.
+_KEY_HASHES = 1 << 22
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 
@@ -41,7 +44,10 @@ def map_rows(rows: DataFrame, step: Step, adds: str = "", drops: Sequence[str] =
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_batches(step(row for batch in batches for row in batch.to_pylist()), arrow_schema)
+        try:
+            yield from _to_batches(step(row for batch in batches for row in batch.to_pylist()), arrow_schema)
+        finally:
+            flush_logs()
 
     return rows.mapInArrow(run, schema)
 
@@ -79,8 +85,38 @@ def lookup_side(stored: DataFrame) -> DataFrame:
     They are measured and, if small enough, broadcast, so that the heavy rows stay where they are.
     Otherwise both sides are shuffled, but the heavy one is neither sorted nor ever broadcast.
     """
-    size = stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
+    return stored.hint("broadcast" if _fits_broadcast(stored) else "shuffle_hash")
+
+
+def mark_possible(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true for all rows whose key is among `keys`, and for a few others.
+
+    Only a bounded set of hashes is broadcast, so the rows are never shuffled, however many keys there are.
+    """
+    hashed = F.pmod(F.xxhash64(*keys.columns), _KEY_HASHES).alias("_hash")
+    hashes = F.broadcast(keys.select(hashed).distinct().withColumn(name, F.lit(True)))
+    return rows.select("*", hashed).join(hashes, "_hash", "left").select(*rows.columns, F.isnotnull(name).alias(name))
+
+
+def without_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The heavy rows whose key is not among the given ones. Only rows that might have such a key are shuffled."""
+    if _fits_broadcast(stored_keys):
+        return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_anti")
+    marked = mark_possible(rows, stored_keys, "_listed")
+    # Spark would move an anti join below the filter, and shuffle every row after all.
+    exact = stored_keys.withColumn("_unwanted", F.lit(True)).hint("shuffle_hash")
+    cleared = marked.where("_listed").join(exact, stored_keys.columns, "left").where("_unwanted IS NULL")
+    return marked.where("NOT _listed").select(rows.columns).union(cleared.select(rows.columns))
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the heavy rows of each key. Repeated keys are found from the key column, and only their rows move."""
+    marked = mark_possible(rows, repeated_keys(rows, [key]), "_repeated")
+    return marked.where("NOT _repeated").union(one_per_key(marked.where("_repeated"), [key])).drop("_repeated")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).count().where("count > 1").select(*keys)
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
@@ -93,24 +129,15 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], order: str | None = None)
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch.
-
-    A stream's `dropDuplicates` shuffles every row, so without this all copies of a hot row reach one task.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(run, stream.schema)
-
-
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of each repeating its expression."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _fits_broadcast(stored: DataFrame) -> bool:
+    return stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def _to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0

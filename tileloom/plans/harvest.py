@@ -54,7 +54,7 @@ def harvest_scenes(
     The draw is by the hash of the scene's name and therefore repeatable. A restart under the same `output_root`
     continues the stored choice, and renders only the scenes whose picture has no receipt yet.
     """
-    return _harvest(Workspace(spark, output_root), data_dir, request, layout).drop("store_error")
+    return _harvest(Workspace(spark, output_root, layout), data_dir, request, layout).drop("store_error")
 
 
 def enhance_harvested_scenes(
@@ -69,7 +69,7 @@ def enhance_harvested_scenes(
     Every harvested scene gets a row in the table `scene_records`; `status` is "enhanced", or "size" for a picture
     outside the allowed sides.
     """
-    workspace = Workspace(spark, output_root)
+    workspace = Workspace(spark, output_root, settings.layout)
     status = F.coalesce(shape_problem(settings), F.expr("if(store_error IS NULL, 'enhanced', 'storage')"))
     scenes = _harvest(workspace, data_dir, request, settings.layout).withColumns(tile_settings(settings))
     scenes = scenes.withColumn("status", status).drop("sha256", "store_error")
@@ -80,7 +80,7 @@ def enhance_harvested_scenes(
     with scratch_folder(spark) as scratch:
         enhanced = Enhancer(settings, scratch).apply(pictures, "scene_name", sizes=scenes)
         enhanced = enhanced.select("scene_name", *measures, "enhanced", path)
-        written = write_files(enhanced, workspace.store, {"enhanced_path": "enhanced"}).drop("writes", "failed_path")
+        written = write_files(enhanced, workspace.store, {"enhanced_path": "enhanced"}).drop("failed_path")
         records = scenes.join(written, "scene_name", "left")
         records = records.withColumn("status", F.expr("if(store_error IS NULL, status, 'storage')"))
         records = workspace.publish("scene_records", records)

@@ -31,7 +31,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class StoreLayout:
-    """Folders of the result store, given from its root."""
+    """Folders of the result store, given from its root. Without a `log_dir`, calls to the store are not logged."""
 
     input_dir: str = "/data/input"
     output_dir: str = "/data/output"
@@ -39,10 +39,11 @@ class StoreLayout:
     fallback_dir: str = "/app/data/local_output"
     jobs_dir: str = "/data/processed"
     scenes_dir: str = "/data/scenes"
+    log_dir: str | None = "/logs/access"
 
     def __post_init__(self) -> None:
         for folder in astuple(self):
-            if not folder.startswith("/") or folder.endswith("/"):
+            if folder is not None and (not folder.startswith("/") or folder.endswith("/")):
                 raise ValueError(f"a store folder must start with a slash and end without one: {folder!r}")
 
 

@@ -1,4 +1,4 @@
-"""The store's access log: JSON lines with eight keys, split by UTC date."""
+"""Access logs: JSON lines with eight keys, split by UTC date."""
 
 from __future__ import annotations
 
@@ -9,14 +9,22 @@ from tileloom.functions.times import iso_utc, utc_date
 from tileloom.sinks.table import Table
 from tileloom.workspace import Workspace
 
+LINE_SCHEMA = (
+    "timestamp STRING, operation STRING, path STRING, size_bytes BIGINT, duration_ms DOUBLE, success BOOLEAN, "
+    "error STRING, user STRING, log_date DATE"
+)
 
-def access_log_table(workspace: Workspace) -> Table:
-    return workspace.table("access_log")
 
+def store_calls(workspace: Workspace) -> DataFrame:
+    """The calls that jobs have made to the workspace's store."""
+    if not (workspace.log_dir and workspace.folder.exists(workspace.log_dir)):
+        return workspace.spark.createDataFrame([], LINE_SCHEMA)
+    return workspace.spark.read.schema(LINE_SCHEMA).json(workspace.folder.uri(workspace.log_dir))
 
-def append_entries(workspace: Workspace, entries: DataFrame, mark: int | None = None) -> None:
-    """Append entries to the log. With a `mark`, appending the same flush again adds nothing."""
-    lines = entries.select(
+
+def as_lines(entries: DataFrame) -> DataFrame:
+    """Rows of the table `access_log` with the columns of `LINE_SCHEMA`."""
+    return entries.select(
         iso_utc("ts").alias("timestamp"),
         "operation",
         "path",
@@ -27,12 +35,7 @@ def append_entries(workspace: Workspace, entries: DataFrame, mark: int | None =
         F.expr("coalesce(nullif(user_name, ''), 'unknown')").alias("user"),
         utc_date("ts").alias("log_date"),
     )
-    access_log_table(workspace).append(lines.hint("rebalance", "log_date"), ["log_date"], mark, file_format="json")
 
 
-def log_writes(workspace: Workspace, written: DataFrame) -> None:
-    """Append the attempts that `write_files` listed in the `writes` column, the failed ones included."""
-    entries = written.selectExpr("inline(writes)").selectExpr(
-        "*", "'write' AS operation", "error IS NULL AS success", "current_user() AS user_name"
-    )
-    append_entries(workspace, entries)
+def append_lines(log: Table, lines: DataFrame) -> None:
+    log.append(lines.hint("rebalance", "log_date"), ["log_date"], file_format="json")

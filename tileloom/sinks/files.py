@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import datetime, timezone
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from tileloom.operators.rows import Row, map_rows
-from tileloom.store import Store, read_uri
+from tileloom.store import Store, describe_error, read_uri
 
 # A file travelling in a row: its bytes if it is small, otherwise the address of a staged copy.
 PAYLOAD = "STRUCT<content: BINARY, staged_at: STRING>"
 MAX_INLINE_BYTES = 32 << 20
 
-_OUTCOME = """
-    writes ARRAY<STRUCT<ts: TIMESTAMP, path: STRING, size_bytes: BIGINT, duration_ms: DOUBLE, error: STRING>>,
-    failed_path STRING, store_error STRING"""
+_OUTCOME = "failed_path STRING, store_error STRING"
 
 
 def pack(chunks: Iterable[bytes], scratch: Store, max_inline_bytes: int = MAX_INLINE_BYTES) -> Row:
@@ -46,23 +42,20 @@ def write_files(rows: DataFrame, store: Store, files: Mapping[str, str], keep_un
     """Write each row's files in the given order, stopping at the first that the store refuses.
 
     `files` maps a column of paths to a column of contents; null contents are passed over. A refusal
-    never fails the job: it is reported in `failed_path` and `store_error`, and `writes` lists every
-    attempt. Paths in an optional `blocked_paths` column are refused without asking the store. Contents
-    are dropped, except those named in `keep_unsaved`, which stay on the rows that had a refusal.
+    never fails the job: it is reported in `failed_path` and `store_error`. Paths in an optional
+    `blocked_paths` column are refused without asking the store. Contents are dropped, except those named
+    in `keep_unsaved`, which stay on the rows that had a refusal.
 
     The files are written whenever the result is computed, so store the result and use that.
     """
 
     def write(partition: Iterator[Row]) -> Iterator[Row]:
         for row in partition:
-            row.update(writes=[], failed_path=None, store_error=None)
+            row.update(failed_path=None, store_error=None)
             for path_column, content_column in files.items():
-                if row[content_column] is None:
-                    continue
-                entry = attempt_write(store, row[path_column], row[content_column], row.get("blocked_paths") or ())
-                row["writes"].append(entry)
-                if entry["error"]:
-                    row.update(failed_path=entry["path"], store_error=entry["error"])
+                path, file = row[path_column], row[content_column]
+                if file is not None and (error := attempt_write(store, path, file, row.get("blocked_paths") or ())):
+                    row.update(failed_path=path, store_error=error)
                     break
             else:
                 row.update(dict.fromkeys(keep_unsaved))
@@ -71,15 +64,13 @@ def write_files(rows: DataFrame, store: Store, files: Mapping[str, str], keep_un
     return map_rows(rows, write, _OUTCOME, [*(set(files.values()) - set(keep_unsaved)), "blocked_paths"])
 
 
-def attempt_write(store: Store, path: str, file: Row | bytes | str, blocked_paths: Sequence[str] = ()) -> Row:
-    """Write one file and describe the attempt as an entry of the access log."""
-    entry = {"ts": datetime.now(timezone.utc), "path": path, "size_bytes": None, "error": None}
-    started = time.perf_counter()
+def attempt_write(store: Store, path: str, file: Row | bytes | str, blocked_paths: Sequence[str] = ()) -> str | None:
+    """Write one file. Returns why the store refused it, if it did."""
     try:
         if path in blocked_paths:
-            raise PermissionError(f"the store refuses to write {path}")
-        entry["size_bytes"] = store.write(path, unpack(file))
+            with store.logged("write", path):
+                raise PermissionError(f"the store refuses to write {path}")
+        store.write(path, unpack(file))
     except OSError as error:
-        entry["error"] = f"{type(error).__name__}: {error}"
-    entry["duration_ms"] = round(1000 * (time.perf_counter() - started), 3)
-    return entry
+        return describe_error(error)
+    return None

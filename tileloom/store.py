@@ -1,19 +1,28 @@
-"""Single files on a shared file system, readable and writable from any task."""
+"""Single files on a shared file system, readable and writable from any task, and the log of those calls."""
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 
 _CHUNK_BYTES = 8 << 20
+_LINES_PER_LOG_FILE = 10_000
+
+# Log lines that this process has not written yet, by the root of their store and their folder in it.
+_unwritten_lines: dict[tuple[str, str], list[str]] = defaultdict(list)
 
 
 @lru_cache(maxsize=64)
@@ -25,9 +34,15 @@ def _connect(root: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder tree addressed by paths that start with a slash and cannot leave it."""
+    """A folder tree addressed by paths that start with a slash and cannot leave it.
+
+    With a `log_dir`, every call is logged there as a JSON line, in a folder for its UTC date. A task writes its own
+    log files, at the latest when it ends or fails, so the log needs no shuffle and survives a stopped job.
+    """
 
     root: str
+    log_dir: str | None = None
+    user: str = "unknown"
 
     def uri(self, path: str) -> str:
         return self.root.rstrip("/") + path
@@ -38,47 +53,83 @@ class Store:
         The bytes go to a hidden name first and are renamed when complete, so a lost or repeated task
         never leaves a half-written file under the real name.
         """
-        filesystem, target = self._locate(path)
-        folder = posixpath.dirname(target)
-        partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-        filesystem.create_dir(folder)
-        try:
-            with filesystem.open_output_stream(partial, compression=None) as stream:
-                size = sum(stream.write(chunk) for chunk in chunks)
-            filesystem.move(partial, target)
-        except Exception:
-            with suppress(OSError):
-                filesystem.delete_file(partial)
-            raise
+        with self.logged("write", path) as entry:
+            filesystem, target = self._locate(path)
+            folder = posixpath.dirname(target)
+            partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+            with self.logged("mkdir", posixpath.dirname(path)):
+                filesystem.create_dir(folder)
+            try:
+                with filesystem.open_output_stream(partial, compression=None) as stream:
+                    size = sum(stream.write(chunk) for chunk in chunks)
+                filesystem.move(partial, target)
+            except Exception:
+                with suppress(OSError):
+                    filesystem.delete_file(partial)
+                raise
+            entry["size_bytes"] = size
         return size
 
+    def status(self, path: str) -> fs.FileInfo | None:
+        """A file's `size` and `mtime`, or None if there is no such file or the path cannot name one."""
+        try:
+            with self.logged("exists", path):
+                filesystem, source = self._locate(path)
+                found = filesystem.get_file_info(source)
+        except OSError:
+            return None
+        return found if found.is_file else None
+
+    def children(self, path: str) -> list[fs.FileInfo]:
+        """The files and folders directly in a folder, hidden ones included."""
+        with self.logged("list", path):
+            filesystem, folder = self._locate(path)
+            return filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
     def open(self, path: str, offset: int = 0) -> pa.NativeFile:
         """A buffered stream of a file from an offset on. It is empty if the file is absent or ends before."""
-        filesystem, source = self._locate(path)
         try:
-            file = filesystem.open_input_file(source)
+            with self.logged("open", path):
+                filesystem, source = self._locate(path)
+                file = filesystem.open_input_file(source)
         except FileNotFoundError:
             return pa.BufferReader(b"")
         file.seek(min(offset, file.size()))
         return pa.input_stream(file, compression=None, buffer_size=_CHUNK_BYTES)
 
     def chunks(self, path: str) -> Iterator[bytes]:
-        filesystem, source = self._locate(path)
-        with filesystem.open_input_stream(source, compression=None) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                yield chunk
+        with self.logged("read", path) as entry:
+            (filesystem, source), size = self._locate(path), 0
+            with filesystem.open_input_stream(source, compression=None) as stream:
+                while chunk := stream.read(_CHUNK_BYTES):
+                    size += len(chunk)
+                    yield chunk
+            entry["size_bytes"] = size
 
     def read(self, path: str) -> bytes:
         return b"".join(self.chunks(path))
 
     def read_if_present(self, path: str) -> bytes | None:
-        """The file's bytes, or None if there is no such file or the path cannot name one."""
+        return self.read(path) if self.status(path) else None
+
+    @contextmanager
+    def logged(self, operation: str, path: str) -> Iterator[dict]:
+        """Time a call and log it, whether it succeeds or not. The block may set the entry's `size_bytes`."""
+        now, started = datetime.now(timezone.utc), time.perf_counter()
+        entry = {"timestamp": now.isoformat(timespec="microseconds"), "operation": operation, "path": path}
+        entry.update(size_bytes=None, duration_ms=None, success=True, error=None, user=self.user)
         try:
-            filesystem, source = self._locate(path)
-            is_file = filesystem.get_file_info(source).is_file
-        except OSError:
-            return None
-        return self.read(path) if is_file else None
+            yield entry
+        except Exception as error:
+            entry.update(success=False, error=describe_error(error))
+            raise
+        finally:
+            if self.log_dir:
+                entry["duration_ms"] = round(1000 * (time.perf_counter() - started), 3)
+                lines = _unwritten_lines[self.root, f"{self.log_dir}/log_date={now.date()}"]
+                lines.append(json.dumps(entry) + "\n")
+                if len(lines) >= _LINES_PER_LOG_FILE or TaskContext.get() is None:
+                    flush_logs()
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         if not path.startswith("/") or ".." in path.split("/") or "\0" in path:
@@ -87,6 +138,17 @@ class Store:
         return filesystem, base.rstrip("/") + path
 
 
+def flush_logs() -> None:
+    """Write the log lines that this process still holds."""
+    while _unwritten_lines:
+        (root, folder), lines = _unwritten_lines.popitem()
+        Store(root).write(f"{folder}/{uuid.uuid4().hex}.json", ["".join(lines).encode()])
+
+
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def read_uri(uri: str) -> Iterator[bytes]:
     """The bytes of a file given by its full address, piece by piece."""
     folder, name = uri.rsplit("/", 1)

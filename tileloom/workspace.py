@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tileloom.folders import Folder, OwnFolder
 from tileloom.session import shared_folder
+from tileloom.settings import DEFAULT_LAYOUT, StoreLayout
 from tileloom.sinks.table import Table
 from tileloom.store import Store
 
@@ -20,15 +22,15 @@ class Workspace:
     again to continue or repeat a job.
     """
 
-    def __init__(self, spark: SparkSession, output_root: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, output_root: str | None = None, layout: StoreLayout = DEFAULT_LAYOUT):
+        self.spark, self.log_dir = spark, layout.log_dir
         self.folder = Folder(spark, output_root) if output_root else OwnFolder(shared_folder(spark), "output").folder
         self._tables: dict[str, Table] = {}
 
     @cached_property
     def store(self) -> Store:
-        """The output root for tasks that read and write single files."""
-        return self.folder.as_store()
+        """The output root for tasks that read and write single files. It logs their calls."""
+        return replace(self.folder.as_store(), log_dir=self.log_dir, user=self.spark.sparkContext.sparkUser())
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
