@@ -103,6 +103,9 @@ def uploads() -> list[tuple]:
         *[(name, "{", good) for name in ("j.gif", "k.png ", "png")],
         *[("l.png", " {} ", data) for data in (b"", good[:200], bmp_file(scenery(8, 8, 5)))],
         ("m.png", '{"tile_size": 2, "overlap": 1}', good[:16] + struct.pack(">II", 2**31 - 1, 2**31 - 1) + good[24:]),
+        ("n.png", '{"tile_size": {"a": 1, "a": 2}, "overlap": 3, "use_mock": true}', good),
+        ("o.png", '{"overlap": 5, "use_mock": true, "overlap": {"a": 1, "a": 2}, "use_mock": {"a": 1, "a": 2}}', good),
+        ("p.jpg", '{"tile_size": 20, "overlap": 4, "use_mock": true}', grey_jpeg_file(scenery(4, 5, 6, 1), 27, 33)),
     ]
     rows = [(job(number), at(hours=number), *upload) for number, upload in enumerate(posted)]
     return rows + rows[2:5] * 3

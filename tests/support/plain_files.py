@@ -7,8 +7,8 @@ import struct
 from functools import cache
 
 from tests.support import plain
+from tests.support.java_pictures import decode_any
 from tests.support.tables import rows_of
-from tileloom.kernels.decoding import decode_rgb
 
 EXTENSIONS = ("tif", "tiff", "png", "jpg", "jpeg")
 NO_HEADER = dict.fromkeys(("container", "width", "height", "colour_mode"))
@@ -56,7 +56,7 @@ def checked_files(data_dir: str) -> list[dict]:
             file["verdict"] = "unreadable"
         else:
             file["verdict"] = "valid" if all(64 <= file[side] <= 16384 for side in ("height", "width")) else "size"
-        file["image"] = decode_rgb(row["content"]) if file["verdict"] == "valid" else None
+        file["image"] = decode_any(row["content"]) if file["verdict"] == "valid" else None
         file["full_verdict"] = "corrupt" if file["verdict"] == "valid" and file["image"] is None else file["verdict"]
         files.append(file)
     return files
@@ -116,7 +116,7 @@ def checked_uploads(data_dir: str) -> list[dict]:
                 "use_mock": given.get("use_mock") is True,
                 "usable": None not in (size, overlap) and 0 <= overlap < size,
             }
-            image = None if upload["content"].startswith(b"BM") else decode_rgb(upload["content"])
+            image = None if upload["content"].startswith(b"BM") else decode_any(upload["content"])
             jobs.append({**upload, "status": "queued", **settings, "image": image})
     return jobs
 

@@ -6,14 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tests.support import plain
+from tests.support.java_pictures import converted, encoded
 from tests.support.picture_files import GEO_TAGS, bmp_file, grey_jpeg_file, png_file, scenery, tiff_file
 from tests.support.plain_files import accepted_files
-from tests.support.tables import collected
 from tileloom.functions.headers import picture_header
 from tileloom.kernels import png, tiff
-from tileloom.kernels.decoding import decode_rgb, is_decodable, map_fields, open_picture
-from tileloom.sources.files import read_folder_as_png
+from tileloom.kernels.decoding import decode_rgb, for_image_source, is_decodable, map_fields, open_picture
+from tileloom.operators.survey import open_surveyed, survey_files
+from tileloom.session import scratch_folder
 
 IMAGES = arrays(np.uint8, st.tuples(st.integers(1, 30), st.integers(1, 12), st.integers(1, 4)))
 
@@ -29,18 +29,18 @@ def joined(bands, content):
     return np.concatenate([*bands(content)])
 
 
-def decoded_by_the_jvm(spark, folder, files):
-    for name, content in files.items():
-        (folder / f"{name}.picture").write_bytes(content)
-    return {row["image_id"]: decode_rgb(row["content"]) for row in collected(read_folder_as_png(spark, str(folder)))}
+def decoded_by_the_jvm(content):
+    return decode_rgb(converted(content, "png"))
 
 
-def converted_by_the_jvm(spark, folder, image, file_format):
-    java = spark.sparkContext._jvm
-    (folder / "source").write_bytes(png_file(image))
-    picture = java.javax.imageio.ImageIO.read(java.java.io.File(str(folder / "source")))
-    java.javax.imageio.ImageIO.write(picture, file_format, java.java.io.File(str(folder / "converted")))
-    return (folder / "converted").read_bytes()
+def surveyed(spark, contents):
+    """What tasks see of each file after a survey."""
+    files = spark.createDataFrame(list(enumerate(contents)), "number INT, content BINARY")
+    with scratch_folder(spark) as scratch:
+        corrupt = dict(survey_files(files, scratch, verified="true").collect())
+        opened = [open_surveyed(content, scratch) for content in contents]
+    assert corrupt == {number: bands is None for number, bands in enumerate(opened)}
+    return [bands and np.concatenate(list(bands)) for bands in opened]
 
 
 @given(IMAGES, st.lists(st.integers(0, 4), min_size=1, max_size=6))
@@ -79,40 +79,50 @@ def test_colour_modes_become_rgb():
         assert decode_rgb(content).shape[2] == 3 and (decode_rgb(content) == wanted).all()
 
 
-@pytest.mark.parametrize("restart_every", [0, 1, 5])
-def test_flat_jpeg_blocks_come_back_exactly(restart_every):
+def test_flat_jpeg_blocks_come_back_exactly(spark):
     levels = scenery(4, 5, channels=1)
-    decoded = decode_rgb(grey_jpeg_file(levels, 27, 33, restart_every=restart_every))
-    assert (decoded == levels.repeat(8, axis=0).repeat(8, axis=1)[:27, :33]).all()
-
-
-def test_a_subsampled_jpeg_is_read_about_as_the_jvm_reads_it(spark, tmp_path):
-    content = converted_by_the_jvm(spark, tmp_path, plain.blur(scenery(75, 101)).astype(np.uint8), "jpg")
-    theirs = decoded_by_the_jvm(spark, tmp_path, {})["converted"]
-    assert plain.metrics(decode_rgb(content), theirs)["psnr_db"] > 48
-
-
-def test_a_tiled_tiff_is_read_as_the_jvm_reads_it(spark, tmp_path):
+    for decoded in surveyed(spark, [grey_jpeg_file(levels, 27, 33, restart_every=every) for every in (0, 1, 5)]):
+        assert (decoded == levels.repeat(8, axis=0).repeat(8, axis=1)[:27, :33]).all()
+
+
+def test_other_encodings_are_read_as_the_jvm_reads_them_unless_cut_off(spark):
+    contents = [
+        encoded(scenery(75, 101, channels=channels), file_format, **options)
+        for channels in (1, 3)
+        for file_format, options in (
+            ("jpg", {}),
+            ("jpg", {"progressive": True}),
+            ("png", {"progressive": True}),
+            ("tif", {"compression": "LZW"}),
+            ("tif", {"compression": "PackBits"}),
+        )
+    ]
+    assert all(decode_rgb(content) is None for content in contents)
+    for content, image in zip(contents, surveyed(spark, contents), strict=True):
+        assert (image == decoded_by_the_jvm(content)).all()
+    cut_off = [content[: len(content) * tenths // 10] for content in contents for tenths in (3, 9)]
+    assert all(image is None for image in surveyed(spark, cut_off))
+
+
+def test_a_jpeg_that_cannot_hold_its_pixels_is_not_filled_up():
+    content = SAMPLE_FILES[2]
+    assert for_image_source(content) and for_image_source(content + b"trailer")
+    assert not any(for_image_source(content[:length]) for length in range(len(content)))
+    assert not for_image_source(grey_jpeg_file(scenery(3, 4, channels=1), 30_000, 30_000))
+
+
+def test_a_tiled_tiff_is_read_as_the_jvm_reads_it(spark):
     content = tiff_file(scenery(40, 50), deflate=True, tiled=True)
-    assert (decode_rgb(content) == decoded_by_the_jvm(spark, tmp_path, {"tiled": content})["tiled"]).all()
-
-
-def test_other_encodings_can_be_read_through_the_jvm(spark, tmp_path):
-    image = scenery(20, 30) // 128 * 255
-    assert decode_rgb(converted_by_the_jvm(spark, tmp_path, image, "gif")) is None
-    decoded = decoded_by_the_jvm(spark, tmp_path, {"text": b"not a picture"})
-    assert (decoded["converted"] == image).all() and decoded["text"] is None
+    assert (decode_rgb(content) == decoded_by_the_jvm(content)).all()
 
 
 @pytest.mark.on_samples
-def test_sample_files_decode_as_in_the_jvm(spark, data_dir, tmp_path):
-    files = {str(file["file_id"]): file for file in accepted_files(data_dir)}
-    for name, image in decoded_by_the_jvm(spark, tmp_path, {name: f["content"] for name, f in files.items()}).items():
-        assert (files.pop(name)["image"] == image).all()
-    assert not files
+def test_sample_files_decode_as_in_the_jvm(spark, data_dir):
+    for file in accepted_files(data_dir):
+        assert (file["image"] == decoded_by_the_jvm(file["content"])).all()
 
 
-def test_written_files_are_standard(spark, tmp_path):
+def test_written_files_are_standard(spark):
     image, tags = scenery(70, 45), map_fields(SAMPLE_FILES[1])
     bands = [image[:32], image[32:64], image[64:]]
     files = {
@@ -120,13 +130,13 @@ def test_written_files_are_standard(spark, tmp_path):
         "grey": b"".join(png.encode([image[:, :, :1]], (70, 45, 1))),
         "tiff": b"".join(tiff.encode(bands, image.shape, tags)),
     }
-    decoded = decoded_by_the_jvm(spark, tmp_path, files)
+    decoded = {name: decoded_by_the_jvm(content) for name, content in files.items()}
     assert (decoded["png"] == image).all() and (decoded["tiff"] == image).all()
     assert (decoded["grey"] == image[:, :, :1]).all()
     assert map_fields(files["tiff"]) == tags != []
 
 
-@pytest.mark.parametrize("content", SAMPLE_FILES, ids=["png", "tiff", "jpeg", "bmp"])
+@pytest.mark.parametrize("content", [*SAMPLE_FILES[:2], SAMPLE_FILES[3]], ids=["png", "tiff", "bmp"])
 def test_a_file_cut_off_in_its_pixels_does_not_decode(content):
     assert is_decodable(content)
     assert not any(is_decodable(content[:length]) for length in range(len(content) - 20))

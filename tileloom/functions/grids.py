@@ -7,10 +7,31 @@ All functions expect the columns `height`, `width`, `tile_size` and `overlap`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Grid:
+    """What `tile_grid` gives, for a task that has decoded the picture and so knows its header to be true."""
+
+    side: int
+    ys: list[int]
+    xs: list[int]
+
+    @classmethod
+    def of(cls, picture: Mapping[str, int], edge: str) -> Grid:
+        lengths = picture["height"], picture["width"]
+        side = min(picture["tile_size"], *lengths) if edge == "clamped" else picture["tile_size"]
+        step = max(side - picture["overlap"], 1)
+        if edge == "clamped":
+            return cls(side, *([*range(0, length - side, step), length - side] for length in lengths))
+        return cls(side, *([*range(0, length, step)] for length in lengths))
+
+
 def tile_grid(edge: str) -> Column:
     """A struct of the tiles' `side` and their starts `ys` and `xs`; null if the overlap leaves no step."""
     grid = f"named_struct('side', {_side(edge)}, 'ys', {_starts('height', edge)}, 'xs', {_starts('width', edge)})"
@@ -58,5 +79,8 @@ def _count(axis: str, edge: str) -> str:
 
 def _length(axis: str, edge: str) -> str:
     if edge == "ragged":
-        return f"aggregate({_starts(axis, edge)}, 0L, (total, start) -> total + least(tile_size, {axis} - start))"
+        # Whole tiles come first. The others end at the edge, so their lengths fall by one step each.
+        step, count = _step(edge), _count(axis, edge)
+        whole = f"(greatest(bigint({axis}) - tile_size + {step}, 0) div {step})"
+        return f"({whole} * tile_size + ({count} - {whole}) * (2L * {axis} - {step} * ({whole} + {count} - 1)) div 2)"
     return f"{_count(axis, edge)} * {_side(edge)}"

@@ -1,4 +1,7 @@
-"""From the bytes of a picture file to RGB samples, band by band. The bytes decide the format, never the name."""
+"""From the bytes of a plain PNG, TIFF or BMP file to RGB samples, band by band.
+
+The bytes decide the format, never the name. `tileloom.operators.survey` deals with all other encodings.
+"""
 
 from __future__ import annotations
 
@@ -52,6 +55,18 @@ def is_decodable(content: bytes) -> bool:
         return False
 
 
+def for_image_source(content: bytes) -> bytes | None:
+    """What to hand to Spark's image source, if the file is whole and in an encoding that is not read here."""
+    try:
+        if content.startswith(jpeg.SIGNATURE):
+            return jpeg.plain_file(content)
+        if content.startswith(png.SIGNATURE):
+            return content if png.is_foreign(content) else None
+        return content if content.startswith(tiff.SIGNATURES) and tiff.is_foreign(content) else None
+    except _DAMAGE:
+        return None
+
+
 def map_fields(content: bytes) -> list[tiff.Field]:
     """The fields that place a TIFF picture on the map; none if its directory is damaged."""
     try:
@@ -65,8 +80,6 @@ def _bands(content: bytes) -> Iterator[np.ndarray]:
         yield from png.bands(content)
     elif content.startswith(tiff.SIGNATURES):
         yield from tiff.bands(content)
-    elif content.startswith(jpeg.SIGNATURE):
-        yield from jpeg.bands(content)
     else:
         yield _bmp(content)
 

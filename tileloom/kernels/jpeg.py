@@ -1,140 +1,36 @@
-"""Reading baseline JPEG files (ITU-T T.81) with one scan of grey or YCbCr samples."""
+"""The segments of JPEG files (ITU-T T.81). Their pixels are left to Spark's image source."""
 
 from __future__ import annotations
 
 import re
 import struct
-from array import array
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import count, islice
-
-import numpy as np
 
 SIGNATURE = b"\xff\xd8"
 
 # Marker codes.
-_SEQUENTIAL_FRAMES, _HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = (0xC0, 0xC1), 0xC4, 0xDA, 0xDB, 0xDD
-
-# The JFIF conversion from Y, Cb - 128 and Cr - 128 (rows) to red, green and blue (columns).
-_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
-
-# The 64 cosine patterns of a block, in the zigzag order in which their coefficients are stored.
-_WAVES = np.cos(np.outer(np.arange(8), 2 * np.arange(8) + 1) * np.pi / 16)
-_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda place: (sum(place), place[(sum(place) + 1) % 2]))
-_PATTERNS = np.array(
-    [np.outer(_WAVES[v], _WAVES[u]).ravel() / np.sqrt((4 if v else 8) * (4 if u else 8)) for v, u in _ZIGZAG]
-)
-
-_BAND_ROWS = 64
-
-_Codes = list[tuple[int, int]]
-
-
-def bands(content: bytes) -> Iterator[np.ndarray]:
-    frame, steps, codes, interval, at = None, {}, {}, 0, len(SIGNATURE)
-    while True:
-        while content[at + 1] == 0xFF:
-            at += 1
-        marker, size = struct.unpack_from(">BH", content, at + 1)
-        body, at = content[at + 4 : at + 2 + size], at + 2 + size
-        if marker == _SCAN:
-            break
-        if marker in _SEQUENTIAL_FRAMES:
-            frame = body
-        elif marker == _RESTART_INTERVAL:
-            interval = int.from_bytes(body, "big")
-        while marker == _QUANTISATION and body:
-            table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, offset=1)
-            steps[body[0] & 15], body = table, body[1 + table.nbytes :]
-        while marker == _HUFFMAN and body:
-            end = 17 + sum(body[1:17])
-            codes[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
-    if frame is None or frame[0] != 8 or frame[5] not in (1, 3) or body[0] != frame[5]:
-        raise ValueError("unsupported kind of JPEG")
-
-    height, width, channels = struct.unpack_from(">HHB", frame, 1)
-    sampling = [divmod(factors, 16) if channels > 1 else (1, 1) for factors in frame[7::3]]
-    unit = [channel for channel, (across, down) in enumerate(sampling) for _ in range(across * down)]
-    tables = [(codes[choice >> 4], codes[16 | choice & 15]) for choice in body[2 : 1 + 2 * channels : 2]]
-    unit_steps = np.array([steps[frame[8 + 3 * channel]] for channel in unit], np.float64)
-    unit_width, unit_height = (8 * max(factors) for factors in zip(*sampling, strict=True))
-    units = -(-width // unit_width)
-
-    blocks, unit_rows = _blocks(content[at:], unit, tables, interval), []
-    for _ in range(0, height, unit_height):
-        coefficients = np.frombuffer(b"".join(islice(blocks, units * len(unit))), np.int16)
-        coefficients = coefficients.reshape(units, len(unit), 64)
-        unit_rows.append(_rounded((coefficients * unit_steps) @ _PATTERNS + 128))
-    samples, planes = np.stack(unit_rows), []
-    for channel, (across, down) in enumerate(sampling):
-        own = samples[:, :, np.equal(unit, channel)].reshape(-1, units, down, across, 8, 8)
-        plane = own.transpose(0, 2, 4, 1, 3, 5).reshape(-1, units * across * 8)
-        planes.append((plane, 8 * down / unit_height, 8 * across / unit_width))
-    for top in range(0, height, _BAND_ROWS):
-        yield _pixels(planes, height, width, top)
-
-
-def _pixels(planes: list[tuple[np.ndarray, float, float]], height: int, width: int, top: int) -> np.ndarray:
-    """One band of grey or RGB pixels from (samples, vertical density, horizontal density) of each channel."""
-    rows, columns = np.arange(top, min(top + _BAND_ROWS, height)), np.arange(width)
-    channels = [
-        _resampled(_resampled(plane, rows, height, down).T, columns, width, across).T for plane, down, across in planes
-    ]
-    pixels = np.stack(channels, axis=2)
-    return pixels if len(planes) == 1 else _rounded((pixels - (0.0, 128.0, 128.0)) @ _TO_RGB)
-
-
-def _resampled(lines: np.ndarray, places: np.ndarray, length: int, density: float) -> np.ndarray:
-    """The lines at full resolution; subsampled ones are interpolated between their centres."""
-    if density == 1:
-        return lines[places]
-    positions = ((places + 0.5) * density - 0.5).clip(0, np.ceil(length * density) - 1)
-    share = (positions % 1)[:, None]
-    return (1 - share) * lines[positions.astype(int)] + share * lines[np.ceil(positions).astype(int)]
-
-
-def _rounded(values: np.ndarray) -> np.ndarray:
-    return (values + 0.5).clip(0, 255).astype(np.uint8)
-
-
-def _blocks(scan: bytes, unit: list[int], tables: list[tuple[_Codes, _Codes]], interval: int) -> Iterator[array]:
-    """The quantised coefficients of block after block."""
-    scan = re.split(rb"\xff+[^\x00\xd0-\xd7\xff]", scan, maxsplit=1)[0]
-    for part in re.split(rb"\xff+[\xd0-\xd7]", scan):
-        data = part.replace(b"\xff\x00", b"\xff")
-        available, data, bit, levels = 8 * len(data), data + bytes(5), 0, [0] * len(tables)
-        for _ in range(interval) if interval else count():
-            for channel in unit:
-                block, bit = _read_block(data, bit, *tables[channel])
-                if bit > available:
-                    raise ValueError("the pixel data is cut off")
-                levels[channel] = block[0] = block[0] + levels[channel]
-                yield block
-
-
-def _read_block(data: bytes, bit: int, level_codes: _Codes, detail_codes: _Codes) -> tuple[array, int]:
-    block, place = array("h", bytes(128)), 0
-    while place < 64:
-        window = int.from_bytes(data[bit >> 3 : (bit >> 3) + 5], "big") << (bit & 7)
-        length, symbol = (detail_codes if place else level_codes)[window >> 24 & 0xFFFF]
-        zeros, size = divmod(symbol, 16)
-        bit += length + size
-        if place and not symbol:
-            break
-        place += zeros
-        if size:
-            value = window >> (40 - length - size) & (1 << size) - 1
-            block[place] = value if value >> (size - 1) else value + 1 - (1 << size)
-        place += 1
-    return block, bit
-
-
-@lru_cache(maxsize=32)
-def _code_table(counts: bytes, symbols: bytes) -> _Codes:
-    """(code length, symbol) for every 16 bits that start with a code."""
-    table: _Codes = []
-    lengths = [length for length, codes in enumerate(counts, start=1) for _ in range(codes)]
-    for length, symbol in zip(lengths, symbols, strict=True):
-        table += [(length, symbol)] * (1 << 16 - length)
-    return table
+_FRAMES, _END, _SCAN, _COLOUR_PROFILE = (0xC0, 0xC1, 0xC2), 0xD9, 0xDA, 0xE2
+
+_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+
+
+def plain_file(content: bytes) -> bytes:
+    """The file without its colour profile, which a decoder would apply.
+
+    A decoder would also fill up a file that is cut off, so this raises if the end marker is missing, or if
+    the scans hold less than the one bit that the standard needs for every block.
+    """
+    kept, at, blocks, scan_bytes = [SIGNATURE], len(SIGNATURE), 0, 0
+    while (found := _MARKER.search(content, at)) and found[0][1] != _END:
+        start, (marker, size) = found.start(), struct.unpack_from(">xBH", content, found.start())
+        at = start + 2 + size
+        if marker in _FRAMES:
+            height, width = struct.unpack_from(">HH", content, start + 5)
+            blocks = height * width // 64
+        elif marker == _SCAN and (following := _MARKER.search(content, at)):
+            scan_bytes, at = scan_bytes + following.start() - at, following.start()
+        if marker != _COLOUR_PROFILE:
+            kept.append(content[start:at])
+    # Subsampling can leave even the densest channel with only a quarter of the blocks.
+    if not found or not scan_bytes or 8 * scan_bytes < blocks // 4:
+        raise ValueError("the pixel data is cut off")
+    return b"".join([*kept, found[0]])

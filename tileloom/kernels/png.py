@@ -58,6 +58,12 @@ def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         raise ValueError("the pixel data is cut off")
 
 
+def is_foreign(content: bytes) -> bool:
+    """Whether this needs Spark's image source. 16-bit grey is not sent there: it would keep only the low byte."""
+    depth, colour, _, _, interlace = struct.unpack_from("5B", content, 24)
+    return (depth != 8 or interlace > 0) and not (depth > 8 and _CHANNELS[colour] < 3)
+
+
 def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator[bytes]:
     """The pieces of a grey or RGB file, produced band by band."""
     height, width, channels = shape

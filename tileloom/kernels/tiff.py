@@ -26,6 +26,7 @@ _WHITE_IS_ZERO, _BLACK_IS_ZERO, _RGB, _INDEXED = range(4)
 _COMPRESSION_LEVEL = 1
 
 Field = tuple[int, int, Sequence[float]]
+Tags = dict[int, Sequence[int]]
 
 
 def fields(content: bytes) -> Iterator[Field]:
@@ -41,20 +42,19 @@ def fields(content: bytes) -> Iterator[Field]:
 
 
 def bands(content: bytes) -> Iterator[np.ndarray]:
-    tags = {tag: values for tag, _, values in reversed([*fields(content)])}
+    tags = _tags(content)
+    if not _is_plain(tags):
+        raise ValueError("unsupported kind of TIFF")
 
     def first(tag: int, default: int) -> int:
         return tags.get(tag, (default,))[0]
 
     width, height, channels = first(WIDTH, 0), first(HEIGHT, 0), first(CHANNELS, 1)
     compression, photometric = first(COMPRESSION, _RAW), first(PHOTOMETRIC, _BLACK_IS_ZERO)
-    interleaved_bytes = set(tags[BITS]) == {8} and (channels == 1 or first(PLANAR, 1) == 1)
-    if not interleaved_bytes or compression not in (_RAW, _DEFLATE, _OLD_DEFLATE) or photometric > _INDEXED:
-        raise ValueError("unsupported kind of TIFF")
 
     # A strip is a tile as wide as the picture.
     piece_width, piece_height = first(TILE_WIDTH, width), first(TILE_HEIGHT, first(STRIP_ROWS, height))
-    offsets, sizes = tags.get(TILE_OFFSETS) or tags[STRIP_OFFSETS], tags.get(TILE_BYTES) or tags[STRIP_BYTES]
+    offsets, sizes = _pieces(tags)
     across = -(-width // piece_width)
 
     def piece(number: int, rows: int) -> np.ndarray:
@@ -72,6 +72,14 @@ def bands(content: bytes) -> Iterator[np.ndarray]:
         yield 255 - band if photometric == _WHITE_IS_ZERO else band
 
 
+def is_foreign(content: bytes) -> bool:
+    """Whether this is whole and needs Spark's image source, which would keep only the low byte of 16-bit grey."""
+    tags = _tags(content)
+    if _is_plain(tags) or (max(tags.get(BITS, (1,))) > 8 and tags.get(PHOTOMETRIC) != (_RGB,)):
+        return False
+    return all(offset + size <= len(content) for offset, size in zip(*_pieces(tags), strict=True))
+
+
 def encode(
     image_bands: Iterable[np.ndarray], shape: tuple[int, int, int], extra: Iterable[Field] = ()
 ) -> Iterator[bytes]:
@@ -99,6 +107,23 @@ def encode(
     yield bytes(end % 2) + _directory(sorted([*own, *extra], key=lambda field: field[0]), end + end % 2)
 
 
+def _tags(content: bytes) -> Tags:
+    return {tag: values for tag, _, values in reversed([*fields(content)])}
+
+
+def _is_plain(tags: Tags) -> bool:
+    channels, planar, compression, photometric = (
+        tags.get(tag, (1,))[0] for tag in (CHANNELS, PLANAR, COMPRESSION, PHOTOMETRIC)
+    )
+    interleaved_bytes = set(tags.get(BITS, ())) == {8} and 1 in (channels, planar)
+    return interleaved_bytes and compression in (_RAW, _DEFLATE, _OLD_DEFLATE) and photometric <= _INDEXED
+
+
+def _pieces(tags: Tags) -> tuple[Sequence[int], Sequence[int]]:
+    """The offsets and sizes of the tiles or strips."""
+    return tags.get(TILE_OFFSETS) or tags[STRIP_OFFSETS], tags.get(TILE_BYTES) or tags[STRIP_BYTES]
+
+
 def _directory(entries: list[Field], start: int) -> bytes:
     table, overflow = struct.pack("<H", len(entries)), b""
     for tag, kind, values in entries:

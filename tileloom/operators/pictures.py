@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tileloom.functions.grids import grid_fits, tile_grid
+from tileloom.functions.grids import Grid, grid_fits
 from tileloom.functions.headers import file_extension, picture_header
 from tileloom.kernels import png, raster
-from tileloom.kernels.decoding import is_decodable, open_picture
+from tileloom.kernels.decoding import open_picture
 from tileloom.operators.rows import Row, map_groups, map_rows, with_column_once
+from tileloom.operators.survey import open_surveyed, survey_files
 from tileloom.settings import Settings
 from tileloom.sinks.files import PAYLOAD, pack
 from tileloom.store import Store
@@ -64,19 +65,14 @@ def tile_settings(settings: Settings) -> dict[str, Column]:
     return {name: F.lit(getattr(settings, name)) for name in ("tile_size", "overlap", "blending")}
 
 
-def check_contents(checked: DataFrame) -> DataFrame:
-    """Turn "valid" into "corrupt" where the pixel data is cut off or cannot be decoded, and drop `content`."""
+def survey_verdicts(checked: DataFrame, scratch: Store, verified: str = "false") -> DataFrame:
+    """`survey_files` for the valid ones of checked files. Those found not to decode become "corrupt"."""
+    surveyed = survey_files(checked, scratch, "verdict = 'valid'", verified)
+    return surveyed.withColumn("verdict", F.expr("if(corrupt, 'corrupt', verdict)")).drop("corrupt")
 
-    def check(files: Iterator[Row]) -> Iterator[Row]:
-        for file in files:
-            corrupt = file["verdict"] == "valid" and not is_decodable(file["content"])
-            yield {**file, "verdict": "corrupt"} if corrupt else file
 
-    return map_rows(checked, check, drops=["content"])
-
-
-def decode_pictures(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Replace `content` by RGB `pixels`, given the header's `height` and `width`. Undecodable files give no row.
+def decode_pictures(files: DataFrame, scratch: Store, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Replace the `content` of surveyed files with `height` and `width` by RGB `pixels`. Corrupt ones give no row.
 
     A large picture becomes several rows of whole lines, each starting at its line `y`. The last or only row
     has the `sha256` of the whole picture.
@@ -84,7 +80,7 @@ def decode_pictures(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
 
     def decode(partition: Iterator[Row]) -> Iterator[Row]:
         for file in partition:
-            if (bands := open_picture(file["content"])) is None:
+            if (bands := open_surveyed(file["content"], scratch)) is None:
                 continue
             lines, digest = max(part_bytes // (3 * file["width"]), 1), hashlib.sha256()
             tops = range(0, file["height"], lines)
@@ -96,26 +92,26 @@ def decode_pictures(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     return map_rows(files, decode, "y INT, pixels BINARY, sha256 STRING", ["content"])
 
 
-def cut_pictures(pictures: DataFrame, key: str, edge: str) -> DataFrame:
-    """One row per tile, cut in the task that decodes the picture. Undecodable files give none."""
+def cut_pictures(pictures: DataFrame, key: str, edge: str, scratch: Store) -> DataFrame:
+    """One row per tile of surveyed files, cut in the task that decodes the picture. Corrupt files give none."""
 
     def step(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
-            if (bands := open_picture(picture["content"])) is not None:
-                for tile in cut(picture, bands):
+            if (bands := open_surveyed(picture["content"], scratch)) is not None:
+                for tile in cut(picture, bands, Grid.of(picture, edge)):
                     samples = np.frombuffer(tile["pixels"], np.uint8)
                     yield {**tile, "sample_sum": raster.sample_sum(samples)}
 
-    planned = pictures.select(key, "content", tile_grid(edge).alias("grid"))
-    tiles = map_rows(planned, step, f"{TILE_COLUMNS}, sample_sum BIGINT", ["content", "grid"])
+    planned = pictures.select(key, "content", "height", "width", "tile_size", "overlap")
+    tiles = map_rows(planned, step, f"{TILE_COLUMNS}, sample_sum BIGINT", ["content", "tile_size", "overlap"])
     return tiles.withColumn("sha256", F.sha2("pixels", 256))
 
 
-def cut(picture: Row, bands: Iterable[np.ndarray]) -> Iterator[Row]:
-    """The picture's row once per tile of its `grid`, in index order. Only one row of tiles is in memory."""
-    grid, side, indexes = picture["grid"], picture["grid"]["side"], count()
-    for y, rows in zip(grid["ys"], raster.row_ranges(bands, [(y, y + side) for y in grid["ys"]]), strict=True):
-        for x in grid["xs"]:
+def cut(picture: Row, bands: Iterable[np.ndarray], grid: Grid) -> Iterator[Row]:
+    """The picture's row once per tile, in index order. Only one row of tiles is in memory."""
+    side, indexes = grid.side, count()
+    for y, rows in zip(grid.ys, raster.row_ranges(bands, ((y, y + side) for y in grid.ys)), strict=True):
+        for x in grid.xs:
             tile = rows[:, x : x + side]
             place = {"x": x, "y": y, "width": tile.shape[1], "height": tile.shape[0]}
             yield {**picture, "tile_index": next(indexes), **place, "pixels": raster.to_bytes(tile)}
@@ -186,4 +182,4 @@ def read_back(
             yield {**row, **facts, **(describe(content) if describe else {})}
 
     columns = "height INT, width INT, file_bytes BIGINT, sha256 STRING"
-    return map_rows(written.drop("writes"), read, f"{columns}, {adds}" if adds else columns)
+    return map_rows(written, read, f"{columns}, {adds}" if adds else columns)

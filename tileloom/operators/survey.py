@@ -1,0 +1,77 @@
+"""A first pass over picture files, after which any task can open any of them without a join.
+
+Plain PNG and TIFF are decoded where they are read. JPEG, LZW or PackBits TIFF, interlaced PNG and the like are
+decoded in the JVM by Spark's image source. That reads only files, so they are staged in a scratch folder, and
+what it decodes is left there as PNG under the hash of the original.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tileloom.folders import Folder
+from tileloom.kernels import png, raster
+from tileloom.kernels.decoding import for_image_source, is_decodable, open_picture
+from tileloom.operators.rows import Row, map_rows
+from tileloom.session import checkpoint
+from tileloom.store import Store
+
+_BAND_ROWS = 256
+
+
+def survey_files(files: DataFrame, scratch: Store, wanted: str = "true", verified: str = "false") -> DataFrame:
+    """Prepare the files for which `wanted` holds for `open_surveyed`. Returns all rows, stored, without `content`.
+
+    `corrupt` marks wanted files that are known not to decode. That is certain to be known where `verified` holds.
+    """
+    offered = files.withColumns({"content": F.expr(f"if({wanted}, content, NULL)"), "verify": F.expr(verified)})
+    facts = "staged STRING, corrupt BOOLEAN"
+    surveyed = checkpoint(map_rows(offered, partial(_stage, scratch=scratch), facts, ["content", "verify"]))
+    if not Folder(files.sparkSession, scratch.root).exists("/encoded"):
+        return surveyed.drop("staged")
+
+    reader = files.sparkSession.read.format("image").option("recursiveFileLookup", True)
+    images = reader.load(scratch.uri("/encoded")).select("image.*")
+    decoded = checkpoint(map_rows(images, partial(_keep_decoded, scratch=scratch), facts, images.columns))
+    staged = surveyed.drop("corrupt").join(decoded.groupBy("staged").agg(F.min("corrupt").alias("corrupt")), "staged")
+    return checkpoint(surveyed.where("staged IS NULL").unionByName(staged).drop("staged"))
+
+
+def open_surveyed(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:
+    """The picture as full-width RGB bands from the top, or None if it cannot be read in full."""
+    if for_image_source(content) is not None:
+        content = scratch.read_if_present(f"/decoded/{_name(content)}") or b""
+    return open_picture(content)
+
+
+def _stage(files: Iterator[Row], scratch: Store) -> Iterator[Row]:
+    for file in files:
+        content, file["corrupt"] = file["content"], False
+        if content is not None and (foreign := for_image_source(content)):
+            file["staged"] = _name(content)
+            scratch.write(f"/encoded/{TaskContext.get().partitionId()}/{file['staged']}", [foreign])
+        elif content is not None and file["verify"]:
+            file["corrupt"] = not is_decodable(content)
+        yield file
+
+
+def _keep_decoded(images: Iterator[Row], scratch: Store) -> Iterator[Row]:
+    for image in images:
+        name, corrupt = image["origin"].rsplit("/", 1)[1], image["width"] < 1
+        if not corrupt:
+            # The source gives grey, or blue, green, red and perhaps alpha.
+            samples = raster.as_image(image["data"], image["width"], image["nChannels"])[:, :, 2::-1]
+            bands = (samples[top : top + _BAND_ROWS].copy() for top in range(0, len(samples), _BAND_ROWS))
+            scratch.write(f"/decoded/{name}", png.encode(bands, samples.shape))
+        yield {"staged": name, "corrupt": corrupt}
+
+
+def _name(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import grid_fits, tile_count, tile_grid, tile_pixels
 from tileloom.functions.headers import file_extension, named_format
 from tileloom.functions.times import utc_date
-from tileloom.operators.pictures import check_headers, cut_pictures, decode_pictures, with_headers
+from tileloom.operators.pictures import check_headers, cut_pictures, decode_pictures, survey_verdicts, with_headers
 from tileloom.operators.rows import spread
+from tileloom.operators.survey import survey_files
 from tileloom.operators.tiling_error import tiling_errors
-from tileloom.session import cached
+from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES, Settings
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
@@ -67,17 +68,16 @@ def image_header_catalog(spark: SparkSession, data_dir: str, output_root: str |
 def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Bulk load: store files as a table of RGB rasters split by arrival date, and quarantine the rest.
 
-    `files` usually comes from `read_folder` or `read_listed_files`. They are brought together by date while
-    still compressed. Returns each file's verdict.
+    `files` usually comes from `read_folder` or `read_listed_files`. Each is decoded and written by the task that
+    reads it. Returns each file's verdict.
     """
     day = utc_date("arrived_at").alias("arrival_date")
     checked = check_headers(files, settings).select(*REJECT_COLUMNS, day, "height", "width", "content")
-    with cached(checked):
-        valid = checked.where("verdict = 'valid'")
-        partitions = max(valid.rdd.getNumPartitions(), workspace.spark.sparkContext.defaultParallelism)
-        by_date = valid.repartitionByRange(partitions, "arrival_date", "file_id")
-        rasters = workspace.publish("rasters", decode_pictures(by_date), ["arrival_date"]).where("sha256 IS NOT NULL")
-        rejects = _store_rejects(checked, rasters, workspace)
+    with scratch_folder(workspace.spark) as scratch:
+        surveyed = survey_verdicts(checked, scratch)
+        decoded = decode_pictures(checked.where("verdict = 'valid'"), scratch)
+        rasters = workspace.publish("rasters", decoded, ["arrival_date"]).where("sha256 IS NOT NULL")
+    rejects = _store_rejects(surveyed, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")
 
@@ -111,8 +111,10 @@ def cut_tiles_clamped(
     workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
     settings = replace(settings, edge="clamped")
     valid = check_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
-    tiles = workspace.publish("picture_tiles", cut_pictures(valid, "file_id", settings.edge))
-    _store_rejects(check_headers(files, settings), tiles.where("tile_index = 0"), workspace)
+    with scratch_folder(spark) as scratch:
+        surveyed = survey_verdicts(check_headers(files, settings).select(*REJECT_COLUMNS, "content"), scratch)
+        tiles = workspace.publish("picture_tiles", cut_pictures(valid, "file_id", settings.edge, scratch))
+    _store_rejects(surveyed, tiles.where("tile_index = 0"), workspace)
     return tiles.drop("pixels")
 
 
@@ -167,7 +169,10 @@ def tiling_error_by_overlap(
     Returns, per picture and overlap smaller than its tiles, how many samples differ and by how much.
     """
     files = spread(read_table(spark, data_dir, "image_files"), "file_id")
-    return tiling_errors(check_headers(files, settings).where("verdict IN ('valid', 'overlap')"), overlaps, settings)
+    pictures = check_headers(files, settings).where("verdict IN ('valid', 'overlap')")
+    with scratch_folder(spark) as scratch:
+        survey_files(pictures.select("content"), scratch)
+        return checkpoint(tiling_errors(pictures, scratch, overlaps, settings))
 
 
 def _valid_pictures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
