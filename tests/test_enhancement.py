@@ -1,6 +1,9 @@
 """The main job: its results, the files it leaves, and how it gets over stops and refusals."""
 
 import json
+import os
+import tracemalloc
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -8,15 +11,22 @@ import numpy as np
 import pytest
 
 from tests.support import plain
+from tests.support.java_pictures import converted, encoded
+from tests.support.onnx_files import convolution
 from tests.support.picture_files import GEO_TAGS, png_file, scenery
 from tests.support.plain_files import checked_files, daily_winners, enhanced_files, strict_object
 from tests.support.tables import assert_same, at, collected, pick, rows_of, stored_files, write_tables
+from tileloom.functions.grids import Grid
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import decode_rgb, map_fields
 from tileloom.models.registry import load_model
 from tileloom.operators.enhancer import Enhancer
+from tileloom.operators.pictures import cut
 from tileloom.plans import enhancement
+from tileloom.plans.records import daily_run_report
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings
+from tileloom.sinks.access_log import store_calls
+from tileloom.sinks.table import Table
 
 PATHS = ("original_path", "enhanced_path", "metadata_path")
 MEASURES = ("psnr_db", "ssim", "sha256")
@@ -27,6 +37,10 @@ def one_picture(folder, image, image_id="a"):
     return write_tables(folder, image_files=[(1, image_id, "/a.png", at(), png_file(image))])
 
 
+def logged_writes(workspace):
+    return collected(store_calls(workspace).where("operation = 'write'"))
+
+
 @pytest.mark.on_samples
 def test_results_files_records_and_log(spark, data_dir, root, workspace):
     winners = daily_winners(data_dir)
@@ -45,7 +59,7 @@ def test_results_files_records_and_log(spark, data_dir, root, workspace):
         assert 0 <= record["inference_time_sec"] <= record["total_time_sec"] == round(record["total_time_sec"], 3)
         assert (datetime.now(timezone.utc) - datetime.fromisoformat(record["processed_at_utc"])).seconds < 600
 
-    assert sorted(row["path"] for row in collected(workspace.table("access_log").read())) == sorted(stored)
+    assert sorted(row["path"] for row in logged_writes(workspace)) == sorted(stored)
     rejects = {file["file_id"]: file["full_verdict"] for file in checked_files(data_dir) if file["image"] is None}
     assert {row["file_id"]: row["verdict"] for row in collected(workspace.table("rejected_files").read())} == rejects
 
@@ -109,6 +123,55 @@ def test_pretrained_network_removes_specks(spark, tmp_path, root):
     assert plain.metrics(clean, expected)["psnr_db"] > plain.metrics(clean, damaged)["psnr_db"] + 6
 
 
+def test_the_network_of_the_model_table_is_used_if_there_is_one(spark, tmp_path):
+    weights, image = np.zeros((3, 3, 3, 3)), scenery(70, 200)
+    weights[:, :, 1, 1] = -np.eye(3)
+    inverter = ("relief_base", "enhance", convolution(weights, np.full(3, 255.5 / 255)))
+    data_dir = write_tables(tmp_path, image_files=[(1, "a", "/a.png", at(), png_file(image))], model_files=[inverter])
+    assert enhancement.enhance_images_pretrained(spark, data_dir).first().sha256 == plain.sha256(255 - image)
+
+
+def test_archive_encodings_are_enhanced_and_their_originals_kept(spark, tmp_path, root, workspace):
+    image = scenery(70, 90)
+    files = {
+        "lzw.tif": encoded(image, "tif", compression="LZW"),
+        "progressive.jpg": encoded(image, "jpg", progressive=True),
+        "interlaced.png": encoded(image, "png", progressive=True),
+    }
+    rows = [(name, content[:end]) for name, content in files.items() for end in (None, -300)]
+    rows = [(number, name, f"/{name}", at(), content) for number, (name, content) in enumerate(rows)]
+    results = collected(enhancement.enhance_archive_files(spark, write_tables(tmp_path, archive_files=rows), root))
+    assert sorted(row["file_id"] for row in results) == [0, 2, 4]
+    assert [row["verdict"] for row in collected(workspace.table("rejected_files").read())] == ["corrupt"] * 3
+    for row in results:
+        content = files[row["image_id"]]
+        expected = plain.enhance_tiled(decode_rgb(converted(content, "png")), plain.grid(70, 90))
+        assert row["sha256"] == plain.sha256(expected)
+        assert stored_files(root)[row["original_path"]].read_bytes() == content
+
+
+def test_heavily_overlapping_tiles_are_blended_in_the_memory_of_a_few_bands(workspace):
+    image = scenery(600, 600)
+    picture = {"height": 600, "width": 600, "tile_size": 256, "overlap": 240, "blending": "gaussian"}
+    enhancer = Enhancer(replace(DEFAULT_SETTINGS, model=ModelSettings("identity")), workspace.store)
+    tiles = cut({"picture": picture}, [image], Grid.of(picture, "clamped"))
+    tracemalloc.start()
+    try:
+        bands = list(enhancer._blend_bands({"picture": picture}, tiles, Counter()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (np.concatenate(bands) == image).all()
+    assert peak < 30 * image.size
+
+
+def test_the_record_of_an_unchanged_picture_reads_back_as_unchanged(spark, tmp_path, root):
+    flat = np.full((64, 64, 3), 9, np.uint8)
+    path = enhancement.enhance_images(spark, one_picture(tmp_path / "in", flat), root).first().metadata_path
+    records = write_tables(tmp_path / "records", run_records=[(1, at(), stored_files(root)[path].read_text())])
+    assert daily_run_report(spark, records).first().unchanged == 1
+
+
 def test_resume_does_only_what_is_unfinished(spark, data_dir, root):
     listing = {row["path"]: row for row in rows_of(data_dir, "stored_files") if row["size_bytes"] > 0}
     expected, to_write = [], set()
@@ -122,14 +185,36 @@ def test_resume_does_only_what_is_unfinished(spark, data_dir, root):
     assert set(stored_files(root)) == to_write
 
 
-def test_a_restart_keeps_finished_pictures_and_completes_the_others(spark, awkward_dir, root):
+def test_a_restart_keeps_finished_pictures_and_repairs_the_others(spark, awkward_dir, root):
     first = collected(enhancement.enhance_images_resume(spark, awkward_dir, root))
+    stored = stored_files(root)
+    done = [file for file in daily_winners(awkward_dir) if file["metadata_path"] in stored]
+    damaged = [[stored[file[path]] for path in PATHS] for file in done]
+    # Made-up damage, of another kind for each of five pictures.
+    damaged[0][2].unlink()
+    damaged[1][1].write_bytes(b"")
+    damaged[2][0].unlink()
+    os.utime(damaged[3][1], (0, 0))
+    damaged[4][2].write_text('{"file_id": ')
     written = {name: path.stat().st_mtime_ns for name, path in stored_files(root).items()}
-    next(path for name, path in stored_files(root).items() if name.endswith("/map.json")).unlink()
 
     assert_same(enhancement.enhance_images_resume(spark, awkward_dir, root), first)
-    rewritten = {path.name for name, path in stored_files(root).items() if path.stat().st_mtime_ns != written[name]}
-    assert rewritten == {"map_original.tif", "map_enhanced.png", "map.json"}
+    rewritten = {path for name, path in stored.items() if path.stat().st_mtime_ns != written.get(name)}
+    assert rewritten == {path for files in damaged[:5] for path in files} != set(stored.values())
+
+
+def test_a_stop_between_files_and_tables_loses_no_record_or_log_entry(spark, tmp_path, root, workspace, monkeypatch):
+    def stop(*arguments, **options):
+        raise KeyboardInterrupt
+
+    data_dir = one_picture(tmp_path, np.full((64, 64, 3), 9, np.uint8))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "upsert", stop)
+        enhancement.enhance_images(spark, data_dir, root)
+    resumed = enhancement.enhance_images_resume(spark, data_dir, root).first()
+    (record,) = collected(workspace.table("picture_records").read())
+    assert (record["sha256"], record["metrics"]["psnr_db"]) == (resumed.sha256, float("inf"))
+    assert len(logged_writes(workspace)) == 3
 
 
 def test_refused_results_go_to_the_fallback_folder(spark, data_dir, root, workspace):
@@ -152,7 +237,7 @@ def test_refused_results_go_to_the_fallback_folder(spark, data_dir, root, worksp
     stored = stored_files(root)
     assert set(stored) == in_main | set(in_fallback)
     assert {path: plain.sha256(decode_rgb(stored[path].read_bytes())) for path in in_fallback} == in_fallback
-    log = collected(workspace.table("access_log").read())
+    log = logged_writes(workspace)
     assert {entry["path"] for entry in log if entry["success"]} == set(stored)
     assert {entry["path"] for entry in log if not entry["success"]} == {row["failed_path"] for row in expected} - {None}
     assert workspace.table("picture_records").read().where("metrics.ssim IS NOT NULL").count() == len(expected)
@@ -217,4 +302,4 @@ def test_a_worker_lost_in_mid_task_changes_nothing(spark, awkward_dir, tmp_path,
     settings, winners = replace(DEFAULT_SETTINGS, model=ModelSettings("dying_model:load")), daily_winners(awkward_dir)
     results = enhancement.enhance_images(spark, awkward_dir, root, settings)
     assert_same(results, [pick(file, *RESULT) for file in winners])
-    assert len(stored_files(root)) == workspace.table("access_log").read().count() == 3 * len(winners)
+    assert len(stored_files(root)) == len(logged_writes(workspace)) == 3 * len(winners)

@@ -4,13 +4,15 @@ import hashlib
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tests.support import plain
 from tests.support.awkward_tables import job
-from tests.support.picture_files import png_file, scenery
+from tests.support.picture_files import png_file, scenery, tiff_file
 from tests.support.plain_files import checked_uploads, queued_uploads, upload_grid, upload_outcomes
 from tests.support.tables import assert_same, at, collected, pick, stored_files, write_tables
+from tileloom.kernels import tiff
 from tileloom.kernels.decoding import decode_rgb
 from tileloom.plans import uploads
 from tileloom.settings import DEFAULT_SETTINGS
@@ -60,6 +62,18 @@ def test_ragged_tiles(spark, data_dir):
     assert_same(uploads.cut_tiles_ragged(spark, data_dir), expected)
 
 
+def test_an_upload_is_processed_however_well_it_compresses(spark, tmp_path):
+    """All strips of this picture are the same few bytes."""
+    strip = np.full((24, 2400, 1), 7, np.uint8)
+    tags = {tag: list(values) for tag, _, values in tiff.fields(tiff_file(strip, deflate=True))}
+    shared = {257: ("I", [2400]), 273: ("I", tags[273] * 100), 279: ("I", tags[279] * 100)}
+    content = tiff_file(strip, deflate=True, extra=shared)
+    assert 2400 * 2400 > 2000 * len(content)
+    data_dir = write_tables(tmp_path, uploads=[(job(1), at(), "a.tif", None, content)])
+    outcome = uploads.process_uploads(spark, data_dir).first()
+    assert (outcome.tiles_count, outcome.sha256) == (25, plain.sha256(np.full((2400, 2400, 3), 7, np.uint8)))
+
+
 def assert_job_files(data_dir, root):
     stored, digests = stored_files(root), {row["job_id"]: row["sha256"] for row in processed(data_dir)}
     for upload in filter(upload_grid, queued_uploads(data_dir)):

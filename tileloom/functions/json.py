@@ -25,10 +25,6 @@ def is_json_object(text: str, allow_infinity: bool = False) -> Column:
     return F.expr(f"exists(array({parsed}), items -> {whole}) IS TRUE")
 
 
-def is_absent(value: str) -> Column:
-    return F.expr(f"{value} IS NULL OR is_variant_null({value})")
-
-
 def json_int(value: str) -> Column:
     """The value if it is written as an integer that fits 32 bits."""
     return _typed(value, "BIGINT", "INT")

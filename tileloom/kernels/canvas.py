@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -53,6 +53,11 @@ class Canvas:
             target += weights * samples
             self._weights[own_rows, own_columns] += weights
 
+    def place(self, y: int, x: int, tile: np.ndarray) -> None:
+        """Add a whole tile."""
+        area = y, x, *tile.shape[:2]
+        self.add(*area, tile[self.visible(*area)])
+
     def finish(self) -> np.ndarray:
         """The blended samples, black where no tile was added. The canvas cannot be used afterwards."""
         if self.blending == "average":
@@ -63,6 +68,22 @@ class Canvas:
         return self._sums.astype(np.uint8, copy=False)
 
 
+class Collage:
+    """Gives what a `Canvas` does, but holds the tiles until the end. That is faster and smaller if few overlap."""
+
+    def __init__(
+        self, y: int, x: int, height: int, width: int, blending: str, sigma_ratio: float | None = None
+    ) -> None:
+        self._blend = partial(blend_area, y, x, height, width, blending=blending, sigma_ratio=sigma_ratio)
+        self._tiles: list[Placed] = []
+
+    def place(self, y: int, x: int, tile: np.ndarray) -> None:
+        self._tiles.append((y, x, tile))
+
+    def finish(self) -> np.ndarray:
+        return self._blend(self._tiles)
+
+
 def blend_area(
     y: int, x: int, height: int, width: int, tiles: Sequence[Placed], blending: str, sigma_ratio: float | None = None
 ) -> np.ndarray:

@@ -18,14 +18,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tileloom.functions.grids import tile_count, tile_grid, tile_pixels
+from tileloom.functions.grids import Grid, tile_count, tile_pixels
 from tileloom.functions.quality import psnr, ssim
 from tileloom.kernels import png, raster
-from tileloom.kernels.canvas import blend_area
-from tileloom.kernels.decoding import open_picture
+from tileloom.kernels.canvas import Canvas, Collage
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, is_first_piece, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
 from tileloom.operators.rows import Row, map_groups, map_rows
+from tileloom.operators.survey import open_surveyed
 from tileloom.operators.tiles import TILE_KEY, run_model
 from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.files import MAX_INLINE_BYTES, PAYLOAD, attempt_write, pack, unpack
@@ -41,13 +41,13 @@ _TALLIES = ("model_seconds", "failed_tiles", "unsaved_tiles")
 _TALLY_COLUMNS = "model_seconds DOUBLE, failed_tiles BIGINT, unsaved_tiles BIGINT"
 _OPENED_COLUMNS = f"original {PAYLOAD}, started_at DOUBLE"
 _CLOSED_COLUMNS = f"{raster.MOMENT_COLUMNS}, sha256 STRING, enhanced {PAYLOAD}, total_seconds DOUBLE"
-_INPUT_ONLY = ["content", "grid", "work"]
+_INPUT_ONLY = ["content", "work"]
 _UNCHANGED = ModelSettings("identity")
 
 
 @dataclass(frozen=True)
 class Enhancer:
-    """The enhancement of a table of pictures.
+    """The enhancement of a table of pictures that were surveyed into `scratch`.
 
     `encoder_for` gives the file encoder for a picture's row. With `keep_original` the input file is passed
     on as the payload `original`. With a `tile_store` every tile is saved there before and after the model,
@@ -75,7 +75,6 @@ class Enhancer:
             F.expr(f"{key} AS mosaic_id"),
             F.expr("struct(* EXCEPT (content)) AS picture"),
             "content",
-            tile_grid(edge).alias("grid"),
             tile_pixels(edge).alias("work"),
         )
         ordinary = planned if limit is None else planned.where(f"work <= {limit}")
@@ -93,7 +92,7 @@ class Enhancer:
     def spread_above(self, sizes: DataFrame) -> int | None:
         """The tile pixels above which a picture is spread over the cluster, or None if no picture has so many."""
         work = sizes.select(tile_pixels(self.settings.edge).alias("work"))
-        total, largest = work.selectExpr("nvl(sum(work), 0)", "nvl(max(work), 0)").first()
+        total, largest = work.selectExpr("nvl(sum(double(work)), 0)", "nvl(max(work), 0)").first()
         if (limit := self.settings.task_pixels) is None:
             per_core = total / sizes.sparkSession.sparkContext.defaultParallelism
             limit = max(MIN_SPREAD_PIXELS, int(MAX_SHARE_OF_CORE * per_core))
@@ -106,20 +105,33 @@ class Enhancer:
             yield {**closed, **totals}
 
     def _blend_bands(self, row: Row, tiles: Iterator[Row], totals: Counter) -> Iterator[np.ndarray]:
-        """The result band by band. Only the tiles that reach the current band are held."""
-        height, width, _ = _shape(row)
-        grid, reaching = row["grid"], []
-        for top in range(0, height, BLOCK):
-            starting = len(grid["xs"]) * sum(top <= y < top + BLOCK for y in grid["ys"])
-            fresh = sorted(self._infer(islice(tiles, starting)), key=itemgetter("tile_index"))
-            reaching = [tile for tile in reaching if tile["y"] + tile["height"] > top] + fresh
-            originals = [(tile["y"], tile["x"], raster.as_image(tile["pixels"], tile["width"])) for tile in reaching]
-            results = [(tile["y"], tile["x"], tile["result"]) for tile in reaching]
-            area = top, 0, min(BLOCK, height - top), width
-            band = blend_area(*area, results, row["picture"]["blending"], self.settings.sigma_ratio)
-            totals.update(self._compare(row, blend_area(*area, originals, "none"), band))
-            totals.update({name: sum(tile[name] for tile in fresh) for name in _TALLIES})
-            yield band
+        """The result band by band, in memory that depends on the width and the tile size but not on the overlap.
+
+        Tiles that overlap by more than half are added to running sums and let go at once.
+        """
+        picture, (height, width, _) = row["picture"], _shape(row)
+        grid = Grid.of(picture, self.settings.edge)
+        surface = Collage if 2 * picture["overlap"] <= grid.side else Canvas
+        bands: dict[int, tuple[Canvas, Canvas | Collage]] = {}
+
+        def finished(above: int) -> Iterator[np.ndarray]:
+            for top in [top for top in bands if min(top + BLOCK, height) <= above]:
+                before, after = (layer.finish() for layer in bands.pop(top))
+                totals.update(self._compare(row, before, after))
+                yield after
+
+        while batch := list(islice(tiles, self.settings.model.batch_size)):
+            for tile in sorted(self._infer(batch), key=itemgetter("tile_index")):
+                yield from finished(tile["y"])
+                for top in range(tile["y"] // BLOCK * BLOCK, tile["y"] + tile["height"], BLOCK):
+                    if top not in bands:
+                        area = top, 0, min(BLOCK, height - top), width
+                        after = surface(*area, picture["blending"], self.settings.sigma_ratio)
+                        bands[top] = Canvas(*area, "none"), after
+                    bands[top][0].place(tile["y"], tile["x"], raster.as_image(tile["pixels"], tile["width"]))
+                    bands[top][1].place(tile["y"], tile["x"], tile["result"])
+                totals.update({name: tile[name] for name in _TALLIES})
+        yield from finished(height)
 
     def _enhance_across_cluster(self, planned: DataFrame, result_columns: list[str]) -> DataFrame:
         tiles = map_rows(planned, self._cut, f"{_OPENED_COLUMNS}, {TILE_COLUMNS}", _INPUT_ONLY)
@@ -169,9 +181,9 @@ class Enhancer:
         for row in rows:
             row["started_at"] = time.time()
             content = b"".join(unpack(row.pop("content")))
-            if (bands := open_picture(content)) is not None:
+            if (bands := open_surveyed(content, self.scratch)) is not None:
                 row["original"] = pack([content], self.scratch, max_inline_bytes) if self.keep_original else None
-                yield row, cut(row, bands)
+                yield row, cut(row, bands, Grid.of(row["picture"], self.settings.edge))
 
     def _infer(self, tiles: Iterable[Row]) -> Iterator[Row]:
         for use_model, run in groupby(tiles, lambda tile: tile["picture"].get("use_model", True)):
@@ -183,7 +195,7 @@ class Enhancer:
         stages = {"original": raster.as_image(tile["pixels"], tile["width"]), "enhanced": tile["result"]}
         for stage, image in stages.items():
             path = f"{tile['picture']['tile_folder']}/tile_{tile['tile_index']:03d}_{stage}.png"
-            if attempt_write(self.tile_store, path, b"".join(png.encode([image], image.shape)))["error"]:
+            if attempt_write(self.tile_store, path, b"".join(png.encode([image], image.shape))):
                 return False
         return True
 

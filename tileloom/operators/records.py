@@ -33,8 +33,9 @@ def run_record(model: ModelSettings) -> Column:
 
 
 def as_json(record: Column) -> Column:
-    """Valid JSON with every key present; an infinite PSNR becomes the string "Infinity"."""
-    return F.to_json(record, {"ignoreNullFields": "false", "pretty": "true"})
+    """Valid JSON with every key present. An infinite PSNR becomes 1e999, which readers take for infinity."""
+    text = F.to_json(record, {"ignoreNullFields": "false", "pretty": "true"})
+    return F.replace(text, F.lit('"psnr_db" : "Infinity"'), F.lit('"psnr_db" : 1e999'))
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tileloom.functions import paths
+from tileloom.functions.headers import file_extension
 from tileloom.functions.times import utc_date
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import map_fields
 from tileloom.operators.enhancer import Enhancer
-from tileloom.operators.pictures import check_contents, check_headers, read_back
+from tileloom.operators.pictures import check_headers, read_back, survey_verdicts
 from tileloom.operators.records import as_json, run_record
-from tileloom.operators.rows import Row, lookup_side, map_rows, one_per_key, spread
+from tileloom.operators.rows import (
+    Row,
+    lookup_side,
+    map_rows,
+    mark_possible,
+    one_per_key,
+    repeated_keys,
+    spread,
+    without_keys,
+)
+from tileloom.operators.survey import survey_files
 from tileloom.plans.pictures import REJECT_COLUMNS
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings, Settings, StoreLayout
-from tileloom.sinks.access_log import log_writes
 from tileloom.sinks.files import write_files
-from tileloom.sources.files import read_files
+from tileloom.sources.models import stored_network
 from tileloom.sources.tables import read_table
+from tileloom.store import Store
 from tileloom.workspace import Workspace
 
 RUN_KEY = ["image_id", "run_date"]
@@ -33,7 +45,8 @@ RUN_KEY = ["image_id", "run_date"]
 _FILES = {"original_path": "original", "enhanced_path": "enhanced", "metadata_path": "record"}
 _TILING = ["height", "width", "tile_size", "overlap", "blending"]
 _MEASURES = ["psnr_db", "ssim", "sha256"]
-_PRETRAINED = ModelSettings("pretrained")
+_RESULT = [*RUN_KEY, "file_id", "height", "width", "num_tiles", *_MEASURES, *_FILES]
+_NETWORK_BATCH = 8
 
 # The GeoTIFF key that names a projected coordinate system.
 _PROJECTED_CRS_KEY = 3072
@@ -45,23 +58,41 @@ def enhance_images(
     """Enhance the last good file of every image id and day, and store original, result and record.
 
     Returns one row per image id and UTC day of arrival, with PSNR and SSIM between original and result, the SHA-256
-    of the result's RGB bytes, and the three store paths. Also writes the tables `picture_records`, `rejected_files`
-    and `access_log`.
+    of the result's RGB bytes, and the three store paths. Also writes the tables `picture_records` and
+    `rejected_files`.
     """
-    results = enhance_files(read_table(spark, data_dir, "image_files"), Workspace(spark, output_root), settings)
-    return results.select(*RUN_KEY, "file_id", "height", "width", "num_tiles", *_MEASURES, *_FILES)
+    workspace = Workspace(spark, output_root, settings.layout)
+    return enhance_files(read_table(spark, data_dir, "image_files"), workspace, settings).select(_RESULT)
+
+
+def enhance_archive_files(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The main job on the suppliers' archives, whose pictures come at full size and in many encodings."""
+    workspace = Workspace(spark, output_root, settings.layout)
+    return enhance_files(read_table(spark, data_dir, "archive_files"), workspace, settings).select(_RESULT)
 
 
 def enhance_images_pretrained(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, model: ModelSettings = _PRETRAINED
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    network: str = "relief_base",
 ) -> DataFrame:
-    """The main job with a trained network in place of the filter: the bundled one, or any other `model`."""
-    return enhance_images(spark, data_dir, output_root, replace(DEFAULT_SETTINGS, model=model))
+    """The main job with a neural network in place of the filter, loaded once per worker and run on batches.
+
+    It is the named `network` of the table `model_files`, or the bundled one if the data folder has no such.
+    """
+    path = stored_network(spark, data_dir, network)
+    model = ModelSettings("onnx" if path else "pretrained", path, settings.model.device, _NETWORK_BATCH)
+    return enhance_images(spark, data_dir, output_root, replace(settings, model=model))
 
 
 def enhance_files(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The main job on any DataFrame of picture files. A bad file is set aside and never stops the others."""
-    return _enhance_and_record(files, _choose_pictures(files, workspace, settings), workspace, settings)
+    with surveyed_files(_dated(files), settings) as survey:
+        return _enhance_and_record(survey, survey.winners(), workspace)
 
 
 def enhance_images_resume(
@@ -72,29 +103,37 @@ def enhance_images_resume(
     A file is recent if it is not older than the picture's arrival. `action` is "skipped" with three such files,
     "new" with none and "redone" otherwise; skipped pictures have no `sha256`.
 
-    Pictures that an earlier, stopped attempt finished under the same `output_root` are recognised by their
-    records and not done again.
+    Pictures that an earlier, stopped attempt finished under the same `output_root` are not done again, provided
+    that all three of their files are still there, whole and recent. Their rows in `picture_records` are restored
+    from their records.
     """
-    workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
-    pictures = _choose_pictures(files, workspace, settings)
-    present = (
-        pictures.select("file_id", "arrived_at", F.explode(F.array(*_FILES)).alias("path"))
+    workspace = Workspace(spark, output_root, settings.layout)
+    files = _dated(read_table(spark, data_dir, "image_files"))
+    present = checkpoint(
+        _with_store_paths(files.withColumn("extension", file_extension("path")), settings.layout)
+        .select(*RUN_KEY, "file_id", "arrived_at", F.explode(F.array(*_FILES)).alias("path"))
         .join(read_table(spark, data_dir, "stored_files"), "path")
         .where("size_bytes > 0 AND modified_at >= arrived_at")
-        .groupBy("file_id")
+        .groupBy(*RUN_KEY, "file_id")
         .agg(F.expr("int(count(*)) AS files_present"))
     )
-    pictures = pictures.join(present, "file_id", "left").fillna({"files_present": 0})
-    pictures = checkpoint(_with_recorded_digest(pictures, workspace, settings.layout))
-    unfinished = pictures.where(f"files_present < {len(_FILES)} AND recorded_sha256 IS NULL")
-    results = _enhance_and_record(files, unfinished, workspace, settings)
-    return pictures.join(results.select("file_id", "sha256"), "file_id", "left").selectExpr(
+    listed = f"files_present = {len(_FILES)}"
+    with surveyed_files(files, settings, present.where(listed)) as survey:
+        pictures = survey.winners().join(present.drop(*RUN_KEY), "file_id", "left").fillna({"files_present": 0})
+        pictures = checkpoint(map_rows(pictures, partial(_find_finished, store=workspace.store), "finished STRING"))
+        results = _enhance_and_record(survey, pictures.where(f"NOT {listed} AND finished IS NULL"), workspace)
+
+    pictures = pictures.withColumn("finished", F.from_json("finished", results.schema["record"].dataType))
+    restored = pictures.where("finished IS NOT NULL").select("run_date", "finished.*")
+    workspace.table("picture_records").upsert(restored, RUN_KEY)
+    outcomes = pictures.join(results.select("file_id", "sha256"), "file_id", "left").selectExpr(
         *RUN_KEY,
         "file_id",
         "files_present",
-        f"CASE files_present WHEN {len(_FILES)} THEN 'skipped' WHEN 0 THEN 'new' ELSE 'redone' END AS action",
-        "if(action = 'skipped', NULL, nvl(sha256, recorded_sha256)) AS sha256",
+        f"CASE WHEN {listed} THEN 'skipped' WHEN files_present = 0 THEN 'new' ELSE 'redone' END AS action",
+        f"if({listed}, NULL, nvl(sha256, finished.sha256)) AS sha256",
     )
+    return outcomes.where(f"{listed} OR sha256 IS NOT NULL")
 
 
 def enhance_images_store_fallback(
@@ -104,16 +143,18 @@ def enhance_images_store_fallback(
 
     A refused result goes to the fallback folder with its measures intact, as it does after any real refusal.
     """
-    workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
-    pictures = _choose_pictures(files, workspace, settings)
+    workspace = Workspace(spark, output_root, settings.layout)
     failed_writes = read_table(spark, data_dir, "access_log").where("operation = 'write' AND NOT success")
-    blocked = (
-        pictures.select("file_id", F.explode(F.array(*_FILES)).alias("path"))
-        .join(failed_writes.select("path").distinct(), "path", "left_semi")
-        .groupBy("file_id")
-        .agg(F.collect_list("path").alias("blocked_paths"))
-    )
-    results = _enhance_and_record(files, pictures.join(blocked, "file_id", "left"), workspace, settings)
+    with surveyed_files(_dated(read_table(spark, data_dir, "image_files")), settings) as survey:
+        pictures = survey.winners()
+        blocked = checkpoint(
+            pictures.select("file_id", F.explode(F.array(*_FILES)).alias("path"))
+            .join(failed_writes.select("path").distinct(), "path", "left_semi")
+            .groupBy("file_id")
+            .agg(F.collect_list("path").alias("blocked_paths"))
+        )
+        survey = replace(survey, files=survey.files.join(lookup_side(blocked), "file_id", "left"))
+        results = _enhance_and_record(survey, pictures, workspace)
     return results.select(*RUN_KEY, "local_fallback", "failed_path", "enhanced_path", "error", *_MEASURES)
 
 
@@ -124,12 +165,13 @@ def enhance_georeferenced_images(
 
     The returned bounds come from reading the stored files back.
     """
-    workspace, files = Workspace(spark, output_root), read_table(spark, data_dir, "image_files")
+    workspace, files = Workspace(spark, output_root, settings.layout), read_table(spark, data_dir, "image_files")
     located = check_headers(files, settings).where("verdict = 'valid' AND georeferenced")
     tagged = map_rows(spread(located.select("file_id", "content", *_TILING), "file_id"), _with_map_tags, "tags STRING")
     path = F.format_string("%s/georeferenced/%d.tif", F.lit(settings.layout.output_dir), "file_id").alias("path")
     place = "scale ARRAY<DOUBLE>, tie ARRAY<DOUBLE>, crs_code INT"
     with scratch_folder(spark) as scratch:
+        survey_files(located.select("content"), scratch)
         enhancer = Enhancer(settings, scratch, lambda picture: partial(tiff.encode, extra=json.loads(picture["tags"])))
         enhanced = enhancer.apply(tagged, "file_id", sizes=located)
         written = write_files(enhanced.select("file_id", "enhanced", path), workspace.store, {"path": "enhanced"})
@@ -147,85 +189,113 @@ def enhance_georeferenced_images(
         return workspace.publish("georeferenced_pictures", stored)
 
 
-def check_files(files: DataFrame, settings: Settings) -> DataFrame:
-    """Every file's verdict after its pixel data was checked, computed once and without the content.
+@dataclass(frozen=True)
+class Survey:
+    """Picture files with their header verdicts, and the same rows as `verdicts`: stored, and without content."""
+
+    files: DataFrame
+    verdicts: DataFrame
+    settings: Settings
+    scratch: Store
+
+    def winners(self) -> DataFrame:
+        """The last file of every `RUN_KEY` that is not known to be bad, with its store paths."""
+        last = one_per_key(self.verdicts.where("verdict = 'valid'"), RUN_KEY, "arrived_at DESC, file_id DESC")
+        return _with_store_paths(checkpoint(last), self.settings.layout)
+
+    def enhance(self, pictures: DataFrame, workspace: Workspace) -> DataFrame:
+        """Enhance some of the winners and write their files. Each that decodes gives a row, with a `record`.
 
-    This pass comes first because a corrupt file must not displace an earlier good one. It costs little beside the
-    enhancement, which is then spent on the winners alone.
+        The files are not joined with the choice. The few that lost are filtered out where they are read.
+        """
+        candidates = self.verdicts.where("verdict IN ('valid', 'corrupt')").select("file_id")
+        losers = checkpoint(candidates.join(pictures, "file_id", "left_anti"))
+        chosen = _with_store_paths(without_keys(self.files.where("verdict = 'valid'"), losers), self.settings.layout)
+        enhancer = Enhancer(self.settings, self.scratch, keep_original=True)
+        enhanced = enhancer.apply(chosen.drop("path", "verdict", "extension"), "file_id", sizes=pictures)
+        model_error = F.expr("if(failed_tiles > 0, concat('the model failed on ', failed_tiles, ' tiles'), NULL)")
+        enhanced = enhanced.withColumns({"error": model_error, "local_fallback": F.lit(False)})
+        enhanced = enhanced.withColumn("record", as_json(run_record(self.settings.model)))
+        results = checkpoint(write_files(enhanced, workspace.store, _FILES, keep_unsaved=["enhanced"]))
+        if results.where("failed_path IS NOT NULL").count():
+            results = _fall_back(results, workspace, self.settings.layout)
+        return results.drop("enhanced").withColumn("record", run_record(self.settings.model))
+
+    def rejects(self, pictures: DataFrame, results: DataFrame) -> DataFrame:
+        """The files that were known to be bad, and the pictures for which `enhance` gave no result."""
+        corrupt = pictures.join(results, "file_id", "left_anti").withColumn("verdict", F.lit("corrupt"))
+        return self.verdicts.where("verdict != 'valid'").select(REJECT_COLUMNS).union(corrupt.select(REJECT_COLUMNS))
+
+
+@contextmanager
+def surveyed_files(files: DataFrame, settings: Settings, doubtful: DataFrame | None = None) -> Iterator[Survey]:
+    """Survey files that have a `run_date`, for enhancing them within the block.
+
+    A corrupt file must not displace an earlier good one. So the files of a `RUN_KEY` that occurs twice, or is among
+    the `doubtful` ones, are checked to their end beforehand. All others are decoded only once, to be enhanced.
     """
+    contested = repeated_keys(files, RUN_KEY)
+    if doubtful is not None:
+        contested = contested.union(doubtful.select(RUN_KEY))
     checked = check_headers(spread(files, "file_id"), settings)
-    return checkpoint(check_contents(checked.select(*REJECT_COLUMNS, "extension", *_TILING, "content")))
+    checked = checked.select(*REJECT_COLUMNS, "run_date", "extension", *_TILING, "content")
+    with scratch_folder(files.sparkSession) as scratch:
+        verdicts = survey_verdicts(mark_possible(checked, contested, "contested"), scratch, verified="contested")
+        yield Survey(checked, verdicts.drop("contested"), settings, scratch)
 
 
-def last_good_files(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return one_per_key(verdicts.where("verdict = 'valid'"), keys, "arrived_at DESC, file_id DESC")
+def _dated(files: DataFrame) -> DataFrame:
+    return files.withColumn("run_date", utc_date("arrived_at"))
 
 
-def with_store_paths(pictures: DataFrame, layout: StoreLayout, folder: str) -> DataFrame:
-    """Add the three paths, in the subfolder that the column `folder` names."""
+def _with_store_paths(pictures: DataFrame, layout: StoreLayout) -> DataFrame:
     rules = (paths.original_path, paths.enhanced_path, paths.metadata_path)
-    return pictures.withColumns({name: rule(layout, folder) for name, rule in zip(_FILES, rules, strict=True)})
-
-
-def enhance_and_store(files: DataFrame, pictures: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Enhance the chosen `pictures`, write their files and log every write. Gives one row each, with a `record`."""
-    plan = checkpoint(pictures.drop("path", "verdict", "extension"))
-    chosen = spread(files.select("file_id", "content"), "file_id").join(lookup_side(plan), "file_id")
-    model_error = F.expr("if(failed_tiles > 0, concat('the model failed on ', failed_tiles, ' tiles'), NULL)")
-    with scratch_folder(workspace.spark) as scratch:
-        enhanced = Enhancer(settings, scratch, keep_original=True).apply(chosen, "file_id", sizes=plan)
-        enhanced = enhanced.withColumns({"error": model_error, "local_fallback": F.lit(False)})
-        enhanced = enhanced.withColumn("record", as_json(run_record(settings.model)))
-        results = checkpoint(write_files(enhanced, workspace.store, _FILES, keep_unsaved=["enhanced"]))
-        if results.where("failed_path IS NOT NULL").count():
-            results = _fall_back(results, workspace, settings.layout)
-    log_writes(workspace, results)
-    return results.drop("enhanced", "writes").withColumn("record", run_record(settings.model))
+    return pictures.withColumns({name: rule(layout) for name, rule in zip(_FILES, rules, strict=True)})
 
 
 def _fall_back(results: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:
-    """Save the refused results in the fallback folder, and correct their paths, errors and `writes`.
+    """Save the refused results in the fallback folder, and correct their paths and errors.
 
     That folder has one file per image id, and the latest picture gets it.
     """
     refused = results.where("failed_path IS NOT NULL").withColumn("enhanced_path", paths.fallback_path(layout))
     latest = one_per_key(refused, ["image_id"], "arrived_at DESC").select("file_id", "enhanced_path", "enhanced")
     rescues = write_files(latest, workspace.store, {"enhanced_path": "enhanced"})
-    rescues = checkpoint(rescues.selectExpr("file_id", "writes AS rescue", "store_error AS rescue_error"))
+    rescues = checkpoint(rescues.selectExpr("file_id", "store_error AS rescue_error"))
     corrections = {
         "local_fallback": "true",
         "error": "concat_ws('; the fallback failed too: ', store_error, rescue_error)",
         "original_path": "nullif(original_path, failed_path)",
         "enhanced_path": "if(rescue_error IS NULL, enhanced_path, NULL)",
         "metadata_path": "string(NULL)",
-        "writes": "concat(writes, nvl(rescue, array()))",
     }
     corrected = refused.join(rescues, "file_id", "left")
     corrected = corrected.selectExpr(*[f"{corrections.get(name, name)} AS {name}" for name in results.columns])
     return results.where("failed_path IS NULL").union(corrected)
 
 
-def _choose_pictures(files: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    verdicts = check_files(files, settings)
-    workspace.table("rejected_files").replace(verdicts.where("verdict != 'valid'").select(*REJECT_COLUMNS))
-    winners = last_good_files(verdicts.withColumn("run_date", utc_date("arrived_at")), RUN_KEY)
-    return with_store_paths(winners, settings.layout, "run_date")
-
-
-def _enhance_and_record(files: DataFrame, pictures: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    results = enhance_and_store(files, pictures, workspace, settings)
+def _enhance_and_record(survey: Survey, pictures: DataFrame, workspace: Workspace) -> DataFrame:
+    results = survey.enhance(pictures, workspace)
+    workspace.table("rejected_files").replace(survey.rejects(pictures, results))
     workspace.table("picture_records").upsert(results.select("run_date", "record.*"), RUN_KEY)
     return results
 
 
-def _with_recorded_digest(pictures: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:
-    """Add `recorded_sha256` where the store holds a record of this very file."""
-    if not workspace.folder.exists(layout.metadata_dir):
-        return pictures.withColumn("recorded_sha256", F.lit(None).cast("string"))
-    record = F.from_json(F.col("content").cast("string"), "file_id BIGINT, sha256 STRING")
-    recorded = F.when(record["file_id"] == F.col("file_id"), record["sha256"])
-    with_records = read_files(pictures, workspace.store, "metadata_path")
-    return with_records.withColumn("recorded_sha256", recorded).drop("content")
+def _find_finished(pictures: Iterator[Row], store: Store) -> Iterator[Row]:
+    """Add, as `finished`, the stored record of this very file, if all three files are non-empty and recent."""
+    for picture in pictures:
+        found = (store.status(picture[path]) for path in reversed(_FILES))
+        if all(file and file.size and file.mtime >= picture["arrived_at"] for file in found):
+            record = store.read(picture["metadata_path"]).decode(errors="replace")
+            picture["finished"] = record if _describes(record, picture["file_id"]) else None
+        yield picture
+
+
+def _describes(record: str, file_id: int) -> bool:
+    try:
+        return json.loads(record)["file_id"] == file_id
+    except (ValueError, LookupError, TypeError):
+        return False
 
 
 def _with_map_tags(files: Iterator[Row]) -> Iterator[Row]:

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tileloom.functions import paths
-from tileloom.functions.json import is_absent, is_json_object, json_boolean, json_int, json_string
+from tileloom.functions.json import is_json_object, json_boolean, json_int
 from tileloom.operators.enhancer import Enhancer
 from tileloom.operators.pictures import cut_pictures, readable_formats, with_headers
 from tileloom.operators.records import as_json
-from tileloom.operators.rows import lookup_side, one_per_key, spread, with_column_once
+from tileloom.operators.rows import drop_copies, one_per_key, spread, with_column_once, without_keys
+from tileloom.operators.survey import survey_files
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import BLENDING_MODES, DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
 from tileloom.sources.tables import read_table
+from tileloom.store import Store
 from tileloom.workspace import Workspace
 
 PARAMS_SCHEMA = "tile_size VARIANT, overlap VARIANT, blending VARIANT, use_mock VARIANT"
 
 _JOB_SETTINGS = ["tile_size", "overlap", "blending", "use_mock"]
 
-# No supported encoding packs more pixels than this into a byte; a header that claims more is wrong.
-_MAX_PIXELS_PER_BYTE = 1100
-
 
 def accept_uploads(
     spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
@@ -35,7 +34,7 @@ def accept_uploads(
     Returns one row per job; queued ones have their store path and the file's SHA-256. Also writes the tables
     `job_queue` and `refused_uploads`.
     """
-    return accept(screen(read_table(spark, data_dir, "uploads"), settings), Workspace(spark, output_root), settings)
+    return accept(read_table(spark, data_dir, "uploads"), Workspace(spark, output_root, settings.layout), settings)
 
 
 def resolve_upload_params(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -43,7 +42,8 @@ def resolve_upload_params(spark: SparkSession, data_dir: str, settings: Settings
 
     Absent and null keys take their default, and an unknown blending mode does too. `use_mock` asks for the filter.
     """
-    queued = screen(read_table(spark, data_dir, "uploads"), settings).where("status = 'queued'")
+    jobs = one_per_key(read_table(spark, data_dir, "uploads"), ["job_id"])
+    queued = screen(jobs, settings).where("status = 'queued'")
     return with_effective_settings(queued, settings).select("job_id", *_JOB_SETTINGS, "usable")
 
 
@@ -54,9 +54,11 @@ def cut_tiles_ragged(
 
     Writes the table `upload_tiles`. Jobs with unusable settings or an unreadable file have no tiles.
     """
-    jobs = prepare(read_table(spark, data_dir, "uploads"), settings)
-    tiles = cut_pictures(jobs.where("workable"), "job_id", "ragged")
-    return Workspace(spark, output_root).publish("upload_tiles", tiles).drop("pixels")
+    uploads = read_table(spark, data_dir, "uploads")
+    with scratch_folder(spark) as scratch:
+        _survey(uploads, settings, scratch)
+        tiles = cut_pictures(_workable(uploads, settings), "job_id", "ragged", scratch)
+        return Workspace(spark, output_root).publish("upload_tiles", tiles).drop("pixels")
 
 
 def process_uploads(
@@ -67,65 +69,59 @@ def process_uploads(
     Returns one row per queued job, "completed" or "failed" with its `error`, and upserts it into `job_outcomes`.
     Without `use_mock` tiles are left as they are, and the result equals the upload.
     """
-    workspace = Workspace(spark, output_root)
-    outcomes = process(prepare(read_table(spark, data_dir, "uploads"), settings), workspace, settings)
+    workspace = Workspace(spark, output_root, settings.layout)
+    outcomes = process(read_table(spark, data_dir, "uploads"), workspace, settings)
     workspace.table("job_outcomes").upsert(outcomes, ["job_id"])
     return outcomes
 
 
 def screen(uploads: DataFrame, settings: Settings) -> DataFrame:
-    """One row per job with its `status`: "bad_format", "bad_params" or "queued". The content is not looked at."""
+    """Add each upload's `status`: "bad_format", "bad_params" or "queued". The content is not looked at."""
     suffix = F.regexp_extract(F.lower("filename"), r"\.([^.]*)\z", 1)
     status = (
         F.when(~suffix.isin(*settings.formats), "bad_format")
         .when(F.expr("params != ''") & ~is_json_object("params"), "bad_params")
         .otherwise("queued")
     )
-    return with_column_once(one_per_key(uploads, ["job_id"]), "status", status)
+    return with_column_once(uploads, "status", status)
 
 
 def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFrame:
     """Lay each job's parameters over the defaults. A number that is not an integer becomes null."""
     numbers = [
-        F.when(is_absent(f"given.{name}"), getattr(defaults, name)).otherwise(json_int(f"given.{name}")).alias(name)
+        F.when(F.isnull(f"written.{name}"), getattr(defaults, name))
+        .when(F.col(f"written.{name}").rlike(r"\A-?\d+\z"), json_int(f"given.{name}"))
+        .alias(name)
         for name in ("tile_size", "overlap")
     ]
-    blending = json_string("given.blending")
+    blending = F.col("written.blending")
     effective = F.struct(
         *numbers,
         F.when(blending.isin(*BLENDING_MODES), blending).otherwise(defaults.blending).alias("blending"),
-        json_boolean("given.use_mock").eqNullSafe(True).alias("use_mock"),
+        (json_boolean("given.use_mock") & (F.col("written.use_mock") == "true")).eqNullSafe(True).alias("use_mock"),
     )
     jobs = with_column_once(screened, "given", F.from_json("params", PARAMS_SCHEMA))
+    # Some values, such as objects with a repeated key, give no VARIANT. As text they still show that they are there.
+    jobs = with_column_once(jobs, "written", F.from_json("params", PARAMS_SCHEMA.replace("VARIANT", "STRING")))
     return (
         with_column_once(jobs, "effective", effective)
-        .selectExpr("* EXCEPT (given, effective)", "effective.*")
+        .selectExpr("* EXCEPT (given, written, effective)", "effective.*")
         .withColumn("usable", F.expr("(overlap >= 0 AND overlap < tile_size) IS TRUE"))
     )
 
 
-def prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
-    """Screened uploads with their settings and header. `workable` ones can be cut; there is no size limit."""
-    readable = f"""container IN {readable_formats(settings)} AND height > 0 AND width > 0
-                   AND bigint(height) * width <= {_MAX_PIXELS_PER_BYTE}L * length(content)"""
-    sized = with_headers(uploads).selectExpr(*uploads.columns, "height", "width", f"{readable} AS readable")
-    jobs = with_effective_settings(screen(sized, settings), settings)
-    return spread(jobs.selectExpr("*", "status = 'queued' AND usable AND readable AS workable"), "job_id", scan=uploads)
-
-
-def accept_and_process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Both halves of the service on prepared jobs. Those not accepted come back as "refused", with the reason."""
-    jobs = checkpoint(jobs)
-    refused = accept(jobs, workspace, settings).where("status != 'queued'")
-    processed = process(jobs.join(lookup_side(refused.select("job_id")), "job_id", "left_anti"), workspace, settings)
+def accept_and_process(uploads: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
+    """Both halves of the service. Uploads that are not accepted come back as "refused", with the reason."""
+    refused = accept(uploads, workspace, settings).where("status != 'queued'")
+    processed = process(without_keys(uploads, refused.select("job_id")), workspace, settings)
     refused = refused.selectExpr("job_id", "'refused' AS status", "status AS error")
     return processed.unionByName(refused, allowMissingColumns=True)
 
 
-def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Store and queue screened uploads. One that the store refuses gets the status "store_error"."""
+def accept(uploads: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
+    """Screen, store and queue uploads. One that the store refuses gets the status "store_error"."""
     queued = F.col("status") == "queued"
-    planned = screened.withColumns(
+    planned = screen(drop_copies(uploads, "job_id"), settings).withColumns(
         {
             "size_bytes": F.length("content").cast("bigint"),
             "stored_path": F.when(queued, paths.upload_path(settings.layout)),
@@ -133,7 +129,7 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
             "content": F.when(queued, F.col("content")),
         }
     )
-    jobs = checkpoint(write_files(planned, workspace.store, {"stored_path": "content"}).drop("writes"))
+    jobs = checkpoint(write_files(planned, workspace.store, {"stored_path": "content"}))
     jobs = jobs.withColumn("status", F.expr("if(store_error IS NULL, status, 'store_error')"))
 
     entries = jobs.where(queued).select("job_id", "stored_path", "filename", "params", "uploaded_at")
@@ -144,13 +140,11 @@ def accept(screened: DataFrame, workspace: Workspace, settings: Settings) -> Dat
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")
 
 
-def process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Process the queued ones among prepared jobs. A job fails on "settings", "unreadable" or "storage"."""
+def process(uploads: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
+    """Process the uploads that pass the screening. A job fails on "settings", "unreadable" or "storage"."""
     layout = settings.layout
-    plan = jobs.where("status = 'queued'").select("job_id", "usable", "workable", "height", "width", *_JOB_SETTINGS)
-    plan = checkpoint(plan)
     pictures = (
-        jobs.where("workable")
+        _workable(uploads, settings)
         .select("job_id", "filename", "content", "height", "width", *_JOB_SETTINGS)
         .withColumns({"use_model": F.col("use_mock"), "tile_folder": paths.job_file_path(layout, "tiles")})
     )
@@ -160,6 +154,7 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFr
     error = """CASE WHEN NOT usable THEN 'settings' WHEN result IS NULL THEN 'unreadable'
                     WHEN store_error IS NOT NULL OR unsaved_tiles > 0 THEN 'storage' END"""
     with scratch_folder(workspace.spark) as scratch:
+        plan = _survey(uploads, settings, scratch)
         enhancer = Enhancer(replace(settings, edge="ragged"), scratch, tile_store=workspace.store)
         results = enhancer.apply(pictures, "job_id", sizes=plan.where("workable")).select(
             "job_id",
@@ -167,7 +162,7 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFr
             "unsaved_tiles",
             F.expr("struct(height, width, num_tiles AS tiles_count, sha256) AS result"),
             as_json(F.expr(record)).alias("record"),
-            paths.job_file_path(layout, "result_enhanced.png").alias("result_path"),
+            paths.result_path(layout).alias("result_path"),
             paths.job_file_path(layout, "metadata.json").alias("record_path"),
         )
         written = write_files(results, workspace.store, {"result_path": "enhanced", "record_path": "record"})
@@ -177,3 +172,20 @@ def process(jobs: DataFrame, workspace: Workspace, settings: Settings) -> DataFr
             .selectExpr("job_id", "if(error IS NULL, 'completed', 'failed') AS status", "error", "result.*")
         )
         return checkpoint(outcomes)
+
+
+def _prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
+    """Queued uploads with their settings and header. `workable` ones can be cut if they decode, at any size."""
+    readable = f"container IN {readable_formats(settings)} AND height > 0 AND width > 0"
+    jobs = with_effective_settings(screen(uploads, settings).where("status = 'queued'"), settings)
+    return with_headers(jobs).withColumn("workable", F.expr(f"(usable AND {readable}) IS TRUE"))
+
+
+def _survey(uploads: DataFrame, settings: Settings, scratch: Store) -> DataFrame:
+    """One slim row per queued job."""
+    columns = ["job_id", "usable", "workable", "height", "width", *_JOB_SETTINGS, "content"]
+    return survey_files(_prepare(uploads, settings).select(columns), scratch, "workable").distinct()
+
+
+def _workable(uploads: DataFrame, settings: Settings) -> DataFrame:
+    return _prepare(spread(drop_copies(uploads, "job_id"), "job_id", scan=uploads), settings).where("workable")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "image_files": "file_id BIGINT, image_id STRING, path STRING, arrived_at TIMESTAMP, content BINARY",
+    "archive_files": "file_id BIGINT, image_id STRING, path STRING, arrived_at TIMESTAMP, content BINARY",
+    "model_files": "model_name STRING, task STRING, content BINARY",
     "uploads": "job_id STRING, uploaded_at TIMESTAMP, filename STRING, params STRING, content BINARY",
     "job_events": (
         "event_id BIGINT, job_id STRING, ts TIMESTAMP, received_at TIMESTAMP, state STRING, worker STRING, "
