@@ -27,6 +27,13 @@ def test_dry_run_tells_by_its_status_and_writes_nothing(spark, folder, root):
     assert not Path(root).exists()
 
 
+@pytest.mark.parametrize("name, content", [("empty.png", b""), ("_bad.png", b"junk"), (".deep/50% é.png", b"junk")])
+def test_empty_and_hidden_files_fail_the_dry_run(spark, folder, name, content):
+    (folder / name).parent.mkdir(exist_ok=True)
+    (folder / name).write_bytes(content)
+    assert main(["enhance", "--dry-run", "--folder", str(folder)], spark) == 1
+
+
 def test_one_picture_with_its_id_and_a_settings_file(spark, folder, tmp_path, root, capsys):
     (tmp_path / "settings.json").write_text('{"tile_size": 64, "overlap": 8, "layout": {"metadata_dir": "/records"}}')
     picture = ["--image", str(folder / "coast.png"), "--image-id", "bay_1"]
@@ -41,18 +48,21 @@ def test_files_that_share_an_id_are_reported(spark, folder, root, capsys):
     assert "passed over 1 files" in capsys.readouterr().out
 
 
-def test_watching_a_folder_takes_only_new_files(spark, folder, root):
+def test_watching_a_folder_takes_only_new_files(spark, folder, root, workspace):
+    (folder / "empty.png").touch()
     watch = ["watch", "--folder", str(folder), "--output-root", root]
     assert main(watch, spark) == 0
     first = {path: path.stat().st_mtime_ns for path in stored_files(root).values()}
-    (folder / "field.png").write_bytes(png_file(scenery(64, 64)))
+    for name in ("field.png", "_hidden.png"):
+        (folder / name).write_bytes(png_file(scenery(64, 64)))
     assert main(watch, spark) == 0
-    assert len(stored_files(root)) == 2 * len(first) == 6
+    assert len(stored_files(root)) == 3 * len(first) == 9
     assert {path: path.stat().st_mtime_ns for path in first} == first
+    assert [row.image_id for row in workspace.table("quarantined_files").read().collect()] == ["empty"]
 
 
 def test_ingest(spark, folder, root, workspace):
-    assert main(["ingest", "--folder", str(folder), "--any-encoding", "--output-root", root], spark) == 0
+    assert main(["ingest", "--folder", str(folder), "--output-root", root], spark) == 0
     raster = workspace.table("rasters").read().first()
     assert (raster["image_id"], raster["pixels"]) == ("coast", scenery(100, 150).tobytes())
 

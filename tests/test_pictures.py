@@ -9,8 +9,9 @@ from tests.support import plain
 from tests.support.picture_files import bmp_file, png_file, scenery, tiff_file
 from tests.support.plain_files import accepted_files, checked_files
 from tests.support.tables import assert_same, at, collected, pick, write_tables
-from tileloom.functions.grids import tile_count, tile_grid, tile_pixels
+from tileloom.functions.grids import Grid, tile_count, tile_grid, tile_pixels
 from tileloom.operators.pictures import check_headers, decode_pictures
+from tileloom.operators.survey import survey_files
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.plans import pictures
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES
@@ -121,10 +122,12 @@ def test_tiling_errors(spark, data_dir):
     assert_same(pictures.tiling_error_by_overlap(spark, data_dir), expected)
 
 
-def test_tiling_errors_do_not_depend_on_the_regions(spark, awkward_dir):
+def test_tiling_errors_do_not_depend_on_the_regions(spark, awkward_dir, workspace):
     settings = replace(DEFAULT_SETTINGS, tile_size=48)
     files = check_headers(read_table(spark, awkward_dir, "image_files"), settings).where("verdict = 'valid'")
-    assert_same(tiling_errors(files, (4, 16), settings, region=150), tiling_errors(files, (4, 16), settings))
+    survey_files(files, workspace.store)
+    arguments = files, workspace.store, (4, 16), settings
+    assert_same(tiling_errors(*arguments, region=150), tiling_errors(*arguments))
 
 
 def test_a_picture_too_narrow_for_the_overlap_is_rejected(spark, tmp_path):
@@ -150,14 +153,35 @@ def test_equal_pixels_load_equally_from_every_format(spark, folder, workspace):
     settings = replace(DEFAULT_SETTINGS, formats=("png", "tif", "bmp"))
     pictures.ingest_files(read_folder(spark, folder), workspace, settings)
     rasters = collected(workspace.table("rasters").read())
-    assert sorted(row["image_id"] for row in rasters) == ["a", "b.v2", "c"]
+    assert sorted(row["image_id"] for row in rasters) == ["_hidden", "a", "b.v2", "c"]
     assert {row["pixels"] for row in rasters} == {scenery(64, 80).tobytes()}
 
 
-def test_a_large_raster_is_stored_in_parts(spark):
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_every_file_of_a_folder_gets_its_own_id_and_verdict(spark, tmp_path, pattern):
+    good = png_file(scenery(64, 64))
+    files = {"a.png": good, "a.tif": good, "b.txt": good, "empty.png": b"", "_under/.c.png": good, "50% é/d.png": good}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    rows = collected(pictures.validate_files(read_folder(spark, f"{tmp_path}{pattern}")))
+    assert len({row["file_id"] for row in rows}) == len(rows) == len(files)
+    failed = {row["image_id"]: row["verdict"] for row in rows if row["verdict"] != "valid"}
+    assert failed == {"b": "format", "empty": "unreadable"}
+
+
+@pytest.mark.parametrize("edge", EDGE_RULES)
+def test_tasks_cut_by_the_same_grid_that_is_planned(spark, edge):
+    names = ("height", "width", "tile_size", "overlap")
+    sizes = spark.createDataFrame(list(product((1, 8, 31), (1, 8, 9, 40), (1, 8, 16), (0, 3, 7))), names)
+    for row in collected(sizes.withColumn("grid", tile_grid(edge)).dropna()):
+        assert Grid.of(row, edge) == Grid(**row["grid"])
+
+
+def test_a_large_raster_is_stored_in_parts(spark, workspace):
     image = scenery(70, 20)
     file = spark.createDataFrame([(70, 20, png_file(image))], "height INT, width INT, content BINARY")
-    parts = collected(decode_pictures(file, part_bytes=2000).orderBy("y"))
+    parts = collected(decode_pictures(file, workspace.store, part_bytes=2000).orderBy("y"))
     assert [(part["y"], part["sha256"]) for part in parts] == [(0, None), (33, None), (66, plain.sha256(image))]
     assert b"".join(part["pixels"] for part in parts) == image.tobytes()
 

@@ -17,12 +17,12 @@ from tileloom.folders import Folder
 from tileloom.plans.enhancement import enhance_files
 from tileloom.plans.harvest import enhance_harvested_scenes, harvest_scenes
 from tileloom.plans.pictures import ingest_files, validate_files
-from tileloom.plans.uploads import accept_and_process, prepare
+from tileloom.plans.uploads import accept_and_process
 from tileloom.session import build_session, cached
 from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings
-from tileloom.sources.files import as_uploads, read_folder, read_folder_as_png, read_one_file, stream_folder
+from tileloom.sources.files import as_uploads, read_folder, read_one_file
 from tileloom.sources.tables import read_table
-from tileloom.streaming.pictures import serve_latest_pictures
+from tileloom.streaming.pictures import watch_folder
 from tileloom.streaming.runner import Schedule
 from tileloom.workspace import Workspace
 
@@ -62,7 +62,7 @@ def _enhance(spark: SparkSession, options: argparse.Namespace) -> int:
         with cached(validate_files(files, settings)) as verdicts:
             verdicts.groupBy("verdict").count().show()
             return 0 if verdicts.where("verdict != 'valid'").isEmpty() else 1
-    workspace = Workspace(spark, options.output_root)
+    workspace = Workspace(spark, options.output_root, settings.layout)
     results = enhance_files(files, workspace, settings)
     results.select("image_id", "enhanced_path", "psnr_db", "ssim", "error").show(_SHOWN_ROWS, truncate=False)
     pictures, tiles, rate = results.selectExpr(
@@ -85,16 +85,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
     """Treat pictures as uploads: one job each, with all its tiles stored. The status is 1 unless all complete."""
     settings = _settings(spark, options)
-    jobs = prepare(as_uploads(_files(spark, options), options.params), settings)
-    outcomes = accept_and_process(jobs, Workspace(spark, options.output_root), settings)
+    uploads = as_uploads(_files(spark, options), options.params)
+    outcomes = accept_and_process(uploads, Workspace(spark, options.output_root, settings.layout), settings)
     outcomes.show(_SHOWN_ROWS, truncate=False)
     return 0 if outcomes.selectExpr("every(status = 'completed')").first()[0] else 1
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Enhance the pictures that have arrived in a folder since the last call, or keep doing so."""
-    files, workspace = stream_folder(spark, options.folder), Workspace(spark, options.output_root)
-    serve_latest_pictures(files, workspace, _settings(spark, options), Schedule(options.every)).awaitTermination()
+    settings = _settings(spark, options)
+    workspace = Workspace(spark, options.output_root, settings.layout)
+    watch_folder(options.folder, workspace, settings, Schedule(options.every))
     return 0
 
 
@@ -128,7 +129,7 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.image:
         return read_one_file(spark, options.image, options.image_id)
     if options.folder:
-        return (read_folder_as_png if options.any_encoding else read_folder)(spark, options.folder)
+        return read_folder(spark, options.folder)
     return read_table(spark, options.data_dir, "image_files")
 
 
@@ -162,7 +163,6 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--folder", help="a folder or glob of picture files")
         source.add_argument("--data-dir", help="a folder with the table image_files")
         reader.add_argument("--image-id", help="the id for --image; by default its name")
-        reader.add_argument("--any-encoding", action="store_true", help="decode --folder with Spark's image source")
 
     watch = command("watch", _watch, needs_output=True)
     watch.add_argument("--folder", required=True)

@@ -36,6 +36,10 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def matches(self) -> list[str]:
+        """The addresses that this one stands for if it is read as a glob."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path("/")) or ()]
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -5,51 +5,48 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial, reduce
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tileloom.folders import Folder
-from tileloom.kernels import png
-from tileloom.kernels.raster import as_image, to_rgb
 from tileloom.operators.rows import Row, map_rows
+from tileloom.session import checkpoint
 from tileloom.store import Store
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+LISTING_SCHEMA = "location STRING, modificationTime TIMESTAMP, length BIGINT"
+
+_ADDRESS = r"^[^:/]+:(//[^/]*)?"
+_TASK_BYTES = 128 << 20
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, or matching a glob. A picture's id is its file name without the extension.
+    """Every file under a folder, or matching a glob. A picture's id is its file name without the extension."""
+    return _as_image_files(_binary_files(spark.read, folder)).union(passed_over_files(spark, folder))
 
-    Like all of Spark's file sources, this passes over empty files and names that start with "." or "_".
-    """
-    return _as_image_files(_binary_files(spark.read, folder))
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's file sources leave out: empty ones, and names that start with "." or "_"."""
+    base = Folder(spark, folder)
+    address = re.match(_ADDRESS, base.root)[0]
+    store, starts = Store(f"{address}/"), [match.removeprefix(address) for match in base.matches()]
+    listed = list_files(spark, store, starts).withColumn("path", F.concat(F.lit(address), "location"))
+    unseen = listed.join(_binary_files(spark.read, folder), "path", "left_anti")
+    return _as_image_files(read_files(_by_bytes(checkpoint(unseen), "path"), store, "location"))
 
-def read_folder_as_png(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, but decoded by Spark's image source and handed on as PNG files that arrive now.
 
-    This is slower and keeps neither the original bytes nor map tags, but it also reads GIF, LZW
-    TIFF, interlaced PNG and progressive JPEG. What it cannot decode gets empty content.
-    """
-
-    def encode(images: Iterator[Row]) -> Iterator[Row]:
-        for row in images:
-            content = b""
-            if row["width"] > 0:
-                image = to_rgb(as_image(row["data"], row["width"], row["nChannels"]))[:, :, ::-1]
-                content = b"".join(png.encode([image], image.shape))
-            yield {**row, "content": content}
-
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(folder).select("image.*")
-    return _as_image_files(
-        map_rows(images, encode, "content BINARY", ["data"]).select(
-            F.concat(F.regexp_replace("origin", r"\.[^./]*\z", ""), F.lit(".png")).alias("path"),
-            F.lit(datetime.now(timezone.utc)).alias("modificationTime"),
-            "content",
-        )
-    )
+def list_files(spark: SparkSession, store: Store, starts: list[str]) -> DataFrame:
+    """The files at and below some paths, as `LISTING_SCHEMA`. Tasks list the folders, one depth after the other."""
+    folders, depths = spark.range(1).select(F.explode(F.lit(starts).cast("array<string>")).alias("folder")), []
+    while count := folders.count():
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        depths.append(checkpoint(map_rows(dealt, partial(_list, store=store), LISTING_SCHEMA, ["folder"])))
+        folders = depths[-1].where("length IS NULL").selectExpr("location AS folder")
+    return reduce(DataFrame.union, depths or [spark.createDataFrame([], LISTING_SCHEMA)]).where("length IS NOT NULL")
 
 
 def read_one_file(spark: SparkSession, path: str, image_id: str | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def read_one_file(spark: SparkSession, path: str, image_id: str | None = None) -
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, as a stream of the files that arrive."""
+    """Like `read_folder`, as a stream of the files that arrive, but without the `passed_over_files`."""
     return _as_image_files(_binary_files(spark.readStream, folder))
 
 
@@ -81,18 +78,12 @@ def as_uploads(files: DataFrame, params: str | None = None) -> DataFrame:
 def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add `content` to a listing whose `location` is a path below the folder; null where there is no file.
 
-    The few listed files that Spark's file source does not return may just be empty or hidden, so they are
-    asked for one by one before they count as missing.
+    The listing is dealt out in order of arrival, and each task reads its own files, so no content is shuffled.
     """
-    spark = listing.sparkSession
-    store = Store(Folder(spark, folder).root)
-    address = r"^[^:/]+:(//[^/]*)?"
-    below_folder = len(re.sub(address, "", store.uri(""))) + 1
-    found = _binary_files(spark.read, store.root).select(
-        F.substr(F.regexp_replace("path", address, ""), F.lit(below_folder)).alias("location"), "content"
-    )
-    passed_over = read_files(listing.join(found, "location", "left_anti"), store, "location")
-    return found.join(listing, "location").unionByName(passed_over)
+    store = Store(Folder(listing.sparkSession, folder).root)
+    found = list_files(listing.sparkSession, store, ["/"]).selectExpr("location", "length", "location AS found")
+    dealt = _by_bytes(checkpoint(listing.join(found, "location", "left")), "arrived_at", "location")
+    return read_files(dealt, store, "found").drop("length", "found")
 
 
 def read_files(rows: DataFrame, store: Store, path: str) -> DataFrame:
@@ -105,6 +96,25 @@ def read_files(rows: DataFrame, store: Store, path: str) -> DataFrame:
     return map_rows(rows, read, "content BINARY")
 
 
+def _list(rows: Iterator[Row], store: Store) -> Iterator[Row]:
+    """Subfolders come without a length."""
+    for row in rows:
+        path, itself = row["folder"], store.status(row["folder"])
+        for entry in [itself] if itself else store.children(path):
+            location = path if itself else f"{path.rstrip('/')}/{entry.base_name}"
+            if entry.is_file:
+                yield {"location": location, "modificationTime": entry.mtime, "length": entry.size}
+            elif entry.type == fs.FileType.Directory:
+                yield {"location": location}
+
+
+def _by_bytes(listing: DataFrame, *order: str) -> DataFrame:
+    """Cut a stored listing into as many tasks as the bytes of its files call for."""
+    files, size = listing.agg(F.count("*"), F.sum("length")).first()
+    tasks = max((size or 0) // _TASK_BYTES + 1, min(files, listing.sparkSession.sparkContext.defaultParallelism))
+    return listing.repartitionByRange(tasks, *order)
+
+
 def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
 
