@@ -44,10 +44,9 @@ def micros_between(start: str, end: str) -> Column:
     return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def arrived_between(timestamp: str, after_micros: int | None, through_micros: int) -> Column:
-    """A half-open range of instants, in a form that is pushed down to the scan."""
-    lower = "" if after_micros is None else f"{timestamp} > timestamp_micros({after_micros}) AND "
-    return F.expr(f"{lower}{timestamp} <= timestamp_micros({through_micros})")
+def in_range(timestamp: str, start_micros: int, end_micros: int) -> Column:
+    """From the start up to, but without, the end, in a form that is pushed down to the scan."""
+    return F.expr(f"{timestamp} >= timestamp_micros({start_micros}) AND {timestamp} < timestamp_micros({end_micros})")
 
 
 def _period_number(timestamp: str, seconds: int) -> str:

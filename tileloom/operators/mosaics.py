@@ -72,12 +72,17 @@ def blend(tiles: DataFrame, blending: str, sigma_ratio: float, plan: DataFrame |
 
     With a `plan`, only its blocks are made, and its other columns are passed on.
     """
+    return blend_planned(tile_pieces(tiles), plan_blocks(tiles) if plan is None else plan, blending, sigma_ratio)
 
-    def step(pieces: Iterator[Row]) -> Iterator[Row]:
-        block, (image,) = blend_pieces(pieces, {"pixels": blending}, sigma_ratio)
+
+def blend_planned(pieces: DataFrame, plan: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
+    """`blend` for tiles that are already cut into pieces. Every planned block must have one."""
+
+    def step(of_block: Iterator[Row]) -> Iterator[Row]:
+        block, (image,) = blend_pieces(of_block, {"pixels": blending}, sigma_ratio)
         yield _with_pixels(block, image)
 
-    return _map_blocks(tile_pieces(tiles), plan_blocks(tiles) if plan is None else plan, step)
+    return _map_blocks(pieces, plan, step)
 
 
 def enhance_and_blend(tiles: DataFrame, settings: Settings) -> DataFrame:

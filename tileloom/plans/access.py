@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tileloom.functions.times import DAY, MINUTE, arrived_between, month_number, period_number, utc_date
+from tileloom.functions.times import DAY, MINUTE, in_range, period_number, utc_date
 from tileloom.session import checkpoint
-from tileloom.sinks.access_log import access_log_table, append_entries
+from tileloom.sinks.access_log import append_lines, as_lines
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
 
@@ -27,13 +27,18 @@ def traffic() -> list[Column]:
 def write_access_log(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Flush the log to JSON-lines files month by month, then total what the files hold.
 
-    The log remembers up to which `flushed_at` it is complete, so a repeated flush adds only what is newer.
+    A flush adds exactly the lines that the files of its month lack. So it can be repeated, after a stop or on a
+    table that has grown, however late or close in time the new entries are.
     """
-    workspace, entries = Workspace(spark, output_root), read_table(spark, data_dir, "access_log")
-    log = access_log_table(workspace)
-    month_ends = entries.groupBy(month_number("flushed_at")).agg(F.expr("max(unix_micros(flushed_at)) AS end"))
-    for end in month_ends.agg(F.sort_array(F.collect_list("end"))).first()[0] or [0]:
-        append_entries(workspace, entries.where(arrived_between("flushed_at", log.mark, end)).distinct(), mark=end)
+    log, entries = Workspace(spark, output_root).table("access_log"), read_table(spark, data_dir, "access_log")
+    earlier = log.read() if log.version else None
+    days = entries.select(utc_date("ts").alias("day"))
+    months = days.groupBy(F.trunc("day", "month")).agg(F.unix_date(F.min("day")), F.unix_date(F.max("day")))
+    for _, first, last in sorted(months.collect()) or [(None, 0, 0)]:
+        lines = as_lines(entries.where(in_range("ts", first * DAY * 10**6, (last + 1) * DAY * 10**6)).distinct())
+        if earlier is not None:
+            lines = lines.exceptAll(earlier.where(F.unix_date("log_date").between(first, last)))
+        append_lines(log, lines)
     return (
         log.read()
         .groupBy("log_date", "operation", F.col("user").alias("user_name"))

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tileloom.functions import paths
 from tileloom.functions.quality import psnr, squared_error, ssim, total_moments
 from tileloom.operators import mosaics
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, LEVELS_PER_PASS
 from tileloom.operators.pictures import assemble_pictures, read_back
-from tileloom.operators.rows import one_per_key, spread
-from tileloom.operators.tiles import TILE_KEY, TILE_PLACE, current_tiles
+from tileloom.operators.rows import spread
+from tileloom.operators.tiles import TILE_KEY, current_tiles
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
-from tileloom.sinks.table import DELETED, Table
+from tileloom.sinks.mosaics import merge_tiles
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
 
@@ -98,7 +99,7 @@ def export_mosaic_pictures(
 
     Returns one row per mosaic, "written" or "too_large"; `sha256` is that of the RGB bytes read from the file.
     """
-    workspace, tiles = Workspace(spark, output_root), _tiles(spark, data_dir)
+    workspace, tiles = Workspace(spark, output_root, settings.layout), _tiles(spark, data_dir)
     too_large = F.expr(f"greatest(mosaic_height, mosaic_width) > {settings.max_size}")
     plan = checkpoint(mosaics.plan_blocks(tiles))
     blocks = mosaics.blend(tiles, settings.blending, settings.sigma_ratio, plan.where(~too_large))
@@ -111,7 +112,7 @@ def export_mosaic_pictures(
     )
     refused = plan.where(too_large).select("mosaic_id", "mosaic_height", "mosaic_width").distinct()
     refused = refused.selectExpr("mosaic_id", "int(mosaic_height) AS height", "int(mosaic_width) AS width")
-    path = F.format_string("%s/mosaics/%d.png", F.lit(settings.layout.output_dir), "mosaic_id")
+    path = paths.mosaic_path(settings.layout)
     with scratch_folder(spark) as scratch:
         pictures = assemble_pictures(patches, ["mosaic_id"], 3, scratch).withColumn("path", path)
         exports = (
@@ -174,52 +175,6 @@ def merge_redone_tiles(spark: SparkSession, data_dir: str, output_root: str | No
     return compared.selectExpr(*BLOCK_KEY, "height", "width", "previous_sha256", "sha256", f"{action} AS action")
 
 
-def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> Table:
-    """Bring stored mosaics up to date with more attempts, blending only the blocks that they affect.
-
-    Attempts that beat the stored ones are appended to a history, and the blocks then catch up with that
-    history. Each step is atomic, so a stopped merge is completed by the next, and a repeated one changes
-    nothing. Returns the table of blocks.
-    """
-    history, blocks = workspace.table("tile_history"), workspace.table("merged_blocks")
-    best = history.matching(attempts, *TILE_KEY).groupBy(*TILE_KEY).agg(F.max("attempt").alias("best"))
-    incoming = current_tiles(attempts).join(best, TILE_KEY, "left")
-    history.append(incoming.where("best IS NULL OR attempt > best").drop("best"))
-    blocks.upsert(_changed_blocks(history, blocks, settings), BLOCK_KEY, mark=history.version)
-    return blocks
-
-
-def _changed_blocks(history: Table, blocks: Table, settings: Settings) -> DataFrame:
-    """What the blocks must become for the attempts after their mark. Places alone decide which pixels are read."""
-    attempt_key = [*TILE_KEY, "attempt"]
-    news = history.appended_since(blocks.mark or 0).select(*attempt_key, *TILE_PLACE)
-    touched = news.select("mosaic_id").distinct()
-    places = history.locate(*attempt_key, *TILE_PLACE).join(touched, "mosaic_id", "left_semi")
-    places = checkpoint(one_per_key(places, TILE_KEY, "attempt DESC"))
-    plan = mosaics.plan_blocks(places).select(*BLOCK_KEY, "tiles", "block_height", "block_width")
-    if blocks.version:
-        plan = checkpoint(_outdated(plan, blocks.matching(touched, "mosaic_id"), news))
-        places = mosaics.tile_parts(places).join(plan, BLOCK_KEY, "left_semi")
-
-    # After its first change the history holds just the current tiles, and all of them are needed.
-    needed = history.read() if history.version == 1 else history.fetch(places, attempt_key)
-    blended = mosaics.blend(needed, settings.blending, settings.sigma_ratio, plan.where("tiles IS NOT NULL"))
-    vacated = plan.where("tiles IS NULL").select(*BLOCK_KEY)
-    return blended.unionByName(vacated, allowMissingColumns=True).withColumn(DELETED, F.isnull("tiles"))
-
-
-def _outdated(plan: DataFrame, stored: DataFrame, new_tiles: DataFrame) -> DataFrame:
-    """The blocks under a new tile, those that lost one, and those that the mosaic's edge now cuts differently."""
-    under_new = mosaics.tile_parts(new_tiles).selectExpr(*BLOCK_KEY, "true AS has_news").distinct()
-    recorded = stored.selectExpr(*BLOCK_KEY, "array(tiles, height, width) AS recorded")
-    return (
-        plan.join(under_new, BLOCK_KEY, "left")
-        .join(recorded, BLOCK_KEY, "full")
-        .where("has_news OR recorded IS DISTINCT FROM array(tiles, block_height, block_width)")
-        .select(*plan.columns)
-    )
-
-
 def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_tiles(read_table(spark, data_dir, "tiles"))
 

@@ -22,9 +22,10 @@ from tileloom.operators.events import (
     task_mentions,
     with_user_status,
 )
-from tileloom.operators.rows import thin_copies
 from tileloom.plans.jobs import job_results
+from tileloom.session import checkpoint
 from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
+from tileloom.sinks.table import DELETED
 from tileloom.sources.tables import read_table
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
@@ -64,24 +65,25 @@ def serve_timeout_alerts(
 ) -> StreamingQuery:
     """Alert on every run that passes the time limit, even if its job falls silent.
 
-    Each batch works out the runs of its own jobs again from their history, and keeps those that are open or
-    ended late on a watch list. The alerts are the watched runs whose deadline has passed, so a late event
-    that shows a timely end withdraws its alert.
+    A batch works out the runs of its own jobs again, from their buckets of the history, so a late event that shows
+    a timely end withdraws its alert. Apart from those it looks only at the open runs that still have time left.
     """
-    history, watched, alerts = map(workspace.table, ("event_history", "watched_runs", "timeout_alerts"))
+    marks, running, alerts, clock = map(workspace.table, ("run_marks", "running", "timeout_alerts", "queue_clock"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch.drop("result", "received_at"), mark=batch_id)
-        jobs = run_marks(batch).select("job_id").distinct()
-        suspects = (
-            runs(history.matching(jobs, "job_id"))
-            .withColumn("deadline", seconds_later("started_at", limit))
-            .where("ended_at IS NULL OR ended_at > deadline")
-            .selectExpr("event_id", "job_id", "started_at", "deadline", "ended_at IS NULL AS still_open")
-        )
-        others = watched.read_or_empty(suspects).join(jobs, "job_id", "left_anti")
-        watched.replace(suspects.unionByName(others), mark=batch_id)
-        alerts.replace(watched.read().where(F.col("deadline") < present(history.read())), mark=batch_id)
+        if clock.has_reached(batch_id):
+            return
+        times = batch.select("ts").union(clock.read_or_empty(batch.select("ts")))
+        marks.append(run_marks(batch).distinct(), mark=batch_id, bucket_by=["job_id"])
+        jobs = run_marks(batch).select("job_id")
+        own = runs(marks.matching(jobs, "job_id")).select("job_id", "event_id", "started_at", "ended_at")
+        others = running.read_or_empty(own).join(jobs.distinct(), "job_id", "left_anti")
+        judged = own.union(others).withColumn("deadline", seconds_later("started_at", limit))
+        judged = checkpoint(judged.withColumn("in_time", F.coalesce("ended_at", present(times)) <= F.col("deadline")))
+        alert = ["event_id", "job_id", "started_at", "deadline", "ended_at IS NULL AS still_open"]
+        alerts.upsert(judged.selectExpr(*alert, f"in_time AS {DELETED}"), ["event_id"], batch_id)
+        running.replace(judged.where("ended_at IS NULL AND in_time").select(own.columns), mark=batch_id)
+        clock.replace(times.agg(F.max("ts").alias("ts")), mark=batch_id)
 
     return start(events, "timeout_alerts", on_batch, workspace, schedule)
 
@@ -119,7 +121,7 @@ def live_results(workspace: Workspace, retention: int = RESULT_RETENTION) -> Dat
 def upload_turnaround_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay uploads and events through `serve_turnarounds` and return how long each user waited."""
     workspace = Workspace(spark, output_root)
-    replay(serve_turnarounds, workspace, data_dir, "uploads", "job_events")
+    replay(serve_turnarounds, workspace, data_dir, "uploads", "job_events", unread=("content", "result"))
     return workspace.table("turnarounds").read().drop("event_id")
 
 
@@ -128,32 +130,44 @@ def serve_turnarounds(
 ) -> StreamingQuery:
     """Join the two streams to find each upload's earliest ending; either side may arrive first.
 
-    The join key includes a period of time, so that the events of one very busy job are spread over tasks.
+    No state is held between batches. Endings whose upload is not known yet wait in a table, without their copies,
+    until it comes. Both tables have buckets by job, and a batch reads only its own. The join key includes a period
+    of time, so that the events of one very busy job are spread over tasks.
     """
-    table = workspace.table("turnarounds")
-    jobs = uploads.select("job_id", "uploaded_at")
-    first_period = period_number("uploaded_at", TURNAROUND_LIMIT)
-    waiting = thin_copies(jobs).distinct().withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    endings = events.where(F.col("state").isin(*FINAL_STATES)).select(
-        "job_id",
-        "event_id",
-        F.col("state").alias("end_state"),
-        F.col("ts").alias("ended_at"),
-        period_number("ts", TURNAROUND_LIMIT).alias("period"),
-    )
+    table, unmatched = workspace.table("turnarounds"), workspace.table("unmatched_endings")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if unmatched.has_reached(batch_id):
+            return
+        news = checkpoint(batch.distinct())
+        arrived, endings = news.where("uploaded_at IS NOT NULL"), news.where("uploaded_at IS NULL")
+        jobs = checkpoint(arrived.union(table.matching(news, "job_id").select(news.columns)))
+        claimed = checkpoint(unmatched.matching(arrived, "job_id"))
+        answers = jobs.unionByName(_endings_in_time(jobs, endings.unionByName(claimed)))
+        table.upsert(_earliest_endings(answers), ["job_id"], batch_id, bucket_by=["job_id"])
+        waiting = endings.join(jobs, "job_id", "left_anti")
+        changes = waiting.unionByName(claimed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        unmatched.upsert(changes, ["job_id", "event_id"], batch_id, bucket_by=["job_id"])
+
+    final = events.where(F.col("state").isin(*FINAL_STATES))
+    final = final.selectExpr("job_id", "event_id", "state AS end_state", "ts AS ended_at")
+    both = uploads.select("job_id", "uploaded_at").unionByName(final, allowMissingColumns=True)
+    return start(both, "turnarounds", on_batch, workspace, schedule)
+
+
+def _endings_in_time(jobs: DataFrame, endings: DataFrame) -> DataFrame:
+    first = period_number("uploaded_at", TURNAROUND_LIMIT)
+    waiting = jobs.select("job_id", "uploaded_at").distinct().withColumn("period", F.explode(F.array(first, first + 1)))
+    endings = endings.drop("uploaded_at").withColumn("period", period_number("ended_at", TURNAROUND_LIMIT))
     in_time = F.col("ended_at").between(F.col("uploaded_at"), seconds_later("uploaded_at", TURNAROUND_LIMIT))
-    answered = waiting.join(endings, ["job_id", "period"]).where(in_time).drop("period")
-
-    def earliest_endings(news: DataFrame) -> DataFrame:
-        known = table.matching(news, "job_id").select(*news.columns)
-        ending = "min(struct(ended_at, event_id, end_state)) FILTER (WHERE ended_at IS NOT NULL) AS ending"
-        return (
-            news.union(known)
-            .groupBy("job_id", "uploaded_at")
-            .agg(F.expr(ending))
-            .select("job_id", "uploaded_at", "ending.end_state", "ending.ended_at", "ending.event_id")
-            .withColumn("seconds", micros_between("uploaded_at", "ended_at") / 1_000_000)
-        )
-
-    changes = answered.unionByName(jobs, allowMissingColumns=True)
-    return start_upserts(changes, "turnarounds", ["job_id"], workspace, schedule, earliest_endings, "append")
+    return waiting.join(endings, ["job_id", "period"]).where(in_time).drop("period")
+
+
+def _earliest_endings(answers: DataFrame) -> DataFrame:
+    ending = "min(struct(ended_at, event_id, end_state)) FILTER (WHERE ended_at IS NOT NULL) AS ending"
+    return (
+        answers.groupBy("job_id", "uploaded_at")
+        .agg(F.expr(ending))
+        .select("job_id", "uploaded_at", "ending.end_state", "ending.ended_at", "ending.event_id")
+        .withColumn("seconds", micros_between("uploaded_at", "ended_at") / 1_000_000)
+    )

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tileloom.plans.enhancement import check_files, enhance_and_store, last_good_files, with_store_paths
-from tileloom.plans.mosaics import BLOCK_SUMMARY, merge_tiles
-from tileloom.plans.pictures import REJECT_COLUMNS
-from tileloom.plans.uploads import accept_and_process, prepare
+from tileloom.operators.rows import without_keys
+from tileloom.plans.enhancement import surveyed_files
+from tileloom.plans.mosaics import BLOCK_SUMMARY
+from tileloom.plans.uploads import accept_and_process
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_SETTINGS, Settings
+from tileloom.sinks.mosaics import merge_tiles
+from tileloom.sources.files import passed_over_files, stream_folder
+from tileloom.streaming.inbox import Inbox
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start
 from tileloom.workspace import Workspace
 
 # The newest version of each picture is stored in this folder, in place of a date.
 LATEST_FOLDER = "latest"
+# How often a watched folder is searched for the files that Spark's file stream leaves out.
+SWEEP_SECONDS = 300
 
 
 def process_uploads_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -34,7 +41,7 @@ def serve_uploads(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not outcomes.has_reached(batch_id):
-            unseen = prepare(batch, settings).join(outcomes.matching(batch, "job_id"), "job_id", "left_anti")
+            unseen = without_keys(batch, checkpoint(outcomes.matching(batch, "job_id").select("job_id")))
             outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id)
 
     return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
@@ -61,27 +68,50 @@ def serve_latest_pictures(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if latest.has_reached(batch_id):
             return
-        verdicts = check_files(batch, settings)
-        quarantine.append(verdicts.where("verdict != 'valid'").select(*REJECT_COLUMNS), mark=batch_id)
-        changes = verdicts.selectExpr("image_id", "1L AS files", "bigint(verdict != 'valid') AS rejected_files")
-        winners = last_good_files(verdicts, ["image_id"])
-        if latest.version:
-            known = checkpoint(latest.matching(verdicts, "image_id"))
-            changes = changes.unionByName(known, allowMissingColumns=True)
-            is_newer = "winner IS NULL OR (arrived_at, file_id) > (winner.arrived_at, winner.file_id)"
-            winners = winners.join(known, "image_id", "left").where(is_newer).select(*winners.columns)
-
-        pictures = with_store_paths(winners.withColumn("folder", F.lit(LATEST_FOLDER)), settings.layout, "folder")
-        results = enhance_and_store(batch, pictures, workspace, settings).selectExpr(
-            "image_id", "struct(arrived_at, file_id, num_tiles, psnr_db, ssim, sha256) AS winner"
-        )
+        folder = F.lit(LATEST_FOLDER).alias("run_date")
+        known = checkpoint(latest.matching(batch, "image_id")) if latest.version else None
+        # A file that is older than the stored winner is never enhanced, but must be judged all the same.
+        doubtful = None if known is None else known.select("image_id", folder)
+        with surveyed_files(batch.select("*", folder), settings, doubtful) as survey:
+            winners = survey.winners()
+            if known is not None:
+                is_newer = "winner IS NULL OR (arrived_at, file_id) > (winner.arrived_at, winner.file_id)"
+                winners = winners.join(known, "image_id", "left").where(is_newer).select(winners.columns)
+            results = survey.enhance(winners, workspace)
+        rejects = survey.rejects(winners, results)
+        quarantine.append(rejects, mark=batch_id)
+
+        changes = [
+            survey.verdicts.selectExpr("image_id", "1L AS files", "0L AS rejected_files"),
+            rejects.selectExpr("image_id", "1L AS rejected_files"),
+            results.selectExpr("image_id", "struct(arrived_at, file_id, num_tiles, psnr_db, ssim, sha256) AS winner"),
+            *([] if known is None else [known]),
+        ]
         totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
-        merged = changes.unionByName(results, allowMissingColumns=True).groupBy("image_id")
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes).groupBy("image_id")
         latest.upsert(merged.agg(*totals, F.max("winner").alias("winner")), ["image_id"], batch_id)
 
     return start(files, "latest_pictures", on_batch, workspace, schedule)
 
 
+def watch_folder(
+    folder: str, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
+) -> None:
+    """Run `serve_latest_pictures` on all files that arrive in a folder, empty and hidden ones included."""
+    spark, inbox = workspace.spark, Inbox(workspace, "watch_folder", "image_files")
+
+    def sweep() -> None:
+        inbox.deliver(inbox.undelivered(passed_over_files(spark, folder)))
+
+    sweep()
+    query = serve_latest_pictures(stream_folder(spark, folder).union(inbox.stream()), workspace, settings, schedule)
+    try:
+        while not query.awaitTermination(SWEEP_SECONDS):
+            sweep()
+    finally:
+        query.stop()
+
+
 def blend_tiles_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the tiles through `serve_mosaics` and return the final blocks."""
     workspace = Workspace(spark, output_root)

@@ -10,32 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tileloom.functions.times import arrived_between
+from tileloom.functions.times import in_range
 from tileloom.session import checkpoint, ship_package
-from tileloom.sources.tables import read_table, stream_table, table_path
+from tileloom.sources.tables import read_table
+from tileloom.streaming.inbox import Inbox
 from tileloom.workspace import Workspace
 
 Service = Callable[..., StreamingQuery]
 
 REPLAY_BATCHES = 3
 
-# When each table's rows reached the service.
-ARRIVAL_COLUMNS = {
-    "uploads": "uploaded_at",
-    "image_files": "arrived_at",
-    "tiles": "written_at",
-    "job_events": "received_at",
-    "access_log": "flushed_at",
-    "scene_objects": "modified_at",
-}
-
-# A batch may be a single inbox file; small row groups let many tasks read it.
-_SPLITTABLE = {"parquet.block.size": 8 << 20}
+# When the rows of the tables that are replayed in order reached the service.
+ARRIVAL_COLUMNS = {"job_events": "received_at", "access_log": "flushed_at"}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -108,24 +100,31 @@ def start_upserts(
         return start(changes, name, on_batch, workspace, schedule, output_mode)
 
 
-def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str) -> None:
-    """Backfill a service from stored tables, in a few batches and in no particular order."""
-    streams = [_file_by_file(workspace, data_dir, name) for name in tables]
+def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str, unread: Sequence[str] = ()) -> None:
+    """Backfill a service from stored tables, in a few batches and in no particular order.
+
+    `unread` names columns that the service does not need.
+    """
+    inboxes = [Inbox(workspace, _name(service), table) for table in tables]
+    for inbox in inboxes:
+        rows = read_table(workspace.spark, data_dir, inbox.table).drop(*unread)
+        inbox.deliver(inbox.undelivered(rows), REPLAY_BATCHES)
+    streams = [inbox.stream(REPLAY_BATCHES) for inbox in inboxes]
     run_to_end(service(*streams, workspace=workspace, schedule=_sized_for(workspace.spark, data_dir, tables)))
 
 
-def replay_in_order(service: Service, workspace: Workspace, data_dir: str, name: str) -> None:
-    """Backfill a service from a stored table in equal slices of its arrival time.
+def replay_in_order(service: Service, workspace: Workspace, data_dir: str, table: str) -> None:
+    """Backfill a service that counts repeated rows once, in equal slices of the rows' arrival time.
 
-    Each slice is delivered to an inbox folder, and the service is started to work it off.
+    The service is started after each slice to work it off.
     """
-    spark, inbox, arrival = workspace.spark, workspace.table(f"inbox/{name}"), ARRIVAL_COLUMNS[name]
-    rows, schedule = read_table(spark, data_dir, name), _sized_for(spark, data_dir, [name])
-    first, last, _ = _arrivals(rows, arrival)
-    for batch in range(1, REPLAY_BATCHES + 1):
-        end = first + (last - first) * batch // REPLAY_BATCHES
-        inbox.append(rows.where(arrived_between(arrival, inbox.mark, end)), mark=end, **_SPLITTABLE)
-        run_to_end(service(stream_table(spark, inbox.folder.root, name), workspace=workspace, schedule=schedule))
+    inbox, arrival = Inbox(workspace, _name(service), table), ARRIVAL_COLUMNS[table]
+    rows = inbox.undelivered(read_table(workspace.spark, data_dir, table), count_copies=False)
+    first, last = rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")]).first()
+    cuts = [first + (last + 1 - first) * batch // REPLAY_BATCHES for batch in range(REPLAY_BATCHES + 1)]
+    for begin, end in pairwise(cuts):
+        inbox.deliver(rows.where(in_range(arrival, begin, end)))
+        run_to_end(service(inbox.stream(), workspace=workspace))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -136,16 +135,8 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _file_by_file(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
-    """A table is streamed where it lies, unless it has too few files and must be split up in an inbox first."""
-    rows, folder = read_table(workspace.spark, data_dir, name), table_path(data_dir, name)
-    inbox, files = workspace.table(f"inbox/{name}"), len(rows.inputFiles())
-    if files < REPLAY_BATCHES or inbox.version:
-        _, last, count = _arrivals(rows, ARRIVAL_COLUMNS[name])
-        undelivered = rows.where(arrived_between(ARRIVAL_COLUMNS[name], inbox.mark, last))
-        inbox.append(undelivered, mark=last, maxRecordsPerFile=ceil(count / REPLAY_BATCHES), **_SPLITTABLE)
-        folder, files = inbox.folder.root, len(inbox.read().inputFiles())
-    return stream_table(workspace.spark, folder, name, ceil(files / REPLAY_BATCHES))
+def _name(service: Service) -> str:
+    return (service.func if isinstance(service, partial) else service).__name__
 
 
 def _sized_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Schedule:
@@ -154,11 +145,6 @@ def _sized_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Sch
     return Schedule(state_partitions=min(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
 
 
-def _arrivals(rows: DataFrame, arrival: str) -> tuple[int, int, int]:
-    """The first and last arrival in microseconds, and the number of rows."""
-    return rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")], "count(*)").first()
-
-
 @contextmanager
 def _while_starting(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Settings for a query that starts within the block. It keeps its own copy, and the session is restored."""
