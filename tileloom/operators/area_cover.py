@@ -7,39 +7,50 @@ any number of footprints is then a bitwise OR, which Spark aggregates on both si
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.kernels import polygons
-from tileloom.operators.rows import Row, map_rows
+from tileloom.operators.rows import Row, map_groups
 
 # With this many lattice points the estimate is typically off by about 0.001.
 AREA_POINTS = 8192
 
 
 def covered_shares(matches: DataFrame, areas: DataFrame, *keys: str) -> DataFrame:
-    """Per `area_name` and further keys, the number of `scenes` among the matches and their `covered_share`."""
-    outlines = areas.selectExpr("area_name", "to_json(array(ring.lat, ring.lon)) AS outline")
-    scenes = matches.selectExpr("area_name", *keys, "concat(ring.lat, ring.lon) AS corners")
+    """Per `area_name` and further keys, the number of `scenes` among the matches and their `covered_share`.
+
+    An area's matches are dealt into lanes. Each lane gets the outline once, ahead of its footprints.
+    """
+    lanes = matches.sparkSession.sparkContext.defaultParallelism
+    outline, corners = "to_json(array(ring.lat, ring.lon)) AS outline", "concat(ring.lat, ring.lon) AS corners"
+    outlines = areas.selectExpr("area_name", outline).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    scenes = matches.selectExpr("area_name", *keys, corners, f"pmod(hash(*), {lanes}) AS lane")
+    both, drops = scenes.unionByName(outlines, allowMissingColumns=True), ["corners", "outline", "lane"]
+    unite, order = partial(_unite_footprints, keys=keys), [F.isnull("outline"), *keys]
     return (
-        map_rows(scenes.join(outlines, "area_name", "left"), _mark_points, "words ARRAY<LONG>", ["corners", "outline"])
-        .selectExpr("area_name", *keys, "posexplode(words) AS (place, word)")
+        map_groups(both, ["area_name", "lane"], order, unite, "scenes LONG, words ARRAY<LONG>", drops)
+        .selectExpr("area_name", *keys, "scenes", "posexplode(words) AS (place, word)")
         .where("word != 0 OR place = 0")
         .groupBy("area_name", *keys, "place")
-        .agg(F.count("*").alias("scenes"), F.bit_or("word").alias("word"))
+        .agg(F.sum("scenes").alias("scenes"), F.bit_or("word").alias("word"))
         .groupBy("area_name", *keys)
         .agg(F.max("scenes").alias("scenes"), F.expr(f"sum(bit_count(word)) / {AREA_POINTS} AS covered_share"))
     )
 
 
-def _mark_points(pairs: Iterator[Row]) -> Iterator[Row]:
-    for pair in pairs:
-        inside = polygons.encloses(np.reshape(pair["corners"], (2, -1)).T, *_area_points(pair["outline"]))
-        yield {**pair, "words": np.packbits(inside).view(np.int64) if inside.size else [0]}
+def _unite_footprints(rows: Iterator[Row], keys: Sequence[str]) -> Iterator[Row]:
+    outline = next(rows)["outline"]
+    for _, scenes in groupby(rows, lambda scene: [scene[name] for name in keys]):
+        points, inside = _area_points(outline), False
+        for count, scene in enumerate(scenes, start=1):
+            inside = inside | polygons.encloses(np.reshape(scene["corners"], (2, -1)).T, *points)
+        yield {**scene, "scenes": count, "words": np.packbits(inside).view(np.int64) if inside.size else [0]}
 
 
 @lru_cache(maxsize=256)

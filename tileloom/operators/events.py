@@ -15,6 +15,7 @@ RUN_ENDING_STATES = (*FINAL_STATES, "RETRY")
 UPLOAD_TASK = "app.tasks.process_uploaded_image"
 
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+_ID_START = 3
 _SLICE_SECONDS = 10 * MINUTE
 
 
@@ -75,15 +76,18 @@ def runs(events: DataFrame) -> DataFrame:
 def task_mentions(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each upload task with every distinct `job_id` that its arguments might name, for an equi-join with `jobs`.
 
-    These are all UUIDs in the text, overlapping ones included. Should some job ids have another form,
-    all substrings of their lengths are added, so the search stays exact.
+    These are all UUIDs in the text, overlapping ones included. Should some job ids have another form, the
+    substrings that begin like one of them and are as long are added, so the search stays exact.
     """
-    other_lengths = jobs.where(rf"job_id NOT RLIKE r'\A{_UUID}\z'").agg(F.expr("collect_set(length(job_id))")).scalar()
+    form = f"collect_set(struct(left(job_id, {_ID_START}) AS start, length(job_id) AS size))"
+    other_forms = jobs.where(rf"job_id NOT RLIKE r'\A{_UUID}\z'").agg(F.expr(form)).scalar()
     uuids = f"regexp_extract_all(args, '(?=({_UUID}))')"
-    others = "flatten(transform(lengths, n -> transform(sequence(1, length(args) + 1), at -> substring(args, at, n))))"
+    places = "filter(sequence(1, length(args) + 1), at -> substring(args, at, length(form.start)) = form.start)"
+    mentioned = "filter(forms, form -> contains(args, form.start))"
+    others = f"flatten(transform({mentioned}, form -> transform({places}, at -> substring(args, at, form.size))))"
     return (
         tasks.where(F.col("task_name") == UPLOAD_TASK)
-        .withColumn("lengths", other_lengths)
+        .withColumn("forms", other_forms)
         .selectExpr("task_id", "worker", "list_name", "slot", f"explode(array_union({uuids}, {others})) AS job_id")
     )
 

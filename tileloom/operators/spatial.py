@@ -23,7 +23,8 @@ CELL_DEGREES = 5
 
 _AXIS_LIMITS = {"lat": 90, "lon": 180}
 _CELL = ["cell_lat", "cell_lon"]
-_BORDER = [*_CELL, "a", "b"]
+_PLACE = ["period", "degrees", *_CELL]
+_BORDER = ["degrees", *_CELL, "a", "b"]
 
 
 def join_areas(footprints: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,19 +57,37 @@ def overlap_groups(
     return relabel(grouped.drop("box", "edges"), "group", connected_components(late_links, task_edges))
 
 
+def neighbouring_groups(grouped: DataFrame, kind: Sequence[str], max_days: int) -> tuple[DataFrame, DataFrame]:
+    """The shapes in their own cells, and every shape beside each group that lives in a cell that it reaches.
+
+    Grids differ by factors of four, and a shape lives on the finest whose cells are at least as large as it is. So
+    a cell holds few groups, however small and crowded the footprints are. A shape also visits the coarser grids
+    that are in use, where it finds its larger neighbours.
+    """
+    sides = [f"{_on_globe(f'box.max_{axis}', axis)} - {_on_globe(f'box.min_{axis}', axis)}" for axis in _AXIS_LIMITS]
+    sized = grouped.withColumn("own_degrees", F.expr(f"power(4, ceil(log(4, greatest({', '.join(sides)}, 1e-9))))"))
+    in_use = F.lit(sized.agg(F.collect_set("own_degrees")).first()[0] or [1.0])
+    sized = sized.withColumn("degrees", F.explode(in_use)).where("degrees >= own_degrees")
+    visitors = _in_periods(_on_cells(sized, "degrees"), max_days)
+    residents, place = visitors.where("degrees = own_degrees"), [*kind, *_PLACE]
+    boxes = residents.groupBy(*place, F.col("group").alias("b")).agg(_common_box())
+    return residents, visitors.join(boxes, place)
+
+
 def _border_members(grouped: DataFrame, kind: Sequence[str], max_days: int) -> DataFrame:
-    """Per cell and two groups `a` and `b`, the shapes of either that reach into the other's bounding box."""
-    place = [*kind, "period", *_CELL]
-    members = _in_periods(_on_cells(grouped), max_days)
+    """Per cell, visiting group `a` and resident group `b`, the shapes of either that reach into the other's box."""
+    residents, beside = neighbouring_groups(grouped, kind, max_days)
+    once = F.expr("if(degrees = own_degrees, group < b, group != b)")
+    border, shape = [*kind, *_PLACE, "b"], ["acq_date", "box", "edges"]
+    visitors = checkpoint(beside.where(once & boxes_meet("box", "near_box")).selectExpr(*border, "group AS a", *shape))
+    hosts = residents.withColumnRenamed("group", "b").join(visitors.groupBy(*border, "a").agg(_common_box()), border)
+    hosts = hosts.where(boxes_meet("box", "near_box")).selectExpr(*_BORDER, "false AS in_a", *shape)
+    return checkpoint(hosts.union(visitors.selectExpr(*_BORDER, "true", *shape)).distinct())
+
+
+def _common_box() -> Column:
     bounds = ", ".join(f"{end}(box.{end}_{axis}) AS {end}_{axis}" for axis in _AXIS_LIMITS for end in ("min", "max"))
-    boxes = members.groupBy(*place, F.col("group").alias("near_group")).agg(F.expr(f"struct({bounds}) AS near_box"))
-    return checkpoint(
-        members.join(boxes, place)
-        .where(F.expr("group != near_group") & boxes_meet("box", "near_box"))
-        .selectExpr("*", "least(group, near_group) AS a", "greatest(group, near_group) AS b", "group = a AS in_a")
-        .select(*_BORDER, "in_a", "acq_date", "box", "edges")
-        .distinct()
-    )
+    return F.expr(f"struct({bounds}) AS near_box")
 
 
 def _links_across_borders(members: DataFrame, max_days: int) -> DataFrame:
@@ -84,7 +103,7 @@ def _links_across_borders(members: DataFrame, max_days: int) -> DataFrame:
     hulls = map_groups(corners, side, ["lat", "lon"], hull, "ring ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>")
     close = members.join(hulls.select(*side, ring_edges("ring").alias("hull")), side)
     close = checkpoint(close.where(polygons_meet("edges", "box", "hull")).drop("hull"))
-    linked = F.expr(f"abs(datediff(acq_date, other_date)) <= {max_days}") & _meet_once(_BORDER)
+    linked = F.expr(f"abs(datediff(acq_date, other_date)) <= {max_days}") & _meet_once(_BORDER, "degrees")
     opposite = _as_other(close.where("NOT in_a"), _BORDER, "acq_date AS other_date")
     return close.where("in_a").join(opposite, linked, "left_semi").select("a", "b")
 
@@ -98,26 +117,30 @@ def _with_shape(polygons: DataFrame) -> DataFrame:
     return polygons.withColumns({"box": bounding_box("ring"), "edges": ring_edges("ring")})
 
 
-def _on_cells(shapes: DataFrame) -> DataFrame:
+def _on_cells(shapes: DataFrame, degrees: str | int = CELL_DEGREES) -> DataFrame:
     for axis in _AXIS_LIMITS:
-        cells = f"sequence({_cell(f'box.min_{axis}', axis)}, {_cell(f'box.max_{axis}', axis)})"
+        cells = f"sequence({_cell(f'box.min_{axis}', axis, degrees)}, {_cell(f'box.max_{axis}', axis, degrees)})"
         shapes = shapes.selectExpr("*", f"explode_outer(if(edges IS NULL, NULL, {cells})) AS cell_{axis}")
     return shapes
 
 
-def _cell(coordinate: str, axis: str) -> str:
+def _cell(coordinate: str, axis: str, degrees: str | int) -> str:
+    return f"floor({_on_globe(coordinate, axis)} / {degrees})"
+
+
+def _on_globe(coordinate: str, axis: str) -> str:
     """Coordinates off the globe fall into the outermost cells, which bounds the cells of any polygon."""
-    limit = _AXIS_LIMITS[axis]
-    return f"int(floor(least(greatest({coordinate}, -{limit}), {limit}) / {CELL_DEGREES}))"
+    return f"least(greatest({coordinate}, -{_AXIS_LIMITS[axis]}), {_AXIS_LIMITS[axis]})"
 
 
 def _as_other(shapes: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
     return shapes.selectExpr(*kept, *[f"{name} AS other_{name}" for name in (*keys, "box", "edges")])
 
 
-def _meet_once(keys: Sequence[str]) -> Column:
+def _meet_once(keys: Sequence[str], degrees: str | int = CELL_DEGREES) -> Column:
     """Equal keys, in the first cell that the two boxes share, and then the exact test."""
     same_keys = [f"{name} = other_{name}" for name in keys]
-    first_cell = [f"{_cell(f'greatest(box.min_{a}, other_box.min_{a})', a)} >= cell_{a}" for a in _AXIS_LIMITS]
+    corner = {axis: f"greatest(box.min_{axis}, other_box.min_{axis})" for axis in _AXIS_LIMITS}
+    first_cell = [f"{_cell(coordinate, axis, degrees)} >= cell_{axis}" for axis, coordinate in corner.items()]
     cheap_tests = F.expr(" AND ".join(same_keys + first_cell)) & boxes_meet("box", "other_box")
     return cheap_tests & polygons_meet("edges", "box", "other_edges")
