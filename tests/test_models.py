@@ -7,7 +7,9 @@ from tests.support import plain
 from tests.support.awkward_tables import pair
 from tests.support.onnx_files import convolution
 from tests.support.picture_files import scenery
-from tests.support.tables import assert_same, write_tables
+from tests.support.plain_pairs import comparable_pairs
+from tests.support.tables import assert_same, rows_of, write_tables
+from tileloom.models.registry import load_model
 from tileloom.operators.tiles import run_model
 from tileloom.plans.quality import perceptual_distance
 from tileloom.plans.tiles import infer_tiles_batched
@@ -96,3 +98,22 @@ def test_perceptual_distance_with_an_onnx_network(spark, tmp_path):
     data_dir = write_tables(tmp_path, image_pairs=[pair(1, None, *images)])
     distance = perceptual_distance(spark, data_dir, str(tmp_path / "colours.onnx")).first()["distance"]
     assert distance == pytest.approx(((a - b) ** 2).sum(axis=2).mean(), rel=1e-4)
+
+
+def test_perceptual_distance_follows_the_formula_with_the_stored_network(spark, sample_dirs):
+    data_dir = str(sample_dirs / "sf0.01")
+    content = next(row["content"] for row in rows_of(data_dir, "model_files") if row["task"] == "features")
+    network = pytest.importorskip("onnxruntime").InferenceSession(content)
+    distances = dict(perceptual_distance(spark, data_dir).select("pair_id", "distance").collect())
+    for pair_id, _, *images in comparable_pairs(data_dir):
+        inputs, expected = {"pictures": np.float32(images).transpose(0, 3, 1, 2) / 127.5 - 1}, 0
+        for layer in range(1, 6):
+            features, weights = network.run([f"features_{layer}", f"weights_{layer}"], inputs)
+            a, b = features / (np.linalg.norm(features, axis=1, keepdims=True) + 1e-10)
+            expected += (weights * ((a - b) ** 2).mean(axis=(1, 2))).sum()
+        assert distances[pair_id] == pytest.approx(expected, rel=1e-3, abs=1e-7)
+
+
+def test_the_bundled_network_gives_a_batch_what_it_gives_single_tiles():
+    model, tiles = load_model(ModelSettings("pretrained")), [scenery(48, 64, seed) for seed in range(4)]
+    assert (np.array(model(tiles)) == np.array([model([tile])[0] for tile in tiles])).all()

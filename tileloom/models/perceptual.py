@@ -1,41 +1,48 @@
 """Perceptual distance in the manner of LPIPS (Zhang et al. 2018).
 
 Both pictures go through a feature network. At every place of every layer the features are scaled to unit
-length, and the squared differences are averaged over the places and added up over the layers.
+length. The squared differences are weighted by channel, averaged over the places and added up over the layers.
 
-The network is either an ONNX file whose outputs are its layers' feature maps, or a bank of whitening
-filters learned from the clean pictures themselves and applied at three scales. Distances are comparable
-only under the same network.
+The network is an ONNX file, or a saved bank of whitening filters that is applied at three scales. Either is
+fixed, so a pair's distance depends on that pair alone. Distances are comparable only under the same network.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from importlib import resources
+from itertools import product
 
 import numpy as np
 
 from tileloom.kernels.raster import halve
 from tileloom.models.registry import onnx_session
+from tileloom.store import read_uri
 
-# Pictures are scored in bands of this many rows, the patch height that the measure was designed for.
-BAND_ROWS = 64
+# A larger picture is scored in windows of this side, which bounds the memory of its feature maps.
+WINDOW = 1280
 
 # The samples of a 3x3 patch in three channels, and a constant.
 PATCH_VALUES = 28
 
+_BAND_ROWS = 64
 _SCALES = 3
 _FILTERS = 12
 # Keeps directions in which the pictures hardly vary from being blown up, in squared grey levels.
 _NOISE_VARIANCE = 25.0
 
-Features = Callable[[np.ndarray], list[np.ndarray]]
+# Features shaped (channels, places), and the weight of each channel.
+Layer = tuple[np.ndarray, np.ndarray]
+Features = Callable[[np.ndarray], list[Layer]]
 
 
 def patch_product_sums(image: np.ndarray, rows: slice) -> np.ndarray:
     """Sums of all products among the 27 samples of each 3x3 patch around the given rows, and a constant 1."""
     total, padded = 0, _padded_planes(image)
-    for top in range(rows.start, rows.stop, BAND_ROWS):
-        patches = _patches(padded[:, top : min(top + BAND_ROWS, rows.stop) + 2], np.float64)
+    for top in range(rows.start, rows.stop, _BAND_ROWS):
+        patches = _patches(padded[:, top : min(top + _BAND_ROWS, rows.stop) + 2], np.float64)
         total += (patches @ patches.T).astype(np.int64)
     return total
 
@@ -46,32 +53,53 @@ def learn_filters(sums: np.ndarray) -> np.ndarray:
     mean = sums[-1, :-1] / sums[-1, -1]
     variances, directions = np.linalg.eigh(sums[:-1, :-1] / sums[-1, -1] - np.outer(mean, mean))
     filters = (directions / np.sqrt(variances.clip(0) + _NOISE_VARIANCE)).T[-_FILTERS:]
-    return np.column_stack([filters, -filters @ mean]).astype(np.float32)
+    return np.column_stack([filters, -filters @ mean])
 
 
-def filter_bank_features(filters: np.ndarray, image: np.ndarray) -> list[np.ndarray]:
+@lru_cache(maxsize=4)
+def load_features(path: str | None) -> Features:
+    """The network in an ONNX file, the filter bank in a JSON file, or without a path the bundled bank."""
+    if path and not path.endswith(".json"):
+        return partial(_onnx_features, path)
+    bundled = resources.files(__package__) / "perceptual_filters.json"
+    saved = b"".join(read_uri(path)) if path else bundled.read_bytes()
+    return partial(_filter_bank_features, np.array(json.loads(saved), np.float32))
+
+
+def window_distances(first: np.ndarray, second: np.ndarray, features: Features) -> Iterator[tuple[int, float]]:
+    """The number of samples and the distance of each window."""
+    for top, left in product(range(0, first.shape[0], WINDOW), range(0, first.shape[1], WINDOW)):
+        a, b = (image[top : top + WINDOW, left : left + WINDOW] for image in (first, second))
+        layers = zip(features(a), features(b), strict=True)
+        gaps = [weights @ np.square(_unit(one) - _unit(other)) for (one, weights), (other, _) in layers]
+        yield a.size, sum(float(gap.mean(dtype=np.float64)) for gap in gaps)
+
+
+def _filter_bank_features(filters: np.ndarray, image: np.ndarray) -> list[Layer]:
     """A constant feature is added to each layer, so that faint patterns stay faint after scaling."""
     with_constant = np.vstack([filters, np.eye(1, filters.shape[1], filters.shape[1] - 1, np.float32)])
     layers = []
     while image.size and len(layers) < _SCALES:
-        layers.append(with_constant @ _patches(_padded_planes(image), np.float32))
+        layers.append((with_constant @ _patches(_padded_planes(image), np.float32), _equal_weights(with_constant)))
         image = halve(image)
     return layers
 
 
-def onnx_features(path: str, image: np.ndarray) -> list[np.ndarray]:
-    """The network gets one picture, channels first, with samples from -1 to 1."""
+def _onnx_features(path: str, image: np.ndarray) -> list[Layer]:
+    """The network gets one picture, channels first, with samples from -1 to 1.
+
+    Its outputs are the layers' feature maps and, if it has them, one vector of channel weights for each.
+    """
     session = onnx_session(path)
     batch = image.transpose(2, 0, 1)[None].astype(np.float32) / 127.5 - 1
-    return [layer[0] for layer in session.run(None, {session.get_inputs()[0].name: batch})]
+    outputs = session.run(None, {session.get_inputs()[0].name: batch})
+    maps = [output.reshape(output.shape[1], -1) for output in outputs if output.ndim == 4]
+    weights = [output for output in outputs if output.ndim == 1] or map(_equal_weights, maps)
+    return list(zip(maps, weights, strict=True))
 
 
-def band_distances(first: np.ndarray, second: np.ndarray, features: Features) -> Iterator[tuple[int, float]]:
-    """The height and distance of each band."""
-    for top in range(0, len(first), BAND_ROWS):
-        a, b = first[top : top + BAND_ROWS], second[top : top + BAND_ROWS]
-        layers = zip(features(a), features(b), strict=True)
-        yield len(a), sum(float(np.square(_unit(one) - _unit(other)).sum(axis=0).mean()) for one, other in layers)
+def _equal_weights(channels: np.ndarray) -> np.ndarray:
+    return np.ones(len(channels), np.float32)
 
 
 def _unit(layer: np.ndarray) -> np.ndarray:

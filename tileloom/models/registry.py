@@ -24,6 +24,7 @@ from typing import Any
 import numpy as np
 
 from tileloom.kernels import filters
+from tileloom.models import network as restoration_network
 from tileloom.models import restoration
 from tileloom.settings import ModelSettings
 from tileloom.store import read_uri
@@ -96,6 +97,8 @@ def _path(settings: ModelSettings) -> str:
 
 def _learned(saved: bytes) -> TileModel:
     model = json.loads(saved)
+    if model["kind"] == "network":
+        return from_network(partial(restoration_network.restore, np.array(model["weights"], np.float32)))
     return from_filter(partial(restoration.restore, kind=model["kind"], coefficients=model["coefficients"]))
 
 

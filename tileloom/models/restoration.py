@@ -2,8 +2,8 @@
 
 Both kinds are linear in a fixed set of integer features and shared by the three channels:
 
-    linear    the 3x3 samples around the place
-    network   a convolutional layer with a median unit and rectified units, which can tell specks from edges
+    linear   the 3x3 samples around the place
+    robust   sums of samples and of their medians, and how far the sample stands out, which tells specks from edges
 
 Fitting therefore needs only the sums of products of the features. Those are exact integers that add up
 across strips, pictures and machines, so training is one aggregation and always gives the same model.
@@ -91,7 +91,7 @@ def _linear_features(padded: np.ndarray) -> list[np.ndarray]:
     return [_shifted(padded, down, right) for down in (-1, 0, 1) for right in (-1, 0, 1)]
 
 
-def _network_features(padded: np.ndarray) -> list[np.ndarray]:
+def _robust_features(padded: np.ndarray) -> list[np.ndarray]:
     """The sample, its local median, symmetric sums of both around it, and how far it stands out."""
     raw, smooth = padded.astype(np.int16), median(padded).astype(np.int16)
 
@@ -112,5 +112,5 @@ def _network_features(padded: np.ndarray) -> list[np.ndarray]:
 
 _FEATURES: dict[str, Callable[[np.ndarray], list[np.ndarray]]] = {
     "linear": _linear_features,
-    "network": _network_features,
+    "robust": _robust_features,
 }

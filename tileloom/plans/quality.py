@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from tileloom.functions.quality import psnr, squared_error, ssim, total_moments
 from tileloom.kernels import filters, raster, similarity
 from tileloom.models import perceptual
-from tileloom.operators.pairs import comparable, measure_strips, pair_moments, sum_matrices, with_status
+from tileloom.operators.pairs import comparable, measure_strips, pair_moments, with_status
 from tileloom.operators.rows import Row
 from tileloom.settings import DEFAULT_SETTINGS, Settings
+from tileloom.sources.models import stored_network
 from tileloom.sources.tables import read_table
 
 
@@ -112,29 +112,27 @@ def multiscale_ssim(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def perceptual_distance(spark: SparkSession, data_dir: str, network_path: str | None = None) -> DataFrame:
-    """A learned perceptual distance in the manner of LPIPS: 0 for equal pictures, larger for visible damage.
+def perceptual_distance(
+    spark: SparkSession, data_dir: str, network_path: str | None = None, network: str = "percept_base"
+) -> DataFrame:
+    """The learned perceptual distance (LPIPS) of every pair: 0 for equal pictures, larger for visible damage.
 
-    Features come from the ONNX network at `network_path`, or else from filters that are first learned
-    from the clean pictures. See `tileloom.models.perceptual`.
+    A `status` says why some pairs have no `distance`. Features come from the file at `network_path`, else from the
+    named `network` of the table `model_files`, else from the bundled filter bank; `network` says which.
     """
-    pairs = _comparable_pairs(spark, data_dir)
-    if network_path:
-        features = partial(perceptual.onnx_features, network_path)
-    else:
-        cells = sum_matrices(pairs, [], lambda clean, _, rows: perceptual.patch_product_sums(clean, rows), reach=1)
-        # One small matrix, whatever the number of pairs; without any pairs its values do not matter.
-        sums = np.array([total for _, total in sorted(cells.collect())] or np.ones(perceptual.PATCH_VALUES**2))
-        features = partial(perceptual.filter_bank_features, perceptual.learn_filters(sums))
+    path = network_path or stored_network(spark, data_dir, network)
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:
-        for height, distance in perceptual.band_distances(original, processed, features):
-            yield {"band_rows": height, "distance": distance}
+        for samples, distance in perceptual.window_distances(original, processed, perceptual.load_features(path)):
+            yield {"samples": samples, "distance": distance}
 
+    pairs = with_status(read_table(spark, data_dir, "image_pairs"))
+    pairs = pairs.withColumn("height", F.expr("if(status = 'ok', height, NULL)"))
     return (
-        measure_strips(pairs, ["pair_id"], score, "band_rows INT, distance DOUBLE", align=perceptual.BAND_ROWS)
-        .groupBy("pair_id")
-        .agg(F.expr("sum(band_rows * distance) / sum(band_rows) AS distance"))
+        measure_strips(pairs, ["pair_id", "status"], score, "samples INT, distance DOUBLE", align=perceptual.WINDOW)
+        .groupBy("pair_id", "status")
+        .agg(F.expr("sum(samples * distance) / sum(samples) AS distance"))
+        .withColumn("network", F.lit(network_path or (network if path else "bundled filters")))
     )
 
 
