@@ -12,7 +12,7 @@ from tests.support.plain_files import accepted_files
 from tileloom.functions.headers import picture_header
 from tileloom.kernels import png, tiff
 from tileloom.kernels.decoding import decode_rgb, for_image_source, is_decodable, map_fields, open_picture
-from tileloom.operators.survey import open_surveyed, survey_files
+from tileloom.operators.inspection import open_inspected, inspect_files
 from tileloom.session import scratch_folder
 
 IMAGES = arrays(np.uint8, st.tuples(st.integers(1, 30), st.integers(1, 12), st.integers(1, 4)))
@@ -33,12 +33,12 @@ def decoded_by_the_jvm(content):
     return decode_rgb(converted(content, "png"))
 
 
-def surveyed(spark, contents):
-    """What tasks see of each file after a survey."""
+def inspected(spark, contents):
+    """What tasks see of each file after an inspection."""
     files = spark.createDataFrame(list(enumerate(contents)), "number INT, content BINARY")
     with scratch_folder(spark) as scratch:
-        corrupt = dict(survey_files(files, scratch, verified="true").collect())
-        opened = [open_surveyed(content, scratch) for content in contents]
+        corrupt = dict(inspect_files(files, scratch, verified="true").collect())
+        opened = [open_inspected(content, scratch) for content in contents]
     assert corrupt == {number: bands is None for number, bands in enumerate(opened)}
     return [bands and np.concatenate(list(bands)) for bands in opened]
 
@@ -81,7 +81,7 @@ def test_colour_modes_become_rgb():
 
 def test_flat_jpeg_blocks_come_back_exactly(spark):
     levels = scenery(4, 5, channels=1)
-    for decoded in surveyed(spark, [grey_jpeg_file(levels, 27, 33, restart_every=every) for every in (0, 1, 5)]):
+    for decoded in inspected(spark, [grey_jpeg_file(levels, 27, 33, restart_every=every) for every in (0, 1, 5)]):
         assert (decoded == levels.repeat(8, axis=0).repeat(8, axis=1)[:27, :33]).all()
 
 
@@ -98,10 +98,10 @@ def test_other_encodings_are_read_as_the_jvm_reads_them_unless_cut_off(spark):
         )
     ]
     assert all(decode_rgb(content) is None for content in contents)
-    for content, image in zip(contents, surveyed(spark, contents), strict=True):
+    for content, image in zip(contents, inspected(spark, contents), strict=True):
         assert (image == decoded_by_the_jvm(content)).all()
     cut_off = [content[: len(content) * tenths // 10] for content in contents for tenths in (3, 9)]
-    assert all(image is None for image in surveyed(spark, cut_off))
+    assert all(image is None for image in inspected(spark, cut_off))
 
 
 def test_a_jpeg_that_cannot_hold_its_pixels_is_not_filled_up():

@@ -10,8 +10,8 @@ from tests.support.picture_files import bmp_file, png_file, scenery, tiff_file
 from tests.support.plain_files import accepted_files, checked_files
 from tests.support.tables import assert_same, at, collected, pick, write_tables
 from tileloom.functions.grids import Grid, tile_count, tile_grid, tile_pixels
+from tileloom.operators.inspection import inspect_files
 from tileloom.operators.pictures import check_headers, decode_pictures
-from tileloom.operators.survey import survey_files
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.plans import pictures
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES
@@ -125,7 +125,7 @@ def test_tiling_errors(spark, data_dir):
 def test_tiling_errors_do_not_depend_on_the_regions(spark, awkward_dir, workspace):
     settings = replace(DEFAULT_SETTINGS, tile_size=48)
     files = check_headers(read_table(spark, awkward_dir, "image_files"), settings).where("verdict = 'valid'")
-    survey_files(files, workspace.store)
+    inspect_files(files, workspace.store)
     arguments = files, workspace.store, (4, 16), settings
     assert_same(tiling_errors(*arguments, region=150), tiling_errors(*arguments))
 

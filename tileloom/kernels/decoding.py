@@ -1,6 +1,6 @@
 """From the bytes of a plain PNG, TIFF or BMP file to RGB samples, band by band.
 
-The bytes decide the format, never the name. `tileloom.operators.survey` deals with all other encodings.
+The bytes decide the format, never the name. `tileloom.operators.inspection` deals with all other encodings.
 """
 
 from __future__ import annotations

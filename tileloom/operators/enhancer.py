@@ -22,10 +22,10 @@ from tileloom.functions.grids import Grid, tile_count, tile_pixels
 from tileloom.functions.quality import psnr, ssim
 from tileloom.kernels import png, raster
 from tileloom.kernels.canvas import Canvas, Collage
+from tileloom.operators.inspection import open_inspected
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_pieces, is_first_piece, tile_pieces, with_block_sizes
 from tileloom.operators.pictures import TILE_COLUMNS, Encoder, cut, digest_and_encode
 from tileloom.operators.rows import Row, map_groups, map_rows
-from tileloom.operators.survey import open_surveyed
 from tileloom.operators.tiles import TILE_KEY, run_model
 from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.files import MAX_INLINE_BYTES, PAYLOAD, attempt_write, pack, unpack
@@ -47,7 +47,7 @@ _UNCHANGED = ModelSettings("identity")
 
 @dataclass(frozen=True)
 class Enhancer:
-    """The enhancement of a table of pictures that were surveyed into `scratch`.
+    """The enhancement of a table of pictures that were inspected into `scratch`.
 
     `encoder_for` gives the file encoder for a picture's row. With `keep_original` the input file is passed
     on as the payload `original`. With a `tile_store` every tile is saved there before and after the model,
@@ -181,7 +181,7 @@ class Enhancer:
         for row in rows:
             row["started_at"] = time.time()
             content = b"".join(unpack(row.pop("content")))
-            if (bands := open_surveyed(content, self.scratch)) is not None:
+            if (bands := open_inspected(content, self.scratch)) is not None:
                 row["original"] = pack([content], self.scratch, max_inline_bytes) if self.keep_original else None
                 yield row, cut(row, bands, Grid.of(row["picture"], self.settings.edge))
 

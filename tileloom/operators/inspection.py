@@ -26,25 +26,25 @@ from tileloom.store import Store
 _BAND_ROWS = 256
 
 
-def survey_files(files: DataFrame, scratch: Store, wanted: str = "true", verified: str = "false") -> DataFrame:
-    """Prepare the files for which `wanted` holds for `open_surveyed`. Returns all rows, stored, without `content`.
+def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verified: str = "false") -> DataFrame:
+    """Prepare the files for which `wanted` holds for `open_inspected`. Returns all rows, stored, without `content`.
 
     `corrupt` marks wanted files that are known not to decode. That is certain to be known where `verified` holds.
     """
     offered = files.withColumns({"content": F.expr(f"if({wanted}, content, NULL)"), "verify": F.expr(verified)})
     facts = "staged STRING, corrupt BOOLEAN"
-    surveyed = checkpoint(map_rows(offered, partial(_stage, scratch=scratch), facts, ["content", "verify"]))
+    inspected = checkpoint(map_rows(offered, partial(_stage, scratch=scratch), facts, ["content", "verify"]))
     if not Folder(files.sparkSession, scratch.root).exists("/encoded"):
-        return surveyed.drop("staged")
+        return inspected.drop("staged")
 
     reader = files.sparkSession.read.format("image").option("recursiveFileLookup", True)
     images = reader.load(scratch.uri("/encoded")).select("image.*")
     decoded = checkpoint(map_rows(images, partial(_keep_decoded, scratch=scratch), facts, images.columns))
-    staged = surveyed.drop("corrupt").join(decoded.groupBy("staged").agg(F.min("corrupt").alias("corrupt")), "staged")
-    return checkpoint(surveyed.where("staged IS NULL").unionByName(staged).drop("staged"))
+    staged = inspected.drop("corrupt").join(decoded.groupBy("staged").agg(F.min("corrupt").alias("corrupt")), "staged")
+    return checkpoint(inspected.where("staged IS NULL").unionByName(staged).drop("staged"))
 
 
-def open_surveyed(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:
+def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:
     """The picture as full-width RGB bands from the top, or None if it cannot be read in full."""
     if for_image_source(content) is not None:
         content = scratch.read_if_present(f"/decoded/{_name(content)}") or b""

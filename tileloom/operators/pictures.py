@@ -15,8 +15,8 @@ from tileloom.functions.grids import Grid, grid_fits
 from tileloom.functions.headers import file_extension, picture_header
 from tileloom.kernels import png, raster
 from tileloom.kernels.decoding import open_picture
+from tileloom.operators.inspection import open_inspected, inspect_files
 from tileloom.operators.rows import Row, map_groups, map_rows, with_column_once
-from tileloom.operators.survey import open_surveyed, survey_files
 from tileloom.settings import Settings
 from tileloom.sinks.files import PAYLOAD, pack
 from tileloom.store import Store
@@ -65,14 +65,14 @@ def tile_settings(settings: Settings) -> dict[str, Column]:
     return {name: F.lit(getattr(settings, name)) for name in ("tile_size", "overlap", "blending")}
 
 
-def survey_verdicts(checked: DataFrame, scratch: Store, verified: str = "false") -> DataFrame:
-    """`survey_files` for the valid ones of checked files. Those found not to decode become "corrupt"."""
-    surveyed = survey_files(checked, scratch, "verdict = 'valid'", verified)
-    return surveyed.withColumn("verdict", F.expr("if(corrupt, 'corrupt', verdict)")).drop("corrupt")
+def inspect_checked(checked: DataFrame, scratch: Store, verified: str = "false") -> DataFrame:
+    """`inspect_files` for the valid ones of checked files. Those found not to decode become "corrupt"."""
+    inspected = inspect_files(checked, scratch, "verdict = 'valid'", verified)
+    return inspected.withColumn("verdict", F.expr("if(corrupt, 'corrupt', verdict)")).drop("corrupt")
 
 
 def decode_pictures(files: DataFrame, scratch: Store, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Replace the `content` of surveyed files with `height` and `width` by RGB `pixels`. Corrupt ones give no row.
+    """Replace the `content` of inspected files with `height` and `width` by RGB `pixels`. Corrupt ones give no row.
 
     A large picture becomes several rows of whole lines, each starting at its line `y`. The last or only row
     has the `sha256` of the whole picture.
@@ -80,7 +80,7 @@ def decode_pictures(files: DataFrame, scratch: Store, part_bytes: int = PART_BYT
 
     def decode(partition: Iterator[Row]) -> Iterator[Row]:
         for file in partition:
-            if (bands := open_surveyed(file["content"], scratch)) is None:
+            if (bands := open_inspected(file["content"], scratch)) is None:
                 continue
             lines, digest = max(part_bytes // (3 * file["width"]), 1), hashlib.sha256()
             tops = range(0, file["height"], lines)
@@ -93,11 +93,11 @@ def decode_pictures(files: DataFrame, scratch: Store, part_bytes: int = PART_BYT
 
 
 def cut_pictures(pictures: DataFrame, key: str, edge: str, scratch: Store) -> DataFrame:
-    """One row per tile of surveyed files, cut in the task that decodes the picture. Corrupt files give none."""
+    """One row per tile of inspected files, cut in the task that decodes the picture. Corrupt files give none."""
 
     def step(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
-            if (bands := open_surveyed(picture["content"], scratch)) is not None:
+            if (bands := open_inspected(picture["content"], scratch)) is not None:
                 for tile in cut(picture, bands, Grid.of(picture, edge)):
                     samples = np.frombuffer(tile["pixels"], np.uint8)
                     yield {**tile, "sample_sum": raster.sample_sum(samples)}

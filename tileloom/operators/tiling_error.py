@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import tile_grid
 from tileloom.kernels import filters, raster
 from tileloom.kernels.canvas import blend_area
+from tileloom.operators.inspection import open_inspected
 from tileloom.operators.rows import Row, map_rows, spread
-from tileloom.operators.survey import open_surveyed
 from tileloom.settings import Settings
 from tileloom.store import Store
 
@@ -23,7 +23,7 @@ REGION = 2048
 def tiling_errors(
     pictures: DataFrame, scratch: Store, overlaps: Sequence[int], settings: Settings, region: int = REGION
 ) -> DataFrame:
-    """One row per surveyed `file_id` and overlap smaller than its tiles.
+    """One row per inspected `file_id` and overlap smaller than its tiles.
 
     Pictures are cut into regions, each with a margin that holds all tiles reaching into it. A region can
     then be compared on its own for every overlap, and only its three sums have to be grouped.
@@ -36,7 +36,7 @@ def tiling_errors(
 
     def cut_regions(partition: Iterator[Row]) -> Iterator[Row]:
         for picture in partition:
-            if (bands := open_surveyed(picture["content"], scratch)) is None:
+            if (bands := open_inspected(picture["content"], scratch)) is None:
                 continue
             downs, acrosses = (
                 {start: (max(start - margin, 0), start + region + margin) for start in range(0, picture[side], region)}

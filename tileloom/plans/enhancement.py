@@ -17,7 +17,8 @@ from tileloom.functions.times import utc_date
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import map_fields
 from tileloom.operators.enhancer import Enhancer
-from tileloom.operators.pictures import check_headers, read_back, survey_verdicts
+from tileloom.operators.inspection import inspect_files
+from tileloom.operators.pictures import check_headers, read_back, inspect_checked
 from tileloom.operators.records import as_json, run_record
 from tileloom.operators.rows import (
     Row,
@@ -29,7 +30,6 @@ from tileloom.operators.rows import (
     spread,
     without_keys,
 )
-from tileloom.operators.survey import survey_files
 from tileloom.plans.pictures import REJECT_COLUMNS
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings, Settings, StoreLayout
@@ -91,8 +91,8 @@ def enhance_images_pretrained(
 
 def enhance_files(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The main job on any DataFrame of picture files. A bad file is set aside and never stops the others."""
-    with surveyed_files(_dated(files), settings) as survey:
-        return _enhance_and_record(survey, survey.winners(), workspace)
+    with inspected_files(_dated(files), settings) as inspection:
+        return _enhance_and_record(inspection, inspection.winners(), workspace)
 
 
 def enhance_images_resume(
@@ -118,10 +118,10 @@ def enhance_images_resume(
         .agg(F.expr("int(count(*)) AS files_present"))
     )
     listed = f"files_present = {len(_FILES)}"
-    with surveyed_files(files, settings, present.where(listed)) as survey:
-        pictures = survey.winners().join(present.drop(*RUN_KEY), "file_id", "left").fillna({"files_present": 0})
+    with inspected_files(files, settings, present.where(listed)) as inspection:
+        pictures = inspection.winners().join(present.drop(*RUN_KEY), "file_id", "left").fillna({"files_present": 0})
         pictures = checkpoint(map_rows(pictures, partial(_find_finished, store=workspace.store), "finished STRING"))
-        results = _enhance_and_record(survey, pictures.where(f"NOT {listed} AND finished IS NULL"), workspace)
+        results = _enhance_and_record(inspection, pictures.where(f"NOT {listed} AND finished IS NULL"), workspace)
 
     pictures = pictures.withColumn("finished", F.from_json("finished", results.schema["record"].dataType))
     restored = pictures.where("finished IS NOT NULL").select("run_date", "finished.*")
@@ -145,16 +145,16 @@ def enhance_images_store_fallback(
     """
     workspace = Workspace(spark, output_root, settings.layout)
     failed_writes = read_table(spark, data_dir, "access_log").where("operation = 'write' AND NOT success")
-    with surveyed_files(_dated(read_table(spark, data_dir, "image_files")), settings) as survey:
-        pictures = survey.winners()
+    with inspected_files(_dated(read_table(spark, data_dir, "image_files")), settings) as inspection:
+        pictures = inspection.winners()
         blocked = checkpoint(
             pictures.select("file_id", F.explode(F.array(*_FILES)).alias("path"))
             .join(failed_writes.select("path").distinct(), "path", "left_semi")
             .groupBy("file_id")
             .agg(F.collect_list("path").alias("blocked_paths"))
         )
-        survey = replace(survey, files=survey.files.join(lookup_side(blocked), "file_id", "left"))
-        results = _enhance_and_record(survey, pictures, workspace)
+        inspection = replace(inspection, files=inspection.files.join(lookup_side(blocked), "file_id", "left"))
+        results = _enhance_and_record(inspection, pictures, workspace)
     return results.select(*RUN_KEY, "local_fallback", "failed_path", "enhanced_path", "error", *_MEASURES)
 
 
@@ -171,7 +171,7 @@ def enhance_georeferenced_images(
     path = F.format_string("%s/georeferenced/%d.tif", F.lit(settings.layout.output_dir), "file_id").alias("path")
     place = "scale ARRAY<DOUBLE>, tie ARRAY<DOUBLE>, crs_code INT"
     with scratch_folder(spark) as scratch:
-        survey_files(located.select("content"), scratch)
+        inspect_files(located.select("content"), scratch)
         enhancer = Enhancer(settings, scratch, lambda picture: partial(tiff.encode, extra=json.loads(picture["tags"])))
         enhanced = enhancer.apply(tagged, "file_id", sizes=located)
         written = write_files(enhanced.select("file_id", "enhanced", path), workspace.store, {"path": "enhanced"})
@@ -190,7 +190,7 @@ def enhance_georeferenced_images(
 
 
 @dataclass(frozen=True)
-class Survey:
+class Inspection:
     """Picture files with their header verdicts, and the same rows as `verdicts`: stored, and without content."""
 
     files: DataFrame
@@ -228,8 +228,8 @@ class Survey:
 
 
 @contextmanager
-def surveyed_files(files: DataFrame, settings: Settings, doubtful: DataFrame | None = None) -> Iterator[Survey]:
-    """Survey files that have a `run_date`, for enhancing them within the block.
+def inspected_files(files: DataFrame, settings: Settings, doubtful: DataFrame | None = None) -> Iterator[Inspection]:
+    """Inspect files that have a `run_date`, for enhancing them within the block.
 
     A corrupt file must not displace an earlier good one. So the files of a `RUN_KEY` that occurs twice, or is among
     the `doubtful` ones, are checked to their end beforehand. All others are decoded only once, to be enhanced.
@@ -240,8 +240,8 @@ def surveyed_files(files: DataFrame, settings: Settings, doubtful: DataFrame | N
     checked = check_headers(spread(files, "file_id"), settings)
     checked = checked.select(*REJECT_COLUMNS, "run_date", "extension", *_TILING, "content")
     with scratch_folder(files.sparkSession) as scratch:
-        verdicts = survey_verdicts(mark_possible(checked, contested, "contested"), scratch, verified="contested")
-        yield Survey(checked, verdicts.drop("contested"), settings, scratch)
+        verdicts = inspect_checked(mark_possible(checked, contested, "contested"), scratch, verified="contested")
+        yield Inspection(checked, verdicts.drop("contested"), settings, scratch)
 
 
 def _dated(files: DataFrame) -> DataFrame:
@@ -274,9 +274,9 @@ def _fall_back(results: DataFrame, workspace: Workspace, layout: StoreLayout) ->
     return results.where("failed_path IS NULL").union(corrected)
 
 
-def _enhance_and_record(survey: Survey, pictures: DataFrame, workspace: Workspace) -> DataFrame:
-    results = survey.enhance(pictures, workspace)
-    workspace.table("rejected_files").replace(survey.rejects(pictures, results))
+def _enhance_and_record(inspection: Inspection, pictures: DataFrame, workspace: Workspace) -> DataFrame:
+    results = inspection.enhance(pictures, workspace)
+    workspace.table("rejected_files").replace(inspection.rejects(pictures, results))
     workspace.table("picture_records").upsert(results.select("run_date", "record.*"), RUN_KEY)
     return results
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tileloom.functions.grids import grid_fits, tile_count, tile_grid, tile_pixels
 from tileloom.functions.headers import file_extension, named_format
 from tileloom.functions.times import utc_date
-from tileloom.operators.pictures import check_headers, cut_pictures, decode_pictures, survey_verdicts, with_headers
+from tileloom.operators.inspection import inspect_files
+from tileloom.operators.pictures import check_headers, cut_pictures, decode_pictures, inspect_checked, with_headers
 from tileloom.operators.rows import spread
-from tileloom.operators.survey import survey_files
 from tileloom.operators.tiling_error import tiling_errors
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, EDGE_RULES, Settings
@@ -74,10 +74,10 @@ def ingest_files(files: DataFrame, workspace: Workspace, settings: Settings = DE
     day = utc_date("arrived_at").alias("arrival_date")
     checked = check_headers(files, settings).select(*REJECT_COLUMNS, day, "height", "width", "content")
     with scratch_folder(workspace.spark) as scratch:
-        surveyed = survey_verdicts(checked, scratch)
+        inspected = inspect_checked(checked, scratch)
         decoded = decode_pictures(checked.where("verdict = 'valid'"), scratch)
         rasters = workspace.publish("rasters", decoded, ["arrival_date"]).where("sha256 IS NOT NULL")
-    rejects = _store_rejects(surveyed, rasters, workspace)
+    rejects = _store_rejects(inspected, rasters, workspace)
     verdicts = rasters.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("file_id", "verdict", "height", "width", "sha256")
 
@@ -112,9 +112,9 @@ def cut_tiles_clamped(
     settings = replace(settings, edge="clamped")
     valid = check_headers(spread(files, "file_id"), settings).where("verdict = 'valid'")
     with scratch_folder(spark) as scratch:
-        surveyed = survey_verdicts(check_headers(files, settings).select(*REJECT_COLUMNS, "content"), scratch)
+        inspected = inspect_checked(check_headers(files, settings).select(*REJECT_COLUMNS, "content"), scratch)
         tiles = workspace.publish("picture_tiles", cut_pictures(valid, "file_id", settings.edge, scratch))
-    _store_rejects(surveyed, tiles.where("tile_index = 0"), workspace)
+    _store_rejects(inspected, tiles.where("tile_index = 0"), workspace)
     return tiles.drop("pixels")
 
 
@@ -171,7 +171,7 @@ def tiling_error_by_overlap(
     files = spread(read_table(spark, data_dir, "image_files"), "file_id")
     pictures = check_headers(files, settings).where("verdict IN ('valid', 'overlap')")
     with scratch_folder(spark) as scratch:
-        survey_files(pictures.select("content"), scratch)
+        inspect_files(pictures.select("content"), scratch)
         return checkpoint(tiling_errors(pictures, scratch, overlaps, settings))
 
 

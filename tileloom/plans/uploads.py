@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tileloom.functions import paths
 from tileloom.functions.json import is_json_object, json_boolean, json_int
 from tileloom.operators.enhancer import Enhancer
+from tileloom.operators.inspection import inspect_files
 from tileloom.operators.pictures import cut_pictures, readable_formats, with_headers
 from tileloom.operators.records import as_json
 from tileloom.operators.rows import drop_copies, one_per_key, spread, with_column_once, without_keys
-from tileloom.operators.survey import survey_files
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import BLENDING_MODES, DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
@@ -56,7 +56,7 @@ def cut_tiles_ragged(
     """
     uploads = read_table(spark, data_dir, "uploads")
     with scratch_folder(spark) as scratch:
-        _survey(uploads, settings, scratch)
+        _inspect(uploads, settings, scratch)
         tiles = cut_pictures(_workable(uploads, settings), "job_id", "ragged", scratch)
         return Workspace(spark, output_root).publish("upload_tiles", tiles).drop("pixels")
 
@@ -154,7 +154,7 @@ def process(uploads: DataFrame, workspace: Workspace, settings: Settings) -> Dat
     error = """CASE WHEN NOT usable THEN 'settings' WHEN result IS NULL THEN 'unreadable'
                     WHEN store_error IS NOT NULL OR unsaved_tiles > 0 THEN 'storage' END"""
     with scratch_folder(workspace.spark) as scratch:
-        plan = _survey(uploads, settings, scratch)
+        plan = _inspect(uploads, settings, scratch)
         enhancer = Enhancer(replace(settings, edge="ragged"), scratch, tile_store=workspace.store)
         results = enhancer.apply(pictures, "job_id", sizes=plan.where("workable")).select(
             "job_id",
@@ -181,10 +181,10 @@ def _prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
     return with_headers(jobs).withColumn("workable", F.expr(f"(usable AND {readable}) IS TRUE"))
 
 
-def _survey(uploads: DataFrame, settings: Settings, scratch: Store) -> DataFrame:
+def _inspect(uploads: DataFrame, settings: Settings, scratch: Store) -> DataFrame:
     """One slim row per queued job."""
     columns = ["job_id", "usable", "workable", "height", "width", *_JOB_SETTINGS, "content"]
-    return survey_files(_prepare(uploads, settings).select(columns), scratch, "workable").distinct()
+    return inspect_files(_prepare(uploads, settings).select(columns), scratch, "workable").distinct()
 
 
 def _workable(uploads: DataFrame, settings: Settings) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.operators.rows import without_keys
-from tileloom.plans.enhancement import surveyed_files
+from tileloom.plans.enhancement import inspected_files
 from tileloom.plans.mosaics import BLOCK_SUMMARY
 from tileloom.plans.uploads import accept_and_process
 from tileloom.session import checkpoint
@@ -72,17 +72,17 @@ def serve_latest_pictures(
         known = checkpoint(latest.matching(batch, "image_id")) if latest.version else None
         # A file that is older than the stored winner is never enhanced, but must be judged all the same.
         doubtful = None if known is None else known.select("image_id", folder)
-        with surveyed_files(batch.select("*", folder), settings, doubtful) as survey:
-            winners = survey.winners()
+        with inspected_files(batch.select("*", folder), settings, doubtful) as inspection:
+            winners = inspection.winners()
             if known is not None:
                 is_newer = "winner IS NULL OR (arrived_at, file_id) > (winner.arrived_at, winner.file_id)"
                 winners = winners.join(known, "image_id", "left").where(is_newer).select(winners.columns)
-            results = survey.enhance(winners, workspace)
-        rejects = survey.rejects(winners, results)
+            results = inspection.enhance(winners, workspace)
+        rejects = inspection.rejects(winners, results)
         quarantine.append(rejects, mark=batch_id)
 
         changes = [
-            survey.verdicts.selectExpr("image_id", "1L AS files", "0L AS rejected_files"),
+            inspection.verdicts.selectExpr("image_id", "1L AS files", "0L AS rejected_files"),
             rejects.selectExpr("image_id", "1L AS rejected_files"),
             results.selectExpr("image_id", "struct(arrived_at, file_id, num_tiles, psnr_db, ssim, sha256) AS winner"),
             *([] if known is None else [known]),
