@@ -8,6 +8,9 @@ fail the first stage, and repeated rows become one in the second.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tileloom.llm.decontamination import drop_contaminated
@@ -17,6 +20,7 @@ from tileloom.llm.quality_rules import fit_ngram_model, quality_verdict
 from tileloom.llm.queries import SOURCE_WEIGHTS, encode_and_read_back, read_labels
 from tileloom.llm.staging import Staging, stored
 from tileloom.operators.rows import spread
+from tileloom.session import build_session
 from tileloom.sources.tables import table_path
 from tileloom.workspace import Workspace
 
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> Dat
         for _, stage in preparing:
             docs = staging.keep_only(stage(spark, docs, sf_dir))
         return stored(final(spark, docs, sf_dir, output_root))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output-root", required=True, help="folder for the token files and their manifest")
+    options = parser.parse_args(arguments)
+    written = run(spark or build_session(), options.data_dir, options.output_root)
+    documents, tokens = written.selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+    print(f"wrote {documents} documents with {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
