@@ -70,7 +70,8 @@ def test_plain_and_damaged_archives_are_indexed_to_their_last_byte(spark, tmp_pa
     blocks = [b"", b"WARC/1.0\r\n\r\n", random.Random(0).randbytes(200_000), b"last"]
     records = [b"WARC/1.0\r\nX: a\r\n b\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(own), own) for own in blocks]
     plain, zipped, store = b"".join(records), b"".join(map(gzip.compress, records)), Store(str(tmp_path))
-    files = {"/plain": plain, "/cut": plain[:-6], "/junk": zipped + b"junk" * 50_000, "/cut.gz": zipped[:-6], "/empty": b""}
+    files = {"/plain": plain, "/cut": plain[:-6], "/junk": zipped + b"junk" * 50_000, "/cut.gz": zipped[:-6]}
+    files["/empty"] = b""
     for name, content in files.items():
         store.write(name, [content])
     index = index_archives(spark.createDataFrame([(name,) for name in [*files, "/absent", None]], "file string"), store)
@@ -93,7 +94,8 @@ def test_one_flipped_bit_is_reached_along_one_branch(archive, replica):
     victim = index.where("record = 270").first()
     flip(replica, victim)
     branch = [collected(nodes) for nodes in differing_nodes(trusted, merkle_trees(index, replica))]
-    assert [pairs(nodes, "file", "position") for nodes in branch] == [[(victim.file, place)] for place in (0, 1, 16, 270)]
+    expected = [[(victim.file, position)] for position in (0, 1, 16, 270)]
+    assert [pairs(nodes, "file", "position") for nodes in branch] == expected
     assert all(node["offset"] <= victim.offset < node["offset"] + node["length"] for (node,) in branch)
 
 

@@ -128,8 +128,9 @@ def test_held_out_accuracy_on_the_samples(spark, sample_dirs, query, label, fold
 
 @pytest.mark.parametrize("query, folds, fold", [(queries.toxicity_scores, 4, 2), (queries.quality_scores, 5, 0)])
 def test_held_out_labels_change_no_score(spark, samples, tmp_path, query, folds, fold):
-    flipped = [f"if(crc32(string(doc_id)) % {folds} = {fold}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic")]
-    spark.read.parquet(f"{samples}/labels.parquet").selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = [f"abs({name} - int(crc32(string(doc_id)) % {folds} = {fold})) {name}" for name in ("quality", "toxic")]
+    labels = spark.read.parquet(f"{samples}/labels.parquet")
+    labels.selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{samples}/documents.parquet")
     assert_same(query(spark, str(tmp_path)), query(spark, samples))
 

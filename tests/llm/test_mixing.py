@@ -69,14 +69,16 @@ def test_plan_meets_its_targets_and_fills_equal_shards(frame):
 
 def test_plan_depends_on_the_seed_and_not_on_partitions(frame):
     def taken(documents, seed):
-        return Counter(plan_mix(documents, cycling_weights(5, 2, 1), Mix(seed=seed)).documents["doc_id", "taken"].collect())
+        plan = plan_mix(documents, cycling_weights(5, 2, 1), Mix(seed=seed))
+        return Counter(plan.documents.select("doc_id", "taken").collect())
 
     assert taken(frame(ROWS[::-1]).repartition(7), 0) == taken(frame(ROWS), 0) != taken(frame(ROWS), 1)
 
 
 def test_mixed_rows_are_whole_repeated_or_left_out(frame):
     sources = ["books"] * 10 + [None] * 20 + ["spam"] * 10
-    documents = frame([(number, prose(10, number), source) for number, source in enumerate(sources)] + [(99, None, "books")])
+    texts = [(number, prose(10, number), source) for number, source in enumerate(sources)]
+    documents = frame([*texts, (99, None, "books")])
     mixed = mix_documents(documents, named_weights({"books": 9, None: 1}), Mix(share=0.75))
     rows = collected(mixed)
     assert mixed.columns == documents.columns

@@ -60,7 +60,8 @@ def test_bands_and_sketches_pass_pairs_on_the_threshold_and_stop_distant_ones():
         pools, own = draw.integers(2**64, size=(300, 400), dtype=np.uint64), (400 - shared) // 2
         first, second = similarity.minhashes(list(pools[:, own:])), similarity.minhashes(list(pools[:, :-own]))
         distances = sketch_distances(similarity.odd_sketches(first), similarity.odd_sketches(second))
-        estimates = 1 + similarity.sketch_bits / 4 / similarity.samples * np.log(1 - 2 * distances / similarity.sketch_bits)
+        bits = similarity.sketch_bits
+        estimates = 1 + bits / 4 / similarity.samples * np.log(1 - 2 * distances / bits)
         assert estimates.mean() == pytest.approx(shared / 400, abs=0.01)
         assert ((distances <= similarity.max_distance) == passes).all()
         if passes:

@@ -62,7 +62,7 @@ def test_mined_rules_equal_those_from_counting_every_combination(spark):
 
 def test_mined_rules_decide_where_no_listed_rule_fits(spark):
     wordy = "http://wordy.test/" + "/".join(f"part{number}" for number in range(60))
-    urls = ["http://free.new.io/spins", "http://free.new.io/cats", "http://x.io/spins", "http://free.new.com/spins", wordy]
+    urls = ["http://free.x.io/spins", "http://free.x.io/cats", "http://x.io/spins", "http://free.x.com/spins", wordy]
     labels = spark.createDataFrame(LABELLED + [(wordy, "block")] * 20, LABELS)
     result = filter_urls(spark.createDataFrame(list(enumerate(urls)), PAGES), listed_rules(spark, URL_RULES), labels)
     rows = collected(result.orderBy("page_id"))
