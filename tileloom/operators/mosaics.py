@@ -8,17 +8,19 @@ shuffled once, and empty ground costs nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.functions.pixels import crops
 from tileloom.kernels import raster
 from tileloom.kernels.canvas import Canvas
 from tileloom.operators.rows import Row, Step, map_groups, map_rows
-from tileloom.operators.tiles import TILE_PLACE, run_model
+from tileloom.operators.tiles import TILE_PLACE, current_tiles, promising_attempts, run_model
+from tileloom.session import checkpoint
 from tileloom.settings import Settings
 
 BLOCK = 256
@@ -75,6 +77,27 @@ def blend(tiles: DataFrame, blending: str, sigma_ratio: float, plan: DataFrame |
     return blend_planned(tile_pieces(tiles), plan_blocks(tiles) if plan is None else plan, blending, sigma_ratio)
 
 
+def blend_attempts(attempts: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
+    """`blend` of the `current_tiles`, with one shuffle of pixels instead of two.
+
+    The current attempts are found without their pixels, and announce themselves to their blocks with slim rows.
+    """
+
+    def announced(rows: Iterator[Row]) -> Iterator[Row]:
+        for _, of_tile in groupby(rows, itemgetter("tile_index")):
+            if next(of_tile)["pixels"] is None:
+                yield next(of_tile)
+
+    def step(rows: Iterator[Row]) -> Iterator[Row]:
+        block, (image,) = blend_pieces(announced(rows), {"pixels": blending}, sigma_ratio)
+        yield _with_pixels(block, image)
+
+    places = checkpoint(current_tiles(attempts).drop("pixels"))
+    announcements = tile_parts(places).select(*BLOCK_KEY, "tile_index", "attempt")
+    pieces = tile_pieces(promising_attempts(attempts)).unionByName(announcements, allowMissingColumns=True)
+    return _map_blocks(pieces, plan_blocks(places), step, within_tile=[F.desc("attempt"), F.asc_nulls_first("height")])
+
+
 def blend_planned(pieces: DataFrame, plan: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
     """`blend` for tiles that are already cut into pieces. Every planned block must have one."""
 
@@ -294,7 +317,9 @@ def _parts() -> str:
     return f"flatten(transform({rows}, row -> transform({columns}, column -> {part})))"
 
 
-def _map_blocks(pieces: DataFrame, plan: DataFrame, step: Step, *adds: str) -> DataFrame:
+def _map_blocks(
+    pieces: DataFrame, plan: DataFrame, step: Step, *adds: str, within_tile: Sequence[Column] = ()
+) -> DataFrame:
     """Run a step on the pieces of each planned block.
 
     The plan's rows travel in the same shuffle and sort first in their block, so no join moves the pixels again.
@@ -310,7 +335,8 @@ def _map_blocks(pieces: DataFrame, plan: DataFrame, step: Step, *adds: str) -> D
     piece_columns = [name for name in pieces.columns if name not in (*BLOCK_KEY, "height", "width", "pixels")]
     drops = [*piece_columns, "block_height", "block_width"]
     rows = pieces.unionByName(plan, allowMissingColumns=True)
-    blocks = map_groups(rows, BLOCK_KEY, ["tile_index"], if_planned, ", ".join(["sample_sum BIGINT", *adds]), drops)
+    order = ["tile_index", *within_tile]
+    blocks = map_groups(rows, BLOCK_KEY, order, if_planned, ", ".join(["sample_sum BIGINT", *adds]), drops)
     return blocks.withColumn("sha256", F.sha2("pixels", 256))
 
 

@@ -53,7 +53,12 @@ def map_rows(rows: DataFrame, step: Step, adds: str = "", drops: Sequence[str] =
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, adds: str = "", drops: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    step: Step,
+    adds: str = "",
+    drops: Sequence[str] = (),
 ) -> DataFrame:
     """Pass each group's rows through `step` in the given order.
 

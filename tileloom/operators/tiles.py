@@ -25,8 +25,21 @@ _WAITING_SHAPES = 32
 
 def current_tiles(attempts: DataFrame) -> DataFrame:
     """One row per tile: its highest attempt whose bytes fill its shape."""
-    complete = attempts.where(is_complete("pixels", "height", "width"))
-    return one_per_key(complete.select(*TILE_KEY, "attempt", *TILE_PLACE, "pixels"), TILE_KEY, "attempt DESC")
+    return one_per_key(_complete(attempts), TILE_KEY, "attempt DESC")
+
+
+def promising_attempts(attempts: DataFrame) -> DataFrame:
+    """The current tiles and some other complete attempts, without a shuffle. A task passes on no copies."""
+
+    def thin(partition: Iterator[Row]) -> Iterator[Row]:
+        best: dict[tuple, int] = {}
+        for tile in partition:
+            key = tile["mosaic_id"], tile["tile_index"]
+            if key not in best or tile["attempt"] > best[key]:
+                best[key] = tile["attempt"]
+                yield tile
+
+    return map_rows(_complete(attempts), thin)
 
 
 def measured_attempts(attempts: DataFrame) -> DataFrame:
@@ -95,6 +108,10 @@ def run_model(tiles: Iterable[Row], settings: ModelSettings) -> Iterator[Row]:
         yield from _run_batch(model, batch, "batch")
 
 
+def _complete(attempts: DataFrame) -> DataFrame:
+    return attempts.where(is_complete("pixels", "height", "width")).select(*TILE_KEY, "attempt", *TILE_PLACE, "pixels")
+
+
 def _run_batch(model: TileModel, batch: list[Row], route: str) -> list[Row]:
     images = [as_image(tile["pixels"], tile["width"]) for tile in batch]
     started, error = time.perf_counter(), None

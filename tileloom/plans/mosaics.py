@@ -151,7 +151,7 @@ def mosaic_overviews(
     stored in the table `mosaic_overviews`, which is split by level.
     """
     overviews, level = Workspace(spark, output_root).table("mosaic_overviews"), LEVELS_PER_PASS
-    blocks = mosaics.blend(_tiles(spark, data_dir), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
+    blocks = mosaics.blend_attempts(read_table(spark, data_dir, "tiles"), "gaussian", DEFAULT_SETTINGS.sigma_ratio)
     overviews.replace(mosaics.next_overviews(blocks.withColumn("level", F.lit(0)), smallest_side), ["level"])
     still_large = f"greatest(mosaic_height, mosaic_width) > {smallest_side}"
     while not (deepest := overviews.read().where(f"level = {level} AND {still_large}")).isEmpty():
@@ -180,5 +180,5 @@ def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_blocks(spark: SparkSession, data_dir: str, output_root: str | None, blending: str) -> DataFrame:
-    blocks = mosaics.blend(_tiles(spark, data_dir), blending, DEFAULT_SETTINGS.sigma_ratio)
+    blocks = mosaics.blend_attempts(read_table(spark, data_dir, "tiles"), blending, DEFAULT_SETTINGS.sigma_ratio)
     return Workspace(spark, output_root).publish("mosaic_blocks", blocks)
