@@ -33,6 +33,7 @@ _FILES = "part int, number int, path string, n_documents long, n_tokens long, n_
 _ENCODED_BYTES = 1 << 20
 _DECODED_IDS = 1 << 17
 _DOCUMENT_OVERHEAD = 256
+_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ def read_token_files(workspace: Workspace) -> DataFrame:
     A file that does not match its checksum fails the job.
     """
     manifest = workspace.table(MANIFEST).read().select("path", "sha256", "start")
-    files = manifest.repartition(max(manifest.count() // 2, workspace.spark.sparkContext.defaultParallelism))
+    cores = workspace.spark.sparkContext.defaultParallelism
+    files = manifest.repartition(max(manifest.count() // _FILES_PER_TASK, cores))
     read = partial(_read_files, store=workspace.store)
     return map_rows(files, read, "doc_id long, start long, n_tokens long, ids binary", files.columns)
 
