@@ -41,7 +41,7 @@ def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verifi
     images = reader.load(scratch.uri("/encoded")).select("image.*")
     decoded = checkpoint(map_rows(images, partial(_keep_decoded, scratch=scratch), facts, images.columns))
     staged = inspected.drop("corrupt").join(decoded.groupBy("staged").agg(F.min("corrupt").alias("corrupt")), "staged")
-    return checkpoint(inspected.where("staged IS NULL").unionByName(staged).drop("staged"))
+    return inspected.where("staged IS NULL").unionByName(staged).drop("staged")
 
 
 def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:

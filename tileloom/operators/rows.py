@@ -114,10 +114,10 @@ def without_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return marked.where("NOT _listed").select(rows.columns).union(cleared.select(rows.columns))
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One of the heavy rows of each key. Repeated keys are found from the key column, and only their rows move."""
-    marked = mark_possible(rows, repeated_keys(rows, [key]), "_repeated")
-    return marked.where("NOT _repeated").union(one_per_key(marked.where("_repeated"), [key])).drop("_repeated")
+def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """One of the heavy rows of each key. Repeated keys are found from the key columns, and only their rows move."""
+    marked = mark_possible(rows, repeated_keys(rows, keys), "_repeated")
+    return marked.where("NOT _repeated").union(one_per_key(marked.where("_repeated"), keys)).drop("_repeated")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

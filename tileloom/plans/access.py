@@ -121,10 +121,15 @@ def access_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_hot_paths(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
-    """The paths that get at least `min_share` of all calls. Counts are exact; tasks add up before the shuffle."""
+    """The paths that get at least `min_share`, 0.0002 or more, of all calls.
+
+    A mergeable summary of fixed size first finds all paths that might. Only those are counted, exactly.
+    """
     entries = read_table(spark, data_dir, "access_log")
+    candidates = entries.freqItems(["path"], min_share / 2).selectExpr("explode(path_freqItems) AS path")
     return (
-        entries.groupBy("path")
+        entries.join(F.broadcast(candidates), "path", "left_semi")
+        .groupBy("path")
         .agg(F.count("*").alias("calls"))
         .withColumn("total_calls", entries.agg(F.count("*")).scalar())
         .where(F.col("calls") >= min_share * F.col("total_calls"))

@@ -11,7 +11,7 @@ from tileloom.operators.enhancer import Enhancer
 from tileloom.operators.pictures import shape_problem, tile_settings
 from tileloom.operators.ranks import first_places
 from tileloom.operators.records import as_json
-from tileloom.operators.rows import one_per_key, spread
+from tileloom.operators.rows import drop_copies, one_per_key, spread
 from tileloom.operators.scenes import catalog, footprints, likely_objects, with_prefixes
 from tileloom.operators.spatial import join_areas
 from tileloom.plans.scenes import scenes_in_areas
@@ -145,7 +145,7 @@ def band_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Amplitudes have 16 bits, so a band's histogram is small however many samples it has, and gives exact ranks.
     """
-    lines = one_per_key(read_table(spark, data_dir, "band_lines"), [*BAND_KEY, "y"])
+    lines = drop_copies(read_table(spark, data_dir, "band_lines"), *BAND_KEY, "y")
     percentiles = [
         F.expr(f"min(amplitude) FILTER (WHERE 100 * reached >= {percent} * samples) AS p{percent:02d}")
         for percent in (2, 50, 98)
