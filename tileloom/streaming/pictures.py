@@ -42,7 +42,7 @@ def serve_uploads(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not outcomes.has_reached(batch_id):
             unseen = without_keys(batch, checkpoint(outcomes.matching(batch, "job_id").select("job_id")))
-            outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id)
+            outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id, bucket_by=["job_id"])
 
     return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
 
@@ -89,7 +89,8 @@ def serve_latest_pictures(
         ]
         totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes).groupBy("image_id")
-        latest.upsert(merged.agg(*totals, F.max("winner").alias("winner")), ["image_id"], batch_id)
+        merged = merged.agg(*totals, F.max("winner").alias("winner"))
+        latest.upsert(merged, ["image_id"], batch_id, bucket_by=["image_id"])
 
     return start(files, "latest_pictures", on_batch, workspace, schedule)
 
