@@ -7,6 +7,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, pairs, prose
 from tests.support.tables import assert_same, collected, rows_of
+from tileloom.llm.exchange import unpack
 from tileloom.llm.queries import repeated_passages
 from tileloom.llm.repeats import remove_repeats
 from tileloom.llm.staging import Staging
@@ -38,8 +39,8 @@ def awkward_rows():
     ]
     ids = random.Random(1).sample(range(-50, 10**12, 10**9), len(texts))
     shared = prose(25, "one id")
-    odd = [(7, f"a {shared}"), (7, f"b {shared}"), (8, shared), (8, shared), (None, base), (None, None), (-(2**63), "z")]
-    return [*zip(ids, texts), *odd]
+    odd = [(7, f"a {shared}"), (7, f"b {shared}"), (8, shared), (8, shared), (None, base), (None, None)]
+    return [*zip(ids, texts), *odd, (-(2**63), "z")]
 
 
 @pytest.mark.parametrize("width, sizes", [(50, TaskSizes()), (50, TINY), (14, TaskSizes())])
@@ -61,9 +62,10 @@ def test_ranks_order_the_suffixes_that_are_not_unique(spark):
     passages = spark.createDataFrame(rows, "doc_id long, version long, start long, content binary, likeness long")
     ranked = []
     with Staging() as staging:
-        for block in map(Block.read, collected(rank_suffixes(passages, depth, staging, TINY))):
+        for row in collected(rank_suffixes(staging.keep(passages), depth, staging, TINY)):
+            block, (ranks,) = Block.read(row), unpack(row["ranks"])
             text = b"".join(contents[doc_id] + b"-" for doc_id in block.layout[0])
-            ranked += [(block.classes[0][slot - 1], text[at : at + depth]) for at, slot in enumerate(block.slots) if slot]
+            ranked += [(ranks[slot - 1], text[at : at + depth]) for at, slot in enumerate(block.slots) if slot]
     times = Counter(content[at : at + depth] for content in contents for at in range(len(content) - depth + 1))
     assert [prefix for _, prefix in sorted(ranked)] == sorted(own for own in times.elements() if times[own] > 1)
     assert len(set(ranked)) == len(dict(ranked)) == sum(count > 1 for count in times.values())

@@ -20,7 +20,7 @@ from tileloom.llm.exchange import PARCELS, Exchange, open_parcels
 from tileloom.llm.staging import Staging
 from tileloom.llm.suffix_ranks import TaskSizes
 from tileloom.llm.texts import Texts
-from tileloom.operators.rows import Row, map_groups, map_rows
+from tileloom.operators.rows import Row, map_rows
 
 MIN_WINDOW = 12
 
@@ -47,8 +47,8 @@ def shared_passages(texts: DataFrame, total_bytes: int, window: int, staging: St
     # In a fixed order, a repeated task fills the same parcels as the one that was lost.
     ordered = texts.sortWithinPartitions("doc_id", "version")
     offers = exchange.deliver(map_rows(ordered, anchoring.offer, PARCELS, texts.columns))
-    matches = exchange.deliver(map_groups(offers, ["route"], [], anchoring.match))
-    marks = staging.keep(map_groups(matches, ["route"], [], _by_document, _MARKS, matches.columns))
+    matches = exchange.deliver(exchange.at_targets(offers, anchoring.match))
+    marks = staging.keep(exchange.at_targets(matches, _by_document, _MARKS))
     marked = texts.join(marks, "doc_id")
     passages = staging.keep(map_rows(marked, anchoring.cut, _PASSAGES, marked.columns))
     staging.release(marks)
@@ -123,10 +123,13 @@ class _Anchoring:
                 yield piece, firsts[begin:end] - offset, anchors[begin:end]
 
     def _smallest_hashes(self, texts: Texts) -> np.ndarray:
-        hashes = octets = mix(texts.octets.copy())
-        for shift in range(8, self.seed, 8):
-            hashes = hashes[:-8] * GOLDEN + octets[shift:]
-        covered = self.seed
+        hashes, covered = texts.octets * GOLDEN, 8
+        while covered < self.seed:
+            shift = min(covered, self.seed - covered)
+            joined = hashes[:-shift] >> 29
+            joined += hashes[shift:]
+            joined *= GOLDEN
+            hashes, covered = joined, covered + shift
         while covered < self.window:
             shift = min(covered - self.seed + 1, self.window - covered)
             hashes = np.minimum(hashes[:-shift], hashes[shift:])

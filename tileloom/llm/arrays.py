@@ -62,7 +62,9 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 def in_long_runs(heads: np.ndarray) -> np.ndarray:
     """Marks all elements of the runs that have two or more."""
-    return ~(heads & np.roll(heads, -1))
+    alone = heads.copy()
+    alone[:-1] &= heads[1:]
+    return ~alone
 
 
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

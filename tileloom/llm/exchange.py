@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tileloom.llm.arrays import run_heads
-from tileloom.operators.rows import Row, map_groups
+from tileloom.operators.rows import Row, Step, map_groups, map_rows
 
 PARCELS = "route long, lane long, payload binary"
 
-_HEADER = np.dtype([("columns", "u1"), ("ascending", "u1"), ("length", "<u4")])
-
 
 @dataclass(frozen=True)
 class Exchange:
@@ -39,6 +40,20 @@ class Exchange:
             parcels = map_groups(parcels, ["route", "lane"], [], partial(_repack, span))
         return parcels
 
+    def at_targets(self, rows: DataFrame, step: Step, result: str = PARCELS) -> DataFrame:
+        """Pass the delivered rows of each target through `step`, any without a lane first.
+
+        Targets are dealt out in turn, because a hash would give some tasks several times their share of so few.
+        """
+
+        def each_target(partition: Iterator[Row]) -> Iterator[Row]:
+            for _, own in groupby(partition, itemgetter("route")):
+                yield from step(own)
+
+        tasks = tasks_for(rows, self.targets)
+        dealt = rows.repartitionById(tasks, (F.col("route") % tasks).cast("int"))
+        return map_rows(dealt.sortWithinPartitions("route", "lane"), each_target, result, rows.columns)
+
     def _spans(self) -> list[int]:
         """How many targets share a route at each hop."""
         spans = [1]
@@ -47,29 +62,42 @@ class Exchange:
         return spans
 
 
+def tasks_for(rows: DataFrame, shares: int) -> int:
+    """A task for every share of some work, but no more than the session's shuffle partitions."""
+    return min(shares, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def open_parcels(parcels: Iterable[Row]) -> np.ndarray:
     """The targets and then the columns that were sent, as the rows of a matrix."""
     return np.concatenate([unpack(parcel["payload"]) for parcel in parcels], axis=1)
 
 
 def pack(*columns: np.ndarray | list[int]) -> bytes:
-    """Compress up to 8 integer columns: ascending ones as differences, and bytes of equal weight together."""
+    """Compress integer columns: ascending ones as differences, and bytes of equal weight together."""
     matrix = np.array(columns, "<i8")
     ascending = (matrix[:, 1:] >= matrix[:, :-1]).all(axis=1)
-    for index in np.flatnonzero(ascending):
-        matrix[index, 1:] = np.diff(matrix[index])
-    planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2).copy()
-    header = np.array((len(matrix), np.packbits(ascending)[0], matrix.shape[1]), _HEADER)
-    return header.tobytes() + pa.compress(planes.ravel(), "zstd", asbytes=True)
+    bases = matrix.min(axis=1, initial=np.iinfo(np.int64).max)
+    matrix -= bases[:, None]
+    for column in compress(matrix, ascending):
+        column[1:] = column[1:] - column[:-1]
+    widths = [(largest.bit_length() + 7) // 8 for largest in matrix.view("<u8").max(axis=1, initial=0).tolist()]
+    planes = [octets[weight::8] for octets, width in zip(matrix.view(np.uint8), widths) for weight in range(width)]
+    header = np.array([*matrix.shape, *chain(*zip(ascending, bases, widths))], "<i8")
+    return header.tobytes() + pa.compress(np.concatenate(planes) if planes else b"", "zstd", asbytes=True)
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    columns, ascending, length = np.frombuffer(payload, _HEADER, 1)[0].item()
-    planes = np.frombuffer(pa.decompress(payload[_HEADER.itemsize :], columns * length * 8, "zstd"), np.uint8)
-    octets = np.stack(planes.reshape(columns, 8, length).swapaxes(0, 1), axis=-1)
-    matrix = octets.view("<i8").reshape(columns, length)
-    for index in np.flatnonzero(np.unpackbits(np.uint8(ascending))):
-        np.cumsum(matrix[index], out=matrix[index])
+    count, length = np.frombuffer(payload, "<i8", 2).tolist()
+    codings = np.frombuffer(payload, "<i8", 3 * count, 16).reshape(count, 3)
+    widths = int(codings[:, 2].sum())
+    content = pa.decompress(memoryview(payload)[16 + codings.nbytes :], widths * length, "zstd")
+    planes, matrix = iter(np.frombuffer(content, np.uint8).reshape(widths, length)), np.zeros((count, length), "<i8")
+    for column, (ascending, base, width) in zip(matrix, codings.tolist()):
+        for weight in range(width):
+            column.view(np.uint8)[weight::8] = next(planes)
+        if ascending and width:
+            np.cumsum(column, out=column)
+        column += base
     return matrix
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tileloom.llm.anchors import MIN_WINDOW, shared_passages
 from tileloom.llm.arrays import merge_spans, true_runs
+from tileloom.llm.exchange import unpack
 from tileloom.llm.grouping import with_group_facts
 from tileloom.llm.staging import Staging, stored
 from tileloom.llm.suffix_ranks import Block, TaskSizes, rank_suffixes
@@ -56,8 +57,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, staging: Staging, sizes: T
 
 
 def _later_occurrences(rows: Iterator[Row], min_bytes: int) -> Iterator[Row]:
-    for block in map(Block.read, rows):
-        starts, ends = true_runs((block.slots > 0) & (block.classes[1][block.slots - 1] < block.doc_ids()))
+    for row in rows:
+        block, (first_docs,) = Block.read(row), unpack(row["classes"])
+        starts, ends = true_runs((block.slots > 0) & (first_docs[block.slots - 1] < block.doc_ids()))
         bounds = np.column_stack([starts, ends + min_bytes - 1])
         cuts = np.searchsorted(starts, block.offsets)
         for passage in np.flatnonzero(np.diff(cuts)):

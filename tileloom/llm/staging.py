@@ -11,6 +11,8 @@ from tileloom.folders import OwnFolder
 from tileloom.session import shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writers and readers hold a row group, and a few rows of packed data can already fill one.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ class Staging:
 
 def _write(rows: DataFrame, target: OwnFolder) -> DataFrame:
     with _dropping_shuffle_files(rows.sparkSession):
-        rows.write.parquet(target.folder.root)
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(target.folder.root)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.folder.root)
 
 

@@ -6,36 +6,38 @@ doubles the number of bytes that a rank stands for. A position whose rank has be
 part (Dementiev et al. 2008), and the rounds end at the wanted depth: 7, 14, 28, 50 bytes for a depth of 50.
 
 Positions lie in blocks of bounded size. A block sends each of its distinct pairs once, so a passage that a
-third of the corpus shares costs one record per block. The ranges of the sort are cut at sampled pairs, which
-affects the balance of the work and never the order.
+third of the corpus shares costs one record per block. The sort is a sample sort: Spark shuffles the pairs into
+ranges, and a task merges each range. The sample affects the balance of the work and never the order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tileloom.llm.arrays import batched_by_size, in_long_runs, offsets_of, row_numbers, run_heads, window_fits
-from tileloom.llm.exchange import PARCELS, Exchange, open_parcels, pack, unpack
+from tileloom.llm.exchange import PARCELS, Exchange, open_parcels, pack, tasks_for, unpack
 from tileloom.llm.staging import Staging
 from tileloom.llm.texts import Texts
-from tileloom.operators.rows import Row, map_groups, map_rows
+from tileloom.operators.rows import Row, map_rows
 
 SEED_BYTES = 7
 
-_BLOCKS = "route long, layout binary, slots binary, classes binary, sample array<binary>"
+_BLOCKS = "route long, layout binary, slots binary, echoes binary, ranks binary, classes binary, sample array<binary>"
 # Two slots and a position of so many bits each fit one sort key.
 _SLOT_BITS = 21
-_SLOT_MASK = (1 << _SLOT_BITS) - 1
+_MAX_POSITIONS = (1 << _SLOT_BITS) - 1
 _SAMPLES_PER_RANGE = 32
 # Bounds the splitters that every task receives to 16 MB.
 _MAX_RANGES = 1 << 20
 
+Doubling = Callable[["Block", np.ndarray], Row]
+
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -46,7 +48,7 @@ class TaskSizes:
     fan_out: int = 1024
 
     def __post_init__(self) -> None:
-        if max(self.records, self.passage_bytes) >= _SLOT_MASK or not 2 <= self.fan_out <= 1 << 16:
+        if max(self.records, self.passage_bytes) >= _MAX_POSITIONS or not 2 <= self.fan_out <= 1 << 16:
             raise ValueError(f"out of range: {self}")
 
 
@@ -54,19 +56,22 @@ class TaskSizes:
 class Block:
     """Passages laid end to end, with one unused position after each.
 
-    `layout` holds the passages' document ids, versions, starts and lengths. `slots` has for each position its
-    column in `classes`, counted from 1, or 0 if its suffix is unique or too short. The first row of `classes`
-    holds ascending ranks. At the full depth a second holds the smallest id of any document with that rank.
+    `layout` holds the passages' document ids, versions, starts and lengths. Positions that agree in the bytes
+    compared so far form a class. `slots` has each position's class, numbered from 1 in ascending order of those
+    bytes, or 0 if its suffix is unique or too short.
     """
 
     number: int
     layout: np.ndarray
     slots: np.ndarray
-    classes: np.ndarray
 
     @classmethod
     def read(cls, row: Row) -> Block:
-        return cls(row["route"], unpack(row["layout"]), unpack(row["slots"])[0], unpack(row["classes"]))
+        (echoes,) = unpack(row["echoes"])
+        slots, later = np.zeros(len(echoes), np.int64), np.flatnonzero(echoes > 1)
+        slots[echoes == 1] = unpack(row["slots"])[0]
+        slots[later] = slots[later + 1 - echoes[later]]
+        return cls(row["route"], unpack(row["layout"]), slots)
 
     @cached_property
     def offsets(self) -> np.ndarray:
@@ -76,80 +81,90 @@ class Block:
         """The document of every position."""
         return np.repeat(self.layout[0], self.layout[3] + 1)
 
-    def paired(self, offset: int) -> np.ndarray:
-        """The positions that still take part, as does the position at the offset."""
-        live = self.slots > 0
-        return np.flatnonzero(live[:-offset] & live[offset:])
-
-    def sorted_pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray]:
-        """The paired positions in the order of their rank pairs, and where each distinct pair starts among them."""
-        positions = self.paired(offset)
-        keys = (self.slots[positions] << _SLOT_BITS | self.slots[positions + offset]) << _SLOT_BITS | positions
-        keys.sort()
-        return keys & _SLOT_MASK, np.flatnonzero(run_heads(keys >> _SLOT_BITS))
+    def as_row(self, ranks: np.ndarray, *classes: np.ndarray) -> Row:
+        """A slot is stored once. Its other positions point back there, which along a copied passage costs nothing."""
+        positions, firsts = np.arange(len(self.slots)), np.full(len(classes[0]) + 1, len(self.slots))
+        np.minimum.at(firsts, self.slots, positions)
+        echoes = (positions + 1 - firsts.take(self.slots)) * (self.slots > 0)
+        packed = {"layout": pack(*self.layout), "slots": pack(self.slots[echoes == 1]), "echoes": pack(echoes)}
+        return {"route": self.number, **packed, "ranks": pack(ranks), "classes": pack(*classes)}
 
-    def rank_pairs(self, positions: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.classes[0][self.slots[positions] - 1], self.classes[0][self.slots[positions + offset] - 1]
+    def doubled(self, ranks: np.ndarray, offset: int, stride: int, is_last: bool) -> Row:
+        """The block as the next round needs it: its classes are the distinct pairs of present ones at the offset.
 
-    def as_row(self, next_offset: int, stride: int) -> Row:
-        """The stored form, with a sample of the pairs that the next round will sort, if there is one."""
-        sampled = self.paired(next_offset)[self.number % stride :: stride] if next_offset else np.zeros(0, np.int64)
-        sample = _sort_keys(*self.rank_pairs(sampled, next_offset)).tolist()
-        packed = {"layout": pack(*self.layout), "slots": pack(self.slots), "classes": pack(*self.classes)}
-        return {"route": self.number, **packed, "sample": sample}
+        A class is stored as the places of its halves in `ranks` and, for the last round, its smallest document id.
+        Every `stride`th pair, from a start that differs between blocks, is also a sample for choosing the ranges.
+        """
+        live = self.slots > 0
+        positions = np.flatnonzero(live[:-offset] & live[offset:])
+        keys = (self.slots[positions] << _SLOT_BITS | self.slots[offset:][positions]) << _SLOT_BITS | positions
+        keys.sort()
+        positions, heads = keys & _MAX_POSITIONS, run_heads(keys >> _SLOT_BITS)
+        slots, classes = np.zeros_like(self.slots), [self.slots[shift:][positions[heads]] - 1 for shift in (0, offset)]
+        slots[positions] = np.cumsum(heads)
+        sample = _sort_keys(*(ranks[half[hash((self.number,)) % stride :: stride]] for half in classes))
+        if is_last:
+            classes.append(np.minimum.reduceat(self.doc_ids()[positions], np.flatnonzero(heads)))
+        return replace(self, slots=slots).as_row(ranks, *classes) | {"sample": sample.tolist()}
 
 
 def rank_suffixes(passages: DataFrame, depth: int, staging: Staging, sizes: TaskSizes = TaskSizes()) -> DataFrame:
-    """Rows for `Block.read` in which ranks compare as the `depth` bytes from their positions do.
+    """Rows for `Block.read`, with the packed `ranks` of their classes, which compare as `depth` bytes of them do.
+
+    The packed column `classes` holds the smallest id of any document with each rank.
 
-    `passages` is a stored table of `doc_id`, `version`, `start`, `content` and `likeness`. Passages of equal
-    likeness are put side by side, so that most copies collapse inside a block, before any shuffle.
+    `passages` is a staged table of `doc_id`, `version`, `start`, `content` and `likeness`, and is released. Those
+    of equal likeness are put side by side, so that most copies collapse inside a block, before any shuffle.
     """
     total = passages.agg(F.sum(F.length("content"))).first()[0] or 0
-    parts = max(-(-total // sizes.records), passages.sparkSession.sparkContext.defaultParallelism)
-    stride = max(1, total // (min(parts, _MAX_RANGES) * _SAMPLES_PER_RANGE))
+    shares = max(-(-total // sizes.records), passages.sparkSession.sparkContext.defaultParallelism)
+    parts, stride = tasks_for(passages, shares), max(1, total // (min(shares, _MAX_RANGES) * _SAMPLES_PER_RANGE))
     offsets = _doubling_offsets(depth)
+    doublings = [
+        partial(Block.doubled, offset=offset, stride=stride, is_last=number == len(offsets))
+        for number, offset in enumerate(offsets, start=1)
+    ]
 
-    order = ("likeness", "doc_id", "version", "start")
+    # Long passages tend to have a small likeness, so it is hashed to balance the bytes.
+    order = (F.xxhash64("likeness"), "doc_id", "version", "start")
     arranged = passages.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     arranged = arranged.withColumn("part", F.spark_partition_id())
-    seed = partial(_seed_blocks, parts=parts, limit=sizes.records * 3 // 2, next_offset=offsets[0], stride=stride)
+    seed = partial(_seed_blocks, parts=parts, limit=sizes.records, doubling=doublings[0])
     blocks = staging.keep(map_rows(arranged, seed, _BLOCKS, arranged.columns))
+    staging.release(passages)
     to_blocks = Exchange(1 + (blocks.agg(F.max("route")).first()[0] or 0), sizes.fan_out)
 
-    for offset, next_offset in zip(offsets, [*offsets[1:], 0]):
+    for doubling in [*doublings[1:], None]:
         splitters = _splitters(blocks)
-        step = _Round(offset, next_offset, stride, splitters, Exchange(len(splitters) + 1, sizes.fan_out), to_blocks)
-        previous, blocks = blocks, staging.keep(step.apply(blocks.drop("sample")))
+        step = _Round(splitters, Exchange(len(splitters) + 1, sizes.fan_out), to_blocks, doubling)
+        previous, blocks = blocks, staging.keep(step.apply(blocks))
         staging.release(previous)
     return blocks
 
 
 @dataclass(frozen=True)
 class _Round:
-    """One doubling. `next_offset` is 0 in the last."""
+    """Sorts the pairs of all blocks and reranks them. Unless it is the last, it ends with the next `doubling`."""
 
-    offset: int
-    next_offset: int
-    stride: int
     splitters: np.ndarray
     to_ranges: Exchange
     to_blocks: Exchange
+    doubling: Doubling | None
 
     def apply(self, blocks: DataFrame) -> DataFrame:
-        pairs = self.to_ranges.deliver(map_rows(blocks, self._send_pairs, PARCELS, blocks.columns))
-        ranks = self.to_blocks.deliver(map_groups(pairs, ["route"], [], self._sort_range))
-        both = blocks.unionByName(ranks, allowMissingColumns=True)
-        return map_groups(both, ["route"], ["lane"], self._rerank, _BLOCKS, both.columns)
+        asking = blocks.select("route", "ranks", "classes")
+        pairs = self.to_ranges.deliver(map_rows(asking, self._send_pairs, PARCELS, asking.columns))
+        answers = self.to_blocks.deliver(self.to_ranges.at_targets(pairs, self._sort_range))
+        both = blocks.select("route", "layout", "slots", "echoes").unionByName(answers, allowMissingColumns=True)
+        return self.to_blocks.at_targets(both, self._rerank, _BLOCKS)
 
     def _send_pairs(self, rows: Iterator[Row]) -> Iterator[Row]:
-        for block in map(Block.read, rows):
-            positions, heads = block.sorted_pairs(self.offset)
-            pairs = block.rank_pairs(positions[heads], self.offset)
+        for row in rows:
+            (ranks,), (first, second, *first_docs) = unpack(row["ranks"]), unpack(row["classes"])
+            pairs = ranks[first], ranks[second]
             cuts = np.searchsorted(_sort_keys(*pairs), self.splitters)
-            ranges = row_numbers(np.concatenate([[0], cuts, [len(heads)]]))
-            first_docs = [] if self.next_offset else [np.minimum.reduceat(block.doc_ids()[positions], heads)]
-            yield from self.to_ranges.send(block.number, ranges, np.full(len(heads), block.number), *pairs, *first_docs)
+            ranges = row_numbers(np.concatenate([[0], cuts, [len(first)]]))
+            yield from self.to_ranges.send(row["route"], ranges, np.full(len(first), row["route"]), *pairs, *first_docs)
 
     def _sort_range(self, parcels: Iterator[Row]) -> Iterator[Row]:
         """Rank the pairs of one range. The lowest bit of a rank tells whether several blocks have the pair."""
@@ -163,19 +178,16 @@ class _Round:
         return self.to_blocks.send(ranges[0], blocks, ranks, *first_docs)
 
     def _rerank(self, rows: Iterator[Row]) -> Iterator[Row]:
-        """Ranks keep the order of the pairs, so the sorted answers line up with the block's sorted pairs."""
-        block, answers = Block.read(next(rows)), list(rows)
-        if not answers:
+        """Ranks keep the order of the pairs, so the sorted answers line up with the block's classes."""
+        block, parcels = Block.read(next(rows)), list(rows)
+        if not parcels:
             return
-        classes = open_parcels(answers)[1:]
-        classes = classes.take(np.argsort(classes[0], kind="stable"), axis=1)
-        positions, heads = block.sorted_pairs(self.offset)
-        counts = np.diff(heads, append=len(positions))
-        repeated = (counts > 1) | (classes[0] & 1 == 1)
-        slots = np.zeros_like(block.slots)
-        slots[positions] = np.repeat(np.cumsum(repeated) * repeated, counts)
+        answers = open_parcels(parcels)[1:]
+        answers = answers.take(np.argsort(answers[0], kind="stable"), axis=1)
+        repeated = (np.bincount(block.slots)[1:] > 1) | (answers[0] & 1 == 1)
         if repeated.any():
-            yield replace(block, slots=slots, classes=classes[:, repeated]).as_row(self.next_offset, self.stride)
+            block = replace(block, slots=np.append(0, np.cumsum(repeated) * repeated).take(block.slots))
+            yield (self.doubling or Block.as_row)(block, *answers.compress(repeated, axis=1))
 
 
 def _doubling_offsets(depth: int) -> list[int]:
@@ -187,22 +199,24 @@ def _doubling_offsets(depth: int) -> list[int]:
     return offsets
 
 
-def _seed_blocks(passages: Iterator[Row], parts: int, limit: int, next_offset: int, stride: int) -> Iterator[Row]:
-    batches = batched_by_size(passages, lambda passage: len(passage["content"]) + 1, min(limit, _SLOT_MASK))
+def _seed_blocks(passages: Iterator[Row], parts: int, limit: int, doubling: Doubling) -> Iterator[Row]:
+    batches = batched_by_size(passages, lambda passage: len(passage["content"]) + 1, limit)
     for index, batch in enumerate(batches):
         texts = Texts([passage["content"] for passage in batch])
         fits = window_fits(texts.offsets, SEED_BYTES + 1)
         seeds = (texts.octets[fits].byteswap() >> (64 - 8 * SEED_BYTES)).view(np.int64)
-        ranks, columns = np.unique(seeds, return_inverse=True)
+        ranks, places = np.unique(seeds, return_inverse=True)
         slots = np.zeros(len(fits), np.int64)
-        slots[fits] = columns + 1
+        slots[fits] = places + 1
         layout = np.array([(row["doc_id"], row["version"], row["start"], len(row["content"])) for row in batch]).T
-        yield Block(index * parts + batch[0]["part"], layout, slots, ranks[None]).as_row(next_offset, stride)
+        yield doubling(Block(index * parts + batch[0]["part"], layout, slots), ranks)
 
 
 def _splitters(blocks: DataFrame) -> np.ndarray:
-    sample = blocks.select(F.explode("sample").alias("pair")).distinct().orderBy("pair")
-    chosen = sample.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0)
+    """Evenly spaced pairs of the sample, whose size `_MAX_RANGES` bounds."""
+    sample = blocks.select(F.explode("sample").alias("pair")).distinct()
+    numbered = sample.withColumn("place", F.row_number().over(Window.orderBy("pair")))
+    chosen = numbered.where(F.col("place") % _SAMPLES_PER_RANGE == 0)
     return np.sort(np.array(chosen.toArrow()["pair"].to_pylist(), "S16"))
 
 
