@@ -137,8 +137,7 @@ def rank_suffixes(passages: DataFrame, depth: int, staging: Staging, sizes: Task
     for doubling in [*doublings[1:], None]:
         splitters = _splitters(blocks)
         step = _Round(splitters, Exchange(len(splitters) + 1, sizes.fan_out), to_blocks, doubling)
-        previous, blocks = blocks, staging.keep(step.apply(blocks))
-        staging.release(previous)
+        blocks = step.apply(blocks, staging)
     return blocks
 
 
@@ -151,12 +150,15 @@ class _Round:
     to_blocks: Exchange
     doubling: Doubling | None
 
-    def apply(self, blocks: DataFrame) -> DataFrame:
+    def apply(self, blocks: DataFrame, staging: Staging) -> DataFrame:
+        """The new ranks are staged first, which frees the much larger shuffle of pairs before blocks are written."""
         asking = blocks.select("route", "ranks", "classes")
         pairs = self.to_ranges.deliver(map_rows(asking, self._send_pairs, PARCELS, asking.columns))
-        answers = self.to_blocks.deliver(self.to_ranges.at_targets(pairs, self._sort_range))
+        answers = staging.keep(self.to_blocks.deliver(self.to_ranges.at_targets(pairs, self._sort_range)))
         both = blocks.select("route", "layout", "slots", "echoes").unionByName(answers, allowMissingColumns=True)
-        return self.to_blocks.at_targets(both, self._rerank, _BLOCKS)
+        reranked = staging.keep(self.to_blocks.at_targets(both, self._rerank, _BLOCKS))
+        staging.release(blocks, answers)
+        return reranked
 
     def _send_pairs(self, rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:
