@@ -55,7 +55,7 @@ class PackedIntegers:
 
     def to_bytes(self) -> bytes:
         """The count, the offsets and the words, as little-endian 64-bit numbers."""
-        return b"".join([self.count.to_bytes(8, "little"), self.offsets.astype("<i8"), self.words.astype("<u8")])
+        return b"".join([np.append(self.count, self.offsets).astype("<i8"), self.words.astype("<u8", copy=False)])
 
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The values from `start` up to `stop`. Only their blocks are read."""

@@ -12,7 +12,10 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -107,16 +110,39 @@ def read_token_files(workspace: Workspace) -> DataFrame:
     return map_rows(files, read, "doc_id long, start long, n_tokens long, ids binary", files.columns)
 
 
+class _Encoded(NamedTuple):
+    """Some documents that wait for their file, without their texts."""
+
+    part: int
+    text_bytes: int
+    doc_ids: list[int | None]
+    lengths: np.ndarray
+    ids: np.ndarray
+
+
 def _write_files(rows: Iterator[Row], store: Store, definition: str, end_id: int, limit: int) -> Iterator[Row]:
-    for number, batch in enumerate(batched_by_size(rows, lambda row: len(row["content"]) + _DOCUMENT_OVERHEAD, limit)):
-        encoder, parts = encoder_for(definition), Texts.batches((row["content"] for row in batch), _ENCODED_BYTES)
-        ids, lengths = map(np.concatenate, zip(*(encoder.encode(texts, end_id) for texts in parts)))
-        doc_ids = [row["doc_id"] for row in batch]
-        content = TokenFile(doc_ids, offsets_of(lengths), PackedIntegers.encode(ids)).to_bytes()
-        part, digest = batch[0]["part"], hashlib.sha256(content).hexdigest()
-        path = f"/tokens/{part:07d}-{number:05d}-{digest[:16]}.s8b"
-        counts = {"n_documents": len(batch), "n_tokens": len(ids), "n_bytes": store.write(path, [content])}
-        yield {"part": part, "number": number, "path": path, "sha256": digest, **counts}
+    def size(row: Row) -> int:
+        return len(row["content"]) + _DOCUMENT_OVERHEAD
+
+    def encode(batch: list[Row]) -> _Encoded:
+        ids, lengths = encoder_for(definition).encode(Texts([row["content"] for row in batch]), end_id)
+        narrow = ids.astype(np.min_scalar_type(ids.max()))
+        return _Encoded(batch[0]["part"], sum(map(size, batch)), [row["doc_id"] for row in batch], lengths, narrow)
+
+    encoded = map(encode, batched_by_size(rows, size, min(_ENCODED_BYTES, limit)))
+    for number, batches in enumerate(batched_by_size(encoded, attrgetter("text_bytes"), limit)):
+        yield _write_file(batches, number, store)
+
+
+def _write_file(batches: list[_Encoded], number: int, store: Store) -> Row:
+    (part, *_), _, doc_ids, lengths, ids = zip(*batches)
+    packed = PackedIntegers.encode(np.concatenate(ids))
+    file = TokenFile([*chain(*doc_ids)], offsets_of(np.concatenate(lengths)), packed)
+    content = file.to_bytes()
+    digest = hashlib.sha256(content).hexdigest()
+    path = f"/tokens/{part:07d}-{number:05d}-{digest[:16]}.s8b"
+    counts = {"n_documents": len(file.doc_ids), "n_tokens": file.ids.count, "n_bytes": store.write(path, [content])}
+    return {"part": part, "number": number, "path": path, "sha256": digest, **counts}
 
 
 def _read_files(files: Iterator[Row], store: Store) -> Iterator[Row]:

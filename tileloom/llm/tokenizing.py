@@ -4,20 +4,55 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tileloom.llm.arrays import offsets_of, ranges
+from tileloom.llm.arrays import mix, offsets_of, ranges
 from tileloom.llm.texts import Texts
 
-# Together they bound a worker's memory of pieces to about 200 MB.
-_REMEMBERED_PIECES = 1 << 20
-_REMEMBERED_BYTES = 32
+# A worker remembers a million pieces of up to 23 bytes and 12 ids, in about 50 MB.
+_SLOT_BITS = 20
+_KEY_BYTES = 24
+_SLOT_IDS = 12
 _PIECES_PER_CALL = 256
 
+# Values, and for each row where its own begin among them and how many they are.
+Ragged = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class _PieceMemory:
+    """The ids of short pieces in a table of fixed size. A new piece takes over the slot that it hashes to."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self._keys = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._counts = np.zeros(1 << _SLOT_BITS, np.uint8)
+        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), id_type)
+
+    def look_up(self, pieces: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Ragged:
+        """The ids of the pieces. Those not remembered go to `encode`, which returns ids and their offsets."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        keys = _keys(pieces, lengths)
+        slots = (reduce(lambda hashes, lane: mix(hashes + lane), keys.T, 0) >> (64 - _SLOT_BITS)).view(np.int64)
+        new = np.flatnonzero((self._keys.take(slots, axis=0) != keys).any(axis=1))
+        new_ids, new_offsets = encode(pieces.take(new))
+
+        ids = np.concatenate([self._ids.take(slots, axis=0).ravel(), new_ids])
+        firsts, counts = _SLOT_IDS * np.arange(len(slots)), self._counts.take(slots).astype(np.int64)
+        firsts[new], counts[new] = _SLOT_IDS * len(slots) + new_offsets[:-1], np.diff(new_offsets)
+
+        short = new[(lengths[new] < _KEY_BYTES) & (counts[new] <= _SLOT_IDS)]
+        taken, chosen = np.unique(slots[short], return_index=True)
+        short = short[chosen]
+        self._keys[taken], self._counts[taken] = keys[short], counts[short]
+        self._ids[taken] = ids.take(firsts[short, None] + np.arange(_SLOT_IDS), mode="clip")
+        return ids, firsts, counts
+
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
@@ -33,10 +68,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._memory = _PieceMemory(np.min_scalar_type(len(self._token_bytes)))
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and how many each has. Bad UTF-8 becomes U+FFFD."""
@@ -52,33 +87,19 @@ class Encoder:
         """The line break after each text is a piece of its own, whose one id holds the place of the end id."""
         cuts = _piece_offsets(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        encoded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_each([distinct[place] for place in new]), strict=True):
-            encoded[place] = ids
-            if len(distinct[place]) <= _REMEMBERED_BYTES:
-                self._known[distinct[place]] = ids
-
-        counts, used = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, pieces.indices.to_numpy()
-        firsts, counts = offsets_of(counts).take(used), counts.take(used)
-        ids = np.frombuffer(b"".join(encoded), "<u4").take(ranges(firsts, counts))
-        return ids, offsets_of(counts)[np.searchsorted(cuts, texts.offsets[1:])]
-
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, firsts, counts = self._memory.look_up(pieces.dictionary, self._encode_each)
+        firsts, counts = (values.take(pieces.indices.to_numpy()) for values in (firsts, counts))
+        return ids.take(ranges(firsts, counts)), offsets_of(counts)[np.searchsorted(cuts, texts.offsets[1:])]
+
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The library encodes many pieces per call, each alone; the lengths of the tokens tell them apart again."""
-        ids = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            words = [piece.decode() for piece in pieces[start : start + _PIECES_PER_CALL]]
-            ids += self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
-        packed = np.array(ids, "<u4")
-        bounds = 4 * np.searchsorted(offsets_of(self._token_bytes[packed]), offsets_of(list(map(len, pieces))))
-        content, bounds = packed.tobytes(), bounds.tolist()
-        return [content[begin:end] for begin, end in zip(bounds, bounds[1:])]
+        words, found = pieces.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _PIECES_PER_CALL):
+            some = words[start : start + _PIECES_PER_CALL]
+            found += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids, ends = np.array(found, "<u4"), offsets_of(pc.binary_length(pieces).to_numpy())
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
 
 
 @lru_cache(maxsize=1)
@@ -87,6 +108,16 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _keys(pieces: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Each piece's bytes, padded with zeros, with its length in the last byte."""
+    content = np.pad(np.frombuffer(pieces.buffers()[2], np.uint8), (0, _KEY_BYTES))
+    sizes = np.minimum(lengths, _KEY_BYTES).astype(np.uint8)
+    keys = sliding_window_view(content, _KEY_BYTES)[offsets_of(lengths)[:-1]]
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < sizes[:, None]
+    keys[:, -1] = sizes
+    return keys.view(np.uint64)
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
