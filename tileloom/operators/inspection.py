@@ -40,8 +40,11 @@ def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verifi
     reader = files.sparkSession.read.format("image").option("recursiveFileLookup", True)
     images = reader.load(scratch.uri("/encoded")).select("image.*")
     decoded = checkpoint(map_rows(images, partial(_keep_decoded, scratch=scratch), facts, images.columns))
-    staged = inspected.drop("corrupt").join(decoded.groupBy("staged").agg(F.min("corrupt").alias("corrupt")), "staged")
-    return inspected.where("staged IS NULL").unionByName(staged).drop("staged")
+    failed = decoded.where("corrupt").selectExpr("staged AS failed").distinct()
+    # Files that were not staged get keys that match nothing but are spread out.
+    key = F.coalesce("staged", F.hash(*inspected.columns).cast("string"))
+    judged = inspected.join(failed, key == F.col("failed"), "left")
+    return judged.withColumn("corrupt", F.expr("corrupt OR failed IS NOT NULL")).drop("staged", "failed")
 
 
 def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:

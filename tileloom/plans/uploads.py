@@ -100,9 +100,10 @@ def with_effective_settings(screened: DataFrame, defaults: Settings) -> DataFram
         F.when(blending.isin(*BLENDING_MODES), blending).otherwise(defaults.blending).alias("blending"),
         (json_boolean("given.use_mock") & (F.col("written.use_mock") == "true")).eqNullSafe(True).alias("use_mock"),
     )
-    jobs = with_column_once(screened, "given", F.from_json("params", PARAMS_SCHEMA))
     # Some values, such as objects with a repeated key, give no VARIANT. As text they still show that they are there.
-    jobs = with_column_once(jobs, "written", F.from_json("params", PARAMS_SCHEMA.replace("VARIANT", "STRING")))
+    readings = {"given": PARAMS_SCHEMA, "written": PARAMS_SCHEMA.replace("VARIANT", "STRING")}
+    parsed = F.struct(*(F.from_json("params", schema).alias(name) for name, schema in readings.items()))
+    jobs = screened.select("*", F.inline(F.array(parsed)))
     return (
         with_column_once(jobs, "effective", effective)
         .selectExpr("* EXCEPT (given, written, effective)", "effective.*")
@@ -167,7 +168,9 @@ def process(uploads: DataFrame, workspace: Workspace, settings: Settings) -> Dat
         )
         written = write_files(results, workspace.store, {"result_path": "enhanced", "record_path": "record"})
         outcomes = (
-            plan.join(written.hint("shuffle_hash"), "job_id", "left")
+            plan.select("job_id", "usable")
+            .distinct()
+            .join(written.hint("shuffle_hash"), "job_id", "left")
             .selectExpr("job_id", f"{error} AS error", "if(error IS NULL, result, NULL) AS result")
             .selectExpr("job_id", "if(error IS NULL, 'completed', 'failed') AS status", "error", "result.*")
         )
@@ -182,9 +185,9 @@ def _prepare(uploads: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _inspect(uploads: DataFrame, settings: Settings, scratch: Store) -> DataFrame:
-    """One slim row per queued job."""
+    """A slim row for every queued upload, repeated ones included."""
     columns = ["job_id", "usable", "workable", "height", "width", *_JOB_SETTINGS, "content"]
-    return inspect_files(_prepare(uploads, settings).select(columns), scratch, "workable").distinct()
+    return inspect_files(_prepare(uploads, settings).select(columns), scratch, "workable").drop("corrupt")
 
 
 def _workable(uploads: DataFrame, settings: Settings) -> DataFrame:
