@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,12 +7,14 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.support.tables import assert_same, run_sql
-from tileloom.llm import queries_sql
+from tileloom.llm import linking, queries_sql
 from tileloom.llm.linking import spanning_links
 from tileloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tileloom.llm.prefix_filter import possible_links
 from tileloom.llm.queries import near_duplicates
 from tileloom.llm.sketches import Similarity, sketch_distances
 from tileloom.llm.staging import Staging
+from tileloom.operators.components import connected_components
 
 
 def numbered(name, start, stop):
@@ -88,5 +91,53 @@ def test_a_large_group_of_copies_costs_linear_work(spark):
     assert compared.value < 6000
 
 
+def regrouped(spark, sets, settled=()):
+    """The group that the prefix filter leaves each set in, if any."""
+    rows = [(0, at, len(own), at in settled, np.array(sorted(own), np.int64).tobytes()) for at, own in enumerate(sets)]
+    members = spark.createDataFrame(rows, "group long, doc_id long, n_shingles long, settled boolean, shingles binary")
+    with Staging() as staging:
+        return dict(connected_components(possible_links(members, 75, staging)).collect())
+
+
+def test_the_prefix_filter_separates_no_similar_pair(spark):
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(at % 60 * 9, at % 60 * 9 + 12), draw.randint(6, 11))) for at in range(240)]
+    groups, settled = regrouped(spark, sets, range(100)), range(100)
+    pairs = [(a, b) for a, b in combinations(range(240), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    wanted = [(a, b) for a, b in pairs if not (a in settled and b in settled)]
+    assert len(wanted) > 20 and all(groups[a] == groups[b] for a, b in wanted)
+
+
+def test_the_prefix_filter_leaves_only_the_copies_among_pages_of_a_template(spark):
+    pages = [{*range(100), *range(1000 * number, 1000 * number + 17)} for number in range(1, 301)]
+    assert regrouped(spark, [*pages, pages[5] | {-1}, pages[9] - {0}]) == {5: 5, 300: 5, 9: 9, 301: 9}
+
+
+def test_pages_of_templates_are_grouped_exactly_without_all_blocks_meeting(frame, monkeypatch):
+    bodies = {"close": (18, 26), "distant": (40, 50), "mixed": (8, 34)}
+    texts = [
+        f"{numbered(name, 0, 104)} {numbered(f'{name}{page}x', 0, low + page % (high - low))}"
+        for name, (low, high) in bodies.items()
+        for page in range(200)
+    ]
+    rows = list(enumerate([*texts, *(f"{text} again" for text in texts[::25])]))
+    compare_blocks, sent = linking._compare_blocks, []
+
+    def counting(members, partners, *arguments):
+        if "shingles" in members.columns:
+            sent.append(members.selectExpr(f"explode({partners})").count())
+        return compare_blocks(members, partners, *arguments)
+
+    monkeypatch.setattr(linking, "_compare_blocks", counting)
+    assert_same(near_duplicate_groups(frame(rows), block_documents=4), plain.near_duplicate_groups(rows))
+    assert sum(sent) < 6 * len(rows)
+
+
+def test_links_that_the_first_look_gave_up_on_are_found_later(frame):
+    pages = [f"{numbered('frame', 0, 104)} {numbered(f'page{page}x', 0, 20)}" for page in range(300)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[-20:])]))
+    assert_same(near_duplicate_groups(frame(rows), block_documents=64), plain.near_duplicate_groups(rows))
+
+
 def test_query_on_the_samples(spark, samples):
     assert_same(near_duplicates(spark, samples), run_sql(samples, queries_sql.NEAR_DUPLICATES))

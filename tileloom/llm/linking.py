@@ -2,7 +2,8 @@
 
 A task compares the members of two blocks at most, never two that it knows to be connected, and returns only a
 spanning forest. A large group is first compared with one of its blocks, which is linear work and connects it
-completely if it consists of copies. Only the members left outside its largest component then meet all others.
+completely if it consists of copies. If few members are left outside its largest component, they meet all others.
+A group that leaves many is loose: that would be quadratic work, so the caller gets the chance to break it up.
 """
 
 from __future__ import annotations
@@ -21,22 +22,60 @@ from tileloom.operators.rows import Row, map_groups
 # Given some members, returns a function from one member's index and those of others to the ones it is similar to.
 Comparison = Callable[[list[Row]], Callable[[int, np.ndarray], np.ndarray]]
 
+# A group is loose if the members outside its largest component fill more blocks than this.
+_FEW_BLOCKS = 2
+# The first look at a large group ends once so many members in a row have found no new link.
+_PATIENCE = 32
 
-def spanning_links(members: DataFrame, comparison: Comparison, staging: Staging) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame,
+    comparison: Comparison,
+    staging: Staging,
+    link_loose: Callable[[DataFrame], DataFrame] | None = None,
+    leads: str = "false",
+) -> DataFrame:
     """Links (`a`, `b`) that connect exactly what the similar pairs of all groups connect.
 
     `members` is a stored table of `group`, `doc_id`, `blocks`, which is the number of blocks that the group
-    must be cut into to fit a task, and whatever the comparison reads.
+    must be cut into to fit a task, and whatever the comparison reads. The few members for which `leads` holds
+    meet all others first.
+
+    If `link_loose` is given, it makes the remaining links of the loose groups. It gets their members, with the
+    `core_label`, an id in the group's largest component, and whether they are `settled` in that component.
     """
-    members = members.withColumns({"label": F.col("doc_id"), "block": F.pmod(F.xxhash64("doc_id"), "blocks")})
+    block = F.expr(f"if({leads}, 0, pmod(xxhash64(doc_id), blocks))")
+    members = members.withColumns({"label": F.col("doc_id"), "leads": F.expr(leads), "block": block})
     partners = "if(block = 0 AND blocks > 1, sequence(1, blocks - 1), array(0L))"
-    links = staging.keep(_compare_blocks(members, partners, comparison))
-    large = members.where("blocks > 2")
-    if large.isEmpty():
+    is_large = F.col("blocks") > 2
+    links = staging.keep(_compare_blocks(members, partners, comparison, is_large & F.lit(link_loose is not None)))
+    if members.where(is_large).isEmpty():
+        return links
+
+    labelled = staging.keep(relabel(members.where(is_large), "label", connected_components(links)))
+    unsettled = staging.keep(_unsettled_blocks(labelled))
+
+    def members_of(blocks: DataFrame) -> DataFrame:
+        return labelled.join(blocks, ["group", "block"]).withColumn("settled", F.expr("label = core_label"))
+
+    if link_loose is not None:
+        is_loose = F.col("rest_blocks") > _FEW_BLOCKS
+        if not unsettled.where(is_loose).isEmpty():
+            links = links.union(link_loose(members_of(unsettled.where(is_loose))))
+        unsettled = unsettled.where(~is_loose)
+    if unsettled.isEmpty():
         return links
 
-    labelled = staging.keep(relabel(large, "label", connected_components(links)))
-    unsettled = (
+    draw = "xxhash64(doc_id)"
+    block = F.expr(f"if(settled, pmod({draw}, core_blocks), core_blocks + pmod({draw}, rest_blocks))")
+    partners = "array_remove(sequence(if(settled, core_blocks, 0), core_blocks + rest_blocks - 1), block)"
+    dealt = members_of(unsettled).withColumn("block", block)
+    return links.union(staging.keep(_compare_blocks(dealt, partners, comparison, F.lit(False))))
+
+
+def _unsettled_blocks(labelled: DataFrame) -> DataFrame:
+    """A row for each block of the groups with several components, with the blocks that core and rest need."""
+    return (
         labelled.groupBy("group", "blocks", "label")
         .count()
         .groupBy("group", "blocks")
@@ -50,30 +89,27 @@ def spanning_links(members: DataFrame, comparison: Comparison, staging: Staging)
             "explode(sequence(0, blocks - 1)) AS block",
         )
     )
-    draw = "xxhash64(doc_id)"
-    block = f"if(label = core_label, pmod({draw}, core_blocks), core_blocks + pmod({draw}, rest_blocks))"
-    partners = "array_remove(sequence(if(label = core_label, core_blocks, 0), core_blocks + rest_blocks - 1), block)"
-    dealt = labelled.join(unsettled, ["group", "block"]).withColumn("block", F.expr(block))
-    return links.union(staging.keep(_compare_blocks(dealt, partners, comparison)))
 
 
-def _compare_blocks(members: DataFrame, partners: str, comparison: Comparison) -> DataFrame:
-    meetings = members.withColumn("partner", F.explode(F.expr(partners)))
+def _compare_blocks(members: DataFrame, partners: str, comparison: Comparison, may_stop: Column) -> DataFrame:
+    """Where `may_stop` holds, a later step finds the links that this one leaves out."""
+    meetings = members.withColumn("may_stop", may_stop).withColumn("partner", F.explode(F.expr(partners)))
     meetings = meetings.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    step = partial(_spanning_forest, comparison=comparison)
-    return map_groups(meetings, ["group", "low", "high"], ["doc_id"], step, "a long, b long", meetings.columns)
+    step, order = partial(_spanning_forest, comparison=comparison), [F.desc("leads"), "doc_id"]
+    return map_groups(meetings, ["group", "low", "high"], order, step, "a long, b long", meetings.columns)
 
 
 def _spanning_forest(rows: Iterator[Row], comparison: Comparison) -> Iterator[Row]:
     members = list(rows)
-    similar, firsts = comparison(members), {}
+    similar, firsts, last_linked = comparison(members), {}, 0
     roots = np.array([firsts.setdefault(member["label"], index) for index, member in enumerate(members)])
     for one, member in enumerate(members):
         others = one + np.flatnonzero(roots[one:] != roots[one])
-        if not len(others):
+        if not len(others) or (member["may_stop"] and one - last_linked > _PATIENCE):
             return
         joined = np.zeros(len(members), bool)
         joined[roots[similar(one, others)]] = True
         roots[joined[roots]] = roots[one]
         for root in np.flatnonzero(joined).tolist():
+            last_linked = one
             yield {"a": member["doc_id"], "b": members[root]["doc_id"]}

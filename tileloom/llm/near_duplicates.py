@@ -1,7 +1,8 @@
 """Groups of nearly equal documents: MinHash bands propose, odd sketches verify, full sets confirm.
 
 Only ids, band keys and sketches of 128 bytes are shuffled to find the families of documents that the sketches
-connect. Full sets are made for the members of those families alone, and decide every link.
+connect. Full sets are made for the members of those families alone, and decide every link. A crowded band whose
+members the sketches do not connect becomes a family as a whole, and `prefix_filter` breaks it up in linear work.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tileloom.llm.arrays import as_lists, offsets_of, row_sums
 from tileloom.llm.grouping import with_group_facts
 from tileloom.llm.linking import spanning_links
+from tileloom.llm.prefix_filter import possible_links
 from tileloom.llm.sketches import Similarity, sketch_distances
 from tileloom.llm.staging import Staging, stored
 from tileloom.llm.texts import Texts, text_function, with_fields
@@ -54,7 +56,7 @@ def near_duplicate_groups(
         make_sets = text_function(partial(_full_sets, similarity), "shingles binary")
         with_texts = relatives.join(texts, ["doc_id", "version"])
         members = staging.keep(with_fields(with_texts, make_sets("text")).drop("text", "version"))
-        links = spanning_links(members, partial(_by_full_sets, similarity), staging)
+        links = _confirmed_links(members, similarity, block_documents, staging)
         labels = staging.keep(_components(links.union(copies.select("doc_id", "first"))))
         groups = with_group_facts(labels, "group", F.min("doc_id").alias("first"))
         return stored(
@@ -86,11 +88,32 @@ def _families(signatures: DataFrame, similarity: Similarity, block_documents: in
     buckets = crowded.select("doc_id", "group", F.ceil(F.col("size") / block_documents).alias("blocks"))
     sketches = signatures.select("doc_id", "version", "n_shingles", "sketch")
     members = staging.keep(buckets.join(sketches.drop("version"), "doc_id"))
-    families = _components(spanning_links(members, partial(_by_sketches, similarity), staging))
+    links = spanning_links(members, partial(_by_sketches, similarity), staging, _link_all)
+    return _in_blocks(staging.keep(_components(links).join(sketches, "doc_id")), block_documents)
 
-    relatives = staging.keep(families.join(sketches, "doc_id"))
+
+def _link_all(loose: DataFrame) -> DataFrame:
+    return loose.select("doc_id", "core_label")
+
+
+def _confirmed_links(members: DataFrame, similarity: Similarity, block_documents: int, staging: Staging) -> DataFrame:
+    """The links that full sets give. A family's smallest member leads: whatever a template links is linked to it."""
+    confirm = partial(spanning_links, comparison=partial(_by_full_sets, similarity), staging=staging, leads="smallest")
+
+    def break_up(loose: DataFrame) -> DataFrame:
+        groups = _components(possible_links(loose, similarity.percent, staging))
+        regrouped = staging.keep(loose.select("doc_id", "n_shingles", "sketch", "shingles").join(groups, "doc_id"))
+        return confirm(staging.keep(_in_blocks(regrouped, block_documents)))
+
+    return confirm(members, link_loose=break_up)
+
+
+def _in_blocks(members: DataFrame, block_documents: int) -> DataFrame:
+    """Add the `blocks` that the full sets of each one's group need, and whether it is the group's `smallest`."""
     places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-    return with_group_facts(relatives, "group", F.ceil(places / block_documents).alias("blocks"))
+    size = F.struct("n_shingles", "doc_id")
+    facts = F.ceil(places / block_documents).alias("blocks"), F.min(size).alias("smallest")
+    return with_group_facts(members, "group", *facts).withColumn("smallest", F.col("smallest") == size)
 
 
 def _components(links: DataFrame) -> DataFrame:
