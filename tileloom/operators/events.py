@@ -73,14 +73,17 @@ def runs(events: DataFrame) -> DataFrame:
     )
 
 
-def task_mentions(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
+def task_mentions(tasks: DataFrame, jobs: DataFrame, wanted: str = "true") -> DataFrame:
     """Each upload task with every distinct `job_id` that its arguments might name, for an equi-join with `jobs`.
 
     These are all UUIDs in the text, overlapping ones included. Should some job ids have another form, the
-    substrings that begin like one of them and are as long are added, so the search stays exact.
+    substrings that begin like one of them and are as long are added, so the search stays exact for all jobs for
+    which `wanted` holds.
     """
-    form = f"collect_set(struct(left(job_id, {_ID_START}) AS start, length(job_id) AS size))"
-    other_forms = jobs.where(rf"job_id NOT RLIKE r'\A{_UUID}\z'").agg(F.expr(form)).scalar()
+    form = f"struct(left(job_id, {_ID_START}) AS start, length(job_id) AS size)"
+    # A filter would be pushed down to a scan of its own; this way Spark reuses the shuffle that made `jobs`.
+    other_form = rf"if({wanted} AND job_id NOT RLIKE r'\A{_UUID}\z', {form}, NULL)"
+    other_forms = jobs.agg(F.collect_set(F.expr(other_form))).scalar()
     uuids = f"regexp_extract_all(args, '(?=({_UUID}))')"
     places = "filter(sequence(1, length(args) + 1), at -> substring(args, at, length(form.start)) = form.start)"
     mentioned = "filter(forms, form -> contains(args, form.start))"
@@ -92,9 +95,9 @@ def task_mentions(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def with_user_status(jobs: DataFrame, mentions: DataFrame) -> DataFrame:
+def with_user_status(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Add the `status` that users see. A pending job that some worker already holds is "processing"."""
-    held = mentions.selectExpr("job_id", "true AS held").distinct()
+    held = task_mentions(tasks, jobs, "state = 'PENDING'").selectExpr("job_id", "true AS held").distinct()
     status = """CASE state WHEN 'SUCCESS' THEN 'completed' WHEN 'FAILURE' THEN 'failed'
                            WHEN 'STARTED' THEN 'processing' WHEN 'PENDING' THEN if(held, 'processing', 'queued')
                            ELSE state END"""

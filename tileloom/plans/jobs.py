@@ -23,8 +23,7 @@ def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest event decides: "completed", "failed", "processing" or "queued"; other states are shown as they are.
     """
     events = read_table(spark, data_dir, "job_events")
-    mentions = task_mentions(read_table(spark, data_dir, "worker_tasks"), events)
-    return with_user_status(latest_events(events, "result"), mentions).selectExpr(
+    return with_user_status(latest_events(events, "result"), read_table(spark, data_dir, "worker_tasks")).selectExpr(
         "job_id",
         "state",
         "ts AS state_at",
@@ -40,13 +39,13 @@ def match_worker_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     A job id counts wherever it stands, even inside a file name. Returns the first match and the number of
     `matches`.
     """
-    events = read_table(spark, data_dir, "job_events")
+    jobs = checkpoint(read_table(spark, data_dir, "job_events").select("job_id").distinct())
     first = F.expr("min(struct(list_name != 'active', worker, slot, list_name, task_id)) AS task")
     return (
-        task_mentions(read_table(spark, data_dir, "worker_tasks").distinct(), events)
+        task_mentions(read_table(spark, data_dir, "worker_tasks").distinct(), jobs)
         .groupBy("job_id")
         .agg(first, F.count("*").alias("matches"))
-        .join(events.select("job_id").distinct(), "job_id", "left_semi")
+        .join(jobs, "job_id", "left_semi")
         .withColumn("own_task", F.expr("task.task_id = job_id"))
         .select("job_id", "task.task_id", "task.worker", "task.list_name", "own_task", "matches")
     )

@@ -19,7 +19,6 @@ from tileloom.operators.events import (
     present,
     run_marks,
     runs,
-    task_mentions,
     with_user_status,
 )
 from tileloom.plans.jobs import job_results
@@ -47,7 +46,7 @@ def serve_job_status(
     """Keep a live status table of all jobs. An older event that arrives late never overwrites a newer one."""
 
     def with_status(changed: DataFrame) -> DataFrame:
-        jobs = with_user_status(changed, task_mentions(tasks, changed))
+        jobs = with_user_status(changed, tasks)
         return jobs.selectExpr("job_id", "event_id", "state", "ts AS state_at", "first_seen_at", "status")
 
     return start_upserts(latest_events(events), "job_status", ["job_id"], workspace, schedule, with_status)
