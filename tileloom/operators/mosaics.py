@@ -8,6 +8,7 @@ shuffled once, and empty ground costs nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from tileloom.functions.pixels import crops
 from tileloom.kernels import raster
 from tileloom.kernels.canvas import Canvas
-from tileloom.operators.rows import Row, Step, map_groups, map_rows
-from tileloom.operators.tiles import TILE_PLACE, current_tiles, promising_attempts, run_model
+from tileloom.operators.rows import Row, Step, map_groups, map_rows, spread
+from tileloom.operators.tiles import TILE_KEY, TILE_PLACE, current_tiles, promising_attempts, run_model
 from tileloom.session import checkpoint
 from tileloom.settings import Settings
 
@@ -69,47 +70,37 @@ def with_block_sizes(blocks: DataFrame) -> DataFrame:
     )
 
 
-def blend(tiles: DataFrame, blending: str, sigma_ratio: float, plan: DataFrame | None = None) -> DataFrame:
-    """Blend tiles into blocks with `height`, `width`, `pixels`, `sample_sum` and `sha256`.
+def blend(tiles: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
+    """Blend tiles into blocks with `height`, `width`, `pixels`, `sample_sum` and `sha256`."""
+    return blend_planned(tile_pieces(tiles), plan_blocks(tiles), blending, sigma_ratio)
 
-    With a `plan`, only its blocks are made, and its other columns are passed on.
-    """
-    return blend_planned(tile_pieces(tiles), plan_blocks(tiles) if plan is None else plan, blending, sigma_ratio)
+
+def current_places(attempts: DataFrame) -> DataFrame:
+    """The `current_tiles` without their pixels, stored."""
+    return checkpoint(current_tiles(attempts).drop("pixels"))
 
 
-def blend_attempts(attempts: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
+def blend_attempts(
+    attempts: DataFrame, blending: str, sigma_ratio: float, places: DataFrame | None = None
+) -> DataFrame:
     """`blend` of the `current_tiles`, with one shuffle of pixels instead of two.
 
-    The current attempts are found without their pixels, and announce themselves to their blocks with slim rows.
+    Given some of the `current_places`, only those tiles are blended.
     """
-
-    def announced(rows: Iterator[Row]) -> Iterator[Row]:
-        for _, of_tile in groupby(rows, itemgetter("tile_index")):
-            if next(of_tile)["pixels"] is None:
-                yield next(of_tile)
-
-    def step(rows: Iterator[Row]) -> Iterator[Row]:
-        block, (image,) = blend_pieces(announced(rows), {"pixels": blending}, sigma_ratio)
-        yield _with_pixels(block, image)
-
-    places = checkpoint(current_tiles(attempts).drop("pixels"))
-    announcements = tile_parts(places).select(*BLOCK_KEY, "tile_index", "attempt")
-    pieces = tile_pieces(promising_attempts(attempts)).unionByName(announcements, allowMissingColumns=True)
-    return _map_blocks(pieces, plan_blocks(places), step, within_tile=[F.desc("attempt"), F.asc_nulls_first("height")])
+    pieces, places = tile_pieces(promising_attempts(attempts)), current_places(attempts) if places is None else places
+    return _map_current_blocks(pieces, places, partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio))
 
 
 def blend_planned(pieces: DataFrame, plan: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
-    """`blend` for tiles that are already cut into pieces. Every planned block must have one."""
-
-    def step(of_block: Iterator[Row]) -> Iterator[Row]:
-        block, (image,) = blend_pieces(of_block, {"pixels": blending}, sigma_ratio)
-        yield _with_pixels(block, image)
+    """`blend` for tiles that are already cut into pieces.
 
-    return _map_blocks(pieces, plan, step)
+    Only the blocks of the `plan` are made, and its other columns are passed on. Each must have a piece.
+    """
+    return _map_blocks(pieces, plan, partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio))
 
 
-def enhance_and_blend(tiles: DataFrame, settings: Settings) -> DataFrame:
-    """Like `blend` after running the model on each tile.
+def enhance_and_blend(attempts: DataFrame, settings: Settings) -> DataFrame:
+    """Like `blend_attempts` after running the model on each tile, in the task that reads it.
 
     Blocks also get the sums that compare them with the plain blend on the covered pixels, and the number of
     `failed_tiles` starting in them that the model raised on.
@@ -134,8 +125,9 @@ def enhance_and_blend(tiles: DataFrame, settings: Settings) -> DataFrame:
         counts["samples"] = 3 * int(covered.sum())
         yield {**_with_pixels(block, after), **raster.moments(before, after), **counts}
 
+    tiles = promising_attempts(spread(attempts, *TILE_KEY))
     pieces = tile_pieces(map_rows(tiles, infer, "before BINARY, failed BOOLEAN"), ("before", "pixels"))
-    return _map_blocks(pieces, plan_blocks(tiles), step, raster.MOMENT_COLUMNS, "failed_tiles BIGINT")
+    return _map_current_blocks(pieces, current_places(attempts), step, raster.MOMENT_COLUMNS, "failed_tiles BIGINT")
 
 
 def is_first_piece(piece: Row) -> bool:
@@ -340,6 +332,28 @@ def _map_blocks(
     return blocks.withColumn("sha256", F.sha2("pixels", 256))
 
 
+def _map_current_blocks(pieces: DataFrame, places: DataFrame, step: Step, *adds: str) -> DataFrame:
+    """`_map_blocks` for pieces of several attempts, of which the step gets only those listed in `places`.
+
+    The current attempts announce themselves to their blocks with slim rows, so no join moves the pixels.
+    """
+
+    def announced(rows: Iterator[Row]) -> Iterator[Row]:
+        for _, of_tile in groupby(rows, itemgetter("tile_index")):
+            if next(of_tile)["pixels"] is None:
+                yield next(of_tile)
+
+    announcements = tile_parts(places).select(*BLOCK_KEY, "tile_index", "attempt")
+    rows = pieces.unionByName(announcements, allowMissingColumns=True)
+    order = [F.desc("attempt"), F.asc_nulls_first("height")]
+    return _map_blocks(rows, plan_blocks(places), lambda block: step(announced(block)), *adds, within_tile=order)
+
+
+def _blend_block(pieces: Iterator[Row], blending: str, sigma_ratio: float) -> Iterator[Row]:
+    block, (image,) = blend_pieces(pieces, {"pixels": blending}, sigma_ratio)
+    yield _with_pixels(block, image)
+
+
 def _with_pixels(row: Row, image: np.ndarray) -> Row:
     height, width, _ = image.shape
     return {**row, "height": height, "width": width, "pixels": image.tobytes(), "sample_sum": raster.sample_sum(image)}

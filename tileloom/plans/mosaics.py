@@ -16,8 +16,8 @@ from tileloom.operators import mosaics
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, LEVELS_PER_PASS
 from tileloom.operators.pictures import assemble_pictures, read_back
-from tileloom.operators.rows import spread
-from tileloom.operators.tiles import TILE_KEY, current_tiles
+from tileloom.operators.rows import without_keys
+from tileloom.operators.tiles import current_tiles
 from tileloom.session import checkpoint, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
@@ -79,8 +79,7 @@ def enhance_mosaics(
     one row per mosaic, and writes the tables `enhanced_blocks` and `mosaic_records`.
     """
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
-    tiles = spread(current_tiles(attempts), *TILE_KEY, scan=attempts)
-    blocks = workspace.publish("enhanced_blocks", mosaics.enhance_and_blend(tiles, settings))
+    blocks = workspace.publish("enhanced_blocks", mosaics.enhance_and_blend(attempts, settings))
     shape, measures = ["mosaic_height", "mosaic_width"], ["samples", "sample_sum", "squared_error", "psnr_db", "ssim"]
     records = (
         blocks.groupBy("mosaic_id", *shape, F.col("mosaic_tiles").alias("tiles"))
@@ -99,10 +98,12 @@ def export_mosaic_pictures(
 
     Returns one row per mosaic, "written" or "too_large"; `sha256` is that of the RGB bytes read from the file.
     """
-    workspace, tiles = Workspace(spark, output_root, settings.layout), _tiles(spark, data_dir)
-    too_large = F.expr(f"greatest(mosaic_height, mosaic_width) > {settings.max_size}")
-    plan = checkpoint(mosaics.plan_blocks(tiles))
-    blocks = mosaics.blend(tiles, settings.blending, settings.sigma_ratio, plan.where(~too_large))
+    workspace, attempts = Workspace(spark, output_root, settings.layout), read_table(spark, data_dir, "tiles")
+    places = mosaics.current_places(attempts)
+    too_large = f"greatest(mosaic_height, mosaic_width) > {settings.max_size}"
+    refused = checkpoint(mosaics.mosaic_extents(places).where(too_large))
+    attempts, places = (without_keys(rows, refused.select("mosaic_id")) for rows in (attempts, places))
+    blocks = mosaics.blend_attempts(attempts, settings.blending, settings.sigma_ratio, places)
     patches = blocks.selectExpr(
         "*",
         f"block_y * {BLOCK} AS y",
@@ -110,7 +111,6 @@ def export_mosaic_pictures(
         "mosaic_height AS picture_height",
         "mosaic_width AS picture_width",
     )
-    refused = plan.where(too_large).select("mosaic_id", "mosaic_height", "mosaic_width").distinct()
     refused = refused.selectExpr("mosaic_id", "int(mosaic_height) AS height", "int(mosaic_width) AS width")
     path = paths.mosaic_path(settings.layout)
     with scratch_folder(spark) as scratch:
