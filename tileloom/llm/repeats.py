@@ -38,7 +38,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: TaskSizes =
     )
     with Staging() as staging:
         spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_bytes, staging, sizes)
-        found = stored(spans.groupBy(_KEY).agg(F.flatten(F.collect_list("bounds")).alias("bounds")))
+        found = stored(spans.groupBy(_KEY).agg(F.flatten(F.collect_set("bounds")).alias("bounds")))
     return map_rows(texts.join(found, _KEY, "left"), _cut_out, _RESULT, ["version", "content", "bounds"])
 
 
