@@ -113,7 +113,28 @@ def test_the_prefix_filter_leaves_only_the_copies_among_pages_of_a_template(spar
     assert regrouped(spark, [*pages, pages[5] | {-1}, pages[9] - {0}]) == {5: 5, 300: 5, 9: 9, 301: 9}
 
 
-def test_pages_of_templates_are_grouped_exactly_without_all_blocks_meeting(frame, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch):
+    """How many full sets each comparison of blocks sends to its tasks."""
+    compare_blocks, counts = linking._compare_blocks, []
+
+    def counting(members, partners, *arguments):
+        if "shingles" in members.columns:
+            counts.append(members.selectExpr(f"explode({partners})").count())
+        return compare_blocks(members, partners, *arguments)
+
+    monkeypatch.setattr(linking, "_compare_blocks", counting)
+    return counts
+
+
+def test_a_much_repeated_row_is_compared_once(frame, sent):
+    text = prose(80, 1)
+    rows = [*[(1, text)] * 200, (2, edited(text, 1, 2))]
+    assert_same(near_duplicate_groups(frame(rows)), plain.near_duplicate_groups(rows))
+    assert sent == [2]
+
+
+def test_pages_of_templates_are_grouped_exactly_without_all_blocks_meeting(frame, sent):
     bodies = {"close": (18, 26), "distant": (40, 50), "mixed": (8, 34)}
     texts = [
         f"{numbered(name, 0, 104)} {numbered(f'{name}{page}x', 0, low + page % (high - low))}"
@@ -121,14 +142,6 @@ def test_pages_of_templates_are_grouped_exactly_without_all_blocks_meeting(frame
         for page in range(200)
     ]
     rows = list(enumerate([*texts, *(f"{text} again" for text in texts[::25])]))
-    compare_blocks, sent = linking._compare_blocks, []
-
-    def counting(members, partners, *arguments):
-        if "shingles" in members.columns:
-            sent.append(members.selectExpr(f"explode({partners})").count())
-        return compare_blocks(members, partners, *arguments)
-
-    monkeypatch.setattr(linking, "_compare_blocks", counting)
     assert_same(near_duplicate_groups(frame(rows), block_documents=4), plain.near_duplicate_groups(rows))
     assert sum(sent) < 6 * len(rows)
 

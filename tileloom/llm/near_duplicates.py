@@ -54,7 +54,8 @@ def near_duplicate_groups(
         relatives = _families(staging.keep(distinct), similarity, block_documents, staging)
 
         make_sets = text_function(partial(_full_sets, similarity), "shingles binary")
-        with_texts = relatives.join(texts, ["doc_id", "version"])
+        # Under a key of its own, a much repeated row is thinned in each task, so Spark may split it in the join.
+        with_texts = one_per_key(relatives.join(texts, ["doc_id", "version"]), ["struct(doc_id, version)"])
         members = staging.keep(with_fields(with_texts, make_sets("text")).drop("text", "version"))
         links = _confirmed_links(members, similarity, block_documents, staging)
         labels = staging.keep(_components(links.union(copies.select("doc_id", "first"))))
@@ -68,7 +69,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each document that `near_duplicate_groups` keeps. Rows without an id stay."""
-    dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
+    dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id").distinct()
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     kept = one_per_key(rows.join(dropped, "doc_id", "anti"), ["doc_id"], "octet_length(row.text) DESC, hash(row.text)")
     return kept.select("row.*").union(documents.where("doc_id IS NULL"))
@@ -78,7 +79,7 @@ def _equal_sets(signatures: DataFrame) -> DataFrame:
     """The documents whose set also belongs to a smaller id, `first`, which stands for them from here on."""
     ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     copied = with_group_facts(signatures.select("doc_id", "digest"), "digest", *ends, having="first < last")
-    return copied.where("doc_id > first").drop("last")
+    return copied.where("doc_id > first").drop("last").distinct()
 
 
 def _families(signatures: DataFrame, similarity: Similarity, block_documents: int, staging: Staging) -> DataFrame:
