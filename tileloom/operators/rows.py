@@ -84,13 +84,18 @@ def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFr
     return rows if enough else rows.repartition(cores, F.expr(f"xxhash64({', '.join(keys)})"))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows, measured as JSON, take `BROADCAST_BYTES` at most."""
+    return stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def lookup_side(stored: DataFrame) -> DataFrame:
     """Prepare slim, stored rows for a join with rows that carry pixels or files.
 
     They are measured and, if small enough, broadcast, so that the heavy rows stay where they are.
     Otherwise both sides are shuffled, but the heavy one is neither sorted nor ever broadcast.
     """
-    return stored.hint("broadcast" if _fits_broadcast(stored) else "shuffle_hash")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "shuffle_hash")
 
 
 def mark_possible(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -105,7 +110,7 @@ def mark_possible(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 def without_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The heavy rows whose key is not among the given ones. Only rows that might have such a key are shuffled."""
-    if _fits_broadcast(stored_keys):
+    if fits_broadcast(stored_keys):
         return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_anti")
     marked = mark_possible(rows, stored_keys, "_listed")
     # Spark would move an anti join below the filter, and shuffle every row after all.
@@ -139,10 +144,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _fits_broadcast(stored: DataFrame) -> bool:
-    return stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
-
-
 def _to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0
