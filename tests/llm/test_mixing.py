@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, pairs, prose
@@ -84,11 +85,30 @@ def test_mixed_rows_are_whole_repeated_or_left_out(frame):
     assert mixed.columns == documents.columns
     assert Counter(Counter(pairs(rows, "source", "doc_id", "text")).values()) == {2: 10, 1: 10}
     assert Counter(row["source"] for row in rows) == {"books": 20, None: 10}
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_mixed_rows_follow_the_plan_when_a_stream_ends_among_repeated_rows(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tileloom.operators.rows.BROADCAST_BYTES", broadcast_bytes)
+    repeats = [(500, "one row over and over", "echo")] * 9000 + [(None, "no name", "unnamed")] * 900
+    documents, weight = frame(ROWS + repeats), F.col("source_size")
+    plan = plan_mix(documents, weight)
+    monkeypatch.setattr("tileloom.llm.mixing.plan_mix", lambda *_: plan)
+    expected = Counter()
+    for row in collected(plan.documents.where("size > 0")):
+        expected[row["source"], row["doc_id"]] += int(row["taken"] / row["size"] + 0.5)
+    assert 12_000 < expected["echo", 500] < 15_000
+
+    mixed = mix_documents(documents, weight)
+    assert mixed.columns == documents.columns
+    assert Counter(map(tuple, mixed.select("source", "doc_id").collect())) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_tables_without_words(frame, rows):
     check_plan(collected(plan_mix(frame(rows), cycling_weights(5, 2, 1)).documents), rows, 0)
+    assert mix_documents(frame(rows), cycling_weights(5, 2, 1)).isEmpty()
 
 
 def test_query_on_the_samples(spark, samples):

@@ -8,6 +8,7 @@ the whole, is mixed as closely as whole blocks allow. A source fills its quotas
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tileloom.llm.staging import Staging, stored
 from tileloom.llm.texts import NOT_SPACE, text_function
-from tileloom.operators.rows import one_per_key
+from tileloom.operators.rows import fits_broadcast, one_per_key
 
 # Positions in a stream are added up within so many stretches of it, so that a large source is many tasks' work.
 _STRETCHES = 4096
 # Blocks shrink until the smallest target is worth this many, so that rounding costs no source much.
 _MIN_BLOCKS = 256
+# Many copies of one row are made in lots of this size, which are dealt out to the tasks.
+_LOT = 1024
 
 
 @dataclass(frozen=True)
@@ -122,13 +125,27 @@ def mix_documents(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> Dat
     """Every row, with all its columns, as many times as `plan_mix` takes it.
 
     Texts stay whole: the one document of a source in which the last block ends is taken if half of it is.
+
+    A row's place in its stream follows from its values, so the plan comes down to one cut per source. Rows are
+    copied where they are read, and are shuffled only if there are too many sources to broadcast their cuts.
     """
-    taken = plan_mix(documents, weight, mix).documents.where("taken > 0")
-    copies = taken.groupBy("doc_id", "draw").agg(F.expr("sum((2 * taken + size) div (2 * size)) AS copies"))
-    rows = documents.select("doc_id", _draw(mix).alias("draw"), F.struct("*").alias("row"))
-    rows, copies = (side.withColumn("key", F.struct("doc_id", "draw")) for side in (rows, copies.where("copies > 0")))
-    chosen = one_per_key(rows, ["key"]).join(copies, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    planned = _with_places(plan_mix(documents, weight, mix).documents.where("size > 0"))
+    cuts = stored(_cuts(planned))
+    worded = documents.where(F.ltrim("text", F.lit(string.whitespace)) != "")
+    rows = _with_places(worded.select("doc_id", "source", _draw(mix).alias("draw"), F.struct("*").alias("row")))
+    if fits_broadcast(cuts):
+        rows = _join(rows, F.broadcast(cuts), "source")
+    else:
+        stretches = planned.select("source", "stretch").distinct()
+        rows = _join(rows, _join(stretches, cuts, "source"), "source", "stretch")
+
+    mixed = _repeated(rows, "epochs + int(cut IS NULL OR place < cut)")
+    if not cuts.where("owed > 0").isEmpty():
+        at_cut = one_per_key(rows.where("owed > 0 AND place = cut"), ["source"])
+        lots = at_cut.withColumn("made", F.expr(f"explode(sequence(0, owed - 1, {_LOT}))"))
+        dealt = lots.repartition(documents.sparkSession.sparkContext.defaultParallelism, "draw", "made")
+        mixed = mixed.union(_repeated(dealt, f"least(owed - made, {_LOT})"))
+    return mixed
 
 
 def apportion(sources: DataFrame, votes: str, house: int, shards: int) -> DataFrame:
@@ -175,7 +192,7 @@ def _with_positions(sizes: DataFrame, grants: DataFrame) -> DataFrame:
     def words_before(size: str, window: Window) -> Column:
         return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
 
-    placed = sizes.withColumn("stretch", F.pmod("draw", _STRETCHES))
+    placed = _with_places(sizes).drop("place")
     stretches = placed.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     stretches = stretches.withColumn("words", words_before("words", Window.partitionBy("source").orderBy("stretch")))
     within = words_before("size", Window.partitionBy("source", "stretch").orderBy("draw", "doc_id"))
@@ -183,6 +200,31 @@ def _with_positions(sizes: DataFrame, grants: DataFrame) -> DataFrame:
     return located.withColumn("position", F.col("words") + within).drop("stretch", "words")
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add the `stretch` of its stream that each row lies in, and a `place` that sorts as the stream does."""
+    placed = rows.withColumn("stretch", F.pmod("draw", _STRETCHES))
+    return placed.withColumn("place", F.struct("stretch", "draw", "doc_id"))
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Per `source`, its whole `epochs` and the place, `cut`, before which rows are taken once more; null for all.
+
+    Repeated rows share a place, so the stream can end among them. `owed` of those at the cut are taken once more.
+    """
+    once_more = F.expr("count_if(2 * (taken - epochs * size) >= size) AS owed")
+    places = planned.withColumn("epochs", F.expr("granted div source_size")).groupBy("source", "epochs", "place")
+    return (
+        places.agg(once_more, F.count("*").alias("copies"))
+        .groupBy("source", "epochs")
+        .agg(F.expr("min(if(owed < copies, struct(place AS cut, owed), NULL)) AS ending"))
+        .select("source", "epochs", "ending.*")
+    )
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    return rows.selectExpr("row", f"explode(array_repeat(0, int({times})))").select("row.*")
+
+
 def _draw(mix: Mix) -> Column:
     return F.xxhash64(F.lit(mix.seed), "doc_id", "source", F.isnull("source"), "text")
 
