@@ -68,10 +68,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each document that `near_duplicate_groups` keeps. Rows without an id stay."""
-    dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id").distinct()
+    """One row, with all its columns, of each document that `near_duplicate_groups` keeps. Rows without an id stay.
+
+    Of rows that share an id, the one with the longest text stays. Unrepeated rows pass through one anti join,
+    which shuffles them only if Spark finds the stored ids too many to broadcast.
+    """
+    ids = near_duplicate_groups(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    listed = stored(ids.where("NOT kept OR count > 1").drop("count"))
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = one_per_key(rows.join(dropped, "doc_id", "anti"), ["doc_id"], "octet_length(row.text) DESC, hash(row.text)")
+    kept, repeated = rows.join(listed, "doc_id", "anti"), listed.where("kept")
+    if not repeated.isEmpty():
+        longest = "octet_length(row.text) DESC, hash(row.text)"
+        kept = kept.union(one_per_key(rows.join(repeated, "doc_id", "semi"), ["struct(doc_id)"], longest))
     return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
