@@ -32,6 +32,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Parquet options that let many tasks read one file. A few heavy rows can already fill a row group.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -81,6 +84,18 @@ def scratch_folder(spark: SparkSession) -> Iterator[Store]:
         scratch.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once into a shared table that lasts until the block ends. Its readers skip unused columns."""
+    spark = rows.sparkSession
+    table = OwnFolder(shared_folder(spark), "staged")
+    try:
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(table.folder.root)
+        yield spark.read.schema(rows.schema).parquet(table.folder.root)
+    finally:
+        table.remove()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per Spark context."""
     context = spark.sparkContext

@@ -86,12 +86,15 @@ class Store:
             filesystem, folder = self._locate(path)
             return filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
+    def random_access(self, path: str) -> pa.NativeFile:
+        with self.logged("open", path):
+            filesystem, source = self._locate(path)
+            return filesystem.open_input_file(source)
+
     def open(self, path: str, offset: int = 0) -> pa.NativeFile:
         """A buffered stream of a file from an offset on. It is empty if the file is absent or ends before."""
         try:
-            with self.logged("open", path):
-                filesystem, source = self._locate(path)
-                file = filesystem.open_input_file(source)
+            file = self.random_access(path)
         except FileNotFoundError:
             return pa.BufferReader(b"")
         file.seek(min(offset, file.size()))

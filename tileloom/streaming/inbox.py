@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from tileloom.folders import OwnFolder
 from tileloom.operators.rows import lookup_side, one_per_key
-from tileloom.session import checkpoint
+from tileloom.session import SMALL_ROW_GROUPS, checkpoint
 from tileloom.sources.tables import SCHEMAS, stream_table
 from tileloom.workspace import Workspace
 
-# A batch may be a single file; small row groups let many tasks read it.
-_SPLITTABLE = {"parquet.block.size": 8 << 20}
-
 
 class Inbox:
     """The rows of one table that a service has been given.
@@ -45,7 +42,7 @@ class Inbox:
         """Add rows, in at least so many files if there are enough of them."""
         count = rows.count()
         if count or not self.folder.exists("/"):
-            writer = rows.write.options(maxRecordsPerFile=ceil(count / files), **_SPLITTABLE)
+            writer = rows.write.options(maxRecordsPerFile=ceil(count / files), **SMALL_ROW_GROUPS)
             writer.parquet(OwnFolder(self.folder, "delivery").folder.root)
 
     def stream(self, batches: int | None = None) -> DataFrame:

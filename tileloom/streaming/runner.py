@@ -8,21 +8,22 @@ doubles nothing. That holds for a replay too: repeating it under the same output
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tileloom.functions.times import in_range
-from tileloom.session import checkpoint, ship_package
+from tileloom.session import ship_package, staged
 from tileloom.sources.tables import read_table
 from tileloom.streaming.inbox import Inbox
 from tileloom.workspace import Workspace
 
 Service = Callable[..., StreamingQuery]
+OnBatch = Callable[[DataFrame, int], None]
 
 REPLAY_BATCHES = 3
 
@@ -32,10 +33,11 @@ ARRIVAL_COLUMNS = {"job_events": "received_at", "access_log": "flushed_at"}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# State grows with the number of jobs, so unless the session says otherwise it is kept off the executors' heap.
+# Unless the session says otherwise, state lies on the executors' disks and takes a fixed share of their memory.
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
@@ -55,18 +57,45 @@ AVAILABLE_NOW = Schedule()
 
 
 def start(
+    stream: DataFrame, name: str, on_batch: OnBatch, workspace: Workspace, schedule: Schedule, mode: str = "append"
+) -> StreamingQuery:
+    """Run `on_batch` on each batch of a stream, continuing from the checkpoint of that name."""
+    return _writer(stream, name, workspace, schedule).outputMode(mode).foreachBatch(on_batch).start()
+
+
+def start_files(stream: DataFrame, name: str, workspace: Workspace, schedule: Schedule) -> StreamingQuery:
+    """Write a stream to Parquet files in /tables/<name>, where another stream can pick each row up exactly once."""
+    return _writer(stream, name, workspace, schedule).start(workspace.folder.uri(f"/tables/{name}"), "parquet")
+
+
+def start_stateful(
     stream: DataFrame,
     name: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: OnBatch,
     workspace: Workspace,
     schedule: Schedule,
-    output_mode: str = "append",
+    mode: str = "update",
+    one_pass: bool = False,
 ) -> StreamingQuery:
-    """Run `on_batch` on each batch of a stream, continuing from the checkpoint of that name."""
-    ship_package(workspace.spark)
-    trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=workspace.folder.uri(f"/checkpoints/{name}"))
+    """`start` for a stream with state. The last thing `on_batch` does must be to mark the table of that name.
+
+    Spark saves its state while it computes a batch. So a batch is computed exactly once: it is staged first,
+    unless `on_batch` makes only `one_pass`, and it is run without effect if the table has it already.
+    """
+    table = workspace.table(name)
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if table.has_reached(batch_id):
+            batch.write.format("noop").mode("append").save()
+        else:
+            with nullcontext(batch) if one_pass else staged(batch) as rows:
+                on_batch(rows, batch_id)
+
+    conf = dict(_STATE_ON_DISK) if workspace.spark.conf.get(_STATE_STORE, None) is None else {}
+    if schedule.state_partitions:
+        conf[_SHUFFLE_PARTITIONS] = str(schedule.state_partitions)
+    with _while_starting(workspace.spark, conf):
+        return start(stream, name, once, workspace, schedule, mode)
 
 
 def start_upserts(
@@ -76,28 +105,21 @@ def start_upserts(
     workspace: Workspace,
     schedule: Schedule,
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "update",
+    mode: str = "update",
 ) -> StreamingQuery:
     """Upsert the rows that a stateful stream emits into the table of that name, after an optional last step."""
-    table = workspace.table(name)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has_reached(batch_id):
-            # The rows are stored already, but Spark saves its state only while they are computed.
-            batch.write.format("noop").mode("append").save()
-        elif finish is None:
-            table.upsert(batch, keys, batch_id)
-        else:
-            table.upsert(finish(checkpoint(batch)), keys, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        workspace.table(name).upsert(finish(batch) if finish else batch, keys, batch_id)
+
+    return start_stateful(changes, name, upsert, workspace, schedule, mode, one_pass=finish is None)
 
-    # Nothing is upserted because time has passed, so batches without data would only cost state files.
-    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if workspace.spark.conf.get(_STATE_STORE, None) is None:
-        conf.update(_STATE_ON_DISK)
-    if schedule.state_partitions:
-        conf[_SHUFFLE_PARTITIONS] = str(schedule.state_partitions)
-    with _while_starting(workspace.spark, conf):
-        return start(changes, name, on_batch, workspace, schedule, output_mode)
+
+def sized_for(*backlogs: DataFrame) -> Schedule:
+    """Every partition of state costs files in every batch, so a backfill gets no more of them than its input has."""
+    partitions = sum(rows.rdd.getNumPartitions() for rows in backlogs)
+    most = int(backlogs[0].sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+    return Schedule(state_partitions=max(1, min(partitions, most)))
 
 
 def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str, unread: Sequence[str] = ()) -> None:
@@ -110,21 +132,25 @@ def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str,
         rows = read_table(workspace.spark, data_dir, inbox.table).drop(*unread)
         inbox.deliver(inbox.undelivered(rows), REPLAY_BATCHES)
     streams = [inbox.stream(REPLAY_BATCHES) for inbox in inboxes]
-    run_to_end(service(*streams, workspace=workspace, schedule=_sized_for(workspace.spark, data_dir, tables)))
+    schedule = sized_for(*(read_table(workspace.spark, data_dir, table) for table in tables))
+    run_to_end(service(*streams, workspace=workspace, schedule=schedule))
 
 
-def replay_in_order(service: Service, workspace: Workspace, data_dir: str, table: str) -> None:
-    """Backfill a service that counts repeated rows once, in equal slices of the rows' arrival time.
+def replay_in_order(
+    service: Service, workspace: Workspace, data_dir: str, table: str, count_copies: bool = False
+) -> None:
+    """Backfill a service in equal slices of the rows' arrival time. It is started after each slice to work it off.
 
-    The service is started after each slice to work it off.
+    `count_copies` is for services that count repeated rows each time.
     """
     inbox, arrival = Inbox(workspace, _name(service), table), ARRIVAL_COLUMNS[table]
-    rows = inbox.undelivered(read_table(workspace.spark, data_dir, table), count_copies=False)
+    backlog = read_table(workspace.spark, data_dir, table)
+    rows, schedule = inbox.undelivered(backlog, count_copies), sized_for(backlog)
     first, last = rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")]).first()
     cuts = [first + (last + 1 - first) * batch // REPLAY_BATCHES for batch in range(REPLAY_BATCHES + 1)]
     for begin, end in pairwise(cuts):
         inbox.deliver(rows.where(in_range(arrival, begin, end)))
-        run_to_end(service(inbox.stream(), workspace=workspace))
+        run_to_end(service(inbox.stream(), workspace=workspace, schedule=schedule))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -139,10 +165,11 @@ def _name(service: Service) -> str:
     return (service.func if isinstance(service, partial) else service).__name__
 
 
-def _sized_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Schedule:
-    """Every partition of state costs files in every batch, so there are no more of them than the input has."""
-    partitions = sum(read_table(spark, data_dir, name).rdd.getNumPartitions() for name in tables)
-    return Schedule(state_partitions=min(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+def _writer(stream: DataFrame, name: str, workspace: Workspace, schedule: Schedule) -> DataStreamWriter:
+    ship_package(workspace.spark)
+    trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger)
+    return writer.option("checkpointLocation", workspace.folder.uri(f"/checkpoints/{name}"))
 
 
 @contextmanager
