@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections import Counter
 from fractions import Fraction
@@ -114,3 +116,53 @@ def highest_quotients(votes: dict, house: int) -> list:
 
 def source_order(source: str | None) -> tuple:
     return source is None, source or ""
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def copy_groups(rows: list[tuple]) -> list[dict]:
+    groups: dict[str, list] = {}
+    for doc_id, text in rows:
+        groups.setdefault(lower(text), []).append(doc_id)
+    results = []
+    for text, ids in groups.items():
+        keep_id = max(set(ids) - {None}, default=None)
+        facts = {"keep_id": keep_id, "group_size": len(ids), "text_sha256": sha256(text)}
+        results += [{"doc_id": doc_id, "kept": doc_id == keep_id, **facts} for doc_id in ids]
+    return results
+
+
+def k_means(rows: list[tuple], clusters: int = 8, rounds: int = 10, seed: int = 0) -> tuple[list[dict], list[list]]:
+    """The members and the final centroids, in Python's own integers."""
+    vectors = [
+        (vec_id, [math.floor(1024 * x) for x in vector])
+        for vec_id, vector in rows
+        if len(vector or ()) == 64 and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    drawn = sorted(vectors, key=lambda row: (row[0] is None, sha256(f"{seed}:{row[0]}")))
+    centroids = [vector for _, vector in drawn[:clusters]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        return min((sum((x - c) ** 2 for x, c in zip(vector, centre)), n) for n, centre in enumerate(centroids))
+
+    for _ in range(rounds):
+        numbers = [nearest(vector)[1] for _, vector in vectors]
+        for number in set(numbers):
+            own = [vector for (_, vector), chosen in zip(vectors, numbers) if chosen == number]
+            centroids[number] = [sum(column) // len(own) for column in zip(*own)]
+    members = [dict(zip(("vec_id", "distance", "cluster"), (vec_id, *nearest(vector)))) for vec_id, vector in vectors]
+    return members, centroids
+
+
+def infilled(doc_id: int | None, text: str | None, seed: int = 0) -> dict:
+    text, digest = text or "", sha256(f"{seed}:{doc_id}")
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if doc_id is None or not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return {"n": len(text), "form": "plain", "prefix_chars": None, "middle_chars": None, "output": text}
+    first, second = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    parts = {"p": "<P>" + text[:first], "s": "<S>" + text[second:], "m": "<M>" + text[first:second]}
+    form = "spm" if draws[3] % 100 < 20 else "psm"
+    lengths = {"n": len(text), "prefix_chars": first, "middle_chars": second - first}
+    return {**lengths, "form": form, "output": "".join(parts[letter] for letter in form)}

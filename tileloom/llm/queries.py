@@ -1,7 +1,7 @@
 """Each operator applied to its whole table with production settings, as a function of a session and a data folder.
 
 The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id,
-text) and `pages` (page_id, url, html).
+text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tileloom.llm.clustering import KMeans, cluster_embeddings, total_distance
 from tileloom.llm.decontamination import find_contamination
+from tileloom.llm.exact_copies import deduplicate
+from tileloom.llm.fill_in_middle import Infilling, fill_in_middle, restore
 from tileloom.llm.mixing import cycling_weights, plan_mix
 from tileloom.llm.near_duplicates import near_duplicate_groups
 from tileloom.llm.quality_classifier import fit_quality_forest, score_quality
@@ -22,7 +25,8 @@ from tileloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from tileloom.llm.training import in_fold
 from tileloom.llm.url_filter import ALLOW, BLOCK, filter_urls, listed_rules
 from tileloom.operators.rows import spread
-from tileloom.sources.tables import table_path
+from tileloom.sources.tables import stream_parquet, table_path
+from tileloom.streaming.runner import sized_for
 from tileloom.workspace import Workspace
 
 # Verdict, host and start of the path.
@@ -36,6 +40,8 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
+K_MEANS = KMeans(seed=3)
+INFILLING = Infilling(seed=1)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +127,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Each document's group of equal texts and the id that stays. Under the same root, only new files are read."""
+    workspace, backlog = Workspace(spark, output_root), spark.read.parquet(table_path(data_dir, "documents"))
+    documents = stream_parquet(spark, table_path(data_dir, "{documents}"), "doc_id BIGINT, text STRING")
+    return deduplicate(documents, workspace, sized_for(backlog).state_partitions)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster out of eight and its squared distance, with its cluster's totals and centroid."""
+    found = cluster_embeddings(spark.read.parquet(table_path(data_dir, "embeddings")), K_MEANS)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(total_distance("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with hashes of the result and of the text rebuilt from it."""
+    rearranged = fill_in_middle(spark.read.parquet(table_path(data_dir, "documents")), INFILLING)
+    return rearranged.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(options=INFILLING), 256).alias("restored_sha256"),
+    )
+
+
 def _scores(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

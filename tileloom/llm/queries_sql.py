@@ -1,4 +1,4 @@
-"""The results of two queries stated plainly in DuckDB SQL, for comparison on small tables."""
+"""The results of some queries stated plainly in DuckDB SQL, for comparison on small tables."""
 
 NEAR_DUPLICATES = r"""
 WITH RECURSIVE words AS (
@@ -46,3 +46,60 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items,
     sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * n_hit >= len(w), false) AS contaminated
 FROM words LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
 """
+
+EXACT_COPIES = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256
+FROM (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+    FROM documents
+)
+WINDOW same AS (PARTITION BY content)
+"""
+
+_ASSIGNMENT = """members{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids{0} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MEANS = """centroids{1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((total - (total % n + n) % n) // n, c)::BIGINT AS c
+    FROM centroids{0} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS n
+        FROM members{0} JOIN components USING (vec_id) GROUP BY cluster, place
+    ) USING (cluster, place)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS MATERIALIZED (
+    SELECT (dense_rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster, place, x AS c
+    FROM components QUALIFY cluster < 8
+), {", ".join(f"{_ASSIGNMENT}, {_MEANS}".format(done, done + 1) for done in range(10))}, {_ASSIGNMENT.format(10)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members10 JOIN (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY place)) AS centroid_sha256 FROM centroids10 GROUP BY cluster
+) USING (cluster)
+"""
+
+INFILLED_TEXTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || sha256('1:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || left(whole, a) AS p, '<S>' || substr(whole, b + 1) AS s, '<M>' || substr(whole, a + 1, b - a) AS m,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
