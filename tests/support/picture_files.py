@@ -24,8 +24,10 @@ def scenery(height: int, width: int, seed: int = 0, channels: int = 3) -> np.nda
     return image.clip(0, 255).astype(np.uint8)
 
 
-def png_file(image: np.ndarray, filters: tuple[int, ...] = (0,), palette: np.ndarray | None = None) -> bytes:
-    """Rows use the given filters in turn, and the data is split over two chunks."""
+def png_file(
+    image: np.ndarray, filters: tuple[int, ...] = (0,), palette: np.ndarray | None = None, bits: int = 8
+) -> bytes:
+    """Rows use the given filters in turn, and the data is split over two chunks. A channel holds one byte."""
     height, width, channels = image.shape
     padded = np.pad(image.astype(int), ((1, 0), (1, 0), (0, 0)))
     left, up, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
@@ -34,8 +36,8 @@ def png_file(image: np.ndarray, filters: tuple[int, ...] = (0,), palette: np.nda
     kinds = [filters[y % len(filters)] for y in range(height)]
     lines = [bytes([kind]) + (image[y] - guesses[kind][y]).astype(np.uint8).tobytes() for y, kind in enumerate(kinds)]
     data = zlib.compress(b"".join(lines))
-    colour = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]
+    colour = {1: 0, 2: 4, 3: 2, 4: 6}[channels * 8 // bits] if palette is None else 3
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, colour, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.tobytes())]
     chunks += [(b"IDAT", data[:20]), (b"IDAT", data[20:]), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(
@@ -57,7 +59,7 @@ def tiff_file(
     tags = {
         256: ("H", [width]),
         257: ("I", [height]),
-        258: ("H", [8] * channels),
+        258: ("H", [8 * image.itemsize] * channels),
         259: ("H", [8 if deflate else 1]),
         262: ("H", [2 if channels >= 3 else 1]),
         273: ("I", [data_start + sum(map(len, strips[:strip])) for strip in range(len(strips))]),
@@ -78,6 +80,15 @@ def tiff_file(
     return (head + bytes(4) + values).ljust(data_start, b"\0") + b"".join(strips)
 
 
+def big_tiff_file(image: np.ndarray, deflate: bool = False) -> bytes:
+    """A big-endian BigTIFF file with all its RGB pixels in one strip."""
+    height, width, _ = image.shape
+    data = zlib.compress(image.tobytes(), 1) if deflate else image.tobytes()
+    tags = {256: width, 257: height, 258: 8, 259: 8 if deflate else 1, 262: 2, 273: 16, 277: 3, 279: len(data)}
+    entries = b"".join(struct.pack(">HHQQ", tag, 16, 1, value) for tag, value in tags.items())
+    return struct.pack(">2sHHHQ", b"MM", 43, 8, 0, 16 + len(data)) + data + struct.pack(">Q", 8) + entries + bytes(8)
+
+
 def bmp_file(image: np.ndarray, top_down: bool = False) -> bytes:
     height, width, _ = image.shape
     lines = [line.tobytes() + bytes(-3 * width % 4) for line in (image if top_down else image[::-1])[:, :, ::-1]]

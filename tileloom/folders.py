@@ -28,10 +28,14 @@ class Folder:
         folder.root = self.uri(path)
         return folder
 
+    def resolved(self) -> str:
+        """The real address of what lies here, if that is hidden behind a mount table."""
+        return self._files.resolvePath(self._path("/")).toString()
+
     def as_store(self) -> Store:
-        """Create the folder, and give it under its real address if that is hidden behind a mount table."""
+        """Create the folder, and give it under its real address."""
         self._files.mkdirs(self._path("/"))
-        return Store(self._files.resolvePath(self._path("/")).toString())
+        return Store(self.resolved())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))

@@ -19,7 +19,7 @@ from tileloom.kernels.raster import to_rgb
 HELD_SAMPLES = 32 << 20
 
 # What reading past the end, or trusting a wrong number, raises in a damaged file.
-_DAMAGE = (ValueError, LookupError, ArithmeticError, TypeError, struct.error, zlib.error)
+DAMAGE = (ValueError, LookupError, ArithmeticError, TypeError, struct.error, zlib.error)
 
 
 def open_picture(content: bytes, held_samples: int = HELD_SAMPLES) -> Iterable[np.ndarray] | None:
@@ -27,14 +27,14 @@ def open_picture(content: bytes, held_samples: int = HELD_SAMPLES) -> Iterable[n
 
     A large picture is first checked to its end and then decoded only as its bands are taken.
     """
-    bands, held, samples = map(to_rgb, _bands(content)), [], 0
+    bands, held, samples = map(to_rgb, sample_bands(content)), [], 0
     try:
         for band in bands:
             held.append(band)
             samples += band.size
             if samples > held_samples:
                 return chain(held, bands) if is_decodable(content) else None
-    except _DAMAGE:
+    except DAMAGE:
         return None
     return held if samples else None
 
@@ -48,22 +48,25 @@ def decode_rgb(content: bytes) -> np.ndarray | None:
 def is_decodable(content: bytes) -> bool:
     """Whether the file gives a picture; for PNG this skips the costly half of the work."""
     is_png = content.startswith(png.SIGNATURE)
-    bands = (samples for _, samples, _ in png.filtered_bands(content)) if is_png else _bands(content)
+    bands = (samples for _, samples, _ in png.filtered_bands(content)) if is_png else sample_bands(content)
     try:
         return sum(band.size for band in bands) > 0
-    except _DAMAGE:
+    except DAMAGE:
         return False
 
 
 def for_image_source(content: bytes) -> bytes | None:
-    """What to hand to Spark's image source, if the file is whole and in an encoding that is not read here."""
+    """What to hand to Spark's image source, if the file is whole and in an encoding that is not read here.
+
+    Grey of more than 8 bits is never sent there, since that would keep only the low byte.
+    """
     try:
         if content.startswith(jpeg.SIGNATURE):
             return jpeg.plain_file(content)
         if content.startswith(png.SIGNATURE):
-            return content if png.is_foreign(content) else None
+            return content if png.is_foreign(content) and not png.is_deep_grey(content) else None
         return content if content.startswith(tiff.SIGNATURES) and tiff.is_foreign(content) else None
-    except _DAMAGE:
+    except DAMAGE:
         return None
 
 
@@ -71,11 +74,12 @@ def map_fields(content: bytes) -> list[tiff.Field]:
     """The fields that place a TIFF picture on the map; none if its directory is damaged."""
     try:
         return [field for field in tiff.fields(content) if field[0] in tiff.MAP_TAGS]
-    except _DAMAGE:
+    except DAMAGE:
         return []
 
 
-def _bands(content: bytes) -> Iterator[np.ndarray]:
+def sample_bands(content: bytes) -> Iterator[np.ndarray]:
+    """The file's own channels, of 8 or 16 bits, as full-width bands. Raises one of `DAMAGE` where it cannot go on."""
     if content.startswith(png.SIGNATURE):
         yield from png.bands(content)
     elif content.startswith(tiff.SIGNATURES):

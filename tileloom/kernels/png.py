@@ -1,4 +1,4 @@
-"""Reading and writing 8-bit PNG files without interlacing."""
+"""Reading and writing PNG files of 8 or 16 bits without interlacing."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the colour types grey, RGB, palette, grey with alpha and RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_DEPTH_AT = 24
 _BAND_ROWS = 256
 _PIECE_BYTES = 1 << 20
 _COMPRESSION_LEVEL = 1
@@ -27,13 +28,15 @@ def bands(content: bytes) -> Iterator[np.ndarray]:
         unfilter = _unfilter_by_diagonals if filters.max() >= _AVERAGE else _unfilter_by_rows
         unfilter(band, filters, np.zeros_like(band[0]) if above is None else above)
         above = band[-1]
-        yield band if palette is None else palette.take(band[:, :, 0], axis=0)
+        if palette is not None:
+            band = palette.take(band[:, :, 0], axis=0)
+        yield band.view(">u2").astype(np.uint16) if content[_DEPTH_AT] == 16 else band
 
 
 def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Each band's row filters and still filtered samples, and the palette. What passes this step decodes."""
-    width, height, depth, colour, _, _, interlace = struct.unpack_from(">IIBBBBB", content, 16)
-    if depth != 8 or interlace or colour not in _CHANNELS:
+    """Each band's row filters and still filtered bytes, and the palette. What passes this step decodes."""
+    width, height, depth, colour = struct.unpack_from(">IIBB", content, 16)
+    if is_foreign(content) or colour not in _CHANNELS or (depth, colour) == (16, 3):
         raise ValueError("unsupported kind of PNG")
     palette = None
     if colour == 3:
@@ -47,7 +50,7 @@ def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             raw += inflater.decompress(piece, size - len(raw))
         return raw
 
-    line_bytes = 1 + width * _CHANNELS[colour]
+    line_bytes = 1 + width * _CHANNELS[colour] * depth // 8
     for top in range(0, height, _BAND_ROWS):
         rows = min(_BAND_ROWS, height - top)
         lines = np.frombuffer(inflate(rows * line_bytes), np.uint8).reshape(rows, line_bytes)
@@ -59,22 +62,27 @@ def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 
 
 def is_foreign(content: bytes) -> bool:
-    """Whether this needs Spark's image source. 16-bit grey is not sent there: it would keep only the low byte."""
-    depth, colour, _, _, interlace = struct.unpack_from("5B", content, 24)
-    return (depth != 8 or interlace > 0) and not (depth > 8 and _CHANNELS[colour] < 3)
+    """Whether this needs Spark's image source."""
+    depth, _, _, _, interlace = struct.unpack_from("5B", content, _DEPTH_AT)
+    return depth not in (8, 16) or interlace > 0
 
 
-def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator[bytes]:
+def is_deep_grey(content: bytes) -> bool:
+    depth, colour = struct.unpack_from("2B", content, _DEPTH_AT)
+    return depth > 8 and _CHANNELS[colour] < 3
+
+
+def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int], bits: int = 8) -> Iterator[bytes]:
     """The pieces of a grey or RGB file, produced band by band."""
     height, width, channels = shape
-    yield SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0 if channels == 1 else 2, 0, 0, 0))
-    deflater = zlib.compressobj(_COMPRESSION_LEVEL)
+    yield SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, 0 if channels == 1 else 2, 0, 0, 0))
+    deflater, pixel = zlib.compressobj(_COMPRESSION_LEVEL), channels * bits // 8
     for band in image_bands:
-        samples = band.reshape(len(band), -1)
-        lines = np.empty((len(band), 1 + width * channels), np.uint8)
+        samples = np.ascontiguousarray(band, f">u{bits // 8}").reshape(len(band), -1).view(np.uint8)
+        lines = np.empty((len(band), 1 + width * pixel), np.uint8)
         lines[:, 0] = _SUB
-        lines[:, 1 : 1 + channels] = samples[:, :channels]
-        np.subtract(samples[:, channels:], samples[:, :-channels], out=lines[:, 1 + channels :])
+        lines[:, 1 : 1 + pixel] = samples[:, :pixel]
+        np.subtract(samples[:, pixel:], samples[:, :-pixel], out=lines[:, 1 + pixel :])
         if data := deflater.compress(lines):
             yield _chunk(b"IDAT", data)
     yield _chunk(b"IDAT", deflater.flush()) + _chunk(b"IEND", b"")

@@ -27,7 +27,9 @@ def to_bytes(image: np.ndarray) -> bytes:
 
 
 def to_rgb(image: np.ndarray) -> np.ndarray:
-    """Repeat grey three times and drop alpha without mixing it in."""
+    """Repeat grey three times, drop alpha without mixing it in, and keep the high byte of 16-bit samples."""
+    if image.dtype == np.uint16:
+        image = (image >> 8).astype(np.uint8)
     channels = (0, 0, 0) if image.shape[2] < 3 else (0, 1, 2)
     return image if image.shape[2] == 3 else np.stack([image[:, :, channel] for channel in channels], axis=2)
 

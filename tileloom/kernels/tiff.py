@@ -1,79 +1,157 @@
-"""Reading and writing 8-bit TIFF files stored raw or deflated, in strips or tiles."""
+"""Reading and writing TIFF and BigTIFF files of 8 or 16 bits, in strips or tiles.
+
+The readers take bytes, or any object that has a length and can be sliced like them.
+"""
 
 from __future__ import annotations
 
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 
+from tileloom.kernels import compression
+from tileloom.kernels.raster import Placed
+
 SIGNATURES = (b"II*\0", b"MM\0*")
+ALL_SIGNATURES = (*SIGNATURES, b"II+\0", b"MM\0+")
 
 # Tag numbers of the TIFF and GeoTIFF standards.
 WIDTH, HEIGHT, BITS, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
 STRIP_OFFSETS, CHANNELS, STRIP_ROWS, STRIP_BYTES, PLANAR, PREDICTOR, PALETTE = 273, 277, 278, 279, 284, 317, 320
-TILE_WIDTH, TILE_HEIGHT, TILE_OFFSETS, TILE_BYTES = 322, 323, 324, 325
+TILE_WIDTH, TILE_HEIGHT, TILE_OFFSETS, TILE_BYTES, SAMPLE_FORMAT = 322, 323, 324, 325, 339
 PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS = 33550, 33922, 34735, 34736, 34737
 MAP_TAGS = (PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS)
 
-# The field types byte, text, short, long, float and double as `struct` codes.
-_TYPE_CODES = {1: "B", 2: "B", 3: "H", 4: "I", 11: "f", 12: "d"}
+# The field types byte, text, short, long, float, double and 64-bit integer as `struct` codes.
+_TYPE_CODES = {1: "B", 2: "B", 3: "H", 4: "I", 11: "f", 12: "d", 16: "Q"}
 _SHORT, _LONG = 3, 4
-_RAW, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
+_RAW, _LZW, _DEFLATE, _PACK_BITS, _OLD_DEFLATE = 1, 5, 8, 32773, 32946
+_DECODERS = {
+    _RAW: compression.uncompressed,
+    _LZW: compression.unpack_lzw,
+    _DEFLATE: compression.inflate,
+    _PACK_BITS: compression.unpack_bits,
+    _OLD_DEFLATE: compression.inflate,
+}
 _WHITE_IS_ZERO, _BLACK_IS_ZERO, _RGB, _INDEXED = range(4)
 _COMPRESSION_LEVEL = 1
+_BAND_ROWS, _BAND_BYTES = 256, 32 << 20
 
 Field = tuple[int, int, Sequence[float]]
 Tags = dict[int, Sequence[int]]
 
 
+class Piece(NamedTuple):
+    """Some `rows` of a strip or tile that can be decoded alone, and the bytes of the file that hold them."""
+
+    top: int
+    left: int
+    rows: int
+    start: int
+    stop: int
+
+
+class Layout:
+    """Where the pixels of a file's first picture lie and how they are coded. Raises if any of them are missing."""
+
+    def __init__(self, content: bytes) -> None:
+        self._content, self._tags = content, _tags(content)
+        if not _is_plain(self._tags):
+            raise ValueError("unsupported kind of TIFF")
+        self.height, self.width = self._first(HEIGHT, 0), self._first(WIDTH, 0)
+        self._channels = self._first(CHANNELS, 1)
+        # A strip is a tile as wide as the picture.
+        self._piece_width = self._first(TILE_WIDTH, self.width)
+        self._piece_height = self._first(TILE_HEIGHT, self._first(STRIP_ROWS, self.height))
+        self._sample = np.dtype(f"{_byte_order(content)}u{self._first(BITS, 8) // 8}")
+        self._line_bytes = self._piece_width * self._channels * self._sample.itemsize
+        if not (0 < self.height < 2**31 and 0 < self.width < 2**31 and self._line_bytes and self._piece_height):
+            raise ValueError("impossible size")
+        self._across = -(-self.width // self._piece_width)
+        needed = self._across * -(-self.height // self._piece_height)
+        self._starts, sizes = (np.array(values[:needed], np.int64) for values in _pieces(self._tags))
+        if min(len(self._starts), len(sizes)) < needed or (self._starts > len(content) - sizes).any() or 0 in sizes:
+            raise ValueError("the pixel data is cut off")
+        self._stops = self._starts + sizes
+
+    def pieces(self, start: int = 0, stop: float = float("inf")) -> Iterator[Piece]:
+        """The pieces that start in a range of the file. Uncompressed strips are cut up, since any row can be found."""
+        for number in np.flatnonzero((self._stops > start) & (self._starts < stop)).tolist():
+            top, left = number // self._across * self._piece_height, number % self._across * self._piece_width
+            first, last = int(self._starts[number]), int(self._stops[number])
+            step = rows = min(self._piece_height, self.height - top)
+            if self._first(COMPRESSION, _RAW) == _RAW and self._across == 1 and last - first >= rows * self._line_bytes:
+                step = _BAND_ROWS
+            for row in range(0, rows, step):
+                if start <= (at := first + row * self._line_bytes) < stop:
+                    yield Piece(top + row, left, min(step, rows - row), at, last)
+
+    def read(self, piece: Piece, grid: int = _BAND_ROWS) -> Iterator[Placed]:
+        """A piece's samples inside the picture, in bands of bounded size that cross no multiple of `grid` rows."""
+        decoded, held = _DECODERS[self._first(COMPRESSION, _RAW)](self._content, piece.start, piece.stop), bytearray()
+        top, bottom = piece.top, piece.top + piece.rows
+        while top < bottom:
+            rows = min(bottom - top, grid - top % grid, _BAND_BYTES // self._line_bytes + 1)
+            size = rows * self._line_bytes
+            while len(held) < size:
+                if (more := next(decoded, None)) is None:
+                    raise ValueError("the pixel data ends too soon")
+                held += more
+            samples = np.frombuffer(held[:size], self._sample).reshape(rows, self._piece_width, self._channels)
+            del held[:size]
+            yield top, piece.left, self._colours(samples[:, : self.width - piece.left])
+            top += rows
+        # Reading on lets the decoder reach its checksum.
+        next(decoded, None)
+
+    def _colours(self, samples: np.ndarray) -> np.ndarray:
+        samples = samples.astype(self._sample.newbyteorder("="), copy=False)
+        if self._first(PREDICTOR, 1) == 2:
+            samples = samples.cumsum(axis=1, dtype=samples.dtype)
+        photometric = self._first(PHOTOMETRIC, _BLACK_IS_ZERO)
+        if photometric == _INDEXED:
+            return (np.reshape(self._tags[PALETTE], (3, -1)).T >> 8).astype(np.uint8)[samples[:, :, 0]]
+        return ~samples if photometric == _WHITE_IS_ZERO else samples
+
+    def _first(self, tag: int, default: int) -> int:
+        return self._tags.get(tag, (default,))[0]
+
+
 def fields(content: bytes) -> Iterator[Field]:
     """The (tag, type, values) of the file's first picture."""
-    order = "<" if content.startswith(b"II") else ">"
-    (start,) = struct.unpack_from(order + "I", content, 4)
-    (entries,) = struct.unpack_from(order + "H", content, start)
-    for at in range(start + 2, start + 2 + 12 * entries, 12):
-        tag, kind, count, offset = struct.unpack_from(order + "HHII", content, at)
+    order = _byte_order(content)
+    word, counter = ("I", "H") if content[:4] in SIGNATURES else ("Q", "Q")
+    word_size = struct.calcsize(word)
+
+    def unpack(codes: str, at: int) -> tuple:
+        layout = struct.Struct(order + codes)
+        if at + layout.size > len(content):
+            raise ValueError("the directory is cut off")
+        return layout.unpack(content[at : at + layout.size])
+
+    (start,) = unpack(word, word_size)
+    (count,) = unpack(counter, start)
+    first, entry_size = start + struct.calcsize(counter), 4 + 2 * word_size
+    entries = {at: unpack(f"HH2{word}", at) for at in range(first, first + entry_size * count, entry_size)}
+    for at, (tag, kind, count, offset) in entries.items():
         if kind in _TYPE_CODES:
-            layout = struct.Struct(f"{order}{count}{_TYPE_CODES[kind]}")
-            yield tag, kind, layout.unpack_from(content, at + 8 if layout.size <= 4 else offset)
+            codes = f"{count}{_TYPE_CODES[kind]}"
+            yield tag, kind, unpack(codes, at + 4 + word_size if struct.calcsize(codes) <= word_size else offset)
 
 
 def bands(content: bytes) -> Iterator[np.ndarray]:
-    tags = _tags(content)
-    if not _is_plain(tags):
-        raise ValueError("unsupported kind of TIFF")
-
-    def first(tag: int, default: int) -> int:
-        return tags.get(tag, (default,))[0]
-
-    width, height, channels = first(WIDTH, 0), first(HEIGHT, 0), first(CHANNELS, 1)
-    compression, photometric = first(COMPRESSION, _RAW), first(PHOTOMETRIC, _BLACK_IS_ZERO)
-
-    # A strip is a tile as wide as the picture.
-    piece_width, piece_height = first(TILE_WIDTH, width), first(TILE_HEIGHT, first(STRIP_ROWS, height))
-    offsets, sizes = _pieces(tags)
-    across = -(-width // piece_width)
-
-    def piece(number: int, rows: int) -> np.ndarray:
-        data, count = memoryview(content)[offsets[number] :][: sizes[number]], rows * piece_width * channels
-        if compression != _RAW:
-            data = zlib.decompressobj().decompress(data, count + 1)
-        samples = np.frombuffer(data, np.uint8, count).reshape(rows, piece_width, channels)
-        return samples.cumsum(axis=1, dtype=np.uint8) if first(PREDICTOR, 1) == 2 else samples
-
-    for row, top in enumerate(range(0, height, piece_height)):
-        pieces = [piece(row * across + column, min(piece_height, height - top)) for column in range(across)]
-        band = (np.hstack(pieces) if across > 1 else pieces[0])[:, :width]
-        if photometric == _INDEXED:
-            band = (np.reshape(tags[PALETTE], (3, 256)).T >> 8).astype(np.uint8)[band[:, :, 0]]
-        yield 255 - band if photometric == _WHITE_IS_ZERO else band
+    layout = Layout(content)
+    for _, side_by_side in groupby(layout.pieces(), lambda piece: piece.top):
+        for parts in zip(*map(layout.read, side_by_side), strict=True):
+            yield np.hstack([samples for _, _, samples in parts]) if len(parts) > 1 else parts[0][2]
 
 
 def is_foreign(content: bytes) -> bool:
-    """Whether this is whole and needs Spark's image source, which would keep only the low byte of 16-bit grey."""
+    """Whether this is whole and needs Spark's image source, which cannot be given grey of more than 8 bits."""
     tags = _tags(content)
     if _is_plain(tags) or (max(tags.get(BITS, (1,))) > 8 and tags.get(PHOTOMETRIC) != (_RGB,)):
         return False
@@ -89,22 +167,42 @@ def encode(
     for band in image_bands:
         strips.append(zlib.compress(band.tobytes(), _COMPRESSION_LEVEL))
         strip_rows = max(strip_rows, len(band))
-    *offsets, end = accumulate(map(len, strips), initial=8)
+    sizes = [len(strip) for strip in strips]
+    coding = [(BITS, _SHORT, [8, 8, 8]), (COMPRESSION, _SHORT, [_DEFLATE]), (PHOTOMETRIC, _SHORT, [_RGB])]
+    return _file(strips, sizes, strip_rows, (height, width, 3), [*coding, *extra])
+
+
+def encode_grey16(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int]) -> Iterator[bytes]:
+    """The pieces of an uncompressed 16-bit grey file. Its layout follows from the shape, so no band is held."""
+    height, width, _ = shape
+    sizes = [2 * width * min(_BAND_ROWS, height - top) for top in range(0, height, _BAND_ROWS)]
+    coding = [(BITS, _SHORT, [16]), (COMPRESSION, _SHORT, [_RAW]), (PHOTOMETRIC, _SHORT, [_BLACK_IS_ZERO])]
+    return _file((band.astype("<u2").tobytes() for band in image_bands), sizes, _BAND_ROWS, shape, coding)
+
+
+def _file(
+    data: Iterable[bytes], strip_sizes: list[int], strip_rows: int, shape: tuple[int, int, int], others: list[Field]
+) -> Iterator[bytes]:
+    height, width, channels = shape
+    *offsets, end = accumulate(strip_sizes, initial=8)
     own = [
         (WIDTH, _LONG, [width]),
         (HEIGHT, _LONG, [height]),
-        (BITS, _SHORT, [8, 8, 8]),
-        (COMPRESSION, _SHORT, [_DEFLATE]),
-        (PHOTOMETRIC, _SHORT, [_RGB]),
         (STRIP_OFFSETS, _LONG, offsets),
-        (CHANNELS, _SHORT, [3]),
+        (CHANNELS, _SHORT, [channels]),
         (STRIP_ROWS, _LONG, [strip_rows]),
-        (STRIP_BYTES, _LONG, [len(strip) for strip in strips]),
+        (STRIP_BYTES, _LONG, strip_sizes),
         (PLANAR, _SHORT, [1]),
     ]
     yield SIGNATURES[0] + struct.pack("<I", end + end % 2)
-    yield from strips
-    yield bytes(end % 2) + _directory(sorted([*own, *extra], key=lambda field: field[0]), end + end % 2)
+    yield from data
+    yield bytes(end % 2) + _directory(sorted([*own, *others], key=lambda field: field[0]), end + end % 2)
+
+
+def _byte_order(content: bytes) -> str:
+    if content[:4] not in ALL_SIGNATURES:
+        raise ValueError("not a TIFF file")
+    return "<" if content[:2] == b"II" else ">"
 
 
 def _tags(content: bytes) -> Tags:
@@ -112,11 +210,11 @@ def _tags(content: bytes) -> Tags:
 
 
 def _is_plain(tags: Tags) -> bool:
-    channels, planar, compression, photometric = (
-        tags.get(tag, (1,))[0] for tag in (CHANNELS, PLANAR, COMPRESSION, PHOTOMETRIC)
+    channels, planar, coding, photometric, sample_format = (
+        tags.get(tag, (1,))[0] for tag in (CHANNELS, PLANAR, COMPRESSION, PHOTOMETRIC, SAMPLE_FORMAT)
     )
-    interleaved_bytes = set(tags.get(BITS, ())) == {8} and 1 in (channels, planar)
-    return interleaved_bytes and compression in (_RAW, _DEFLATE, _OLD_DEFLATE) and photometric <= _INDEXED
+    unsigned = set(tags.get(BITS, ())) == {8} or (set(tags.get(BITS, ())) == {16} and sample_format == 1)
+    return unsigned and 1 in (channels, planar) and coding in _DECODERS and photometric <= _INDEXED
 
 
 def _pieces(tags: Tags) -> tuple[Sequence[int], Sequence[int]]:

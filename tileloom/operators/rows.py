@@ -45,7 +45,7 @@ def map_rows(rows: DataFrame, step: Step, adds: str = "", drops: Sequence[str] =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
-            yield from _to_batches(step(row for batch in batches for row in batch.to_pylist()), arrow_schema)
+            yield from to_batches(step(row for batch in batches for row in batch.to_pylist()), arrow_schema)
         finally:
             flush_logs()
 
@@ -144,7 +144,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0
     for row in rows:

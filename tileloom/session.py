@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tileloom.folders import Folder, OwnFolder
 from tileloom.store import Store
@@ -56,6 +57,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, made without a Python worker. Integers become BIGINT."""
+    literals = [F.lit(value).cast("bigint") if type(value) is int else F.lit(value) for value in values.values()]
+    return spark.range(1, numPartitions=1).select(literals).toDF(*values)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

@@ -86,6 +86,13 @@ class Store:
             filesystem, folder = self._locate(path)
             return filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
+    def file_sizes(self) -> dict[str, int]:
+        """All files of the store by their path."""
+        with self.logged("list", "/"):
+            filesystem, folder = self._locate("/")
+            found = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
+        return {f"/{file.path.removeprefix(folder)}": file.size for file in found if file.is_file}
+
     def random_access(self, path: str) -> pa.NativeFile:
         with self.logged("open", path):
             filesystem, source = self._locate(path)
