@@ -34,21 +34,30 @@ class Grid:
 
 def tile_grid(edge: str) -> Column:
     """A struct of the tiles' `side` and their starts `ys` and `xs`; null if the overlap leaves no step."""
+    return F.expr(grid_sql(edge))
+
+
+def grid_sql(edge: str) -> str:
     grid = f"named_struct('side', {_side(edge)}, 'ys', {_starts('height', edge)}, 'xs', {_starts('width', edge)})"
-    return F.expr(f"if({_fits(edge)}, {grid}, NULL)")
+    return f"if({fits_sql(edge)}, {grid}, NULL)"
 
 
 def grid_fits(edge: str) -> Column:
-    return F.expr(_fits(edge))
+    return F.expr(fits_sql(edge))
+
+
+def fits_sql(edge: str) -> str:
+    one_tile = f"greatest(height, width) <= {_side(edge)}" if edge == "clamped" else "false"
+    return f"(height > 0 AND width > 0 AND overlap >= 0 AND (overlap < {_side(edge)} OR {one_tile}))"
 
 
 def tile_count(edge: str) -> Column:
-    return F.expr(f"if({_fits(edge)}, {_count('height', edge)} * {_count('width', edge)}, NULL)")
+    return F.expr(f"if({fits_sql(edge)}, {_count('height', edge)} * {_count('width', edge)}, NULL)")
 
 
 def tile_pixels(edge: str) -> Column:
     """The pixels of all tiles together, which is the work that a model has with the picture."""
-    return F.expr(f"if({_fits(edge)}, try_multiply({_length('height', edge)}, {_length('width', edge)}), NULL)")
+    return F.expr(f"if({fits_sql(edge)}, try_multiply({_length('height', edge)}, {_length('width', edge)}), NULL)")
 
 
 def _side(edge: str) -> str:
@@ -59,11 +68,6 @@ def _step(edge: str) -> str:
     return f"greatest({_side(edge)} - overlap, 1)"
 
 
-def _fits(edge: str) -> str:
-    one_tile = f"greatest(height, width) <= {_side(edge)}" if edge == "clamped" else "false"
-    return f"(height > 0 AND width > 0 AND overlap >= 0 AND (overlap < {_side(edge)} OR {one_tile}))"
-
-
 def _starts(axis: str, edge: str) -> str:
     if edge == "ragged":
         return f"sequence(0, {axis} - 1, {_step(edge)})"

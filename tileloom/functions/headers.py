@@ -22,13 +22,17 @@ def picture_header(content: str) -> Column:
 
     It is null unless the bytes start with a PNG, TIFF, JPEG or BMP header that gives the size.
     """
+    return F.expr(header_sql(content))
+
+
+def header_sql(content: str) -> str:
     parsed = f"""
         CASE WHEN startswith(bytes, X'89504E470D0A1A0A') AND substring(bytes, 13, 4) = binary('IHDR') THEN {_png()}
              WHEN substring(bytes, 1, 4) IN (X'49492A00', X'4D4D002A') THEN {_tiff()}
              WHEN startswith(bytes, X'FFD8') THEN {_jpeg()}
              WHEN startswith(bytes, binary('BM')) THEN {_bmp()} END"""
     checked = let("found", parsed, "if(found.width IS NULL OR found.height IS NULL, NULL, found)")
-    return F.expr(let("bytes", content, checked))
+    return let("bytes", content, checked)
 
 
 def file_extension(path: str) -> Column:

@@ -10,16 +10,30 @@ from tileloom.functions.sql import let
 
 def is_complete(pixels: str, height: str, width: str) -> Column:
     """Whether the bytes fill the declared shape exactly; never null."""
+    return F.expr(complete_sql(pixels, height, width))
+
+
+def complete_sql(pixels: str, height: str, width: str) -> str:
     filled = f"length({pixels}) = try_multiply(bigint({height}) * {width}, 3)"
-    return F.expr(f"({height} > 0 AND {width} > 0 AND {filled}) IS TRUE")
+    return f"({height} > 0 AND {width} > 0 AND {filled}) IS TRUE"
 
 
 def crops(pixels: str, width: str, parts: str) -> Column:
     """The rectangles of a picture that a list of `part_top`, `part_left`, `part_height` and `part_width` names."""
+    return F.expr(crops_sql(pixels, width, parts))
+
+
+def crops_sql(pixels: str, width: str, parts: str) -> str:
     start = f"(part.part_top * {width} + part.part_left) * 3 + 1"
     lines = _join_lines("part.part_height", f"substring(bytes, {start} + line * {width} * 3, part.part_width * 3)")
     crop = f"if(part.part_width = {width}, substring(bytes, {start}, part.part_height * {width} * 3), {lines})"
-    return F.expr(let("bytes", pixels, f"transform({parts}, part -> {crop})"))
+    return let("bytes", pixels, f"transform({parts}, part -> {crop})")
+
+
+def padded(pixels: str, width: str, new_height: str, new_width: str) -> Column:
+    """A picture with black added below and to the right."""
+    line = f"rpad(substring(bytes, line * {width} * 3 + 1, {width} * 3), {new_width} * 3, X'00')"
+    return F.expr(let("bytes", pixels, _join_lines(new_height, line)))
 
 
 def stack_grey_lines(lines: str, top: str, height: str, width: str) -> Column:
