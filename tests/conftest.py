@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import write_rows, write_tables
 from tileloom.session import build_session
+from tileloom.sources.tables import stream_table
 from tileloom.workspace import Workspace
 
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
     session = build_session("local[4,2]", conf)
@@ -65,3 +67,17 @@ def root(tmp_path):
 @pytest.fixture
 def workspace(spark, root):
     return Workspace(spark, root)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put rows into a table's inbox, and get the stream of that inbox. Each file is a second newer than the last."""
+
+    def put(name, rows):
+        inbox = tmp_path / "inbox" / name
+        number = len(list(inbox.glob("*")))
+        write_rows(inbox / f"{number}.parquet", name, rows)
+        os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
+        return stream_table(spark, str(inbox), name)
+
+    return put

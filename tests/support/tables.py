@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
@@ -12,7 +14,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tileloom.sinks.table import Table
 from tileloom.sources.tables import SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -76,12 +77,15 @@ def stored_files(root: str) -> dict[str, Path]:
     return {name: path for name, path in files.items() if not name.startswith(("/tables/", "/checkpoints/", "/logs/"))}
 
 
-def spoil_other_buckets(table: Table, condition: str) -> int:
-    """Make the files of all buckets without such rows unreadable, so that reading them fails. Returns their number."""
-    paths = list(Path(table.folder.root.removeprefix("file:")).glob("*/*/*.parquet"))
-    with duckdb.connect() as database:
-        needed = {path.parent.name for path in paths if database.sql(f"FROM '{path}' WHERE {condition}").fetchall()}
-    return sum(bool(path.write_bytes(b"spoiled for the test")) for path in paths if path.parent.name not in needed)
+@contextmanager
+def history_unreadable(root: str, pattern: str = "*/commit=*/**/*.parquet") -> Iterator[None]:
+    """Within the block, reading any of the tables' present files fails or gives wrong bytes."""
+    contents = {path: path.read_bytes() for path in Path(root, "tables").glob(pattern)}
+    for path in contents:
+        path.write_bytes(b"spoiled for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def assert_same(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import plain, plain_mosaics
 from tests.support.awkward_tables import tile
@@ -16,6 +17,7 @@ from tileloom.plans import mosaics
 from tileloom.settings import ModelSettings, Settings
 from tileloom.sinks.table import Table
 from tileloom.sources.tables import read_table
+from tileloom.streaming.mosaics import merged_blocks
 
 MODES = {mosaics.blend_gaussian: "gaussian", mosaics.blend_average: "average", mosaics.blend_overwrite: "none"}
 
@@ -128,18 +130,19 @@ def test_merging_later_attempts(spark, data_dir):
 
 def test_a_stopped_merge_is_completed_and_a_repeated_one_changes_nothing(spark, awkward_dir, workspace, monkeypatch):
     attempts = read_table(spark, awkward_dir, "tiles")
-    blocks = mosaics.merge_tiles(attempts.where("attempt = 1"), workspace)
+    mosaics.merge_tiles(attempts.where("attempt = 1"), workspace)
 
     def stop(*arguments, **options):
-        raise KeyboardInterrupt
+        raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Table, "upsert", stop)
         mosaics.merge_tiles(attempts, workspace)
-    assert_same(blocks.read().select(*mosaics.BLOCK_SUMMARY), block_rows(current_tiles(awkward_dir, 1)))
+    assert_same(merged_blocks(workspace).select(*mosaics.BLOCK_SUMMARY), block_rows(current_tiles(awkward_dir, 1)))
 
+    blocks, table = mosaics.merge_tiles(attempts, workspace), workspace.table("merged_blocks")
+    assert_same(blocks.select(*mosaics.BLOCK_SUMMARY), block_rows(current_tiles(awkward_dir)))
+    assert blocks.where("sha2(pixels, 256) != sha256").isEmpty()
+    assert {row["mosaic_id"] for row in collected(table.appended_since(1))} == {1, 4, 5}
     mosaics.merge_tiles(attempts, workspace)
-    assert_same(blocks.read().select(*mosaics.BLOCK_SUMMARY), block_rows(current_tiles(awkward_dir)))
-    assert {row["mosaic_id"] for row in collected(blocks.appended_since(1))} == {1, 4, 5}
-    mosaics.merge_tiles(attempts, workspace)
-    assert blocks.appended_since(2).isEmpty()
+    assert table.appended_since(2).isEmpty()

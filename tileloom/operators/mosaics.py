@@ -26,6 +26,7 @@ from tileloom.settings import Settings
 
 BLOCK = 256
 BLOCK_KEY = ["mosaic_id", "block_y", "block_x"]
+BLOCK_SUMMARY = [*BLOCK_KEY, "height", "width", "sample_sum", "sha256"]
 
 # A block can be halved this often before it needs its neighbours.
 LEVELS_PER_PASS = BLOCK.bit_length() - 1
@@ -99,6 +100,14 @@ def blend_planned(pieces: DataFrame, plan: DataFrame, blending: str, sigma_ratio
     return _map_blocks(pieces, plan, partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio))
 
 
+def paste_patches(patches: DataFrame) -> DataFrame:
+    """Blocks from patches that lie within one block each and know their `mosaic_height` and `mosaic_width`."""
+    keyed = with_block_sizes(patches.selectExpr("*", *(f"int({axis} div {BLOCK}) AS block_{axis}" for axis in "yx")))
+    paste, drops = partial(_blend_block, blending="none", sigma_ratio=None), ["y", "x", "block_height", "block_width"]
+    blocks = map_groups(keyed, BLOCK_KEY, [], paste, "sample_sum BIGINT", drops)
+    return blocks.withColumn("sha256", F.sha2("pixels", 256))
+
+
 def enhance_and_blend(attempts: DataFrame, settings: Settings) -> DataFrame:
     """Like `blend_attempts` after running the model on each tile, in the task that reads it.
 
@@ -123,13 +132,18 @@ def enhance_and_blend(attempts: DataFrame, settings: Settings) -> DataFrame:
         layers = dict.fromkeys(("before", "pixels"), settings.blending)
         block, (before, after) = blend_pieces(map(counted, pieces), layers, settings.sigma_ratio)
         counts["samples"] = 3 * int(covered.sum())
-        yield {**_with_pixels(block, after), **raster.moments(before, after), **counts}
+        yield {**with_pixels(block, after), **raster.moments(before, after), **counts}
 
     tiles = promising_attempts(spread(attempts, *TILE_KEY))
     pieces = tile_pieces(map_rows(tiles, infer, "before BINARY, failed BOOLEAN"), ("before", "pixels"))
     return _map_current_blocks(pieces, current_places(attempts), step, raster.MOMENT_COLUMNS, "failed_tiles BIGINT")
 
 
+def with_pixels(row: Row, image: np.ndarray) -> Row:
+    height, width, _ = image.shape
+    return {**row, "height": height, "width": width, "pixels": image.tobytes(), "sample_sum": raster.sample_sum(image)}
+
+
 def is_first_piece(piece: Row) -> bool:
     """True for exactly one piece of each tile, which lets blocks count things per tile."""
     return piece["part_top"] == piece["part_left"] == 0
@@ -259,7 +273,7 @@ def read_window(blocks: DataFrame, top: int, left: int, height: int, width: int)
         for block in chain([first], group) if first["pixels"] is not None else ():
             place = block["block_y"] * BLOCK, block["block_x"] * BLOCK, block["height"], block["width"]
             canvas.add(*place, raster.as_image(block["pixels"], block["width"])[canvas.visible(*place)])
-        yield _with_pixels(first, canvas.finish())
+        yield with_pixels(first, canvas.finish())
 
     drops = ["block_y", "block_x", "window_height", "window_width"]
     pasted = map_groups(windows.join(under, "mosaic_id", "left"), ["mosaic_id"], [], paste, "sample_sum BIGINT", drops)
@@ -284,11 +298,11 @@ def next_overviews(blocks: DataFrame, smallest_side: int) -> DataFrame:
                 y, x = block["block_y"] * BLOCK >> step, block["block_x"] * BLOCK >> step
                 place = {"y": y, "x": x, "block_y": y // BLOCK, "block_x": x // BLOCK}
                 level = {"level": block["level"] + step, "mosaic_height": height, "mosaic_width": width}
-                yield _with_pixels({**block, **place, **level}, image)
+                yield with_pixels({**block, **place, **level}, image)
 
     def paste(patches: Iterator[Row]) -> Iterator[Row]:
         block, (image,) = blend_pieces(patches, {"pixels": "none"})
-        yield _with_pixels(block, image)
+        yield with_pixels(block, image)
 
     sources = blocks.select(*BLOCK_KEY, "level", "mosaic_height", "mosaic_width", "height", "width", "pixels")
     patches = with_block_sizes(map_rows(sources, shrink, "y INT, x INT"))
@@ -349,14 +363,9 @@ def _map_current_blocks(pieces: DataFrame, places: DataFrame, step: Step, *adds:
     return _map_blocks(rows, plan_blocks(places), lambda block: step(announced(block)), *adds, within_tile=order)
 
 
-def _blend_block(pieces: Iterator[Row], blending: str, sigma_ratio: float) -> Iterator[Row]:
+def _blend_block(pieces: Iterator[Row], blending: str, sigma_ratio: float | None) -> Iterator[Row]:
     block, (image,) = blend_pieces(pieces, {"pixels": blending}, sigma_ratio)
-    yield _with_pixels(block, image)
-
-
-def _with_pixels(row: Row, image: np.ndarray) -> Row:
-    height, width, _ = image.shape
-    return {**row, "height": height, "width": width, "pixels": image.tobytes(), "sample_sum": raster.sample_sum(image)}
+    yield with_pixels(block, image)
 
 
 def _place_in_block(piece: Row) -> tuple[int, int]:

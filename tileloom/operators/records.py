@@ -24,9 +24,10 @@ def run_record(model: ModelSettings) -> Column:
         *("tile_size", "overlap", "blending", "num_tiles"),
         F.expr("round(model_seconds, 3) AS inference_time_sec"),
         F.expr("round(total_seconds, 3) AS total_time_sec"),
-        F.lit(model.name).alias("model"),
+        F.lit(model.network if model.name == "onnx" and model.network else model.name).alias("model"),
         F.lit(model.name == "filter").alias("use_mock"),
         F.expr("struct(psnr_db, ssim) AS metrics"),
+        iso_utc("arrived_at").alias("arrived_at_utc"),
         iso_utc("current_timestamp()").alias("processed_at_utc"),
         *("sha256", "error", "local_fallback"),
     )

@@ -54,10 +54,10 @@ def merge_records(batch: DataFrame, workspace: Workspace) -> Table:
     """
     history, current = workspace.table("record_history"), workspace.table("current_records")
     batch = batch.select("image_id", *_WINNER)
-    history.append(batch.join(history.matching(batch, "record_id"), "record_id", "left_anti"))
+    history.append(batch.join(history.read_or_empty(batch), "record_id", "left_anti"))
     news = history.appended_since(current.mark or 0).selectExpr("*", "1L AS runs", "processed_at AS first_processed_at")
     merged = (
-        news.unionByName(current.matching(news, "image_id"))
+        news.unionByName(current.read_or_empty(news).join(news.select("image_id"), "image_id", "left_semi"))
         .groupBy("image_id")
         .agg(
             F.max(F.struct(*_WINNER)).alias("winner"),

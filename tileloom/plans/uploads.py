@@ -134,8 +134,7 @@ def accept(uploads: DataFrame, workspace: Workspace, settings: Settings) -> Data
     jobs = jobs.withColumn("status", F.expr("if(store_error IS NULL, status, 'store_error')"))
 
     entries = jobs.where(queued).select("job_id", "stored_path", "filename", "params", "uploaded_at")
-    queue = workspace.table("job_queue")
-    queue.append(entries.join(queue.matching(entries, "job_id"), "job_id", "left_anti"), bucket_by=["job_id"])
+    workspace.table("job_queue").upsert(entries, ["job_id"])
     refused = jobs.where(~queued).selectExpr("job_id", "filename", "params", "status AS reason", "store_error")
     workspace.table("refused_uploads").upsert(refused, ["job_id"])
     return jobs.select("job_id", "status", "size_bytes", "stored_path", "file_sha256")

@@ -17,12 +17,16 @@ RESULT_RETENTION = 3600
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Which model enhances the tiles; `tileloom.models.registry` lists the names."""
+    """Which model enhances the tiles; `tileloom.models.registry` lists the names.
+
+    `network` names the row of the table `model_files` that `enhance_images_pretrained` runs.
+    """
 
     name: str = "filter"
     path: str | None = None
     device: str = "cpu"
     batch_size: int = 2
+    network: str | None = None
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:

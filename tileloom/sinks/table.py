@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +20,13 @@ from tileloom.folders import Folder, OwnFolder
 
 # A boolean column of this name marks the rows of an upsert whose keys leave the table.
 DELETED = "_deleted"
-_BUCKET = "key_bucket"
 
-# Upserts are folded into one folder once a reader would have to combine more than this many.
+# Upserts are folded into one folder at this version and then whenever the version has doubled. So the rewriting
+# that falls to one change does not grow with the table.
 COMPACT_AFTER = 32
 
 # Pixels gain nothing from dictionaries or statistics, and a few rows of them already fill a page.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {
         "parquet.enable.dictionary#pixels": "false",
         "parquet.column.statistics.enabled#pixels": "false",
@@ -45,8 +45,6 @@ class _Commit:
     keys: list[str]
     file_format: str
     schema: dict
-    bucket_by: Sequence[str] = ()
-    buckets: int = 0
 
 
 class Table:
@@ -54,9 +52,6 @@ class Table:
 
     A change may carry a `mark`, a number that only grows, such as the id of a stream's batch. A change
     whose mark the table has already reached is skipped, which makes repeating it harmless.
-
-    If the first change names columns in `bucket_by`, the table is partitioned by their hash for good, in two
-    buckets for every core, and Spark skips the buckets that a lookup does not need.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
@@ -92,42 +87,41 @@ class Table:
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None, **options: Any
     ) -> None:
-        """Add rows. The `options` are those of Spark's writer, `file_format` and `bucket_by`."""
+        """Add rows. The `options` are `file_format` and those of Spark's writer."""
         if not self.has_reached(mark):
             self._write(rows, replaces=False, mark=mark, partition_by=partition_by, **options)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: int | None = None, **options: Any) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: int | None = None) -> None:
         """Insert, replace or delete one row per key."""
         if self.has_reached(mark):
             return
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._write(rows, replaces=False, mark=mark, keys=keys, **options)
-        if len(self._live_commits(self.version)) > COMPACT_AFTER:
+        self._write(rows, replaces=False, mark=mark, keys=keys)
+        if (version := self.version) >= COMPACT_AFTER and version.bit_count() == 1:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned rows."""
-        return self._read(F.lit(True))
+        commits = self._live_commits(self.version)
+        if not commits:
+            raise FileNotFoundError(f"no table at {self.folder.root}")
+        rows, keys = self._scan(commits), commits[-1].keys
+        if keys and len(commits) > 1:
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc("commit"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        if keys:
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        return rows.drop("commit", "_age", DELETED)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` before its first change."""
         return self.read() if self.version else like.where("false")
 
-    def matching(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """The table's rows whose keys occur in `rows`. Of a table with buckets, only those of the keys are read."""
-        if not self.version:
-            return rows.where("false")
-        wanted, last, needed = rows.select(*keys).distinct(), self._commit(self.version), F.lit(True)
-        if last.buckets:
-            numbers = rows.agg(F.collect_set(_bucket(last.bucket_by, last.buckets))).first()[0]
-            needed = F.col(_BUCKET).isin(numbers)
-        return self._read(needed).join(wanted, list(keys), "left_semi")
-
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after an earlier version."""
         commits = [self._commit(later) for later in range(version + 1, self.version + 1)]
-        return self._scan(commits).drop("commit", _BUCKET)
+        return self._scan(commits).drop("commit")
 
     def drop_superseded(self, version: int | None = None) -> None:
         """Remove the folders that this object wrote and that the given or current version no longer reads."""
@@ -135,18 +129,6 @@ class Table:
         for written in [written for written in self._own_folders if commits and written < commits[0].version]:
             self._own_folders.pop(written).remove()
 
-    def _read(self, condition: Column) -> DataFrame:
-        commits = self._live_commits(self.version)
-        if not commits:
-            raise FileNotFoundError(f"no table at {self.folder.root}")
-        rows, keys = self._scan(commits).where(condition), commits[-1].keys
-        if keys and len(commits) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        if keys:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.drop("commit", "_age", DELETED, _BUCKET)
-
     def _write(
         self,
         rows: DataFrame,
@@ -154,26 +136,21 @@ class Table:
         mark: int | None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
         file_format: str = "parquet",
         **options: Any,
     ) -> None:
-        version, buckets = self.version + 1, 2 * self.spark.sparkContext.defaultParallelism if bucket_by else 0
-        if version > 1:
-            bucket_by, buckets = self._commit(version - 1).bucket_by, self._commit(version - 1).buckets
-        if buckets:
-            rows = rows.withColumn(_BUCKET, _bucket(bucket_by, buckets)).hint("rebalance", _BUCKET)
-            partition_by = [_BUCKET]
+        version = self.version + 1
         data = OwnFolder(self.folder, f"commit={version:010d}")
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options)
+        writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format], **options)
         writer.partitionBy(*partition_by).save(data.folder.root)
         mark = self.mark if mark is None else mark
         schema = rows.schema.jsonValue()
-        commit = _Commit(version, data.name, replaces, mark, list(keys), file_format, schema, bucket_by, buckets)
+        commit = _Commit(version, data.name, replaces, mark, list(keys), file_format, schema)
         self.folder.create(_commit_path(version), json.dumps(asdict(commit)).encode())
         self._commits[version], self._own_folders[version] = commit, data
         # The version just superseded stays for readers that are still at it.
-        self.drop_superseded(version - 1)
+        if version > 1 and self._commit(version - 1).replaces:
+            self.drop_superseded(version - 1)
 
     def _commit(self, version: int) -> _Commit:
         if version not in self._commits:
@@ -196,9 +173,5 @@ class Table:
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
-def _bucket(columns: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.hash(*(F.col(name).cast("string") for name in columns)), buckets)
-
-
 def _commit_path(version: int) -> str:
     return f"/_commits/{version:010d}.json"

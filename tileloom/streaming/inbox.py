@@ -38,10 +38,10 @@ class Inbox:
         found = one_per_key(rows.select("*", identity).join(lookup_side(lacking), "identity"), ["identity"])
         return found.withColumn("copy", F.expr("explode(sequence(delivered + 1, due))")).select(rows.columns)
 
-    def deliver(self, rows: DataFrame, files: int = 1) -> None:
-        """Add rows, in at least so many files if there are enough of them."""
+    def deliver(self, rows: DataFrame, files: int = 1, even_none: bool = False) -> None:
+        """Add rows, in at least so many files if there are enough of them. `even_none` makes a batch in any case."""
         count = rows.count()
-        if count or not self.folder.exists("/"):
+        if count or even_none or not self.folder.exists("/"):
             writer = rows.write.options(maxRecordsPerFile=ceil(count / files), **SMALL_ROW_GROUPS)
             writer.parquet(OwnFolder(self.folder, "delivery").folder.root)
 

@@ -1,7 +1,7 @@
 """Services on the stream of queue events.
 
-Events arrive days late and none may be lost, so there are no watermarks here. Where results expire, the
-clock is the latest `ts` read so far.
+Events arrive days late and none is dropped for that. What a service knows of each job lies in Spark's state
+store, so a batch costs what its own jobs do, however long the history. The clock is the latest `ts` read so far.
 """
 
 from __future__ import annotations
@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import HOUR, micros_between, period_number, seconds_later
-from tileloom.operators.events import (
-    FINAL_STATES,
-    latest_events,
-    present,
-    run_marks,
-    runs,
-    with_user_status,
-)
-from tileloom.plans.jobs import job_results
-from tileloom.session import checkpoint
+from tileloom.operators.events import FINAL_STATES, latest_events, with_user_status
+from tileloom.operators.rows import one_per_key
 from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
-from tileloom.sinks.table import DELETED
 from tileloom.sources.tables import read_table
-from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
+from tileloom.streaming.retention import result_changes
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start_stateful, start_upserts
+from tileloom.streaming.timeouts import alert_changes
 from tileloom.workspace import Workspace
 
 # An ending that comes later than this after the upload is not counted as its answer.
@@ -64,64 +57,41 @@ def serve_timeout_alerts(
 ) -> StreamingQuery:
     """Alert on every run that passes the time limit, even if its job falls silent.
 
-    A batch works out the runs of its own jobs again, from their buckets of the history, so a late event that shows
-    a timely end withdraws its alert. Apart from those it looks only at the open runs that still have time left.
+    A timer raises the alert. A late event that shows a timely end withdraws it, however many days have passed.
     """
-    marks, running, alerts, clock = map(workspace.table, ("run_marks", "running", "timeout_alerts", "queue_clock"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if clock.has_reached(batch_id):
-            return
-        times = batch.select("ts").union(clock.read_or_empty(batch.select("ts")))
-        marks.append(run_marks(batch).distinct(), mark=batch_id, bucket_by=["job_id"])
-        jobs = run_marks(batch).select("job_id")
-        own = runs(marks.matching(jobs, "job_id")).select("job_id", "event_id", "started_at", "ended_at")
-        others = running.read_or_empty(own).join(jobs.distinct(), "job_id", "left_anti")
-        judged = own.union(others).withColumn("deadline", seconds_later("started_at", limit))
-        judged = checkpoint(judged.withColumn("in_time", F.coalesce("ended_at", present(times)) <= F.col("deadline")))
-        alert = ["event_id", "job_id", "started_at", "deadline", "ended_at IS NULL AS still_open"]
-        alerts.upsert(judged.selectExpr(*alert, f"in_time AS {DELETED}"), ["event_id"], batch_id)
-        running.replace(judged.where("ended_at IS NULL AND in_time").select(own.columns), mark=batch_id)
-        clock.replace(times.agg(F.max("ts").alias("ts")), mark=batch_id)
-
-    return start(events, "timeout_alerts", on_batch, workspace, schedule)
+    return start_upserts(alert_changes(events, limit), "timeout_alerts", ["event_id"], workspace, schedule)
 
 
 def live_results_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_live_results` and return the results that have not expired at the end."""
     workspace = Workspace(spark, output_root)
     replay_in_order(serve_live_results, workspace, data_dir, "job_events")
-    return live_results(workspace)
+    return workspace.table("live_results").read()
 
 
 def serve_live_results(
     events: DataFrame, workspace: Workspace, retention: int = RESULT_RETENTION, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep the latest event of each job for the retention time, for `live_results` to serve.
+    """Keep the table `live_results` of the jobs that ended within the retention time.
 
-    Anything older is forgotten entirely. That is safe: a late event is either too old to be kept itself,
-    or newer than all that was forgotten.
+    State and table both hold only that last stretch of time. The table is replaced and not added to, so the text
+    of an expired result also leaves the files that this run wrote.
     """
-    recent = workspace.table("recent_events")
+    table = workspace.table("live_results")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.select("job_id", "ts", "event_id", "state", "result")
-        known = known.unionByName(recent.read_or_empty(known))
-        unexpired = known.where(seconds_later("ts", retention) > present(known))
-        recent.replace(latest_events(unexpired, "result").drop("first_seen_at"), mark=batch_id)
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.withColumn("age", F.lit(0)).union(table.read_or_empty(changes).withColumn("age", F.lit(1)))
+        table.replace(one_per_key(rows, ["job_id"], "age").where("state IS NOT NULL").drop("age"), mark=batch_id)
 
-    return start(events, "recent_events", on_batch, workspace, schedule)
-
-
-def live_results(workspace: Workspace, retention: int = RESULT_RETENTION) -> DataFrame:
-    return job_results(workspace.table("recent_events").read(), retention)
+    changes = result_changes(events, retention)
+    return start_stateful(changes, "live_results", apply, workspace, schedule, one_pass=True)
 
 
 def upload_turnaround_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay uploads and events through `serve_turnarounds` and return how long each user waited."""
     workspace = Workspace(spark, output_root)
     replay(serve_turnarounds, workspace, data_dir, "uploads", "job_events", unread=("content", "result"))
-    return workspace.table("turnarounds").read().drop("event_id")
+    return workspace.table("turnarounds").read()
 
 
 def serve_turnarounds(
@@ -129,44 +99,26 @@ def serve_turnarounds(
 ) -> StreamingQuery:
     """Join the two streams to find each upload's earliest ending; either side may arrive first.
 
-    No state is held between batches. Endings whose upload is not known yet wait in a table, without their copies,
-    until it comes. Both tables have buckets by job, and a batch reads only its own. The join key includes a period
-    of time, so that the events of one very busy job are spread over tasks.
+    The two meet in Spark's state under the job and a period of time as long as the limit. An ending is filed under
+    its own period and the one before, so the upload's key gets all that may answer it, and a very busy job's
+    endings are spread over many keys.
     """
-    table, unmatched = workspace.table("turnarounds"), workspace.table("unmatched_endings")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if unmatched.has_reached(batch_id):
-            return
-        news = checkpoint(batch.distinct())
-        arrived, endings = news.where("uploaded_at IS NOT NULL"), news.where("uploaded_at IS NULL")
-        jobs = checkpoint(arrived.union(table.matching(news, "job_id").select(news.columns)))
-        claimed = checkpoint(unmatched.matching(arrived, "job_id"))
-        answers = jobs.unionByName(_endings_in_time(jobs, endings.unionByName(claimed)))
-        table.upsert(_earliest_endings(answers), ["job_id"], batch_id, bucket_by=["job_id"])
-        waiting = endings.join(jobs, "job_id", "left_anti")
-        changes = waiting.unionByName(claimed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-        unmatched.upsert(changes, ["job_id", "event_id"], batch_id, bucket_by=["job_id"])
-
-    final = events.where(F.col("state").isin(*FINAL_STATES))
-    final = final.selectExpr("job_id", "event_id", "state AS end_state", "ts AS ended_at")
-    both = uploads.select("job_id", "uploaded_at").unionByName(final, allowMissingColumns=True)
-    return start(both, "turnarounds", on_batch, workspace, schedule)
-
-
-def _endings_in_time(jobs: DataFrame, endings: DataFrame) -> DataFrame:
-    first = period_number("uploaded_at", TURNAROUND_LIMIT)
-    waiting = jobs.select("job_id", "uploaded_at").distinct().withColumn("period", F.explode(F.array(first, first + 1)))
-    endings = endings.drop("uploaded_at").withColumn("period", period_number("ended_at", TURNAROUND_LIMIT))
-    in_time = F.col("ended_at").between(F.col("uploaded_at"), seconds_later("uploaded_at", TURNAROUND_LIMIT))
-    return waiting.join(endings, ["job_id", "period"]).where(in_time).drop("period")
-
-
-def _earliest_endings(answers: DataFrame) -> DataFrame:
-    ending = "min(struct(ended_at, event_id, end_state)) FILTER (WHERE ended_at IS NOT NULL) AS ending"
-    return (
-        answers.groupBy("job_id", "uploaded_at")
-        .agg(F.expr(ending))
-        .select("job_id", "uploaded_at", "ending.end_state", "ending.ended_at", "ending.event_id")
+    posted = uploads.select("job_id", period_number("uploaded_at", TURNAROUND_LIMIT).alias("period"), "uploaded_at")
+    period = period_number("ts", TURNAROUND_LIMIT)
+    endings = events.where(F.col("state").isin(*FINAL_STATES)).select(
+        "job_id",
+        F.explode(F.array(period - 1, period)).alias("period"),
+        F.struct("ts", "event_id", "state").alias("ending"),
+    )
+    deadline = seconds_later("uploaded_at", TURNAROUND_LIMIT)
+    in_time = F.filter("endings", lambda ending: ending["ts"].between(F.col("uploaded_at"), deadline))
+    turnarounds = (
+        posted.unionByName(endings, allowMissingColumns=True)
+        .groupBy("job_id", "period")
+        .agg(F.min("uploaded_at").alias("uploaded_at"), F.collect_set("ending").alias("endings"))
+        .where("uploaded_at IS NOT NULL")
+        .withColumn("ending", F.array_min(in_time))
+        .selectExpr("job_id", "uploaded_at", "ending.state AS end_state", "ending.ts AS ended_at")
         .withColumn("seconds", micros_between("uploaded_at", "ended_at") / 1_000_000)
     )
+    return start_upserts(turnarounds, "turnarounds", ["job_id"], workspace, schedule)

@@ -1,4 +1,4 @@
-"""Services that process pictures and tiles as they arrive."""
+"""Services that process pictures as they arrive. No batch reads a table that earlier ones wrote."""
 
 from __future__ import annotations
 
@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tileloom.operators.rows import without_keys
-from tileloom.plans.enhancement import inspected_files
-from tileloom.plans.mosaics import BLOCK_SUMMARY
+from tileloom.functions import paths
+from tileloom.plans.enhancement import RUN_KEY, inspected_files
 from tileloom.plans.uploads import accept_and_process
 from tileloom.session import checkpoint
 from tileloom.settings import DEFAULT_SETTINGS, Settings
-from tileloom.sinks.mosaics import merge_tiles
-from tileloom.sources.files import passed_over_files, stream_folder
+from tileloom.sources.files import passed_over_files, read_files, stream_folder
 from tileloom.streaming.inbox import Inbox
-from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start
+from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, start, start_stateful
+from tileloom.streaming.state import first_arrivals
 from tileloom.workspace import Workspace
 
 # The newest version of each picture is stored in this folder, in place of a date.
@@ -36,15 +35,15 @@ def process_uploads_stream(spark: SparkSession, data_dir: str, output_root: str
 def serve_uploads(
     uploads: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Accept and process each arriving upload once, however often and late it is sent."""
-    outcomes = workspace.table("upload_outcomes")
+    """Accept and process each arriving upload once, however often and late it is sent.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not outcomes.has_reached(batch_id):
-            unseen = without_keys(batch, checkpoint(outcomes.matching(batch, "job_id").select("job_id")))
-            outcomes.append(accept_and_process(unseen, workspace, settings), mark=batch_id, bucket_by=["job_id"])
+    The ids of all jobs so far lie in Spark's state store.
+    """
+
+    def on_batch(unseen: DataFrame, batch_id: int) -> None:
+        workspace.table("upload_outcomes").append(accept_and_process(unseen, workspace, settings), mark=batch_id)
 
-    return start(uploads, "upload_outcomes", on_batch, workspace, schedule)
+    return start_stateful(first_arrivals(uploads, "job_id"), "upload_outcomes", on_batch, workspace, schedule, "append")
 
 
 def enhance_images_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -55,42 +54,42 @@ def enhance_images_stream(spark: SparkSession, data_dir: str, output_root: str |
 
 
 def latest_pictures(workspace: Workspace) -> DataFrame:
-    latest = workspace.table("latest_pictures").read()
+    """Each image id's counts of `files` and `rejected_files`, and the measures of its newest good file."""
+    latest = _per_image(workspace.table("latest_pictures").read())
     return latest.select("image_id", "files", "rejected_files", "winner.*").drop("arrived_at")
 
 
 def serve_latest_pictures(
     files: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep the enhanced version of the newest good file of every image id. Older and bad files replace nothing."""
+    """Keep the enhanced version of the newest good file of every image id. Older and bad files replace nothing.
+
+    Whether a file is good shows only after its batch has decoded it, too late for Spark's state. So a batch asks
+    the stored record of each of its image ids which file is in place, and appends its own counts and winners.
+    """
     latest, quarantine = workspace.table("latest_pictures"), workspace.table("quarantined_files")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if latest.has_reached(batch_id):
             return
-        folder = F.lit(LATEST_FOLDER).alias("run_date")
-        known = checkpoint(latest.matching(batch, "image_id")) if latest.version else None
-        # A file that is older than the stored winner is never enhanced, but must be judged all the same.
-        doubtful = None if known is None else known.select("image_id", folder)
-        with inspected_files(batch.select("*", folder), settings, doubtful) as inspection:
+        batch = batch.withColumn("run_date", F.lit(LATEST_FOLDER))
+        in_place = _files_in_place(batch, workspace, settings)
+        # A file that is older than the one in place is never enhanced, but must be judged all the same.
+        with inspected_files(batch, settings, doubtful=in_place) as inspection:
             winners = inspection.winners()
-            if known is not None:
-                is_newer = "winner IS NULL OR (arrived_at, file_id) > (winner.arrived_at, winner.file_id)"
-                winners = winners.join(known, "image_id", "left").where(is_newer).select(winners.columns)
+            # The file in place is done again if this very batch put it there and was then stopped.
+            is_due = "stored IS NULL OR (arrived_at, file_id) >= (stored.arrived_at_utc, stored.file_id)"
+            winners = winners.join(in_place, RUN_KEY, "left").where(is_due).select(winners.columns)
             results = inspection.enhance(winners, workspace)
         rejects = inspection.rejects(winners, results)
         quarantine.append(rejects, mark=batch_id)
 
-        changes = [
+        news = [
             inspection.verdicts.selectExpr("image_id", "1L AS files", "0L AS rejected_files"),
             rejects.selectExpr("image_id", "1L AS rejected_files"),
             results.selectExpr("image_id", "struct(arrived_at, file_id, num_tiles, psnr_db, ssim, sha256) AS winner"),
-            *([] if known is None else [known]),
         ]
-        totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
-        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes).groupBy("image_id")
-        merged = merged.agg(*totals, F.max("winner").alias("winner"))
-        latest.upsert(merged, ["image_id"], batch_id, bucket_by=["image_id"])
+        latest.append(_per_image(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), news)), mark=batch_id)
 
     return start(files, "latest_pictures", on_batch, workspace, schedule)
 
@@ -113,19 +112,15 @@ def watch_folder(
         query.stop()
 
 
-def blend_tiles_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Replay the tiles through `serve_mosaics` and return the final blocks."""
-    workspace = Workspace(spark, output_root)
-    replay(serve_mosaics, workspace, data_dir, "tiles")
-    return workspace.table("merged_blocks").read().select(*BLOCK_SUMMARY)
-
-
-def serve_mosaics(
-    attempts: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, schedule: Schedule = AVAILABLE_NOW
-) -> StreamingQuery:
-    """Keep mosaics up to date while their tiles arrive late, repeated and redone. Merging twice changes nothing."""
+def _files_in_place(files: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
+    """The image ids that have a record in the store, with the arrival and id of the `stored` file."""
+    cores = workspace.spark.sparkContext.defaultParallelism
+    ids = files.select(RUN_KEY).distinct().repartition(cores).withColumn("path", paths.metadata_path(settings.layout))
+    stored = F.from_json(F.col("content").cast("string"), "arrived_at_utc TIMESTAMP, file_id BIGINT").alias("stored")
+    records = read_files(ids, workspace.store, "path").select(*RUN_KEY, stored)
+    return checkpoint(records.where("stored.arrived_at_utc IS NOT NULL"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_tiles(batch, workspace, settings)
 
-    return start(attempts, "merged_blocks", on_batch, workspace, schedule)
+def _per_image(news: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
+    return news.groupBy("image_id").agg(*totals, F.max("winner").alias("winner"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tileloom.functions.times import in_range
-from tileloom.session import ship_package, staged
+from tileloom.session import ship_package, shuffle_partitions, staged
 from tileloom.sources.tables import read_table
 from tileloom.streaming.inbox import Inbox
 from tileloom.workspace import Workspace
@@ -118,8 +118,7 @@ def start_upserts(
 def sized_for(*backlogs: DataFrame) -> Schedule:
     """Every partition of state costs files in every batch, so a backfill gets no more of them than its input has."""
     partitions = sum(rows.rdd.getNumPartitions() for rows in backlogs)
-    most = int(backlogs[0].sparkSession.conf.get(_SHUFFLE_PARTITIONS))
-    return Schedule(state_partitions=max(1, min(partitions, most)))
+    return Schedule(state_partitions=max(1, min(partitions, shuffle_partitions(backlogs[0].sparkSession))))
 
 
 def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str, unread: Sequence[str] = ()) -> None:
@@ -141,7 +140,8 @@ def replay_in_order(
 ) -> None:
     """Backfill a service in equal slices of the rows' arrival time. It is started after each slice to work it off.
 
-    `count_copies` is for services that count repeated rows each time.
+    `count_copies` is for services that count repeated rows each time. The last slice makes a batch even if it is
+    empty, which fires any timer that fell due just as an earlier run was stopped.
     """
     inbox, arrival = Inbox(workspace, _name(service), table), ARRIVAL_COLUMNS[table]
     backlog = read_table(workspace.spark, data_dir, table)
@@ -149,7 +149,7 @@ def replay_in_order(
     first, last = rows.selectExpr(*[f"nvl({end}(unix_micros({arrival})), 0)" for end in ("min", "max")]).first()
     cuts = [first + (last + 1 - first) * batch // REPLAY_BATCHES for batch in range(REPLAY_BATCHES + 1)]
     for begin, end in pairwise(cuts):
-        inbox.deliver(rows.where(in_range(arrival, begin, end)))
+        inbox.deliver(rows.where(in_range(arrival, begin, end)), even_none=end > last)
         run_to_end(service(inbox.stream(), workspace=workspace, schedule=schedule))
 
 
