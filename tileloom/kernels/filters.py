@@ -83,6 +83,15 @@ def enhance(image: np.ndarray) -> np.ndarray:
     return sharpen(median(image))
 
 
+# Each filter with the distance over which a sample can influence its result.
+BY_NAME = {
+    "median": (median, 1),
+    "blur": (blur, _BLUR_REACH),
+    "sharpen": (sharpen, _BLUR_REACH),
+    "enhance": (enhance, ENHANCE_REACH),
+}
+
+
 def _middle(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c))
 

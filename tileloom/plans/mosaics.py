@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from tileloom.functions import paths
 from tileloom.functions.quality import psnr, squared_error, ssim, total_moments
+from tileloom.kernels import filters
 from tileloom.operators import mosaics
+from tileloom.operators.comparison import compare_mosaics
+from tileloom.operators.halos import filter_blocks
 from tileloom.operators.levelling import level_brightness
-from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, LEVELS_PER_PASS
+from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, BLOCK_SUMMARY, LEVELS_PER_PASS
 from tileloom.operators.pictures import assemble_pictures, read_back
 from tileloom.operators.rows import without_keys
 from tileloom.operators.tiles import current_tiles
-from tileloom.session import checkpoint, scratch_folder
+from tileloom.session import checkpoint, scratch_folder, shuffle_partitions
 from tileloom.settings import DEFAULT_SETTINGS, Settings
 from tileloom.sinks.files import write_files
-from tileloom.sinks.mosaics import merge_tiles
+from tileloom.sinks.mosaics import MosaicVersions
 from tileloom.sources.tables import read_table
+from tileloom.streaming.mosaics import merge_tiles
 from tileloom.workspace import Workspace
 
-BLOCK_SUMMARY = [*BLOCK_KEY, "height", "width", "sample_sum", "sha256"]
-
 
 def blend_gaussian(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Blend overlapping tiles into seamless mosaics, weighting each tile's centre most."""
@@ -163,18 +165,54 @@ def mosaic_overviews(
 def merge_redone_tiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the mosaics of the first attempts, merge the later ones into them, and say what became of each block.
 
-    `action` is "inserted", "updated" or "unchanged". Afterwards the table `merged_blocks` equals a blend of all
-    tiles.
+    `action` is "inserted", "updated" or "unchanged". Afterwards the workspace's `merged_blocks` equal a blend of
+    all tiles.
     """
     workspace, attempts = Workspace(spark, output_root), read_table(spark, data_dir, "tiles")
-    before = merge_tiles(attempts.where("attempt = 1"), workspace).read()
-    after = merge_tiles(attempts.where("attempt != 1"), workspace).read()
+    before = merge_tiles(attempts.where("attempt = 1"), workspace)
+    after = merge_tiles(attempts.where("attempt != 1"), workspace)
     action = """CASE WHEN previous_sha256 IS NULL THEN 'inserted'
                      WHEN previous_sha256 = sha256 THEN 'unchanged' ELSE 'updated' END"""
     compared = after.join(before.selectExpr(*BLOCK_KEY, "sha256 AS previous_sha256"), BLOCK_KEY, "left")
     return compared.selectExpr(*BLOCK_KEY, "height", "width", "previous_sha256", "sha256", f"{action} AS action")
 
 
+def filter_whole_mosaics(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, filter_name: str = "enhance"
+) -> DataFrame:
+    """Denoise and sharpen stored mosaics of any size without seams, exactly as if each were filtered in one piece.
+
+    Stores the versions "blended" and "filtered", and returns the blocks of the second with their
+    `changed_samples`. Uncovered ground is filtered as black, and gets a block if the result there is not.
+    """
+    versions = MosaicVersions(Workspace(spark, output_root))
+    _store_version(versions, "blended", read_table(spark, data_dir, "tiles"))
+    filtered = filter_version(versions, "blended", "filtered", filter_name)
+    return filtered.select(*BLOCK_KEY, "height", "width", "changed_samples", "sample_sum", "sha256")
+
+
+def filter_version(versions: MosaicVersions, source: str, target: str, filter_name: str = "enhance") -> DataFrame:
+    """Apply one of `filters.BY_NAME` to a stored version of mosaics, and store the result as another."""
+    filtered = filter_blocks(versions.read(source), *filters.BY_NAME[filter_name], versions.buckets)
+    return versions.write(target, filtered, hashed_into=versions.buckets)
+
+
+def compare_mosaic_versions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Measure what reprocessing changed: PSNR and SSIM between the mosaics of the first and of the current attempts.
+
+    Both versions are stored, and compared from there over their common crop, uncovered black included. Returns one
+    row per mosaic that has a first attempt; equal crops give +Infinity and 1.
+    """
+    versions, attempts = MosaicVersions(Workspace(spark, output_root)), read_table(spark, data_dir, "tiles")
+    first = _store_version(versions, "first_attempts", attempts.where("attempt = 1"))
+    return compare_mosaics(first, _store_version(versions, "blended", attempts), versions.buckets)
+
+
+def _store_version(versions: MosaicVersions, name: str, attempts: DataFrame) -> DataFrame:
+    blocks = mosaics.blend_attempts(attempts, "gaussian", DEFAULT_SETTINGS.sigma_ratio)
+    return versions.write(name, blocks, hashed_into=shuffle_partitions(versions.spark))
+
+
 def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_tiles(read_table(spark, data_dir, "tiles"))
 

@@ -1,103 +1,70 @@
-"""Stored mosaics that take in late and redone tiles at a cost that follows the change, not the mosaic.
+"""Named versions of mosaics, as Spark's bucketed tables.
 
-    tile_pieces      every attempt that counted when it came, cut along the blocks, in buckets by region
-    tile_places      where the current attempt of each tile lies
-    mosaic_regions   how far the tiles of each region reach, which gives a mosaic's extent
-    merged_blocks    the blended blocks
-
-A merge appends to the first table, and the others then catch up with it. Each step is atomic, so a stopped
-merge is completed by the next, and a repeated one changes nothing.
+All versions of a workspace are bucketed by block into equally many buckets. So one task finds the same ground in
+the same bucket of each, and a join by block moves no pixel.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, blend_planned, tile_parts, tile_pieces, with_block_sizes
-from tileloom.operators.rows import one_per_key
-from tileloom.operators.tiles import TILE_KEY, TILE_PLACE, current_tiles
-from tileloom.session import checkpoint
-from tileloom.settings import DEFAULT_SETTINGS, Settings
-from tileloom.sinks.table import DELETED, Table
+from tileloom.folders import OwnFolder
+from tileloom.operators.mosaics import BLOCK_KEY
+from tileloom.session import one_row, shuffle_partitions
+from tileloom.sinks.table import WRITE_OPTIONS
 from tileloom.workspace import Workspace
 
-REGION_BLOCKS = 16
-REGION_KEY = ["mosaic_id", "region_y", "region_x"]
-
-
-def merge_tiles(attempts: DataFrame, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> Table:
-    """Bring stored mosaics up to date with more attempts, blending only the blocks that they affect.
-
-    Returns the table of blocks.
-    """
-    pieces, places = workspace.table("tile_pieces"), workspace.table("tile_places")
-
-    def catch_up() -> None:
-        _update_blocks(workspace, settings)
-        if pieces.version > (places.mark or 0):
-            news = pieces.appended_since(places.mark or 0).where("part_top = 0 AND part_left = 0")
-            places.upsert(news.select(*TILE_KEY, "attempt", *TILE_PLACE), TILE_KEY, pieces.version, bucket_by=TILE_KEY)
-
-    catch_up()
-    regions = {f"region_{axis}": F.expr(f"block_{axis} div {REGION_BLOCKS}") for axis in "yx"}
-    pieces.append(_new_pieces(attempts, places).withColumns(regions), bucket_by=REGION_KEY)
-    catch_up()
-    return workspace.table("merged_blocks")
-
-
-def _new_pieces(attempts: DataFrame, places: Table) -> DataFrame:
-    """The pieces of the attempts that beat the stored ones, and empty pieces wherever the beaten ones lay."""
-    if not places.version:
-        return tile_pieces(current_tiles(attempts))
-    known = checkpoint(places.matching(attempts, *TILE_KEY).withColumnRenamed("attempt", "best"))
-    winners = current_tiles(attempts).join(known.select(*TILE_KEY, "best"), TILE_KEY, "left")
-    winners = winners.where("best IS NULL OR attempt > best").drop("best")
-    beaten = tile_parts(known.join(winners.select(*TILE_KEY, "attempt"), TILE_KEY))
-    return tile_pieces(winners).unionByName(beaten.select(*BLOCK_KEY, "tile_index", "attempt"), True)
-
-
-def _update_blocks(workspace: Workspace, settings: Settings) -> None:
-    """Blend the blocks with new pieces, and those through which a mosaic's edge ran before it moved or runs now."""
-    pieces, regions, blocks = map(workspace.table, ("tile_pieces", "mosaic_regions", "merged_blocks"))
-    if pieces.version == (regions.mark or 0):
-        return
-    touched = checkpoint(pieces.appended_since(regions.mark or 0).select(*REGION_KEY, *BLOCK_KEY[1:]).distinct())
-    ends = ["bigint(y) + height AS reach_y", "bigint(x) + width AS reach_x"]
-    reaches = _current(pieces, touched).selectExpr(*REGION_KEY, *ends)
-    reaches = reaches.unionByName(touched.select(REGION_KEY), allowMissingColumns=True).groupBy(REGION_KEY)
-    reaches = checkpoint(reaches.agg(*(F.max(name).alias(name) for name in ("reach_y", "reach_x"))))
-
-    before = regions.matching(reaches, "mosaic_id")
-    after = before.join(reaches, REGION_KEY, "left_anti").unionByName(reaches)
-    extents = checkpoint(_extents(before, after))
-    on_edge = " OR ".join(f"region_{axis} = edge_{axis} div {REGION_BLOCKS}" for axis in "yx")
-    edges = before.join(extents, "mosaic_id").where(on_edge)
-    nearby = _current(pieces, checkpoint(edges.select(REGION_KEY).union(reaches.select(REGION_KEY))))
-
-    covered = nearby.select(*BLOCK_KEY, F.lit(True).alias("covered")).distinct()
-    outdated = covered.join(touched.select(*BLOCK_KEY, F.lit(True).alias("touched")), BLOCK_KEY, "full")
-    outdated = outdated.join(extents, "mosaic_id").where("touched OR block_y = edge_y OR block_x = edge_x")
-    outdated = checkpoint(with_block_sizes(outdated))
-    plan = outdated.where("covered").select(*BLOCK_KEY, "block_height", "block_width")
-    blended = blend_planned(nearby.join(plan, BLOCK_KEY, "left_semi"), plan, settings.blending, settings.sigma_ratio)
-    vacated = outdated.where("covered IS NULL").select(*BLOCK_KEY, F.lit(True).alias(DELETED))
-    blocks.upsert(blended.unionByName(vacated, allowMissingColumns=True), BLOCK_KEY, pieces.version)
-    regions.upsert(reaches, REGION_KEY, pieces.version, bucket_by=["mosaic_id"])
-
-
-def _current(pieces: Table, regions: DataFrame) -> DataFrame:
-    """The pieces in some regions that no later attempt has replaced or taken away."""
-    stored = pieces.matching(regions, *REGION_KEY)
-    return one_per_key(stored, [*BLOCK_KEY, "tile_index"], "attempt DESC, height DESC").where("height IS NOT NULL")
-
 
-def _extents(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each mosaic's new size and, where that changed, the row `edge_y` or column `edge_x` of blocks to cut anew."""
-    old, new = (regions.groupBy("mosaic_id").agg(F.max("reach_y"), F.max("reach_x")) for regions in (before, after))
-    old, new = old.toDF("mosaic_id", "old_height", "old_width"), new.toDF("mosaic_id", "mosaic_height", "mosaic_width")
-    edges = [
-        f"if(old_{side} != mosaic_{side}, (least(old_{side}, mosaic_{side}) - 1) div {BLOCK}, NULL) AS edge_{axis}"
-        for side, axis in (("height", "y"), ("width", "x"))
-    ]
-    return new.join(old, "mosaic_id", "left").selectExpr(*new.columns, *edges)
+class MosaicVersions:
+    """The first version sets the number of buckets to the session's shuffle partitions."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self.spark, self._list = workspace.spark, workspace.table("mosaic_versions")
+        self._folder = workspace.folder.below("/tables/mosaics")
+
+    @cached_property
+    def buckets(self) -> int:
+        return self._list.read().first()["buckets"] if self._list.version else shuffle_partitions(self.spark)
+
+    def write(self, name: str, blocks: DataFrame, hashed_into: int | None = None) -> DataFrame:
+        """Store blocks under a name, atomically and in place of any version of that name, and return them as stored.
+
+        Blocks have `BLOCK_KEY`, `height`, `width`, `pixels`, `mosaic_height` and `mosaic_width`. If they were last
+        shuffled by their key, say into how many partitions: that spares a shuffle if it matches the buckets.
+        """
+        if hashed_into != self.buckets:
+            blocks = blocks.repartition(self.buckets, *BLOCK_KEY)
+        data, table = OwnFolder(self._folder, "version"), _unused_table_name()
+        writer = blocks.write.format("parquet").options(**WRITE_OPTIONS["parquet"]).bucketBy(self.buckets, *BLOCK_KEY)
+        writer.sortBy(*BLOCK_KEY).saveAsTable(table, path=data.folder.root)
+        stored = self._detached(table)
+        entry = one_row(self.spark, name=name, folder=data.name, buckets=self.buckets, columns=stored.schema.toDDL())
+        self._list.upsert(entry, ["name"])
+        return stored
+
+    def read(self, name: str) -> DataFrame:
+        """A version, with its buckets known to Spark whichever session wrote it."""
+        entry = self._list.version and self._list.read().where(F.col("name") == name).first()
+        if not entry:
+            raise LookupError(f"no version of the mosaics is named {name!r}")
+        table = _unused_table_name()
+        self.spark.sql(
+            f"""CREATE TABLE {table} ({entry["columns"]}) USING parquet
+                CLUSTERED BY ({", ".join(BLOCK_KEY)}) INTO {entry["buckets"]} BUCKETS LOCATION {{folder}}""",
+            folder=self._folder.uri(f"/{entry['folder']}"),
+        )
+        return self._detached(table)
+
+    def _detached(self, table: str) -> DataFrame:
+        """The rows of an external table, whose entry then leaves the catalog. Its files are not touched by that."""
+        rows = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return rows
+
+
+def _unused_table_name() -> str:
+    return f"tileloom_mosaics_{uuid.uuid4().hex}"
