@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.functions.times import HOUR, period_start, seconds_later
+from tileloom.operators.summaries import SUMMARY_KEY, daily_summaries, range_report, trailing_ranges
 from tileloom.plans.access import traffic
-from tileloom.sinks.table import Table
+from tileloom.sinks.table import COMPACT_AFTER, Table
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start, start_upserts
 from tileloom.workspace import Workspace
 
@@ -35,6 +38,27 @@ def serve_access_totals(entries: DataFrame, workspace: Workspace, schedule: Sche
     return start_upserts(totals, "access_totals", ["operation"], workspace, schedule)
 
 
+def access_range_report(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, spans: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """Report calls, distinct paths and tail latency per operation for the day, week and month up to every day.
+
+    The log is replayed through `serve_daily_summaries`, and the report reads only what that has stored. Distinct
+    paths and the 95th percentile are estimates; `range_report` answers for any other range of days.
+    """
+    workspace = Workspace(spark, output_root)
+    replay_in_order(serve_daily_summaries, workspace, data_dir, "access_log", count_copies=True)
+    summaries = workspace.table("daily_summaries").read()
+    return range_report(summaries, trailing_ranges(summaries, spans))
+
+
+def serve_daily_summaries(
+    entries: DataFrame, workspace: Workspace, schedule: Schedule = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Keep a summary of bounded size per day and operation. A late entry is added to its own day, however late."""
+    return start_upserts(daily_summaries(entries), "daily_summaries", SUMMARY_KEY, workspace, schedule)
+
+
 def access_windows_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the log through `serve_hourly_health` and return the final hourly rows."""
     workspace = Workspace(spark, output_root)
@@ -58,6 +82,8 @@ def serve_hourly_health(entries: DataFrame, workspace: Workspace, schedule: Sche
         known = known.unionByName(remembered.read_or_empty(batch).withColumn("new", F.lit(False)))
         unseen = known.groupBy(*batch.columns).agg(F.bool_and("new").alias("new")).where("new")
         hourly.upsert(_added_to_hours(unseen, hourly), _HOUR_KEY, batch_id)
+        if (batch_id + 1) % COMPACT_AFTER == 0:
+            hourly.replace(hourly.read())
         is_recent = seconds_later("flushed_at", REMEMBER_FOR) >= known.agg(F.max("flushed_at")).scalar()
         remembered.replace(known.where(is_recent).drop("new").distinct(), mark=batch_id)
 
