@@ -116,19 +116,25 @@ def test_an_image_id_cannot_lead_out_of_the_store(spark, tmp_path, root, workspa
 def test_pretrained_network_removes_specks(spark, tmp_path, root):
     clean = plain.blur(scenery(90, 120)).astype(np.uint8)
     damaged = np.where(np.random.default_rng(0).random((90, 120, 1)) < 0.03, 255, clean).astype(np.uint8)
-    (row,) = collected(enhancement.enhance_images_pretrained(spark, one_picture(tmp_path, damaged), root))
-    model = load_model(ModelSettings("pretrained"))
+    settings = replace(DEFAULT_SETTINGS, model=ModelSettings("pretrained"))
+    (row,) = collected(enhancement.enhance_images(spark, one_picture(tmp_path, damaged), root, settings))
+    model = load_model(settings.model)
     expected = plain.enhance_tiled(damaged, plain.grid(90, 120), tile_filter=lambda tile: model([tile])[0])
     assert row["sha256"] == plain.sha256(expected)
     assert plain.metrics(clean, expected)["psnr_db"] > plain.metrics(clean, damaged)["psnr_db"] + 6
 
 
-def test_the_network_of_the_model_table_is_used_if_there_is_one(spark, tmp_path):
+def test_the_named_network_is_used_and_recorded_and_an_unknown_name_is_an_error(spark, tmp_path, root):
     weights, image = np.zeros((3, 3, 3, 3)), scenery(70, 200)
     weights[:, :, 1, 1] = -np.eye(3)
     inverter = ("relief_base", "enhance", convolution(weights, np.full(3, 255.5 / 255)))
     data_dir = write_tables(tmp_path, image_files=[(1, "a", "/a.png", at(), png_file(image))], model_files=[inverter])
-    assert enhancement.enhance_images_pretrained(spark, data_dir).first().sha256 == plain.sha256(255 - image)
+    result = enhancement.enhance_images_pretrained(spark, data_dir, root).first()
+    assert result.sha256 == plain.sha256(255 - image)
+    assert json.loads(stored_files(root)[result.metadata_path].read_text())["model"] == "relief_base"
+    misspelt = replace(DEFAULT_SETTINGS, model=ModelSettings(network="releif_base"))
+    with pytest.raises(LookupError, match="releif_base"):
+        enhancement.enhance_images_pretrained(spark, data_dir, settings=misspelt)
 
 
 def test_archive_encodings_are_enhanced_and_their_originals_kept(spark, tmp_path, root, workspace):
@@ -303,3 +309,5 @@ def test_a_worker_lost_in_mid_task_changes_nothing(spark, awkward_dir, tmp_path,
     results = enhancement.enhance_images(spark, awkward_dir, root, settings)
     assert_same(results, [pick(file, *RESULT) for file in winners])
     assert len(stored_files(root)) == len(logged_writes(workspace)) == 3 * len(winners)
+    report = workspace.table("enhance_report").read().first()
+    assert (report["processed"], report["tiles"]) == (len(winners), sum(file["num_tiles"] for file in winners))

@@ -11,6 +11,7 @@ from tileloom.folders import Folder
 from tileloom.kernels import png
 from tileloom.plans import harvest
 from tileloom.settings import HarvestRequest
+from tileloom.workspace import Workspace
 
 
 def samples_of(path):
@@ -73,6 +74,8 @@ def test_a_restart_finishes_the_same_choice_without_rendering_twice(spark, awkwa
     finished = collected(harvest.harvest_scenes(spark, write_tables(tmp_path, **tables), root, request))
     assert {row["sha256"] for row in finished} == {plain.sha256(scene["grey"]) for scene in chosen}
     assert lost in stored_files(root) and stored_files(root)[done].stat().st_mtime_ns == written_at
+    report = Workspace(spark, root).table("harvest_report").read().first()
+    assert (report["examined"], report["processed"]) == (len(plain_scenes.candidates(awkward_dir)), 2)
 
 
 def test_a_request_can_name_its_areas(spark, awkward_dir):

@@ -16,6 +16,7 @@ from tileloom.functions.headers import file_extension
 from tileloom.functions.times import utc_date
 from tileloom.kernels import tiff
 from tileloom.kernels.decoding import map_fields
+from tileloom.operators.counters import Counters, with_skipped
 from tileloom.operators.enhancer import Enhancer
 from tileloom.operators.inspection import inspect_files
 from tileloom.operators.pictures import check_headers, read_back, inspect_checked
@@ -31,7 +32,7 @@ from tileloom.operators.rows import (
     without_keys,
 )
 from tileloom.plans.pictures import REJECT_COLUMNS
-from tileloom.session import checkpoint, scratch_folder
+from tileloom.session import checkpoint, one_row, scratch_folder
 from tileloom.settings import DEFAULT_SETTINGS, ModelSettings, Settings, StoreLayout
 from tileloom.sinks.files import write_files
 from tileloom.sources.models import stored_network
@@ -40,6 +41,7 @@ from tileloom.store import Store
 from tileloom.workspace import Workspace
 
 RUN_KEY = ["image_id", "run_date"]
+DEFAULT_NETWORK = "relief_base"
 
 # A picture's files in the order of writing. The record comes last, so it vouches for the other two.
 _FILES = {"original_path": "original", "enhanced_path": "enhanced", "metadata_path": "record"}
@@ -58,8 +60,8 @@ def enhance_images(
     """Enhance the last good file of every image id and day, and store original, result and record.
 
     Returns one row per image id and UTC day of arrival, with PSNR and SSIM between original and result, the SHA-256
-    of the result's RGB bytes, and the three store paths. Also writes the tables `picture_records` and
-    `rejected_files`.
+    of the result's RGB bytes, and the three store paths. Also writes the tables `picture_records`,
+    `rejected_files` and `enhance_report`, which holds the run's counters and its tiles per second of inference.
     """
     workspace = Workspace(spark, output_root, settings.layout)
     return enhance_files(read_table(spark, data_dir, "image_files"), workspace, settings).select(_RESULT)
@@ -74,18 +76,16 @@ def enhance_archive_files(
 
 
 def enhance_images_pretrained(
-    spark: SparkSession,
-    data_dir: str,
-    output_root: str | None = None,
-    settings: Settings = DEFAULT_SETTINGS,
-    network: str = "relief_base",
+    spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The main job with a neural network in place of the filter, loaded once per worker and run on batches.
 
-    It is the named `network` of the table `model_files`, or the bundled one if the data folder has no such.
+    The setting `model.network` names it in the table `model_files`, and the records name it as their model. A name
+    that the table lacks is an error.
     """
+    network = settings.model.network or DEFAULT_NETWORK
     path = stored_network(spark, data_dir, network)
-    model = ModelSettings("onnx" if path else "pretrained", path, settings.model.device, _NETWORK_BATCH)
+    model = ModelSettings("onnx", path, settings.model.device, _NETWORK_BATCH, network)
     return enhance_images(spark, data_dir, output_root, replace(settings, model=model))
 
 
@@ -221,10 +221,14 @@ class Inspection:
             results = _fall_back(results, workspace, self.settings.layout)
         return results.drop("enhanced").withColumn("record", run_record(self.settings.model))
 
-    def rejects(self, pictures: DataFrame, results: DataFrame) -> DataFrame:
+    def rejects(self, pictures: DataFrame, results: DataFrame, counters: Counters | None = None) -> DataFrame:
         """The files that were known to be bad, and the pictures for which `enhance` gave no result."""
         corrupt = pictures.join(results, "file_id", "left_anti").withColumn("verdict", F.lit("corrupt"))
-        return self.verdicts.where("verdict != 'valid'").select(REJECT_COLUMNS).union(corrupt.select(REJECT_COLUMNS))
+        first_looks = self.verdicts.select(*REJECT_COLUMNS, F.lit(True).alias("first_look"))
+        judged = first_looks.union(corrupt.select(*REJECT_COLUMNS, F.lit(False)))
+        if counters:
+            judged = counters.watch(judged, examined="count_if(first_look)", rejected="count_if(verdict != 'valid')")
+        return judged.where("verdict != 'valid'").select(REJECT_COLUMNS)
 
 
 @contextmanager
@@ -275,9 +279,16 @@ def _fall_back(results: DataFrame, workspace: Workspace, layout: StoreLayout) ->
 
 
 def _enhance_and_record(inspection: Inspection, pictures: DataFrame, workspace: Workspace) -> DataFrame:
-    results = inspection.enhance(pictures, workspace)
-    workspace.table("rejected_files").replace(inspection.rejects(pictures, results))
-    workspace.table("picture_records").upsert(results.select("run_date", "record.*"), RUN_KEY)
+    results, counters = inspection.enhance(pictures, workspace), Counters()
+    workspace.table("rejected_files").replace(inspection.rejects(pictures, results, counters))
+    sums = {"pixels": "sum(bigint(height) * width)", "tiles": "sum(num_tiles)", "seconds": "sum(model_seconds)"}
+    records = counters.watch(results, processed="count(*)", **sums).select("run_date", "record.*")
+    workspace.table("picture_records").upsert(records, RUN_KEY)
+
+    totals = with_skipped(counters.totals())
+    seconds = float(totals.pop("seconds"))
+    speed = {"inference_seconds": seconds, "tiles_per_second": totals["tiles"] / max(seconds, 1e-6)}
+    workspace.table("enhance_report").replace(one_row(workspace.spark, **totals, **speed))
     return results
 
 

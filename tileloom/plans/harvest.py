@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions import paths
 from tileloom.operators.bands import BAND_KEY, BLACK, WHITE, band_pictures, band_totals, render_strips
+from tileloom.operators.counters import Counters, with_skipped
 from tileloom.operators.enhancer import Enhancer
 from tileloom.operators.pictures import shape_problem, tile_settings
 from tileloom.operators.ranks import first_places
@@ -15,7 +16,7 @@ from tileloom.operators.rows import drop_copies, one_per_key, spread
 from tileloom.operators.scenes import catalog, footprints, likely_objects, with_prefixes
 from tileloom.operators.spatial import join_areas
 from tileloom.plans.scenes import scenes_in_areas
-from tileloom.session import checkpoint, scratch_folder
+from tileloom.session import checkpoint, one_row, scratch_folder
 from tileloom.settings import DEFAULT_LAYOUT, DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings, StoreLayout
 from tileloom.sinks.files import write_files
 from tileloom.sources.files import read_files
@@ -23,6 +24,16 @@ from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
 
 _RECEIPT = "STRUCT<height: INT, width: INT, sha256: STRING>"
+_OUTCOME_COUNTERS = {
+    "examined": "count(*)",
+    "rejected": "count_if(outcome IN ('no_footprint', 'outside', 'no_band'))",
+    "ready": "count_if(outcome = 'ready')",
+}
+_SCENE_COUNTERS = {
+    "processed": "count(*)",
+    "rendered": "count_if(store_error IS NULL)",
+    "pixels": "sum(bigint(height) * width)",
+}
 
 
 def harvest_outcomes(
@@ -49,7 +60,7 @@ def harvest_scenes(
     """Draw up to `max_scenes` ready scenes, list what must be fetched for them, and render one band of each.
 
     Writes a grey PNG file per scene and the tables `harvest_outcomes`, `fetch_list`, `harvested_scenes` and
-    `harvest_report`.
+    `harvest_report`, which holds the run's counters.
 
     The draw is by the hash of the scene's name and therefore repeatable. A restart under the same `output_root`
     continues the stored choice, and renders only the scenes whose picture has no receipt yet.
@@ -197,20 +208,22 @@ def _harvest(workspace: Workspace, data_dir: str, request: HarvestRequest, layou
     """The report is written last and marks its choice as finished; until then the same request continues it."""
     spark, choice, report = workspace.spark, workspace.table("harvest_choice"), workspace.table("harvest_report")
     unfinished = choice.version and not report.has_reached(choice.version)
-    if not unfinished or choice.read().where(F.col("request") == repr(request)).isEmpty():
-        outcomes = workspace.publish("harvest_outcomes", _outcomes(spark, data_dir, request, layout))
-        choice.replace(_draw(outcomes, request, layout))
+    if earlier := unfinished and choice.read().where(F.col("request") == repr(request)).first():
+        counts = {name: earlier[name] for name in _OUTCOME_COUNTERS}
+    else:
+        planning = Counters()
+        outcomes = planning.watch(_outcomes(spark, data_dir, request, layout), **_OUTCOME_COUNTERS)
+        drawn, counts = _draw(workspace.publish("harvest_outcomes", outcomes), request, layout), planning.totals()
+        choice.replace(drawn.withColumns({name: F.lit(count) for name, count in counts.items()}))
     chosen = _with_receipts(choice.read(), workspace, layout)
 
     objects = likely_objects(read_table(spark, data_dir, "scene_objects"), request)
     to_fetch = _files_of(chosen.where("NOT downloaded"), objects, layout)
     workspace.table("fetch_list").replace(to_fetch.select("scene_name", "object_key", "size_bytes", "local_path"))
 
-    scenes = _render(chosen, _band_lines(spark, data_dir, request), workspace)
-    rendered = scenes.selectExpr("count_if(store_error IS NULL)").scalar()
-    examined = workspace.table("harvest_outcomes").read()
-    counts = examined.selectExpr("count(*) AS examined", "count_if(outcome = 'ready') AS ready")
-    report.replace(counts.withColumn("rendered", rendered), mark=choice.version)
+    counters = Counters()
+    scenes = _render(chosen, _band_lines(spark, data_dir, request), workspace, counters)
+    report.replace(one_row(spark, **with_skipped(counts | counters.totals())), mark=choice.version)
     return scenes
 
 
@@ -225,7 +238,7 @@ def _draw(outcomes: DataFrame, request: HarvestRequest, layout: StoreLayout) ->
     )
 
 
-def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
+def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace, counters: Counters) -> DataFrame:
     """Write the picture and then the receipt of each chosen scene that has no receipt yet."""
     unrendered = chosen.where("receipt IS NULL").select("scene_name", "image_path", "receipt_path")
     strips = checkpoint(render_strips(lines.join(unrendered, "scene_name", "left_semi")))
@@ -246,7 +259,7 @@ def _render(chosen: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFr
             "if(store_error IS NULL, image_path, NULL) AS image_path",
             "store_error",
         )
-        return workspace.publish("harvested_scenes", scenes)
+        return workspace.publish("harvested_scenes", counters.watch(scenes, **_SCENE_COUNTERS))
 
 
 def _with_receipts(chosen: DataFrame, workspace: Workspace, layout: StoreLayout) -> DataFrame:

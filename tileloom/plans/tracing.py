@@ -1,4 +1,4 @@
-"""Accounting for the files of the service's jobs from the store's own log."""
+"""Accounting for the service's jobs: their files from the store's own log, their work from their own counters."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions import paths
 from tileloom.operators.rows import Row, map_rows, spread
+from tileloom.plans.enhancement import enhance_images
 from tileloom.plans.harvest import harvest_scenes
 from tileloom.plans.mosaics import export_mosaic_pictures
 from tileloom.plans.uploads import accept_uploads, process_uploads
@@ -58,6 +59,22 @@ def trace_store_access(
     return files.join(accounts, "path", "left").fillna(False)
 
 
+def report_run_counters(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run the main job and the harvest, and give the closing report of each as counted while it wrote its tables.
+
+    Files are `rejected` if they are bad, and scenes if they lack a footprint, an area or the band. `skipped` ones
+    were superseded, rendered before, filed twice or beyond the limit. `pixels` and `tiles` are those `processed`.
+    """
+    workspace = Workspace(spark, output_root, settings.layout)
+    enhance_images(spark, data_dir, workspace.folder.root, settings)
+    harvest_scenes(spark, data_dir, workspace.folder.root, layout=settings.layout)
+    shared = ["examined", "rejected", "skipped", "processed", "pixels"]
+    enhanced = workspace.table("enhance_report").read().selectExpr("'enhance_images' AS job", *shared, "tiles")
+    return enhanced.union(workspace.table("harvest_report").read().selectExpr("'harvest_scenes'", *shared, "0L"))
+
+
 def _test_and_read(files: Iterator[Row], store: Store) -> Iterator[Row]:
     for file in files:
         store.status(file["path"])

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tileloom.folders import Folder, OwnFolder
+from tileloom.folders import OwnFolder
 from tileloom.session import shared_folder
 from tileloom.sinks.files import write_files
-from tileloom.sources.tables import read_table, table_path
+from tileloom.sources.tables import read_table
 
 
-def stored_network(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Lay a network out as a file that every executor can read, and return its address. None if there is no such."""
-    if not Folder(spark, table_path(data_dir, "model_files")).exists("/"):
-        return None
+def stored_network(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Lay a network out as a file that every executor can read, and return its address. An unknown name is an error."""
     store, path = OwnFolder(shared_folder(spark), "network").folder.as_store(), "/network.onnx"
     named = read_table(spark, data_dir, "model_files").where(F.col("model_name") == name)
     written = write_files(named.select("content", F.lit(path).alias("path")), store, {"path": "content"})
     found, error = written.agg(F.count("*"), F.max("store_error")).first()
     if error:
         raise OSError(error)
-    return store.uri(path) if found else None
+    if not found:
+        raise LookupError(f"model_files has no network named {name!r}")
+    return store.uri(path)
