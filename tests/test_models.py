@@ -1,5 +1,7 @@
 """Loading models, batching tiles for them, and getting over their failures."""
 
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from tests.support.awkward_tables import pair
 from tests.support.onnx_files import convolution
 from tests.support.picture_files import scenery
 from tests.support.plain_pairs import comparable_pairs
-from tests.support.tables import assert_same, rows_of, write_tables
+from tests.support.tables import arrow_schema, assert_same, rows_of, write_tables
 from tileloom.models.registry import load_model
 from tileloom.operators.tiles import run_model
 from tileloom.plans.quality import perceptual_distance
@@ -96,22 +98,39 @@ def test_perceptual_distance_with_an_onnx_network(spark, tmp_path):
     images = scenery(150, 40), plain.blur(scenery(150, 40)).astype(np.uint8)
     a, b = ((image - 127.5) / np.linalg.norm(image - 127.5, axis=2, keepdims=True) for image in images)
     data_dir = write_tables(tmp_path, image_pairs=[pair(1, None, *images)])
-    distance = perceptual_distance(spark, data_dir, str(tmp_path / "colours.onnx")).first()["distance"]
+    distance = perceptual_distance(spark, data_dir, str(tmp_path / "colours.onnx")).first()["lpips"]
     assert distance == pytest.approx(((a - b) ** 2).sum(axis=2).mean(), rel=1e-4)
 
 
-def test_perceptual_distance_follows_the_formula_with_the_stored_network(spark, sample_dirs):
-    data_dir = str(sample_dirs / "sf0.01")
+@pytest.mark.parametrize("window", [40, 768])
+def test_perceptual_distance_is_that_of_whole_pictures_whatever_the_window(spark, sample_dirs, tmp_path, window):
+    tables = {
+        name: list(map(itemgetter(*arrow_schema(name).names), rows_of(str(sample_dirs / "sf0.01"), name)))
+        for name in ("model_files", "image_pairs")
+    }
+    for number, shape in enumerate([(1, 1), (1, 97), (33, 1296), (1537, 49), (81, 113)]):
+        tables["image_pairs"].append(pair(-1 - number, None, scenery(*shape), scenery(*shape) // 9 * 9))
+    data_dir = write_tables(tmp_path, **tables)
     content = next(row["content"] for row in rows_of(data_dir, "model_files") if row["task"] == "features")
     network = pytest.importorskip("onnxruntime").InferenceSession(content)
-    distances = dict(perceptual_distance(spark, data_dir).select("pair_id", "distance").collect())
+    distances = dict(perceptual_distance(spark, data_dir, window=window).select("pair_id", "lpips").collect())
     for pair_id, _, *images in comparable_pairs(data_dir):
         inputs, expected = {"pictures": np.float32(images).transpose(0, 3, 1, 2) / 127.5 - 1}, 0
         for layer in range(1, 6):
             features, weights = network.run([f"features_{layer}", f"weights_{layer}"], inputs)
             a, b = features / (np.linalg.norm(features, axis=1, keepdims=True) + 1e-10)
             expected += (weights * ((a - b) ** 2).mean(axis=(1, 2))).sum()
-        assert distances[pair_id] == pytest.approx(expected, rel=1e-3, abs=1e-7)
+        assert distances[pair_id] == pytest.approx(expected, rel=1e-5, abs=1e-8)
+
+
+def test_windows_do_not_change_the_distance_under_the_filter_bank(spark, awkward_dir):
+    whole, cut = (perceptual_distance(spark, awkward_dir, network=None, window=window) for window in (1000, 16))
+    assert_same(cut, whole, tolerance=1e-7)
+
+
+def test_an_unknown_feature_network_is_an_error(spark, awkward_dir):
+    with pytest.raises(LookupError, match="percept_base"):
+        perceptual_distance(spark, awkward_dir)
 
 
 def test_the_bundled_network_gives_a_batch_what_it_gives_single_tiles():

@@ -10,7 +10,9 @@ fixed, so a pair's distance depends on that pair alone. Distances are comparable
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from importlib import resources
 from itertools import product
@@ -21,19 +23,21 @@ from tileloom.kernels.raster import halve
 from tileloom.models.registry import onnx_session
 from tileloom.store import read_uri
 
-# A larger picture is scored in windows of this side, which bounds the memory of its feature maps.
-WINDOW = 1280
+# A picture is scored in windows of about this side, which bounds the memory of its feature maps. With their
+# margins they give exactly the features of the whole.
+WINDOW = 768
 
 # The samples of a 3x3 patch in three channels, and a constant.
 PATCH_VALUES = 28
 
+_PROBE_LENGTH, _PROBE_BREADTH = 1536, 64
 _BAND_ROWS = 64
 _SCALES = 3
 _FILTERS = 12
 # Keeps directions in which the pictures hardly vary from being blown up, in squared grey levels.
 _NOISE_VARIANCE = 25.0
 
-# Features shaped (channels, places), and the weight of each channel.
+# Features shaped (channels, rows, columns), and the weight of each channel.
 Layer = tuple[np.ndarray, np.ndarray]
 Features = Callable[[np.ndarray], list[Layer]]
 
@@ -66,13 +70,66 @@ def load_features(path: str | None) -> Features:
     return partial(_filter_bank_features, np.array(json.loads(saved), np.float32))
 
 
-def window_distances(first: np.ndarray, second: np.ndarray, features: Features) -> Iterator[tuple[int, float]]:
-    """The number of samples and the distance of each window."""
-    for top, left in product(range(0, first.shape[0], WINDOW), range(0, first.shape[1], WINDOW)):
-        a, b = (image[top : top + WINDOW, left : left + WINDOW] for image in (first, second))
-        layers = zip(features(a), features(b), strict=True)
-        gaps = [weights @ np.square(_unit(one) - _unit(other)) for (one, weights), (other, _) in layers]
-        yield a.size, sum(float(gap.mean(dtype=np.float64)) for gap in gaps)
+@dataclass(frozen=True)
+class Windows:
+    """How to cut pictures for a network: the `side` and `margin` in pixels, and each layer's stride down and across."""
+
+    side: int
+    margin: int
+    strides: tuple[tuple[int, int], ...]
+
+    def own_features(self, image: np.ndarray, features: Features, rows: slice) -> Iterator[list[Layer]]:
+        """For each window of the given rows, the layers at the places that belong to it and to no other."""
+        height, width, _ = image.shape
+        for top, left in product(range(rows.start, rows.stop, self.side), range(0, width, self.side)):
+            above, before = min(top, self.margin), min(left, self.margin)
+            reach = self.side + self.margin
+            layers = features(image[top - above : top + reach, left - before : left + reach])
+            yield [
+                (layer[:, self._own(above, height - top, down), self._own(before, width - left, across)], weights)
+                for (layer, weights), (down, across) in zip(layers, self.strides)
+            ]
+
+    def _own(self, margin: int, remaining: int, stride: int) -> slice:
+        return slice(margin // stride, (margin + self.side) // stride if remaining > self.side else None)
+
+
+def find_windows(features: Features, side: int = WINDOW) -> Windows:
+    """Try a network on noise to find its strides, and a margin with which windows give the features of the whole.
+
+    A network that looks across the whole picture has no such margin, and gets its pictures in one piece.
+    """
+    tall = np.random.default_rng(0).integers(0, 256, (_PROBE_LENGTH, _PROBE_BREADTH, 3), np.uint8)
+    wide, half = tall.transpose(1, 0, 2), _PROBE_LENGTH // 2
+    wholes = {1: features(tall), 2: features(wide)}
+
+    def strides_along(axis: int, shorter: np.ndarray) -> list[int]:
+        gains = (a.shape[axis] - b.shape[axis] for (a, _), (b, _) in zip(wholes[axis], features(shorter)))
+        return [half // max(gain, 1) for gain in gains]
+
+    def reproduces(windows: Windows, axis: int, image: np.ndarray) -> bool:
+        by_layer = zip(*windows.own_features(image, features, slice(0, len(image))))
+        joined = [np.concatenate([part for part, _ in parts], axis) for parts in by_layer]
+        return all(a.shape == b.shape and np.allclose(a, b, 1e-4, 1e-4) for a, (b, _) in zip(joined, wholes[axis]))
+
+    strides = tuple(zip(strides_along(1, tall[:half]), strides_along(2, wide[:, :half])))
+    margin = step = math.lcm(*(stride for pair in strides for stride in pair))
+    while margin < half // 2:
+        trial = Windows(half // step * step, margin, strides)
+        if reproduces(trial, 1, tall) and reproduces(trial, 2, wide):
+            return Windows(-(-side // step) * step, margin, strides)
+        margin *= 2
+    return Windows(1 << 30, 0, strides)
+
+
+def layer_sums(
+    first: np.ndarray, second: np.ndarray, rows: slice, features: Features, windows: Windows
+) -> Iterator[tuple[int, int, float]]:
+    """For each window of the given rows and each layer: its number, its places and the sum of their distances."""
+    for ours, theirs in zip(*(windows.own_features(image, features, rows) for image in (first, second))):
+        for number, ((one, weights), (other, _)) in enumerate(zip(ours, theirs, strict=True)):
+            gaps = np.tensordot(weights, np.square(_unit(one) - _unit(other)), 1)
+            yield number, gaps.size, float(gaps.sum(dtype=np.float64))
 
 
 def _filter_bank_features(filters: np.ndarray, image: np.ndarray) -> list[Layer]:
@@ -80,7 +137,8 @@ def _filter_bank_features(filters: np.ndarray, image: np.ndarray) -> list[Layer]
     with_constant = np.vstack([filters, np.eye(1, filters.shape[1], filters.shape[1] - 1, np.float32)])
     layers = []
     while image.size and len(layers) < _SCALES:
-        layers.append((with_constant @ _patches(_padded_planes(image), np.float32), _equal_weights(with_constant)))
+        layer = with_constant @ _patches(_padded_planes(image), np.float32)
+        layers.append((layer.reshape(-1, *image.shape[:2]), _equal_weights(with_constant)))
         image = halve(image)
     return layers
 
@@ -93,7 +151,7 @@ def _onnx_features(path: str, image: np.ndarray) -> list[Layer]:
     session = onnx_session(path)
     batch = image.transpose(2, 0, 1)[None].astype(np.float32) / 127.5 - 1
     outputs = session.run(None, {session.get_inputs()[0].name: batch})
-    maps = [output.reshape(output.shape[1], -1) for output in outputs if output.ndim == 4]
+    maps = [output[0] for output in outputs if output.ndim == 4]
     weights = [output for output in outputs if output.ndim == 1] or map(_equal_weights, maps)
     return list(zip(maps, weights, strict=True))
 

@@ -113,26 +113,35 @@ def multiscale_ssim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perceptual_distance(
-    spark: SparkSession, data_dir: str, network_path: str | None = None, network: str = "percept_base"
+    spark: SparkSession,
+    data_dir: str,
+    network_path: str | None = None,
+    network: str | None = "percept_base",
+    window: int = perceptual.WINDOW,
 ) -> DataFrame:
-    """The learned perceptual distance (LPIPS) of every pair: 0 for equal pictures, larger for visible damage.
+    """The learned perceptual distance `lpips` of every pair: 0 for equal pictures, larger for visible damage.
 
-    A `status` says why some pairs have no `distance`. Features come from the file at `network_path`, else from the
-    named `network` of the table `model_files`, else from the bundled filter bank; `network` says which.
+    A `status` says why some pairs have none. Features come from the file at `network_path`, else from the named
+    `network` of the table `model_files`, which must have it, or with None from the bundled filter bank. The
+    `window` bounds a task's memory and does not change the distance.
     """
-    path = network_path or stored_network(spark, data_dir, network)
+    path = network_path or (network and stored_network(spark, data_dir, network))
+    windows = perceptual.find_windows(perceptual.load_features(path), window)
 
     def score(original: np.ndarray, processed: np.ndarray, rows: slice) -> Iterator[Row]:
-        for samples, distance in perceptual.window_distances(original, processed, perceptual.load_features(path)):
-            yield {"samples": samples, "distance": distance}
+        for sums in perceptual.layer_sums(original, processed, rows, perceptual.load_features(path), windows):
+            yield dict(zip(("layer", "places", "total"), sums))
 
     pairs = with_status(read_table(spark, data_dir, "image_pairs"))
     pairs = pairs.withColumn("height", F.expr("if(status = 'ok', height, NULL)"))
+    cuts = {"above": windows.margin, "below": windows.margin, "align": windows.side}
     return (
-        measure_strips(pairs, ["pair_id", "status"], score, "samples INT, distance DOUBLE", align=perceptual.WINDOW)
+        measure_strips(pairs, ["pair_id", "status"], score, "layer INT, places BIGINT, total DOUBLE", **cuts)
+        .repartition("pair_id")
+        .groupBy("pair_id", "status", "layer")
+        .agg(F.expr("try_divide(sum(total), sum(places)) AS mean"))
         .groupBy("pair_id", "status")
-        .agg(F.expr("sum(samples * distance) / sum(samples) AS distance"))
-        .withColumn("network", F.lit(network_path or (network if path else "bundled filters")))
+        .agg(F.sum("mean").alias("lpips"))
     )
 
 
