@@ -12,6 +12,7 @@ from tests.support.plain_files import accepted_files
 from tileloom.functions.headers import picture_header
 from tileloom.kernels import png, tiff
 from tileloom.kernels.decoding import decode_rgb, for_image_source, is_decodable, map_fields, open_picture
+from tileloom.operators import inspection
 from tileloom.operators.inspection import open_inspected, inspect_files
 from tileloom.session import scratch_folder
 
@@ -97,7 +98,7 @@ def test_other_encodings_are_read_as_the_jvm_reads_them_unless_cut_off(spark):
             ("tif", {"compression": "PackBits"}),
         )
     ]
-    assert all(decode_rgb(content) is None for content in contents)
+    assert all((decode_rgb(content) is None) != content.startswith(tiff.SIGNATURES) for content in contents)
     for content, image in zip(contents, inspected(spark, contents), strict=True):
         assert (image == decoded_by_the_jvm(content)).all()
     cut_off = [content[: len(content) * tenths // 10] for content in contents for tenths in (3, 9)]
@@ -111,6 +112,25 @@ def test_a_jpeg_that_cannot_hold_its_pixels_is_not_filled_up():
     assert not for_image_source(grey_jpeg_file(scenery(3, 4, channels=1), 30_000, 30_000))
 
 
+def test_a_cut_jpeg_with_a_new_end_marker_is_corrupt_in_whichever_wave(spark, monkeypatch):
+    images = [scenery(75, 101, channels=channels) for channels in (1, 3)]
+    whole = [encoded(image, "jpg", progressive=progressive) for image in images for progressive in (False, True)]
+    last_scans = [len(content) - content.rindex(b"\xff\xda") for content in whole]
+    cut = [content[: -size // share] + b"\xff\xd9" for content, size in zip(whole, last_scans) for share in (2, 20)]
+    decode, waves = inspection._decode, []
+    monkeypatch.setattr(inspection, "WAVE_FILES", 3)
+    monkeypatch.setattr(inspection, "_decode", lambda *arguments: waves.append(arguments) or decode(*arguments))
+    assert [image is None for image in inspected(spark, whole + cut)] == [False] * len(whole) + [True] * len(cut)
+    assert len(waves) == 4
+
+
+@pytest.mark.parametrize("compression", ["LZW", "PackBits"])
+def test_flat_and_noisy_pictures_come_back_from_the_jvms_compression(spark, compression):
+    noise = np.random.default_rng(0).integers(0, 256, (20, 9000, 3), np.uint8)
+    for image in (noise, noise // 128, 0 * noise, noise[:1, :1]):
+        assert (decode_rgb(encoded(image, "tif", compression=compression)) == image).all()
+
+
 def test_a_tiled_tiff_is_read_as_the_jvm_reads_it(spark):
     content = tiff_file(scenery(40, 50), deflate=True, tiled=True)
     assert (decode_rgb(content) == decoded_by_the_jvm(content)).all()

@@ -10,6 +10,9 @@ SIGNATURE = b"\xff\xd8"
 # Marker codes.
 _FRAMES, _END, _SCAN, _COLOUR_PROFILE = (0xC0, 0xC1, 0xC2), 0xD9, 0xDA, 0xE2
 
+# Any varied bytes that hold no marker.
+_FILLER = bytes(step * 151 % 255 for step in range(1, 256))
+
 _MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
 
 
@@ -34,3 +37,8 @@ def plain_file(content: bytes) -> bytes:
     if not found or not scan_bytes or 8 * scan_bytes < blocks // 4:
         raise ValueError("the pixel data is cut off")
     return b"".join([*kept, found[0]])
+
+
+def with_filler(plain: bytes) -> bytes:
+    """A `plain_file` with more bytes before its end marker. They change its pixels only if its last scan is cut."""
+    return plain[:-2] + _FILLER + plain[-2:]

@@ -1,28 +1,31 @@
 """A first pass over picture files, after which any task can open any of them without a join.
 
-Plain PNG and TIFF are decoded where they are read. JPEG, LZW or PackBits TIFF, interlaced PNG and the like are
-decoded in the JVM by Spark's image source. That reads only files, so they are staged in a scratch folder, and
-what it decodes is left there as PNG under the hash of the original.
+PNG and TIFF are decoded where they are read. JPEG, interlaced PNG and a few rarer encodings are decoded in the JVM
+by Spark's image source. That reads only files, so they are staged in a scratch folder, and what it decodes is left
+there as PNG under the hash of the original. It gets them in waves, since Spark lists a source's files in one place.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tileloom.folders import Folder
-from tileloom.kernels import png, raster
+from tileloom.kernels import jpeg, png, raster
 from tileloom.kernels.decoding import for_image_source, is_decodable, open_picture
 from tileloom.operators.rows import Row, map_rows
 from tileloom.session import checkpoint
 from tileloom.store import Store
 
+# A task stages its files in folders of at most so many, and a wave takes folders until it has so many files.
+LOT_FILES, WAVE_FILES = 1000, 100_000
+
 _BAND_ROWS = 256
 
 
@@ -32,19 +35,18 @@ def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verifi
     `corrupt` marks wanted files that are known not to decode. That is certain to be known where `verified` holds.
     """
     offered = files.withColumns({"content": F.expr(f"if({wanted}, content, NULL)"), "verify": F.expr(verified)})
-    facts = "staged STRING, corrupt BOOLEAN"
+    facts = "staged STRING, lot STRING, corrupt BOOLEAN"
     inspected = checkpoint(map_rows(offered, partial(_stage, scratch=scratch), facts, ["content", "verify"]))
     if not Folder(files.sparkSession, scratch.root).exists("/encoded"):
-        return inspected.drop("staged")
+        return inspected.drop("staged", "lot")
 
-    reader = files.sparkSession.read.format("image").option("recursiveFileLookup", True)
-    images = reader.load(scratch.uri("/encoded")).select("image.*")
-    decoded = checkpoint(map_rows(images, partial(_keep_decoded, scratch=scratch), facts, images.columns))
-    failed = decoded.where("corrupt").selectExpr("staged AS failed").distinct()
+    failed = inspected.selectExpr("staged AS failed").where("false")
+    for lots in _waves(inspected):
+        failed = checkpoint(failed.union(_decode(files.sparkSession, lots, scratch)))
     # Files that were not staged get keys that match nothing but are spread out.
     key = F.coalesce("staged", F.hash(*inspected.columns).cast("string"))
-    judged = inspected.join(failed, key == F.col("failed"), "left")
-    return judged.withColumn("corrupt", F.expr("corrupt OR failed IS NOT NULL")).drop("staged", "failed")
+    judged = inspected.join(failed.distinct(), key == F.col("failed"), "left")
+    return judged.withColumn("corrupt", F.expr("corrupt OR failed IS NOT NULL")).drop("staged", "lot", "failed")
 
 
 def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:
@@ -55,25 +57,59 @@ def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | Non
 
 
 def _stage(files: Iterator[Row], scratch: Store) -> Iterator[Row]:
+    attempt, count = uuid.uuid4().hex, 0
     for file in files:
         content, file["corrupt"] = file["content"], False
         if content is not None and (foreign := for_image_source(content)):
-            file["staged"] = _name(content)
-            scratch.write(f"/encoded/{TaskContext.get().partitionId()}/{file['staged']}", [foreign])
+            file.update(staged=_name(content), lot=f"/encoded/{attempt}-{count // LOT_FILES}")
+            count += 1
+            scratch.write(f"{file['lot']}/{file['staged']}.plain", [foreign])
+            if foreign.startswith(jpeg.SIGNATURE):
+                scratch.write(f"{file['lot']}/{file['staged']}.filled", [jpeg.with_filler(foreign)])
         elif content is not None and file["verify"]:
             file["corrupt"] = not is_decodable(content)
         yield file
 
 
+def _waves(inspected: DataFrame) -> Iterator[list[str]]:
+    wave, files = [], 0
+    for lot, count in inspected.where("lot IS NOT NULL").groupBy("lot").count().toLocalIterator():
+        wave.append(lot)
+        files += count
+        if files >= WAVE_FILES:
+            yield wave
+            wave, files = [], 0
+    if wave:
+        yield wave
+
+
+def _decode(spark: SparkSession, lots: list[str], scratch: Store) -> DataFrame:
+    """Decode one wave, and name the files that `failed`.
+
+    The decoder fills up a JPEG whose data ends too soon. Such a file shows by decoding differently with filler
+    after its data. Those checksums are broadcast, at most one for each file of the wave.
+    """
+
+    def images(kind: str) -> DataFrame:
+        reader = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter=f"*.{kind}")
+        name = F.substring_index(F.substring_index("image.origin", "/", -1), ".", 1)
+        return reader.load([scratch.uri(lot) for lot in lots]).select(name.alias("name"), "image.*")
+
+    filled = images("filled").groupBy("name").agg(F.min(F.xxhash64("data")).alias("filled"))
+    plain = images("plain").join(F.broadcast(filled), "name", "left")
+    plain = plain.withColumn("whole", F.expr("width > 0 AND nvl(filled = xxhash64(data), true)"))
+    return map_rows(plain, partial(_keep_decoded, scratch=scratch), "failed STRING", plain.columns)
+
+
 def _keep_decoded(images: Iterator[Row], scratch: Store) -> Iterator[Row]:
     for image in images:
-        name, corrupt = image["origin"].rsplit("/", 1)[1], image["width"] < 1
-        if not corrupt:
+        if image["whole"]:
             # The source gives grey, or blue, green, red and perhaps alpha.
             samples = raster.as_image(image["data"], image["width"], image["nChannels"])[:, :, 2::-1]
             bands = (samples[top : top + _BAND_ROWS].copy() for top in range(0, len(samples), _BAND_ROWS))
-            scratch.write(f"/decoded/{name}", png.encode(bands, samples.shape))
-        yield {"staged": name, "corrupt": corrupt}
+            scratch.write(f"/decoded/{image['name']}", png.encode(bands, samples.shape))
+        else:
+            yield {"failed": image["name"]}
 
 
 def _name(content: bytes) -> str:
