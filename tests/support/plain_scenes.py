@@ -130,6 +130,18 @@ def chosen_scenes(data_dir: str, limit: int = 1000) -> list[dict]:
     return [{**by_name[name], "grey": _rendered(data_dir, name)} for name in names]
 
 
+def amplitude_bands(data_dir: str) -> dict[tuple[str, str], np.ndarray]:
+    """The unstretched picture of every band that has any samples, by scene and band."""
+    lines, bands = {}, {}
+    for row in rows_of(data_dir, "band_lines"):
+        lines.setdefault((row["scene_name"], row["band"]), {})[row["y"]] = [v or 0 for v in row["samples"] or ()]
+    for key, own in lines.items():
+        bands[key] = np.zeros((max(own) + 1, max(map(len, own.values())), 1), int)
+        for y, line in own.items():
+            bands[key][y, : len(line), 0] = line
+    return {key: band.clip(0, 65535) for key, band in bands.items() if band.size}
+
+
 def _rendered(data_dir: str, name: str) -> np.ndarray:
     rows = rows_of(data_dir, "band_lines")
     lines = {row["y"]: row["samples"] or [] for row in rows if row["scene_name"] == name and row["band"] == BAND}

@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tileloom import plans, streaming
 from tileloom.folders import Folder
+from tileloom.kernels import filters
+from tileloom.operators.bands import BLACK, WHITE
+from tileloom.operators.comparison import compare_mosaics
 from tileloom.plans.enhancement import enhance_files
 from tileloom.plans.harvest import enhance_harvested_scenes, harvest_scenes
+from tileloom.plans.imports import import_band_folder, import_tiff_folder
+from tileloom.plans.mosaics import filter_version
 from tileloom.plans.pictures import ingest_files, validate_files
 from tileloom.plans.uploads import accept_and_process
 from tileloom.session import build_session, cached
 from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings
+from tileloom.sinks.mosaics import MosaicVersions
 from tileloom.sources.files import as_uploads, read_folder, read_one_file
 from tileloom.sources.tables import read_table
 from tileloom.streaming.pictures import watch_folder
@@ -65,14 +71,12 @@ def _enhance(spark: SparkSession, options: argparse.Namespace) -> int:
     workspace = Workspace(spark, options.output_root, settings.layout)
     results = enhance_files(files, workspace, settings)
     results.select("image_id", "enhanced_path", "psnr_db", "ssim", "error").show(_SHOWN_ROWS, truncate=False)
-    pictures, tiles, rate = results.selectExpr(
-        "count(*)", "nvl(sum(num_tiles), 0)", "nvl(sum(num_tiles), 0) / greatest(sum(model_seconds), 1e-6)"
-    ).first()
-    rejected = workspace.table("rejected_files").read().count()
-    print(f"enhanced {pictures} pictures in {tiles} tiles ({rate:.1f} tiles/s per core), rejected {rejected} files")
-    if superseded := files.count() - pictures - rejected:
-        print(f"passed over {superseded} files, because a later one of the same day has the same image id")
-    return 0 if pictures else 1
+    report = workspace.table("enhance_report").read().first()
+    summary = "enhanced {processed} pictures in {tiles} tiles ({tiles_per_second:.1f} tiles/s per core)"
+    print(f"{summary.format(**report.asDict())}, rejected {report['rejected']} files")
+    if report["skipped"]:
+        print(f"passed over {report['skipped']} files, because a later one of the same day has the same image id")
+    return 0 if report["processed"] else 1
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -112,6 +116,42 @@ def _harvest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _import_tiffs(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store TIFF files of any size as a version of mosaics. The status is 1 if any file was quarantined."""
+    workspace = Workspace(spark, options.output_root)
+    blocks = import_tiff_folder(options.folder, workspace, options.version)
+    blocks.groupBy("path", "mosaic_id", "mosaic_height", "mosaic_width").count().show(_SHOWN_ROWS, truncate=False)
+    return _show_failures(workspace.table("quarantined_tiffs").read())
+
+
+def _import_bands(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load 16-bit grey PNG and TIFF files as stretched RGB rasters. The status is 1 if any file was rejected."""
+    workspace = Workspace(spark, options.output_root)
+    import_band_folder(options.folder, workspace, options.black, options.white).show(_SHOWN_ROWS)
+    return _show_failures(workspace.table("rejected_band_files").read())
+
+
+def _filter(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Filter a stored version of mosaics without seams, and store the result as another."""
+    filter_version(MosaicVersions(Workspace(spark, options.output_root)), options.source, options.target, options.using)
+    return 0
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show PSNR and SSIM between two stored versions of mosaics, the most changed first."""
+    versions = MosaicVersions(Workspace(spark, options.output_root))
+    changes = compare_mosaics(*map(versions.read, options.versions), versions.buckets)
+    changes.orderBy("psnr_db").show(_SHOWN_ROWS)
+    return 0
+
+
+def _show_failures(files: DataFrame) -> int:
+    if files.isEmpty():
+        return 0
+    files.show(_SHOWN_ROWS, truncate=False)
+    return 1
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run any job on a folder of tables, and show or save what it returns."""
     job, settings = available_jobs()[options.job], _settings(spark, options)
@@ -178,6 +218,22 @@ def _parser() -> argparse.ArgumentParser:
     harvest.add_argument("--max-scenes", type=int, default=DEFAULT_REQUEST.max_scenes)
     harvest.add_argument("--enhance", action="store_true", help="also enhance the rendered pictures")
 
+    tiffs = command("import-tiffs", _import_tiffs, needs_output=True)
+    tiffs.add_argument("--folder", required=True, help="a folder of TIFF files, or one file")
+    tiffs.add_argument("--version", default="imported", help="the name to store the mosaics under")
+
+    bands = command("import-bands", _import_bands, needs_output=True)
+    bands.add_argument("--folder", required=True)
+    bands.add_argument("--black", type=int, default=BLACK, help="the amplitude shown as black")
+    bands.add_argument("--white", type=int, default=WHITE, help="the amplitude shown as white")
+
+    filtering = command("filter", _filter, needs_output=True)
+    filtering.add_argument("source")
+    filtering.add_argument("target")
+    filtering.add_argument("--using", choices=filters.BY_NAME, default="enhance")
+
+    command("compare", _compare, needs_output=True).add_argument("versions", nargs=2, metavar="version")
+
     run = command("run", _run, needs_output=False)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see `jobs`")
     run.add_argument("--data-dir", required=True, help="folder with the input tables")

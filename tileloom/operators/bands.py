@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions.pixels import stack_grey_lines
 from tileloom.operators.pictures import assemble_pictures
+from tileloom.session import ship_package
 from tileloom.store import Store
 
 BAND_KEY = ["scene_name", "band"]
@@ -19,6 +20,12 @@ BLACK, WHITE = 0, 1000
 STRIP_LINES = 128
 
 
+def stretched(amplitudes: np.ndarray, black: int, white: int) -> np.ndarray:
+    """Grey values that rise linearly between two amplitudes, rounded half up."""
+    above = amplitudes.astype(np.int64).clip(black, white) - black
+    return ((510 * above + white - black) // (2 * (white - black))).astype(np.uint8)
+
+
 def render_strips(lines: DataFrame, black: int = BLACK, white: int = WHITE) -> DataFrame:
     """Strips of up to `STRIP_LINES` grey lines, with `y`, `height`, `width`, `pixels`, `grey_sum` and `white_pixels`.
 
@@ -27,11 +34,11 @@ def render_strips(lines: DataFrame, black: int = BLACK, white: int = WHITE) -> D
     """
     if white <= black:
         raise ValueError("white must be a higher amplitude than black")
+    ship_package(lines.sparkSession)
 
     @F.arrow_udf("STRUCT<bytes: BINARY, total: BIGINT, white: BIGINT>")
     def stretch(samples: pa.Array) -> pa.Array:
-        amplitudes = samples.flatten().fill_null(black).to_numpy().clip(black, white).astype(np.int64)
-        grey = ((510 * (amplitudes - black) + white - black) // (2 * (white - black))).astype(np.uint8)
+        grey = stretched(samples.flatten().fill_null(black).to_numpy(), black, white)
         ends = np.concatenate([[0], samples.value_lengths().fill_null(0).to_numpy().cumsum()]).astype(np.int32)
         content = pa.Array.from_buffers(pa.binary(), len(samples), [None, pa.py_buffer(ends), pa.py_buffer(grey)])
         sums = [np.diff(np.concatenate([[0], values.cumsum(dtype=np.int64)])[ends]) for values in (grey, grey == 255)]
