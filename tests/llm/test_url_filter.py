@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations, product
 
@@ -57,7 +58,78 @@ def test_mined_rules_equal_those_from_counting_every_combination(spark):
     labels = spark.createDataFrame([*LABELLED, (None, "block"), ("http://a/", None), ("http://a/", "maybe")], LABELS)
     with Staging() as staging:
         rules = mine_rules(labels, staging, Mining(min_examples=6, min_confidence=0.7))
-        assert_same(rules.select(*expected[0]), expected)
+        found = [
+            {"tokens": sorted(tokens), "verdict": rule["verdict"], "confidence": rule["confidence"]}
+            for rule in collected(rules)
+            for tokens in product(*rule["choices"])
+        ]
+    assert_same(found, expected)
+
+
+def by_counting(labelled, urls, min_examples, min_confidence):
+    """The verdict and evidence of each URL of the form http://site/word/word, from trying all its combinations."""
+
+    def parts(url):
+        site, *words = url.split("/")[2:]
+        return site, {f"host:{site}", *(f"path:{word}" for word in words)}
+
+    examples = [(*parts(url), verdict) for url, verdict in labelled]
+
+    def measured(chosen, verdict):
+        having = [(site, label) for site, tokens, label in examples if chosen and tokens.issuperset(chosen)]
+        sites = [site for site, label in having if label == verdict]
+        is_rule = len(sites) >= max(min_examples, min_confidence * len(having))
+        return (len(sites) / len(having) if is_rule else 0), sites
+
+    for site, tokens in map(parts, urls):
+        met = [(0, 0, "allow", None)]
+        for size, verdict in product(range(1, len(tokens) + 1), ("allow", "block")):
+            for chosen in combinations(sorted(tokens), size):
+                confidence, sites = measured(chosen, verdict)
+                if confidence and all(confidence > measured(rest, verdict)[0] for rest in combinations(chosen, size - 1)):
+                    met += [(confidence, len(sites), verdict, list(chosen))] * (len(set(sites)) > 1 or site in sites)
+        yield dict(zip(("verdict", "evidence"), max(met)[2:]))
+
+
+def verdicts(spark, labelled, urls, mining=Mining()):
+    pages, labels = spark.createDataFrame(list(enumerate(urls)), PAGES), spark.createDataFrame(labelled, LABELS)
+    judged = filter_urls(pages, listed_rules(spark, []), labels, mining)
+    return collected(judged.orderBy("page_id").select("verdict", "evidence"))
+
+
+def test_verdicts_equal_those_from_trying_every_combination(spark):
+    draw, words = random.Random(0), ["a", "b", "c", "d", "e", "f", "twin/sibling", "bad"]
+    urls = [f"http://{draw.choice('xyz')}/" + "/".join(draw.sample(words, 3)) for _ in range(260)]
+    labelled = [
+        (url, "block" if "bad" in url or {"a", "twin"} <= set(url.split("/")) or draw.random() < 0.15 else "allow")
+        for url in urls[:200]
+    ]
+    unseen = [*urls[200:], *(url.replace("twin/", "") for url in urls[200:]), "http://new/a/b"]
+    found = verdicts(spark, labelled, unseen, Mining(min_examples=4, min_confidence=0.75))
+    assert found == list(by_counting(labelled, unseen, 4, 0.75))
+
+
+def test_a_pair_of_tokens_is_found_among_many_that_tell_more_alone(spark):
+    labelled = []
+    for number in range(100):
+        first, second = number % 2, number // 2 % 2
+        others = [f"word{place}x" for place in range(11) if first == second or (number // 4 + place) % 12]
+        url = f"http://site/{'/'.join(others)}/{('red', 'green')[first]}/{('cat', 'dog')[second]}"
+        labelled.append((url, "block" if first == second else "allow"))
+    urls, labels = zip(*labelled)
+    assert tuple(row["verdict"] for row in verdicts(spark, labelled, urls)) == labels
+
+
+def test_only_rules_seen_under_several_domains_reach_other_domains(spark):
+    def pages(*sites):
+        return [f"http://{site}/{folder}/{n}" for site in sites for folder in ("bets", "news") for n in range(9)]
+
+    labelled = [(url, "block" if "bets" in url else "allow") for url in pages("a.test", "www.b.test")]
+    labelled += [(f"http://{host}.a.test/en/{number}", "block") for host in ("m", "old") for number in range(30)]
+    held_out = [*pages("c.test", "d.example"), "http://c.test/en/1", "http://d.example/en/1"]
+    *found, own = verdicts(spark, labelled, [*held_out, "http://new.a.test/en/1"])
+    assert [row["verdict"] == "block" for row in found] == ["bets" in url for url in held_out]
+    assert own == {"verdict": "block", "evidence": ["path:en"]}
 
 
 def test_mined_rules_decide_where_no_listed_rule_fits(spark):

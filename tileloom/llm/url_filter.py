@@ -25,16 +25,11 @@ _SALTS = 32
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule must hold for `min_support` of the examples, `min_examples` at least, with `min_confidence`.
-
-    An example enters the mining with its `max_tokens` most telling tokens, since every subset of a common URL's
-    tokens is frequent. Rules are matched against all tokens.
-    """
+    """A rule must hold for `min_support` of the examples, `min_examples` at least, with `min_confidence`."""
 
     min_support: float = 0.005
     min_examples: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 10
 
 
 def listed_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -52,10 +47,12 @@ def filter_urls(
     there to `?` or `#`. A listed rule fits its host and all subdomains if the path starts with its own. The
     longest wins; of equally long ones, that with the longer host, and then one that blocks.
 
-    Where none fits, mined rules decide, and `evidence` holds the tokens of the deciding one. They are learned
-    from `labels` (`url`, `verdict`), or if none are given from the pages that listed rules decide. A page that
-    meets no rule of either kind is allowed, as is one with a null URL or no `://`, whose host and path are
-    empty. Repeated rows and null ids are judged like any others. Other columns are ignored.
+    Where none fits, mined rules decide, and `evidence` holds the tokens of the deciding one: the surest, then the
+    best supported, then one that blocks, then the last by its tokens. They are learned from `labels` (`url`,
+    `verdict`), or if none are given from the pages that listed rules decide. A page that meets no rule of either
+    kind is allowed, as is one with a null URL or no `://`, whose host and path are empty. All tokens of a URL
+    count, however long it is. Repeated rows and null ids are judged like any others. Other columns are ignored,
+    and an empty table gives no rows.
     """
     # Inside a struct, null equals null.
     urls = pages.select(F.struct("page_id", "url").alias("page"), "url")
@@ -81,43 +78,58 @@ def url_tokens(url: str) -> Column:
 
 
 def mine_rules(labels: DataFrame, staging: Staging, mining: Mining = Mining()) -> DataFrame:
-    """Rules from sorted `tokens` to a `verdict`, with `confidence`, `support` and the `rarest` of their tokens.
+    """Rules that give a `verdict` to URLs with one token of each of their `choices`, with `confidence` and `support`.
+
+    A rule is dropped if it is no surer than one that lacks one of its tokens. One whose examples all lie under one
+    `domain` holds only there. Other verdicts than allow and block are ignored.
 
-    A rule is dropped if it is no surer than one that lacks one of its tokens. Other verdicts than allow and
-    block are ignored.
+    Every subset of a common URL's tokens is frequent, so two steps that lose no rule keep the search small. Tokens
+    that occur in exactly the same examples are mined as one choice. And a token that decides all its examples is a
+    rule by itself, which no longer one can better, so it is combined with nothing.
     """
     usable = labels.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("url").isNotNull())
-    number = F.monotonically_increasing_id().alias("example")
-    examples = staging.keep(usable.select(number, "verdict", url_tokens("url").alias("all")))
-    total = examples.count()
+    examples = staging.keep(usable.select(F.monotonically_increasing_id().alias("page"), "verdict", "url"))
+    total = max(examples.count(), 1)
     needed = max(mining.min_examples, mining.min_support * total, 1)
 
-    mentions = examples.select("example", "verdict", F.explode("all").alias("token"))
-    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
-    counts = mentions.groupBy("token").agg(F.count("*").alias("n"), blocked)
-    frequent = staging.keep(counts.where(F.col("n") >= needed))
-    purity = F.struct(F.expr("abs(2 * blocked / n - 1) AS purity"), "n", "token")
-    telling = F.slice(F.sort_array(F.collect_list(purity), asc=False), 1, mining.max_tokens)["token"]
-    baskets = _salted_join(mentions, frequent, "token", "example").groupBy("example", "verdict")
-    baskets = staging.keep(baskets.agg(F.array_append(telling, F.col("verdict")).alias("items")))
-
-    support = min((needed - 1e-9) / max(baskets.count(), 1), 1.0)
-    rules = staging.keep(
-        FPGrowth(itemsCol="items", minSupport=support, minConfidence=mining.min_confidence)
-        .fit(baskets)
-        .associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
-        .selectExpr("array_sort(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support")
+    mentions = examples.select("page", "verdict", F.explode(url_tokens("url")).alias("token"))
+    counts = mentions.groupBy("token").agg(
+        F.count("*").alias("n"),
+        F.expr("if(min(verdict) = max(verdict), min(verdict), NULL) AS decides"),
+        F.expr("concat(count(*), ':', bit_xor(xxhash64(page))) AS item"),
     )
-    shorter = rules.selectExpr("tokens AS rest", "verdict", "confidence AS without")
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("rest", F.expr("array_remove(tokens, token)"))
+    frequent = staging.keep(counts.where(F.col("n") >= needed))
+    baskets = _salted_join(mentions, frequent.where("decides IS NULL"), "token", "page").groupBy("page", "verdict")
+    baskets = staging.keep(baskets.agg(F.array_append(F.collect_set("item"), F.col("verdict")).alias("items")))
+
+    items = frequent.groupBy("item", "n", "decides").agg(F.array_sort(F.collect_list("token")).alias("choice"))
+    singles = items.where("decides IS NOT NULL").selectExpr("array(item)", "decides", "1D", "n")
+    rules = staging.keep(_association_rules(baskets, needed, mining.min_confidence).union(singles))
+    shorter = rules.selectExpr("items AS rest", "verdict", "confidence AS without")
+    pruned = staging.keep(
+        rules.withColumn("item", F.explode("items"))
+        .withColumn("rest", F.expr("array_remove(items, item)"))
         .join(shorter, ["rest", "verdict"], "left")
-        .join(frequent, "token")
+        .join(items, "item")
         .groupBy(rules.columns)
-        .agg(F.min_by("token", F.struct("n", "token")).alias("rarest"), F.max("without").alias("without"))
+        .agg(F.expr("sort_array(collect_list(struct(n, choice))).choice AS choices"), F.max("without").alias("without"))
         .where("without IS NULL OR confidence > without")
-        .drop("without")
+        .select("choices", "verdict", "confidence", (F.col("examples") / total).alias("support"))
+    )
+    agreeing = _rules_met(examples.withColumnRenamed("verdict", "label"), pruned).where("label = verdict")
+    return agreeing.groupBy(pruned.columns).agg(F.expr("if(min(site) = max(site), min(site), NULL) AS domain"))
+
+
+def _association_rules(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """Sorted `items`, their `verdict`, the `confidence` and the number of `examples` that have both."""
+    count = baskets.count()
+    support = min((needed - 1e-9) / max(count, 1), 1.0)
+    return (
+        FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence)
+        .fit(baskets)
+        .associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
+        .withColumn("examples", F.round(F.col("support") * count).cast("long"))
+        .selectExpr("array_sort(antecedent) AS items", "consequent[0] AS verdict", "confidence", "examples")
     )
 
 
@@ -138,10 +150,22 @@ def _apply_list(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _surest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `best` rule of each `page`. The inverted index lists a rule only under its rarest token."""
-    mentions = urls.select("page", url_tokens("url").alias("all")).withColumn("rarest", F.explode("all"))
-    met = _salted_join(mentions, rules, "rarest", "page").where("size(array_except(tokens, `all`)) = 0")
-    return met.groupBy("page").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("best"))
+    """The `best` rule of each `page`."""
+    met = _rules_met(urls.select("page", "url"), rules).where("domain IS NULL OR domain = site")
+    tokens = F.expr("array_sort(transform(choices, choice -> array_max(array_intersect(choice, `all`)))) AS tokens")
+    return met.groupBy("page").agg(F.max(F.struct("confidence", "support", "verdict", tokens)).alias("best"))
+
+
+def _rules_met(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL, as `all` its tokens and the last two labels of its host, its `site`, with every rule that it meets.
+
+    The inverted index lists a rule only under its first choice, which is the rarest.
+    """
+    site = F.substring_index(F.lower(F.regexp_extract("url", _PARTS, 1)), ".", -2)
+    mentions = urls.withColumns({"all": url_tokens("url"), "site": site}).withColumn("token", F.explode("all"))
+    index = rules.withColumn("token", F.explode(F.col("choices")[0]))
+    met = _salted_join(mentions.drop("url"), index, "token", "page")
+    return met.where("forall(choices, choice -> arrays_overlap(choice, `all`))")
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
