@@ -51,10 +51,11 @@ def test_quotas_follow_the_highest_quotients_seat_by_seat(spark, house, shards):
     assert_same(apportion(sources, "votes", house, shards), expected)
 
 
-def test_plan_meets_its_targets_and_fills_equal_shards(frame):
-    plan = plan_mix(frame(ROWS), cycling_weights(5, 2, 1), Mix(shards=5))
+@pytest.mark.parametrize("block_words", [16, 2048])
+def test_plan_meets_its_targets_and_fills_equal_shards(frame, block_words):
+    plan = plan_mix(frame(ROWS), cycling_weights(5, 2, 1), Mix(shards=5, block_words=block_words))
     rows, pieces = collected(plan.documents), collected(plan.pieces())
-    check_plan(rows, ROWS, plan.block_words)
+    check_plan(rows, ROWS, min(block_words, max(row["target"] for row in rows) / 1000 + 1))
 
     in_pieces, taken, in_shards = Counter(), Counter(), Counter()
     for piece in pieces:
@@ -65,7 +66,14 @@ def test_plan_meets_its_targets_and_fills_equal_shards(frame):
         taken[row["doc_id"]] += row["taken"]
     assert in_pieces == taken
     for quota in collected(plan.quotas):
-        assert 0 <= quota["blocks"] * plan.block_words - in_shards[quota["shard"], quota["source"]] < plan.block_words
+        assert 0 <= quota["blocks"] * block_words - in_shards[quota["shard"], quota["source"]] < block_words
+
+
+def test_a_tiny_source_gets_a_partial_block_and_leaves_the_others_whole(frame):
+    rows = [*((number, "word " * 999, "large") for number in range(700)), (-1, "word " * 100, "tiny")]
+    plan = plan_mix(frame(rows), F.col("source_size"))
+    assert by_source(collected(plan.documents), "taken") == {"large": 512 * 2048, "tiny": 150}
+    assert by_source(collected(plan.quotas), "blocks") == {"large": 512, "tiny": 1}
 
 
 def test_plan_depends_on_the_seed_and_not_on_partitions(frame):

@@ -21,24 +21,26 @@ from tileloom.operators.rows import fits_broadcast, one_per_key
 
 # Positions in a stream are added up within so many stretches of it, so that a large source is many tasks' work.
 _STRETCHES = 4096
-# Blocks shrink until the smallest target is worth this many, so that rounding costs no source much.
-_MIN_BLOCKS = 256
 # Many copies of one row are made in lots of this size, which are dealt out to the tasks.
 _LOT = 1024
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix has `share` times the words of the corpus, and repeats no source more than `max_epochs` times."""
+    """The mix has `share` times the words of the corpus, and repeats no source more than `max_epochs` times.
+
+    A source's last block is a partial one if whole blocks would miss its target by more than the share `tolerance`.
+    """
 
     share: float = 1.5
     max_epochs: int = 2
     block_words: int = 2048
     shards: int = 16
     seed: int = 0
+    tolerance: float = 0.001
 
     def __post_init__(self) -> None:
-        if self.share < 0 or min(self.max_epochs, self.block_words, self.shards) < 1:
+        if min(self.share, self.tolerance) < 0 or min(self.max_epochs, self.block_words, self.shards) < 1:
             raise ValueError(f"out of range: {self}")
 
 
@@ -51,7 +53,6 @@ class MixPlan:
     """
 
     mix: Mix
-    block_words: int
     quotas: DataFrame
     documents: DataFrame
 
@@ -67,8 +68,8 @@ class MixPlan:
         )
         shares = (
             self.quotas.where("blocks > 0")
-            .withColumn("low", F.col("first_block") * self.block_words)
-            .withColumn("high", F.col("low") + F.col("blocks") * self.block_words)
+            .withColumn("low", F.col("first_block") * self.mix.block_words)
+            .withColumn("high", F.col("low") + F.col("blocks") * self.mix.block_words)
             .withColumn("cell", F.expr(f"explode(sequence(low div {cell}, (high - 1) div {cell}))"))
             .select("source", "cell", "shard", "low", "high")
         )
@@ -98,10 +99,12 @@ def plan_mix(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> MixPlan:
     """Decide how many words the mix takes from each row. `weight` may use `source` and `source_size`.
 
     Targets follow the weights, but stop at `max_epochs` times a source's size; the excess is shared again. The
-    words granted to a source lie within a block of its target. Words are the runs between ASCII white space.
+    words granted to a source are those of its blocks, brought within the tolerance of its target by the last one.
+    Words are the runs between ASCII white space, counted in whole texts of any length.
 
     A null text has no words and nothing is taken from it. Null is a source like any other, and a null id an id.
     Each of repeated rows counts. Other columns are ignored. The plan depends on the seed, not on partitioning.
+    An empty table gives an empty plan.
     """
     size = text_function(lambda texts: [texts.runs(NOT_SPACE).counts], "size long")("text")["size"]
     with Staging() as staging:
@@ -109,16 +112,13 @@ def plan_mix(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> MixPlan:
         sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = _with_targets(staging.keep(sources.withColumn("weight", F.greatest(weight, F.lit(0.0)))), mix)
 
-        total, least = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
-        block_words = max(1, min(mix.block_words, int((least or 0) / _MIN_BLOCKS)))
-        quotas = apportion(sources, "target", round((total or 0) / block_words), mix.shards)
-        granted = F.sum("blocks").over(Window.partitionBy("source")) * block_words
-        quotas = stored(quotas.withColumn("granted", F.least(granted, mix.max_epochs * F.col("source_size"))))
+        house = round((sources.agg(F.sum("target")).first()[0] or 0) / mix.block_words)
+        quotas = stored(_settled(apportion(sources, "target", house, mix.shards), mix))
 
         grants = quotas.where("shard = 0").select("source", "source_size", "target", "granted")
         last_epoch = "least(greatest(granted % source_size - position, 0), size)"
         taken = F.expr(f"if(size = 0, 0, granted div source_size * size + {last_epoch})")
-        return MixPlan(mix, block_words, quotas, stored(_with_positions(sizes, grants).withColumn("taken", taken)))
+        return MixPlan(mix, quotas, stored(_with_positions(sizes, grants).withColumn("taken", taken)))
 
 
 def mix_documents(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
@@ -173,6 +173,16 @@ def apportion(sources: DataFrame, votes: str, house: int, shards: int) -> DataFr
     return _join(sources, quotas.drop("so_far"), "source")
 
 
+def _settled(quotas: DataFrame, mix: Mix) -> DataFrame:
+    """Add the words `granted` to each source, and let its blocks end with them."""
+    won = F.sum("blocks").over(Window.partitionBy("source")) * mix.block_words
+    low, high = (F.round(F.col("target") * (1 + side * mix.tolerance)).cast("long") for side in (-1, 1))
+    granted = F.least(F.greatest(won, low), high, mix.max_epochs * F.col("source_size"))
+    left = f"greatest((granted + {mix.block_words - 1}) div {mix.block_words} - first_block, 0)"
+    blocks = F.expr(f"if(shard = {mix.shards - 1}, {left}, least(blocks, {left}))")
+    return quotas.withColumn("granted", granted).withColumn("blocks", blocks)
+
+
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit make up for those that reach it."""
     wanted = mix.share * (sources.agg(F.sum("source_size")).first()[0] or 0)
