@@ -152,5 +152,17 @@ def test_links_that_the_first_look_gave_up_on_are_found_later(frame):
     assert_same(near_duplicate_groups(frame(rows), block_documents=64), plain.near_duplicate_groups(rows))
 
 
+def test_a_chain_of_revisions_costs_work_in_proportion_to_its_length(frame, sent):
+    """Each text is similar to its neighbours only. After every hundred, a step that is just too long cuts the chain."""
+    totals = []
+    for length in (300, 600):
+        starts = [10 * number + 4 * (number // 100) for number in range(length)]
+        rows = list(enumerate(numbered("word", start, start + 100) for start in random.Random(0).sample(starts, length)))
+        assert_same(near_duplicate_groups(frame(rows), block_documents=4), plain.near_duplicate_groups(rows))
+        totals.append(sum(sent))
+        sent.clear()
+    assert totals[1] < 2.2 * totals[0] < 30 * 600
+
+
 def test_query_on_the_samples(spark, samples):
     assert_same(near_duplicates(spark, samples), run_sql(samples, queries_sql.NEAR_DUPLICATES))

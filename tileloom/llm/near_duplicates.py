@@ -3,6 +3,7 @@
 Only ids, band keys and sketches of 128 bytes are shuffled to find the families of documents that the sketches
 connect. Full sets are made for the members of those families alone, and decide every link. A crowded band whose
 members the sketches do not connect becomes a family as a whole, and `prefix_filter` breaks it up in linear work.
+What hangs together even then, such as a long chain of revisions, is searched along the candidates of its bands.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tileloom.llm.prefix_filter import possible_links
 from tileloom.llm.sketches import Similarity, sketch_distances
 from tileloom.llm.staging import Staging, stored
 from tileloom.llm.texts import Texts, text_function, with_fields
-from tileloom.operators.components import connected_components
+from tileloom.operators.components import connected_components, relabel
 from tileloom.operators.rows import Row, one_per_key
 
 BLOCK_DOCUMENTS = 512
@@ -41,7 +42,8 @@ def near_duplicate_groups(
     the one kept. Words are the runs between ASCII white space, with A to Z in lower case.
 
     A null or wordless text has no shingles and no links. Rows that share an id are one document, with the links
-    of them all. A row without an id is linked to nothing and kept. Other columns are ignored.
+    of them all. A row without an id is linked to nothing and kept. Other columns are ignored, and an empty table
+    gives no rows. Texts of any length count whole, with up to 50 times their size in memory.
     `block_documents` bounds what a task holds and does not change the result.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text")
@@ -51,13 +53,16 @@ def near_duplicate_groups(
         linkable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = staging.keep(_equal_sets(linkable))
         distinct = one_per_key(linkable.join(copies, ["doc_id", "digest"], "anti"), ["doc_id", "digest"], "version")
-        relatives = _families(staging.keep(distinct), similarity, block_documents, staging)
+        distinct = staging.keep(distinct)
+        proposed = _proposed_links(distinct, similarity, block_documents, staging)
+        relatives = _components(proposed).join(distinct.select("doc_id", "version", "n_shingles", "sketch"), "doc_id")
+        relatives = _in_blocks(staging.keep(relatives), block_documents)
 
         make_sets = text_function(partial(_full_sets, similarity), "shingles binary")
         # Under a key of its own, a much repeated row is thinned in each task, so Spark may split it in the join.
         with_texts = one_per_key(relatives.join(texts, ["doc_id", "version"]), ["struct(doc_id, version)"])
         members = staging.keep(with_fields(with_texts, make_sets("text")).drop("text", "version"))
-        links = _confirmed_links(members, similarity, block_documents, staging)
+        links = _confirmed_links(members, distinct, proposed, similarity, block_documents, staging)
         labels = staging.keep(_components(links.union(copies.select("doc_id", "first"))))
         groups = with_group_facts(labels, "group", F.min("doc_id").alias("first"))
         return stored(
@@ -90,33 +95,65 @@ def _equal_sets(signatures: DataFrame) -> DataFrame:
     return copied.where("doc_id > first").drop("last").distinct()
 
 
-def _families(signatures: DataFrame, similarity: Similarity, block_documents: int, staging: Staging) -> DataFrame:
-    """The documents that share a band and a close sketch with another, in the `group` that such pairs connect."""
+def _proposed_links(signatures: DataFrame, similarity: Similarity, block_documents: int, staging: Staging) -> DataFrame:
+    """Links that connect all documents which share a band and a close sketch."""
     bands = signatures.select("doc_id", F.explode("bands").alias("group"))
     crowded = with_group_facts(bands, "group", F.count("*").alias("size"), having="size > 1")
     buckets = crowded.select("doc_id", "group", F.ceil(F.col("size") / block_documents).alias("blocks"))
-    sketches = signatures.select("doc_id", "version", "n_shingles", "sketch")
-    members = staging.keep(buckets.join(sketches.drop("version"), "doc_id"))
-    links = spanning_links(members, partial(_by_sketches, similarity), staging, _link_all)
-    return _in_blocks(staging.keep(_components(links).join(sketches, "doc_id")), block_documents)
+    members = staging.keep(buckets.join(signatures.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    return spanning_links(members, partial(_by_sketches, similarity), staging, _link_all)
 
 
 def _link_all(loose: DataFrame) -> DataFrame:
     return loose.select("doc_id", "core_label")
 
 
-def _confirmed_links(members: DataFrame, similarity: Similarity, block_documents: int, staging: Staging) -> DataFrame:
+def _confirmed_links(
+    members: DataFrame,
+    signatures: DataFrame,
+    proposed: DataFrame,
+    similarity: Similarity,
+    block_documents: int,
+    staging: Staging,
+) -> DataFrame:
     """The links that full sets give. A family's smallest member leads: whatever a template links is linked to it."""
     confirm = partial(spanning_links, comparison=partial(_by_full_sets, similarity), staging=staging, leads="smallest")
 
+    def regrouped(loose: DataFrame, groups: DataFrame) -> DataFrame:
+        sets = staging.keep(loose.select("doc_id", "n_shingles", "sketch", "shingles").join(groups, "doc_id"))
+        return staging.keep(_in_blocks(sets, block_documents))
+
     def break_up(loose: DataFrame) -> DataFrame:
         groups = _components(possible_links(loose, similarity.percent, staging))
-        regrouped = staging.keep(loose.select("doc_id", "n_shingles", "sketch", "shingles").join(groups, "doc_id"))
-        return confirm(staging.keep(_in_blocks(regrouped, block_documents)))
+        return confirm(regrouped(loose, groups), link_loose=follow_candidates)
+
+    def follow_candidates(loose: DataFrame) -> DataFrame:
+        """Confirm the proposed links one by one, and search only the bands that they leave in several components."""
+        ids = loose.select("doc_id", "group", F.col("doc_id").alias("label")).distinct()
+        pairs = proposed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a < b").distinct()
+        for end in ("a", "b"):
+            pairs = pairs.join(ids.select(F.col("doc_id").alias(end)), end, "semi")
+        links = confirm(regrouped(loose, pairs.selectExpr("xxhash64(a, b) `group`", "explode(array(a, b)) doc_id")))
+        labels = connected_components(links.union(loose.select("doc_id", "label")))
+        labelled = staging.keep(relabel(ids, "label", labels).join(signatures.select("doc_id", "bands"), "doc_id"))
+        return links.union(confirm(regrouped(loose, _undecided(labelled, block_documents, staging))))
 
     return confirm(members, link_loose=break_up)
 
 
+def _undecided(labelled: DataFrame, block_documents: int, staging: Staging) -> DataFrame:
+    """The members of the bands that hold several labels, each band as a `group`.
+
+    Where a family's bands overlap so much that searching its undecided members together is cheaper, they stay one.
+    """
+    bands = labelled.withColumn("band", F.explode("bands")).withColumn("band", F.xxhash64("group", "band"))
+    facts = F.expr("min(label) < max(label) AS undecided"), F.expr(f"ceil(count(*) / {block_documents}) AS meetings")
+    undecided = staging.keep(with_group_facts(bands.drop("bands"), "band", *facts, having="undecided"))
+    together = f"count(DISTINCT doc_id) * ceil(count(DISTINCT doc_id) / {block_documents})"
+    weighed = with_group_facts(undecided, "group", F.expr(f"sum(meetings) < {together} AS by_band"))
+    return weighed.selectExpr("doc_id", "if(by_band, band, `group`) AS `group`").distinct()
+
+
 def _in_blocks(members: DataFrame, block_documents: int) -> DataFrame:
     """Add the `blocks` that the full sets of each one's group need, and whether it is the group's `smallest`."""
     places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
