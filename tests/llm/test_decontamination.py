@@ -4,7 +4,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, prose, words
 from tests.support.tables import assert_same, run_sql
-from tileloom.llm import queries_sql
+from tileloom.llm import queries_sql, staging, window_join
 from tileloom.llm.decontamination import drop_contaminated, find_contamination
 from tileloom.llm.queries import benchmark_overlap
 from tileloom.llm.texts import Texts
@@ -43,15 +43,26 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("percent, shard_bytes", [(100, 1 << 20), (70, 1 << 20), (100, 200)])
-def test_finds_what_sliding_every_window_finds(spark, frame, percent, shard_bytes):
+@pytest.mark.parametrize("percent, broadcast_bytes", [(100, 1 << 20), (70, 1 << 20), (100, 200), (70, 200)])
+def test_finds_what_sliding_every_window_finds(spark, frame, percent, broadcast_bytes):
     rows = [*enumerate(TEXTS), (11, TEXTS[11]), (None, TEXTS[12])]
     benchmark = spark.createDataFrame(ITEMS, ITEMS_SCHEMA)
-    found = find_contamination(frame(rows), benchmark, Overlap(percent=percent), shard_bytes=shard_bytes)
+    found = find_contamination(frame(rows), benchmark, Overlap(percent=percent), broadcast_bytes=broadcast_bytes)
     expected = [{"doc_id": doc_id, **plain.contamination(text, ITEMS, percent)} for doc_id, text in rows]
     assert_same(found.select("document.doc_id", "*").drop("document"), expected)
 
 
+def test_a_large_benchmark_takes_two_scans_and_stores_no_text(spark, frame, monkeypatch):
+    occurrences, write, scans, written = window_join._occurrences, staging._write, [], set()
+    monkeypatch.setattr(window_join, "_occurrences", lambda *a, **k: scans.append(k) or occurrences(*a, **k))
+    monkeypatch.setattr(staging, "_write", lambda rows, target: written.update(rows.columns) or write(rows, target))
+    items = [(number, prose(40, number)) for number in range(3000)]
+    documents = frame([(1, f"{prose(99, 'one')} {items[2999][1]}"), (2, prose(99, "two"))])
+    found = find_contamination(documents, spark.createDataFrame(items, ITEMS_SCHEMA).coalesce(1), broadcast_bytes=1)
+    assert dict(found.select("document.doc_id", "item_ids").collect()) == {1: ["2999"], 2: []}
+    assert len(scans) == 2 and not written & {"document", "text", "content"}
+
+
 def test_a_twentieth_of_the_words_is_enough_to_go(spark, frame):
     documents = frame([(size, " ".join(QUESTION[:13] + words(size - 13, 1))) for size in (260, 261)] + [(0, None)])
     kept = drop_contaminated(documents, spark.createDataFrame(ITEMS, ITEMS_SCHEMA))

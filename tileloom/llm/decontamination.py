@@ -2,7 +2,7 @@
 
 The corpus is read twice and never shuffled: once to count how common each benchmark shingle is, and once to
 join its shingles with the prefixes of the windows (see `window_index`). The benchmark is the broadcast side of
-that join. Its size is measured, and a larger one than `shard_bytes` is joined in shards, one after the other.
+that join. Its size is measured, and a larger one than `broadcast_bytes` is joined by `window_join` instead.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.llm.arrays import as_lists, merge_spans, ranges
-from tileloom.llm.staging import Staging, stored
 from tileloom.llm.texts import Texts, text_function
 from tileloom.llm.window_index import Overlap, PrefixIndex, Windows, benchmark_words, expand_in_chunks
-from tileloom.operators.rows import Row, map_rows
+from tileloom.llm.window_join import join_windows
+from tileloom.operators.rows import Row, lookup_side, map_rows
 
-SHARD_BYTES = 16 << 20
+BROADCAST_BYTES = 16 << 20
 
 _FINDINGS = "n_words long, hit_words array<long>, item_ids array<string>"
 
@@ -31,7 +31,7 @@ def find_contamination(
     benchmark: DataFrame,
     overlap: Overlap = Overlap(),
     min_hit_percent: int = 5,
-    shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """For every row of `documents`, what it shares with the `text` of the items (`item_id`) of `benchmark`.
 
@@ -42,23 +42,17 @@ def find_contamination(
     - `contaminated`: there are hits, and they make up `min_hit_percent` % of the words or more.
 
     Null texts have no words, on either side. An item without an id makes hits but is not listed. Repeated
-    documents are judged alike, and repeated items count once.
+    documents are judged alike, and repeated items count once. No documents give no rows, and no items no hits.
+    Texts of any length are searched whole, with up to 50 times their size in memory.
     """
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS item_id", "binary(text) AS content")
-    size = items.selectExpr("sum(length(content) + nvl(octet_length(item_id), 0) + 16)").first()[0] or 1
-    shards = -(-size // shard_bytes)
-
-    def search(shard: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "content"), shards) == shard)
-        return _findings(documents, own.toArrow(), overlap, F.col("document.text"))
-
-    found = documents.select(F.struct("*").alias("document")).withColumn("new", search(0)).select("document", "new.*")
-    if shards > 1:
-        united = [F.array_sort(F.array_union(name, f"new.{name}")).alias(name) for name in ("hit_words", "item_ids")]
-        with Staging() as staging:
-            for shard in range(1, shards):
-                found = staging.keep_only(found).withColumn("new", search(shard)).select("document", "n_words", *united)
-            found = stored(found)
+    size = items.selectExpr("sum(length(content) + nvl(octet_length(item_id), 0) + 16)").first()[0] or 0
+    rows = documents.select(F.struct("*").alias("document"))
+    if size <= broadcast_bytes:
+        findings = _findings(documents, items.toArrow(), overlap, F.col("document.text"))
+        found = rows.withColumn("new", findings).select("document", "new.*")
+    else:
+        found = _joined_findings(rows, items, overlap)
     hits = F.size("hit_words").cast("long")
     return found.withColumn("contaminated", (hits > 0) & (100 * hits >= min_hit_percent * F.col("n_words")))
 
@@ -68,6 +62,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     return find_contamination(documents, benchmark, overlap).where("NOT contaminated").select("document.*")
 
 
+def _joined_findings(rows: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """What is found depends on the text alone, so it is filed under the text's hash."""
+    keyed = rows.withColumn("key", F.expr("unhex(sha2(nvl(document.text, ''), 256))"))
+    hits = join_windows(keyed.selectExpr("key", "binary(document.text) AS content"), items, overlap)
+    count_words = text_function(lambda texts: [benchmark_words(texts).counts], "n long")
+    found = keyed.withColumn("n_words", count_words("document.text")["n"]).join(lookup_side(hits), "key", "left")
+    return found.selectExpr("document", "n_words", *(f"nvl({name}, array()) AS {name}" for name in hits.columns[1:]))
+
+
 def _findings(documents: DataFrame, items: pa.Table, overlap: Overlap, text: Column) -> Column:
     items = items.sort_by("item_id")
     windows = Windows(items["content"].to_pylist(), overlap)
