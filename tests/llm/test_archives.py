@@ -1,8 +1,10 @@
 """Web archives and their fixity audit. All pages and all damage here are made up."""
 
 import gzip
+import hashlib
 import random
 import shutil
+import struct
 from pathlib import Path
 
 import pytest
@@ -84,6 +86,32 @@ def test_plain_and_damaged_archives_are_indexed_to_their_last_byte(spark, tmp_pa
     assert all(row["error"] or dict(row["headers"])["x"] == "a b" for row in rows)
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bytes], ids=["gzip", "plain"])
+def test_one_damaged_record_hides_no_other(spark, tmp_path, pack):
+    blocks = [random.Random(number).randbytes(150_000 if number == 3 else 99) for number in range(250)]
+    records = [pack(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)) for block in blocks]
+    store, start = Store(str(tmp_path)), sum(map(len, records[:3]))
+    for place in (0, 12, 100_000 if pack is gzip.compress else 15):
+        content = bytearray(b"".join(records))
+        content[start + place] ^= 1
+        store.write(f"/{place}", [content])
+    index = index_archives(spark.createDataFrame([(f"/{path.name}",) for path in tmp_path.iterdir()], ["file"]), store)
+    rows = collected(read_records(index, store).orderBy("file", "record"))
+    assert [row["block"] for row in rows] == [*blocks[:3], None, *blocks[4:]] * 3
+
+
+def test_roots_equal_those_of_hashing_the_files_by_hand(archive):
+    store, index, trusted = archive
+    for root in collected(trusted.where("level = 3")):
+        content, own = store.read(root["file"]), index.where(index["file"] == root["file"]).orderBy("record")
+        spans = [*pairs(collected(own), "offset", "length"), (len(content), 1)]
+        level = [b"\0" + struct.pack(">QQ", offset, length) + content[offset:][:length] for offset, length in spans]
+        for _ in range(3):
+            digests = [hashlib.sha256(node).hexdigest().encode() for node in level]
+            level = [b"\1" + b"".join(digests[start : start + 16]) for start in range(0, len(digests), 16)]
+        assert [hashlib.sha256(node).hexdigest() for node in level] == [root["digest"]]
+
+
 def test_an_intact_replica_has_equal_roots(archive, replica):
     _, index, trusted = archive
     assert [nodes.count() for nodes in differing_nodes(trusted, merkle_trees(index.union(index), replica))] == [0] * 4

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tileloom.llm.staging import stored
+from tileloom.llm.staging import Staging, stored
 from tileloom.llm.warc import in_reading_order, positioned
 from tileloom.operators.rows import Row, map_rows
 from tileloom.store import Store
@@ -28,18 +28,21 @@ _LEAF, _INNER = b"\x00", "\x01"
 _HASHED_BYTES = 8 << 20
 _NODE = ["file", "position"]
 
+Keep = Callable[[DataFrame], DataFrame]
 
-def merkle_trees(index: DataFrame, store: Store) -> DataFrame:
+
+def merkle_trees(index: DataFrame, store: Store, keep: Keep = stored) -> DataFrame:
     """The nodes of the indexed files as they lie in `store`, from `level` 0, the records, up to a root per file.
 
     A node has `file`, `level`, `position`, the range `offset` and `length`, the bytes `found` of it, and a
     `digest`. After a file's records comes one more leaf, for the byte beyond its end, which should not be there.
-    An absent file counts as empty. Repeated index rows count once, and those with nulls not at all.
+    An absent file counts as empty. Repeated index rows count once, and those with nulls not at all. Each level is
+    written as a table by `keep`.
     """
     records = index.select("file", F.col("record").alias("position"), "offset", "length").dropna().distinct()
     ends = records.groupBy("file").agg(F.max("position") + 1, F.expr("max(`offset` + length)"), F.lit(1))
     ranges = in_reading_order(records.withColumn("beyond", F.lit(False)).union(ends.select("*", F.lit(True))))
-    levels = [stored(map_rows(ranges, partial(_hash_ranges, store=store), "found long, digest string"))]
+    levels = [keep(map_rows(ranges, partial(_hash_ranges, store=store), "found long, digest string"))]
 
     children = F.array_join(F.sort_array(F.collect_list(F.struct("position", "digest")))["digest"], "")
     digest = F.sha2(F.concat(F.lit(_INNER), children), 256)
@@ -47,12 +50,12 @@ def merkle_trees(index: DataFrame, store: Store) -> DataFrame:
     last = levels[0].agg(F.max("position")).first()[0]
     while last:
         parents = levels[-1].groupBy("file", F.expr(f"position div {FAN_OUT}"))
-        levels.append(stored(parents.agg(*totals).toDF(*levels[0].columns)))
+        levels.append(keep(parents.agg(*totals).toDF(*levels[0].columns)))
         last //= FAN_OUT
     return reduce(DataFrame.union, (nodes.withColumn("level", F.lit(level)) for level, nodes in enumerate(levels)))
 
 
-def differing_nodes(trusted: DataFrame, suspect: DataFrame) -> list[DataFrame]:
+def differing_nodes(trusted: DataFrame, suspect: DataFrame, keep: Keep = stored) -> list[DataFrame]:
     """The nodes of `suspect` whose digests differ from the trusted ones, level by level from the roots down.
 
     Both are `merkle_trees` of the same index.
@@ -64,7 +67,7 @@ def differing_nodes(trusted: DataFrame, suspect: DataFrame) -> list[DataFrame]:
             children = f"explode(sequence(position * {FAN_OUT}, (position + 1) * {FAN_OUT} - 1)) AS position"
             wanted = differing[-1].selectExpr("file", children)
             expected, found = (nodes.join(wanted, _NODE, "semi") for nodes in (expected, found))
-        differing.append(stored(found.join(expected, [*_NODE, "digest"], "anti")))
+        differing.append(keep(found.join(expected, [*_NODE, "digest"], "anti")))
     return differing
 
 
@@ -73,14 +76,16 @@ def audit_replica(index: DataFrame, trusted: DataFrame, replica: Store) -> DataF
 
     It is `intact`, `altered`, `truncated` or `missing`. Bytes after a file's last record give one more row, with
     the status `appended`. Bytes inserted or lost in the middle alter all later records of that file, which are
-    no longer where the index says.
+    no longer where the index says. A `status` column of the index is replaced, and an empty index gives no rows.
+    Records of any length are hashed piece by piece.
     """
     status = F.expr(
         "CASE WHEN beyond THEN 'appended' WHEN found = 0 THEN 'missing' WHEN found < length THEN 'truncated' "
         "ELSE 'altered' END"
     )
-    leaves = differing_nodes(trusted, merkle_trees(index, replica))[-1]
-    damage = leaves.select("file", F.col("position").alias("record"), "offset", status.alias("status"))
+    with Staging() as staging:
+        leaves = differing_nodes(trusted, merkle_trees(index, replica, staging.keep), staging.keep)[-1]
+        damage = stored(leaves.select("file", F.col("position").alias("record"), "offset", status.alias("status")))
     return index.drop("status").join(damage, ["file", "record", "offset"], "full").fillna({"status": "intact"})
 
 

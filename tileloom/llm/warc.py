@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ INDEX = "file string, record long, offset long, length long"
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_LEVEL = 4
 _READ_BYTES = 64 << 10
+# Where a record may start: a gzip member, or a version line after the end of a plain record.
+_OPENING = re.compile(rb"\x1f\x8b\x08|(?<=\r\n\r\n)WARC/1\.")
 # The records that start within so many bytes of a file are read in one go.
 _STRETCH_BYTES = 32 << 20
 
@@ -53,7 +55,8 @@ def write_archives(pages: DataFrame, store: Store, captured_at: datetime, file_b
 def index_archives(files: DataFrame, store: Store) -> DataFrame:
     """The index of archives from anywhere, plain or with a gzip member per record, given their paths in `file`.
 
-    Each file streams through a task. If one cannot be followed to its end, the rest is listed as one record.
+    Each file streams through a task. Bytes that are no whole record are listed as one, up to where the next
+    record starts, so damage hides nothing after it.
     """
     names = files.select("file").dropna().distinct()
     return stored(map_rows(names.repartition(max(names.count(), 1)), partial(_index_files, store=store), INDEX))
@@ -145,27 +148,61 @@ def _head(record: bytes) -> tuple[dict[str, str], int, int]:
 def _index_files(files: Iterator[Row], store: Store) -> Iterator[Row]:
     for file in files:
         offset = 0
-        with store.open(file["file"]) as stream:
-            for number, length in enumerate(_record_lengths(iter(partial(stream.read, _READ_BYTES), b""))):
-                yield file | {"record": number, "offset": offset, "length": length}
+        for number, length in enumerate(_lengths_despite_damage(store, file["file"])):
+            yield file | {"record": number, "offset": offset, "length": length}
+            offset += length
+
+
+def _lengths_despite_damage(store: Store, path: str) -> Iterator[int]:
+    def chunks(start: int) -> Iterator[bytes]:
+        with store.open(path, start) as stream:
+            yield from iter(partial(stream.read, _READ_BYTES), b"")
+
+    offset = 0
+    while True:
+        try:
+            for length in _record_lengths(chunks(offset)):
                 offset += length
+                yield length
+            return
+        except (ValueError, zlib.error):
+            length = 1 + _bytes_before_a_record(chunks(offset + 1))
+            offset += length
+            yield length
 
 
 def _record_lengths(chunks: Iterator[bytes]) -> Iterator[int]:
     ahead = b""
     while ahead := ahead + (next(chunks, b"") if len(ahead) < _READ_BYTES else b""):
         taken, member = 0, zlib.decompressobj(_GZIP)
-        pieces = chain([ahead], chunks)
-        try:
-            plain_length = _head(ahead)[2] + 4 if ahead.startswith(b"WARC/") else None
-            ahead = b""
-            for piece in pieces:
-                taken += len(piece)
-                if plain_length is None:
-                    member.decompress(piece)
-                if member.eof or (plain_length is not None and taken >= plain_length):
-                    ahead = member.unused_data if member.eof else piece[len(piece) - (taken - plain_length) :]
-                    break
-        except (ValueError, zlib.error):
-            taken, ahead = taken + sum(map(len, pieces)), b""
+        plain_length = _head(ahead)[2] + 4 if ahead.startswith(b"WARC/") else None
+        for piece in chain([ahead], chunks):
+            taken += len(piece)
+            if plain_length is None:
+                member.decompress(piece)
+            if member.eof or (plain_length is not None and taken >= plain_length):
+                ahead = member.unused_data if member.eof else piece[len(piece) - (taken - plain_length) :]
+                break
+        else:
+            raise ValueError("the file ends inside a record")
         yield taken - len(ahead)
+
+
+def _bytes_before_a_record(chunks: Iterator[bytes]) -> int:
+    """Up to the first bytes that are, or inflate to, the head of a record; or up to the end."""
+    passed = 0
+    for chunk, following in pairwise(chain(chunks, [b""])):
+        window = chunk + following
+        # An opening in the next chunk is tried here only if the line ends before it lie in this one.
+        for opening in _OPENING.finditer(window, 0, len(chunk) + 16):
+            if _opens_record(window[opening.start() :]):
+                return passed + opening.start()
+        passed += len(chunk)
+    return passed
+
+
+def _opens_record(content: bytes) -> bool:
+    try:
+        return content.startswith(b"WARC/") or zlib.decompressobj(_GZIP).decompress(content, 5) == b"WARC/"
+    except zlib.error:
+        return False
