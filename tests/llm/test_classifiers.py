@@ -1,7 +1,10 @@
 """The quality rules, the quality trees and the toxicity model."""
 
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -11,10 +14,11 @@ from tests.llm.corpus import ODD_TEXTS, junk, prose, words
 from tests.support.tables import assert_same, collected, rows_of
 from tileloom.llm import queries
 from tileloom.llm.boosting import Boosting, fit_forest
-from tileloom.llm.quality_classifier import fit_quality_forest, score_quality
-from tileloom.llm.quality_rules import apply_quality_rules, fit_ngram_model, platt_scaling
+from tileloom.llm.features import BUCKETS, SparseRows
+from tileloom.llm.quality_classifier import document_statistics, fit_quality_forest, score_quality
+from tileloom.llm.quality_rules import NgramModel, apply_quality_rules, fit_ngram_model, platt_scaling
 from tileloom.llm.texts import Texts
-from tileloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from tileloom.llm.toxicity import FactorizationMachine, ToxicityModel, fit_toxicity_model, score_toxicity
 from tileloom.llm.training import collect_examples, labelled_sample, sigmoid
 
 GRADED = [(number, junk(90, number) if number % 4 == 0 else prose(60 + number, number)) for number in range(160)]
@@ -54,6 +58,49 @@ def test_rules_learn_to_reject_junk_that_passes_the_fixed_limits(frame, label_fr
     assert apply_quality_rules(frame([]), model).count() == 0
 
 
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], prose(20, 1)])
+def test_the_regression_sees_the_root_frequencies_of_all_ngrams(text):
+    parts = plain.split(text)
+    terms = Counter([*zip(parts), *pairwise(parts), *(text[start : start + 3] for start in range(len(text) - 2))])
+    margin = sum(0.1 * (count / terms.total()) ** 0.5 for count in terms.values()) - 1
+    model = NgramModel(np.full(BUCKETS, 0.1, np.float32), -1.0)
+    assert model.probabilities(Texts([b"before", text.encode(), b"after"]))[1] == pytest.approx(sigmoid(margin))
+
+
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], prose(200, 1), junk(50, 0), junk(50, 2), 'So, 1 (one): "no no"'])
+def test_document_statistics_equal_counting_by_hand(text):
+    content, base = text.encode(), plain.base_counts(text)
+    parts, lines = [word.encode() for word in plain.split(text)], [line for line in content.split(b"\n") if line]
+    per_word = {
+        "word_length": sum(map(len, parts)),
+        "short_words": sum(len(word) <= 3 for word in parts),
+        "long_words": sum(len(word) > 20 for word in parts),
+        "stuttered_words": sum(word == following for word, following in pairwise(parts)),
+        "distinct_words": len(set(parts)),
+        "repeated_words": base["n_repeat_words"],
+    }
+    finished = sum(line[-1:] in b'.!?"' for line in lines)
+    per_line = {"words_per_line": len(parts), "duplicate_lines": base["n_dup_lines"], "finished_lines": finished}
+    classes = {"lower_case": b"a-z", "upper_case": b"A-Z", "digits": b"0-9", "not_ascii": b"\x80-\xff", "commas": b",;:"}
+    per_byte = {name: len(re.findall(b"[%s]" % members, content)) for name, members in classes.items()}
+    expected = {"bytes": len(content), "words": len(parts), "lines": len(lines)}
+    for counts, units in ((per_word, parts), (per_line, lines), (per_byte, content)):
+        expected |= {name: count / max(len(units), 1) for name, count in counts.items()}
+    found = document_statistics(Texts([b"before", content, b"after"]))
+    assert {name: found[name][1] for name in expected} == pytest.approx(expected)
+
+
+def test_the_sum_over_pairs_equals_a_double_loop():
+    draw = np.random.default_rng(0)
+    machine = FactorizationMachine(np.array([0.5]), draw.normal(size=30), draw.normal(size=(4, 30)))
+    rows, expected = SparseRows(np.array([0, 0, 1, 12, 30]), draw.permutation(30), draw.random(30)), []
+    for start, end in pairwise(rows.offsets):
+        terms = list(zip(rows.columns[start:end], rows.values[start:end]))
+        together = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(terms, 2))
+        expected.append(0.5 + sum(machine.weights[i] * x for i, x in terms) + together)
+    assert machine.margins(rows) == pytest.approx(expected)
+
+
 def test_calibration_recovers_the_true_odds():
     draw = np.random.default_rng(0)
     margins = draw.normal(0, 6, 20_000)

@@ -53,6 +53,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     assert ids(written) == ids(mixed)
 
 
+def test_every_stage_takes_null_empty_and_very_long_texts_by_itself(spark, frame, tables):
+    folder, odd = tables([]), [(900, None, None), (901, "", "books"), (902, prose(350_000, "long"), "books")]
+    left = {
+        name: set(ids(stage(spark, frame(CLEAN + POOR + odd), folder).select("doc_id").collect())) & {900, 901, 902}
+        for name, stage in corpus_pipeline.STAGES
+    }
+    assert left == dict.fromkeys(left, {900, 901, 902}) | {"quality_rules": {902}, "source_mixing": {902}}
+
+
 def test_empty_table(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
 

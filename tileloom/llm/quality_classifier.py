@@ -75,6 +75,7 @@ def score_quality(documents: DataFrame, forest: Forest, threshold: float = 0.3)
 
     A score depends on the whole `text` and nothing else, so repeated rows get equal scores. A null text is
     scored as an empty one. Existing columns of these two names are replaced.
+    An empty table gives no rows. Texts of any length count whole, with up to 50 times their size in memory.
     """
 
     def scores(texts: Texts) -> list[np.ndarray]:

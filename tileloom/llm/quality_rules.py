@@ -94,7 +94,10 @@ def fit_ngram_model(
 
 
 def apply_quality_rules(documents: DataFrame, model: NgramModel, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add the fields of `quality_verdict` to every row, replacing columns of their names. Nothing is shuffled."""
+    """Add the fields of `quality_verdict` to every row, replacing columns of their names.
+
+    Nothing is shuffled, and an empty table gives no rows.
+    """
     return with_fields(documents, quality_verdict("text", model, limits))
 
 
@@ -109,6 +112,7 @@ def quality_verdict(text: Column | str, model: NgramModel, limits: QualityLimits
     - `kept`: it did not fail, and the probability reaches the threshold.
 
     A null text is empty: its counts are 0 and it fails. Equal texts get equal verdicts.
+    Texts of any length count whole, with up to 50 times their size in memory.
     """
 
     def judge(texts: Texts) -> list[np.ndarray]:

@@ -30,6 +30,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: TaskSizes =
 
     A null text is empty. Rows that share an id do not count against each other. A row without an id has no
     place in the order: it loses nothing and causes no loss. Columns other than `doc_id` and `text` are ignored.
+    An empty table gives no rows. Texts of any length count whole, with up to 50 times their size in memory.
     """
     if not MIN_WINDOW <= min_bytes <= sizes.passage_bytes:
         raise ValueError(f"min_bytes must lie between {MIN_WINDOW} and {sizes.passage_bytes}")

@@ -132,6 +132,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     A score depends on the whole `text` and nothing else, so repeated rows get equal scores. Null and empty
     texts get the score of the model's bias. Existing columns of these two names are replaced.
+    An empty table gives no rows. Texts of any length count whole, with up to 50 times their size in memory.
     """
     scored = with_fields(documents, text_function(lambda texts: [model.scores(texts)], "score double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
