@@ -3,7 +3,8 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
 last return rows of their input with all its columns, whatever their names, and an empty input gives an empty
 result. The operators' docstrings say how each treats nulls and repeated rows; in short, null and empty texts
-fail the first stage, and repeated rows become one in the second.
+fail the first stage, and repeated rows become one in the second. Every stage takes texts of any length whole, and
+needs up to 50 times the size of the longest in a task's memory.
 """
 
 from __future__ import annotations
