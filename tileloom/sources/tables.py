@@ -44,12 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table as a stream of the Parquet files that arrive in a folder or its subfolders."""
-    return stream_parquet(spark, folder, SCHEMAS[name], files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return stream_parquet(spark, folder, SCHEMAS[name], **limit)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, folder: str, schema: str, **options: object) -> DataFrame:
     """The folder may be a glob, which can also stand for a single file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
