@@ -3,7 +3,7 @@
 Two streaming queries share a workspace. `admit_documents` hashes each text where it is read and puts it aside, so
 no text is ever shuffled. `match_digests` keeps a row per digest in Spark's state store, on disk and without expiry:
 the id of the first document and the locator of its text. A later document with that digest is a copy only if all
-its bytes agree with that text. A batch therefore reads its own digests' state and its own hits' texts, and no history.
+its bytes agree with that text. So a batch reads only its own digests' state and its own hits' texts.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from tileloom.workspace import Workspace
 DIGEST_BYTES = 16
 
 _FINGERPRINT = f"doc_id BIGINT, sha256 BINARY, locator {LOCATOR}"
-_FINGERPRINTS, _TEXTS, _MATCHES = "/tables/fingerprints", "/tables/admitted_texts", "digest_matches"
+_FINGERPRINTS, _TEXTS, _MATCHES = "fingerprints", "/tables/admitted_texts", "digest_matches"
 _LENGTH_BYTES = 4
+# A backlog is matched in batches of about half a million documents per core, so a failure repeats little.
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 def deduplicate(
@@ -50,7 +52,7 @@ def admit_documents(documents: DataFrame, workspace: Workspace, schedule: Schedu
     texts = workspace.folder.below(_TEXTS).as_store()
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
     prints = map_rows(rows, lambda partition: stash(_hashed(partition), "text", texts), _FINGERPRINT, ["text"])
-    return start_files(prints, "fingerprints", workspace, schedule)
+    return start_files(prints, _FINGERPRINTS, workspace, schedule)
 
 
 def match_digests(
@@ -63,8 +65,10 @@ def match_digests(
     the length of the state's keys, affects only the cost; it must stay the same for a workspace.
     """
     table, texts = workspace.table(_MATCHES), workspace.folder.below(_TEXTS).as_store()
-    prints = workspace.spark.readStream.schema(_FINGERPRINT).parquet(workspace.folder.uri(_FINGERPRINTS))
-    prints = prints.withColumn("digest", F.substring("sha256", 1, digest_bytes))
+    limit = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
+    reader = workspace.spark.readStream.schema(_FINGERPRINT).option("maxBytesPerTrigger", limit)
+    digest = F.substring("sha256", 1, digest_bytes)
+    prints = reader.parquet(workspace.folder.uri(f"/tables/{_FINGERPRINTS}")).withColumn("digest", digest)
     # In a stream the current time is that of the batch, and a batch that is run again keeps it.
     arrivals = prints.withColumn("seen_at", F.current_timestamp())
     firsts = arrivals.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", "locator")).alias("entry"))

@@ -40,6 +40,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
+BATCH_BYTES_PER_CORE = 1 << 30
 K_MEANS = KMeans(seed=3)
 INFILLING = Infilling(seed=1)
 
@@ -130,7 +131,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each document's group of equal texts and the id that stays. Under the same root, only new files are read."""
     workspace, backlog = Workspace(spark, output_root), spark.read.parquet(table_path(data_dir, "documents"))
-    documents = stream_parquet(spark, table_path(data_dir, "{documents}"), "doc_id BIGINT, text STRING")
+    files, limit = table_path(data_dir, "{documents}"), BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    documents = stream_parquet(spark, files, "doc_id BIGINT, text STRING", maxBytesPerTrigger=limit)
     return deduplicate(documents, workspace, sized_for(backlog).state_partitions)
 
 
