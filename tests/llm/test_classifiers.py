@@ -81,7 +81,8 @@ def test_document_statistics_equal_counting_by_hand(text):
     }
     finished = sum(line[-1:] in b'.!?"' for line in lines)
     per_line = {"words_per_line": len(parts), "duplicate_lines": base["n_dup_lines"], "finished_lines": finished}
-    classes = {"lower_case": b"a-z", "upper_case": b"A-Z", "digits": b"0-9", "not_ascii": b"\x80-\xff", "commas": b",;:"}
+    classes = {"lower_case": b"a-z", "upper_case": b"A-Z", "digits": b"0-9", "not_ascii": b"\x80-\xff"}
+    classes |= {"symbols": b"#*$%&|<>", "full_stops": b".", "commas": b",;:", "exclamations": b"!?"}
     per_byte = {name: len(re.findall(b"[%s]" % members, content)) for name, members in classes.items()}
     expected = {"bytes": len(content), "words": len(parts), "lines": len(lines)}
     for counts, units in ((per_word, parts), (per_line, lines), (per_byte, content)):
@@ -96,7 +97,7 @@ def test_the_sum_over_pairs_equals_a_double_loop():
     rows, expected = SparseRows(np.array([0, 0, 1, 12, 30]), draw.permutation(30), draw.random(30)), []
     for start, end in pairwise(rows.offsets):
         terms = list(zip(rows.columns[start:end], rows.values[start:end]))
-        together = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(terms, 2))
+        together = sum(a @ b for a, b in combinations([machine.factors[:, i] * x for i, x in terms], 2))
         expected.append(0.5 + sum(machine.weights[i] * x for i, x in terms) + together)
     assert machine.margins(rows) == pytest.approx(expected)
 

@@ -157,7 +157,8 @@ def test_a_chain_of_revisions_costs_work_in_proportion_to_its_length(frame, sent
     totals = []
     for length in (300, 600):
         starts = [10 * number + 4 * (number // 100) for number in range(length)]
-        rows = list(enumerate(numbered("word", start, start + 100) for start in random.Random(0).sample(starts, length)))
+        random.Random(0).shuffle(starts)
+        rows = list(enumerate(numbered("word", start, start + 100) for start in starts))
         assert_same(near_duplicate_groups(frame(rows), block_documents=4), plain.near_duplicate_groups(rows))
         totals.append(sum(sent))
         sent.clear()

@@ -85,8 +85,8 @@ def by_counting(labelled, urls, min_examples, min_confidence):
         met = [(0, 0, "allow", None)]
         for size, verdict in product(range(1, len(tokens) + 1), ("allow", "block")):
             for chosen in combinations(sorted(tokens), size):
-                confidence, sites = measured(chosen, verdict)
-                if confidence and all(confidence > measured(rest, verdict)[0] for rest in combinations(chosen, size - 1)):
+                (confidence, sites), shorter = measured(chosen, verdict), combinations(chosen, size - 1)
+                if confidence and confidence > max(measured(rest, verdict)[0] for rest in shorter):
                     met += [(confidence, len(sites), verdict, list(chosen))] * (len(set(sites)) > 1 or site in sites)
         yield dict(zip(("verdict", "evidence"), max(met)[2:]))
 

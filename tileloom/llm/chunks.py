@@ -93,7 +93,7 @@ def worker_memo(markers: tuple[str, ...]) -> ChunkMemo:
 
 
 def chunk_bounds(texts: Texts) -> Iterator[list[int]]:
-    """For each text, 0 and the ends of its chunks. A chunk is longer than the hash's window, so no other text counts."""
+    """For each text, 0 and the ends of its chunks. Chunks outlast the hash's window, so no other text counts."""
     candidates = [*_possible_ends(texts.raw), len(texts.raw) + MAX_CHUNK]
     for begin, text in zip(texts.offsets.tolist(), texts.items):
         bounds = [0]

@@ -82,7 +82,8 @@ def cluster_embeddings(embeddings: DataFrame, options: KMeans = KMeans()) -> Clu
     totals = members.groupBy("cluster").agg(F.count("*"), total_distance("distance"))
     found = {cluster: rest for cluster, *rest in totals.collect()}
     rows = [(number, centroid, *found.get(number, (0, 0))) for number, centroid in enumerate(centroids.tolist())]
-    return Clustering(members, spark.createDataFrame(rows, "cluster int, centroid array<long>, size long, inertia long"))
+    columns = "cluster int, centroid array<long>, size long, inertia long"
+    return Clustering(members, spark.createDataFrame(rows, columns))
 
 
 def total_distance(column: str) -> Column:
