@@ -56,7 +56,7 @@ def test_every_encoding_gives_the_same_blocks_and_damaged_files_none(tmp_path, w
     blocks = imports.import_tiff_folder(folder, workspace, task_bytes=task_bytes)
 
     pictures = {**dict.fromkeys(good, image), "grey.tif": image[:, :, :1].repeat(3, axis=2)}
-    expected = [{"path": f"/{name}", **block} for name, picture in pictures.items() for block in block_summaries(picture)]
+    expected = [{"path": f"/{name}", **block} for name in pictures for block in block_summaries(pictures[name])]
     assert_same(blocks.select(*expected[0]), expected)
     reasons = dict(workspace.table("quarantined_tiffs").read().collect())
     assert reasons.keys() == {f"/{name}" for name in damaged} and "cut off" in reasons["/cut.tif"]
@@ -65,7 +65,8 @@ def test_every_encoding_gives_the_same_blocks_and_damaged_files_none(tmp_path, w
 @pytest.mark.parametrize("encode", [tiff_file, big_tiff_file], ids=["many strips", "one strip"])
 def test_one_file_is_read_by_many_tasks_in_small_rows(spark, tmp_path, encode):
     laid_out(tmp_path, {"large.tif": encode(scenery(1500, 700))})
-    patches = read_tiffs(spark, str(tmp_path / "large.tif"), task_bytes=500_000).withColumn("task", F.spark_partition_id())
+    patches = read_tiffs(spark, str(tmp_path / "large.tif"), task_bytes=500_000)
+    patches = patches.withColumn("task", F.spark_partition_id())
     figures = patches.selectExpr("count(DISTINCT task)", "max(length(pixels))", "sum(length(pixels))").first()
     assert figures[0] >= 6 and figures[1] <= 256 * 256 * 3 and figures[2] == 1500 * 700 * 3
 
@@ -89,7 +90,8 @@ def test_an_empty_folder(tmp_path, workspace):
 
 def test_import_filter_and_compare_from_the_command_line(spark, tmp_path, root, capsys):
     image, store = scenery(300, 280), ["--output-root", root]
-    assert main(["import-tiffs", "--folder", laid_out(tmp_path / "in", {"a.tif": tiff_file(image)}), *store], spark) == 0
+    folder = laid_out(tmp_path / "in", {"a.tif": tiff_file(image)})
+    assert main(["import-tiffs", "--folder", folder, *store], spark) == 0
     assert main(["filter", "imported", "smooth", "--using", "blur", *store], spark) == 0
     assert main(["compare", "imported", "smooth", *store], spark) == 0
     assert f" {((image - plain.blur(image)) ** 2).sum()}|" in capsys.readouterr().out

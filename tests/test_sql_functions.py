@@ -21,7 +21,8 @@ def sql(spark):
 
 
 def places(*arguments):
-    return [dict(zip(("tile_index", "y", "x", "height", "width"), (n, *at))) for n, at in enumerate(plain.grid(*arguments))]
+    names = "tile_index", "y", "x", "height", "width"
+    return [dict(zip(names, (index, *place))) for index, place in enumerate(plain.grid(*arguments))]
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,9 @@
 """Timers, state that expires, and batches whose cost does not depend on the history."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +69,14 @@ def test_a_timer_fires_one_microsecond_after_the_deadline(spark, root, workspace
     assert alerts_after(*late) == {"b": False, "c": True, "d": True}
 
 
+def test_a_stateful_service_runs_from_a_checkout_that_is_not_installed(awkward_dir, tmp_path):
+    program = f"""import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from tileloom.cli import main
+main(["run", "live_results_stream", "--master", "local[1]", "--data-dir", {awkward_dir!r}])"""
+    assert b"just in time" in subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path, timeout=600)
+
+
 def test_results_expire_from_state_and_disk_over_a_long_replay(spark, tmp_path, root, workspace, deliver):
     """Every half hour 50 jobs end. Each batch also brings old news, and news that is late but still counts."""
     everything = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import re
 import tempfile
 import uuid
@@ -108,17 +109,23 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per Spark context."""
-    context = spark.sparkContext
-    package = Path(__file__).parent
-    already_zipped = not package.is_dir()
-    if already_zipped or context in _contexts_with_package:
+    """Make this package importable in Spark's Python workers, once per Spark context."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    if context in _contexts_with_package:
         return
+    # Spark tries a stateful processor out in a worker on this machine, which gets none of the shipped files.
+    paths = context.environment.get("PYTHONPATH"), str(package.parent)
+    context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    if package.is_dir():
+        _ship_as_archive(spark, package)
+    _contexts_with_package.add(context)
+
+
+def _ship_as_archive(spark: SparkSession, package: Path) -> None:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for file in [*package.rglob("*.py"), *package.rglob("*.json")]:
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
     folder, path = shared_folder(spark), f"/{package.name}-{uuid.uuid4().hex[:16]}.zip"
     folder.create(path, buffer.getvalue())
-    context.addPyFile(folder.uri(path))
-    _contexts_with_package.add(context)
+    spark.sparkContext.addPyFile(folder.uri(path))
