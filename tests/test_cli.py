@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.picture_files import png_file, scenery
-from tests.support.tables import stored_files
+from tests.support.tables import at, stored_files, write_rows
 from tileloom.cli import main
 from tileloom.settings import ModelSettings, Settings, StoreLayout
 
@@ -81,6 +81,14 @@ def test_harvest_reports_its_numbers(spark, awkward_dir, root, capsys):
     assert "examined 3 scenes, found 2 ready, rendered 1" in capsys.readouterr().out
 
 
+def test_serving_summaries_and_reporting_on_some_days(spark, tmp_path, root, capsys):
+    calls = [(f"/{day % 2}", at(days=day), "read", 1, 2.5, day != 2, None, None, at()) for day in range(5)]
+    write_rows(tmp_path / "log" / "first.parquet", "access_log", calls)
+    assert main(["serve", "daily_summaries", "--folder", str(tmp_path / "log"), "--output-root", root], spark) == 0
+    assert main(["report", "--start", "2025-09-11", "--end", "2025-09-13", "--output-root", root], spark) == 0
+    assert "|2025-09-13|3|read|3|1|2|3|2.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_any_job_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "recent_jobs" in capsys.readouterr().out

@@ -9,31 +9,46 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from importlib import import_module
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tileloom import plans, streaming
 from tileloom.folders import Folder
 from tileloom.kernels import filters
 from tileloom.operators.bands import BLACK, WHITE
 from tileloom.operators.comparison import compare_mosaics
+from tileloom.operators.summaries import range_report
 from tileloom.plans.enhancement import enhance_files
 from tileloom.plans.harvest import enhance_harvested_scenes, harvest_scenes
 from tileloom.plans.imports import import_band_folder, import_tiff_folder
 from tileloom.plans.mosaics import filter_version
 from tileloom.plans.pictures import ingest_files, validate_files
 from tileloom.plans.uploads import accept_and_process
-from tileloom.session import build_session, cached
+from tileloom.session import build_session, cached, one_row
 from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings
 from tileloom.sinks.mosaics import MosaicVersions
 from tileloom.sources.files import as_uploads, read_folder, read_one_file
-from tileloom.sources.tables import read_table
-from tileloom.streaming.pictures import watch_folder
-from tileloom.streaming.runner import Schedule
+from tileloom.sources.tables import read_table, stream_table
+from tileloom.streaming.access import serve_daily_summaries
+from tileloom.streaming.jobs import serve_live_results, serve_timeout_alerts
+from tileloom.streaming.mosaics import serve_mosaics
+from tileloom.streaming.pictures import serve_uploads, watch_folder
+from tileloom.streaming.runner import Schedule, run_to_end
 from tileloom.workspace import Workspace
 
 _SHOWN_ROWS = 20
 
+# The services that need one stream and nothing else, by the table that they keep, with the table that feeds them.
+_SERVICES = {
+    "timeout_alerts": (serve_timeout_alerts, "job_events"),
+    "live_results": (serve_live_results, "job_events"),
+    "upload_outcomes": (serve_uploads, "uploads"),
+    "merged_blocks": (serve_mosaics, "tiles"),
+    "daily_summaries": (serve_daily_summaries, "access_log"),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -103,6 +118,23 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring a table up to date with the Parquet files that have arrived in a folder, or keep doing so."""
+    (service, source), settings = _SERVICES[options.table], _settings(spark, options)
+    arriving = stream_table(spark, options.folder, source)
+    workspace = Workspace(spark, options.output_root, settings.layout)
+    run_to_end(service(arriving, workspace, **_taken_by(service, settings=settings, schedule=Schedule(options.every))))
+    return 0
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Report the store's calls, distinct paths and tail latency over some days, from the daily summaries."""
+    days = one_row(spark, last_date=options.end).withColumn("span_days", F.lit((options.end - options.start).days + 1))
+    summaries = Workspace(spark, options.output_root).table("daily_summaries").read()
+    range_report(summaries, days).orderBy(F.desc("calls")).show(_SHOWN_ROWS)
+    return 0
+
+
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Choose radar scenes by date, kind and area, and render one band of each."""
     chosen = {field.name: getattr(options, field.name) for field in fields(HarvestRequest)}
@@ -155,8 +187,7 @@ def _show_failures(files: DataFrame) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run any job on a folder of tables, and show or save what it returns."""
     job, settings = available_jobs()[options.job], _settings(spark, options)
-    offered = {"output_root": options.output_root, "settings": settings, "layout": settings.layout}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    taken = _taken_by(job, output_root=options.output_root, settings=settings, layout=settings.layout)
     result = job(spark, options.data_dir, **taken)
     if options.save_as:
         result.write.parquet(options.save_as)
@@ -165,6 +196,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _taken_by(function: Callable, **offered: object) -> dict[str, object]:
+    return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+
+
 def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.image:
         return read_one_file(spark, options.image, options.image_id)
@@ -204,14 +239,16 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data-dir", help="a folder with the table image_files")
         reader.add_argument("--image-id", help="the id for --image; by default its name")
 
-    watch = command("watch", _watch, needs_output=True)
-    watch.add_argument("--folder", required=True)
-    watch.add_argument("--every", help='keep running and look this often, such as "30 seconds"')
+    serve = command("serve", _serve, needs_output=True)
+    serve.add_argument("table", choices=_SERVICES)
+    for service in (serve, command("watch", _watch, needs_output=True)):
+        service.add_argument("--folder", required=True)
+        service.add_argument("--every", help='keep running and look this often, such as "30 seconds"')
 
     harvest = command("harvest", _harvest, needs_output=True)
     harvest.add_argument("--data-dir", required=True, help="folder with the input tables")
-    for day in ("start", "end"):
-        harvest.add_argument(f"--{day}", type=date.fromisoformat, required=True, help="yyyy-mm-dd, included")
+    for dated, day in product((harvest, command("report", _report, needs_output=True)), ("start", "end")):
+        dated.add_argument(f"--{day}", type=date.fromisoformat, required=True, help="yyyy-mm-dd, included")
     for name in ("product", "mode", "pol", "band"):
         harvest.add_argument(f"--{name}", default=getattr(DEFAULT_REQUEST, name))
     harvest.add_argument("--areas", nargs="+", default=(), help="names of areas; by default all")
