@@ -6,8 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support.tables import assert_same, at, collected, rows_of, write_tables
+from tests.support.tables import assert_same, at, collected, pick, rows_of, run_sql, write_tables
 from tileloom.operators.summaries import range_report
+from tileloom.plans.access_sql import EXACT_RANGE_REPORT
 from tileloom.streaming.access import access_range_report
 
 
@@ -39,9 +40,11 @@ def usual_ranges(entries):
 
 @pytest.mark.on_samples
 def test_the_report_keeps_its_bounds(spark, data_dir):
-    entries = rows_of(data_dir, "access_log")
-    paths, rank = errors(access_range_report(spark, data_dir), entries, usual_ranges(entries))
+    entries, report = rows_of(data_dir, "access_log"), access_range_report(spark, data_dir)
+    paths, rank = errors(report, entries, usual_ranges(entries))
     assert paths <= 0.05 and rank <= 0.01
+    counted = report.drop("paths", "p95_ms")
+    assert_same(counted, [pick(row, *counted.columns) for row in run_sql(data_dir, EXACT_RANGE_REPORT)])
 
 
 def test_large_days_have_small_summaries_that_answer_any_range(spark, tmp_path, root, workspace):

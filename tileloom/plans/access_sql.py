@@ -48,3 +48,12 @@ ACCESS_HOT_PATHS = """
 SELECT path, count(*) AS calls, (sum(count(*)) OVER ())::BIGINT AS total_calls
 FROM access_log GROUP BY path QUALIFY calls >= 0.0015::DOUBLE * total_calls
 """
+
+EXACT_RANGE_REPORT = """
+WITH entries AS (SELECT *, (ts AT TIME ZONE 'UTC')::DATE AS log_date FROM access_log)
+SELECT last_date, span_days, operation, count(*) AS calls, count(*) FILTER (NOT success) AS failures,
+       count(DISTINCT path) AS paths, count(duration_ms) AS timed_calls, quantile_disc(duration_ms, 0.95) AS p95_ms
+FROM (SELECT DISTINCT log_date AS last_date, unnest([1, 7, 30]) AS span_days FROM entries)
+JOIN entries ON log_date > last_date - span_days AND log_date <= last_date
+GROUP BY ALL
+"""
