@@ -97,9 +97,9 @@ def scratch_folder(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into a shared table that lasts until the block ends. Its readers skip unused columns."""
-    spark = rows.sparkSession
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute rows once into a shared table that lasts until the block ends. `spark` is the session to read it in."""
+    spark = spark or rows.sparkSession
     table = OwnFolder(shared_folder(spark), "staged")
     try:
         rows.write.options(**SMALL_ROW_GROUPS).parquet(table.folder.root)

@@ -82,7 +82,8 @@ def start_stateful(
     """`start` for a stream with state. The last thing `on_batch` does must be to mark the table of that name.
 
     Spark saves its state while it computes a batch. So a batch is computed exactly once: it is staged first,
-    unless `on_batch` makes only `one_pass`, and it is run without effect if the table has it already.
+    unless `on_batch` makes only `one_pass`, and it is run without effect if the table has it already. Staged rows
+    are read in the workspace's session, since a stateful stream's own has adaptive planning turned off.
     """
     table = workspace.table(name)
 
@@ -90,7 +91,7 @@ def start_stateful(
         if table.has_reached(batch_id):
             batch.write.format("noop").mode("append").save()
         else:
-            with nullcontext(batch) if one_pass else staged(batch) as rows:
+            with nullcontext(batch) if one_pass else staged(batch, workspace.spark) as rows:
                 on_batch(rows, batch_id)
 
     conf = dict(_STATE_ON_DISK) if workspace.spark.conf.get(_STATE_STORE, None) is None else {}
