@@ -135,6 +135,8 @@ def fields(content: bytes) -> Iterator[Field]:
 
     (start,) = unpack(word, word_size)
     (count,) = unpack(counter, start)
+    if count >> 16:
+        raise ValueError("the directory has more entries than there are tags")
     first, entry_size = start + struct.calcsize(counter), 4 + 2 * word_size
     entries = {at: unpack(f"HH2{word}", at) for at in range(first, first + entry_size * count, entry_size)}
     for at, (tag, kind, count, offset) in entries.items():

@@ -73,7 +73,8 @@ def with_block_sizes(blocks: DataFrame) -> DataFrame:
 
 def blend(tiles: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
     """Blend tiles into blocks with `height`, `width`, `pixels`, `sample_sum` and `sha256`."""
-    return blend_planned(tile_pieces(tiles), plan_blocks(tiles), blending, sigma_ratio)
+    step = partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio)
+    return _map_blocks(tile_pieces(tiles), plan_blocks(tiles), step)
 
 
 def current_places(attempts: DataFrame) -> DataFrame:
@@ -92,14 +93,6 @@ def blend_attempts(
     return _map_current_blocks(pieces, places, partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio))
 
 
-def blend_planned(pieces: DataFrame, plan: DataFrame, blending: str, sigma_ratio: float) -> DataFrame:
-    """`blend` for tiles that are already cut into pieces.
-
-    Only the blocks of the `plan` are made, and its other columns are passed on. Each must have a piece.
-    """
-    return _map_blocks(pieces, plan, partial(_blend_block, blending=blending, sigma_ratio=sigma_ratio))
-
-
 def paste_patches(patches: DataFrame) -> DataFrame:
     """Blocks from patches that lie within one block each and know their `mosaic_height` and `mosaic_width`."""
     keyed = with_block_sizes(patches.selectExpr("*", *(f"int({axis} div {BLOCK}) AS block_{axis}" for axis in "yx")))

@@ -40,8 +40,11 @@ _PLACE = ("y", "x", "height", "width")
 _TILE = ("tile_index", *_PLACE, "file", "start")
 _TILE_COLUMNS = "tile_index BIGINT, y INT, x INT, height INT, width INT, file STRING, start BIGINT"
 _BLOCKS_PER_TASK = 512
+# Neighbouring tiles tend to arrive together, so they share one entry of the state.
+_TILES_PER_LOT = 64
 
-_place_of = itemgetter(*_PLACE)
+_place_of, _tile_of = itemgetter(*_PLACE), itemgetter(*_TILE)
+_Move, _Block = Row("mosaic_id", *_TILE), Row(*BLOCK_KEY, "tiles")
 
 
 def blend_tiles_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -110,29 +113,33 @@ def _serve(tiles: DataFrame, workspace: Workspace, settings: Settings, schedule:
         blocks = map_rows(changed.repartition(tasks, *BLOCK_KEY), blend, columns, ["tiles"])
         workspace.table(_BLOCKS).upsert(blocks.withColumn("sha256", F.sha2("pixels", 256)), BLOCK_KEY, batch_id)
 
-    moves = tiles.groupBy(*TILE_KEY).transformWithState(
-        _BestAttempt(), f"mosaic_id BIGINT, {_TILE_COLUMNS}", "Append", "None"
-    )
+    lots = tiles.withColumn("lot", F.expr(f"tile_index div {_TILES_PER_LOT}")).groupBy("mosaic_id", "lot")
+    moves = lots.transformWithState(_BestAttempts(), f"mosaic_id BIGINT, {_TILE_COLUMNS}", "Append", "None")
     by_block = tile_parts(moves).select(*BLOCK_KEY, *_TILE).groupBy(*BLOCK_KEY)
     block = f"mosaic_id BIGINT, block_y INT, block_x INT, tiles ARRAY<STRUCT<{_TILE_COLUMNS}>>"
     changes = by_block.transformWithState(_TilesOfBlock(), block, "Append", "None")
     return start_stateful(changes, _BLOCKS, upsert, workspace, schedule, "append")
 
 
-class _BestAttempt(StatefulProcessor):
-    """Passes on an attempt that beats the known one, and says which place that one leaves."""
+class _BestAttempts(StatefulProcessor):
+    """Passes on each attempt that beats the known one of its tile, and says which place that one leaves."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.best = handle.getValueState("best", "attempt INT, y INT, x INT, height INT, width INT")
+        columns = "tile_index BIGINT, attempt INT, y INT, x INT, height INT, width INT"
+        self.best = handle.getValueState("best", f"tiles ARRAY<STRUCT<{columns}>>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        tile, known, move = max(rows, key=itemgetter("attempt")), self.best.get(), Row("mosaic_id", *_TILE)
-        if known and known[0] >= tile.attempt:
-            return
-        self.best.update((tile.attempt, *_place_of(tile)))
-        if known:
-            yield move(*key, *known[1:], None, None)
-        yield move(*key, *_place_of(tile), tile.file, tile.start)
+        (stored,) = self.best.get() or ([],)
+        best = {index: known for index, *known in stored}
+        for tile in sorted(rows, key=itemgetter("attempt"), reverse=True):
+            known = best.get(tile.tile_index)
+            if known and known[0] >= tile.attempt:
+                continue
+            if known:
+                yield _Move(tile.mosaic_id, tile.tile_index, *known[1:], None, None)
+            best[tile.tile_index] = tile.attempt, *_place_of(tile)
+            yield _Move(tile.mosaic_id, *_tile_of(tile))
+        self.best.update(([(index, *known) for index, known in best.items()],))
 
 
 class _TilesOfBlock(StatefulProcessor):
@@ -145,10 +152,10 @@ class _TilesOfBlock(StatefulProcessor):
         (known,) = self.current.get() or ([],)
         tiles = {tile[0]: tuple(tile) for tile in known}
         for move in sorted(rows, key=lambda row: row.file is not None):
-            tiles[move.tile_index] = move.file and itemgetter(*_TILE)(move)
+            tiles[move.tile_index] = move.file and _tile_of(move)
         current = sorted(filter(None, tiles.values()))
         self.current.update((current,))
-        yield Row(*BLOCK_KEY, "tiles")(*key, current)
+        yield _Block(*key, current)
 
 
 def _blend(blocks: Iterator[dict], store: Store, settings: Settings) -> Iterator[dict]:
