@@ -62,7 +62,7 @@ def serve_daily_summaries(
 def access_windows_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the log through `serve_hourly_health` and return the final hourly rows."""
     workspace = Workspace(spark, output_root)
-    replay_in_order(serve_hourly_health, workspace, data_dir, "access_log")
+    replay_in_order(serve_hourly_health, workspace, data_dir, "access_log", strict=True)
     return workspace.table("hourly_health").read()
 
 

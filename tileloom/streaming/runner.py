@@ -139,11 +139,12 @@ def replay(service: Service, workspace: Workspace, data_dir: str, *tables: str,
 
 
 def replay_in_order(
-    service: Service, workspace: Workspace, data_dir: str, table: str, count_copies: bool = False
+    service: Service, workspace: Workspace, data_dir: str, table: str, count_copies: bool = False, strict: bool = False
 ) -> None:
-    """Backfill a service in equal slices of the rows' arrival time. It is started after each slice to work it off.
+    """Backfill a service in equal slices of the rows' arrival time.
 
-    `count_copies` is for services that count repeated rows each time. The last slice makes a batch even if it is
+    `count_copies` is for services that count repeated rows each time. If the order must be `strict`, the service
+    is started after each slice, so that no batch takes only part of one. The last slice is delivered even if it is
     empty, which fires any timer that fell due just as an earlier run was stopped.
     """
     inbox, arrival = Inbox(workspace, _name(service), table), ARRIVAL_COLUMNS[table]
@@ -153,7 +154,9 @@ def replay_in_order(
     cuts = [first + (last + 1 - first) * batch // REPLAY_BATCHES for batch in range(REPLAY_BATCHES + 1)]
     for begin, end in pairwise(cuts):
         inbox.deliver(rows.where(in_range(arrival, begin, end)), even_none=end > last)
-        run_to_end(service(inbox.stream(), workspace=workspace, schedule=schedule))
+        if strict or end > last:
+            stream = inbox.stream(None if strict else REPLAY_BATCHES)
+            run_to_end(service(stream, workspace=workspace, schedule=schedule))
 
 
 def run_to_end(query: StreamingQuery) -> None:
