@@ -78,9 +78,9 @@ def test_a_crash_loses_and_doubles_nothing(spark, root, deliver, monkeypatch, st
     assert_same(deduplicate(deliver([(0, "B")]), Workspace(spark, root)), plain.copy_groups([*rows, (0, "B")]))
 
 
-def test_dropping_keeps_all_columns(workspace, frame, deliver):
+def test_dropping_from_a_table_keeps_all_columns(workspace, frame):
     rows = [(1, "a"), (2, "A"), (3, "b"), (3, "c"), (4, "b"), (None, "a"), (5, None), (6, "")]
-    kept = drop_exact_copies(frame(rows), deduplicate(deliver(rows), workspace))
+    kept = drop_exact_copies(frame(rows), deduplicate(frame(rows), workspace))
     assert kept.columns == frame(rows).columns
     assert set(pairs(collected(kept))) == set(rows) - {(1, "a"), (5, None)}
 

@@ -1,3 +1,5 @@
+"""Listed and mined URL rules. All addresses and labels here are made up."""
+
 import random
 import re
 from itertools import combinations, product

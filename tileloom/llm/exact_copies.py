@@ -41,7 +41,13 @@ def deduplicate(
     Texts are equal if they are identical with A to Z in lower case, and null counts as empty. They are hashed and
     compared whole, at any length; a task needs a few times the size of its longest. Every row counts, repeated
     ones too. An empty stream gives no rows. Other columns are ignored. After a stop, another call continues.
+
+    Rows that are no stream are copied into the workspace and streamed from there, as one more delivery.
     """
+    if not documents.isStreaming:
+        inbox = workspace.folder.uri("/tables/inbox/documents")
+        documents.selectExpr("bigint(doc_id)", "string(text)").write.parquet(inbox, mode="append")
+        documents = workspace.spark.readStream.schema("doc_id BIGINT, text STRING").parquet(inbox)
     run_to_end(admit_documents(documents, workspace))
     run_to_end(match_digests(workspace, Schedule(state_partitions=state_partitions), digest_bytes))
     return copy_groups(workspace)
