@@ -113,6 +113,7 @@ def test_a_jpeg_that_cannot_hold_its_pixels_is_not_filled_up():
 
 
 def test_a_cut_jpeg_with_a_new_end_marker_is_corrupt_in_whichever_wave(spark, monkeypatch):
+    """The damaged files are made up by cutting good ones inside their last scan."""
     images = [scenery(75, 101, channels=channels) for channels in (1, 3)]
     whole = [encoded(image, "jpg", progressive=progressive) for image in images for progressive in (False, True)]
     last_scans = [len(content) - content.rindex(b"\xff\xda") for content in whole]

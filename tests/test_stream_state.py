@@ -95,7 +95,7 @@ def test_results_expire_from_state_and_disk_over_a_long_replay(spark, tmp_path,
     assert_same(workspace.table("live_results").read(), expected)
     assert len(held) == 11 and len(set(held[3:10])) == 1 and held[-1] < held[9] < 160
     on_disk = spark.read.parquet(f"{root}/tables/live_results/commit=*")
-    assert {row["result"] for row in collected(on_disk)} <= {None, "text 7", "text 8", "text 9", "long expired"}
+    assert {row["result"] for row in collected(on_disk)} <= {None, "text 7", "text 8", "text 9"}
 
 
 @pytest.mark.parametrize("service", ["timeout_alerts", "turnarounds"])
