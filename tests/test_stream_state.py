@@ -158,7 +158,8 @@ def test_a_batch_of_tiles_reads_only_the_pixels_of_its_blocks(tmp_path, root, wo
     with history_unreadable(root, "tile_pixels/*/*"):
         serve(near)
         with history_unreadable(root):
-            assert serve(overlapping) == 200
+            # The state changes for the 100 blocks, and for the four lots of 64 that hold their tiles.
+            assert serve(overlapping) == 100 + 4
     expected = block_rows(current_tiles(write_tables(tmp_path / "whole", tiles=[distant[-1], *near, *overlapping])))
     blocks = mosaics.merged_blocks(workspace).where("block_y < 4 AND block_x < 38").select(*BLOCK_SUMMARY)
     assert_same(blocks, [row for row in expected if row["block_y"] < 4 and row["block_x"] < 38])
