@@ -10,7 +10,7 @@ from tests.support.java_pictures import converted, encoded
 from tests.support.picture_files import GEO_TAGS, bmp_file, grey_jpeg_file, png_file, scenery, tiff_file
 from tests.support.plain_files import accepted_files
 from tileloom.functions.headers import picture_header
-from tileloom.kernels import png, tiff
+from tileloom.kernels import jpeg, png, tiff
 from tileloom.kernels.decoding import decode_rgb, for_image_source, is_decodable, map_fields, open_picture
 from tileloom.operators import inspection
 from tileloom.operators.inspection import open_inspected, inspect_files
@@ -98,7 +98,7 @@ def test_other_encodings_are_read_as_the_jvm_reads_them_unless_cut_off(spark):
             ("tif", {"compression": "PackBits"}),
         )
     ]
-    assert all((decode_rgb(content) is None) != content.startswith(tiff.SIGNATURES) for content in contents)
+    assert all((decode_rgb(content) is None) == content.startswith(jpeg.SIGNATURE) for content in contents)
     for content, image in zip(contents, inspected(spark, contents), strict=True):
         assert (image == decoded_by_the_jvm(content)).all()
     cut_off = [content[: len(content) * tenths // 10] for content in contents for tenths in (3, 9)]
@@ -132,6 +132,14 @@ def test_flat_and_noisy_pictures_come_back_from_the_jvms_compression(spark, comp
         assert (decode_rgb(encoded(image, "tif", compression=compression)) == image).all()
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (3, 2), (9, 5), (1100, 7)])
+def test_interlaced_png_files_come_back_in_8_and_16_bits(spark, shape):
+    image, deep = scenery(*shape), scenery(*shape, channels=2)
+    assert np.array_equal(decode_rgb(encoded(image, "png", progressive=True)), image)
+    interlaced = converted(png_file(deep, bits=16), "png", progressive=True)
+    assert np.array_equal(joined(png.bands, interlaced), deep.view(">u2"))
+
+
 def test_a_tiled_tiff_is_read_as_the_jvm_reads_it(spark):
     content = tiff_file(scenery(40, 50), deflate=True, tiled=True)
     assert (decode_rgb(content) == decoded_by_the_jvm(content)).all()

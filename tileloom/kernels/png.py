@@ -1,4 +1,4 @@
-"""Reading and writing PNG files of 8 or 16 bits without interlacing."""
+"""Reading and writing PNG files of 8 or 16 bits."""
 
 from __future__ import annotations
 
@@ -15,33 +15,32 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the colour types grey, RGB, palette, grey with alpha and RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
-_DEPTH_AT = 24
+# The first row and column, and the steps between rows and columns, of the seven passes of an interlaced file.
+_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+_HEADER = struct.Struct(">16xIIBBxxB")
 _BAND_ROWS = 256
 _PIECE_BYTES = 1 << 20
 _COMPRESSION_LEVEL = 1
 
 
 def bands(content: bytes) -> Iterator[np.ndarray]:
-    above = None
-    for filters, samples, palette in filtered_bands(content):
-        band = samples.copy()
-        unfilter = _unfilter_by_diagonals if filters.max() >= _AVERAGE else _unfilter_by_rows
-        unfilter(band, filters, np.zeros_like(band[0]) if above is None else above)
-        above = band[-1]
-        if palette is not None:
-            band = palette.take(band[:, :, 0], axis=0)
-        yield band.view(">u2").astype(np.uint16) if content[_DEPTH_AT] == 16 else band
-
-
-def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Each band's row filters and still filtered bytes, and the palette. What passes this step decodes."""
-    width, height, depth, colour = struct.unpack_from(">IIBB", content, 16)
-    if is_foreign(content) or colour not in _CHANNELS or (depth, colour) == (16, 3):
+    """An interlaced picture is held whole, since no band of it is complete before the last passes."""
+    width, height, _, _, interlaced = _HEADER.unpack_from(content)
+    if not interlaced:
+        yield from (samples for _, samples in _unfiltered_bands(content))
+    elif parts := list(_unfiltered_bands(content)):
+        image = np.empty_like(parts[0][1], shape=(height, width, parts[0][1].shape[2]), order="C")
+        while parts:
+            place, samples = parts.pop()
+            image[place] = samples
+        yield from (image[top : top + _BAND_ROWS] for top in range(0, height, _BAND_ROWS))
+
+
+def filtered_bands(content: bytes) -> Iterator[tuple[tuple[slice, slice], np.ndarray, np.ndarray]]:
+    """Each band's place in the picture, row filters and still filtered bytes. What passes this step decodes."""
+    width, height, depth, colour, interlaced = _HEADER.unpack_from(content)
+    if is_foreign(content) or colour not in _CHANNELS or (_palette(content) is not None and depth != 8):
         raise ValueError("unsupported kind of PNG")
-    palette = None
-    if colour == 3:
-        (entries,) = _chunk_pieces(content, b"PLTE")
-        palette = np.frombuffer(bytes(entries).ljust(768, b"\0"), np.uint8).reshape(256, 3)
     pieces, inflater = _chunk_pieces(content, b"IDAT"), zlib.decompressobj()
 
     def inflate(size: int) -> bytearray:
@@ -50,26 +49,23 @@ def filtered_bands(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             raw += inflater.decompress(piece, size - len(raw))
         return raw
 
-    line_bytes = 1 + width * _CHANNELS[colour] * depth // 8
-    for top in range(0, height, _BAND_ROWS):
-        rows = min(_BAND_ROWS, height - top)
-        lines = np.frombuffer(inflate(rows * line_bytes), np.uint8).reshape(rows, line_bytes)
-        if lines[:, 0].max() > _PAETH:
-            raise ValueError("unknown row filter")
-        yield lines[:, 0], lines[:, 1:].reshape(rows, width, -1), palette
+    for first, left, down, across in _PASSES if interlaced else [(0, 0, 1, 1)]:
+        columns = len(range(left, width, across))
+        line_bytes = 1 + columns * _CHANNELS[colour] * depth // 8
+        for top in range(first, height if columns else 0, down * _BAND_ROWS):
+            rows = min(_BAND_ROWS, len(range(top, height, down)))
+            lines = np.frombuffer(inflate(rows * line_bytes), np.uint8).reshape(rows, line_bytes)
+            if lines[:, 0].max() > _PAETH:
+                raise ValueError("unknown row filter")
+            place = slice(top, top + rows * down, down), slice(left, None, across)
+            yield place, lines[:, 0], lines[:, 1:].reshape(rows, columns, -1)
     if not inflate(1) and not inflater.eof:
         raise ValueError("the pixel data is cut off")
 
 
 def is_foreign(content: bytes) -> bool:
     """Whether this needs Spark's image source."""
-    depth, _, _, _, interlace = struct.unpack_from("5B", content, _DEPTH_AT)
-    return depth not in (8, 16) or interlace > 0
-
-
-def is_deep_grey(content: bytes) -> bool:
-    depth, colour = struct.unpack_from("2B", content, _DEPTH_AT)
-    return depth > 8 and _CHANNELS[colour] < 3
+    return _HEADER.unpack_from(content)[2] not in (8, 16)
 
 
 def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int], bits: int = 8) -> Iterator[bytes]:
@@ -88,6 +84,25 @@ def encode(image_bands: Iterable[np.ndarray], shape: tuple[int, int, int], bits:
     yield _chunk(b"IDAT", deflater.flush()) + _chunk(b"IEND", b"")
 
 
+def _unfiltered_bands(content: bytes) -> Iterator[tuple[tuple[slice, slice], np.ndarray]]:
+    depth, palette, above, previous_pass = _HEADER.unpack_from(content)[2], _palette(content), None, None
+    for (rows, columns), filters, filtered in filtered_bands(content):
+        band = filtered.copy()
+        unfilter = _unfilter_by_diagonals if filters.max() >= _AVERAGE else _unfilter_by_rows
+        unfilter(band, filters, above if columns == previous_pass else np.zeros_like(band[0]))
+        above, previous_pass = band[-1], columns
+        if palette is not None:
+            band = palette.take(band[:, :, 0], axis=0)
+        yield (rows, columns), band.view(">u2").astype(np.uint16) if depth == 16 else band
+
+
+def _palette(content: bytes) -> np.ndarray | None:
+    if _HEADER.unpack_from(content)[3] != 3:
+        return None
+    (entries,) = _chunk_pieces(content, b"PLTE")
+    return np.frombuffer(bytes(entries).ljust(768, b"\0"), np.uint8).reshape(256, 3)
+
+
 def _chunk_pieces(content: bytes, wanted: bytes) -> Iterator[memoryview]:
     at = len(SIGNATURE)
     while at + 8 <= len(content):

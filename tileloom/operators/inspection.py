@@ -1,6 +1,6 @@
 """A first pass over picture files, after which any task can open any of them without a join.
 
-PNG and TIFF are decoded where they are read. JPEG, interlaced PNG and a few rarer encodings are decoded in the JVM
+PNG and TIFF are decoded where they are read. JPEG and a few rare kinds of the other two are decoded in the JVM
 by Spark's image source. That reads only files, so they are staged in a scratch folder, and what it decodes is left
 there as PNG under the hash of the original. It gets them in waves, since Spark lists a source's files in one place.
 """
