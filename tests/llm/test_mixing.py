@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, pairs, prose
 from tests.support.tables import assert_same, collected, rows_of
-from tileloom.llm.mixing import Mix, apportion, cycling_weights, mix_documents, named_weights, plan_mix
+from tileloom.llm.mixing import Mix, apportion, cycling_weights, deal_to_shards, mix_documents, named_weights, plan_mix
 from tileloom.llm.queries import source_mix
 
 SOURCES = ["hot"] * 12 + ["Z", "a", "", "é", "\uffff", "😀", None, None]
@@ -113,6 +113,22 @@ def test_mixed_rows_follow_the_plan_when_a_stream_ends_among_repeated_rows(frame
     assert Counter(map(tuple, mixed.select("source", "doc_id").collect())) == expected
 
 
+def test_every_shard_gets_the_mix_of_the_whole_and_no_repeat(frame):
+    once = [(number, prose(10 + number % 11, number), ("web", "web", None)[number % 3]) for number in range(900)]
+    rows = [*once, *[(1000 + number, prose(15, number), "books") for number in range(150)] * 2, (None, None, "none")]
+
+    def in_order(documents):
+        return sorted(collected(deal_to_shards(documents, Mix(block_words=8, shards=6))), key=lambda row: row["shard"])
+
+    dealt = [row | {"size": len(plain.split(row["text"]))} for row in in_order(frame(rows))]
+    assert Counter(pairs(dealt, "doc_id", "text", "source")) == Counter(rows)
+    assert len(set(pairs(dealt, "doc_id", "shard"))) == len(rows)
+    for shard in range(6):
+        words = by_source([row for row in dealt if row["shard"] == shard], "size")
+        assert all(abs(words[source] - total / 6) < 8 + 20 for source, total in by_source(dealt, "size").items())
+    assert pairs(in_order(frame(rows[::-1]).repartition(7)), "doc_id", "shard") == pairs(dealt, "doc_id", "shard")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_tables_without_words(frame, rows):
     check_plan(collected(plan_mix(frame(rows), cycling_weights(5, 2, 1)).documents), rows, 0)

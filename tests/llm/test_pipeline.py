@@ -7,7 +7,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, junk, prose
 from tests.support.tables import collected
 from tileloom.llm.staging import stored
-from tileloom.llm.token_files import read_token_files
+from tileloom.llm.token_files import MANIFEST, read_token_files
 
 QUESTION = prose(40, "question")
 CLEAN = [(number, prose(100, number), ("books", "forum", None)[number % 3]) for number in range(90)]
@@ -73,3 +73,4 @@ def test_the_command_writes_one_gapless_stream_of_clean_documents(spark, tables,
         assert row["doc_id"] < len(CLEAN) and row["start"] == reached
         reached += row["n_tokens"]
     assert f"wrote 135 documents with {reached} tokens" in capsys.readouterr().out
+    assert workspace.table(MANIFEST).read().select("shard").distinct().count() > 5

@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tileloom.llm.staging import Staging, stored
 from tileloom.llm.texts import NOT_SPACE, text_function
-from tileloom.operators.rows import fits_broadcast, one_per_key
+from tileloom.operators.rows import fits_broadcast, lookup_side, one_per_key
 
 # Positions in a stream are added up within so many stretches of it, so that a large source is many tasks' work.
 _STRETCHES = 4096
 # Many copies of one row are made in lots of this size, which are dealt out to the tasks.
 _LOT = 1024
+# Each further copy of a row lies so many stretches on: the golden section, which keeps any number of them apart.
+_COPY_STEP = 1565
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class MixPlan:
             .where(f"begin < high AND low < `end` AND greatest(begin, low) div {cell} = cell")
             .withColumn("first_word", F.expr("greatest(low - begin, 0)"))
             .withColumn("n_words", F.expr("least(`end`, high) - begin - first_word"))
-            .select("shard", "source", "doc_id", "epoch", "first_word", "n_words")
+            .select("shard", "source", "doc_id", "draw", "epoch", "first_word", "n_words")
         )
 
 
@@ -106,19 +108,7 @@ def plan_mix(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> MixPlan:
     Each of repeated rows counts. Other columns are ignored. The plan depends on the seed, not on partitioning.
     An empty table gives an empty plan.
     """
-    size = text_function(lambda texts: [texts.runs(NOT_SPACE).counts], "size long")("text")["size"]
-    with Staging() as staging:
-        sizes = staging.keep(documents.select("doc_id", "source", _draw(mix).alias("draw"), size.alias("size")))
-        sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-        sources = _with_targets(staging.keep(sources.withColumn("weight", F.greatest(weight, F.lit(0.0)))), mix)
-
-        house = round((sources.agg(F.sum("target")).first()[0] or 0) / mix.block_words)
-        quotas = stored(_settled(apportion(sources, "target", house, mix.shards), mix))
-
-        grants = quotas.where("shard = 0").select("source", "source_size", "target", "granted")
-        last_epoch = "least(greatest(granted % source_size - position, 0), size)"
-        taken = F.expr(f"if(size = 0, 0, granted div source_size * size + {last_epoch})")
-        return MixPlan(mix, quotas, stored(_with_positions(sizes, grants).withColumn("taken", taken)))
+    return _plan(_sizes(documents, mix), weight, mix)
 
 
 def mix_documents(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
@@ -148,6 +138,34 @@ def mix_documents(documents: DataFrame, weight: Column, mix: Mix = Mix()) -> Dat
     return mixed
 
 
+def deal_to_shards(mixed: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """Every row's `doc_id`, `source`, `text` and `shard`, such that each shard has the mix of the whole.
+
+    The words that the rows have are apportioned as in `plan_mix`, and a row goes to the shard that gets its first.
+    Repeats of a row lie far apart in their source's stream. Wordless rows go with their neighbours, null is a source
+    and an id like any other, and an empty table gives no rows.
+
+    Texts are shuffled once. Each partition is a range of the seeded order, sorted by shard and then by that order.
+    """
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy("draw")) - 1
+    own_draw = F.shiftright("draw", 1) + copy.cast("long") * _COPY_STEP
+    # One number that sorts as a stream does.
+    place = F.expr(f"shiftleft(pmod(draw, {_STRETCHES}), 51) + shiftright(draw, 13)").alias("place")
+
+    everything = replace(mix, share=1, max_epochs=1, tolerance=0)
+    plan = _plan(_sizes(mixed, mix).withColumn("draw", own_draw), F.col("source_size"), everything)
+    firsts = plan.pieces().where("first_word = 0").groupBy("source", "shard").agg(F.min(place).alias("place"))
+    shards = F.expr("map_from_entries(collect_list(struct(place, shard))) AS shards")
+    starts = lookup_side(stored(firsts.groupBy(F.struct("source").alias("key")).agg(shards)))
+
+    rows = mixed.select("doc_id", "source", "text", _draw(mix).alias("draw"), F.struct("source").alias("key"))
+    rows = rows.join(starts, "key", "left").repartitionByRange("draw")
+    rows = rows.withColumns({"order": F.col("draw"), "draw": own_draw}).select("*", place)
+    shard = F.expr("nvl(shards[array_max(filter(map_keys(shards), start -> start <= place))], 0)")
+    in_order = rows.withColumn("shard", shard).sortWithinPartitions("shard", "order")
+    return in_order.select("doc_id", "source", "text", "shard")
+
+
 def apportion(sources: DataFrame, votes: str, house: int, shards: int) -> DataFrame:
     """Add to each `source`, for each `shard`, its `blocks` of that shard's share of the house and `first_block`.
 
@@ -173,6 +191,26 @@ def apportion(sources: DataFrame, votes: str, house: int, shards: int) -> DataFr
     return _join(sources, quotas.drop("so_far"), "source")
 
 
+def _sizes(documents: DataFrame, mix: Mix) -> DataFrame:
+    size = text_function(lambda texts: [texts.runs(NOT_SPACE).counts], "size long")("text")["size"]
+    return documents.select("doc_id", "source", _draw(mix).alias("draw"), size.alias("size"))
+
+
+def _plan(sizes: DataFrame, weight: Column, mix: Mix) -> MixPlan:
+    with Staging() as staging:
+        sizes = staging.keep(sizes)
+        sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = _with_targets(staging.keep(sources.withColumn("weight", F.greatest(weight, F.lit(0.0)))), mix)
+
+        house = round((sources.agg(F.sum("target")).first()[0] or 0) / mix.block_words)
+        quotas = stored(_settled(apportion(sources, "target", house, mix.shards), mix))
+
+        grants = quotas.where("shard = 0").select("source", "source_size", "target", "granted")
+        last_epoch = "least(greatest(granted % source_size - position, 0), size)"
+        taken = F.expr(f"if(size = 0, 0, granted div source_size * size + {last_epoch})")
+        return MixPlan(mix, quotas, stored(_with_positions(sizes, grants).withColumn("taken", taken)))
+
+
 def _settled(quotas: DataFrame, mix: Mix) -> DataFrame:
     """Add the words `granted` to each source, and let its blocks end with them."""
     won = F.sum("blocks").over(Window.partitionBy("source")) * mix.block_words

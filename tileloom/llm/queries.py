@@ -105,13 +105,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back from them."""
-    return encode_and_read_back(spark.read.parquet(table_path(data_dir, "documents")), Workspace(spark, output_root))
+    workspace = Workspace(spark, output_root)
+    write_token_files(spark.read.parquet(table_path(data_dir, "documents")), workspace, tokenizer_file(), END_ID)
+    return read_checksums(workspace)
 
 
-def encode_and_read_back(documents: DataFrame, workspace: Workspace, tokenizer_dir: str | None = None) -> DataFrame:
-    """`tokenizer_dir` defaults to the environment variable TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    write_token_files(documents, workspace, tokenizer_file, END_ID)
+def tokenizer_file(folder: str | None = None) -> str:
+    """The folder defaults to the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def read_checksums(workspace: Workspace) -> DataFrame:
     return read_token_files(workspace).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -1,4 +1,4 @@
-"""Token ids in binary files, in ascending order of `doc_id`, for a trainer to read.
+"""Token ids in binary files, in ascending order of `doc_id` or by shard, for a trainer to read.
 
 A file is the eight bytes of `MAGIC` and four `PackedIntegers`: the ids of all its documents, the number of ids
 of each, the zigzag-coded differences of their `doc_id`s, and flags for the documents that have none. A file is
@@ -12,8 +12,8 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from operator import attrgetter
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ from tileloom.workspace import Workspace
 MAGIC = b"TOKS8B\x00\x01"
 MANIFEST = "token_files"
 
-_FILES = "part int, number int, path string, n_documents long, n_tokens long, n_bytes long, sha256 string"
+_FILES = "shard int, part int, number int, path string, n_documents long, n_tokens long, n_bytes long, sha256 string"
 _ENCODED_BYTES = 1 << 20
 _DECODED_IDS = 1 << 17
 _DOCUMENT_OVERHEAD = 256
@@ -87,14 +87,24 @@ def write_token_files(
     written; those that share an id are ordered by a hash of their text. Other columns are ignored. An empty
     table gives no files.
     """
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(nvl(text, '')) AS content")
-    ordered = texts.withColumn("tie", F.xxhash64("content")).orderBy("doc_id", "tie")
-    ordered = ordered.select("doc_id", "content", F.spark_partition_id().alias("part"))
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text", "0 AS shard")
+    one_shard = texts.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
+    return write_token_shards(one_shard, workspace, tokenizer_file, end_id, file_text_bytes)
+
+
+def write_token_shards(
+    documents: DataFrame, workspace: Workspace, tokenizer_file: str, end_id: int, file_text_bytes: int = 16 << 20
+) -> DataFrame:
+    """`write_token_files` for rows whose partitions are sorted by `shard`, without a shuffle.
+
+    The shards follow each other, and within one the rows keep their order. The manifest names each file's `shard`.
+    """
+    columns = "bigint(doc_id) AS doc_id", "binary(nvl(text, '')) AS content", "shard", "spark_partition_id() AS part"
+    rows, definition = documents.selectExpr(*columns), Path(tokenizer_file).read_text(encoding="utf-8")
     write = partial(_write_files, store=workspace.store, definition=definition, end_id=end_id, limit=file_text_bytes)
-    files = map_rows(ordered, write, _FILES, ordered.columns)
+    files = map_rows(rows, write, _FILES, rows.columns)
     # One row per file, so this running total stays small.
-    start = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(Window.orderBy("shard", "part", "number")) - F.col("n_tokens")
     return workspace.publish(MANIFEST, files.withColumn("start", start).drop("part", "number"))
 
 
@@ -129,20 +139,21 @@ def _write_files(rows: Iterator[Row], store: Store, definition: str, end_id: int
         narrow = ids.astype(np.min_scalar_type(ids.max()))
         return _Encoded(batch[0]["part"], sum(map(size, batch)), [row["doc_id"] for row in batch], lengths, narrow)
 
-    encoded = map(encode, batched_by_size(rows, size, min(_ENCODED_BYTES, limit)))
-    for number, batches in enumerate(batched_by_size(encoded, attrgetter("text_bytes"), limit)):
-        yield _write_file(batches, number, store)
+    for shard, own in groupby(rows, itemgetter("shard")):
+        encoded = map(encode, batched_by_size(own, size, min(_ENCODED_BYTES, limit)))
+        for number, batches in enumerate(batched_by_size(encoded, attrgetter("text_bytes"), limit)):
+            yield _write_file(batches, shard, number, store)
 
 
-def _write_file(batches: list[_Encoded], number: int, store: Store) -> Row:
+def _write_file(batches: list[_Encoded], shard: int, number: int, store: Store) -> Row:
     (part, *_), _, doc_ids, lengths, ids = zip(*batches)
     packed = PackedIntegers.encode(np.concatenate(ids))
     file = TokenFile([*chain(*doc_ids)], offsets_of(np.concatenate(lengths)), packed)
     content = file.to_bytes()
     digest = hashlib.sha256(content).hexdigest()
-    path = f"/tokens/{part:07d}-{number:05d}-{digest[:16]}.s8b"
+    path = f"/tokens/{shard:05d}-{part:07d}-{number:05d}-{digest[:16]}.s8b"
     counts = {"n_documents": len(file.doc_ids), "n_tokens": file.ids.count, "n_bytes": store.write(path, [content])}
-    return {"part": part, "number": number, "path": path, "sha256": digest, **counts}
+    return {"shard": shard, "part": part, "number": number, "path": path, "sha256": digest, **counts}
 
 
 def _read_files(files: Iterator[Row], store: Store) -> Iterator[Row]:
