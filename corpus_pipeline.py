@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tileloom.llm.decontamination import drop_contaminated
-from tileloom.llm.mixing import cycling_weights, mix_documents
+from tileloom.llm.mixing import cycling_weights, deal_to_shards, mix_documents
 from tileloom.llm.near_duplicates import drop_near_duplicates
 from tileloom.llm.quality_rules import fit_ngram_model, quality_verdict
-from tileloom.llm.queries import SOURCE_WEIGHTS, encode_and_read_back, read_labels
+from tileloom.llm.queries import END_ID, SOURCE_WEIGHTS, read_checksums, read_labels, tokenizer_file
 from tileloom.llm.staging import Staging, stored
+from tileloom.llm.token_files import write_token_shards
 from tileloom.operators.rows import spread
 from tileloom.session import build_session
 from tileloom.sources.tables import table_path
@@ -48,8 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write every row, repeats too, to token files, and return its `start`, `n_tokens` and checksum from them."""
-    return encode_and_read_back(docs, Workspace(spark, output_root))
+    """Write every row, repeats too, to token files, and return its `start`, `n_tokens` and checksum from them.
+
+    The files come in shards, each with the mix of the whole in a seeded order, so a trainer can read straight through.
+    """
+    workspace = Workspace(spark, output_root)
+    write_token_shards(deal_to_shards(docs), workspace, tokenizer_file(), END_ID)
+    return read_checksums(workspace)
 
 
 STAGES = [
