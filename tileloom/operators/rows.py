@@ -29,6 +29,7 @@ BROADCAST_BYTES = 32 << 20
 _KEY_HASHES = 1 << 22
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
+_CONVERTED_ROWS = 256
 
 
 def map_rows(rows: DataFrame, step: Step, adds: str = "", drops: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +46,7 @@ def map_rows(rows: DataFrame, step: Step, adds: str = "", drops: Sequence[str] =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
-            yield from to_batches(step(row for batch in batches for row in batch.to_pylist()), arrow_schema)
+            yield from to_batches(step(row for batch in batches for row in python_values(batch)), arrow_schema)
         finally:
             flush_logs()
 
@@ -144,6 +145,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def python_values(data: pa.RecordBatch | pa.Array) -> Iterator[Any]:
+    """Rows or values, converted a few at a time so that a large batch is not held twice."""
+    for start in range(0, len(data), _CONVERTED_ROWS):
+        yield from data.slice(start, _CONVERTED_ROWS).to_pylist()
+
+
 def to_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_struct(field.type)]
     pending, size = [], 0
