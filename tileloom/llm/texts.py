@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tileloom.llm.arrays import GOLDEN, batched_by_size, mix, offsets_of, ranges, row_numbers, row_sums, true_runs
+from tileloom.operators.rows import python_values
 from tileloom.session import ship_package
 
 # Classes of bytes that make up words. Both hold every byte of every character outside ASCII.
@@ -25,6 +26,7 @@ ALPHANUMERIC = rb"[0-9A-Za-z\x80-\xFF]"
 BATCH_BYTES = 256 << 10
 # A text counts as this many bytes more than it has, which bounds the number of texts in a batch.
 _TEXT_OVERHEAD = 128
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Measure = Callable[["Texts"], Sequence["np.ndarray | pa.Array | list"]]
@@ -106,18 +108,24 @@ def text_function(measure: Measure, fields: str) -> Callable[[Column | str], Col
 
     Only the text travels to Python. The function counts as non-deterministic, which keeps Spark from running
     it again for every filter and column that uses its result.
+
+    Unless the session has its own limit, this bounds its Arrow batches. Spark's default lets a task hold several
+    copies of tens of megabytes of text, outside the heap.
     """
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
     def measure_texts(column: pa.Array) -> pa.Array:
         parts = [pa.array([], struct)]
-        for texts in Texts.batches(column.to_pylist()):
+        for texts in Texts.batches(python_values(column)):
             values = [pa.array(array, field.type) for array, field in zip(measure(texts), struct, strict=True)]
             parts.append(pa.StructArray.from_arrays(values, fields=list(struct)))
         return pa.concat_arrays(parts)
 
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     function = F.arrow_udf(measure_texts, schema).asNondeterministic()
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
