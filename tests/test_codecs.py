@@ -1,5 +1,7 @@
 """Reading and writing picture files. The JVM's image reader gives a second opinion."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -125,6 +127,26 @@ def test_a_cut_jpeg_with_a_new_end_marker_is_corrupt_in_whichever_wave(spark, mo
     assert len(waves) == 4
 
 
+def test_a_jpeg_cut_exactly_at_a_marker_is_corrupt(spark):
+    """The damaged files are made up by ending good ones between two scans, or on either side of a restart marker."""
+    progressive, restarting = encoded(scenery(75, 101), "jpg", progressive=True), SAMPLE_FILES[2]
+    cut = [progressive[: scan.start()] for scan in re.finditer(rb"\xff\xda", progressive)]
+    cut += [restarting[:end] for marker in re.finditer(rb"\xff[\xd0-\xd7]", restarting) for end in marker.span()]
+    images = inspected(spark, [progressive, restarting, *(content + b"\xff\xd9" for content in cut)])
+    assert len(cut) > 10 and [image is None for image in images] == [False] * 2 + [True] * len(cut)
+
+
+@pytest.mark.parametrize("channels", [1, 3])
+def test_a_staged_picture_comes_back_in_bands_without_a_second_encoding(spark, channels):
+    content = encoded(scenery(600, 70, channels=channels), "jpg")
+    with scratch_folder(spark) as scratch:
+        inspect_files(spark.createDataFrame([(content,)], "content BINARY").selectExpr("1", "*"), scratch)
+        bands = list(open_inspected(content, scratch))
+        assert not any(scratch.read(path).startswith(png.SIGNATURE) for path in scratch.file_sizes())
+    assert [len(band) for band in bands] == [256, 256, 88]
+    assert np.array_equal(np.concatenate(bands), decoded_by_the_jvm(content))
+
+
 @pytest.mark.parametrize("compression", ["LZW", "PackBits"])
 def test_flat_and_noisy_pictures_come_back_from_the_jvms_compression(spark, compression):
     noise = np.random.default_rng(0).integers(0, 256, (20, 9000, 3), np.uint8)

@@ -4,37 +4,61 @@ from __future__ import annotations
 
 import re
 import struct
+from itertools import product
+from typing import NamedTuple
 
 SIGNATURE = b"\xff\xd8"
 
 # Marker codes.
-_FRAMES, _END, _SCAN, _COLOUR_PROFILE = (0xC0, 0xC1, 0xC2), 0xD9, 0xDA, 0xE2
+_SEQUENTIAL_FRAMES, _PROGRESSIVE_FRAME = (0xC0, 0xC1), 0xC2
+_END, _SCAN, _RESTART_INTERVAL, _COLOUR_PROFILE = 0xD9, 0xDA, 0xDD, 0xE2
 
 # Any varied bytes that hold no marker.
 _FILLER = bytes(step * 151 % 255 for step in range(1, 256))
 
 _MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+_COEFFICIENTS = range(64)
+
+
+class _Frame(NamedTuple):
+    """`sampling` has each channel's density across and down."""
+
+    height: int
+    width: int
+    sampling: dict[int, tuple[int, int]]
+    progressive: bool
+
+    def units(self, channels: bytes) -> int:
+        """How many blocks a scan of one channel has, or how many groups of blocks a scan of several."""
+        most_across, most_down = map(max, zip(*self.sampling.values()))
+        across, down = self.sampling[channels[0]] if len(channels) == 1 else (1, 1)
+        return (-self.width * across // (8 * most_across)) * (-self.height * down // (8 * most_down))
 
 
 def plain_file(content: bytes) -> bytes:
     """The file without its colour profile, which a decoder would apply.
 
-    A decoder would also fill up a file that is cut off, so this raises if the end marker is missing, or if
-    the scans hold less than the one bit that the standard needs for every block.
+    A decoder would also fill up a file that is cut off, so this raises if the end marker is missing, if a scan
+    is too short, or if the scans stop before every coefficient of every channel has had its last bit.
     """
-    kept, at, blocks, scan_bytes = [SIGNATURE], len(SIGNATURE), 0, 0
+    kept, at, frame, interval, owed = [SIGNATURE], len(SIGNATURE), None, 0, set()
     while (found := _MARKER.search(content, at)) and found[0][1] != _END:
         start, (marker, size) = found.start(), struct.unpack_from(">xBH", content, found.start())
         at = start + 2 + size
-        if marker in _FRAMES:
-            height, width = struct.unpack_from(">HH", content, start + 5)
-            blocks = height * width // 64
-        elif marker == _SCAN and (following := _MARKER.search(content, at)):
-            scan_bytes, at = scan_bytes + following.start() - at, following.start()
+        body = content[start + 4 : at]
+        if marker in (*_SEQUENTIAL_FRAMES, _PROGRESSIVE_FRAME):
+            sampling = {channel: divmod(factors, 16) for channel, factors in zip(body[6::3], body[7::3])}
+            frame = _Frame(*struct.unpack_from(">xHH", body), sampling, marker == _PROGRESSIVE_FRAME)
+            owed = set(product(sampling, _COEFFICIENTS))
+        elif marker == _RESTART_INTERVAL:
+            (interval,) = struct.unpack(">H", body)
+        elif marker == _SCAN and frame and (following := _MARKER.search(content, at)):
+            owed -= _completed(frame, body, content[at : following.start()], interval)
+            at = following.start()
         if marker != _COLOUR_PROFILE:
             kept.append(content[start:at])
-    # Subsampling can leave even the densest channel with only a quarter of the blocks.
-    if not found or not scan_bytes or 8 * scan_bytes < blocks // 4:
+    if not found or not frame or owed:
         raise ValueError("the pixel data is cut off")
     return b"".join([*kept, found[0]])
 
@@ -42,3 +66,16 @@ def plain_file(content: bytes) -> bytes:
 def with_filler(plain: bytes) -> bytes:
     """A `plain_file` with more bytes before its end marker. They change its pixels only if its last scan is cut."""
     return plain[:-2] + _FILLER + plain[-2:]
+
+
+def _completed(frame: _Frame, header: bytes, data: bytes, interval: int) -> set[tuple[int, int]]:
+    """The pairs of channel and coefficient whose last bit is in this scan.
+
+    Raises if a restart marker is missing, or the one bit that every block needs for its mean.
+    """
+    channels = header[1:-3:2]
+    first, last, bits = header[-3:] if frame.progressive else (0, _COEFFICIENTS[-1], 0)
+    units = frame.units(channels)
+    if (first == 0 and 8 * len(data) < units) or 0 < interval * (len(_RESTART.findall(data)) + 1) < units:
+        raise ValueError("a scan is cut off")
+    return set() if bits % 16 else set(product(channels, range(first, last + 1)))

@@ -1,23 +1,27 @@
 """A first pass over picture files, after which any task can open any of them without a join.
 
 PNG and TIFF are decoded where they are read. JPEG and a few rare kinds of the other two are decoded in the JVM
-by Spark's image source. That reads only files, so they are staged in a scratch folder, and what it decodes is left
-there as PNG under the hash of the original. It gets them in waves, since Spark lists a source's files in one place.
+by Spark's image source. That reads only files, so they are staged in a scratch folder, and it gets them in waves,
+since Spark lists a source's files in one place. Their bare samples are left there, lightly compressed, under the hash
+of the original, so no picture is encoded or decoded a second time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tileloom.folders import Folder
-from tileloom.kernels import jpeg, png, raster
+from tileloom.kernels import jpeg, raster
 from tileloom.kernels.decoding import for_image_source, is_decodable, open_picture
 from tileloom.operators.rows import Row, map_rows
 from tileloom.session import checkpoint
@@ -27,6 +31,7 @@ from tileloom.store import Store
 LOT_FILES, WAVE_FILES = 1000, 100_000
 
 _BAND_ROWS = 256
+_WIDTH_AND_CHANNELS = struct.Struct("<II")
 
 
 def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verified: str = "false") -> DataFrame:
@@ -51,9 +56,10 @@ def inspect_files(files: DataFrame, scratch: Store, wanted: str = "true", verifi
 
 def open_inspected(content: bytes, scratch: Store) -> Iterable[np.ndarray] | None:
     """The picture as full-width RGB bands from the top, or None if it cannot be read in full."""
-    if for_image_source(content) is not None:
-        content = scratch.read_if_present(f"/decoded/{_name(content)}") or b""
-    return open_picture(content)
+    if for_image_source(content) is None:
+        return open_picture(content)
+    packed = scratch.read_if_present(f"/decoded/{_name(content)}")
+    return None if packed is None else _unpacked(packed)
 
 
 def _stage(files: Iterator[Row], scratch: Store) -> Iterator[Row]:
@@ -106,11 +112,23 @@ def _keep_decoded(images: Iterator[Row], scratch: Store) -> Iterator[Row]:
         if image["whole"]:
             # The source gives grey, or blue, green, red and perhaps alpha.
             samples = raster.as_image(image["data"], image["width"], image["nChannels"])[:, :, 2::-1]
-            bands = (samples[top : top + _BAND_ROWS].copy() for top in range(0, len(samples), _BAND_ROWS))
-            scratch.write(f"/decoded/{image['name']}", png.encode(bands, samples.shape))
+            scratch.write(f"/decoded/{image['name']}", _packed(samples))
         else:
             yield {"failed": image["name"]}
 
 
+def _packed(samples: np.ndarray) -> Iterator[bytes]:
+    bands = (raster.to_bytes(samples[top : top + _BAND_ROWS]) for top in range(0, len(samples), _BAND_ROWS))
+    compress = partial(pa.Codec("zstd", 1).compress, asbytes=True)
+    return map(compress, chain([_WIDTH_AND_CHANNELS.pack(*samples.shape[1:])], bands))
+
+
+def _unpacked(packed: bytes) -> Iterator[np.ndarray]:
+    stream = pa.CompressedInputStream(pa.BufferReader(packed), "zstd")
+    width, channels = _WIDTH_AND_CHANNELS.unpack(stream.read(_WIDTH_AND_CHANNELS.size))
+    while band := stream.read(_BAND_ROWS * width * channels):
+        yield raster.to_rgb(raster.as_image(band, width, channels))
+
+
 def _name(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
