@@ -134,12 +134,12 @@ def copy_groups(rows: list[tuple]) -> list[dict]:
     return results
 
 
-def k_means(rows: list[tuple], clusters: int = 8, rounds: int = 10, seed: int = 0) -> tuple[list[dict], list[list]]:
+def k_means(rows: list[tuple], clusters: int, rounds: int, seed: int, dimensions: int) -> tuple[list[dict], list[list]]:
     """The members and the final centroids, in Python's own integers."""
     vectors = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if len(vector or ()) == 64 and all(x is not None and math.isfinite(x) for x in vector)
+        if len(vector or ()) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
     ]
     drawn = sorted(vectors, key=lambda row: (row[0] is None, sha256(f"{seed}:{row[0]}")))
     centroids = [vector for _, vector in drawn[:clusters]]

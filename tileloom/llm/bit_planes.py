@@ -1,7 +1,8 @@
-"""Vectors of 64 integers as bit planes: word b of a vector holds bit b of each of its components.
+"""Vectors of integers as bit planes: plane b of a vector holds bit b of each component, 64 of them to a word.
 
 Numbers are in two's complement, so the last plane has a negative weight and can be repeated at will. A dot
 product is then a weighted sum of the population counts of ANDed planes (Umuroglu and Jahre 2017), and is exact.
+Arrays of planes are shaped (vectors, planes, words).
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ import pyarrow as pa
 
 from tileloom.llm.arrays import offsets_of, row_sums
 
-DIMENSIONS = 64
+WORD_BITS = 64
 
-# With more planes a squared distance may not fit 64 bits, and Python's integers take over.
-_MACHINE_PLANES = 28
+
+def words_for(dimensions: int) -> int:
+    return -(-dimensions // WORD_BITS)
 
 
 def to_planes(vectors: np.ndarray) -> np.ndarray:
-    """A row of words for each row of integers, as many as the largest of them needs."""
-    width = int((vectors ^ (vectors >> 63)).max(initial=0)).bit_length() + 1
-    return np.hstack([np.packbits(vectors >> bit & 1 == 1, 1, bitorder="little") for bit in range(width)]).view("<u8")
+    """As many planes for each row of integers as the largest of them needs. Zeros fill up the last word."""
+    vectors = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % WORD_BITS)])
+    count = int((vectors ^ (vectors >> 63)).max(initial=0)).bit_length() + 1
+    planes = [np.packbits(vectors >> bit & 1 == 1, 1, bitorder="little") for bit in range(count)]
+    return np.stack(planes, axis=1).view("<u8")
 
 
 def from_planes(planes: np.ndarray) -> np.ndarray:
@@ -29,44 +33,45 @@ def from_planes(planes: np.ndarray) -> np.ndarray:
 
 def dot_products(planes: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The product of each of a few `others` (rows) with each of many vectors (columns)."""
-    dtype, by_plane = _exact_type(planes, others), np.ascontiguousarray(planes.T)
-    totals = np.zeros((len(others), *by_plane.shape), dtype)
-    for words, weight in zip(others.T, _weights(others, dtype)):
-        totals += np.multiply(np.bitwise_count(by_plane & words[:, None, None]), weight, dtype=dtype)
+    dtype = _exact_type(planes, others)
+    totals = np.zeros((len(others), planes.shape[1], len(planes)), dtype)
+    for by_plane, other_planes in zip(np.ascontiguousarray(planes.T), others.T):
+        for words, weight in zip(other_planes, _weights(others, dtype)):
+            totals += np.multiply(np.bitwise_count(by_plane & words[:, None, None]), weight, dtype=dtype)
     return (totals * _weights(planes, dtype)[:, None]).sum(axis=1)
 
 
 def squared_lengths(planes: np.ndarray) -> np.ndarray:
     weights = _weights(planes, _exact_type(planes))
-    return np.bitwise_count(planes[:, :, None] & planes[:, None]).astype(weights.dtype) @ weights @ weights
+    return np.bitwise_count(planes[:, :, None] & planes[:, None]).sum(axis=3).astype(weights.dtype) @ weights @ weights
 
 
 def group_sums(planes: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """The sum of the vectors in each of `count` groups, from how often each bit is set there."""
     bits = _bits(planes[np.argsort(groups)]).reshape(len(planes), -1)
     ones = row_sums(bits.T, offsets_of(np.bincount(groups, minlength=count)), np.int32).T
-    return _weights(planes, _exact_type(planes)) @ ones.reshape(count, -1, DIMENSIONS)
+    return _weights(planes, _exact_type(planes)) @ ones.reshape(count, planes.shape[1], -1)
 
 
 def to_column(planes: np.ndarray) -> pa.Array:
     """Each vector as bytes, without repeats of its last plane. Equal vectors give equal bytes in any batch."""
-    needed = np.ones(planes.shape, bool)
-    needed[:, :0:-1] = np.logical_or.accumulate((planes != planes[:, -1:])[:, -2::-1], axis=1)
-    ends = pa.py_buffer(8 * offsets_of(needed.sum(axis=1)).astype(np.int32))
+    needed = np.ones(planes.shape[:2], bool)
+    needed[:, :0:-1] = np.logical_or.accumulate((planes != planes[:, -1:]).any(axis=2)[:, -2::-1], axis=1)
+    ends = pa.py_buffer(8 * planes.shape[2] * offsets_of(needed.sum(axis=1)).astype(np.int32))
     return pa.Array.from_buffers(pa.binary(), len(planes), [None, ends, pa.py_buffer(planes[needed])])
 
 
-def from_column(column: pa.Array) -> np.ndarray:
-    """The reverse of `to_column`, for one vector or more."""
+def from_column(column: pa.Array, words: int = 1) -> np.ndarray:
+    """The reverse of `to_column`, for one vector or more with so many `words` in each plane."""
     column = column.cast(pa.binary())
-    _, ends, words = column.buffers()
-    ends = np.frombuffer(ends, np.int32, len(column) + 1, 4 * column.offset) // 8
+    _, ends, content = column.buffers()
+    ends = np.frombuffer(ends, np.int32, len(column) + 1, 4 * column.offset) // (8 * words)
     places = np.minimum(ends[:-1, None] + np.arange(np.diff(ends).max()), ends[1:, None] - 1)
-    return np.frombuffer(words, "<u8", ends[-1])[places]
+    return np.frombuffer(content, "<u8", ends[-1] * words).reshape(-1, words)[places]
 
 
 def _bits(planes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(planes.view(np.uint8), 1, bitorder="little").reshape(*planes.shape, DIMENSIONS)
+    return np.unpackbits(planes.view(np.uint8), 2, bitorder="little")
 
 
 def _weights(planes: np.ndarray, dtype: type) -> np.ndarray:
@@ -75,4 +80,6 @@ def _weights(planes: np.ndarray, dtype: type) -> np.ndarray:
 
 
 def _exact_type(*all_planes: np.ndarray) -> type:
-    return np.int64 if max(planes.shape[1] for planes in all_planes) <= _MACHINE_PLANES else object
+    """Python's integers take over where a squared distance may not fit 64 bits."""
+    farthest = max(WORD_BITS * planes.shape[2] * 4 ** planes.shape[1] for planes in all_planes)
+    return np.int64 if farthest <= 2**62 else object

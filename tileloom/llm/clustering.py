@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.llm import bit_planes
-from tileloom.llm.bit_planes import DIMENSIONS
 from tileloom.llm.staging import Staging, stored
 from tileloom.session import ship_package
 
@@ -25,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # So many pairs of a vector and a centroid are compared at once, which keeps their counts in the processor's cache.
 _PAIRS_AT_ONCE = 4096
+_COMPONENTS_AT_ONCE = 1 << 18
 _LARGEST_COMPONENT = 2.0**62
 
 
@@ -36,9 +36,10 @@ class KMeans:
     rounds: int = 10
     scale: int = 1024
     seed: int = 0
+    dimensions: int = 64
 
     def __post_init__(self) -> None:
-        if min(self.clusters, self.scale) < 1 or self.rounds < 0:
+        if min(self.clusters, self.scale, self.dimensions) < 1 or self.rounds < 0:
             raise ValueError(f"out of range: {self}")
 
 
@@ -55,7 +56,7 @@ class Clustering:
 
 
 def cluster_embeddings(embeddings: DataFrame, options: KMeans = KMeans()) -> Clustering:
-    """Cluster the rows whose `embedding` has exactly 64 components, none of them null or non-finite.
+    """Cluster the rows whose `embedding` has exactly `dimensions` components, none of them null or non-finite.
 
     The centroids start as the vectors with the smallest SHA-256 of "<seed>:<vec_id>". A round gives every vector to
     the nearest centroid, on a tie to that with the smaller number, and moves each centroid that has members to
@@ -68,9 +69,10 @@ def cluster_embeddings(embeddings: DataFrame, options: KMeans = KMeans()) -> Clu
     """
     spark = embeddings.sparkSession
     ship_package(spark)
-    vectors = embeddings.where(F.array_size("embedding") == DIMENSIONS).selectExpr("bigint(vec_id)", "embedding")
+    fitting = embeddings.where(F.array_size("embedding") == options.dimensions)
+    vectors = fitting.selectExpr("bigint(vec_id)", "embedding")
     with Staging() as staging:
-        packed = staging.keep(vectors.mapInArrow(partial(_pack, scale=options.scale), "vec_id long, planes binary"))
+        packed = staging.keep(vectors.mapInArrow(partial(_pack, options=options), "vec_id long, planes binary"))
         centroids = _first_centroids(packed, options)
         for _ in range(options.rounds):
             previous, centroids = centroids, _moved(packed, centroids)
@@ -95,8 +97,9 @@ def _first_centroids(packed: DataFrame, options: KMeans) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{options.seed}:"), "vec_id"), 256)
     drawn = packed.orderBy(draw.asc_nulls_last(), "planes").limit(options.clusters).collect()
     if not drawn:
-        return np.zeros((0, DIMENSIONS), np.int64)
-    return bit_planes.from_planes(bit_planes.from_column(pa.array([bytes(row["planes"]) for row in drawn])))
+        return np.zeros((0, options.dimensions), np.int64)
+    column, words = pa.array([bytes(row["planes"]) for row in drawn]), bit_planes.words_for(options.dimensions)
+    return bit_planes.from_planes(bit_planes.from_column(column, words))[:, : options.dimensions]
 
 
 def _moved(packed: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -110,10 +113,10 @@ def _moved(packed: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return moved
 
 
-def _pack(batches: Batches, scale: int) -> Batches:
-    for batch in batches:
-        ids, embeddings = batch.columns
-        values = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, DIMENSIONS)
+def _pack(batches: Batches, options: KMeans) -> Batches:
+    scale, step = options.scale, _COMPONENTS_AT_ONCE // options.dimensions + 1
+    for ids, embeddings in (rows.columns for rows in _slices(batches, step)):
+        values = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
         usable, limit = np.isfinite(values).all(axis=1), _LARGEST_COMPONENT / scale
         planes = bit_planes.to_planes(np.floor(scale * values[usable].clip(-limit, limit)).astype(np.int64))
         yield pa.record_batch({"vec_id": ids.filter(usable), "planes": bit_planes.to_column(planes)})
@@ -123,10 +126,13 @@ def _nearest(batches: Batches, centroids: np.ndarray) -> Iterator[tuple[pa.Recor
     """Slices of the input with their planes and their distances to each centroid, less their own squared length."""
     targets, step = bit_planes.to_planes(centroids), _PAIRS_AT_ONCE // max(len(centroids), 1) + 1
     lengths = bit_planes.squared_lengths(targets)[:, None]
-    for batch in batches:
-        for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
-            planes = bit_planes.from_column(rows["planes"])
-            yield rows, planes, lengths - 2 * bit_planes.dot_products(planes, targets)
+    for rows in _slices(batches, step):
+        planes = bit_planes.from_column(rows["planes"], targets.shape[2])
+        yield rows, planes, lengths - 2 * bit_planes.dot_products(planes, targets)
+
+
+def _slices(batches: Batches, rows: int) -> Batches:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _add_up(batches: Batches, centroids: np.ndarray) -> Batches:
@@ -134,7 +140,7 @@ def _add_up(batches: Batches, centroids: np.ndarray) -> Batches:
     for _, planes, distances in _nearest(batches, centroids):
         clusters = distances.argmin(axis=0)
         sizes += np.bincount(clusters, minlength=len(centroids))
-        sums += bit_planes.group_sums(planes, clusters, len(centroids))
+        sums += bit_planes.group_sums(planes, clusters, len(centroids))[:, : centroids.shape[1]]
     used = np.flatnonzero(sizes).astype(np.int32)
     totals = pa.array(sums[used].tolist(), pa.list_(pa.decimal128(38)))
     yield pa.record_batch({"cluster": used, "size": sizes[used], "sums": totals})
