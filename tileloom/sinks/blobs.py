@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 from tileloom.operators.rows import Row
 from tileloom.store import Store
@@ -15,6 +16,23 @@ LOCATOR = "STRUCT<file: STRING, start: BIGINT, size: BIGINT>"
 FILE_BYTES = 32 << 20
 FILE_ROWS = 1 << 16
 
+# Values are fetched in lots of about this size. No single read is longer, unless one value is.
+LOT_BYTES, LOT_SPANS = 8 << 20, 1 << 14
+# Reading over a gap of this size costs far less than one more request to a remote store.
+GAP_BYTES = 64 << 10
+
+
+class Span(NamedTuple):
+    """A locator, or a part of one."""
+
+    file: str
+    start: int
+    size: int
+
+    @property
+    def end(self) -> int:
+        return self.start + self.size
+
 
 def stash(rows: Iterable[Row], column: str, store: Store) -> Iterator[Row]:
     """Replace the bytes in a column by their `locator`. Equal values in one file share theirs.
@@ -37,6 +55,43 @@ def stash(rows: Iterable[Row], column: str, store: Store) -> Iterator[Row]:
         yield from waiting
 
 
+def fetch_all(spans: Iterable[Span], store: Store) -> Iterator[bytes]:
+    """The bytes of each span, in the given order.
+
+    Spans are taken a bounded lot ahead, and those of a lot that lie close together in a file share one read.
+    """
+    opened = lru_cache(maxsize=16)(store.random_access)
+    for lot in _lots(iter(spans)):
+        values = {}
+        for run in _neighbours(sorted(set(lot))):
+            file, begin, _ = run[0]
+            content = opened(file).read_at(max(span.end for span in run) - begin, begin)
+            values.update((span, content[span.start - begin : span.end - begin]) for span in run)
+        yield from map(values.get, lot)
+
+
+def _lots(spans: Iterator[Span]) -> Iterator[list[Span]]:
+    for first in spans:
+        lot, size = [], 0
+        for span in chain([first], spans):
+            lot.append(span)
+            size += span.size
+            if size >= LOT_BYTES or len(lot) >= LOT_SPANS:
+                break
+        yield lot
+
+
+def _neighbours(ordered: list[Span]) -> Iterator[list[Span]]:
+    run, end = [], 0
+    for span in ordered:
+        if run and (span.file != run[0].file or span.start > end + GAP_BYTES or span.end > run[0].start + LOT_BYTES):
+            yield run
+            run, end = [], 0
+        run.append(span)
+        end = max(end, span.end)
+    yield run
+
+
 def fetcher(store: Store) -> Callable[[str, int, int], bytes]:
     """A function from the fields of a locator to its bytes, which keeps the last few files open."""
     opened = lru_cache(maxsize=16)(store.random_access)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import tee
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +28,7 @@ from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, BLOCK_SUMMARY, tile_par
 from tileloom.operators.rows import map_rows
 from tileloom.operators.tiles import TILE_KEY, promising_attempts
 from tileloom.settings import DEFAULT_SETTINGS, Settings
-from tileloom.sinks.blobs import LOCATOR, fetcher, stash
+from tileloom.sinks.blobs import LOCATOR, Span, fetch_all, stash
 from tileloom.sinks.table import DELETED
 from tileloom.sources.tables import stream_parquet
 from tileloom.store import Store
@@ -158,8 +159,15 @@ class _TilesOfBlock(StatefulProcessor):
         yield _Block(*key, current)
 
 
+def _lines_in(block: dict, tile: dict) -> Span:
+    """Where those lines of a tile lie that cross the block."""
+    (rows, _), line = raster.overlap(tile["y"], tile["height"], block["block_y"] * BLOCK, BLOCK), 3 * tile["width"]
+    return Span(tile["file"], tile["start"] + rows.start * line, (rows.stop - rows.start) * line)
+
+
 def _blend(blocks: Iterator[dict], store: Store, settings: Settings) -> Iterator[dict]:
-    fetch = fetcher(store)
+    blocks, ahead = tee(blocks)
+    lines = fetch_all((_lines_in(block, tile) for block in ahead for tile in block["tiles"] or ()), store)
     for block in blocks:
         if not (tiles := block["tiles"]):
             yield block | {DELETED: True}
@@ -169,7 +177,6 @@ def _blend(blocks: Iterator[dict], store: Store, settings: Settings) -> Iterator
         width = min(max(tile["x"] + tile["width"] for tile in tiles) - left, BLOCK)
         canvas = Canvas(top, left, height, width, settings.blending, settings.sigma_ratio)
         for tile in tiles:
-            (rows, columns), line = canvas.visible(*_place_of(tile)), 3 * tile["width"]
-            lines = fetch(tile["file"], tile["start"] + rows.start * line, (rows.stop - rows.start) * line)
-            canvas.add(*_place_of(tile), raster.as_image(lines, tile["width"])[:, columns])
+            _, columns = canvas.visible(*_place_of(tile))
+            canvas.add(*_place_of(tile), raster.as_image(next(lines), tile["width"])[:, columns])
         yield with_pixels(block, canvas.finish())
