@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tileloom.llm.grouping import with_group_facts
 from tileloom.operators.rows import Row, map_rows
-from tileloom.sinks.blobs import LOCATOR, fetcher, stash
+from tileloom.sinks.blobs import LOCATOR, Span, fetch_all, stash
 from tileloom.store import Store
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, run_to_end, start_files, start_stateful
 from tileloom.workspace import Workspace
@@ -120,19 +119,24 @@ def _hashed(rows: Iterator[Row]) -> Iterator[Row]:
 
 
 def _differing(texts: Store) -> Column:
-    """A row's text if it is not that of `first`. Rows with the same locator were compared when they were stashed."""
+    """A row's text if it is not that of `first`. Rows with the same locator were compared when they were stashed.
 
-    def compare(hits: pa.Array) -> pa.Array:
-        fetch, codec = fetcher(texts), pa.Codec("zstd")
-
-        @lru_cache(maxsize=2)
-        def text(**locator: object) -> bytes:
-            packed = fetch(**locator)
-            length = int.from_bytes(packed[:_LENGTH_BYTES], "little")
-            return codec.decompress(packed[_LENGTH_BYTES:], length, asbytes=True)
+    Hits that lie close together share a read. Equal compressed bytes prove equal texts, so only others are unpacked.
+    """
 
-        pairs = ((text(**hit["own"]), text(**hit["first"])) if hit else (None, None) for hit in hits.to_pylist())
-        return pa.array([None if own == first else own for own, first in pairs], pa.binary())
+    def compare(batch: pa.Array) -> pa.Array:
+        hits = batch.to_pylist()
+        packed = fetch_all((Span(**hit[side]) for hit in hits if hit for side in ("own", "first")), texts)
+        return pa.array([_unless_same(next(packed), next(packed)) if hit else None for hit in hits], pa.binary())
 
     hit = F.expr("if(locator = first.locator, NULL, struct(locator AS own, first.locator AS first))")
     return F.arrow_udf(compare, "binary")(hit)
+
+
+def _unless_same(own: bytes, first: bytes) -> bytes | None:
+    return None if own == first or (text := _unpacked(own)) == _unpacked(first) else text
+
+
+def _unpacked(packed: bytes) -> bytes:
+    length = int.from_bytes(packed[:_LENGTH_BYTES], "little")
+    return pa.decompress(packed[_LENGTH_BYTES:], length, "zstd", asbytes=True)
