@@ -40,3 +40,14 @@ SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_st
 FROM (SELECT DISTINCT * FROM access_log WHERE flushed_at <= ts + INTERVAL 1 HOUR)
 GROUP BY 1, 2
 """
+
+OPEN_RUNS_STREAM = """
+SELECT DISTINCT event_id, job_id, ts AS started_at, ts + INTERVAL 2 HOUR AS deadline,
+       (SELECT max(ts) FROM job_events) > ts + INTERVAL 2 HOUR AS overdue
+FROM job_events AS run
+WHERE state = 'STARTED' AND NOT EXISTS (
+    FROM job_events AS ending
+    WHERE ending.job_id = run.job_id AND ending.state IN ('SUCCESS', 'FAILURE', 'REVOKED', 'RETRY')
+      AND (ending.ts, ending.event_id) > (run.ts, run.event_id)
+)
+"""

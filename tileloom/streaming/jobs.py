@@ -19,7 +19,7 @@ from tileloom.settings import RESULT_RETENTION, RUN_TIME_LIMIT
 from tileloom.sources.tables import read_table
 from tileloom.streaming.retention import result_changes
 from tileloom.streaming.runner import AVAILABLE_NOW, Schedule, replay, replay_in_order, start_stateful, start_upserts
-from tileloom.streaming.timeouts import alert_changes
+from tileloom.streaming.timeouts import alert_changes, watched_runs
 from tileloom.workspace import Workspace
 
 # An ending that comes later than this after the upload is not counted as its answer.
@@ -62,6 +62,21 @@ def serve_timeout_alerts(
     return start_upserts(alert_changes(events, limit), "timeout_alerts", ["event_id"], workspace, schedule)
 
 
+def open_runs_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Replay the events through `serve_timeout_alerts` and list the runs that it still watches at the end."""
+    workspace = Workspace(spark, output_root)
+    replay_in_order(serve_timeout_alerts, workspace, data_dir, "job_events")
+    return workspace.publish("open_runs", open_runs(workspace))
+
+
+def open_runs(workspace: Workspace, limit: int = RUN_TIME_LIMIT) -> DataFrame:
+    """What is running now and when it falls due, from the state of `serve_timeout_alerts`. No event is read.
+
+    `limit` must be that of the service.
+    """
+    return watched_runs(workspace.spark, workspace.checkpoint("timeout_alerts"), limit)
+
+
 def live_results_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the events through `serve_live_results` and return the results that have not expired at the end."""
     workspace = Workspace(spark, output_root)

@@ -175,7 +175,7 @@ def _writer(stream: DataFrame, name: str, workspace: Workspace, schedule: Schedu
     ship_package(workspace.spark)
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger)
-    return writer.option("checkpointLocation", workspace.folder.uri(f"/checkpoints/{name}"))
+    return writer.option("checkpointLocation", workspace.checkpoint(name))
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
@@ -25,6 +25,7 @@ from tileloom.operators.events import RUN_ENDING_STATES
 from tileloom.sinks.table import DELETED
 from tileloom.streaming.state import MICROS, thinned, with_clock
 
+_STATE = "runs"
 _Change = Row("event_id", "job_id", "ts", "still_open")
 
 
@@ -58,6 +59,26 @@ def alert_changes(events: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def watched_runs(spark: SparkSession, checkpoint: str, limit: int) -> DataFrame:
+    """The runs without an ending in the state that `alert_changes` last saved, with their deadlines.
+
+    Every partition of the state is read by a task of its own, and the service may go on meanwhile. A run is
+    `overdue` once its alert was raised.
+    """
+    jobs, limit = spark.read.load(checkpoint, "statestore", stateVarName=_STATE), limit * MICROS
+    return (
+        jobs.selectExpr("key.job_id", "value.*", "array_max(filter(value.marks, mark -> NOT mark.starts)) AS ending")
+        .selectExpr("job_id", "judged_at", "inline(filter(marks, mark -> ending IS NULL OR mark > ending))")
+        .selectExpr(
+            "event_id",
+            "job_id",
+            "timestamp_micros(ts) AS started_at",
+            f"timestamp_micros(ts + {limit}) AS deadline",
+            f"judged_at > ts + {limit} AS overdue",
+        )
+    )
+
+
 def essential_marks(marks: Iterable[Mark], limit: int) -> list[Mark]:
     """Those of one job's marks that can still matter, whatever else arrives, in order.
 
@@ -86,7 +107,7 @@ class _RunWatch(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         schema = "marks ARRAY<STRUCT<ts: BIGINT, event_id: BIGINT, starts: BOOLEAN>>, judged_at BIGINT"
-        self.timers, self.state = handle, handle.getValueState("runs", schema)
+        self.timers, self.state = handle, handle.getValueState(_STATE, schema)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         arrived = [Mark(row.ts, row.event_id, row.starts) for row in rows]

@@ -37,6 +37,10 @@ class Workspace:
             self._tables[name] = Table(self.spark, self.folder.below(f"/tables/{name}"))
         return self._tables[name]
 
+    def checkpoint(self, name: str) -> str:
+        """Where the stream of that name keeps its progress and state."""
+        return self.folder.uri(f"/checkpoints/{name}")
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table by the rows, and return them as read back from it."""
         self.table(name).replace(rows, partition_by)
