@@ -16,7 +16,7 @@ from tileloom.cli import main
 from tileloom.kernels import png, tiff
 from tileloom.kernels.decoding import decode_rgb
 from tileloom.plans import imports
-from tileloom.sources.tiff import read_tiffs
+from tileloom.sources.tiff import Window, read_tiffs
 
 
 def laid_out(folder, files):
@@ -71,6 +71,20 @@ def test_one_file_is_read_by_many_tasks_in_small_rows(spark, tmp_path, encode):
     assert figures[0] >= 6 and figures[1] <= 256 * 256 * 3 and figures[2] == 1500 * 700 * 3
 
 
+def test_a_window_is_read_from_only_the_pieces_that_meet_it(spark, tmp_path):
+    image = scenery(530, 300)
+    files = {"strips": tiff_file(image, deflate=True), "tiles": tiff_file(image, tiled=True, deflate=True)}
+    files = {name: content[:-3000] + bytes(900) + content[-2100:] for name, content in files.items()}
+    assert not any(decode_rgb(content) is not None for content in files.values())
+    folder = laid_out(tmp_path, {**files, "one strip": big_tiff_file(image), "small": tiff_file(image[:9])})
+    pictures = {f"/{name}": np.zeros(image.shape, int) for name in (*files, "one strip")}
+    for patch in collected(read_tiffs(spark, folder, 100_000, Window(250, 33, 300, 9000))):
+        samples = plain.complete_image(patch["pixels"], patch["height"], patch["width"])
+        pictures[patch["path"]][patch["y"] :, patch["x"] :][: patch["height"], : patch["width"]] += samples
+    expected = np.pad(image[250:300, 33:], [(250, 230), (33, 0), (0, 0)])
+    assert all(np.array_equal(picture, expected) for picture in pictures.values())
+
+
 def test_a_huge_compressed_strip_is_never_held_whole():
     layout = tiff.Layout(big_tiff_file(np.zeros((40_000, 1000, 3), np.uint8), deflate=True))
     tracemalloc.start()

@@ -70,10 +70,10 @@ def for_image_source(content: bytes) -> bytes | None:
         return None
 
 
-def map_fields(content: bytes) -> list[tiff.Field]:
+def map_fields(content: bytes, tags: tuple[int, ...] = tiff.MAP_TAGS) -> list[tiff.Field]:
     """The fields that place a TIFF picture on the map; none if its directory is damaged."""
     try:
-        return [field for field in tiff.fields(content) if field[0] in tiff.MAP_TAGS]
+        return [field for field in tiff.fields(content) if field[0] in tags]
     except DAMAGE:
         return []
 

@@ -25,6 +25,8 @@ STRIP_OFFSETS, CHANNELS, STRIP_ROWS, STRIP_BYTES, PLANAR, PREDICTOR, PALETTE = 2
 TILE_WIDTH, TILE_HEIGHT, TILE_OFFSETS, TILE_BYTES, SAMPLE_FORMAT = 322, 323, 324, 325, 339
 PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS = 33550, 33922, 34735, 34736, 34737
 MAP_TAGS = (PIXEL_SCALE, TIE_POINT, KEY_DIRECTORY, KEY_NUMBERS, KEY_TEXTS)
+# A picture that is turned against the map has this matrix in place of a scale and a tie point.
+TRANSFORMATION = 34264
 
 # The field types byte, text, short, long, float, double and 64-bit integer as `struct` codes.
 _TYPE_CODES = {1: "B", 2: "B", 3: "H", 4: "I", 11: "f", 12: "d", 16: "Q"}
@@ -65,13 +67,13 @@ class Layout:
         self.height, self.width = self._first(HEIGHT, 0), self._first(WIDTH, 0)
         self._channels = self._first(CHANNELS, 1)
         # A strip is a tile as wide as the picture.
-        self._piece_width = self._first(TILE_WIDTH, self.width)
+        self.piece_width = self._first(TILE_WIDTH, self.width)
         self._piece_height = self._first(TILE_HEIGHT, self._first(STRIP_ROWS, self.height))
         self._sample = np.dtype(f"{_byte_order(content)}u{self._first(BITS, 8) // 8}")
-        self._line_bytes = self._piece_width * self._channels * self._sample.itemsize
+        self._line_bytes = self.piece_width * self._channels * self._sample.itemsize
         if not (0 < self.height < 2**31 and 0 < self.width < 2**31 and self._line_bytes and self._piece_height):
             raise ValueError("impossible size")
-        self._across = -(-self.width // self._piece_width)
+        self._across = -(-self.width // self.piece_width)
         needed = self._across * -(-self.height // self._piece_height)
         self._starts, sizes = (np.array(values[:needed], np.int64) for values in _pieces(self._tags))
         if min(len(self._starts), len(sizes)) < needed or (self._starts > len(content) - sizes).any() or 0 in sizes:
@@ -81,7 +83,7 @@ class Layout:
     def pieces(self, start: int = 0, stop: float = float("inf")) -> Iterator[Piece]:
         """The pieces that start in a range of the file. Uncompressed strips are cut up, since any row can be found."""
         for number in np.flatnonzero((self._stops > start) & (self._starts < stop)).tolist():
-            top, left = number // self._across * self._piece_height, number % self._across * self._piece_width
+            top, left = number // self._across * self._piece_height, number % self._across * self.piece_width
             first, last = int(self._starts[number]), int(self._stops[number])
             step = rows = min(self._piece_height, self.height - top)
             if self._first(COMPRESSION, _RAW) == _RAW and self._across == 1 and last - first >= rows * self._line_bytes:
@@ -101,7 +103,7 @@ class Layout:
                 if (more := next(decoded, None)) is None:
                     raise ValueError("the pixel data ends too soon")
                 held += more
-            samples = np.frombuffer(held[:size], self._sample).reshape(rows, self._piece_width, self._channels)
+            samples = np.frombuffer(held[:size], self._sample).reshape(rows, self.piece_width, self._channels)
             del held[:size]
             yield top, piece.left, self._colours(samples[:, : self.width - piece.left])
             top += rows

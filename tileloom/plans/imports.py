@@ -26,6 +26,7 @@ def import_tiff_folder(
 
     Blocks keep their file's `path` below the folder, whose hash is the `mosaic_id`. A file that is cut off or
     cannot be decoded in any one place has no blocks at all, and is listed with its `reason` in `quarantined_tiffs`.
+    The place of a georeferenced file is kept in `mosaic_map_tags`, and holds for all versions of its mosaic.
     """
     with staged(read_tiffs(workspace.spark, folder, task_bytes)) as patches:
         damaged = patches.where("error IS NOT NULL").groupBy("path").agg(F.min("error").alias("reason"))
@@ -36,7 +37,9 @@ def import_tiff_folder(
             "bigint(picture_height) AS mosaic_height",
             "bigint(picture_width) AS mosaic_width",
         )
-        return MosaicVersions(workspace).write(version, paste_patches(good), shuffle_partitions(workspace.spark))
+        versions = MosaicVersions(workspace)
+        versions.place_on_map(good.where("map_tags IS NOT NULL"))
+        return versions.write(version, paste_patches(good.drop("map_tags")), shuffle_partitions(workspace.spark))
 
 
 def export_band_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

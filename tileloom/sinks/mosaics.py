@@ -24,7 +24,7 @@ class MosaicVersions:
 
     def __init__(self, workspace: Workspace) -> None:
         self.spark, self._list = workspace.spark, workspace.table("mosaic_versions")
-        self._folder = workspace.folder.below("/tables/mosaics")
+        self._folder, self._places = workspace.folder.below("/tables/mosaics"), workspace.table("mosaic_map_tags")
 
     @cached_property
     def buckets(self) -> int:
@@ -59,6 +59,13 @@ class MosaicVersions:
         )
         return self._detached(table)
 
+    def place_on_map(self, mosaics: DataFrame) -> None:
+        """Keep the `map_tags` of each `mosaic_id`, in place of any earlier ones."""
+        self._places.upsert(mosaics.select("mosaic_id", "map_tags"), ["mosaic_id"])
+
+    def map_tags(self) -> DataFrame:
+        return self._places.read_or_empty(one_row(self.spark, mosaic_id=0, map_tags=""))
+
     def _detached(self, table: str) -> DataFrame:
         """The rows of an external table, whose entry then leaves the catalog. Its files are not touched by that."""
         rows = self.spark.table(table)

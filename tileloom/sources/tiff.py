@@ -9,8 +9,10 @@ never cross a block of the mosaic grid. No row, and no task's memory, grows with
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tileloom.folders import Folder
 from tileloom.kernels import raster, tiff
-from tileloom.kernels.decoding import DAMAGE
+from tileloom.kernels.decoding import DAMAGE, map_fields
 from tileloom.operators.mosaics import BLOCK
 from tileloom.operators.rows import Row, to_batches
 from tileloom.session import ship_package
@@ -36,12 +38,30 @@ _READ_AHEAD_BYTES = 4 << 20
 _JOINED_BYTES = 64 << 20
 
 
-def read_tiffs(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+class Window(NamedTuple):
+    """The rows from `top` to before `bottom` and the columns from `left` to before `right`; by default all."""
+
+    top: int = 0
+    left: int = 0
+    bottom: int = 2**31
+    right: int = 2**31
+
+    def meets(self, y: int, x: int, height: int, width: int) -> bool:
+        return max(y, self.top) < min(y + height, self.bottom) and max(x, self.left) < min(x + width, self.right)
+
+    def crops(self, bands: Iterable[raster.Placed]) -> Iterator[raster.Placed]:
+        for y, x, band in bands:
+            if self.meets(y, x, *band.shape[:2]):
+                top, left = max(y, self.top), max(x, self.left)
+                yield top, left, band[top - y : self.bottom - y, left - x : self.right - x]
+
+
+def read_tiffs(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES, window: Window = Window()) -> DataFrame:
     """Register the source and read a file, or all files below a folder."""
     ship_package(spark)
     spark.dataSource.register(TiffSource)
     options = {"taskBytes": task_bytes, "minTasks": spark.sparkContext.defaultParallelism}
-    return spark.read.load(Folder(spark, path).resolved(), TiffSource.name(), **options)
+    return spark.read.load(Folder(spark, path).resolved(), TiffSource.name(), **options, **window._asdict())
 
 
 class TiffSource(DataSource):
@@ -49,6 +69,9 @@ class TiffSource(DataSource):
 
     Damage never fails a task. It gives a row with only `path` and `error`, beside any patches that other parts of
     that file gave. The options are `taskBytes`, the most that one task reads, and `minTasks` for a small input.
+    With any of `top`, `left`, `bottom` and `right`, only the strips or tiles that meet that `Window` are decoded.
+
+    The patch at the origin of a picture that has a place on the map carries its `map_tags`, as JSON.
     """
 
     @classmethod
@@ -57,11 +80,12 @@ class TiffSource(DataSource):
 
     def schema(self) -> str:
         place = "picture_height INT, picture_width INT, y INT, x INT, height INT, width INT"
-        return f"path STRING, {place}, pixels BINARY, error STRING"
+        return f"path STRING, {place}, pixels BINARY, map_tags STRING, error STRING"
 
     def reader(self, schema: StructType) -> DataSourceReader:
         sizes = int(self.options.get("taskBytes", TASK_BYTES)), int(self.options.get("minTasks", 1))
-        return _Reader(self.options["path"], *sizes, to_arrow_schema(schema))
+        window = Window(**{side: int(self.options[side]) for side in Window._fields if side in self.options})
+        return _Reader(self.options["path"], *sizes, window, to_arrow_schema(schema))
 
 
 @dataclass
@@ -69,6 +93,7 @@ class _Reader(DataSourceReader):
     root: str
     task_bytes: int
     min_tasks: int
+    window: Window
     schema: pa.Schema
 
     def partitions(self) -> list[InputPartition]:
@@ -87,7 +112,7 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         store, ranges = partition.value
-        return to_batches((row for span in ranges for row in _read_range(store, *span)), self.schema)
+        return to_batches((row for span in ranges for row in _read_range(store, *span, self.window)), self.schema)
 
 
 class _FileBytes:
@@ -114,22 +139,33 @@ def _listing(root: str) -> tuple[Store, list[tuple[str, int]]]:
     return Store(root), sorted(Store(root).file_sizes().items())
 
 
-def _read_range(store: Store, path: str, start: int, stop: int) -> Iterator[Row]:
+def _read_range(store: Store, path: str, start: int, stop: int, window: Window) -> Iterator[Row]:
     with store.random_access(path) as file:
         content = _FileBytes(file)
         try:
             layout = tiff.Layout(content)
             picture = {"path": path, "picture_height": layout.height, "picture_width": layout.width}
-            bands = (band for piece in layout.pieces(start, stop) for band in layout.read(piece, BLOCK))
-            for y, x, band in _joined(bands):
+            for y, x, band in _joined(_bands(layout, start, stop, window)):
                 for left in (x, *range(x - x % BLOCK + BLOCK, x + band.shape[1], BLOCK)):
                     patch = raster.to_rgb(band[:, left - x : left - x + BLOCK - left % BLOCK])
                     place = {"y": y, "x": left, "height": patch.shape[0], "width": patch.shape[1]}
-                    yield {**picture, **place, "pixels": raster.to_bytes(patch)}
+                    tags = _map_tags(content) if y == left == 0 else None
+                    yield {**picture, **place, "pixels": raster.to_bytes(patch), "map_tags": tags}
         except DAMAGE as error:
             yield {"path": path, "error": describe_error(error)}
 
 
+def _map_tags(content: _FileBytes) -> str | None:
+    fields = map_fields(content, (*tiff.MAP_TAGS, tiff.TRANSFORMATION))
+    return json.dumps(fields) if fields else None
+
+
+def _bands(layout: tiff.Layout, start: int, stop: int, window: Window) -> Iterator[raster.Placed]:
+    for piece in layout.pieces(start, stop):
+        if window.meets(piece.top, piece.left, piece.rows, layout.piece_width):
+            yield from window.crops(layout.read(piece, BLOCK))
+
+
 def _joined(bands: Iterable[raster.Placed]) -> Iterator[raster.Placed]:
     """Join bands that lie directly below each other within one row of blocks."""
     held, top, left, bottom = [], 0, 0, 0
