@@ -11,12 +11,14 @@ from tests.support import plain
 from tests.support.awkward_tables import tile
 from tests.support.picture_files import scenery
 from tests.support.plain_mosaics import blocks, by_mosaic, current_tiles, extent
-from tests.support.tables import assert_same, collected, write_tables
+from tests.support.tables import assert_same, collected, rows_of, write_tables
 from tileloom.kernels import filters
-from tileloom.operators.comparison import compare_mosaics
-from tileloom.operators.halos import filter_blocks
+from tileloom.models.registry import load_model
+from tileloom.operators.comparison import compare_mosaics, locate_changes
+from tileloom.operators.halos import filter_blocks, infer_blocks
 from tileloom.operators.mosaics import blend_attempts
 from tileloom.plans import mosaics
+from tileloom.settings import ModelSettings
 from tileloom.sinks.mosaics import MosaicVersions
 from tileloom.sources.tables import read_table
 from tileloom.workspace import Workspace
@@ -71,6 +73,55 @@ def test_every_filter_gives_the_bytes_of_the_whole_picture(spark, tmp_path, work
         assert (as_picture(result) == getattr(plain, name)(image.astype(int))).all()
 
 
+def test_a_stored_network_gives_the_bytes_of_running_it_on_each_whole_mosaic(spark, sample_dirs, tmp_path):
+    data_dir, expected = str(sample_dirs / "sf0.01"), []
+    networks = {row["model_name"]: row["content"] for row in rows_of(data_dir, "model_files")}
+    (tmp_path / "network.onnx").write_bytes(networks["relief_base"])
+    model = load_model(ModelSettings("onnx", str(tmp_path / "network.onnx")))
+    for mosaic_id, tiles in by_mosaic(current_tiles(data_dir)).items():
+        height, width = extent(tiles)
+        for row, column in blocks(tiles):
+            y, x = 256 * row, 256 * column
+            top, left = max(y - 40, 0), max(x - 40, 0)
+            ground = area(tiles, top, left, min(y + 296, height), min(x + 296, width))
+            before, after = (image[y - top :, x - left :][:256, :256] for image in (ground, *model([ground])))
+            key = {"mosaic_id": mosaic_id, "block_y": row, "block_x": column}
+            expected.append({**key, **plain.summary(after), "changed_samples": (before != after).sum()})
+    assert_same(mosaics.restore_whole_mosaics(spark, data_dir), expected)
+
+
+def test_a_model_runs_on_black_blocks_but_not_on_empty_ground_and_must_keep_its_reach(spark, tmp_path, workspace):
+    image, versions, model = scenery(257, 513), MosaicVersions(workspace), ModelSettings("stencil")
+    image[:, 250:] = 0
+    stored(spark, versions, "holed", tmp_path, [tile(1, 0, 0, 0, image[:, :256]), tile(1, 1, 0, 512, image[:, 512:])])
+    (expected,) = load_model(model)([image])
+    expected[:, 256:512] = 0
+    result = collected(mosaics.infer_version(versions, "holed", "inferred", model, reach=1))
+    assert len(result) == 4 and expected[:, 512].all() and (as_picture(result) == expected).all()
+    with pytest.raises(Exception, match="looks further than 1 pixels"):
+        mosaics.infer_version(versions, "holed", "seamy", ModelSettings("filter"), reach=1)
+
+
+@pytest.mark.on_samples
+def test_changes_are_located_as_by_comparing_every_sample(spark, data_dir):
+    expected, current = [], by_mosaic(current_tiles(data_dir))
+    for mosaic_id, first in by_mosaic(current_tiles(data_dir, 1)).items():
+        height, width = map(min, extent(first), extent(current[mosaic_id]))
+        for row, column in {*blocks(first), *blocks(current[mosaic_id])}:
+            y, x = 256 * row, 256 * column
+            if y < height and x < width:
+                box = y, x, min(y + 256, height), min(x + 256, width)
+                gap = abs(area(first, *box) - area(current[mosaic_id], *box))
+                ys, xs, _ = np.nonzero(gap > 2)
+                if len(ys):
+                    expected.append(
+                        {"mosaic_id": mosaic_id, "block_y": row, "block_x": column, "y": y + min(ys), "x": x + min(xs)}
+                        | {"height": max(ys) - min(ys) + 1, "width": max(xs) - min(xs) + 1}
+                        | {"changed_samples": len(ys), "largest_change": gap.max()}
+                    )
+    assert_same(mosaics.locate_mosaic_changes(spark, data_dir, tolerance=2), expected)
+
+
 def test_versions_compare_as_their_whole_crops_do(spark, data_dir):
     expected, current = [], by_mosaic(current_tiles(data_dir))
     for mosaic_id, first in by_mosaic(current_tiles(data_dir, 1)).items():
@@ -126,6 +177,8 @@ def test_another_session_finds_the_buckets_and_moves_only_rims(spark, awkward_di
     assert not re.search("pixels|first#|second#", exchanged(compare_mosaics(first, second, versions.buckets)))
     moved = exchanged(filter_blocks(second, filters.enhance, filters.ENHANCE_REACH, versions.buckets))
     assert "rim#" in moved and "pixels" not in moved
+    assert not re.search("pixels|first#|second#", exchanged(locate_changes(first, second, versions.buckets)))
+    assert "pixels" not in exchanged(infer_blocks(second, ModelSettings("stencil"), 1, versions.buckets))
     assert not [table for table in session.catalog.listTables() if not table.isTemporary]
     with pytest.raises(LookupError, match="blend"):
         versions.read("blend")

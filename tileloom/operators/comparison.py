@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tileloom.functions.quality import psnr, squared_error, ssim, total_moments
 from tileloom.kernels import raster
-from tileloom.operators.mosaics import BLOCK_KEY, with_block_sizes
+from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, with_block_sizes
 from tileloom.operators.rows import Row, map_rows
 from tileloom.session import shuffle_partitions
 
@@ -24,6 +25,30 @@ def compare_mosaics(first: DataFrame, second: DataFrame, buckets: int | None = N
     planned without pixels. Given the `buckets` of two bucketed tables, that plan is sent to the buckets, and the
     pixels stay where they are.
     """
+    pairs = _block_pairs(first, second, buckets)
+    return (
+        map_rows(pairs, _sums, f"{raster.MOMENT_COLUMNS}, changed BIGINT", ["first", "second"])
+        .groupBy("mosaic_id", *_SIDES)
+        .agg(*total_moments(), F.sum("changed").alias("changed_samples"))
+        .withColumn("samples", F.expr("try_multiply(mosaic_height * mosaic_width, 3)"))
+        .withColumns({"height": F.expr("int(mosaic_height)"), "width": F.expr("int(mosaic_width)")})
+        .withColumns({"squared_error": squared_error(), "psnr_db": psnr(), "ssim": ssim()})
+        .select("mosaic_id", "height", "width", "samples", "changed_samples", "squared_error", "psnr_db", "ssim")
+    )
+
+
+def locate_changes(first: DataFrame, second: DataFrame, buckets: int | None = None, tolerance: int = 0) -> DataFrame:
+    """The blocks of the crops of `compare_mosaics` in which a sample differs by more than `tolerance`.
+
+    Each has the number of such `changed_samples`, the `largest_change`, and the smallest box around them as `y`,
+    `x`, `height` and `width` in the mosaic.
+    """
+    facts = "y BIGINT, x BIGINT, height INT, width INT, changed_samples BIGINT, largest_change INT"
+    pairs = _block_pairs(first, second, buckets).select(*BLOCK_KEY, "block_height", "block_width", "first", "second")
+    return map_rows(pairs, partial(_changes, tolerance=tolerance), facts, pairs.columns[len(BLOCK_KEY) :])
+
+
+def _block_pairs(first: DataFrame, second: DataFrame, buckets: int | None) -> DataFrame:
     one, other = (version.select("mosaic_id", *_SIDES).distinct() for version in (first, second))
     smaller_sides = (F.min(side).alias(side) for side in _SIDES)
     crops = one.union(other).groupBy("mosaic_id").agg(F.count("*").alias("versions"), *smaller_sides)
@@ -35,23 +60,28 @@ def compare_mosaics(first: DataFrame, second: DataFrame, buckets: int | None = N
     for name, version in (("first", first), ("second", second)):
         blocks = version.select(*BLOCK_KEY, F.struct("width", "pixels").alias(name))
         pairs = pairs.join(blocks.hint("merge"), BLOCK_KEY, "left")
-    return (
-        map_rows(pairs, _sums, f"{raster.MOMENT_COLUMNS}, changed BIGINT", ["first", "second"])
-        .groupBy("mosaic_id", *_SIDES)
-        .agg(*total_moments(), F.sum("changed").alias("changed_samples"))
-        .withColumn("samples", F.expr("try_multiply(mosaic_height * mosaic_width, 3)"))
-        .withColumns({"height": F.expr("int(mosaic_height)"), "width": F.expr("int(mosaic_width)")})
-        .withColumns({"squared_error": squared_error(), "psnr_db": psnr(), "ssim": ssim()})
-        .select("mosaic_id", "height", "width", "samples", "changed_samples", "squared_error", "psnr_db", "ssim")
-    )
+    return pairs
 
 
 def _sums(pairs: Iterator[Row]) -> Iterator[Row]:
     for pair in pairs:
-        height, width = pair["block_height"], pair["block_width"]
-        black = np.zeros((height, width, 3), np.uint8)
-        first, second = (
-            raster.as_image(block["pixels"], block["width"])[:height, :width] if block else black
-            for block in (pair["first"], pair["second"])
-        )
+        first, second = _crops(pair)
         yield {**pair, **raster.moments(first, second), "changed": np.count_nonzero(first != second)}
+
+
+def _changes(pairs: Iterator[Row], tolerance: int) -> Iterator[Row]:
+    for pair in pairs:
+        first, second = _crops(pair)
+        gap = np.maximum(first, second) - np.minimum(first, second)
+        if (changed := gap > tolerance).any():
+            rows = np.flatnonzero(changed.reshape(len(changed), -1).any(axis=1)) + pair["block_y"] * BLOCK
+            columns = np.flatnonzero(changed.any(axis=0).any(axis=1)) + pair["block_x"] * BLOCK
+            box = {"y": rows[0], "x": columns[0], "height": np.ptp(rows) + 1, "width": np.ptp(columns) + 1}
+            yield {**pair, **box, "changed_samples": np.count_nonzero(changed), "largest_change": gap.max()}
+
+
+def _crops(pair: Row) -> Iterator[np.ndarray]:
+    height, width = pair["block_height"], pair["block_width"]
+    black = np.zeros((height, width, 3), np.uint8)
+    for block in (pair["first"], pair["second"]):
+        yield raster.as_image(block["pixels"], block["width"])[:height, :width] if block else black

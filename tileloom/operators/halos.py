@@ -1,4 +1,4 @@
-"""Neighbourhood filters on whole mosaics, by halo exchange.
+"""Neighbourhood filters and convolutional models on whole mosaics, by halo exchange.
 
 Each block sends its eight neighbours the rim of pixels that can influence them, and is then filtered inside the
 rims that it got. Only rims are shuffled, about a ninth of the pixels, if the blocks come from a bucketed table.
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from tileloom.functions.pixels import crops
 from tileloom.kernels import raster
 from tileloom.kernels.canvas import Canvas
+from tileloom.models.registry import load_model
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, with_pixels
-from tileloom.operators.rows import Row, map_rows
+from tileloom.operators.rows import Row, Step, map_rows
 from tileloom.session import shuffle_partitions
+from tileloom.settings import ModelSettings
 
 Filter = Callable[[np.ndarray], np.ndarray]
 
 _EXTENT = ["mosaic_height", "mosaic_width"]
+# A model is tried on a square of this side, with and without as much more noise around its halo.
+_TRIAL_SIDE = 32
 
 
 def filter_blocks(blocks: DataFrame, picture_filter: Filter, reach: int, buckets: int | None = None) -> DataFrame:
@@ -33,16 +37,28 @@ def filter_blocks(blocks: DataFrame, picture_filter: Filter, reach: int, buckets
     Ground without a block is black; it gets a block if the filter carries anything into it. `buckets` is the number
     that the stored table has.
     """
+    return _with_halos(blocks, partial(_filter, picture_filter, reach), reach, buckets, "full")
+
+
+def infer_blocks(blocks: DataFrame, model: ModelSettings, reach: int, buckets: int | None = None) -> DataFrame:
+    """Like `filter_blocks` for a model that looks at most `reach` pixels far. It is loaded once per worker.
+
+    A model need not leave black ground black, so ground without a block enters as black but gets no result. Each
+    task first tries the model on noise, and fails if that shows it to look further, rather than leave seams.
+    """
+    return _with_halos(blocks, partial(_infer, model, reach), reach, buckets, "left")
+
+
+def _with_halos(blocks: DataFrame, step: Step, reach: int, buckets: int | None, join: str) -> DataFrame:
     if not 1 <= reach <= BLOCK:
         raise ValueError(f"reach must be from 1 to {BLOCK}")
     rims = _rims(blocks, reach).repartition(buckets or shuffle_partitions(blocks.sparkSession), *BLOCK_KEY)
     extent = F.first(F.struct(*_EXTENT)).alias("extent")
     halos = rims.groupBy(*BLOCK_KEY).agg(extent, F.collect_list("rim").alias("halo"))
-    around = blocks.select(*BLOCK_KEY, *_EXTENT, "height", "width", "pixels").join(halos, BLOCK_KEY, "full")
+    around = blocks.select(*BLOCK_KEY, *_EXTENT, "height", "width", "pixels").join(halos.hint("merge"), BLOCK_KEY, join)
     around = around.withColumns({side: F.coalesce(side, f"extent.{side}") for side in _EXTENT}).drop("extent")
     sums = "changed_samples BIGINT, sample_sum BIGINT"
-    filtered = map_rows(around, partial(_filter, picture_filter, reach), sums, ["halo"])
-    return filtered.withColumn("sha256", F.sha2("pixels", 256))
+    return map_rows(around, step, sums, ["halo"]).withColumn("sha256", F.sha2("pixels", 256))
 
 
 def _rims(blocks: DataFrame, reach: int) -> DataFrame:
@@ -68,16 +84,45 @@ def _rims(blocks: DataFrame, reach: int) -> DataFrame:
 
 
 def _filter(picture_filter: Filter, reach: int, blocks: Iterator[Row]) -> Iterator[Row]:
-    """The canvas ends where the mosaic does, so the filter's own rule for edges applies there and only there."""
     for block in blocks:
-        y, x = block["block_y"] * BLOCK, block["block_x"] * BLOCK
-        top, left = max(y - reach, 0), max(x - reach, 0)
-        bottom, right = min(y + BLOCK + reach, block["mosaic_height"]), min(x + BLOCK + reach, block["mosaic_width"])
-        canvas = Canvas(top, left, bottom - top, right - left, "none")
-        for patch in [block | {"y": y, "x": x}, *(block["halo"] or ())]:
-            if patch["pixels"]:
-                canvas.place(patch["y"], patch["x"], raster.as_image(patch["pixels"], patch["width"]))
-        ground, own = canvas.finish(), np.s_[y - top : y - top + BLOCK, x - left : x - left + BLOCK]
-        result = np.ascontiguousarray((picture_filter(ground) if ground.any() else ground)[own])
-        if block["pixels"] or result.any():
-            yield with_pixels(block, result) | {"changed_samples": np.count_nonzero(result != ground[own])}
+        result = _applied(lambda ground: picture_filter(ground) if ground.any() else ground, reach, block)
+        if block["pixels"] or result["sample_sum"]:
+            yield result
+
+
+def _infer(settings: ModelSettings, reach: int, blocks: Iterator[Row]) -> Iterator[Row]:
+    def run(ground: np.ndarray) -> np.ndarray:
+        (result,) = load_model(settings)([ground])
+        if result.shape != ground.shape or result.dtype != np.uint8:
+            raise ValueError("the model must return bytes in the shape of its input")
+        return result
+
+    _require_reach(run, reach)
+    return map(partial(_applied, run, reach), blocks)
+
+
+def _require_reach(run: Filter, reach: int) -> None:
+    """One grey level is allowed for, since a network may add up in another order on another shape."""
+
+    def inner(image: np.ndarray, margin: int) -> np.ndarray:
+        return np.ascontiguousarray(image[margin:-margin, margin:-margin])
+
+    side = 3 * _TRIAL_SIDE + 2 * reach
+    noise = np.random.default_rng(0).integers(0, 256, (side, side, 3), np.uint8)
+    in_whole, in_halo = inner(run(noise), _TRIAL_SIDE + reach), inner(run(inner(noise, _TRIAL_SIDE)), reach)
+    if np.abs(in_whole.astype(int) - in_halo).max() > 1:
+        raise ValueError(f"the model looks further than {reach} pixels")
+
+
+def _applied(picture_filter: Filter, reach: int, block: Row) -> Row:
+    """The canvas ends where the mosaic does, so the filter's own rule for edges applies there and only there."""
+    y, x = block["block_y"] * BLOCK, block["block_x"] * BLOCK
+    top, left = max(y - reach, 0), max(x - reach, 0)
+    bottom, right = min(y + BLOCK + reach, block["mosaic_height"]), min(x + BLOCK + reach, block["mosaic_width"])
+    canvas = Canvas(top, left, bottom - top, right - left, "none")
+    for patch in [block | {"y": y, "x": x}, *(block["halo"] or ())]:
+        if patch["pixels"]:
+            canvas.place(patch["y"], patch["x"], raster.as_image(patch["pixels"], patch["width"]))
+    ground, own = canvas.finish(), np.s_[y - top : y - top + BLOCK, x - left : x - left + BLOCK]
+    result = np.ascontiguousarray(picture_filter(ground)[own])
+    return with_pixels(block, result) | {"changed_samples": np.count_nonzero(result != ground[own])}

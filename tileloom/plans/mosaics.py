@@ -14,21 +14,28 @@ from tileloom.functions import paths
 from tileloom.functions.quality import psnr, squared_error, ssim, total_moments
 from tileloom.kernels import filters
 from tileloom.operators import mosaics
-from tileloom.operators.comparison import compare_mosaics
-from tileloom.operators.halos import filter_blocks
+from tileloom.operators.comparison import compare_mosaics, locate_changes
+from tileloom.operators.halos import filter_blocks, infer_blocks
 from tileloom.operators.levelling import level_brightness
 from tileloom.operators.mosaics import BLOCK, BLOCK_KEY, BLOCK_SUMMARY, LEVELS_PER_PASS
 from tileloom.operators.pictures import assemble_pictures, read_back
 from tileloom.operators.rows import without_keys
 from tileloom.operators.tiles import current_tiles
+from tileloom.plans.enhancement import DEFAULT_NETWORK
 from tileloom.session import checkpoint, scratch_folder, shuffle_partitions
-from tileloom.settings import DEFAULT_SETTINGS, Settings
+from tileloom.settings import DEFAULT_SETTINGS, ModelSettings, Settings
 from tileloom.sinks.files import write_files
 from tileloom.sinks.mosaics import MosaicVersions
+from tileloom.sinks.sheets import SHEET_SIDE, write_sheets
+from tileloom.sources.models import stored_network
 from tileloom.sources.tables import read_table
 from tileloom.streaming.mosaics import merge_tiles
 from tileloom.workspace import Workspace
 
+SHEETS_DIR = "/data/sheets"
+# Enough for eight layers of 3x3 convolutions.
+MODEL_REACH = 8
+
 
 def blend_gaussian(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Blend overlapping tiles into seamless mosaics, weighting each tile's centre most."""
@@ -197,15 +204,81 @@ def filter_version(versions: MosaicVersions, source: str, target: str, filter_na
     return versions.write(target, filtered, hashed_into=versions.buckets)
 
 
+def restore_whole_mosaics(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    network: str = DEFAULT_NETWORK,
+    reach: int = MODEL_REACH,
+) -> DataFrame:
+    """Run a neural network over stored mosaics of any size without seams, as if each were one input.
+
+    `network` names a row of `model_files`. Stores the versions "blended" and "restored", and returns the blocks of
+    the second with their `changed_samples`. Ground without a block stays without one.
+    """
+    versions = MosaicVersions(Workspace(spark, output_root))
+    model = ModelSettings("onnx", stored_network(spark, data_dir, network))
+    _store_version(versions, "blended", read_table(spark, data_dir, "tiles"))
+    restored = infer_version(versions, "blended", "restored", model, reach)
+    return restored.select(*BLOCK_KEY, "height", "width", "changed_samples", "sample_sum", "sha256")
+
+
+def infer_version(
+    versions: MosaicVersions, source: str, target: str, model: ModelSettings, reach: int = MODEL_REACH
+) -> DataFrame:
+    """Apply a model that looks at most `reach` pixels far to a stored version, and store the result as another."""
+    inferred = infer_blocks(versions.read(source), model, reach, versions.buckets)
+    return versions.write(target, inferred, hashed_into=versions.buckets)
+
+
+def export_mosaic_sheets(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, side: int = SHEET_SIDE
+) -> DataFrame:
+    """Export every mosaic, however large, as TIFF sheets of at most `side` pixels each way.
+
+    Returns one row per sheet with its place in the mosaic, its `path` and the `sha256` of its RGB bytes.
+    """
+    workspace = Workspace(spark, output_root)
+    _store_version(MosaicVersions(workspace), "blended", read_table(spark, data_dir, "tiles"))
+    return export_version(workspace, "blended", side)
+
+
+def export_version(workspace: Workspace, version: str, side: int = SHEET_SIDE) -> DataFrame:
+    """Write a stored version as sheets under /data/sheets/<version>, and list them in the table `sheets_<version>`.
+
+    Mosaics that were imported from georeferenced files keep their place on the map.
+    """
+    versions, folder = MosaicVersions(workspace), f"{SHEETS_DIR}/{version}"
+    sheets = write_sheets(versions.read(version), versions.map_tags(), workspace.store, folder, side)
+    return workspace.publish(f"sheets_{version}", sheets)
+
+
 def compare_mosaic_versions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Measure what reprocessing changed: PSNR and SSIM between the mosaics of the first and of the current attempts.
 
     Both versions are stored, and compared from there over their common crop, uncovered black included. Returns one
     row per mosaic that has a first attempt; equal crops give +Infinity and 1.
     """
-    versions, attempts = MosaicVersions(Workspace(spark, output_root)), read_table(spark, data_dir, "tiles")
+    versions = MosaicVersions(Workspace(spark, output_root))
+    return compare_mosaics(*_first_and_current(versions, read_table(spark, data_dir, "tiles")), versions.buckets)
+
+
+def locate_mosaic_changes(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, tolerance: int = 0
+) -> DataFrame:
+    """Show where reprocessing changed the mosaics, so that only those places need a second look.
+
+    Compares the same versions and crops as `compare_mosaic_versions`. Returns one row per block in which a sample
+    moved by more than `tolerance`, with the box around such samples, their number and the largest change.
+    """
+    versions = MosaicVersions(Workspace(spark, output_root))
+    first, current = _first_and_current(versions, read_table(spark, data_dir, "tiles"))
+    return locate_changes(first, current, versions.buckets, tolerance)
+
+
+def _first_and_current(versions: MosaicVersions, attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = _store_version(versions, "first_attempts", attempts.where("attempt = 1"))
-    return compare_mosaics(first, _store_version(versions, "blended", attempts), versions.buckets)
+    return first, _store_version(versions, "blended", attempts)
 
 
 def _store_version(versions: MosaicVersions, name: str, attempts: DataFrame) -> DataFrame:
