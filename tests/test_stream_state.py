@@ -12,6 +12,7 @@ from tests.support.awkward_tables import tile
 from tests.support.picture_files import png_file, scenery
 from tests.support.plain_mosaics import block_rows, current_tiles
 from tests.support.tables import assert_same, at, collected, history_unreadable, run_sql, stored_files, write_tables
+from tileloom.cli import main
 from tileloom.operators.mosaics import BLOCK_SUMMARY
 from tileloom.sources.tables import stream_table
 from tileloom.streaming import final_tables_sql, jobs, mosaics, pictures
@@ -59,14 +60,20 @@ def test_a_timer_fires_one_microsecond_after_the_deadline(spark, root, workspace
         state = spark.read.format("statestore").option("readRegisteredTimers", True)
         return sorted(row["key"]["job_id"] for row in collected(state.load(f"{root}/checkpoints/timeout_alerts")))
 
+    def running():
+        with history_unreadable(root):
+            return {row["job_id"]: row["overdue"] for row in collected(jobs.open_runs(workspace))}
+
     starts = [event(number, name, "STARTED", microseconds=300) for number, name in enumerate("abc")]
     assert alerts_after(*starts, event(3, "clock", "PENDING", hours=2, microseconds=300)) == {}
-    assert waiting() == ["a", "b", "c"]
+    assert waiting() == ["a", "b", "c"] and running() == dict.fromkeys("abc", False)
     assert alerts_after(event(4, "clock", "PENDING", hours=2, microseconds=301)) == dict.fromkeys("abc", True)
-    assert waiting() == []
+    assert waiting() == [] and running() == dict.fromkeys("abc", True)
     endings = event(5, "a", "RETRY", hours=2, microseconds=300), event(6, "b", "SUCCESS", hours=2, microseconds=301)
     late = [*endings, starts[0], event(7, "d", "STARTED", days=-9)]
     assert alerts_after(*late) == {"b": False, "c": True, "d": True}
+    assert running() == {"c": True, "d": True}
+    assert main(["running", "--output-root", root], spark) == 0
 
 
 def test_a_stateful_service_runs_from_a_checkout_that_is_not_installed(awkward_dir, tmp_path):

@@ -18,21 +18,22 @@ from tileloom import plans, streaming
 from tileloom.folders import Folder
 from tileloom.kernels import filters
 from tileloom.operators.bands import BLACK, WHITE
-from tileloom.operators.comparison import compare_mosaics
+from tileloom.operators.comparison import compare_mosaics, locate_changes
 from tileloom.operators.summaries import range_report
 from tileloom.plans.enhancement import enhance_files
 from tileloom.plans.harvest import enhance_harvested_scenes, harvest_scenes
 from tileloom.plans.imports import import_band_folder, import_tiff_folder
-from tileloom.plans.mosaics import filter_version
+from tileloom.plans.mosaics import MODEL_REACH, export_version, filter_version, infer_version
 from tileloom.plans.pictures import ingest_files, validate_files
 from tileloom.plans.uploads import accept_and_process
 from tileloom.session import build_session, cached, one_row
 from tileloom.settings import DEFAULT_REQUEST, DEFAULT_SETTINGS, HarvestRequest, Settings
 from tileloom.sinks.mosaics import MosaicVersions
+from tileloom.sinks.sheets import SHEET_SIDE
 from tileloom.sources.files import as_uploads, read_folder, read_one_file
 from tileloom.sources.tables import read_table, stream_table
 from tileloom.streaming.access import serve_daily_summaries
-from tileloom.streaming.jobs import serve_live_results, serve_timeout_alerts
+from tileloom.streaming.jobs import open_runs, serve_live_results, serve_timeout_alerts
 from tileloom.streaming.mosaics import serve_mosaics
 from tileloom.streaming.pictures import serve_uploads, watch_folder
 from tileloom.streaming.runner import Schedule, run_to_end
@@ -127,6 +128,13 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _running(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the runs that the service timeout_alerts is watching, those that fall due next first."""
+    runs = open_runs(Workspace(spark, options.output_root))
+    runs.orderBy("overdue", "deadline").show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report the store's calls, distinct paths and tail latency over some days, from the daily summaries."""
     days = one_row(spark, last_date=options.end).withColumn("span_days", F.lit((options.end - options.start).days + 1))
@@ -169,6 +177,28 @@ def _filter(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _infer(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the settings' model over a stored version of mosaics without seams, and store the result as another."""
+    versions = MosaicVersions(Workspace(spark, options.output_root))
+    infer_version(versions, options.source, options.target, _settings(spark, options).model, options.reach)
+    return 0
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write a stored version of mosaics as TIFF sheets, which keep any place on the map."""
+    sheets = export_version(Workspace(spark, options.output_root), options.version, options.side)
+    sheets.drop("sha256").show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show where two stored versions of mosaics differ, the largest changes first."""
+    versions = MosaicVersions(Workspace(spark, options.output_root))
+    changes = locate_changes(*map(versions.read, options.versions), versions.buckets, options.tolerance)
+    changes.orderBy(F.desc("largest_change")).show(_SHOWN_ROWS)
+    return 0
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show PSNR and SSIM between two stored versions of mosaics, the most changed first."""
     versions = MosaicVersions(Workspace(spark, options.output_root))
@@ -265,11 +295,22 @@ def _parser() -> argparse.ArgumentParser:
     bands.add_argument("--white", type=int, default=WHITE, help="the amplitude shown as white")
 
     filtering = command("filter", _filter, needs_output=True)
-    filtering.add_argument("source")
-    filtering.add_argument("target")
     filtering.add_argument("--using", choices=filters.BY_NAME, default="enhance")
+    inferring = command("infer", _infer, needs_output=True)
+    inferring.add_argument("--reach", type=int, default=MODEL_REACH, help="how many pixels far the model looks")
+    for deriving, name in product((filtering, inferring), ("source", "target")):
+        deriving.add_argument(name)
+
+    changes = command("changes", _changes, needs_output=True)
+    changes.add_argument("--tolerance", type=int, default=0, help="ignore changes of up to so many grey levels")
+    for comparing in (changes, command("compare", _compare, needs_output=True)):
+        comparing.add_argument("versions", nargs=2, metavar="version")
+
+    export = command("export", _export, needs_output=True)
+    export.add_argument("version")
+    export.add_argument("--side", type=int, default=SHEET_SIDE, help="the largest side of a sheet, in pixels")
 
-    command("compare", _compare, needs_output=True).add_argument("versions", nargs=2, metavar="version")
+    command("running", _running, needs_output=True)
 
     run = command("run", _run, needs_output=False)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see `jobs`")
