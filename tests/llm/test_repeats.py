@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm import plain
@@ -11,7 +12,7 @@ from tileloom.llm.exchange import unpack
 from tileloom.llm.queries import repeated_passages
 from tileloom.llm.repeats import remove_repeats
 from tileloom.llm.staging import Staging
-from tileloom.llm.suffix_ranks import Block, TaskSizes, rank_suffixes
+from tileloom.llm.suffix_ranks import Block, TaskSizes, _splitters, rank_suffixes
 
 # So small that a few kilobytes need many blocks, cut passages and relayed parcels.
 TINY = TaskSizes(records=1500, passage_bytes=300, fan_out=6)
@@ -71,6 +72,15 @@ def test_ranks_order_the_suffixes_that_are_not_unique(spark):
     assert len(set(ranked)) == len(dict(ranked)) == sum(count > 1 for count in times.values())
 
 
+def test_many_tasks_choose_splitters_that_leave_no_range_too_long(spark):
+    """A third of the sample is one pair."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    blocks = session.range(9000).selectExpr("array(binary(lpad(string(least(id, 6000)), 16, '0'))) AS sample")
+    gaps = np.diff([0, *map(int, _splitters(blocks)), 6001])
+    assert gaps.min() > 0 and gaps.max() == 32 and 1 < (gaps < 32).sum() <= 4
+
+
 def test_too_short_a_length_is_refused(frame):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(frame([]), 5)

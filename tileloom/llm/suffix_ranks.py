@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tileloom.llm.arrays import batched_by_size, in_long_runs, offsets_of, row_numbers, run_heads, window_fits
@@ -215,10 +215,11 @@ def _seed_blocks(passages: Iterator[Row], parts: int, limit: int, doubling: Doub
 
 
 def _splitters(blocks: DataFrame) -> np.ndarray:
-    """Evenly spaced pairs of the sample, whose size `_MAX_RANGES` bounds."""
-    sample = blocks.select(F.explode("sample").alias("pair")).distinct()
-    numbered = sample.withColumn("place", F.row_number().over(Window.orderBy("pair")))
-    chosen = numbered.where(F.col("place") % _SAMPLES_PER_RANGE == 0)
+    """Evenly spaced pairs of the sample, whose size `_MAX_RANGES` bounds. Each task picks from one stretch of it."""
+    sample = blocks.select(F.explode("sample").alias("pair")).repartitionByRange("pair").distinct()
+    numbered = sample.sortWithinPartitions("pair").withColumn("place", F.monotonically_increasing_id())
+    # A partition's places start at a multiple of 2**33, so each but the first also begins a range.
+    chosen = numbered.where(f"place > 0 AND place % {_SAMPLES_PER_RANGE} = 0")
     return np.sort(np.array(chosen.toArrow()["pair"].to_pylist(), "S16"))
 
 
