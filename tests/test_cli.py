@@ -9,6 +9,7 @@ from tests.support.picture_files import png_file, scenery
 from tests.support.tables import at, stored_files, write_rows
 from tileloom.cli import main
 from tileloom.settings import ModelSettings, Settings, StoreLayout
+from tileloom.workspace import Workspace
 
 
 @pytest.fixture
@@ -107,3 +108,15 @@ def test_settings_from_yaml(tmp_path):
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError, match=next(iter(values))):
         Settings(**values)
+
+
+def test_superseded_folders_of_earlier_runs_are_listed_and_left_alone(spark, root, capsys):
+    def listed():
+        assert main(["superseded", "results", "--output-root", root], spark) == 0
+        return capsys.readouterr().out.splitlines()
+
+    assert listed() == []
+    for change in ("replace", "append", "replace", "append"):
+        getattr(Workspace(spark, root).table("results"), change)(spark.range(1))
+    folders = sorted(Path(root).glob("tables/results/commit=*"))
+    assert listed() == [f"file:{path}" for path in folders[:2]] and all(map(Path.exists, folders))

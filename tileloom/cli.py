@@ -207,6 +207,13 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Print the folders that a table no longer reads, such as those with expired results, for a retention job."""
+    for address in Workspace(spark, options.output_root).table(options.table).superseded_folders():
+        print(address)
+    return 0
+
+
 def _show_failures(files: DataFrame) -> int:
     if files.isEmpty():
         return 0
@@ -311,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--side", type=int, default=SHEET_SIDE, help="the largest side of a sheet, in pixels")
 
     command("running", _running, needs_output=True)
+    command("superseded", _superseded, needs_output=True).add_argument("table", help="such as job_results")
 
     run = command("run", _run, needs_output=False)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see `jobs`")

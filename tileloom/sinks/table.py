@@ -123,6 +123,12 @@ class Table:
         commits = [self._commit(later) for later in range(version + 1, self.version + 1)]
         return self._scan(commits).drop("commit")
 
+    def superseded_folders(self) -> list[str]:
+        """The addresses of earlier changes that are still on disk, though the table no longer reads them."""
+        live = self._live_commits(self.version)
+        paths = [f"/{self._commit(version).folder}" for version in range(1, live[0].version if live else 0)]
+        return [self.folder.uri(path) for path in paths if self.folder.exists(path)]
+
     def drop_superseded(self, version: int | None = None) -> None:
         """Remove the folders that this object wrote and that the given or current version no longer reads."""
         commits = self._live_commits(self.version if version is None else version)
