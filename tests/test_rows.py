@@ -1,10 +1,51 @@
 """The helpers that run steps over rows."""
 
+import pyarrow as pa
 import pytest
+import tracemalloc
 from itertools import chain
 
 from tileloom.operators import rows as rows_module
-from tileloom.operators.rows import drop_copies, map_groups, spread, without_keys
+from tileloom.operators.rows import drop_copies, map_groups, map_rows, spread, without_keys
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture
+def plain_session(spark):
+    session = spark.newSession()
+    session.conf.unset(BATCH_LIMIT)
+    return session
+
+
+@pytest.mark.parametrize("count", [200, 1000])
+def test_a_worker_holds_little_however_large_its_partition_is(plain_session, count):
+    def with_peak(files):
+        # Arrow imports pandas on its first conversion, which is not to be counted.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            for file in files:
+                yield {**file, "peak": tracemalloc.get_traced_memory()[1]}
+        finally:
+            tracemalloc.stop()
+
+    files = plain_session.range(0, count, 1, 1).selectExpr("binary(rpad(string(id), 65536, '.')) AS content")
+    passed = map_rows(files, with_peak, "peak BIGINT")
+    size, peak = passed.selectExpr("sum(length(content))", "max(peak)").first()
+    assert size == count * 65536
+    assert peak < 8 << 20
+
+
+def test_rows_larger_than_a_batch_pass_whole(plain_session):
+    files = plain_session.range(0, 6, 1, 1).selectExpr("binary(repeat(string(id), int(id % 3 * 3000000))) AS content")
+    assert map_rows(files, iter).selectExpr("md5(content)").collect() == files.selectExpr("md5(content)").collect()
+
+
+def test_a_session_keeps_its_own_batch_limit(plain_session):
+    plain_session.conf.set(BATCH_LIMIT, "32m")
+    assert map_rows(plain_session.range(3), iter).count() == 3
+    assert plain_session.conf.get(BATCH_LIMIT) == "32m"
 
 
 def test_a_group_larger_than_a_batch_streams_through_in_order(spark):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tileloom.llm.arrays import GOLDEN, batched_by_size, mix, offsets_of, ranges, row_numbers, row_sums, true_runs
 from tileloom.operators.rows import python_values
-from tileloom.session import ship_package
+from tileloom.session import bound_arrow_batches, ship_package
 
 # Classes of bytes that make up words. Both hold every byte of every character outside ASCII.
 NOT_SPACE = rb"[^\x20\x09-\x0D]"
@@ -26,7 +26,7 @@ ALPHANUMERIC = rb"[0-9A-Za-z\x80-\xFF]"
 BATCH_BYTES = 256 << 10
 # A text counts as this many bytes more than it has, which bounds the number of texts in a batch.
 _TEXT_OVERHEAD = 128
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Measure = Callable[["Texts"], Sequence["np.ndarray | pa.Array | list"]]
@@ -124,8 +124,7 @@ def text_function(measure: Measure, fields: str) -> Callable[[Column | str], Col
 
     spark = SparkSession.active()
     ship_package(spark)
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    bound_arrow_batches(spark, _ARROW_BATCH_BYTES)
     function = F.arrow_udf(measure_texts, schema).asNondeterministic()
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
